@@ -1,0 +1,109 @@
+"""A stored Parquet table that is kept current by replacing whole days."""
+
+from __future__ import annotations
+
+import uuid
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from featureloom.operators.ordering import union_batches
+from featureloom.runtime import collect_bounded, local_table
+from featureloom.sources import files
+
+MAX_DAYS = 100_000
+
+
+class Batch(NamedTuple):
+    """What a change came from: a delivery's path, or a stream and its rising batch number."""
+
+    source: str
+    number: int = 0
+
+
+def days_of(df: DataFrame, day: str) -> set[date]:
+    """The distinct values of a date column."""
+    return {row[0] for row in collect_bounded(df.select(day).distinct(), MAX_DAYS, "days")}
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """Rows grouped by the date column ``day``.
+
+    A change writes the days that it touches to a new folder and then adds one small commit
+    file, which lists the folder of every day and the batches applied so far. A stop before that
+    file leaves the table as it was, and a batch offered again after it is recognised. There is
+    one writer at a time. Replaced data stays until its owner removes ``unused_folders``.
+    """
+
+    spark: SparkSession
+    folder: str
+    columns: str
+    day: str
+
+    def days(self) -> set[date]:
+        """The days that have been written."""
+        return set(map(date.fromisoformat, self._last_commit()["days"]))
+
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether the table already reflects ``batch``."""
+        return self._last_commit()["applied"].get(batch.source, -1) >= batch.number
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, of all days or only of ``days``."""
+        wanted = defaultdict(list)
+        for text, version in self._last_commit()["days"].items():
+            day = date.fromisoformat(text)
+            if days is None or day in days:
+                wanted[version].append(day)
+        reader = self.spark.read.schema(self.columns)
+        parts = [
+            reader.parquet(f"{self.folder}/data/{version}").where(F.col(self.day).isin(current))
+            for version, current in wanted.items()
+        ]
+        return union_batches(parts or [local_table(self.spark, [], self.columns)])
+
+    def replace_days(self, days: Collection[date], rows: DataFrame, batch: Batch) -> None:
+        """Make ``rows`` the whole content of ``days``, unless ``batch`` was applied before."""
+        if self.has_applied(batch):
+            return
+        last = self._last_commit()
+        number = last["number"] + 1
+        version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        if days:
+            # Clustering by day lets readers skip the row groups of the days that they don't want.
+            clustered = rows.select(*StructType.fromDDL(self.columns).names).hint("rebalance", self.day)
+            clustered.sortWithinPartitions(self.day).write.parquet(f"{self.folder}/data/{version}")
+        commit = {
+            "number": number,
+            "days": last["days"] | {day.isoformat(): version for day in sorted(days)},
+            "applied": last["applied"] | {batch.source: batch.number},
+        }
+        files.write_json(self.spark, f"{self.folder}/commits/{number:010d}.json", commit)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, batch: Batch) -> None:
+        """Take the rows of ``groups``, such as pairs of a series and a day, from ``rows``.
+
+        The other stored rows of the same days stay as they are.
+        """
+        days = days_of(groups, self.day)
+        kept = self.read(days).join(groups, groups.columns, "left_anti")
+        self.replace_days(days, kept.unionByName(rows.join(groups, groups.columns, "left_semi")), batch)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that no day points to any more. Ask while no change is under way."""
+        in_use = set(self._last_commit()["days"].values())
+        versions = files.list_names(self.spark, f"{self.folder}/data")
+        return [f"{self.folder}/data/{version}" for version in versions if version not in in_use]
+
+    def _last_commit(self) -> dict:
+        commits = files.list_names(self.spark, f"{self.folder}/commits")
+        if not commits:
+            return {"number": 0, "days": {}, "applied": {}}
+        return files.read_json(self.spark, f"{self.folder}/commits/{commits[-1]}")
