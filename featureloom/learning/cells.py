@@ -1,0 +1,125 @@
+"""Cutting feature space into cells that each hold a bounded number of training rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from featureloom.functions.arrays import byte_matrix, byte_rows
+from featureloom.learning.matrices import feature_matrix
+from featureloom.learning.trees import Growth, Sample, Size, Trees, grow
+from featureloom.runtime import collect_bounded, local_table
+
+MAX_BINS = 32
+EDGE_SAMPLE_ROWS = 10_000
+MAX_CELLS = 200_000
+MIN_CUT_SAMPLE = 256
+CELL_FILL = 0.8
+EVEN_CUTS = Growth(max_features="all", balance=0.05)
+
+
+def _chance(*columns: str) -> Column:
+    """A repeatable draw between 0 and 1."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def bin_edges(df: DataFrame, features: str, ids: Sequence[str], n_rows: int) -> list[list[float]]:
+    """Per feature, its distinct values if they are few, else its quantiles, in a bounded sample."""
+    sample = df.where(_chance(*ids) < EDGE_SAMPLE_ROWS / n_rows).select(F.posexplode(features))
+    ordered = sample.groupBy("pos").agg(F.sort_array(F.collect_list(F.col("col").cast("double"))).alias("values"))
+    values, distinct = F.col("values"), F.array_distinct("values")
+    steps = F.sequence(F.lit(1), F.lit(MAX_BINS - 1))
+    quantiles = F.transform(steps, lambda step: values[(step * F.size(values) / MAX_BINS).cast("int")])
+    few = F.when(F.size(distinct) <= MAX_BINS, F.slice(distinct, 1, F.size(distinct) - 1))
+    return [edges for _, edges in sorted(ordered.select("pos", few.otherwise(F.array_distinct(quantiles))).collect())]
+
+
+def sample_of(rows: pa.Table, width: int, n_classes: int) -> Sample:
+    """One cell's rows of ``_bins, _label, count`` in an order that doesn't depend on the shuffle."""
+    rows = rows.sort_by([("_bins", "ascending"), ("_label", "ascending")])
+    bins = np.ascontiguousarray(byte_matrix(rows["_bins"], width).T)
+    return Sample(bins, rows["_label"].to_numpy(), rows["count"].to_numpy(), n_classes)
+
+
+@dataclass
+class Cells:
+    """The bins of the features and the splits that all trees of a forest share.
+
+    ``cuts`` maps a cell that was too large to the number of its first part and the tree that
+    tells the parts apart. ``removed`` is the impurity that those splits remove, per feature.
+    """
+
+    edges: list[list[float]]
+    cuts: dict[int, tuple[int, Trees]] = field(default_factory=dict)
+    removed: np.ndarray | float = 0.0
+
+    def count(self) -> int:
+        """How many cells hold rows."""
+        return 1 + sum(int(np.count_nonzero(tree.left)) for _, tree in self.cuts.values())
+
+    def bins(self, features: str) -> Column:
+        """The column ``_bins``, with one byte per feature: the number of edges below its value."""
+        edges = self.edges
+
+        @F.arrow_udf("binary")
+        def to_bins(column: pa.Array) -> pa.Array:
+            values = feature_matrix(column, len(edges)).values
+            return byte_rows(np.column_stack([np.searchsorted(own, values[:, at]) for at, own in enumerate(edges)]))
+
+        return to_bins(features).alias("_bins")
+
+    def locate(self, binned: DataFrame) -> DataFrame:
+        """Add the ``_cell`` of each row of ``_bins``, and that cell's ``_depth``."""
+        cuts, width = self.cuts, len(self.edges)
+        if not cuts:
+            return binned.withColumns({"_cell": F.lit(0).cast("bigint"), "_depth": F.lit(0)})
+
+        @F.arrow_udf("cell bigint, depth int")
+        def descend(column: pa.Array) -> pa.Array:
+            bins = byte_matrix(column, width)
+            cell, depth = np.zeros(len(bins), np.int64), np.zeros(len(bins), np.int32)
+            while large := cuts.keys() & set(np.unique(cell).tolist()):
+                for number in large:
+                    (first, tree), inside = cuts[number], np.flatnonzero(cell == number)
+                    leaf = tree.leaves(bins[inside])[0]
+                    cell[inside], depth[inside] = first + leaf, tree.depth[leaf]
+            return pa.StructArray.from_arrays([cell, depth], ["cell", "depth"])
+
+        placed = binned.withColumn("_place", descend("_bins"))
+        return placed.withColumns({"_cell": F.col("_place.cell"), "_depth": F.col("_place.depth")}).drop("_place")
+
+    def cut_down(self, distinct: DataFrame, n_classes: int, cell_rows: int, n_rows: int) -> None:
+        """Add shared splits until no cell holds more than ``cell_rows`` of the distinct rows.
+
+        As with Spark's own range partitioning, the cuts are chosen from a bounded sample. The
+        cells grow instead if there would be too many to send their cuts to every task.
+        """
+        width, cell_rows = len(self.edges), max(cell_rows, 2 * n_classes, math.ceil(n_rows / MAX_CELLS))
+
+        def choose_cuts(rows: pa.Table) -> pa.Table:
+            cell, depth, rate = (rows[name][0].as_py() for name in ("_cell", "_depth", "rate"))
+            sample, once = sample_of(rows, width, n_classes), np.ones((1, len(rows)))
+            size = Size(1, None, max(2, min(len(rows), int(CELL_FILL * cell_rows * rate))))
+            tree, removed = grow(sample._replace(copies=once[0]), once, EVEN_CUTS, size, np.random.default_rng(0), depth)
+            scaled = removed * sample.copies.mean() / rate
+            return pa.Table.from_pylist([{"cell": cell, "nodes": tree.to_bytes(), "removed": scaled}])
+
+        next_cell, n_cells = 1, 0
+        while n_rows > cell_rows and n_cells < self.count():
+            n_cells, located = self.count(), self.locate(distinct)
+            sizes = located.groupBy("_cell").agg(F.count("*").alias("n")).where(F.col("n") > cell_rows)
+            large = collect_bounded(sizes, MAX_CELLS, "large cells")
+            shares = [(cell, min(1.0, max(cell_rows, MIN_CUT_SAMPLE) / n)) for cell, n in large]
+            rates = F.broadcast(local_table(distinct.sparkSession, shares, "_cell bigint, rate double"))
+            sampled = located.join(rates, "_cell").where(_chance("_bins", "_label") < F.col("rate")).groupBy("_cell")
+            found = sampled.applyInArrow(choose_cuts, "cell bigint, nodes binary, removed array<double>")
+            for cell, nodes, removed in sorted(found.collect() if large else []):
+                tree = Trees.from_bytes(nodes)
+                self.cuts[cell], self.removed = (next_cell, tree), self.removed + np.array(removed)
+                next_cell += len(tree.left)

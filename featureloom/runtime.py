@@ -92,16 +92,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def freeze(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def freeze(table: DataFrame, hint: bool = True) -> DataFrame:
     """Fix the contents of a lookup table, and mark it for broadcast if it proves small.
 
     A larger table is checkpointed instead and joins by shuffle, where adaptive execution
-    splits the hot keys.
+    splits the hot keys. Leave the ``hint`` off for a table that isn't about to be joined.
     """
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+    head = table.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
         return materialize(table)
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    small = table.sparkSession.createDataFrame(head, table.schema)
+    return F.broadcast(small) if hint else small
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureloom.runtime import new_run_folder
+from featureloom.runtime import new_run_folder, run_concurrently
 from featureloom.sources import files
 
 
@@ -37,6 +37,10 @@ class Outputs:
         df.write.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_all(self, **tables: DataFrame) -> None:
+        """Write independent tables side by side."""
+        run_concurrently(self.spark, lambda name: tables[name].write.parquet(self.path(name)), tables)
+
     def write_parts(self, name: str, df: DataFrame, by: str) -> DataFrame:
         """Write one table for each value of the column ``by``, all in one pass."""
         df.write.partitionBy(by).parquet(self.path(name))
