@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from featureloom.learning.logistic import Effort
-from featureloom.tuning.search import search_logistic
 from featureloom.operators.metrics import classification_report
 from featureloom.operators.splits import stratified_folds
+from featureloom.runtime import freeze
 from featureloom.sources.outputs import Outputs
 from featureloom.stages.classifiers import LogisticClassifier, LogisticModel
+from featureloom.tuning.search import search_logistic
 
 FOLDS = 3
 C_VALUES = (0.1, 1.0, 10.0)
@@ -25,6 +26,12 @@ def held_out_side(df: DataFrame) -> DataFrame:
     return df.where("side = 'test'")
 
 
+def with_folds(split: DataFrame, label: str, row_id: str) -> DataFrame:
+    """Add a stratified ``fold`` to the training side. Only ids and labels are sorted for it."""
+    folds = stratified_folds(training_side(split).select(row_id, label), label, row_id, FOLDS)
+    return split.join(freeze(folds.select(row_id, "fold")), row_id, "left")
+
+
 def write_predictions(outputs: Outputs, predictions: DataFrame, label: str) -> DataFrame:
     """Write ``predictions`` and the ``report`` on their test side, and return them as stored."""
     stored = outputs.write("predictions", predictions)
@@ -36,9 +43,8 @@ def write_predictions(outputs: Outputs, predictions: DataFrame, label: str) -> D
 def tune_logistic(
     outputs: Outputs, training: DataFrame, label: str, row_id: str, effort: Effort = Effort()
 ) -> LogisticModel:
-    """Choose C for fixed ``features`` on stratified folds, write the scores, and refit on all rows."""
-    folds = stratified_folds(training.select(row_id, label), label, row_id, FOLDS).select(row_id, "fold")
-    search = search_logistic(training.join(folds, row_id), "features", label, [row_id], C_VALUES, FOLDS, effort)
+    """Choose C for fixed ``features`` over the column ``fold``, write the scores, and refit on all rows."""
+    search = search_logistic(training, "features", label, [row_id], C_VALUES, FOLDS, effort)
     search.write(outputs)
     best = LogisticClassifier(
         labelCol=label, idCols=[row_id], c=search.best["c"], maxIter=effort.max_passes, tol=effort.tolerance
