@@ -44,7 +44,9 @@ def embed_text(ids: ColumnOrName, model: TextModel, padding_id: int, batch_size:
     return embed(as_column(ids))
 
 
-def embed_images(pixels: ColumnOrName, model: ImageModel, shape: ImageShape = COLOUR_32, batch_size: int = 32) -> Column:
+def embed_images(
+    pixels: ColumnOrName, model: ImageModel, shape: ImageShape = COLOUR_32, batch_size: int = 32
+) -> Column:
     """Normalise images as pretrained networks expect, and flatten what the model makes of each."""
     return map_images(pixels, lambda images: model(normalized(images)), shape, batch_size)
 

@@ -64,7 +64,7 @@ def ngrams(tokens: str, shortest: int = 1, longest: int = 3) -> Column:
         if length == 1:
             return words
         starts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
-        return F.transform(starts, lambda first, at: F.concat_ws(" ", first, *(words[at + n] for n in range(1, length))))
+        return F.transform(starts, lambda _, at: F.concat_ws(" ", *(words[at + n] for n in range(length))))
 
     return F.concat(*map(runs, range(shortest, longest + 1)))
 

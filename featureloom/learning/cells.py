@@ -106,7 +106,8 @@ class Cells:
             cell, depth, rate = (rows[name][0].as_py() for name in ("_cell", "_depth", "rate"))
             sample, once = sample_of(rows, width, n_classes), np.ones((1, len(rows)))
             size = Size(1, None, max(2, min(len(rows), int(CELL_FILL * cell_rows * rate))))
-            tree, removed = grow(sample._replace(copies=once[0]), once, EVEN_CUTS, size, np.random.default_rng(0), depth)
+            random = np.random.default_rng(cell)
+            tree, removed = grow(sample._replace(copies=once[0]), once, EVEN_CUTS, size, random, depth)
             scaled = removed * sample.copies.mean() / rate
             return pa.Table.from_pylist([{"cell": cell, "nodes": tree.to_bytes(), "removed": scaled}])
 

@@ -57,8 +57,8 @@ def classification_report(df: DataFrame, label: str, prediction: str, groups: Se
         "weighted avg": lambda name: ratio_or_zero(F.sum(F.col(name) * F.col("support")), support),
     }
     rows = (
-        F.struct(F.lit(entry).alias("entry"), *(average(name).alias(name) for name in MEASURES), support.alias("support"))
-        for entry, average in averages.items()
+        F.struct(F.lit(entry).alias("entry"), *(mean(name).alias(name) for name in MEASURES), support.alias("support"))
+        for entry, mean in averages.items()
     )
     summary = classes.groupBy(*groups).agg(F.array(*rows).alias("rows")).select(*groups, F.inline("rows"))
     return classes.select(*summary.columns).unionByName(summary)
@@ -69,7 +69,9 @@ def accuracy(label: str, prediction: str) -> Column:
     return F.avg(F.col(prediction).eqNullSafe(F.col(label)).cast("double"))
 
 
-def binary_performance(df: DataFrame, label: str, score: str, cutoff: float = 0.5, groups: Sequence[str] = ()) -> DataFrame:
+def binary_performance(
+    df: DataFrame, label: str, score: str, cutoff: float = 0.5, groups: Sequence[str] = ()
+) -> DataFrame:
     """Recall, precision, F1 and accuracy at ``cutoff``, and the exact area under the ROC curve.
 
     Rows need a label of 0 or 1 and a score. Pairs of a positive and a negative row are counted
@@ -82,7 +84,8 @@ def binary_performance(df: DataFrame, label: str, score: str, cutoff: float = 0.
     )
     positives, negatives, flagged = F.col("positives"), F.col("negatives"), F.col(score) >= cutoff
     n_rows = F.coalesce(F.sum(positives + negatives), F.lit(0))
-    measures = _measures(F.sum(F.when(flagged, positives)), F.sum(F.when(flagged, positives + negatives)), F.sum(positives))
+    n_found, n_flagged = F.sum(F.when(flagged, positives)), F.sum(F.when(flagged, positives + negatives))
+    measures = _measures(n_found, n_flagged, F.sum(positives))
     pairs_won = F.sum(positives * (F.col("weight_before") + negatives / 2))
     return (
         with_weight_before(scores, "negatives", [score], groups)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.catalog import job
 from featureloom.functions.images import image_layout, is_whole
 from featureloom.learning.training_set import MAX_CLASSES
 from featureloom.operators.joins import decode_labels
 from featureloom.runtime import collect_bounded, local_table, spread
 from featureloom.sources.image_files import image_batch_scan
 from featureloom.sources.outputs import Outputs
-from featureloom.sources.tables import IMAGE_CLASSES, IMAGES, Data
+from featureloom.sources.tables import IMAGES, IMAGE_CLASSES, Data
 
 
 def side_of_file() -> Column:
@@ -40,10 +41,11 @@ def labelled_images(spark: SparkSession, data: Data, outputs: Outputs | None = N
     return whole_images(spark, data).join(classes, "class_id")
 
 
+@job
 def load_image_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load a folder of pickled batch files into one table, with channel-last pixels and class names."""
     images = image_batch_scan(spark, IMAGES.locate(spark, data))
     named = decode_labels(images, IMAGE_CLASSES.read(spark, data), "class_id")
     pixels = image_layout("pixels", to="channels_last").alias("pixels_last")
     table = named.select("batch_file", "batch_offset", side_of_file(), "class_id", "class_name", pixels)
-    return Outputs.of(spark, output, "load_image_files").write("images", table)
+    return Outputs.of(spark, output).write("images", table)

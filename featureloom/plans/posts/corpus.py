@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.catalog import job
 from featureloom.functions.values import map_values
 from featureloom.operators.columns import project
 from featureloom.operators.profiling import profile_text, value_counts
@@ -39,34 +40,40 @@ def tuning_sample(posts: DataFrame) -> DataFrame:
     return sides.withColumn("label", map_values("sentiment", SENTIMENT_CODES))
 
 
+@job
 def load_post_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load CSV files of posts with inferred types, keeping every character of their texts."""
     found = csv_scan(spark, POSTS.locate(spark, data), text_columns=["text", "sentiment"])
     posts = project(found, keep=POSTS.schema().names).withColumn("post_id", F.col("post_id").cast("bigint"))
-    return Outputs.of(spark, output, "load_post_files").write("posts", posts)
+    return Outputs.of(spark, output).write("posts", posts)
 
 
+@job
 def posts_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Profile the text and the sentiment: gaps, distinct and commonest values, lengths and repeats."""
     return profile_text(POSTS.read(spark, data), ["text", "sentiment"])
 
 
+@job
 def sentiment_shares(spark: SparkSession, data: Data) -> DataFrame:
     """Show the class balance; the largest share is the accuracy that guessing reaches."""
     return value_counts(POSTS.read(spark, data), "sentiment", count="n_posts")
 
 
+@job
 def posts_stratified_split(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write a training and a test table of the rated posts, with exact class proportions."""
     split = stratified_split(rated(POSTS.read(spark, data)), "sentiment", "post_id", TEST_SIZE)
-    return Outputs.of(spark, output, "posts_stratified_split").write_parts("posts", split, by="side").drop("text")
+    return Outputs.of(spark, output).write_parts("posts", split, by="side").drop("text")
 
 
+@job
 def posts_tuning_sample(spark: SparkSession, data: Data) -> DataFrame:
     """Choose the rated posts that an encoder is fine-tuned and evaluated on, and code their labels."""
     return tuning_sample(rated(POSTS.read(spark, data))).select("post_id", "label", "side", "class_sample_rows")
 
 
+@job
 def posts_stratified_folds(spark: SparkSession, data: Data) -> DataFrame:
     """Assign the rated posts, unshuffled, to three folds that keep the class proportions."""
     return stratified_folds(rated(POSTS.read(spark, data, ["post_id", "sentiment"])), "sentiment", "post_id", FOLDS)

@@ -90,6 +90,13 @@ SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, n_words, term_
 
 IDF_TABLE = f"WITH {_TERMS} SELECT term, post_count, idf FROM known WHERE n_words = 1"
 
+TERM_MATRIX = f"""
+WITH {_TERMS}
+SELECT post_id, term, term_index, count(*) AS term_count
+FROM terms
+JOIN (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index FROM known WHERE n_words = 1) USING (term)
+GROUP BY post_id, term, term_index"""
+
 COUNT_VECTORS = f"""
 WITH {_COUNTS}
 SELECT post_id, coalesce(indexes, []) AS term_indexes, coalesce(ns, []) AS term_counts, coalesce(texts, []) AS terms

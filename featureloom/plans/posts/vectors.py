@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.functions.subwords import subword_encode
+from featureloom.catalog import job
+from featureloom.functions.inference import OnnxModel, embed_text
+from featureloom.functions.subwords import PADDING, padded, subword_encode
 from featureloom.functions.text import clean_text, remove_stop_words, tokenize, word_count
 from featureloom.functions.values import literal_array
 from featureloom.networks.text_encoder import TextEncoder
 from featureloom.operators.ordering import union_batches
-from featureloom.operators.terms import idf_table, term_statistics, top_terms, vocabulary, vocabulary_sizes
+from featureloom.operators.terms import count_terms, idf_table, term_statistics, top_terms, vocabulary, vocabulary_sizes
 from featureloom.plans.posts.corpus import rated, read_texts
 from featureloom.runtime import local_table, materialize
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import STOP_WORDS, Data
-from featureloom.sources.tensors import read_stop_words, read_word_pieces
+from featureloom.sources.tensors import read_piece_ids, read_stop_words
 from featureloom.stages.text import TermExtractor
 from featureloom.tuning.terms import TermRecipe
 
@@ -33,6 +35,21 @@ def _rated_terms(spark: SparkSession, data: Data, max_words: int = 1) -> DataFra
     return TermExtractor(maxWords=max_words).transform(rated(read_texts(spark, data)))
 
 
+def _subword_ids(posts: DataFrame, piece_ids: dict[str, int]) -> tuple[DataFrame, Column]:
+    """The posts' ``piece_ids``, and the length of the longest."""
+    encoded = materialize(posts.select("post_id", subword_encode("text", piece_ids).alias("piece_ids")))
+    return encoded, encoded.agg(F.max(F.size("piece_ids"))).scalar()
+
+
+def text_embedding(spark: SparkSession, data: Data, onnx: str | None = None) -> Column:
+    """The embedding of ``text``: by the encoder in the input tables, or the last output of an ``onnx`` file."""
+    if onnx is None:
+        return TextEncoder.read(spark, data).embedding("text")
+    piece_ids = read_piece_ids(spark, data)
+    return embed_text(subword_encode("text", piece_ids), OnnxModel(spark, onnx, output=-1), piece_ids[PADDING])
+
+
+@job
 def post_tokens(spark: SparkSession, data: Data) -> DataFrame:
     """Tokenise every post three ways: case folded, as written, and without stop words."""
     tokens = read_texts(spark, data).select(
@@ -41,17 +58,20 @@ def post_tokens(spark: SparkSession, data: Data) -> DataFrame:
     return tokens.withColumn("content_tokens", remove_stop_words("tokens", read_stop_words(spark, data)))
 
 
+@job
 def post_clean_text(spark: SparkSession, data: Data) -> DataFrame:
     """Remove URLs and numbers from every post, keeping mentions, hashtags and emoji."""
     return read_texts(spark, data).select("post_id", clean_text("text").alias("clean_text"))
 
 
+@job
 def post_stems(spark: SparkSession, data: Data) -> DataFrame:
     """Reduce every post to the stems of its content words."""
     stemmer = TermExtractor(stem=True, stopWords=read_stop_words(spark, data), outputCol="stems")
     return stemmer.transform(read_texts(spark, data)).select("post_id", "stems")
 
 
+@job
 def post_top_terms(spark: SparkSession, data: Data) -> DataFrame:
     """List the ten commonest words of the rated posts, with and without stop words."""
     counts = materialize(term_statistics(_rated_terms(spark, data), "terms").select("term", "term_count"))
@@ -61,6 +81,7 @@ def post_top_terms(spark: SparkSession, data: Data) -> DataFrame:
     return union_batches(lists)
 
 
+@job
 def post_ngram_vocabulary(spark: SparkSession, data: Data) -> DataFrame:
     """Build the complete vocabulary of one- to three-word terms, indexed in code-point order."""
     terms = vocabulary(term_statistics(_rated_terms(spark, data, MAX_WORDS), "terms"))
@@ -69,23 +90,34 @@ def post_ngram_vocabulary(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@job
 def post_vocabulary_size_approx(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate how many features each n-gram limit would give, without building any vocabulary."""
     return vocabulary_sizes(_rated_terms(spark, data), "terms", MAX_WORDS)
 
 
+@job
 def post_idf_table(spark: SparkSession, data: Data) -> DataFrame:
     """List how rare each word of the rated posts is, as its inverse document frequency."""
     return idf_table(_rated_terms(spark, data), "terms").withColumnRenamed("doc_count", "post_count")
 
 
+@job
+def post_term_matrix(spark: SparkSession, data: Data) -> DataFrame:
+    """Count every word of the rated posts in every post: the whole document-term matrix, in long form."""
+    posts = TermExtractor().transform(read_texts(spark, data))
+    counts = count_terms(posts, "post_id", "terms", vocabulary(term_statistics(rated(posts), "terms")))
+    return counts.withColumnRenamed("count", "term_count")
+
+
+@job
 def post_count_vectors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write a vocabulary of 5,000 terms, and give every post its sparse counts with the terms they stand for."""
     posts = read_texts(spark, data)
     model = replace(PHRASES, tfidf=False).features().fit(rated(posts))
     vectorizer = model.stages[-1]
     known = local_table(spark, enumerate(vectorizer.settings.vocabulary), "term_index int, term string")
-    Outputs.of(spark, output, "post_count_vectors").write("vocabulary", known.coalesce(1))
+    Outputs.of(spark, output).write("vocabulary", known.coalesce(1))
     entries = model.transform(posts).select("post_id", vectorizer.entries().alias("entry"))
     return entries.select(
         "post_id",
@@ -95,6 +127,7 @@ def post_count_vectors(spark: SparkSession, data: Data, output: str | None = Non
     )
 
 
+@job
 def post_tfidf_vectors(spark: SparkSession, data: Data) -> DataFrame:
     """Give every post its unit-length TF-IDF weights over 5,000 terms, one row per term that it has."""
     posts = read_texts(spark, data)
@@ -103,6 +136,7 @@ def post_tfidf_vectors(spark: SparkSession, data: Data) -> DataFrame:
     return entries.select("post_id", "term", "term_index", F.col("value").alias("weight"))
 
 
+@job
 def post_svd_projection(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Project every post's TF-IDF vector on ten singular directions, and write their loadings by term."""
     posts = read_texts(spark, data)
@@ -111,20 +145,28 @@ def post_svd_projection(spark: SparkSession, data: Data, output: str | None = No
     terms = literal_array(vectorizer.settings.vocabulary, "string").alias("term")
     by_term = F.inline(F.arrays_zip(terms, F.col("loadings").alias("loading")))
     directions = projection.direction_table(spark).select("direction", by_term)
-    Outputs.of(spark, output, "post_svd_projection").write("directions", directions.coalesce(1))
+    Outputs.of(spark, output).write("directions", directions.coalesce(1))
     return model.transform(posts).select("post_id", F.col("features").alias("coordinates"))
 
 
+@job
 def post_subword_ids(spark: SparkSession, data: Data) -> DataFrame:
     """Encode every post as subword ids, with the padding that would bring it to the longest post's length."""
-    ids = subword_encode("text", read_word_pieces(spark, data)[0])
-    encoded = materialize(read_texts(spark, data).select("post_id", ids.alias("piece_ids")))
-    length = F.size("piece_ids")
-    return encoded.withColumn("pad_count", encoded.agg(F.max(length)).scalar() - length)
+    encoded, longest = _subword_ids(read_texts(spark, data), read_piece_ids(spark, data))
+    return encoded.withColumn("pad_count", longest - F.size("piece_ids"))
+
+
+@job
+def post_encoder_inputs(spark: SparkSession, data: Data) -> DataFrame:
+    """Give every post padded ids and an attention mask of one length, for an encoder served elsewhere."""
+    piece_ids = read_piece_ids(spark, data)
+    encoded, longest = _subword_ids(read_texts(spark, data), piece_ids)
+    inputs = padded("piece_ids", F.col("longest"), piece_ids[PADDING])
+    return encoded.withColumn("longest", longest).withColumn("inputs", inputs).select("post_id", "inputs.*")
 
 
-def post_embeddings(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Write every post's embedding, from the encoder in the tables ``word_pieces`` and ``net_weights``."""
-    embedding = TextEncoder.read(spark, data).embedding("text").alias("embedding")
-    embedded = read_texts(spark, data).select("post_id", embedding)
-    return Outputs.of(spark, output, "post_embeddings").write("embeddings", embedded)
+@job
+def post_embeddings(spark: SparkSession, data: Data, output: str | None = None, onnx: str | None = None) -> DataFrame:
+    """Write every post's embedding, from the encoder in ``word_pieces`` and ``net_weights`` or an ONNX file."""
+    embedded = read_texts(spark, data).select("post_id", text_embedding(spark, data, onnx).alias("embedding"))
+    return Outputs.of(spark, output).write("embeddings", embedded)

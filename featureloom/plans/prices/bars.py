@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featureloom.catalog import job
 from featureloom.functions.clock import to_local_time
 from featureloom.operators.ordering import head, sort_rows
 from featureloom.operators.profiling import profile_numeric_approx
@@ -38,27 +39,31 @@ def hourly_sides(bars: DataFrame) -> DataFrame:
     return time_split(clock_downsample(bars, BY_SYMBOL), "bar_ts", LAST_TRAINING_DAY, ZONE)
 
 
+@job
 def price_hourly_split(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Thin the bars to the top of each hour and write a training and a later test table."""
     hourly = hourly_sides(read_bars(spark, data)).select(
         *BAR_KEY, to_local_time("bar_ts", ZONE).alias("local_time"), "side", "close_price", "volume"
     )
-    return Outputs.of(spark, output, "price_hourly_split").write_parts("hourly_bars", hourly, by="side")
+    return Outputs.of(spark, output).write_parts("hourly_bars", hourly, by="side")
 
 
+@job
 def price_forward_folds(spark: SparkSession, data: Data) -> DataFrame:
     """Assign the bars to two validation folds in which no model trains on its own future."""
     bars = PRICE_BARS.read(spark, data, BAR_KEY).distinct()
     return time_series_folds(bars, "bar_ts", FORWARD_FOLDS).select("fold", *BAR_KEY, "side")
 
 
+@job
 def price_sorted_export(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write the bars as files whose name order is time order, and show the first five."""
     order = ["bar_ts", "symbol"]
-    export = Outputs.of(spark, output, "price_sorted_export").write("bars", sort_rows(read_bars(spark, data), order))
+    export = Outputs.of(spark, output).write("bars", sort_rows(read_bars(spark, data), order))
     return head(export, 5, order)
 
 
+@job
 def price_profile_approx(spark: SparkSession, data: Data) -> DataFrame:
     """Profile the prices and volumes of the raw feed in one scan, with sketches of fixed size."""
     return profile_numeric_approx(PRICE_BARS.read(spark, data), ["close_price", "volume"])

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.catalog import job
 from featureloom.functions.clock import DAY
 from featureloom.operators.windows import latest_versions, sums_and_counts
 from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL
@@ -87,17 +88,19 @@ def _open_deliveries(spark: SparkSession, data: Data, target: DailyTable) -> Ite
             yield PRICE_BARS.read(spark, {PRICE_BARS.name: batch.source}), batch
 
 
+@job
 def upsert_price_deliveries(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge price deliveries one at a time into a stored table with one row per bar."""
-    bars = trading_table(Outputs.of(spark, output, "upsert_price_deliveries"), "bars", BAR_COLUMNS)
+    bars = trading_table(Outputs.of(spark, output), "bars", BAR_COLUMNS)
     for delivered, batch in _open_deliveries(spark, data, bars):
         merge_bars(bars, delivered, batch)
     return bars.read()
 
 
+@job
 def refresh_price_features(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep the stored table of base features current with each price delivery."""
-    outputs = Outputs.of(spark, output, "refresh_price_features")
+    outputs = Outputs.of(spark, output)
     features = trading_table(outputs, "features", FEATURE_COLUMNS)
     for delivered, batch in _open_deliveries(spark, data, features):
         refresh_features(outputs, delivered, batch)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.functions.clock import calendar_features
+from featureloom.catalog import job
+from featureloom.functions.clock import MINUTE, calendar_features
 from featureloom.functions.values import change_label, relative_change
 from featureloom.operators.daily import daily_edge_means, daily_last, join_daily, macd, overnight_change
+from featureloom.operators.events import aggregate_by_interval
+from featureloom.operators.grouped import grouped_apply
 from featureloom.operators.metrics import rmse
 from featureloom.operators.splits import time_split
 from featureloom.operators.windows import ewma, expanding_mean, rolling_stats, time_lag
@@ -49,6 +53,7 @@ def daily_momentum(levels: DataFrame) -> DataFrame:
     return macd(overnight_change(levels, BY_SYMBOL), BY_SYMBOL, "opening")
 
 
+@job
 def price_day_end_labels(spark: SparkSession, data: Data) -> DataFrame:
     """Label each bar by whether the price rose until the end of the local day."""
     bars, calendar = read_bars(spark, data), calendar_features("bar_ts", ZONE)
@@ -63,33 +68,56 @@ def price_day_end_labels(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@job
 def price_time_lags(spark: SparkSession, data: Data) -> DataFrame:
     """Give each bar the price exactly 30 minutes and exactly 168 hours before it."""
     return time_lag(read_bars(spark, data), BY_SYMBOL, "close_price", LAGS).select(*BAR_KEY, *LAGS)
 
 
+@job
 def price_rolling_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Give each bar the mean and deviation of price and volume over its last hour."""
     return trailing_hour(read_bars(spark, data))
 
 
+@job
 def price_expanding_means(spark: SparkSession, data: Data) -> DataFrame:
     """Give each bar its symbol's mean price and volume so far, once 200 values exist."""
     bars, means = read_bars(spark, data), {f"{prefix}_mean": name for prefix, name in QUANTITIES.items()}
     return expanding_mean(bars, BY_SYMBOL.sized_for(bars), means, EXPANDING_MIN_VALUES).select(*BAR_KEY, *means)
 
 
+@job
 def price_ewma(spark: SparkSession, data: Data) -> DataFrame:
     """Smooth each symbol's prices with exponentially weighted means of 12 and 26 bars."""
     priced, spans = read_bars(spark, data).where(F.col("close_price").isNotNull()), {"ewma_12": 12, "ewma_26": 26}
     return ewma(priced, BY_SYMBOL.sized_for(priced), "close_price", spans).select(*BAR_KEY, *spans)
 
 
+@job
 def price_daily_features(spark: SparkSession, data: Data) -> DataFrame:
     """Summarise each trading day by its opening and closing level, overnight change and MACD."""
     return daily_momentum(daily_levels(read_bars(spark, data)))
 
 
+@job
+def price_minute_levels(spark: SparkSession, data: Data) -> DataFrame:
+    """Give each day the mean closing price of its first and last five traded minutes.
+
+    In a feed with many bars a second, five bars say little about the level at the open.
+    """
+
+    def levels(day: pd.DataFrame) -> pd.DataFrame:
+        prices = day["close_price"]
+        return day[["symbol", "trade_day"]][:1].assign(opening=prices[:5].mean(), closing=prices[-5:].mean())
+
+    priced = read_bars(spark, data).where(F.col("close_price").isNotNull())
+    minutes = aggregate_by_interval(priced, BY_SYMBOL, MINUTE, {"close_price": F.max_by("close_price", "bar_ts")})
+    columns = "symbol string, trade_day date, opening double, closing double"
+    return grouped_apply(BY_SYMBOL.with_day(minutes), ["symbol", "trade_day"], ["bar_ts"], levels, columns)
+
+
+@job
 def price_forecast_rmse(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the test error of forecasting a symbol's day-end change by its training mean."""
     bars = read_bars(spark, data)

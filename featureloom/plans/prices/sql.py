@@ -186,6 +186,16 @@ SELECT symbol, bar_ts, ewma_12, ewma_26 FROM smoothed"""
 
 DAILY_FEATURES = f"""WITH RECURSIVE {_BARS}, {_MOMENTUM.format(source="bars")} SELECT * FROM momentum"""
 
+MINUTE_LEVELS = f"""
+WITH {_BARS}
+SELECT symbol, trade_day, list_avg(list(close_price ORDER BY us)[:5]) AS opening,
+    list_avg(list(close_price ORDER BY us DESC)[:5]) AS closing
+FROM (
+    SELECT * FROM bars WHERE close_price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, us // 60000000 ORDER BY us DESC) = 1
+)
+GROUP BY symbol, trade_day"""
+
 FORECAST_RMSE = f"""
 WITH {_BARS}, {_LABELS},
 targets AS (SELECT symbol, trade_day, pct_change_eod FROM labels WHERE pct_change_eod IS NOT NULL),
@@ -206,7 +216,8 @@ FROM timed"""
 
 SYMBOL_MINUTE_COUNTS = f"""
 WITH {_TIMED}
-SELECT symbol, to_timestamp(minute_no * 60) AS minute_ts, n_mentions, n_verified FROM minutes WHERE symbol IS NOT NULL"""
+SELECT symbol, to_timestamp(minute_no * 60) AS minute_ts, n_mentions, n_verified
+FROM minutes WHERE symbol IS NOT NULL"""
 
 MINUTE_SERIES = f"""
 WITH {_TIMED},
@@ -221,6 +232,17 @@ SELECT to_timestamp(minute_no * 60) AS minute_ts, n_mentions, n_verified,
     CAST(sum(n_verified) OVER (ORDER BY minute_no ROWS 1439 PRECEDING) AS BIGINT) AS verified_1_day
 FROM series"""
 
+HOURLY_SERIES = f"""
+WITH {_TIMED},
+hours AS (
+    SELECT symbol, unnest(generate_series(min(minute_no) // 60, max(minute_no) // 60)) AS hour_no
+    FROM minutes WHERE symbol IS NOT NULL GROUP BY symbol
+)
+SELECT h.symbol, to_timestamp(hour_no * 3600) AS hour_ts, CAST(coalesce(sum(n_mentions), 0) AS BIGINT) AS n_mentions,
+    CAST(coalesce(sum(n_verified), 0) AS BIGINT) AS n_verified
+FROM hours h LEFT JOIN minutes m ON m.symbol = h.symbol AND m.minute_no // 60 = h.hour_no
+GROUP BY h.symbol, hour_no"""
+
 MENTION_COUNTS = f"WITH {_BARS}, {_TIMED}, {_SOCIAL} SELECT * FROM social"
 
 BASE_FEATURES = f"WITH {_BASE} SELECT * FROM base"

@@ -6,8 +6,11 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.catalog import job
 from featureloom.functions.values import map_values, row_sum
 from featureloom.operators.columns import drop_missing
+from featureloom.operators.joins import join_null_safe
+from featureloom.operators.profiling import distinct_groups
 from featureloom.runtime import local_table
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import DEFENDANTS, Data
@@ -60,19 +63,30 @@ def fair_representation() -> Pipeline:
     return Pipeline(stages=[FeatureAssembler(inputCols=CODED_INPUTS, outputCol="coded"), prototypes])
 
 
+@job
+def protected_groups(spark: SparkSession, data: Data) -> DataFrame:
+    """List the protected groups, and whether training sees each, before fitting anything per group."""
+    defendants = DEFENDANTS.read(spark, data, ["race", LABEL])
+    trained = distinct_groups(labelled(defendants), "race").withColumn("in_training", F.lit(True))
+    return join_null_safe(distinct_groups(defendants, "race"), trained, ["race"], "left").na.fill(False)
+
+
+@job
 def defendant_codes(spark: SparkSession, data: Data) -> DataFrame:
     """Reduce each defendant with a known age and record to six numbers and the label."""
     return with_codes(drop_missing(read_defendants(spark, data), NUMBERS)).select("defendant_id", *CODED_INPUTS, LABEL)
 
 
+@job
 def defendant_saved_encoder(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Learn and save the encoding rules, encode everyone with the saved copy, and report unseen values."""
-    outputs, defendants = Outputs.of(spark, output, "defendant_saved_encoder"), read_defendants(spark, data)
+    outputs, defendants = Outputs.of(spark, output), read_defendants(spark, data)
     rules = model_roundtrip(encoding_rules().fit(labelled(defendants)), outputs.path("rules"))
     outputs.write("unseen_values", rules.stages[0].unseen_values(defendants))
     return rules.transform(defendants).select("defendant_id", "indicators", "age_scaled", "priors_scaled")
 
 
+@job
 def screening_delay_yeo_johnson(spark: SparkSession, data: Data) -> DataFrame:
     """Make the days until screening, which are skewed and of either sign, roughly standard normal."""
     defendants = DEFENDANTS.read(spark, data, ["defendant_id", "days_to_screening", LABEL])
@@ -82,6 +96,7 @@ def screening_delay_yeo_johnson(spark: SparkSession, data: Data) -> DataFrame:
     return model.transform(defendants).select("defendant_id", power.alias("power"), "scaled")
 
 
+@job
 def priors_normalized_by_race(spark: SparkSession, data: Data, strict: bool = False) -> DataFrame:
     """Normalise prior offences within each race. An unseen race keeps its counts, or fails if ``strict``."""
     defendants = read_defendants(spark, data)
@@ -96,12 +111,13 @@ def priors_normalized_by_race(spark: SparkSession, data: Data, strict: bool = Fa
     return normalized.select("defendant_id", "race", "power", "priors_normalized")
 
 
+@job
 def defendant_fair_prototypes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Learn five fair prototypes, write every defendant's representation, and return the prototypes."""
     coded = defendant_codes(spark, data)
     model = fair_representation().fit(coded)
     represented = model.transform(coded).select("defendant_id", F.col("features").alias("representation"))
-    Outputs.of(spark, output, "defendant_fair_prototypes").write("representations", represented)
+    Outputs.of(spark, output).write("representations", represented)
     found = model.stages[-1].settings
     rows = [(n, *prototype, found.loss) for n, prototype in enumerate(zip(found.prototypes, found.outcomeWeights))]
     return local_table(spark, rows, "prototype int, coordinates array<double>, outcome_weight double, loss double")

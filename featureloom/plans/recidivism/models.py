@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.catalog import job
 from featureloom.operators.columns import drop_missing
 from featureloom.operators.metrics import binary_performance
 from featureloom.operators.ordering import union_batches
@@ -52,9 +53,9 @@ def split_defendants(spark: SparkSession, data: Data) -> DataFrame:
     return materialize(stratified_split(usable, LABEL, "defendant_id", TEST_SIZE).drop("class_test_rows"))
 
 
-def reoffending_model(variant: str, max_depth: int = 10) -> Pipeline:
+def reoffending_model(variant: str) -> Pipeline:
     """A variant's features followed by a random forest of 20 trees."""
-    forest = ShallowForestClassifier(labelCol=LABEL, idCols=["defendant_id"], numTrees=20, maxDepth=max_depth)
+    forest = ShallowForestClassifier(labelCol=LABEL, idCols=["defendant_id"], numTrees=20, maxDepth=10)
     return Pipeline(stages=[*VARIANTS[variant](), forest])
 
 
@@ -71,27 +72,31 @@ def run_variant(variant: str, split: DataFrame, outputs: Outputs) -> DataFrame:
     return predictions
 
 
+@job
 def recidivism_baseline_job(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Predict reoffending with a forest that takes no fairness measure, as the baseline."""
-    outputs = Outputs.of(spark, output, "recidivism_baseline_job")
+    outputs = Outputs.of(spark, output)
     return run_variant("baseline", split_defendants(spark, data), outputs)
 
 
+@job
 def recidivism_group_normalized_job(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Predict reoffending after normalising prior offences within each race."""
-    outputs = Outputs.of(spark, output, "recidivism_group_normalized_job")
+    outputs = Outputs.of(spark, output)
     return run_variant("group_normalized", split_defendants(spark, data), outputs)
 
 
+@job
 def recidivism_fair_representation_job(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Predict reoffending from a learned representation that trades accuracy against parity."""
-    outputs = Outputs.of(spark, output, "recidivism_fair_representation_job")
+    outputs = Outputs.of(spark, output)
     return run_variant("fair_representation", split_defendants(spark, data), outputs)
 
 
+@job
 def recidivism_variant_comparison(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Run the three models on one hold-out, to show what each fairness measure costs."""
-    outputs, split = Outputs.of(spark, output, "recidivism_variant_comparison"), split_defendants(spark, data)
+    outputs, split = Outputs.of(spark, output), split_defendants(spark, data)
     sides = dict(split.groupBy("side").count().collect())
     sizes = [F.lit(sides.get(side, 0)).cast("bigint").alias(f"n_{side}") for side in ("train", "test")]
 

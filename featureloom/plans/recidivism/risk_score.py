@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.catalog import job
 from featureloom.operators.metrics import binary_performance, classification_report
 from featureloom.plans.recidivism.features import LABEL
 from featureloom.sources.tables import DEFENDANTS, Data
@@ -12,6 +13,7 @@ from featureloom.sources.tables import DEFENDANTS, Data
 CUTOFF = 0.5
 
 
+@job
 def risk_score_class_report(spark: SparkSession, data: Data) -> DataFrame:
     """Report precision, recall and F1 per outcome, with their averages, at the usual cutoff."""
     scored = DEFENDANTS.read(spark, data, ["risk_score", LABEL])
@@ -19,6 +21,7 @@ def risk_score_class_report(spark: SparkSession, data: Data) -> DataFrame:
     return classification_report(scored.withColumn("predicted", predicted), LABEL, "predicted")
 
 
+@job
 def risk_score_performance(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the score's recall, precision, F1, accuracy and exact ROC AUC, overall and per race."""
     scored = DEFENDANTS.read(spark, data, ["race", "risk_score", LABEL])

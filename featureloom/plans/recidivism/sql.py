@@ -1,5 +1,7 @@
 """What the jobs on defendants return, stated in DuckDB's SQL."""
 
+GROUPS = "SELECT race, count(two_year_recid) > 0 AS in_training FROM defendants GROUP BY race"
+
 CODES = """
 SELECT defendant_id, CASE sex WHEN 'Female' THEN 1 ELSE 0 END AS sex_code, age,
     CASE race WHEN 'Caucasian' THEN 0 WHEN 'African-American' THEN 1 WHEN 'Hispanic' THEN 2 ELSE 3 END AS race_code,

@@ -28,9 +28,11 @@ def read_fields(
     other file's header with it and refuse a file that differs. Quoted line breaks need
     ``multiline``, which costs the ability to split one file between tasks.
     """
-    fields = spark.read.csv(
-        path, header=True, enforceSchema=False, encoding=encoding, multiLine=multiline, escape='"', mode="FAILFAST"
-    )
+    reader = spark.read.options(header=True, enforceSchema=False, encoding=encoding, escape='"', mode="FAILFAST")
+    if multiline:
+        # Naming a separator stops the parser from rewriting line breaks in quotes. Plain LF still ends a record.
+        reader = reader.options(multiLine=True, lineSep="\r\n")
+    fields = reader.csv(path)
     require_columns(fields, needed, path)
     return fields
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from featureloom.runtime import new_run_folder, run_concurrently
 from featureloom.sources import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -20,9 +23,11 @@ class Outputs:
     folder: str
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str | None, job: str) -> Outputs:
-        """Outputs in ``folder``, or else in a new folder for ``job`` in the shared folder."""
-        return cls(spark, str(folder).rstrip("/") if folder else new_run_folder(spark, job))
+    def of(cls, spark: SparkSession, folder: str | None) -> Outputs:
+        """Outputs in ``folder``, or else in a new folder within the shared folder."""
+        outputs = cls(spark, str(folder).rstrip("/") if folder else new_run_folder(spark, "run"))
+        log.info("writing to %s", outputs.folder)
+        return outputs
 
     def path(self, name: str) -> str:
         """Where the output called ``name`` lives."""

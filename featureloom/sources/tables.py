@@ -70,7 +70,9 @@ class Table:
             times_as_text = [StructField(f.name, StringType()) if f.dataType == TimestampType() else f for f in schema]
             return csv_scan(spark, path, StructType(times_as_text), self.encoding, self.multiline)
         if self is IMAGES:
-            return image_batch_scan(spark, path).withColumn("image_id", F.xxhash64("batch_file") + F.col("batch_offset"))
+            # Batch files have no ids. These rise within a file and are the same on every run.
+            image_id = F.shiftrightunsigned(F.xxhash64("batch_file"), 2) + F.col("batch_offset")
+            return image_batch_scan(spark, path).withColumn("image_id", image_id)
         if self is IMAGE_CLASSES:
             return class_name_scan(spark, path)
         raise ValueError(f"{path} holds neither Parquet nor CSV files")

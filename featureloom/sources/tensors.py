@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from featureloom.functions.arrays import flat_values, list_rows
-from featureloom.runtime import BROADCAST_ROWS, TooLargeError, collect_bounded
+from featureloom.runtime import TooLargeError, collect_bounded
 from featureloom.sources import files
 from featureloom.sources.tables import NET_WEIGHTS, STOP_WORDS, WORD_PIECES, Data, Table
 
 MAX_WEIGHTS = 1 << 27
+MAX_WORDS = 1 << 20
 
 Tensors = dict[str, np.ndarray]
 
@@ -33,7 +34,7 @@ def _store(spark: SparkSession, folder: str, table: Table, columns: list) -> Non
 
 def read_stop_words(spark: SparkSession, data: Data) -> tuple[str, ...]:
     """The stop words in code-point order."""
-    return tuple(sorted(row.word for row in collect_bounded(STOP_WORDS.read(spark, data), BROADCAST_ROWS, "words")))
+    return tuple(sorted(row.word for row in collect_bounded(STOP_WORDS.read(spark, data), MAX_WORDS, "stop words")))
 
 
 def read_tensors(spark: SparkSession, data: Data) -> Tensors:
@@ -48,6 +49,11 @@ def write_tensors(spark: SparkSession, folder: str, tensors: Tensors) -> None:
     _store(spark, folder, NET_WEIGHTS, [list(tensors), shapes, values])
 
 
+def read_piece_ids(spark: SparkSession, data: Data) -> dict[str, int]:
+    """The id of each subword piece."""
+    return dict(collect_bounded(WORD_PIECES.read(spark, data, ["piece", "piece_id"]), MAX_WORDS, "word pieces"))
+
+
 def read_word_pieces(spark: SparkSession, data: Data) -> tuple[dict[str, int], np.ndarray]:
     """The id of each piece, in ascending order of ids, and the pieces' vectors in that order."""
     rows = _fetch(WORD_PIECES.read(spark, data), "piece_vector").sort_by("piece_id")

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.catalog import job
 from featureloom.operators.timeline import Timeline
 from featureloom.plans.prices.mentions import minute_counts, unreadable_mentions
 from featureloom.runtime import cached
@@ -19,6 +20,7 @@ BY_MINUTE = Timeline(("symbol",), "minute_ts")
 COUNT_COLUMNS = "symbol string, minute_ts timestamp, day date, n_mentions bigint, n_verified bigint"
 
 
+@job
 def keep_mention_counts(
     spark: SparkSession,
     data: Data,
@@ -27,7 +29,7 @@ def keep_mention_counts(
     every: timedelta | None = None,
 ) -> DataFrame:
     """Keep each symbol's mentions per minute current, and quarantine unreadable rows."""
-    outputs = Outputs.of(spark, output, "keep_mention_counts")
+    outputs = Outputs.of(spark, output)
     stored = DailyTable(spark, outputs.path("counts"), COUNT_COLUMNS, BY_MINUTE.day)
 
     def add_counts(arrived: DataFrame, batch: Batch) -> None:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.catalog import job
 from featureloom.functions.clock import DAY, local_date, shifted
 from featureloom.plans.prices.bars import BY_SYMBOL, ZONE
 from featureloom.plans.prices.deliveries import BAR_COLUMNS, merge_bars, trading_table
@@ -24,6 +25,7 @@ DAILY_COLUMNS = """symbol string, trade_day date, opening double, closing double
     overnight_change double, macd_line double, macd_signal double"""
 
 
+@job
 def keep_rolling_stats(
     spark: SparkSession,
     data: Data,
@@ -32,7 +34,7 @@ def keep_rolling_stats(
     every: timedelta | None = None,
 ) -> DataFrame:
     """Keep trailing-hour statistics current; a late bar revises every window that it falls in."""
-    outputs = Outputs.of(spark, output, "keep_rolling_stats")
+    outputs = Outputs.of(spark, output)
     bars, stats = trading_table(outputs, "bars", BAR_COLUMNS), trading_table(outputs, "stats", ROLLING_COLUMNS)
 
     def revise(arrived: DataFrame, batch: Batch) -> None:
@@ -49,6 +51,7 @@ def keep_rolling_stats(
     return stats.read().drop("trade_day")
 
 
+@job
 def keep_daily_features(
     spark: SparkSession,
     data: Data,
@@ -60,7 +63,7 @@ def keep_daily_features(
 
     Bars are read only for the days that a batch touches. The other days' levels are stored.
     """
-    outputs = Outputs.of(spark, output, "keep_daily_features")
+    outputs = Outputs.of(spark, output)
     bars, daily = trading_table(outputs, "bars", BAR_COLUMNS), trading_table(outputs, "daily", DAILY_COLUMNS)
 
     def revise(arrived: DataFrame, batch: Batch) -> None:

@@ -28,7 +28,7 @@ def run_streams(outputs: Outputs, sinks: Mapping[str, DataStreamWriter], every:
     queries = []
     try:
         for name, sink in sinks.items():
-            queries.append(sink.option("checkpointLocation", outputs.path(f"progress/{name}")).trigger(**trigger).start())
+            queries.append(sink.trigger(**trigger).start(checkpointLocation=outputs.path(f"progress/{name}")))
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]

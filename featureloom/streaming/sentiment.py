@@ -6,12 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featureloom.catalog import job
 from featureloom.plans.posts.scoring import score_posts
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import POSTS, Data
 from featureloom.streaming.running import append_to, run_streams
 
 
+@job
 def keep_posts_scored(
     spark: SparkSession,
     data: Data,
@@ -21,7 +23,7 @@ def keep_posts_scored(
     every: timedelta | None = None,
 ) -> DataFrame:
     """Append each arriving post's sentiment and confidence to a table, by the model saved at ``model``."""
-    outputs = Outputs.of(spark, output, "keep_posts_scored")
+    outputs = Outputs.of(spark, output)
     scored = score_posts(POSTS.read_stream(spark, data, files_per_batch), model)
     run_streams(outputs, {"scored_posts": append_to(scored, outputs.path("scored_posts"))}, every)
     return spark.read.schema(scored.schema).parquet(outputs.path("scored_posts"))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from featureloom.session import build_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,13 @@ def tiny_data():
 @pytest.fixture(scope="session")
 def data():
     return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("empty"), empty=True)

@@ -1,14 +1,18 @@
 """Comparing DataFrames with SQL and with expected rows."""
 
+import csv
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from featureloom.functions.arrays import list_rows
+
 
 def run_sql(sql: str, data: str) -> pa.Table:
     """Run DuckDB over the Parquet tables in the folder ``data``."""
@@ -22,11 +26,24 @@ def run_sql(sql: str, data: str) -> pa.Table:
 def write_table(folder, table, rows) -> str:
     """Store rows, as tuples or dictionaries, as the input ``table`` in ``folder``."""
     schema = to_arrow_schema(table.schema())
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), Path(folder) / f"{table.name}.parquet")
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), Path(folder) / f"{table.name}.parquet")
     return str(folder)
 
 
+def records(data: str, table) -> list[dict]:
+    """The rows of an input table in the folder ``data``."""
+    return pq.read_table(Path(data) / f"{table.name}.parquet").to_pylist()
+
+
+def write_csv(path, rows: list[dict], encoding: str = "UTF-8") -> None:
+    """Write rows as a CSV file with a header."""
+    with open(path, "w", newline="", encoding=encoding) as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(rows[0])
+        writer.writerows(["NaN" if value != value else value for value in row.values()] for row in rows)
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
@@ -56,9 +73,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         _assert_same_column(name, actual[name].combine_chunks(), expected[name].combine_chunks(), tolerance)
 
 
-def assert_matches_sql(df, sql: str, data: str, tolerance: float = 1e-9) -> None:
-    """The DataFrame equals what the SQL gives over the same tables."""
-    assert_same_rows(df.toArrow(), run_sql(sql, data), tolerance)
+def assert_matches_sql(df, sql: str, data: str, tolerance: float = 1e-9) -> int:
+    """The DataFrame equals what the SQL gives over the same tables. Returns the number of rows."""
+    actual = df.toArrow()
+    assert_same_rows(actual, run_sql(sql, data), tolerance)
+    return actual.num_rows
 
 
 def rows_of(df, *columns) -> list[tuple]:
@@ -72,6 +91,17 @@ def matrix_of(df, column: str, order: str) -> np.ndarray:
     return np.stack(df.select(order, column).toArrow().sort_by(order)[column].to_numpy())
 
 
+def examples(spark, features: np.ndarray, **columns):
+    """A DataFrame of ``id``, an array of ``features`` and further columns, in three partitions."""
+    table = pa.table({"id": np.arange(len(features)), "features": list_rows(features), **columns})
+    return spark.createDataFrame(table).repartition(3)
+
+
+def stored(folder, name: str) -> pd.DataFrame:
+    """A Parquet table that is in, or was written to, ``folder``."""
+    return pq.read_table(Path(folder) / name).to_pandas()
+
+
 def plan_of(df) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
