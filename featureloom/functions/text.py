@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featureloom.functions.values import ColumnOrName, as_column
+from featureloom.functions.values import ColumnOrName, as_column, computed_once
 
 # Java's \s and \w cover ASCII only, so the Unicode classes are spelled out.
 SPACE = r"\p{IsWhite_Space}"
@@ -53,20 +53,18 @@ def remove_stop_words(tokens: ColumnOrName, words: Collection[str]) -> Column:
     return F.filter(as_column(tokens), lambda token: ~token.isin(sorted(words)))
 
 
-def ngrams(tokens: str, shortest: int = 1, longest: int = 3) -> Column:
-    """All runs of ``shortest`` to ``longest`` consecutive tokens, joined by spaces.
+def ngrams(tokens: ColumnOrName, shortest: int = 1, longest: int = 3) -> Column:
+    """All runs of ``shortest`` to ``longest`` consecutive tokens, joined by spaces."""
 
-    ``tokens`` is a column's name, as an expression would be computed again for every run.
-    """
-    words = as_column(tokens)
-
-    def runs(length: int) -> Column:
+    def runs(words: Column, length: int) -> Column:
         if length == 1:
             return words
         starts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
         return F.transform(starts, lambda _, at: F.concat_ws(" ", *(words[at + n] for n in range(length))))
 
-    return F.concat(*map(runs, range(shortest, longest + 1)))
+    if longest == 1:
+        return as_column(tokens)
+    return computed_once(tokens, lambda words: F.concat(*(runs(words, n) for n in range(shortest, longest + 1))))
 
 
 def word_count(term: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
 from typing import Any
@@ -30,6 +30,14 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def computed_once(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row.
+
+    Spark may fold an expression into a lambda that mentions it, and then computes it per element.
+    """
+    return F.transform(F.array(as_column(value)), use)[0]
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """Null in place of NaN, so that aggregates skip it."""
     return F.nanvl(as_column(value), F.lit(None).cast("double"))

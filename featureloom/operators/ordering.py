@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.values import named
 from featureloom.operators.joins import join_null_safe
-from featureloom.runtime import materialize
+from featureloom.runtime import freeze, materialize
 
 
 def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool = True) -> DataFrame:
@@ -66,7 +66,8 @@ def with_position(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (
         F.sum("n").over(group).alias("group_rows"),
     )
     position = (F.col("_row") + F.col("_shift")).alias("position")
-    return join_null_safe(rows, shifts, [*keys, "_range"]).select(*map(named, df.columns), position, "group_rows")
+    placed = join_null_safe(rows, freeze(shifts), [*keys, "_range"])
+    return placed.select(*map(named, df.columns), position, "group_rows")
 
 
 def with_weight_before(df: DataFrame, weight: str, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +82,7 @@ def with_weight_before(df: DataFrame, weight: str, order: Sequence[str], groups:
         F.sum("n").over(group).alias("group_weight"),
     )
     within = F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy("_row")) - F.col(weight)
-    return join_null_safe(rows.withColumn("_within", within), openings, [*keys, "_range"]).select(
+    return join_null_safe(rows.withColumn("_within", within), freeze(openings), [*keys, "_range"]).select(
         *map(named, df.columns), (F.col("_opening") + F.col("_within")).alias("weight_before"), "group_weight"
     )
 

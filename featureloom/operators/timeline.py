@@ -15,6 +15,7 @@ from featureloom.runtime import estimated_bytes
 BLOCK = "_block"
 BLOCK_LENGTHS = (HOUR, 10 * MINUTE, MINUTE, timedelta(seconds=10))
 BLOCK_ROWS = 10_000_000
+SAMPLE_PER_FULL_BLOCK = 36_000
 
 
 @dataclass(frozen=True)
@@ -40,24 +41,31 @@ class Timeline:
         """Add the local date, unless it is there."""
         return df if self.day in df.columns else df.withColumn(self.day, local_date(self.ts, self.zone))
 
+    def block_of(self, instant: Column) -> Column:
+        """The number of the block that holds an ``instant``."""
+        # A key that cannot be null makes joins add no filter, so their two sides can share a shuffle.
+        return F.coalesce(floor_div(instant, micros(self.block)), F.lit(0))
+
     def with_block(self, df: DataFrame) -> DataFrame:
         """Add the block number, unless it is there.
 
         Window operators keep a block number that they are given, which lets a chain of them
         share one shuffle.
         """
-        return df if BLOCK in df.columns else df.withColumn(BLOCK, floor_div(self.instant(), micros(self.block)))
+        return df if BLOCK in df.columns else df.withColumn(BLOCK, self.block_of(self.instant()))
 
     def sized_for(self, df: DataFrame, max_rows: int = BLOCK_ROWS) -> Timeline:
-        """This timeline with the longest blocks that keep the densest stretch within ``max_rows``.
+        """This timeline with the longest blocks that keep the densest stretch near ``max_rows``.
 
-        The shortest block cannot hold more than ten million distinct instants. An input too
-        small to fill a block is not scanned.
+        The density is estimated from a sample, which can only affect speed, never a result. The
+        shortest block cannot hold more than ten million distinct instants. An input too small to
+        fill a block is not scanned.
         """
         if estimated_bytes(df) <= max_rows:
             return self
-        shortest = BLOCK_LENGTHS[-1]
-        counts = df.groupBy(*self.keys, floor_div(self.instant(), micros(shortest))).count()
-        peak = counts.agg(F.max("count")).first()[0] or 0
-        fitting = (length for length in BLOCK_LENGTHS if peak * (length // shortest) <= max_rows)
-        return replace(self, block=next(fitting, shortest))
+        rate, shortest = min(1.0, SAMPLE_PER_FULL_BLOCK / max_rows), replace(self, block=BLOCK_LENGTHS[-1])
+        sample = df.select(*self.keys, self.ts).sample(rate, seed=0)
+        counts = shortest.with_block(sample).groupBy(*self.keys, BLOCK).count()
+        peak = (counts.agg(F.max("count")).first()[0] or 0) / rate
+        fitting = (length for length in BLOCK_LENGTHS if peak * (length // shortest.block) <= max_rows)
+        return replace(self, block=next(fitting, shortest.block))

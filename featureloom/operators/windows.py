@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from featureloom.functions.clock import local_minute, micros, shifted
+from featureloom.functions.clock import local_minute, micros
 from featureloom.functions.values import floor_div
+from featureloom.operators.ordering import with_position
 from featureloom.operators.timeline import BLOCK, Timeline
 
 # Natural logarithms of the widest scaling used inside a chunk and of the smallest double.
@@ -43,12 +44,21 @@ def join_on_time(df: DataFrame, other: DataFrame, timeline: Timeline, how: str =
 
 
 def time_lag(df: DataFrame, timeline: Timeline, value: str, offsets: Mapping[str, timedelta]) -> DataFrame:
-    """Add, under each name, the value exactly that long before; null if no row is there."""
-    lagged = df
-    for name, offset in offsets.items():
-        moved = df.select(*timeline.keys, shifted(timeline.ts, offset).alias(timeline.ts), F.col(value).alias(name))
-        lagged = join_on_time(lagged, moved.hint("merge"), timeline, "left")
-    return lagged
+    """Add, under each name, the value exactly that long before; null if no row is there.
+
+    Rows that far apart have the same remainder of their time by the offset. So a series is dealt
+    out by that remainder, into groups with at most one row per offset of elapsed time, and
+    offsets that are multiples of a shorter one share its shuffle.
+    """
+    rows = df.withColumn("_at", timeline.instant())
+    lengths = {name: micros(offset) for name, offset in offsets.items()}
+    steps = {name: min(other for other in lengths.values() if own % other == 0) for name, own in lengths.items()}
+    for step in sorted(set(steps.values())):
+        chain = Window.partitionBy("_phase", *timeline.keys).orderBy("_at")
+        own = {name: length for name, length in lengths.items() if steps[name] == step}
+        lags = {name: F.first(value).over(chain.rangeBetween(-length, -length)) for name, length in own.items()}
+        rows = rows.withColumn("_phase", F.pmod("_at", F.lit(step))).withColumns(lags)
+    return rows.select(*df.columns, *offsets)
 
 
 class _Moments(NamedTuple):
@@ -88,12 +98,9 @@ def _whole_blocks_before(df: DataFrame, timeline: Timeline, columns: Mapping[str
     def add(total: Column, block: Column) -> Column:
         return _Moments.unpack(total).merge(_Moments.unpack(block)).pack()
 
-    return blocks.select(
-        *timeline.keys,
-        BLOCK,
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_middle_rows"),
-        *(F.aggregate(F.collect_list(prefix).over(before), nothing, add).alias(f"_middle_{prefix}") for prefix in columns),
-    )
+    merged = {f"_middle_{prefix}": F.aggregate(F.collect_list(prefix).over(before), nothing, add) for prefix in columns}
+    merged["_middle_rows"] = F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    return blocks.withColumns(merged).select(*timeline.keys, BLOCK, *merged)
 
 
 def rolling_stats(
@@ -109,22 +116,23 @@ def rolling_stats(
     both are then running aggregates.
     """
     if span % timeline.block:
-        stats = rolling_stats(df.drop(BLOCK), replace(timeline, block=_block_within(span, timeline)), columns, span, count)
+        fitting = replace(timeline, block=_block_within(span, timeline))
+        stats = rolling_stats(df.drop(BLOCK), fitting, columns, span, count)
         return timeline.with_block(stats) if BLOCK in df.columns else stats
 
     echo = F.col("_echo")
     copies = df.withColumn("_echo", F.explode(F.lit([False, True])))
     copies = copies.withColumn("_at", timeline.instant() + F.when(echo, micros(span)).otherwise(0))
-    copies = copies.withColumn(BLOCK, floor_div(F.col("_at"), micros(timeline.block)))
-    block = Window.partitionBy(*timeline.keys, BLOCK)
-    for part, members, frame in (
-        ("tail", echo, block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)),
-        ("head", ~echo, block.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)),
-    ):
-        running = {f"_{part}_{prefix}": _Moments.of(F.when(members, F.col(name)), frame).pack() for prefix, name in columns.items()}
-        copies = copies.withColumns({f"_{part}_rows": F.count_if(members).over(frame), **running})
-
-    rows, earlier_parts = copies.where(~echo), ["tail"]
+    copies = copies.withColumn(BLOCK, timeline.block_of(F.col("_at")))
+    # Going backwards, a row comes before an echo at its own instant, which leaves the start out.
+    for part, members, order in (("tail", echo, [F.desc("_at"), echo]), ("head", ~echo, [timeline.ts])):
+        frame = Window.partitionBy(*timeline.keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        running = {f"_{part}_rows": F.count_if(members).over(frame)}
+        for prefix, name in columns.items():
+            running[f"_{part}_{prefix}"] = _Moments.of(F.when(members, F.col(name)), frame).pack()
+        copies = copies.withColumns(running).where(~echo)
+
+    rows, earlier_parts = copies, ["tail"]
     if span > timeline.block:
         middle = _whole_blocks_before(df, timeline, columns, span // timeline.block - 1)
         rows, earlier_parts = rows.join(middle, [*timeline.keys, BLOCK]), ["middle", "tail"]
@@ -220,9 +228,9 @@ def ewma(df: DataFrame, timeline: Timeline, value: str, spans: Mapping[str, floa
     length = min(MAX_CHUNK_ROWS, int(CHUNK_LOG_RANGE / max(rates.values())))
     reach = math.ceil(UNDERFLOW_LOG / (min(rates.values()) * length))
 
-    position, to_end = F.col("_count") - 1, F.col("_to_end")
+    position, to_end = F.col("position"), F.col("_to_end")
     present = F.coalesce(F.col(value), F.raise_error(f"{value} is null in an exponentially weighted mean"))
-    rows = running_totals(df, timeline, {"_count": F.when(present.isNotNull(), 1)})
+    rows = with_position(df.withColumn(value, present), [timeline.ts], timeline.keys)
     rows = rows.withColumns({"_chunk": floor_div(position, length), "_to_end": length - 1 - position % length})
     for name, span in spans.items():
         weight = F.when(position == 0, 1.0).otherwise(2 / (span + 1))
@@ -235,7 +243,7 @@ def ewma(df: DataFrame, timeline: Timeline, value: str, spans: Mapping[str, floa
         *(F.sum(F.col(name) * F.exp(-rate * length * gap)).alias(f"_carried_{name}") for name, rate in rates.items())
     )
 
-    so_far = Window.partitionBy(*keys).orderBy("_count").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
 
     def mean(name: str, rate: float) -> Column:
         own = F.sum(f"_at_end_{name}").over(so_far) * F.exp(rate * to_end)

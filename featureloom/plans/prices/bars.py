@@ -25,8 +25,12 @@ BY_SYMBOL = Timeline(("symbol",), "bar_ts", ZONE, "trade_day")
 
 
 def valid_bars(delivered: DataFrame) -> DataFrame:
-    """One row per symbol and instant. The feed repeats and corrects bars; the last id counts."""
-    return latest_versions(delivered, BAR_KEY, "bar_id").drop("bar_id")
+    """One row per symbol and instant. The feed repeats and corrects bars; the last id counts.
+
+    A row without a symbol or a time is no bar.
+    """
+    keyed = delivered.where("symbol IS NOT NULL AND bar_ts IS NOT NULL")
+    return latest_versions(keyed, BAR_KEY, "bar_id").drop("bar_id")
 
 
 def read_bars(spark: SparkSession, data: Data) -> DataFrame:

@@ -16,9 +16,10 @@ from featureloom.operators.events import aggregate_by_interval
 from featureloom.operators.grouped import grouped_apply
 from featureloom.operators.metrics import rmse
 from featureloom.operators.splits import time_split
+from featureloom.operators.timeline import Timeline
 from featureloom.operators.windows import ewma, expanding_mean, rolling_stats, time_lag
-from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL, LAST_TRAINING_DAY, ZONE, read_bars
-from featureloom.sources.tables import Data
+from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL, LAST_TRAINING_DAY, ZONE, read_bars, valid_bars
+from featureloom.sources.tables import PRICE_BARS, Data
 
 LAGS = {"lag_30_min": timedelta(minutes=30), "lag_7_day": timedelta(days=7)}
 ROLLING_SPAN = timedelta(minutes=60)
@@ -26,9 +27,13 @@ EXPANDING_MIN_VALUES = 200
 QUANTITIES = {"close": "close_price", "volume": "volume"}
 
 
-def with_day_end_label(rows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add the day's last price among ``bars``, the change until then and whether it is a rise."""
-    closes = daily_last(bars, BY_SYMBOL, "close_price", "day_close")
+def day_closes(bars: DataFrame) -> DataFrame:
+    """The price of each day's last bar, as ``day_close``."""
+    return daily_last(bars, BY_SYMBOL, "close_price", "day_close")
+
+
+def with_day_end_label(rows: DataFrame, closes: DataFrame) -> DataFrame:
+    """Add the day's last price from ``day_closes``, the change until then and whether it is a rise."""
     return join_daily(rows, closes, BY_SYMBOL).withColumns(
         {
             "pct_change_eod": relative_change("close_price", "day_close"),
@@ -37,9 +42,9 @@ def with_day_end_label(rows: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def trailing_hour(bars: DataFrame) -> DataFrame:
+def trailing_hour(bars: DataFrame, timeline: Timeline) -> DataFrame:
     """The number of bars, and means and deviations of price and volume, in each bar's last hour."""
-    stats = rolling_stats(bars, BY_SYMBOL.sized_for(bars), QUANTITIES, ROLLING_SPAN, count="n_bars")
+    stats = rolling_stats(bars, timeline, QUANTITIES, ROLLING_SPAN, count="n_bars")
     return stats.select(*BAR_KEY, "n_bars", "close_mean", "close_std", "volume_mean", "volume_std")
 
 
@@ -57,7 +62,7 @@ def daily_momentum(levels: DataFrame) -> DataFrame:
 def price_day_end_labels(spark: SparkSession, data: Data) -> DataFrame:
     """Label each bar by whether the price rose until the end of the local day."""
     bars, calendar = read_bars(spark, data), calendar_features("bar_ts", ZONE)
-    return with_day_end_label(bars, bars).select(
+    return with_day_end_label(bars, day_closes(bars)).select(
         *BAR_KEY,
         "trade_day",
         calendar.day_of_week.alias("day_of_week"),
@@ -77,21 +82,23 @@ def price_time_lags(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def price_rolling_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Give each bar the mean and deviation of price and volume over its last hour."""
-    return trailing_hour(read_bars(spark, data))
+    feed = PRICE_BARS.read(spark, data)
+    return trailing_hour(valid_bars(feed), BY_SYMBOL.sized_for(feed))
 
 
 @job
 def price_expanding_means(spark: SparkSession, data: Data) -> DataFrame:
     """Give each bar its symbol's mean price and volume so far, once 200 values exist."""
-    bars, means = read_bars(spark, data), {f"{prefix}_mean": name for prefix, name in QUANTITIES.items()}
-    return expanding_mean(bars, BY_SYMBOL.sized_for(bars), means, EXPANDING_MIN_VALUES).select(*BAR_KEY, *means)
+    feed, means = PRICE_BARS.read(spark, data), {f"{prefix}_mean": name for prefix, name in QUANTITIES.items()}
+    bars = expanding_mean(valid_bars(feed), BY_SYMBOL.sized_for(feed), means, EXPANDING_MIN_VALUES)
+    return bars.select(*BAR_KEY, *means)
 
 
 @job
 def price_ewma(spark: SparkSession, data: Data) -> DataFrame:
     """Smooth each symbol's prices with exponentially weighted means of 12 and 26 bars."""
     priced, spans = read_bars(spark, data).where(F.col("close_price").isNotNull()), {"ewma_12": 12, "ewma_26": 26}
-    return ewma(priced, BY_SYMBOL.sized_for(priced), "close_price", spans).select(*BAR_KEY, *spans)
+    return ewma(priced, BY_SYMBOL, "close_price", spans).select(*BAR_KEY, *spans)
 
 
 @job
@@ -107,21 +114,24 @@ def price_minute_levels(spark: SparkSession, data: Data) -> DataFrame:
     In a feed with many bars a second, five bars say little about the level at the open.
     """
 
-    def levels(day: pd.DataFrame) -> pd.DataFrame:
-        prices = day["close_price"]
-        return day[["symbol", "trade_day"]][:1].assign(opening=prices[:5].mean(), closing=prices[-5:].mean())
+    def levels(month: pd.DataFrame) -> pd.DataFrame:
+        day = ["symbol", "trade_day"]
+        edges = {"opening": month.groupby(day).head(5), "closing": month.groupby(day).tail(5)}
+        means = {name: rows.groupby(day)["close_price"].mean() for name, rows in edges.items()}
+        return pd.DataFrame(means).reset_index()
 
     priced = read_bars(spark, data).where(F.col("close_price").isNotNull())
     minutes = aggregate_by_interval(priced, BY_SYMBOL, MINUTE, {"close_price": F.max_by("close_price", "bar_ts")})
     columns = "symbol string, trade_day date, opening double, closing double"
-    return grouped_apply(BY_SYMBOL.with_day(minutes), ["symbol", "trade_day"], ["bar_ts"], levels, columns)
+    dated = BY_SYMBOL.with_day(minutes).withColumn("month", F.trunc("trade_day", "month"))
+    return grouped_apply(dated, ["symbol", "month"], ["bar_ts"], levels, columns)
 
 
 @job
 def price_forecast_rmse(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the test error of forecasting a symbol's day-end change by its training mean."""
     bars = read_bars(spark, data)
-    changes = with_day_end_label(bars, bars).dropna(subset=["pct_change_eod"])
+    changes = with_day_end_label(bars, day_closes(bars)).dropna(subset=["pct_change_eod"])
     targets = time_split(changes, "bar_ts", LAST_TRAINING_DAY, ZONE)
     forecasts = targets.where("side = 'train'").groupBy("symbol").agg(F.avg("pct_change_eod").alias("forecast"))
     return (

@@ -25,13 +25,14 @@ def read_fields(
     """Every field as the text in the file.
 
     The first file's header must hold the ``needed`` columns, in any order. Tasks compare each
-    other file's header with it and refuse a file that differs. Quoted line breaks need
+    other file's header line with it and refuse a file that differs. Quoted line breaks need
     ``multiline``, which costs the ability to split one file between tasks.
     """
     reader = spark.read.options(header=True, enforceSchema=False, encoding=encoding, escape='"', mode="FAILFAST")
     if multiline:
-        # Naming a separator stops the parser from rewriting line breaks in quotes. Plain LF still ends a record.
-        reader = reader.options(multiLine=True, lineSep="\r\n")
+        # Left to find the line ending by itself, the parser also rewrites the line breaks in quotes.
+        header = spark.read.text(path, lineSep="\n").first()
+        reader = reader.options(multiLine=True, lineSep="\r\n" if header and header.value.endswith("\r") else "\n")
     fields = reader.csv(path)
     require_columns(fields, needed, path)
     return fields

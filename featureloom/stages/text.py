@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.stemming import stem, stem_words
 from featureloom.functions.text import ascii_words, clean_text, ngrams, remove_stop_words, tokenize
-from featureloom.functions.values import literal_array
+from featureloom.functions.values import computed_once, literal_array
 from featureloom.operators.terms import commonest_first, idf, term_statistics
 from featureloom.runtime import collect_bounded
 from featureloom.stages.base import Setting, Stage
@@ -18,6 +18,14 @@ from featureloom.stages.base import Setting, Stage
 MAX_VECTOR_TERMS = 1 << 20
 
 
+def _counter(spark: SparkSession, vocabulary: list[str]) -> CountVectorizerModel:
+    """MLlib's counter for a vocabulary, sent to the JVM at once; ``from_vocabulary`` sends term by term."""
+    terms = spark._jvm.java.util.regex.Pattern.compile("\0").split("\0".join(vocabulary), -1)
+    if len(terms) != max(len(vocabulary), 1):
+        raise ValueError("terms cannot hold NUL characters")
+    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+
+
 class TermExtractor(Stage, Transformer):
     """Turns a text into its array of terms. Null text has none."""
 
@@ -36,7 +44,7 @@ class TermExtractor(Stage, Transformer):
             tokens = remove_stop_words(stem_words(ascii_words(text)), set(map(stem, own.stopWords)))
         else:
             tokens = remove_stop_words(tokenize(text, own.lowercase), own.stopWords)
-        return df.withColumn(own.outputCol, tokens).withColumn(own.outputCol, ngrams(own.outputCol, 1, own.maxWords))
+        return df.withColumn(own.outputCol, ngrams(tokens, 1, own.maxWords))
 
 
 class _OnTerms(Stage):
@@ -53,17 +61,16 @@ class TermVectorizerModel(_OnTerms, Model):
     def entries(self) -> Column:
         """The output vector mapped back to an array of ``term_index, term, value``."""
         own = self.settings
-        vector, known = F.unwrap_udt(own.outputCol), literal_array(own.vocabulary, "string")
+        known = literal_array(own.vocabulary, "string")
 
         def entry(index: Column, value: Column) -> Column:
             return F.struct(index.alias("term_index"), known[index].alias("term"), value.alias("value"))
 
-        return F.zip_with(vector["indices"], vector["values"], entry)
+        return computed_once(F.unwrap_udt(own.outputCol), lambda row: F.zip_with(row["indices"], row["values"], entry))
 
     def _transform(self, df: DataFrame) -> DataFrame:
         own = self.settings
-        # MLlib refuses an empty vocabulary, and no term is ever the empty text.
-        counter = CountVectorizerModel.from_vocabulary(own.vocabulary or [""], own.inputCol, "_vector")
+        counter = _counter(df.sparkSession, own.vocabulary).setInputCol(own.inputCol).setOutputCol("_vector")
         vectors, result = counter.transform(df), "_vector"
         if own.idf:
             weigh = ElementwiseProduct(scalingVec=Vectors.dense(own.idf), inputCol="_vector", outputCol="_weighted")

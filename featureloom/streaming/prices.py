@@ -44,7 +44,7 @@ def keep_rolling_stats(
         stale = freeze(arrived.select("symbol", F.explode(reached).alias("trade_day")).distinct())
         days = days_of(stale, "trade_day")
         nearby = bars.read(days | {day - DAY for day in days}).join(stale, "symbol", "left_semi")
-        stats.replace_groups(stale, BY_SYMBOL.with_day(trailing_hour(nearby)), batch)
+        stats.replace_groups(stale, BY_SYMBOL.with_day(trailing_hour(nearby, BY_SYMBOL.sized_for(nearby))), batch)
 
     feed = PRICE_BARS.read_stream(spark, data, files_per_batch)
     run_streams(outputs, {"stats": for_each_batch(feed, revise)}, every)

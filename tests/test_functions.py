@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from featureloom.functions.clock import calendar_features, parse_timestamps, to_local_time
-from featureloom.functions.images import ImageShape, channel_mean, hog_features, image_layout
+from featureloom.functions.images import ImageShape, channel_mean, image_layout
 from featureloom.functions.stemming import stem
 from featureloom.functions.subwords import subword_encode
 from featureloom.functions.text import clean_text, ngrams, split_labels, tokenize
