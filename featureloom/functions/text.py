@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,11 +57,12 @@ def remove_stop_words(tokens: ColumnOrName, words: Collection[str]) -> Column:
 def ngrams(tokens: ColumnOrName, shortest: int = 1, longest: int = 3) -> Column:
     """All runs of ``shortest`` to ``longest`` consecutive tokens, joined by spaces."""
 
+    def join_pairwise(earlier: Column, later: Column) -> Column:
+        return F.zip_with(earlier, later, lambda start, word: F.concat_ws(" ", start, word))
+
     def runs(words: Column, length: int) -> Column:
-        if length == 1:
-            return words
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
-        return F.transform(starts, lambda _, at: F.concat_ws(" ", *(words[at + n] for n in range(length))))
+        n_runs = F.greatest(F.size(words) - (length - 1), F.lit(0))
+        return reduce(join_pairwise, (F.slice(words, first, n_runs) for first in range(1, length + 1)))
 
     if longest == 1:
         return as_column(tokens)

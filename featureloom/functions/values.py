@@ -34,6 +34,8 @@ def computed_once(value: ColumnOrName, use: Callable[[Column], Column]) -> Colum
     """``use(value)``, with the value computed once per row.
 
     Spark may fold an expression into a lambda that mentions it, and then computes it per element.
+    Lambdas within ``use`` must not mention its argument: Spark cannot pass such an expression on
+    to a Python function.
     """
     return F.transform(F.array(as_column(value)), use)[0]
 

@@ -15,7 +15,7 @@ from featureloom.runtime import local_table
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import DEFENDANTS, Data
 from featureloom.stages.base import model_roundtrip
-from featureloom.stages.compose import FeatureAssembler, column_transform
+from featureloom.stages.compose import FeatureAssembler, FeatureUnion, column_transform
 from featureloom.stages.encoding import OneHotEncoder
 from featureloom.stages.fairness import FairRepresentation
 from featureloom.stages.power import YEO_JOHNSON, GroupNormalizer, PowerTransformer
@@ -51,7 +51,7 @@ def with_codes(defendants: DataFrame) -> DataFrame:
     return defendants.withColumns({**codes, "juv_count": row_sum(JUVENILE_COUNTS)})
 
 
-def encoding_rules() -> Pipeline:
+def encoding_rules() -> FeatureUnion:
     """Indicators for the categories and standardised numbers. An unseen category gives null features."""
     scaler = ColumnScaler(outputCols=["age_scaled", "priors_scaled"])
     return column_transform([(OneHotEncoder(unseen="null"), CATEGORIES), (scaler, NUMBERS)])
@@ -82,7 +82,8 @@ def defendant_saved_encoder(spark: SparkSession, data: Data, output: str | None
     """Learn and save the encoding rules, encode everyone with the saved copy, and report unseen values."""
     outputs, defendants = Outputs.of(spark, output), read_defendants(spark, data)
     rules = model_roundtrip(encoding_rules().fit(labelled(defendants)), outputs.path("rules"))
-    outputs.write("unseen_values", rules.stages[0].unseen_values(defendants))
+    (indicators,), _ = rules.settings.branches
+    outputs.write("unseen_values", indicators.unseen_values(defendants))
     return rules.transform(defendants).select("defendant_id", "indicators", "age_scaled", "priors_scaled")
 
 

@@ -20,7 +20,7 @@ from featureloom.plans.recidivism.features import (
     read_defendants,
     with_codes,
 )
-from featureloom.runtime import materialize, run_concurrently
+from featureloom.runtime import materialize, run_concurrently, spread
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import Data
 from featureloom.stages.classifiers import ShallowForestClassifier
@@ -50,7 +50,8 @@ VARIANTS = {"baseline": _baseline, "group_normalized": _group_normalized, "fair_
 def split_defendants(spark: SparkSession, data: Data) -> DataFrame:
     """The defendants with an outcome, an age and a record, each with its ``side``."""
     usable = drop_missing(read_defendants(spark, data), NUMBERS).where(F.col(LABEL).isin(0, 1))
-    return materialize(stratified_split(usable, LABEL, "defendant_id", TEST_SIZE).drop("class_test_rows"))
+    split = stratified_split(spread(usable, "defendant_id"), LABEL, "defendant_id", TEST_SIZE)
+    return materialize(split.drop("class_test_rows"))
 
 
 def reoffending_model(variant: str) -> Pipeline:

@@ -55,6 +55,10 @@ class Stage(Params, MLReadable, MLWritable):
         return _StageReader(cls)
 
 
+def _holds_stages(value: Any) -> bool:
+    return isinstance(value, list | tuple) and any(isinstance(part, Params) or _holds_stages(part) for part in value)
+
+
 class _StageWriter(MLWriter):
     """Saves tables as Parquet, arrays in NumPy's format and plain values as JSON metadata."""
 
@@ -63,24 +67,27 @@ class _StageWriter(MLWriter):
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        plain, stored = {}, {}
-        for name, value in vars(self.stage.settings).items():
-            if isinstance(value, DataFrame):
-                stored[name] = "table"
-                value.write.parquet(f"{path}/{name}")
-            elif isinstance(value, np.ndarray):
-                stored[name], buffer = "array", io.BytesIO()
-                np.save(buffer, value)
-                files.write_bytes(self.sparkSession, f"{path}/{name}", buffer.getvalue())
-            elif isinstance(value, MLWritable):
-                stored[name] = "stage"
-                value.save(f"{path}/{name}")
-            else:
-                plain[name] = value
         kind = f"{type(self.stage).__module__}.{type(self.stage).__name__}"
-        metadata = {"class": kind, "uid": self.stage.uid, "paramMap": plain, "stored": stored}
+        entries = {name: self._store(value, f"{path}/{name}") for name, value in vars(self.stage.settings).items()}
+        metadata = {"class": kind, "uid": self.stage.uid, "paramMap": entries}
         files.write_json(self.sparkSession, f"{path}/metadata/part-00000", metadata)
 
+    def _store(self, value: Any, path: str) -> tuple[str, Any]:
+        """Write a value that needs files of its own, and return its form with what the metadata keeps."""
+        if isinstance(value, DataFrame):
+            value.write.parquet(path)
+            return "table", None
+        if isinstance(value, np.ndarray):
+            np.save(buffer := io.BytesIO(), value)
+            files.write_bytes(self.sparkSession, path, buffer.getvalue())
+            return "array", None
+        if isinstance(value, MLWritable):
+            value.save(path)
+            return "stage", None
+        if _holds_stages(value):
+            return "list", [self._store(part, f"{path}/{position}") for position, part in enumerate(value)]
+        return "plain", value
+
 
 class _StageReader(MLReader):
     def __init__(self, kind: type[Stage]):
@@ -88,15 +95,20 @@ class _StageReader(MLReader):
         self.kind = kind
 
     def load(self, path: str) -> Stage:
-        spark = self.sparkSession
-        readers = {
-            "table": spark.read.parquet,
-            "array": lambda location: np.load(io.BytesIO(files.read_bytes(spark, location))),
-            "stage": lambda location: DefaultParamsReader.loadParamsInstance(location, spark),
-        }
-        metadata = files.read_json(spark, f"{path}/metadata/part-00000")
-        stored = {name: readers[form](f"{path}/{name}") for name, form in metadata["stored"].items()}
-        return self.kind(**metadata["paramMap"], **stored)
+        entries = files.read_json(self.sparkSession, f"{path}/metadata/part-00000")["paramMap"]
+        return self.kind(**{name: self._fetch(*entry, f"{path}/{name}") for name, entry in entries.items()})
+
+    def _fetch(self, form: str, kept: Any, path: str) -> Any:
+        match form:
+            case "table":
+                return self.sparkSession.read.parquet(path)
+            case "array":
+                return np.load(io.BytesIO(files.read_bytes(self.sparkSession, path)))
+            case "stage":
+                return DefaultParamsReader.loadParamsInstance(path, self.sparkSession)
+            case "list":
+                return [self._fetch(*entry, f"{path}/{position}") for position, entry in enumerate(kept)]
+        return kept
 
 
 def model_roundtrip(model: Model, path: str) -> Model:

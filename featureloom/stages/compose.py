@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from featureloom.functions.values import named
+from featureloom.runtime import run_concurrently
 from featureloom.stages.base import Setting, Stage
 
 Step = Estimator | Transformer
@@ -46,19 +47,37 @@ def _outputs(step: Step) -> list[str]:
     raise ValueError(f"{step} names no output columns")
 
 
-def feature_union(branches: Sequence[Sequence[Step]], output: str = "features") -> Pipeline:
-    """Run each branch's steps in turn, and join what the last step of each branch puts out."""
-    results = [name for branch in branches for name in _outputs(branch[-1])]
-    steps = [step for branch in branches for step in branch]
-    return Pipeline(stages=[*steps, FeatureAssembler(inputCols=results, outputCol=output)])
+class FeatureUnionModel(Stage, Model):
+    """Applies fitted branches. The input columns come out unchanged, and new ones are kept."""
+
+    branches = Setting("the fitted steps of each branch")
+    outputCol = Setting("the column of feature arrays", "features")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        own, original = self.settings, f"_{self.uid}"
+        parts = [f"{original}_{number}" for number in range(len(own.branches))]
+        rows = df.withColumn(original, F.struct(*map(named, df.columns)))
+        restored = {name: F.col(original)[name] for name in df.columns}
+        for steps, part in zip(own.branches, parts):
+            result = FeatureAssembler(inputCols=_outputs(steps[-1]), outputCol=part)
+            rows = PipelineModel([*steps, result]).transform(rows).withColumns(restored)
+        return rows.withColumn(own.outputCol, F.concat(*parts)).drop(original, *parts)
+
+
+class FeatureUnion(Stage, Estimator):
+    """Fits lists of steps side by side on the same rows, and joins what the last step of each puts out."""
+
+    branches = Setting("the steps of each branch; no branch sees what another changes")
+    outputCol = Setting("the column of feature arrays", "features")
+
+    def _fit(self, df: DataFrame) -> FeatureUnionModel:
+        def fit(steps: Sequence[Step]) -> list[Transformer]:
+            return Pipeline(stages=list(steps)).fit(df).stages
+
+        return self.fitted(FeatureUnionModel, branches=run_concurrently(df.sparkSession, fit, self.settings.branches))
 
 
-def column_transform(routes: Sequence[tuple[Stage, Sequence[str]]], output: str = "features") -> Pipeline:
-    """Send lists of columns to stages. Only their results become features; the inputs stay as they are."""
-    branches = []
-    for stage, columns in routes:
-        wiring = {stage.inputCols: list(columns)}
-        if stage.hasParam("outputCols") and not stage.settings.outputCols:
-            wiring[stage.outputCols] = [f"{output}_{name}" for name in columns]
-        branches.append([stage.copy(wiring)])
-    return feature_union(branches, output)
+def column_transform(routes: Sequence[tuple[Stage, Sequence[str]]], output: str = "features") -> FeatureUnion:
+    """Send lists of columns to stages. Only the results of the listed columns become features."""
+    branches = [[stage.copy({stage.inputCols: list(columns)})] for stage, columns in routes]
+    return FeatureUnion(branches=branches, outputCol=output)

@@ -88,7 +88,8 @@ def test_price_feature_selection(spark, odd_data):
 
 
 @pytest.mark.parametrize(
-    ("job", "n_candidates", "least"), [(sentiment.sentiment_tfidf_job, 72, 0.75), (sentiment.sentiment_finetuned_job, 3, 0.62)]
+    ("job", "n_candidates", "least"),
+    [(sentiment.sentiment_tfidf_job, 72, 0.75), (sentiment.sentiment_finetuned_job, 3, 0.62)],
 )
 def test_sentiment(spark, data, tmp_path, job, n_candidates, least):
     found = job(spark, data, tmp_path).toPandas()

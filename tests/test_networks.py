@@ -53,7 +53,8 @@ def test_image_embeddings_and_losses_equal_a_literal_forward_pass(spark, odd_dat
 
     chances = brute_force.softmax(expected @ tensors["head"].T + tensors["head_bias"])
     for side, *figures in image_net_evaluation(spark, data).collect():
-        rows = np.flatnonzero((images["batch_file"].str.startswith("test") == (side == "test")) & (images.class_id < 10))
+        on_side = images["batch_file"].str.startswith("test") == (side == "test")
+        rows = np.flatnonzero(on_side & (images["class_id"] < 10))
         labels = images["class_id"][rows].astype(int)
         hits = chances[rows].argmax(axis=1) == labels
         assert figures == pytest.approx([len(rows), -np.log(chances[rows, labels]).mean(), hits.mean()])

@@ -59,7 +59,8 @@ def test_every_mention_is_loaded_or_quarantined(spark, odd_data, tmp_path):
 
 
 def test_types_are_inferred_despite_missing_tokens(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('a,b,c.d,e,f,g\n1,1.5,True,x,NA,007\nNA,"N/A",false,2,,8\n9007199254740993,2,null,,,9\n')
+    lines = ["a,b,c.d,e,f,g", "1,1.5,True,x,NA,007", 'NA,"N/A",false,2,,8', "9007199254740993,2,null,,,9"]
+    (tmp_path / "t.csv").write_text("\n".join(lines))
     df = csv_scan(spark, str(tmp_path / "t.csv"), text_columns=["g"])
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "boolean", "string", "string", "string"]
     assert df.collect()[::2] == [(1, 1.5, True, "x", None, "007"), (2**53 + 1, 2.0, None, None, None, "9")]

@@ -125,7 +125,8 @@ def test_sketches_stay_within_their_errors(spark, folder, request, tmp_path):
     bars, cases = stored(data, "price_bars.parquet"), stored(data, "clinic_cases.parquet")
     for row in price_profile_approx(spark, data).collect():
         values = bars[row.column_name].dropna().to_numpy()
-        assert row[1:6] == pytest.approx((len(bars), len(bars) - len(values), values.min(), values.max(), values.mean()))
+        assert (row.n_rows, row.n_missing) == (len(bars), len(bars) - len(values))
+        assert row[3:6] == pytest.approx((values.min(), values.max(), values.mean()))
         assert row.n_distinct == pytest.approx(len(set(values)), rel=0.05)
         for value, level in ((row.q25, 0.25), (row.q50, 0.5), (row.q75, 0.75)):
             assert_near_rank(values, value, level)

@@ -50,6 +50,6 @@ def test_forest_sizes(noisy):
 def test_text_settings(spark, tiny_data, candidates):
     posts = stratified_folds(POSTS.read(spark, tiny_data).dropna(subset=["sentiment"]), "sentiment", "post_id", 2)
     base = TermRecipe("sentiment", "post_id", stop_words=("the", "to", "not"))
-    shared = search_terms(posts, base, candidates, 2)
-    alone = grid_search(lambda **own: replace(base, **own).classifier(), candidates, rotating_folds(posts, 2), base.label)
+    shared, folds = search_terms(posts, base, candidates, 2), rotating_folds(posts, 2)
+    alone = grid_search(lambda **own: replace(base, **own).classifier(), candidates, folds, base.label)
     assert shared.means == pytest.approx(alone.means, abs=0.004) and min(shared.means) > 0.4
