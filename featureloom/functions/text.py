@@ -75,8 +75,8 @@ def word_count(term: ColumnOrName) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
 
 
-def split_labels(text: ColumnOrName, separator: str = ",") -> Column:
+def split_labels(text: ColumnOrName, separator: str = ",", keep_empty: bool = True) -> Column:
     """The entries of a typed list, stripped and lower-cased; none for null text."""
     stripped = F.regexp_replace(F.lower(as_column(text)), rf"\A{SPACE}+|{SPACE}+\z", "")
     entries = F.split(stripped, rf"{SPACE}*\Q{separator}\E{SPACE}*")
-    return F.coalesce(entries, F.array().cast("array<string>"))
+    return F.coalesce(entries if keep_empty else F.array_remove(entries, ""), F.array().cast("array<string>"))

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ FAN_IN = 32
 COLLECT_BYTES = 384 << 20
 
 BLOCK_COLUMNS = "source int, shard int, lane int, payload binary"
-PIECE_COLUMNS = "key bigint, piece bigint, origin bigint, dtype string, content binary"
+PIECE_COLUMNS = "key bigint, origin bigint, dtype string, shape array<bigint>, piece bigint, content binary"
 
 
 class Block(NamedTuple):
@@ -46,26 +47,34 @@ Work = Callable[[Iterator[Block]], Iterable[tuple[int, np.ndarray]]]
 
 
 def _pieces(key: int, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    flat = values.ravel()
+    """An array as rows of a few megabytes, so that large sums spread over tasks."""
+    flat, header = values.ravel(), {"key": key, "origin": 0, "dtype": values.dtype.str, "shape": values.shape}
     for piece, start in enumerate(range(0, max(flat.size, 1), PIECE_VALUES)):
         content = flat[start : start + PIECE_VALUES].tobytes()
-        row = {"key": key, "piece": piece, "origin": 0, "dtype": flat.dtype.str, "content": content}
-        yield pa.RecordBatch.from_pylist([row])
+        yield pa.RecordBatch.from_pylist([header | {"piece": piece, "content": content}])
 
 
-def _assemble(pieces: pa.Table) -> dict[int, np.ndarray]:
-    """Add up the copies of each piece, always in the same order, and join the pieces per key."""
-    sums: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
-    headers = zip(*(pieces[name].to_pylist() for name in ("key", "piece", "origin", "dtype")), range(len(pieces)))
-    for key, piece, _, dtype, row in sorted(headers):
-        values = np.frombuffer(pieces["content"][row].as_buffer(), dtype)
-        sums[key][piece] = sums[key][piece] + values if piece in sums[key] else values
-    return {key: np.concatenate(list(parts.values())) for key, parts in sums.items()}
+def _add_up(copies: pa.Table, rows: Iterable[int]) -> np.ndarray:
+    """The sum of the copies of one piece in those rows, always in the order of their origins."""
+    ordered = sorted(rows, key=lambda row: copies["origin"][row].as_py())
+    dtype = copies["dtype"][ordered[0]].as_py()
+    return reduce(np.add, (np.frombuffer(copies["content"][row].as_buffer(), dtype) for row in ordered))
+
 
+def _merge_copies(copies: pa.Table) -> pa.Table:
+    total = _add_up(copies, range(len(copies)))
+    return copies.slice(0, 1).drop_columns("content").append_column("content", pa.array([total.tobytes()]))
 
-def _add_copies(pieces: pa.Table) -> pa.Table:
-    (total,) = _assemble(pieces).values()
-    return pieces.slice(0, 1).drop_columns("content").append_column("content", pa.array([total.tobytes()]))
+
+def _assemble(pieces: pa.Table) -> dict[int, np.ndarray]:
+    """The summed array of each key."""
+    places = defaultdict(lambda: defaultdict(list))
+    for row, header in enumerate(pieces.select(["key", "shape", "piece"]).to_pylist()):
+        places[header["key"], tuple(header["shape"])][header["piece"]].append(row)
+    return {
+        key: np.concatenate([_add_up(pieces, rows) for _, rows in sorted(parts.items())]).reshape(shape)
+        for (key, shape), parts in sorted(places.items())
+    }
 
 
 @dataclass(frozen=True)
@@ -78,7 +87,7 @@ class Blocks:
     partitions: int
 
     def total(self, work: Work, result_bytes: int = 0) -> dict[int, np.ndarray]:
-        """Run ``work`` on each partition's blocks and add up the flattened arrays by key.
+        """Run ``work`` on each partition's blocks and add up the arrays by key.
 
         Executors add the partial sums level by level until few enough are left to collect,
         given that one complete set takes ``result_bytes``.
@@ -117,7 +126,7 @@ class Blocks:
         while min(origins, self.shards) > max_copies:
             origins = math.ceil(origins / FAN_IN)
             merged = pieces.withColumn("origin", F.col("origin") % origins).groupBy("key", "piece", "origin")
-            pieces = merged.applyInArrow(_add_copies, PIECE_COLUMNS)
+            pieces = merged.applyInArrow(_merge_copies, PIECE_COLUMNS)
         return pieces
 
 

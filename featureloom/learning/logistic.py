@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -19,11 +19,13 @@ import numpy as np
 
 from featureloom.learning.blocks import Block
 from featureloom.learning.descent import Evaluation, minimize_together
-from featureloom.learning.matrices import Matrix
+from featureloom.learning.matrices import DenseRows, Matrix
 from featureloom.learning.training_set import TrainingSet, View, views_in
 from featureloom.runtime import broadcasting
 
 TYPICAL_CURVATURE = 0.1
+MAX_DECORRELATED_WIDTH = 256
+WARM_START_PASSES = 30
 
 ByNumber = dict[int, np.ndarray]
 
@@ -89,43 +91,75 @@ def _loss_sums(matrix: Matrix, labels: np.ndarray, weights: ByNumber) -> ByNumbe
     }
 
 
-def _column_sums(matrix: Matrix) -> np.ndarray:
-    """Rows, sum and sum of squares per column, with an entry for the intercept at the end."""
+def _moments(matrix: Matrix) -> np.ndarray:
+    """Rows of counts, sums and squares per column, with an entry for the intercept at the end.
+
+    For a narrow dense matrix, the products of all pairs of columns stand in place of the squares.
+    """
     n_rows, width = matrix.shape
-    sums, squares = matrix.weighted_sums(np.ones((1, n_rows))), matrix.column_squares()
-    return np.stack([np.full(width + 1, float(n_rows)), np.append(sums, 0), np.append(squares, n_rows)])
+    if isinstance(matrix, DenseRows) and width <= MAX_DECORRELATED_WIDTH:
+        squares = np.pad(matrix.in_double().gram(), (0, 1))
+    else:
+        squares = np.append(matrix.column_squares(), 0.0)[None]
+    squares[-1, -1] = n_rows
+    sums = np.append(matrix.in_double().weighted_sums(np.ones((1, n_rows))), 0)
+    return np.vstack([np.full(width + 1, float(n_rows)), sums, squares])
+
+
+class _Spread(NamedTuple):
+    """How features vary around their means: along ``axes``, or column by column if there are none."""
+
+    n_rows: float
+    means: np.ndarray
+    occurs: np.ndarray
+    variances: np.ndarray
+    axes: np.ndarray | None
+
+    @classmethod
+    def of(cls, moments: np.ndarray) -> _Spread:
+        n_rows = moments[0, 0]
+        means, squares = moments[1] / n_rows, moments[2:] / n_rows
+        if len(squares) == 1:
+            return cls(n_rows, means, squares[0] != 0, squares[0] - means**2, None)
+        covariance = np.nan_to_num(squares - np.outer(means, means))
+        return cls(n_rows, means, squares.diagonal() != 0, *np.linalg.eigh(covariance))
 
 
 class _Coordinates:
-    """A regression's objective in centred and scaled coordinates, where descent is fast.
+    """A regression's objective in centred and evenly scaled coordinates, where descent is fast.
 
     The optimum is that of the raw features; only the path to it changes.
     """
 
-    def __init__(self, regression: Regression, column_sums: np.ndarray, share_of_rows: float):
-        self.n_rows = column_sums[0, 0]
-        self.means, squares = column_sums[1:] / self.n_rows
-        self.penalty = np.append(np.full(len(squares) - 1, share_of_rows / (regression.c * self.n_rows)), 0)
-        self.scale = (TYPICAL_CURVATURE * np.maximum(squares - self.means**2, 0) + self.penalty) ** -0.5
+    def __init__(self, regression: Regression, spread: _Spread, share_of_rows: float):
+        self.n_rows, self.means, occurs, variances, self.axes = spread
+        strength = share_of_rows / (regression.c * self.n_rows)
+        self.penalty = np.append(np.full(len(variances) - 1, strength), 0)
+        self.scale = (TYPICAL_CURVATURE * np.maximum(variances, 0) + strength) ** -0.5
+        self.free = occurs.copy()
         if regression.leading is not None:
-            self.scale[regression.leading : -1] = 0
+            self.free[regression.leading : -1] = False
 
     def weights(self, point: np.ndarray) -> np.ndarray:
         weights = point.reshape(-1, len(self.scale)) * self.scale
+        weights = (weights if self.axes is None else weights @ self.axes.T) * self.free
         weights[:, -1] -= weights @ self.means
         return weights
 
     def point(self, weights: np.ndarray) -> np.ndarray:
         centred = weights.copy()
         centred[:, -1] += weights @ self.means
-        return np.divide(centred, self.scale, out=np.zeros_like(centred), where=self.scale > 0).ravel()
+        return (self._along_axes(centred) / self.scale).ravel()
 
     def objective(self, weights: np.ndarray, loss_sums: np.ndarray) -> Evaluation:
         pull = weights * self.penalty
         gradient = loss_sums[1:].reshape(weights.shape) / self.n_rows + pull
-        gradient -= gradient[:, -1:] * self.means
+        gradient = self._along_axes(gradient - gradient[:, -1:] * self.means)
         return loss_sums[0] / self.n_rows + np.vdot(pull, weights) / 2, (gradient * self.scale).ravel()
 
+    def _along_axes(self, rows: np.ndarray) -> np.ndarray:
+        return rows * self.free if self.axes is None else (rows * self.free) @ self.axes
+
 
 def _solve(
     problems: Mapping[int, _Coordinates], starts: ByNumber, loss_sums: Callable[[ByNumber], ByNumber], effort: Effort
@@ -143,50 +177,73 @@ def _solve(
     }
 
 
-def fit_regressions(
-    rows: TrainingSet, views: Sequence[View], regressions: Sequence[Regression], effort: Effort = Effort()
-) -> dict[int, Fitted]:
-    """Fit the regressions, and return them by number.
-
-    A regression whose C isn't positive, or whose loss isn't finite, fails. It is left out of the
-    result and doesn't disturb the others.
-    """
-    width, n_classes, shards = rows.width, len(rows.classes), rows.blocks.shards
-    valid = {number: regression for number, regression in enumerate(regressions) if regression.c > 0}
+def _average_block_fits(
+    rows: TrainingSet, views: Sequence[View], regressions: Mapping[int, Regression], effort: Effort
+) -> tuple[dict[int, Fitted], dict[int, _Spread]]:
+    """Each regression's fits on the single blocks, averaged, and the spread of its features over all blocks."""
+    width, n_classes, share = rows.width, len(rows.classes), 1 / rows.blocks.shards
 
     def fit_blocks(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         for block, view in views_in(blocks, views):
             started = time.perf_counter()
             matrix, labels = views[view].of(block, width)
-            sums = _column_sums(matrix)
-            own = {n: _Coordinates(r, sums, 1 / shards) for n, r in valid.items() if r.view == view and len(labels)}
+            if not len(labels):
+                continue
+            moments = _moments(matrix)
+            own = {n: _Coordinates(r, _Spread.of(moments), share) for n, r in regressions.items() if r.view == view}
             zeros = dict.fromkeys(own, np.zeros((n_classes, matrix.shape[1] + 1)))
-            for number, found in _solve(own, zeros, partial(_loss_sums, matrix, labels), effort).items():
-                spent = (time.perf_counter() - started) / len(own)
-                yield number, np.concatenate([[spent], sums.ravel(), len(labels) * found.ravel()])
+            for n, weights in _solve(own, zeros, partial(_loss_sums, matrix, labels), effort).items():
+                seconds = (time.perf_counter() - started) / len(own)
+                yield n, np.vstack([np.full(moments.shape[1], seconds), len(labels) * weights, moments])
+
+    fits, spreads = {}, {}
+    for number, total in rows.blocks.total(fit_blocks, 8 * len(regressions) * (n_classes + 3) * width).items():
+        spent, weighted, summed = np.split(total, [1, 1 + n_classes])
+        spreads[number] = _Spread.of(summed)
+        fits[number] = Fitted(weighted / spreads[number].n_rows, float(spent[0, 0]))
+    return fits, spreads
 
-    problems, weights, seconds = {}, {}, {}
-    for number, total in rows.blocks.total(fit_blocks, 8 * len(valid) * (n_classes + 3) * width).items():
-        column_sums, weighted = np.split(total[1:].reshape(n_classes + 3, -1), [3])
-        problems[number] = _Coordinates(valid[number], column_sums, 1.0)
-        weights[number], seconds[number] = weighted / column_sums[0, 0], float(total[0])
+
+def _descend_on_all_blocks(
+    rows: TrainingSet, views: Sequence[View], regressions: Mapping[int, Regression], effort: Effort
+) -> dict[int, Fitted]:
+    """The exact fits. Each step is one Spark pass that serves all the unfinished regressions."""
+    briefly = replace(effort, max_passes=min(effort.max_passes, WARM_START_PASSES))
+    starts, spreads = _average_block_fits(rows, views, regressions, briefly)
+    width, seconds = rows.width, {number: start.seconds for number, start in starts.items()}
 
     def sum_over_blocks(trial: ByNumber) -> ByNumber:
         def add_up(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
             for block, view in views_in(blocks, views):
-                if own := {n: w for n, w in shared.value.items() if valid[n].view == view}:
+                if own := {n: weights for n, weights in shared.value.items() if regressions[n].view == view}:
                     started = time.perf_counter()
                     for n, sums in _loss_sums(*views[view].of(block, width), own).items():
                         yield n, np.append((time.perf_counter() - started) / len(own), sums)
 
         with broadcasting(rows.blocks.frame.sparkSession, trial) as shared:
-            totals = rows.blocks.total(add_up, sum(w.nbytes for w in trial.values()))
+            totals = rows.blocks.total(add_up, sum(weights.nbytes for weights in trial.values()))
         seconds.update({n: seconds[n] + float(sums[0]) for n, sums in totals.items()})
         return {n: sums[1:] for n, sums in totals.items()}
 
-    if shards > 1:
-        weights = _solve(problems, weights, sum_over_blocks, effort)
-    return {number: Fitted(found, seconds[number]) for number, found in weights.items() if np.isfinite(found).all()}
+    problems = {number: _Coordinates(regressions[number], spread, 1.0) for number, spread in spreads.items()}
+    solved = _solve(problems, {number: start.weights for number, start in starts.items()}, sum_over_blocks, effort)
+    return {number: Fitted(weights, seconds[number]) for number, weights in solved.items()}
+
+
+def fit_regressions(
+    rows: TrainingSet, views: Sequence[View], regressions: Sequence[Regression], effort: Effort = Effort()
+) -> dict[int, Fitted]:
+    """Fit the regressions, and return them by number.
+
+    A regression whose C isn't positive, or whose loss isn't finite, fails. It is left out of the
+    result and doesn't disturb the others.
+    """
+    valid = {number: regression for number, regression in enumerate(regressions) if regression.c > 0}
+    if rows.blocks.shards > 1:
+        fits = _descend_on_all_blocks(rows, views, valid, effort)
+    else:
+        fits, _ = _average_block_fits(rows, views, valid, effort)
+    return {number: fit for number, fit in fits.items() if np.isfinite(fit.weights).all()}
 
 
 def held_out_accuracies(

@@ -140,6 +140,9 @@ class ProjectedRows:
     def column_squares(self) -> np.ndarray:
         return self.mean_squares * self.shape[0]
 
+    def in_double(self) -> ProjectedRows:
+        return self
+
 
 Matrix = DenseRows | SparseRows | ProjectedRows
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -39,15 +38,13 @@ class Directions(NamedTuple):
         return cls(vectors * (np.sign(largest) / np.linalg.norm(vectors, axis=1, keepdims=True)), mean_squares, origin)
 
     def to_array(self, dtype: type) -> np.ndarray:
-        """One array: its row length and the origin, then each mean square with its vector."""
-        rows = np.column_stack([self.mean_squares, self.vectors])
-        return np.concatenate([[rows.shape[1]], self.origin, rows.ravel()], dtype=dtype)
+        """One matrix: the origin above the vectors, with the mean squares as a last column."""
+        return np.block([[self.origin, 0], [self.vectors, self.mean_squares[:, None]]]).astype(dtype)
 
     @classmethod
     def from_array(cls, array: np.ndarray) -> Directions:
         """The inverse of ``to_array``."""
-        rows = array.reshape(-1, int(array[0]))
-        return cls(np.ascontiguousarray(rows[1:, 1:]), rows[1:, 0].astype(np.float64), rows[0, 1:].copy())
+        return cls(array[1:, :-1].copy(), array[1:, -1].astype(np.float64), array[0, :-1].copy())
 
 
 def _moments(matrix: Matrix) -> np.ndarray:
@@ -116,7 +113,7 @@ def leading_directions(
         return ((view, _moments(views[view].of(block, width)[0])) for block, view in views_in(blocks, views))
 
     def decompose(moments: np.ndarray) -> np.ndarray:
-        return _from_moments(moments.reshape(math.isqrt(moments.size), -1), k, centred).to_array(dtype)
+        return _from_moments(moments, k, centred).to_array(dtype)
 
     def decompose_only_block(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         for block, view in views_in(blocks, views):

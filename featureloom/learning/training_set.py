@@ -111,4 +111,7 @@ def training_set(
         n_blocks = sum(max(part.n_rows / block_rows, part.n_values / BLOCK_VALUES) for part in summary)
         indexed = rows.withColumn("label", class_index(rows, "label", classes))
         with packed(indexed, math.ceil(n_blocks / sources), sources, math.ceil(len(views) / sources)) as blocks:
+            if blocks.shards > 1:
+                blocks.frame.count()
+                rows.unpersist()
             yield TrainingSet(blocks, max(part.width for part in summary), classes)

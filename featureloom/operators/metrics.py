@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import arg_max, log_sum_exp
-from featureloom.functions.values import ratio_or_zero
+from featureloom.functions.values import ColumnOrName, as_column, ratio_or_zero
 from featureloom.operators.ordering import with_weight_before
 
 MEASURES = ("precision", "recall", "f1")
@@ -99,12 +99,17 @@ def binary_performance(
     )
 
 
-def rmse(label: str, prediction: str) -> Column:
+def rmse(label: ColumnOrName, prediction: ColumnOrName) -> Column:
     """The aggregate root of the mean squared error."""
-    error = F.col(label).cast("double") - F.col(prediction)
+    error = as_column(label).cast("double") - as_column(prediction)
     return F.sqrt(F.avg(error * error))
 
 
+def rmse_of_constant(label: ColumnOrName, forecast: Column) -> Column:
+    """``rmse`` for a ``forecast`` that is itself an aggregate of the group, without joining it to the rows."""
+    return F.sqrt(F.var_pop(label) + (F.avg(label) - forecast) ** 2)
+
+
 def log_loss_accuracy(df: DataFrame, label: str, logits: str, groups: Sequence[str] = ()) -> DataFrame:
     """Mean cross-entropy per row and accuracy, where ``label`` is a position in ``logits``."""
     return df.groupBy(*groups).agg(

@@ -19,9 +19,9 @@ from featureloom.functions.clock import local_date
 from featureloom.functions.values import floor_div
 from featureloom.operators.joins import join_null_safe
 from featureloom.operators.ordering import with_position
-from featureloom.runtime import BROADCAST_ROWS, cached, collect_bounded, freeze, local_table
+from featureloom.runtime import BROADCAST_ROWS, cached, collect_bounded, estimated_bytes, freeze, local_table
 
-LOT_BITS = 12
+MAX_LOT_BITS = 18
 
 
 def apportion(sizes: Sequence[int], places: int) -> list[int]:
@@ -43,7 +43,9 @@ def _draw(df: DataFrame, label: str | None, row_id: str, places: Callable[[int],
     the last winning ticket of each class, so the table itself is never shuffled.
     """
     rows = df.withColumns({"_class": F.col(label) if label else F.lit(0), "_ticket": F.xxhash64(F.lit(seed), row_id)})
-    tickets = rows.select("_class", "_ticket", row_id, F.shiftright("_ticket", 64 - LOT_BITS).alias("_lot"))
+    # The number of lots grows with the table. It changes the work, but not who is drawn.
+    lot_bits = min(MAX_LOT_BITS, estimated_bytes(df).bit_length() // 3 + 2)
+    tickets = rows.select("_class", "_ticket", row_id, F.shiftright("_ticket", 64 - lot_bits).alias("_lot"))
     schema = StructType().add("_class", rows.schema["_class"].dataType).add("class_quota", "long")
 
     with cached(tickets.groupBy("_class", "_lot").count()) as lots:

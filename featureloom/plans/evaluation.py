@@ -41,12 +41,9 @@ def write_predictions(outputs: Outputs, predictions: DataFrame, label: str) -> D
 
 
 def tune_logistic(
-    outputs: Outputs, training: DataFrame, label: str, row_id: str, effort: Effort = Effort()
+    outputs: Outputs, training: DataFrame, label: str, row_id: str, max_passes: int = Effort.max_passes
 ) -> LogisticModel:
     """Choose C for fixed ``features`` over the column ``fold``, write the scores, and refit on all rows."""
-    search = search_logistic(training, "features", label, [row_id], C_VALUES, FOLDS, effort)
+    search = search_logistic(training, "features", label, [row_id], C_VALUES, FOLDS, max_passes)
     search.write(outputs)
-    best = LogisticClassifier(
-        labelCol=label, idCols=[row_id], c=search.best["c"], maxIter=effort.max_passes, tol=effort.tolerance
-    )
-    return best.fit(training)
+    return LogisticClassifier(labelCol=label, idCols=[row_id], c=search.best["c"], maxIter=max_passes).fit(training)

@@ -14,7 +14,7 @@ from featureloom.functions.values import change_label, relative_change
 from featureloom.operators.daily import daily_edge_means, daily_last, join_daily, macd, overnight_change
 from featureloom.operators.events import aggregate_by_interval
 from featureloom.operators.grouped import grouped_apply
-from featureloom.operators.metrics import rmse
+from featureloom.operators.metrics import rmse_of_constant
 from featureloom.operators.splits import time_split
 from featureloom.operators.timeline import Timeline
 from featureloom.operators.windows import ewma, expanding_mean, rolling_stats, time_lag
@@ -131,12 +131,11 @@ def price_minute_levels(spark: SparkSession, data: Data) -> DataFrame:
 def price_forecast_rmse(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the test error of forecasting a symbol's day-end change by its training mean."""
     bars = read_bars(spark, data)
-    changes = with_day_end_label(bars, day_closes(bars)).dropna(subset=["pct_change_eod"])
-    targets = time_split(changes, "bar_ts", LAST_TRAINING_DAY, ZONE)
-    forecasts = targets.where("side = 'train'").groupBy("symbol").agg(F.avg("pct_change_eod").alias("forecast"))
-    return (
-        targets.where("side = 'test'")
-        .join(forecasts, "symbol")
-        .groupBy("symbol", "forecast")
-        .agg(F.count("*").alias("n_test"), rmse("pct_change_eod", "forecast").alias("rmse"))
+    sided = time_split(with_day_end_label(bars, day_closes(bars)), "bar_ts", LAST_TRAINING_DAY, ZONE)
+    training, tested = (F.when(F.col("side") == side, F.col("pct_change_eod")) for side in ("train", "test"))
+    errors = sided.groupBy("symbol").agg(
+        F.avg(training).alias("forecast"),
+        F.count(tested).alias("n_test"),
+        rmse_of_constant(tested, F.avg(training)).alias("rmse"),
     )
+    return errors.dropna(subset=["rmse"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -10,7 +12,6 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureloom.operators.ordering import union_batches
@@ -59,12 +60,11 @@ class DailyTable:
         """The current rows, of all days or only of ``days``."""
         wanted = defaultdict(list)
         for text, version in self._last_commit()["days"].items():
-            day = date.fromisoformat(text)
-            if days is None or day in days:
-                wanted[version].append(day)
+            if days is None or date.fromisoformat(text) in days:
+                wanted[version].append(f"DATE '{text}'")
         reader = self.spark.read.schema(self.columns)
         parts = [
-            reader.parquet(f"{self.folder}/data/{version}").where(F.col(self.day).isin(current))
+            reader.parquet(f"{self.folder}/data/{version}").where(f"{self.day} IN ({', '.join(current)})")
             for version, current in wanted.items()
         ]
         return union_batches(parts or [local_table(self.spark, [], self.columns)])
@@ -85,7 +85,7 @@ class DailyTable:
             "days": last["days"] | {day.isoformat(): version for day in sorted(days)},
             "applied": last["applied"] | {batch.source: batch.number},
         }
-        files.write_json(self.spark, f"{self.folder}/commits/{number:010d}.json", commit)
+        files.write_json(self.spark, self._commit_file(number), commit)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, batch: Batch) -> None:
         """Take the rows of ``groups``, such as pairs of a series and a day, from ``rows``.
@@ -102,8 +102,17 @@ class DailyTable:
         versions = files.list_names(self.spark, f"{self.folder}/data")
         return [f"{self.folder}/data/{version}" for version in versions if version not in in_use]
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.folder}/commits/{number:010d}.json"
+
     def _last_commit(self) -> dict:
-        commits = files.list_names(self.spark, f"{self.folder}/commits")
-        if not commits:
+        """Commits are numbered without gaps, so the last is found without listing a long history."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(number))
+
+        beyond = next(filter(is_absent, (1 << power for power in itertools.count())))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        if not last:
             return {"number": 0, "days": {}, "applied": {}}
-        return files.read_json(self.spark, f"{self.folder}/commits/{commits[-1]}")
+        return files.read_json(self.spark, self._commit_file(last))

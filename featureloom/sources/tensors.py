@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,7 +36,9 @@ def _store(spark: SparkSession, folder: str, table: Table, columns: list) -> Non
 
 
 def read_stop_words(spark: SparkSession, data: Data) -> tuple[str, ...]:
-    """The stop words in code-point order."""
+    """The stop words in code-point order: Spark's English ones if the given locations name no such table."""
+    if isinstance(data, Mapping) and STOP_WORDS.name not in data:
+        return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
     return tuple(sorted(row.word for row in collect_bounded(STOP_WORDS.read(spark, data), MAX_WORDS, "stop words")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.catalog import job
-from featureloom.functions.clock import DAY, local_date, shifted
+from featureloom.functions.clock import local_date, shifted
 from featureloom.plans.prices.bars import BY_SYMBOL, ZONE
 from featureloom.plans.prices.deliveries import BAR_COLUMNS, merge_bars, trading_table
 from featureloom.plans.prices.indicators import ROLLING_SPAN, daily_levels, daily_momentum, trailing_hour
@@ -42,8 +42,8 @@ def keep_rolling_stats(
         # A window can reach over midnight, both from a new bar and back to an old one.
         reached = F.array(local_date("bar_ts", ZONE), local_date(shifted("bar_ts", ROLLING_SPAN), ZONE))
         stale = freeze(arrived.select("symbol", F.explode(reached).alias("trade_day")).distinct())
-        days = days_of(stale, "trade_day")
-        nearby = bars.read(days | {day - DAY for day in days}).join(stale, "symbol", "left_semi")
+        needed = stale.unionByName(stale.withColumn("trade_day", F.date_sub("trade_day", 1)))
+        nearby = bars.read(days_of(needed, "trade_day")).join(needed, SYMBOL_DAY, "left_semi")
         stats.replace_groups(stale, BY_SYMBOL.with_day(trailing_hour(nearby, BY_SYMBOL.sized_for(nearby))), batch)
 
     feed = PRICE_BARS.read_stream(spark, data, files_per_batch)

@@ -145,10 +145,16 @@ def score_regressions(
 
 
 def search_logistic(
-    df: DataFrame, features: str, label: str, ids: Sequence[str], cs: Sequence[float], k: int, effort: Effort = Effort()
+    df: DataFrame,
+    features: str,
+    label: str,
+    ids: Sequence[str],
+    cs: Sequence[float],
+    k: int,
+    max_passes: int = Effort.max_passes,
 ) -> SearchResult:
     """Score values of C for a logistic regression on fixed features, over the column ``fold``."""
-    views = [View(fold=fold) for fold in range(k)]
+    views, effort = [View(fold=fold) for fold in range(k)], Effort(max_passes)
     with training_set(df, features, ids, label, views) as rows:
         scores = score_regressions(rows, views, [[Regression(fold, c) for fold in range(k)] for c in cs], effort)
     return SearchResult(grid(c=cs), scores)

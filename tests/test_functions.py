@@ -91,6 +91,7 @@ def test_calendar_is_local_across_a_clock_change(spark):
 def test_typed_lists_are_split_stripped_and_lowered(spark):
     lists = [" Asthma , heart  disease,", "", None]
     assert each(spark, lists, split_labels("v")) == [["asthma", "heart  disease", ""], [""], []]
+    assert each(spark, ["a| |b", ""], split_labels("v", "|", keep_empty=False)) == [["a", "b"], []]
 
 
 def test_tokens_terms_and_cleaning(spark):
@@ -123,6 +124,7 @@ def test_posts_keep_the_stems_of_their_content_words(spark, odd_data, tmp_path):
     data = {"airline_posts": f"{tmp_path}/airline_posts.parquet", "stop_words": f"{odd_data}/stop_words.parquet"}
     found = [stems for _, stems in rows_of(post_stems(spark, data))]
     assert found == [["flight", "delay"], [], [], ["na", "ve", "x-ray", "a", "flight"]]
+    assert rows_of(post_stems(spark, {"airline_posts": data["airline_posts"]}))[0] == (0, ["flight", "delay"])
 
 
 def test_subwords_equal_a_literal_cut(spark, tiny_data):

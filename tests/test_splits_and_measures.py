@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.operators.metrics import binary_performance, classification_report, log_loss_accuracy
+from featureloom.operators.metrics import (
+    binary_performance,
+    classification_report,
+    log_loss_accuracy,
+    rmse,
+    rmse_of_constant,
+)
 from featureloom.operators.ordering import exact_quantiles, sort_rows, top_per_group, with_position
 from featureloom.operators.splits import apportion, stratified_folds, stratified_split, time_series_folds
 from featureloom.plans.clinical.features import case_median_impute_approx
@@ -114,6 +120,11 @@ def test_a_class_that_is_only_predicted_scores_zero(spark):
     assert report["b"] == (0, 0, 0, 0) and report["macro avg"] == pytest.approx((0.5, 0.25, 1 / 3, 2))
 
 
+def test_both_forms_of_the_root_mean_squared_error_agree(spark):
+    df = spark.createDataFrame([(1, 2.0), (9, 2.0), (None, 2.0)], "label int, guess double")
+    assert df.agg(rmse("label", "guess"), rmse_of_constant("label", F.avg("guess"))).first() == (5, 5)
+
+
 def test_cross_entropy_stays_finite_and_ties_go_to_the_first_class(spark):
     df = spark.createDataFrame([(0, [2000.0, 2000.0]), (0, [-900.0, 900.0])], "label int, logits array<double>")
     assert log_loss_accuracy(df, "label", "logits").first() == pytest.approx((2, (math.log(2) + 1800) / 2, 0.5))
