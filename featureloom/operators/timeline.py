@@ -8,30 +8,37 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.clock import HOUR, MINUTE, local_date, micros
+from featureloom.functions.clock import HOUR, local_date, micros
 from featureloom.functions.values import floor_div
 from featureloom.runtime import estimated_bytes
 
 BLOCK = "_block"
-BLOCK_LENGTHS = (HOUR, 10 * MINUTE, MINUTE, timedelta(seconds=10))
-BLOCK_ROWS = 10_000_000
+BLOCK_ROWS = 1_000_000
+SLICE_COUNTS = (6, 60, 360)
 SAMPLE_PER_FULL_BLOCK = 36_000
+STORED_BYTES_PER_ROW = 8
+MAX_DENSE_SERIES = 1_000
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Series named by the non-null columns ``keys``, with one row per instant in ``ts``.
 
-    Windows run over one ``block`` of time of one series, never over a whole series, so the
-    busiest series spreads over as many tasks as it has blocks. Days are those of ``zone``, and
-    ``day`` names their column.
+    Days are those of ``zone``, and ``day`` names their column.
+
+    Windows run over one block of time of one series, never over a whole series, so the busiest
+    series spreads over as many tasks as it has blocks. A block lasts for one ``period``, or for
+    one of its ``slices`` in a dense series. ``dense`` holds hashes of the keys of those series;
+    None means all of them.
     """
 
     keys: tuple[str, ...]
     ts: str
     zone: str = "UTC"
     day: str = "day"
-    block: timedelta = HOUR
+    period: timedelta = HOUR
+    slices: int = 1
+    dense: tuple[int, ...] | None = None
 
     def instant(self) -> Column:
         """Microseconds since the epoch."""
@@ -41,10 +48,15 @@ class Timeline:
         """Add the local date, unless it is there."""
         return df if self.day in df.columns else df.withColumn(self.day, local_date(self.ts, self.zone))
 
+    def is_dense(self) -> Column:
+        """Whether the row's series is cut into slices."""
+        return F.lit(True) if self.dense is None else self._series().isin(*self.dense)
+
     def block_of(self, instant: Column) -> Column:
-        """The number of the block that holds an ``instant``."""
+        """The number of the block that holds an ``instant`` of the row's series."""
+        length = F.when(self.is_dense(), micros(self.period) // self.slices).otherwise(micros(self.period))
         # A key that cannot be null makes joins add no filter, so their two sides can share a shuffle.
-        return F.coalesce(floor_div(instant, micros(self.block)), F.lit(0))
+        return F.coalesce(floor_div(instant, length), F.lit(0))
 
     def with_block(self, df: DataFrame) -> DataFrame:
         """Add the block number, unless it is there.
@@ -55,17 +67,25 @@ class Timeline:
         return df if BLOCK in df.columns else df.withColumn(BLOCK, self.block_of(self.instant()))
 
     def sized_for(self, df: DataFrame, max_rows: int = BLOCK_ROWS) -> Timeline:
-        """This timeline with the longest blocks that keep the densest stretch near ``max_rows``.
+        """This timeline with slices for the series whose periods could exceed ``max_rows``.
 
-        The density is estimated from a sample, which can only affect speed, never a result. The
-        shortest block cannot hold more than ten million distinct instants. An input too small to
-        fill a block is not scanned.
+        Density is estimated from a sample, which can affect the speed but never a result. The
+        finest slice of an hour cannot hold more than ten million distinct instants. An input too
+        small to fill a block is not scanned.
         """
-        if estimated_bytes(df) <= max_rows:
+        if estimated_bytes(df) <= max_rows * STORED_BYTES_PER_ROW:
             return self
-        rate, shortest = min(1.0, SAMPLE_PER_FULL_BLOCK / max_rows), replace(self, block=BLOCK_LENGTHS[-1])
-        sample = df.select(*self.keys, self.ts).sample(rate, seed=0)
-        counts = shortest.with_block(sample).groupBy(*self.keys, BLOCK).count()
-        peak = (counts.agg(F.max("count")).first()[0] or 0) / rate
-        fitting = (length for length in BLOCK_LENGTHS if peak * (length // shortest.block) <= max_rows)
-        return replace(self, block=next(fitting, shortest.block))
+        rate = min(1.0, SAMPLE_PER_FULL_BLOCK / max_rows)
+        finest = replace(self, slices=SLICE_COUNTS[-1], dense=None)
+        sample = finest.with_block(df.select(*self.keys, self.ts).sample(rate, seed=0))
+        counts = sample.groupBy(self._series().alias("series"), BLOCK).count()
+        peaks = counts.groupBy("series").agg((F.max("count") / rate * finest.slices / max_rows).alias("needed"))
+        busiest = peaks.where("needed > 1").orderBy(F.desc("needed")).take(MAX_DENSE_SERIES + 1)
+        if not busiest:
+            return self
+        slices = next((n for n in SLICE_COUNTS if n >= busiest[0].needed), finest.slices)
+        dense = tuple(row.series for row in busiest) if len(busiest) <= MAX_DENSE_SERIES else None
+        return replace(self, slices=slices, dense=dense)
+
+    def _series(self) -> Column:
+        return F.xxhash64(F.lit(0), *self.keys)

@@ -1,18 +1,12 @@
-"""Lags, rolling, expanding and exponential statistics for series of any length.
-
-Every operator does constant work per row, where a sliding frame would add up its rows again
-for each row, and none of them needs a whole series in one task.
-"""
+"""Lags, expanding and exponential means for series of any length. None needs a whole series in one task."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.clock import local_minute, micros
@@ -61,98 +55,6 @@ def time_lag(df: DataFrame, timeline: Timeline, value: str, offsets: Mapping[str
     return rows.select(*df.columns, *offsets)
 
 
-class _Moments(NamedTuple):
-    """Count, mean and summed squared deviations of some values; all 0 when there are none."""
-
-    n: Column
-    mean: Column
-    squares: Column
-
-    @classmethod
-    def of(cls, value: Column, frame: WindowSpec | None = None) -> _Moments:
-        parts = (F.count(value), F.avg(value), F.var_pop(value))
-        n, mean, variance = (part.over(frame) if frame else part for part in parts)
-        return cls(n, F.coalesce(mean, F.lit(0.0)), F.coalesce(variance * n, F.lit(0.0)))
-
-    @classmethod
-    def unpack(cls, struct: Column) -> _Moments:
-        return cls(*(struct[name] for name in cls._fields))
-
-    def pack(self) -> Column:
-        return F.struct(*(part.alias(name) for name, part in zip(self._fields, self)))
-
-    def merge(self, other: _Moments) -> _Moments:
-        """The pairwise update of Chan, Golub and LeVeque (1979), which subtracts no sums."""
-        n, gap = self.n + other.n, other.mean - self.mean
-        share = other.n / F.greatest(n, F.lit(1))
-        return _Moments(n, self.mean + gap * share, self.squares + other.squares + gap * gap * self.n * share)
-
-
-def _whole_blocks_before(df: DataFrame, timeline: Timeline, columns: Mapping[str, str], n_blocks: int) -> DataFrame:
-    """For each block, the row count and moments of the ``n_blocks`` blocks before it."""
-    moments = (_Moments.of(F.col(name)).pack().alias(prefix) for prefix, name in columns.items())
-    blocks = timeline.with_block(df).groupBy(*timeline.keys, BLOCK).agg(F.count("*").alias("_rows"), *moments)
-    before = Window.partitionBy(*timeline.keys).orderBy(BLOCK).rangeBetween(-n_blocks, -1)
-    nothing = _Moments(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0)).pack()
-
-    def add(total: Column, block: Column) -> Column:
-        return _Moments.unpack(total).merge(_Moments.unpack(block)).pack()
-
-    merged = {f"_middle_{prefix}": F.aggregate(F.collect_list(prefix).over(before), nothing, add) for prefix in columns}
-    merged["_middle_rows"] = F.coalesce(F.sum("_rows").over(before), F.lit(0))
-    return blocks.withColumns(merged).select(*timeline.keys, BLOCK, *merged)
-
-
-def rolling_stats(
-    df: DataFrame, timeline: Timeline, columns: Mapping[str, str], span: timedelta, count: str = "n_rows"
-) -> DataFrame:
-    """Add statistics of the ``span`` that ends at each row, start excluded, the row included.
-
-    ``columns`` maps an output prefix to an input column. Each gets ``<prefix>_mean`` and the
-    sample deviation ``<prefix>_std`` of its non-null values, and ``count`` counts the rows.
-
-    A window is the tail of one block, some whole blocks and the head of the row's own block.
-    Each row is echoed one span later, which puts the tail into the same task as the head, and
-    both are then running aggregates.
-    """
-    if span % timeline.block:
-        fitting = replace(timeline, block=_block_within(span, timeline))
-        stats = rolling_stats(df.drop(BLOCK), fitting, columns, span, count)
-        return timeline.with_block(stats) if BLOCK in df.columns else stats
-
-    echo = F.col("_echo")
-    copies = df.withColumn("_echo", F.explode(F.lit([False, True])))
-    copies = copies.withColumn("_at", timeline.instant() + F.when(echo, micros(span)).otherwise(0))
-    copies = copies.withColumn(BLOCK, timeline.block_of(F.col("_at")))
-    # Going backwards, a row comes before an echo at its own instant, which leaves the start out.
-    for part, members, order in (("tail", echo, [F.desc("_at"), echo]), ("head", ~echo, [timeline.ts])):
-        frame = Window.partitionBy(*timeline.keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        running = {f"_{part}_rows": F.count_if(members).over(frame)}
-        for prefix, name in columns.items():
-            running[f"_{part}_{prefix}"] = _Moments.of(F.when(members, F.col(name)), frame).pack()
-        copies = copies.withColumns(running).where(~echo)
-
-    rows, earlier_parts = copies, ["tail"]
-    if span > timeline.block:
-        middle = _whole_blocks_before(df, timeline, columns, span // timeline.block - 1)
-        rows, earlier_parts = rows.join(middle, [*timeline.keys, BLOCK]), ["middle", "tail"]
-
-    stats = {count: sum((F.col(f"_{part}_rows") for part in earlier_parts), F.col("_head_rows"))}
-    for prefix in columns:
-        total = _Moments.unpack(F.col(f"_head_{prefix}"))
-        for part in earlier_parts:
-            total = total.merge(_Moments.unpack(F.col(f"_{part}_{prefix}")))
-        stats[f"{prefix}_mean"] = F.when(total.n > 0, total.mean)
-        stats[f"{prefix}_std"] = F.when(total.n > 1, F.sqrt(total.squares / (total.n - 1)))
-    return rows.select(*df.columns, *(stat.alias(name) for name, stat in stats.items()))
-
-
-def _block_within(span: timedelta, timeline: Timeline) -> timedelta:
-    """A block length that divides ``span`` and is close to the timeline's own."""
-    pieces = next(n for n in range(math.ceil(span / timeline.block), 0, -1) if micros(span) % n == 0)
-    return span / pieces
-
-
 def running_totals(
     df: DataFrame,
     timeline: Timeline,

@@ -15,9 +15,10 @@ from featureloom.operators.daily import daily_edge_means, daily_last, join_daily
 from featureloom.operators.events import aggregate_by_interval
 from featureloom.operators.grouped import grouped_apply
 from featureloom.operators.metrics import rmse_of_constant
+from featureloom.operators.rolling import rolling_stats
 from featureloom.operators.splits import time_split
 from featureloom.operators.timeline import Timeline
-from featureloom.operators.windows import ewma, expanding_mean, rolling_stats, time_lag
+from featureloom.operators.windows import ewma, expanding_mean, time_lag
 from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL, LAST_TRAINING_DAY, ZONE, read_bars, valid_bars
 from featureloom.sources.tables import PRICE_BARS, Data
 

@@ -1,7 +1,7 @@
 """Window, daily and event operators against pandas, with one series holding most of the rows."""
 
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from featureloom.functions.clock import DAY, HOUR, MINUTE
 from featureloom.operators.events import resample, rolling_sum
 from featureloom.operators.grouped import grouped_apply
-from featureloom.operators.timeline import BLOCK_LENGTHS, Timeline
-from featureloom.operators.windows import ewma, expanding_mean, rolling_stats, time_lag
+from featureloom.operators.rolling import rolling_stats
+from featureloom.operators.timeline import SLICE_COUNTS, Timeline
+from featureloom.operators.windows import ewma, expanding_mean, time_lag
 from featureloom.plans.prices.bars import read_bars
 from featureloom.plans.prices.features import base_features
 from featureloom.plans.prices.indicators import price_daily_features
@@ -42,11 +43,9 @@ def at_minutes(spark, points):
     return spark.createDataFrame(rows, "series string, ts timestamp, x double")
 
 
-@pytest.mark.parametrize(
-    ("span", "block"), [*((HOUR, block) for block in BLOCK_LENGTHS), (DAY, HOUR), (25 * MINUTE, 10 * MINUTE)]
-)
-def test_rolling_statistics_are_the_same_for_any_block_length(spark, frame, span, block):
-    found = in_order(rolling_stats(spark.createDataFrame(frame), replace(TIMELINE, block=block), {"x": "x"}, span))
+@pytest.mark.parametrize(("span", "slices"), [*((HOUR, n) for n in (1, *SLICE_COUNTS)), (DAY, 1), (25 * MINUTE, 6)])
+def test_rolling_statistics_are_the_same_for_any_block_length(spark, frame, span, slices):
+    found = in_order(rolling_stats(spark.createDataFrame(frame), replace(TIMELINE, slices=slices), {"x": "x"}, span))
     windows = frame.assign(one=1).set_index("ts").groupby("series").rolling(span)
     np.testing.assert_array_equal(found["n_rows"], windows["one"].sum())
     np.testing.assert_allclose(found["x_mean"], windows["x"].mean(), rtol=1e-12)
@@ -64,7 +63,7 @@ def test_lags_are_exact_in_time(spark):
 
 
 def test_expanding_means_carry_over_blocks(spark, frame):
-    found = expanding_mean(spark.createDataFrame(frame), replace(TIMELINE, block=MINUTE), {"mean": "x"}, min_values=5)
+    found = expanding_mean(spark.createDataFrame(frame), replace(TIMELINE, slices=60), {"mean": "x"}, min_values=5)
     np.testing.assert_allclose(in_order(found)["mean"], frame.groupby("series")["x"].expanding(5).mean(), rtol=1e-12)
 
 
@@ -88,11 +87,17 @@ def test_resampling_fills_silent_minutes_and_sums_slide_over_them(spark):
     assert [row[2:] for row in rows_of(sums)] == [(2, 2, 2), (0, 2, 2), (0, 0, 2), (1, 1, 1)]
 
 
-def test_blocks_shrink_where_a_series_is_dense(spark, frame):
+def test_only_dense_series_are_sliced_and_results_stay_the_same(spark, frame):
     df = spark.createDataFrame(frame)
-    assert TIMELINE.sized_for(df).block == HOUR
-    assert TIMELINE.sized_for(df, max_rows=100).block == MINUTE
-    assert TIMELINE.sized_for(df, max_rows=1).block == timedelta(seconds=10)
+    sliced = TIMELINE.sized_for(df, max_rows=1000)
+    assert TIMELINE.sized_for(df) == TIMELINE and (sliced.slices, len(sliced.dense)) == (6, 1)
+    assert TIMELINE.sized_for(df, max_rows=100).slices == 60 and TIMELINE.sized_for(df, max_rows=1).slices == 360
+
+    def chained(timeline):
+        rolled = rolling_stats(timeline.with_block(df), timeline, {"x": "x"}, HOUR)
+        return in_order(expanding_mean(rolled, timeline, {"so_far": "x"}, history=df).drop("_block"))
+
+    pd.testing.assert_frame_equal(chained(sliced), chained(TIMELINE), rtol=1e-9)
 
 
 def test_user_functions_see_ordered_groups_of_checked_size(spark, frame):
