@@ -60,7 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("featureloom").setLevel(logging.INFO)
 
-    function, spark = all_jobs()[given["job"]], build_session(given["job"], given["master"])
+    function = all_jobs()[given["job"]]
+    spark = build_session(given["job"], given["master"])
     options = {option.name: given[option.name] for option in _options(function)}
     result = function(spark, given["data"] or dict(given["table"]), **options)
     if given["output"] and "output" not in options:

@@ -36,7 +36,9 @@ def _from_month_first(text: Column) -> Column:
 
 def _from_named_month(text: Column) -> Column:
     month = F.array_position(F.lit(list(MONTHS)), text.substr(5, 3)).cast("string")
-    day_and_clock, offset, year = text.substr(9, 11), text.substr(21, 5), text.substr(27, 4)
+    day_and_clock = text.substr(9, 11)
+    offset = text.substr(21, 5)
+    year = text.substr(27, 4)
     return F.concat(F.concat_ws("-", year, month, day_and_clock), offset)
 
 

@@ -126,7 +126,9 @@ def _strongest_gradients(images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cell_histograms(images: np.ndarray, orientations: int, cell: int) -> np.ndarray:
-    n_images, rows, columns = len(images), images.shape[2] // cell, images.shape[3] // cell
+    n_images = len(images)
+    rows = images.shape[2] // cell
+    columns = images.shape[3] // cell
     magnitude, angle = (plane[:, : rows * cell, : columns * cell] for plane in _strongest_gradients(images))
     direction = np.minimum((angle / (180 / orientations)).astype(np.int64), orientations - 1)
     cell_of = np.arange(n_images * rows * columns).reshape(n_images, rows, columns).repeat(cell, 1).repeat(cell, 2)

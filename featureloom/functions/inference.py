@@ -60,7 +60,9 @@ class OnnxModel:
 
     def __init__(self, spark: SparkSession, path: str, output: int = 0):
         content = spark.read.format("binaryFile").load(path).first()["content"]
-        self._content, self._output, self._session = spark.sparkContext.broadcast(bytes(content)), output, None
+        self._content = spark.sparkContext.broadcast(bytes(content))
+        self._output = output
+        self._session = None
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_session": None}

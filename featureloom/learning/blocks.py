@@ -48,7 +48,8 @@ Work = Callable[[Iterator[Block]], Iterable[tuple[int, np.ndarray]]]
 
 def _pieces(key: int, values: np.ndarray) -> Iterator[pa.RecordBatch]:
     """An array as rows of a few megabytes, so that large sums spread over tasks."""
-    flat, header = values.ravel(), {"key": key, "origin": 0, "dtype": values.dtype.str, "shape": values.shape}
+    flat = values.ravel()
+    header = {"key": key, "origin": 0, "dtype": values.dtype.str, "shape": values.shape}
     for piece, start in enumerate(range(0, max(flat.size, 1), PIECE_VALUES)):
         content = flat[start : start + PIECE_VALUES].tobytes()
         yield pa.RecordBatch.from_pylist([header | {"piece": piece, "content": content}])
@@ -153,7 +154,8 @@ def packed(rows: DataFrame, shards: int, sources: int = 1, max_lanes: int = 1) -
     source = F.col("source") if sources > 1 else F.lit(0)
     numbered = rows.withColumn("_block", (source * shards + F.pmod("ticket", F.lit(shards))).cast("int"))
     grouped = numbered.repartitionById(task_count(spark, n_blocks), "_block").groupBy("_block")
-    frame, partitions = grouped.applyInArrow(pack, BLOCK_COLUMNS), task_count(spark, n_blocks * lanes)
+    frame = grouped.applyInArrow(pack, BLOCK_COLUMNS)
+    partitions = task_count(spark, n_blocks * lanes)
     if lanes > 1:
         copies = frame.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         task = (F.col("lane") * sources + F.col("source")) * shards + F.col("shard")

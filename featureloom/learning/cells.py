@@ -83,7 +83,8 @@ class Cells:
         @F.arrow_udf("cell bigint, depth int")
         def descend(column: pa.Array) -> pa.Array:
             bins = byte_matrix(column, width)
-            cell, depth = np.zeros(len(bins), np.int64), np.zeros(len(bins), np.int32)
+            cell = np.zeros(len(bins), np.int64)
+            depth = np.zeros(len(bins), np.int32)
             while large := cuts.keys() & set(np.unique(cell).tolist()):
                 for number in large:
                     (first, tree), inside = cuts[number], np.flatnonzero(cell == number)
@@ -100,11 +101,13 @@ class Cells:
         As with Spark's own range partitioning, the cuts are chosen from a bounded sample. The
         cells grow instead if there would be too many to send their cuts to every task.
         """
-        width, cell_rows = len(self.edges), max(cell_rows, 2 * n_classes, math.ceil(n_rows / MAX_CELLS))
+        width = len(self.edges)
+        cell_rows = max(cell_rows, 2 * n_classes, math.ceil(n_rows / MAX_CELLS))
 
         def choose_cuts(rows: pa.Table) -> pa.Table:
             cell, depth, rate = (rows[name][0].as_py() for name in ("_cell", "_depth", "rate"))
-            sample, once = sample_of(rows, width, n_classes), np.ones((1, len(rows)))
+            sample = sample_of(rows, width, n_classes)
+            once = np.ones((1, len(rows)))
             size = Size(1, None, max(2, min(len(rows), int(CELL_FILL * cell_rows * rate))))
             random = np.random.default_rng(cell)
             tree, removed = grow(sample._replace(copies=once[0]), once, EVEN_CUTS, size, random, depth)
@@ -122,5 +125,6 @@ class Cells:
             found = sampled.applyInArrow(choose_cuts, "cell bigint, nodes binary, removed array<double>")
             for cell, nodes, removed in sorted(found.collect() if large else []):
                 tree = Trees.from_bytes(nodes)
-                self.cuts[cell], self.removed = (next_cell, tree), self.removed + np.array(removed)
+                self.cuts[cell] = (next_cell, tree)
+                self.removed = self.removed + np.array(removed)
                 next_cell += len(tree.left)

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,8 @@ class Adam:
 
     def stepper(self, state: Tensors) -> Step:
         """A function that applies one batch's gradients to ``state``."""
-        moments, steps = {name: np.zeros((2, tensor.size), tensor.dtype) for name, tensor in state.items()}, 0
+        moments = {name: np.zeros((2, tensor.size), tensor.dtype) for name, tensor in state.items()}
+        steps = 0
 
         def step(gradients: Tensors) -> None:
             nonlocal steps
@@ -107,6 +109,7 @@ def train_epoch(
     """The broadcast training ``state`` after one pass over the rows that are not held out."""
 
     def train(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        # The 1 at the end turns into the row count that the weighted sum is divided by.
         flat = np.concatenate([*(tensor.ravel() for tensor in state.value.values()), [1]], dtype=np.float32)
         own, n_rows = _shaped(flat, state.value), 0
         step = optimizer.stepper(own)
@@ -122,19 +125,33 @@ def train_epoch(
     return _shaped(total / total[-1], state.value) if total[-1] else state.value
 
 
+class Measured(NamedTuple):
+    """The number of rows on one side, and their mean figures."""
+
+    n_rows: int = 0
+    loss: float | None = None
+    accuracy: float | None = None
+
+
 def measure(
     blocks: Blocks, state: Broadcast, figures: Callable[[Tensors, pa.Table], np.ndarray], batch_size: int
-) -> dict[bool, np.ndarray]:
-    """For each value of ``held_out`` that occurs: the number of rows, then the mean of each figure.
+) -> tuple[Measured, Measured]:
+    """How the broadcast ``state`` does on the training rows and on the held-out rows.
 
-    ``figures`` gives one row of figures, such as a loss, for each row of a batch.
+    ``figures`` gives each row of a batch its loss, and for a classifier also whether it is a hit.
     """
 
     def add_up(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         for block in partition:
-            for batch in (block.rows.slice(at, batch_size) for at in range(0, len(block.rows), batch_size)):
-                found, held_out = figures(state.value, batch), batch["held_out"].to_numpy()
+            for at in range(0, len(block.rows), batch_size):
+                batch = block.rows.slice(at, batch_size)
+                found = figures(state.value, batch)
+                held_out = batch["held_out"].to_numpy()
                 for side in np.unique(held_out):
-                    yield int(side), np.append(np.sum(held_out == side), found[held_out == side].sum(0, np.float64))
+                    rows = found[held_out == side]
+                    yield int(side), np.append(len(rows), rows.sum(axis=0, dtype=np.float64))
 
-    return {bool(side): np.append(sums[0], sums[1:] / sums[0]) for side, sums in blocks.total(add_up).items()}
+    sides = [Measured(), Measured()]
+    for side, sums in blocks.total(add_up).items():
+        sides[side] = Measured(int(sums[0]), *(sums[1:] / sums[0]).tolist())
+    return sides[0], sides[1]

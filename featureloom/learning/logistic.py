@@ -79,7 +79,8 @@ def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _loss_sums(matrix: Matrix, labels: np.ndarray, weights: ByNumber) -> ByNumber:
     """For each regression, its summed cross-entropy followed by the gradient of that sum."""
     logits = _logits(matrix, np.stack(list(weights.values())))
-    (n_fits, n_classes, n_rows), (probabilities, normalisers) = logits.shape, _softmax(logits)
+    n_fits, n_classes, n_rows = logits.shape
+    probabilities, normalisers = _softmax(logits)
     truth = labels == np.arange(n_classes)[:, None]
     losses = (normalisers - (logits * truth).sum(axis=1)).sum(axis=1)
     errors = probabilities[:, 1:] - truth[1:]
@@ -181,7 +182,9 @@ def _average_block_fits(
     rows: TrainingSet, views: Sequence[View], regressions: Mapping[int, Regression], effort: Effort
 ) -> tuple[dict[int, Fitted], dict[int, _Spread]]:
     """Each regression's fits on the single blocks, averaged, and the spread of its features over all blocks."""
-    width, n_classes, share = rows.width, len(rows.classes), 1 / rows.blocks.shards
+    width = rows.width
+    n_classes = len(rows.classes)
+    share = 1 / rows.blocks.shards
 
     def fit_blocks(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         for block, view in views_in(blocks, views):
@@ -210,7 +213,8 @@ def _descend_on_all_blocks(
     """The exact fits. Each step is one Spark pass that serves all the unfinished regressions."""
     briefly = replace(effort, max_passes=min(effort.max_passes, WARM_START_PASSES))
     starts, spreads = _average_block_fits(rows, views, regressions, briefly)
-    width, seconds = rows.width, {number: start.seconds for number, start in starts.items()}
+    width = rows.width
+    seconds = {number: start.seconds for number, start in starts.items()}
 
     def sum_over_blocks(trial: ByNumber) -> ByNumber:
         def add_up(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:

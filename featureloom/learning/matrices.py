@@ -54,10 +54,14 @@ class _Runs:
 
     def __init__(self, slots: np.ndarray, lookups: np.ndarray, values: np.ndarray, n_slots: int):
         self.starts = np.flatnonzero(np.diff(slots, prepend=-1))
-        self.filled, self.lookups, self.values, self.n_slots = slots[self.starts], lookups, values, n_slots
+        self.filled = slots[self.starts]
+        self.lookups = lookups
+        self.values = values
+        self.n_slots = n_slots
 
     def sums(self, factors: np.ndarray) -> np.ndarray:
-        result, products = np.zeros((len(factors), self.n_slots)), np.empty(len(self.values))
+        result = np.zeros((len(factors), self.n_slots))
+        products = np.empty(len(self.values))
         for target, factor in zip(result, factors.astype(np.float64, copy=False)):
             factor.take(self.lookups, out=products, mode="clip")
             target[self.filled] = np.add.reduceat(np.multiply(products, self.values, out=products), self.starts)
@@ -68,7 +72,10 @@ class SparseRows:
     """Rows given by their non-zero entries, in row order, with the methods of ``DenseRows``."""
 
     def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
-        self.rows, self.columns, self.values, self.shape = rows, columns, values, shape
+        self.rows = rows
+        self.columns = columns
+        self.values = values
+        self.shape = shape
         self._by_row = self._by_column = None
 
     def select(self, columns: np.ndarray) -> SparseRows:
@@ -109,7 +116,8 @@ class SparseRows:
         return np.bincount(self.columns, self.values * self.values, self.shape[1])
 
     def gram(self) -> np.ndarray:
-        width, row_end = self.shape[1], np.searchsorted(self.rows, self.rows, side="right")
+        width = self.shape[1]
+        row_end = np.searchsorted(self.rows, self.rows, side="right")
         half, first, gap = np.zeros(width * width), np.arange(len(self.rows)), 1
         # Each entry meets the next one of its row, then the next but one, and so on.
         while len(first := first[first + gap < row_end[first]]):
@@ -128,7 +136,9 @@ class ProjectedRows:
     """Sparse rows as seen along some directions. The dense coordinates are never formed."""
 
     def __init__(self, base: SparseRows, directions: np.ndarray, mean_squares: np.ndarray):
-        self.base, self.directions, self.mean_squares = base, directions, mean_squares
+        self.base = base
+        self.directions = directions
+        self.mean_squares = mean_squares
         self.shape = (base.shape[0], len(directions))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:

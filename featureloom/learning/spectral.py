@@ -81,7 +81,9 @@ def _within_rank(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _from_moments(moments: np.ndarray, k: int, centred: bool) -> Directions:
-    gram, sums, n_rows = moments[:-1, :-1], moments[-1, :-1], max(moments[-1, -1], 1)
+    gram = moments[:-1, :-1]
+    sums = moments[-1, :-1]
+    n_rows = max(moments[-1, -1], 1)
     if centred:
         strengths, vectors = _strongest(gram - np.outer(sums, sums / n_rows), min(k, int(n_rows) - 1))
     else:

@@ -44,7 +44,8 @@ class View:
 
     def of(self, block: Block, width: int, held_out: bool = False) -> tuple[Matrix, np.ndarray]:
         """Features and labels of the block's training rows, or of its held-out rows."""
-        matrix, labels = feature_matrix(block.rows["features"], width), block.rows["label"].to_numpy()
+        matrix = feature_matrix(block.rows["features"], width)
+        labels = block.rows["label"].to_numpy()
         if self.fold is not None:
             keep = (block.rows["fold"].to_numpy() == self.fold) == held_out
             matrix, labels = matrix.where(keep), labels[keep]

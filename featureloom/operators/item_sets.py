@@ -36,7 +36,8 @@ def mutual_information(df: DataFrame, items: str, label: str) -> DataFrame:
     rows = df.where(F.col(label).isNotNull()).select(F.col(label).alias("class"), items)
     sizes = rows.groupBy("class").agg(F.count("*").alias("in_class"))
     classes = collect_bounded(sizes, BROADCAST_ROWS, "classes")
-    sizes, total = F.broadcast(local_table(df.sparkSession, classes, sizes.schema)), F.lit(sum(n for _, n in classes))
+    sizes = F.broadcast(local_table(df.sparkSession, classes, sizes.schema))
+    total = F.lit(sum(n for _, n in classes))
 
     def entropy(part: Column, whole: Column) -> Column:
         share = part / whole

@@ -82,9 +82,12 @@ def binary_performance(
     scores = usable.groupBy(*groups, score).agg(
         F.count_if(outcome == 1).alias("positives"), F.count_if(outcome == 0).alias("negatives")
     )
-    positives, negatives, flagged = F.col("positives"), F.col("negatives"), F.col(score) >= cutoff
+    positives = F.col("positives")
+    negatives = F.col("negatives")
+    flagged = F.col(score) >= cutoff
     n_rows = F.coalesce(F.sum(positives + negatives), F.lit(0))
-    n_found, n_flagged = F.sum(F.when(flagged, positives)), F.sum(F.when(flagged, positives + negatives))
+    n_found = F.sum(F.when(flagged, positives))
+    n_flagged = F.sum(F.when(flagged, positives + negatives))
     measures = _measures(n_found, n_flagged, F.sum(positives))
     pairs_won = F.sum(positives * (F.col("weight_before") + negatives / 2))
     return (

@@ -123,7 +123,8 @@ def time_series_folds(df: DataFrame, ts: str, k: int = 2) -> DataFrame:
     """
     at = F.unix_micros(ts)
     instants = with_position(df.select(at.alias("at")).dropna().distinct(), ["at"])
-    run, from_end = floor_div(F.col("group_rows"), k + 1), F.col("group_rows") - F.col("position")
+    run = floor_div(F.col("group_rows"), k + 1)
+    from_end = F.col("group_rows") - F.col("position")
     first_of_run = instants.where(from_end.isin(*(run * n for n in range(1, k + 1))))
     starts = sorted(row["at"] for row in first_of_run.collect())
 

@@ -69,7 +69,8 @@ def vocabulary_sizes(documents: DataFrame, tokens: str, max_words: int) -> DataF
     rows, n_occurrences, n_terms = [], F.lit(0), F.lit(0)
     for length in range(1, max_words + 1):
         of_length = F.when(F.col("n_words") == length, F.col("term"))
-        n_occurrences, n_terms = n_occurrences + F.count(of_length), n_terms + distinct_estimate(of_length)
+        n_occurrences = n_occurrences + F.count(of_length)
+        n_terms = n_terms + distinct_estimate(of_length)
         sizes = (n_occurrences.alias("n_occurrences"), n_terms.alias("n_terms"))
         rows.append(F.struct(F.lit(length).alias("max_words"), *sizes))
     return terms.withColumn("n_words", word_count("term")).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -62,7 +62,8 @@ def refresh_features(outputs: Outputs, delivered: DataFrame, batch: Batch) -> No
     Only the delivered symbols are computed again, each from its earliest delivered day. Bars
     beyond the reach of the lags are not read: stored daily totals open the expanding means.
     """
-    bars, totals = trading_table(outputs, "bars", BAR_COLUMNS), trading_table(outputs, "totals", TOTAL_COLUMNS)
+    bars = trading_table(outputs, "bars", BAR_COLUMNS)
+    totals = trading_table(outputs, "totals", TOTAL_COLUMNS)
     amounts = sums_and_counts(list(QUANTITIES.values()))
     touched = merge_bars(bars, delivered, batch)
     days = days_of(touched, "trade_day")

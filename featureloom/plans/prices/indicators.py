@@ -62,7 +62,8 @@ def daily_momentum(levels: DataFrame) -> DataFrame:
 @job
 def price_day_end_labels(spark: SparkSession, data: Data) -> DataFrame:
     """Label each bar by whether the price rose until the end of the local day."""
-    bars, calendar = read_bars(spark, data), calendar_features("bar_ts", ZONE)
+    bars = read_bars(spark, data)
+    calendar = calendar_features("bar_ts", ZONE)
     return with_day_end_label(bars, day_closes(bars)).select(
         *BAR_KEY,
         "trade_day",
@@ -90,7 +91,8 @@ def price_rolling_stats(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def price_expanding_means(spark: SparkSession, data: Data) -> DataFrame:
     """Give each bar its symbol's mean price and volume so far, once 200 values exist."""
-    feed, means = PRICE_BARS.read(spark, data), {f"{prefix}_mean": name for prefix, name in QUANTITIES.items()}
+    feed = PRICE_BARS.read(spark, data)
+    means = {f"{prefix}_mean": name for prefix, name in QUANTITIES.items()}
     bars = expanding_mean(valid_bars(feed), BY_SYMBOL.sized_for(feed), means, EXPANDING_MIN_VALUES)
     return bars.select(*BAR_KEY, *means)
 
@@ -98,7 +100,8 @@ def price_expanding_means(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def price_ewma(spark: SparkSession, data: Data) -> DataFrame:
     """Smooth each symbol's prices with exponentially weighted means of 12 and 26 bars."""
-    priced, spans = read_bars(spark, data).where(F.col("close_price").isNotNull()), {"ewma_12": 12, "ewma_26": 26}
+    priced = read_bars(spark, data).where(F.col("close_price").isNotNull())
+    spans = {"ewma_12": 12, "ewma_26": 26}
     return ewma(priced, BY_SYMBOL, "close_price", spans).select(*BAR_KEY, *spans)
 
 

@@ -97,7 +97,8 @@ def recidivism_fair_representation_job(spark: SparkSession, data: Data, output:
 @job
 def recidivism_variant_comparison(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Run the three models on one hold-out, to show what each fairness measure costs."""
-    outputs, split = Outputs.of(spark, output), split_defendants(spark, data)
+    outputs = Outputs.of(spark, output)
+    split = split_defendants(spark, data)
     sides = dict(split.groupBy("side").count().collect())
     sizes = [F.lit(sides.get(side, 0)).cast("bigint").alias(f"n_{side}") for side in ("train", "test")]
 

@@ -50,7 +50,8 @@ def read_tensors(spark: SparkSession, data: Data) -> Tensors:
 
 def write_tensors(spark: SparkSession, folder: str, tensors: Tensors) -> None:
     """Store tensors so that ``folder`` can stand in for the input table ``net_weights``."""
-    shapes, values = [own.shape for own in tensors.values()], [own.ravel() for own in tensors.values()]
+    shapes = [own.shape for own in tensors.values()]
+    values = [own.ravel() for own in tensors.values()]
     _store(spark, folder, NET_WEIGHTS, [list(tensors), shapes, values])
 
 

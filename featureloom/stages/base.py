@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import pkgutil
 from abc import abstractmethod
 from types import SimpleNamespace
 from typing import Any, ClassVar
@@ -60,7 +61,7 @@ def _holds_stages(value: Any) -> bool:
 
 
 class _StageWriter(MLWriter):
-    """Saves tables as Parquet, arrays in NumPy's format and plain values as JSON metadata."""
+    """Saves tables as Parquet, arrays in NumPy's format, functions by name and plain values as JSON."""
 
     def __init__(self, stage: Stage):
         super().__init__()
@@ -84,6 +85,10 @@ class _StageWriter(MLWriter):
         if isinstance(value, MLWritable):
             value.save(path)
             return "stage", None
+        if callable(value):
+            if "<" in value.__qualname__:
+                raise ValueError(f"only module-level functions can be saved, not {value.__qualname__}")
+            return "function", f"{value.__module__}:{value.__qualname__}"
         if _holds_stages(value):
             return "list", [self._store(part, f"{path}/{position}") for position, part in enumerate(value)]
         return "plain", value
@@ -106,6 +111,8 @@ class _StageReader(MLReader):
                 return np.load(io.BytesIO(files.read_bytes(self.sparkSession, path)))
             case "stage":
                 return DefaultParamsReader.loadParamsInstance(path, self.sparkSession)
+            case "function":
+                return pkgutil.resolve_name(kept)
             case "list":
                 return [self._fetch(*entry, f"{path}/{position}") for position, entry in enumerate(kept)]
         return kept

@@ -17,7 +17,7 @@ Step = Estimator | Transformer
 
 
 class FunctionTransformer(Stage, Transformer):
-    """Applies a function of a DataFrame. To save such a step, write it as a ``SQLTransformer``."""
+    """Applies a function of a DataFrame. The step can be saved if the function can be imported."""
 
     function = Setting("a function from DataFrame to DataFrame")
 

@@ -35,7 +35,8 @@ def keep_rolling_stats(
 ) -> DataFrame:
     """Keep trailing-hour statistics current; a late bar revises every window that it falls in."""
     outputs = Outputs.of(spark, output)
-    bars, stats = trading_table(outputs, "bars", BAR_COLUMNS), trading_table(outputs, "stats", ROLLING_COLUMNS)
+    bars = trading_table(outputs, "bars", BAR_COLUMNS)
+    stats = trading_table(outputs, "stats", ROLLING_COLUMNS)
 
     def revise(arrived: DataFrame, batch: Batch) -> None:
         merge_bars(bars, arrived, batch)
@@ -64,7 +65,8 @@ def keep_daily_features(
     Bars are read only for the days that a batch touches. The other days' levels are stored.
     """
     outputs = Outputs.of(spark, output)
-    bars, daily = trading_table(outputs, "bars", BAR_COLUMNS), trading_table(outputs, "daily", DAILY_COLUMNS)
+    bars = trading_table(outputs, "bars", BAR_COLUMNS)
+    daily = trading_table(outputs, "daily", DAILY_COLUMNS)
 
     def revise(arrived: DataFrame, batch: Batch) -> None:
         touched = merge_bars(bars, arrived, batch)

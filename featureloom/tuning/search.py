@@ -154,7 +154,8 @@ def search_logistic(
     max_passes: int = Effort.max_passes,
 ) -> SearchResult:
     """Score values of C for a logistic regression on fixed features, over the column ``fold``."""
-    views, effort = [View(fold=fold) for fold in range(k)], Effort(max_passes)
+    views = [View(fold=fold) for fold in range(k)]
+    effort = Effort(max_passes)
     with training_set(df, features, ids, label, views) as rows:
         scores = score_regressions(rows, views, [[Regression(fold, c) for fold in range(k)] for c in cs], effort)
     return SearchResult(grid(c=cs), scores)
@@ -168,7 +169,9 @@ def score_forests(
     Only one forest is grown for each way of choosing splits. Candidates with fewer trees, less
     depth or a larger least split are read off it.
     """
-    started, plans, limits = time.perf_counter(), {}, {field.name for field in fields(Size)}
+    started = time.perf_counter()
+    plans = {}
+    limits = {field.name for field in fields(Size)}
     for number, settings in enumerate(candidates):
         try:
             growth = Growth(**{name: settings[name] for name in settings.keys() - limits})

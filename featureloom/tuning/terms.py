@@ -8,7 +8,8 @@ regressions then share their passes over one cached table of counts.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -22,14 +23,14 @@ from featureloom.functions.text import word_count
 from featureloom.learning.logistic import Effort, Regression
 from featureloom.learning.matrices import Matrix, ProjectedRows, SparseRows
 from featureloom.learning.spectral import leading_directions
-from featureloom.learning.training_set import TrainingSet, View, training_set
+from featureloom.learning.training_set import BLOCK_ROWS, TrainingSet, View, training_set
 from featureloom.operators.ordering import top_per_group, union_batches
 from featureloom.operators.terms import commonest_first, idf, occurrences
-from featureloom.runtime import task_count
+from featureloom.runtime import broadcasting, task_count
 from featureloom.stages.classifiers import LogisticClassifier
 from featureloom.stages.reduction import TruncatedSVD
 from featureloom.stages.text import TermExtractor, TermVectorizer, TermVectorizerModel
-from featureloom.tuning.search import Candidate, Score, SearchResult, score_regressions
+from featureloom.tuning.search import Candidate, SearchResult, score_regressions
 
 MAX_TERM_SLICES = 2_048
 
@@ -71,8 +72,8 @@ class TermRecipe:
         return Pipeline(stages=[*self.features().getStages(), regression])
 
 
-class _Vocabulary(NamedTuple):
-    """Which vocabulary a fit uses: that of a way of tokenising, with one fold held out."""
+class _VocabularyKey(NamedTuple):
+    """Which vocabulary a fit uses: that of one way of tokenising, with one fold held out."""
 
     source: int
     fold: int
@@ -89,90 +90,113 @@ class _Weighting:
 
     def __call__(self, counts: SparseRows) -> Matrix:
         rows = counts.select(self.columns)
-        rows = rows if self.idf is None else rows.unit_rows(self.idf)
+        if self.idf is not None:
+            rows = rows.unit_rows(self.idf)
         return rows if self.directions is None else ProjectedRows(rows, *self.directions.value)
 
 
-def _fold_vocabularies(
-    documents: DataFrame, fold_rows: Sequence[int], word_limits: set[int], max_terms: int
-) -> dict[_Vocabulary, list[tuple[str, float]]]:
-    """The commonest terms, in that order and with their IDF, as learned without each fold."""
-    folds = range(len(fold_rows))
+def _statistics_without_each_fold(documents: DataFrame, fold_rows: Sequence[int]) -> DataFrame:
+    """``term_count`` and ``idf`` per ``source``, ``term`` and held-out ``fold``, from one shuffle."""
+    folds = list(range(len(fold_rows)))
     outside = [F.col("fold") != fold for fold in folds]
-    statistics = occurrences(documents, "terms", ["source", "fold"]).groupBy("source", "term")
-    statistics = statistics.agg(
-        F.array(*map(F.count_if, outside)).alias("term_count"),
-        F.array(*(F.count_if(rows & F.col("is_first")) for rows in outside)).alias("doc_count"),
+    counts = (
+        occurrences(documents, "terms", ["source", "fold"])
+        .groupBy("source", "term")
+        .agg(
+            F.array(*(F.count_if(rows) for rows in outside)).alias("term_count"),
+            F.array(*(F.count_if(rows & F.col("is_first")) for rows in outside)).alias("doc_count"),
+        )
+        .withColumns({"fold": F.lit(folds), "n_documents": F.lit([sum(fold_rows) - n for n in fold_rows])})
     )
-    n_documents = F.lit([sum(fold_rows) - n_rows for n_rows in fold_rows]).alias("n_documents")
-    by_fold = F.arrays_zip(F.lit(list(folds)).alias("fold"), "term_count", "doc_count", n_documents)
-    offered = (
-        statistics.withColumn("max_words", F.explode(F.lit(sorted(word_limits))))
-        .where(word_count("term") <= F.col("max_words"))
-        .select("source", "max_words", "term", F.inline(by_fold))
+    return (
+        counts.select("source", "term", F.inline(F.arrays_zip("fold", "term_count", "doc_count", "n_documents")))
         .where(F.col("term_count") > 0)
+        .select("source", "fold", "term", "term_count", idf(F.col("n_documents"), "doc_count").alias("idf"))
     )
-    salt = F.pmod(F.xxhash64("term"), F.lit(task_count(documents.sparkSession, MAX_TERM_SLICES)))
-    best = top_per_group(offered, _Vocabulary._fields, commonest_first(), max_terms, salt)
-    table = best.select(*_Vocabulary._fields, "term", idf(F.col("n_documents"), "doc_count"), "place").toArrow()
 
-    vocabularies = defaultdict(list)
-    for *key, term, weight, _ in zip(*(column.to_pylist() for column in table.sort_by("place").columns)):
-        vocabularies[_Vocabulary(*key)].append((term, weight))
-    return vocabularies
 
+def _commonest_terms(statistics: DataFrame, word_limits: Sequence[int], k: int) -> dict[_VocabularyKey, list[tuple]]:
+    """The ``k`` commonest terms of each vocabulary, in that order, each with its IDF."""
+    offered = statistics.withColumn("max_words", F.explode(F.lit(list(word_limits))))
+    offered = offered.where(word_count("term") <= F.col("max_words"))
+    salt = F.pmod(F.xxhash64("term"), F.lit(task_count(statistics.sparkSession, MAX_TERM_SLICES)))
+    best = top_per_group(offered, _VocabularyKey._fields, commonest_first(), k, salt)
+    table = best.select("place", "term", "idf", *_VocabularyKey._fields).toArrow().sort_by("place")
 
-def _score_projected(
-    rows: TrainingSet, views: Sequence[View], fits: Sequence[Sequence[Regression]], k: int
-) -> list[list[Score]]:
-    """Scores with each view projected on its own ``k`` directions, of which a fit uses the leading ones."""
-    context = rows.blocks.frame.sparkSession.sparkContext
-    found = leading_directions(rows, views, k, centred=False, dtype=np.float32)
-    shared = [context.broadcast((own.vectors, own.mean_squares)) for own in found]
-    try:
-        projected = [replace(view, derive=replace(view.derive, directions=own)) for view, own in zip(views, shared)]
-        return score_regressions(rows, projected, fits)
-    finally:
-        for own in shared:
-            own.destroy()
+    vocabularies = defaultdict(list)
+    for _, term, weight, *key in zip(*(column.to_pylist() for column in table.columns)):
+        vocabularies[_VocabularyKey(*key)].append((term, weight))
+    return vocabularies
 
 
-def search_terms(training: DataFrame, base: TermRecipe, candidates: Sequence[Candidate], k: int) -> SearchResult:
+class _SharedCounts:
+    """One table of term counts from which every recipe's features can be derived, on every fold."""
+
+    def __init__(self, training: DataFrame, recipes: Sequence[TermRecipe], k: int):
+        self._word_limits = sorted({recipe.max_words for recipe in recipes})
+        self._sources = list(dict.fromkeys(map(self._tokenising, recipes)))
+        self._corpora = [
+            source.extractor().transform(training).withColumn("source", F.lit(number))
+            for number, source in enumerate(self._sources)
+        ]
+        sizes = dict(training.groupBy("fold").count().collect())
+        statistics = _statistics_without_each_fold(union_batches(self._corpora), [sizes.get(n, 0) for n in range(k)])
+        most_terms = max(recipe.max_terms for recipe in recipes)
+        self._vocabularies = _commonest_terms(statistics, self._word_limits, most_terms)
+
+        self._column_of: list[dict[str, int]] = [{} for _ in self._sources]
+        for key, terms in sorted(self._vocabularies.items()):
+            known = self._column_of[key.source]
+            for term, _ in terms:
+                known.setdefault(term, len(known))
+        self._view_numbers: dict[tuple, int] = {}
+        self.views: list[View] = []
+
+    def table(self) -> DataFrame:
+        """The training rows once for each way of tokenising, with their counts as ``features``."""
+        counters = (TermVectorizerModel(vocabulary=list(known)) for known in self._column_of)
+        return union_batches([counter.transform(corpus) for counter, corpus in zip(counters, self._corpora)])
+
+    def regression(self, recipe: TermRecipe, fold: int) -> Regression:
+        """The fit of a recipe without one fold. Recipes with the same features share one of ``views``."""
+        key = _VocabularyKey(self._sources.index(self._tokenising(recipe)), fold, recipe.max_words)
+        number = self._view_numbers.setdefault((key, recipe.max_terms, recipe.tfidf), len(self.views))
+        if number == len(self.views):
+            terms = self._vocabularies[key][: recipe.max_terms]
+            columns = np.array([self._column_of[key.source][term] for term, _ in terms], np.int32)
+            weights = np.array([weight for _, weight in terms]) if recipe.tfidf else None
+            self.views.append(View(key.source, fold, _Weighting(columns, weights)))
+        return Regression(number, recipe.c, recipe.directions)
+
+    def _tokenising(self, recipe: TermRecipe) -> TermRecipe:
+        """The recipe with everything but its way of tokenising made alike."""
+        return replace(recipe, max_words=self._word_limits[-1], max_terms=0, tfidf=False, directions=None, c=0)
+
+
+@contextmanager
+def _projected(rows: TrainingSet, views: Sequence[View], k: int) -> Iterator[list[View]]:
+    """The views, each projected on its own ``k`` directions, which are broadcast meanwhile."""
+    spark, projected = rows.blocks.frame.sparkSession, []
+    with ExitStack() as broadcasts:
+        for view, found in zip(views, leading_directions(rows, views, k, centred=False, dtype=np.float32)):
+            shared = broadcasts.enter_context(broadcasting(spark, (found.vectors, found.mean_squares)))
+            projected.append(replace(view, derive=replace(view.derive, directions=shared)))
+        yield projected
+
+
+def search_terms(
+    training: DataFrame, base: TermRecipe, candidates: Sequence[Candidate], k: int, block_rows: int = BLOCK_ROWS
+) -> SearchResult:
     """Score candidates over the column ``fold``. Each fold learns its own vocabulary, IDF and directions."""
     recipes = [replace(base, **candidate) for candidate in candidates]
-    if len({recipe.directions is None for recipe in recipes}) > 1:
+    ranks = [recipe.directions for recipe in recipes]
+    if any(ranks) and not all(ranks):
         raise ValueError("either all candidates are projected on directions, or none")
-    word_limits = {recipe.max_words for recipe in recipes}
-
-    def tokenising(recipe: TermRecipe) -> TermRecipe:
-        return replace(recipe, max_words=max(word_limits), max_terms=0, tfidf=False, directions=None, c=0)
-
-    sources = list(dict.fromkeys(map(tokenising, recipes)))
-    corpora = [own.extractor().transform(training).withColumn("source", F.lit(n)) for n, own in enumerate(sources)]
-    sizes = dict(training.groupBy("fold").count().collect())
-    fold_rows, most_terms = [sizes.get(fold, 0) for fold in range(k)], max(recipe.max_terms for recipe in recipes)
-    vocabularies = _fold_vocabularies(union_batches(corpora), fold_rows, word_limits, most_terms)
-    columns: list[dict[str, int]] = [{} for _ in sources]
-    for key, terms in sorted(vocabularies.items()):
-        for term, _ in terms:
-            columns[key.source].setdefault(term, len(columns[key.source]))
-
-    views: dict[tuple, View] = {}
-
-    def regression(recipe: TermRecipe, fold: int) -> Regression:
-        key = _Vocabulary(sources.index(tokenising(recipe)), fold, recipe.max_words)
-        if (name := (key, recipe.max_terms, recipe.tfidf)) not in views:
-            weights = dict(vocabularies[key][: recipe.max_terms])
-            chosen = np.array([columns[key.source][term] for term in weights], np.int32)
-            scales = np.array(list(weights.values())) if recipe.tfidf else None
-            views[name] = View(key.source, fold, _Weighting(chosen, scales))
-        return Regression(list(views).index(name), recipe.c, recipe.directions)
-
-    fits = [[regression(recipe, fold) for fold in range(k)] for recipe in recipes]
-    counts = [TermVectorizerModel(vocabulary=list(known)).transform(corpus) for known, corpus in zip(columns, corpora)]
-    with training_set(union_batches(counts), "features", [base.row_id], base.label, list(views.values())) as rows:
-        if recipes[0].directions:
-            scores = _score_projected(rows, list(views.values()), fits, max(own.directions for own in recipes))
-        else:
-            scores = score_regressions(rows, list(views.values()), fits)
-    return SearchResult(candidates, scores)
+
+    counts = _SharedCounts(training, recipes, k)
+    fits = [[counts.regression(recipe, fold) for fold in range(k)] for recipe in recipes]
+    with (
+        training_set(counts.table(), "features", [base.row_id], base.label, counts.views, block_rows) as rows,
+        _projected(rows, counts.views, max(ranks)) if any(ranks) else nullcontext(counts.views) as views,
+    ):
+        return SearchResult(candidates, score_regressions(rows, views, fits))

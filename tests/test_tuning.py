@@ -53,3 +53,4 @@ def test_text_settings(spark, tiny_data, candidates):
     shared, folds = search_terms(posts, base, candidates, 2), rotating_folds(posts, 2)
     alone = grid_search(lambda **own: replace(base, **own).classifier(), candidates, folds, base.label)
     assert shared.means == pytest.approx(alone.means, abs=0.004) and min(shared.means) > 0.4
+    assert search_terms(posts, base, candidates, 2, block_rows=100).means == pytest.approx(alone.means, abs=0.004)
