@@ -87,12 +87,14 @@ def with_weight_before(df: DataFrame, weight: str, order: Sequence[str], groups:
     )
 
 
-def exact_quantiles(counts: DataFrame, groups: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, groups: Sequence[str], levels: Mapping[str, float], also: Sequence[Column] = ()
+) -> DataFrame:
     """Linearly interpolated quantiles per group, from distinct ``value`` rows with counts ``n``.
 
-    Spark's ``percentile`` would hold all distinct values of a group in one task's memory.
+    Spark's ``percentile`` would hold all distinct values of a group in one task's memory. The
+    aggregates in ``also`` are computed over the same rows.
     """
-    ranked = with_weight_before(counts, "n", ["value"], groups)
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("weight_before") <= position, F.col("value")))
@@ -102,4 +104,5 @@ def exact_quantiles(counts: DataFrame, groups: Sequence[str], levels: Mapping[st
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    return ranked.groupBy(*groups).agg(*(quantile(level).alias(name) for name, level in levels.items()))
+    ranked = with_weight_before(counts, "n", ["value"], groups)
+    return ranked.groupBy(*groups).agg(*(quantile(level).alias(name) for name, level in levels.items()), *also)

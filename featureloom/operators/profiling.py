@@ -66,12 +66,11 @@ def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = as_numbers(columns)
     basics = _per_column(df, {name: _basics(v) | {"std_value": F.stddev_samp(v)} for name, v in values.items()})
     counts = stack_columns(df, values).dropna().groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    variety = counts.groupBy("column_name").agg(F.count("*").alias("n_distinct"), _commonest().alias("top_value"))
-    profile = align_series([basics, variety, exact_quantiles(counts, ["column_name"], QUARTILES)], ["column_name"])
-    return profile.na.fill(0, ["n_distinct"]).select(
-        "column_name", "n_rows", "n_missing", "n_distinct",
-        "min_value", "max_value", "mean_value", "std_value", *QUARTILES, "top_value",
-    )
+    variety = [F.count("*").alias("n_distinct"), _commonest().alias("top_value")]
+    profile = align_series([basics, exact_quantiles(counts, ["column_name"], QUARTILES, variety)], ["column_name"])
+    sizes = ["n_rows", "n_missing", "n_distinct"]
+    figures = ["min_value", "max_value", "mean_value", "std_value", *QUARTILES, "top_value"]
+    return profile.na.fill(0, ["n_distinct"]).select("column_name", *sizes, *figures)
 
 
 def profile_numeric_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -178,7 +178,7 @@ def score_forests(
             plans[number] = growth, Size(**{name: settings[name] for name in settings.keys() & limits})
         except ValueError as error:
             log.warning("the fit with %s failed: %s", settings, error)
-    if not plans or fold.train.isEmpty():
+    if not plans:
         return [FAILED] * len(candidates)
 
     growths, sizes = (list(dict.fromkeys(part)) for part in zip(*plans.values()))
@@ -196,5 +196,16 @@ def score_forests(
 def search_by_fold(
     candidates: Sequence[Candidate], folds: Sequence[Fold], score_fold: Callable[[Fold], Sequence[Score]]
 ) -> SearchResult:
-    """Run ``score_fold``, which scores all candidates at once, on the folds side by side."""
-    return SearchResult(candidates, list(zip(*run_concurrently(folds[0].train.sparkSession, score_fold, folds))))
+    """Run ``score_fold``, which scores all candidates at once, on the folds side by side.
+
+    A fold that nothing can be learned from fails all candidates, and the other folds decide.
+    """
+
+    def scores(fold: Fold) -> Sequence[Score]:
+        try:
+            return score_fold(fold)
+        except ValueError as error:
+            log.warning("all fits on a fold failed: %s", error)
+            return [FAILED] * len(candidates)
+
+    return SearchResult(candidates, list(zip(*run_concurrently(folds[0].train.sparkSession, scores, folds))))

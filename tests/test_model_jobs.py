@@ -1,6 +1,7 @@
 """Whole jobs: their held-out accuracy, what they write, and how they restart."""
 
 import math
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -60,8 +61,9 @@ def test_the_command_line_reads_csv_and_an_unseen_category_gets_no_score(spark,
     assert "defendant_id" in capsys.readouterr().out
 
 
-def test_every_job_is_a_command(spark, odd_data, tmp_path):
-    assert all(name in build_parser().format_help() for name in all_jobs())
+def test_every_job_is_a_documented_command(spark, odd_data, tmp_path):
+    listing, readme = build_parser().format_help(), (Path(__file__).parents[1] / "README.md").read_text()
+    assert all(name in listing and f"`{name}`" in readme for name in all_jobs())
     main(["sentiment_shares", "--data", odd_data, "--output", str(tmp_path)])
     assert stored(tmp_path, "result")["share"].sum() == pytest.approx(1)
 
@@ -136,3 +138,9 @@ def test_fine_tuning_resumes_exactly_and_its_checkpoint_serves_as_the_network(sp
         tested = image_net_evaluation(spark, data | {"net_weights": weights}).where("side = 'test'").first()
         assert tested.mean_loss == pytest.approx(loss)
     assert recognition.image_finetuned_job(spark, data, checkpoint=str(checkpoint)).count() == tested.n_images
+
+
+def test_fine_tuning_refuses_to_resume_on_other_images(spark, tiny_data, data, tmp_path):
+    image_finetune_checkpoints(spark, tiny_data, tmp_path, epochs=1)
+    with pytest.raises(RuntimeError, match="has the test loss"):
+        image_finetune_checkpoints(spark, data, tmp_path, epochs=1)

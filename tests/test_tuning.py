@@ -8,7 +8,16 @@ import pytest
 from featureloom.operators.splits import stratified_folds
 from featureloom.sources.tables import POSTS
 from featureloom.stages.classifiers import DeepForestClassifier, LogisticClassifier
-from featureloom.tuning.search import grid, grid_search, rotating_folds, score_forests, search_logistic
+from featureloom.stages.scaling import ArrayScaler
+from featureloom.tuning.search import (
+    Fold,
+    grid,
+    grid_search,
+    rotating_folds,
+    score_forests,
+    search_by_fold,
+    search_logistic,
+)
 from featureloom.tuning.terms import TermRecipe, search_terms
 from tests.support import examples
 
@@ -27,6 +36,15 @@ def test_values_of_c(noisy):
     assert shared.means == pytest.approx(alone.means) and shared.means[1] == -1 and shared.best == {"c": 10.0}
 
 
+def test_a_fold_without_training_rows_fails_only_itself(noisy):
+    def score(fold):
+        scaled = Fold(*map(ArrayScaler().fit(fold.train).transform, fold))
+        return score_forests(scaled, "features", "label", ["id"], [{"n_trees": 3}])
+
+    ((empty, full),) = search_by_fold([{}], [Fold(noisy.where("id < 0"), noisy), Fold(noisy, noisy)], score).scores
+    assert empty.accuracy == -1 and full.accuracy > 0.7
+
+
 def test_forest_sizes(noisy):
     candidates, folds = grid(n_trees=[13], max_depth=[0, 1, None], min_split=[30]), rotating_folds(noisy, 2)[:1]
     candidates.append({"n_trees": 26})
