@@ -6,8 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
+from pyspark.sql import SparkSession
+
 from featureloom.catalog import all_jobs
 from featureloom.session import build_session
 from featureloom.sources.outputs import Outputs
@@ -20,6 +23,16 @@ OPTION_FORMS = {
     "timedelta": {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
 }
 
+OPTION_HELP = {
+    "checkpoint": "a checkpoint folder that image_finetune_checkpoints wrote",
+    "epochs": "the last epoch to train",
+    "every": "keep running, with a batch at this interval",
+    "files_per_batch": "the most new files in one batch",
+    "model": "the folder 'model' that sentiment_model_scoring wrote",
+    "onnx": "an ONNX file to embed with instead of the stored network",
+    "strict": "fail on a group that training didn't see",
+}
+
 
 def _table_location(text: str) -> tuple[str, str]:
     name, _, location = text.partition("=")
@@ -50,7 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
             if option.name != "output":
                 form = OPTION_FORMS[option.annotation.split()[0]]
                 default = {"required": True} if option.default is option.empty else {"default": option.default}
-                command.add_argument(f"--{option.name.replace('_', '-')}", **form, **default)
+                flag = "--" + option.name.replace("_", "-")
+                command.add_argument(flag, help=OPTION_HELP.get(option.name), **form, **default)
     return parser
 
 
@@ -61,9 +75,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("featureloom").setLevel(logging.INFO)
 
     function = all_jobs()[given["job"]]
-    spark = build_session(given["job"], given["master"])
     options = {option.name: given[option.name] for option in _options(function)}
-    result = function(spark, given["data"] or dict(given["table"]), **options)
-    if given["output"] and "output" not in options:
-        result = Outputs.of(spark, given["output"]).write("result", result)
-    result.show(truncate=40)
+    running = SparkSession.getActiveSession()
+    with nullcontext(running) if running else build_session(given["job"], given["master"]) as spark:
+        result = function(spark, given["data"] or dict(given["table"]), **options)
+        if given["output"] and "output" not in options:
+            result = Outputs.of(spark, given["output"]).write("result", result)
+        result.show(truncate=40)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from featureloom.runtime import cached, cores, task_count
 
+# Values per shuffled row, partial sums added by one task, and the most that one pass may collect.
 PIECE_VALUES = 1 << 19
 FAN_IN = 32
 COLLECT_BYTES = 384 << 20

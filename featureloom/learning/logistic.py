@@ -23,6 +23,7 @@ from featureloom.learning.matrices import DenseRows, Matrix
 from featureloom.learning.training_set import TrainingSet, View, views_in
 from featureloom.runtime import broadcasting
 
+# A usual value of p (1 - p). Like the next two values, it affects only how fast a fit converges.
 TYPICAL_CURVATURE = 0.1
 MAX_DECORRELATED_WIDTH = 256
 WARM_START_PASSES = 30
@@ -108,7 +109,10 @@ def _moments(matrix: Matrix) -> np.ndarray:
 
 
 class _Spread(NamedTuple):
-    """How features vary around their means: along ``axes``, or column by column if there are none."""
+    """How features vary around their means: along ``axes``, or column by column if there are none.
+
+    A column that never ``occurs`` with a value other than 0 keeps a weight of exactly 0.
+    """
 
     n_rows: float
     means: np.ndarray
@@ -197,6 +201,7 @@ def _average_block_fits(
             zeros = dict.fromkeys(own, np.zeros((n_classes, matrix.shape[1] + 1)))
             for n, weights in _solve(own, zeros, partial(_loss_sums, matrix, labels), effort).items():
                 seconds = (time.perf_counter() - started) / len(own)
+                # Three things that add up over blocks, stacked: time, weights times rows, and moments.
                 yield n, np.vstack([np.full(moments.shape[1], seconds), len(labels) * weights, moments])
 
     fits, spreads = {}, {}

@@ -35,6 +35,33 @@ def apportion(sizes: Sequence[int], places: int) -> list[int]:
     return quotas
 
 
+def _with_class_values(rows: DataFrame, by_class: DataFrame, stratified: bool) -> DataFrame:
+    """Attach a table that has at most one row per class. Without classes, its values are constants."""
+    if stratified:
+        return join_null_safe(rows, freeze(by_class), ["_class"], "left")
+    values = by_class.drop("_class")
+    only = values.first() or [None] * len(values.columns)
+    return rows.withColumns({field.name: F.lit(own).cast(field.dataType) for field, own in zip(values.schema, only)})
+
+
+def _last_lots(lots: DataFrame, places: Callable[[int], int]) -> DataFrame:
+    """Per class: its ``class_quota``, the ``_last_lot`` that it needs, and the places still ``_open`` there."""
+    classes = collect_bounded(lots.groupBy("_class").agg(F.sum("count")), BROADCAST_ROWS, "classes")
+    classes.sort(key=lambda row: (row[0] is None, row[0]))
+    sizes = [size for _, size in classes]
+    shares = zip((name for name, _ in classes), apportion(sizes, places(sum(sizes))))
+    schema = StructType().add("_class", lots.schema["_class"].dataType).add("class_quota", "long")
+    quotas = F.broadcast(local_table(lots.sparkSession, shares, schema))
+
+    before = F.sum("count").over(Window.partitionBy("_class").orderBy("_lot")) - F.col("count")
+    return (
+        join_null_safe(lots, quotas, ["_class"])
+        .withColumn("_open", F.col("class_quota") - before)
+        .where(F.col("_open").between(1, F.col("count")))
+        .select("_class", "class_quota", F.col("_lot").alias("_last_lot"), "_open")
+    )
+
+
 def _draw(df: DataFrame, label: str | None, row_id: str, places: Callable[[int], int], seed: str) -> DataFrame:
     """Add ``drawn``, true for exactly ``class_quota`` random rows of each class.
 
@@ -42,31 +69,25 @@ def _draw(df: DataFrame, label: str | None, row_id: str, places: Callable[[int],
     lots by their leading bits, and only the lot in which the quota runs out is ranked. That gives
     the last winning ticket of each class, so the table itself is never shuffled.
     """
+    stratified = label is not None
     rows = df.withColumns({"_class": F.col(label) if label else F.lit(0), "_ticket": F.xxhash64(F.lit(seed), row_id)})
     # The number of lots grows with the table. It changes the work, but not who is drawn.
     lot_bits = min(MAX_LOT_BITS, estimated_bytes(df).bit_length() // 3 + 2)
     tickets = rows.select("_class", "_ticket", row_id, F.shiftright("_ticket", 64 - lot_bits).alias("_lot"))
-    schema = StructType().add("_class", rows.schema["_class"].dataType).add("class_quota", "long")
 
     with cached(tickets.groupBy("_class", "_lot").count()) as lots:
-        classes = collect_bounded(lots.groupBy("_class").agg(F.sum("count")), BROADCAST_ROWS, "classes")
-        classes.sort(key=lambda row: (row[0] is None, row[0]))
-        sizes = [size for _, size in classes]
-        shares = zip((name for name, _ in classes), apportion(sizes, places(sum(sizes))))
-        quotas = F.broadcast(local_table(df.sparkSession, shares, schema))
-
-        before = F.sum("count").over(Window.partitionBy("_class").orderBy("_lot")) - F.col("count")
-        open_places = join_null_safe(lots, quotas, ["_class"]).withColumn("_open", F.col("class_quota") - before)
-        last_lots = F.broadcast(open_places.where(F.col("_open").between(1, F.col("count"))))
-        rank = F.row_number().over(Window.partitionBy("_class").orderBy("_ticket", row_id))
-        ranked = join_null_safe(tickets, last_lots, ["_class", "_lot"]).withColumn("_rank", rank)
-        winners = ranked.where(F.col("_rank") == F.col("_open"))
-        limits = freeze(winners.select("_class", "class_quota", F.struct("_ticket", row_id).alias("_last")))
-
-    drawn = F.coalesce(F.struct("_ticket", row_id) <= F.col("_last"), F.lit(False))
-    return join_null_safe(rows, limits, ["_class"], "left").select(
-        *df.columns, drawn.alias("drawn"), F.coalesce("class_quota", F.lit(0)).alias("class_quota")
-    )
+        last_winners = (
+            _with_class_values(tickets, _last_lots(lots, places), stratified)
+            .where(F.col("_lot") == F.col("_last_lot"))
+            .withColumn("_rank", F.row_number().over(Window.partitionBy("_class", "_lot").orderBy("_ticket", row_id)))
+            .where(F.col("_rank") == F.col("_open"))
+            .select("_class", "class_quota", F.col("_ticket").alias("_last_ticket"), F.col(row_id).alias("_last_id"))
+        )
+        rows = _with_class_values(rows, last_winners, stratified)
+
+    ticket, last = F.col("_ticket"), F.col("_last_ticket")
+    drawn = F.coalesce((ticket < last) | ((ticket == last) & (F.col(row_id) <= F.col("_last_id"))), F.lit(False))
+    return rows.select(*df.columns, drawn.alias("drawn"), F.coalesce("class_quota", F.lit(0)).alias("class_quota"))
 
 
 def _share(fraction: float) -> Fraction:

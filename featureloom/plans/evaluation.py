@@ -12,6 +12,7 @@ from featureloom.sources.outputs import Outputs
 from featureloom.stages.classifiers import LogisticClassifier, LogisticModel
 from featureloom.tuning.search import search_logistic
 
+# The number of validation folds, and the values of C that logistic regressions are tuned over.
 FOLDS = 3
 C_VALUES = (0.1, 1.0, 10.0)
 

@@ -16,6 +16,7 @@ from featureloom.sources.csv_files import csv_scan
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import POSTS, Data
 
+# Shares of the posts for testing and for fine-tuning, the share of the latter for evaluation, and the label codes.
 TEST_SIZE = 0.2
 TUNING_SHARE = 0.1
 TUNING_EVAL_SIZE = 0.3

@@ -16,6 +16,7 @@ from featureloom.operators.windows import clock_downsample, latest_versions
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import PRICE_BARS, Data
 
+# The exchange's time zone, the local day after which testing begins, and the number of validation folds.
 ZONE = "America/Los_Angeles"
 LAST_TRAINING_DAY = date(2021, 5, 31)
 FORWARD_FOLDS = 2
@@ -24,13 +25,14 @@ BAR_KEY = ("symbol", "bar_ts")
 BY_SYMBOL = Timeline(("symbol",), "bar_ts", ZONE, "trade_day")
 
 
-def valid_bars(delivered: DataFrame) -> DataFrame:
-    """One row per symbol and instant. The feed repeats and corrects bars; the last id counts.
+def keyed_rows(delivered: DataFrame) -> DataFrame:
+    """The feed rows that belong to a bar, which takes a symbol and a time."""
+    return delivered.where("symbol IS NOT NULL AND bar_ts IS NOT NULL")
+
 
-    A row without a symbol or a time is no bar.
-    """
-    keyed = delivered.where("symbol IS NOT NULL AND bar_ts IS NOT NULL")
-    return latest_versions(keyed, BAR_KEY, "bar_id").drop("bar_id")
+def valid_bars(delivered: DataFrame) -> DataFrame:
+    """One row per symbol and instant. The feed repeats and corrects bars; the last id counts."""
+    return latest_versions(keyed_rows(delivered), BAR_KEY, "bar_id").drop("bar_id")
 
 
 def read_bars(spark: SparkSession, data: Data) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from featureloom.catalog import job
 from featureloom.functions.clock import DAY
 from featureloom.operators.windows import latest_versions, sums_and_counts
-from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL
+from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL, keyed_rows
 from featureloom.plans.prices.features import base_features
 from featureloom.plans.prices.indicators import LAGS, QUANTITIES
 from featureloom.runtime import cached, freeze
@@ -86,7 +86,7 @@ def _open_deliveries(spark: SparkSession, data: Data, target: DailyTable) -> Ite
     for name in files.list_names(spark, inbox):
         batch = Batch(f"{inbox}/{name}")
         if not target.has_applied(batch):
-            yield PRICE_BARS.read(spark, {PRICE_BARS.name: batch.source}), batch
+            yield keyed_rows(PRICE_BARS.read(spark, {PRICE_BARS.name: batch.source})), batch
 
 
 @job

@@ -22,6 +22,7 @@ from featureloom.operators.windows import ewma, expanding_mean, time_lag
 from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL, LAST_TRAINING_DAY, ZONE, read_bars, valid_bars
 from featureloom.sources.tables import PRICE_BARS, Data
 
+# How far each kind of indicator looks back, and the columns that they are taken of.
 LAGS = {"lag_30_min": timedelta(minutes=30), "lag_7_day": timedelta(days=7)}
 ROLLING_SPAN = timedelta(minutes=60)
 EXPANDING_MIN_VALUES = 200

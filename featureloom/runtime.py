@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The largest lookup table that is broadcast.
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
+
+# An input with less than this per core has too few splits to keep all cores busy.
 BYTES_PER_CORE = 16 << 20
 
 Item = TypeVar("Item")

@@ -56,6 +56,8 @@ class _DataOnlyUnpickler(pickle.Unpickler):
     def find_class(self, module: str, name: str):
         if module.split(".")[0] == "numpy" and name in ("_reconstruct", "_frombuffer", "ndarray"):
             return _PickledArray
+        if module.split(".")[0] == "numpy" and name == "scalar":
+            return lambda dtype, content: _PickledArray(content, dtype, (), "C").values().item()
         if (module, name) == ("numpy", "dtype"):
             return _PickledType
         if (module, name) == ("_codecs", "encode"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featureloom.catalog import job
 from featureloom.functions.clock import local_date, shifted
-from featureloom.plans.prices.bars import BY_SYMBOL, ZONE
+from featureloom.plans.prices.bars import BY_SYMBOL, ZONE, keyed_rows
 from featureloom.plans.prices.deliveries import BAR_COLUMNS, merge_bars, trading_table
 from featureloom.plans.prices.indicators import ROLLING_SPAN, daily_levels, daily_momentum, trailing_hour
 from featureloom.runtime import freeze
@@ -47,7 +47,7 @@ def keep_rolling_stats(
         nearby = bars.read(days_of(needed, "trade_day")).join(needed, SYMBOL_DAY, "left_semi")
         stats.replace_groups(stale, BY_SYMBOL.with_day(trailing_hour(nearby, BY_SYMBOL.sized_for(nearby))), batch)
 
-    feed = PRICE_BARS.read_stream(spark, data, files_per_batch)
+    feed = keyed_rows(PRICE_BARS.read_stream(spark, data, files_per_batch))
     run_streams(outputs, {"stats": for_each_batch(feed, revise)}, every)
     return stats.read().drop("trade_day")
 
@@ -77,6 +77,6 @@ def keep_daily_features(
         levels = fresh.unionByName(others.select(*fresh.columns))
         daily.replace_groups(freeze(later.unionByName(touched)), daily_momentum(levels), batch)
 
-    feed = PRICE_BARS.read_stream(spark, data, files_per_batch)
+    feed = keyed_rows(PRICE_BARS.read_stream(spark, data, files_per_batch))
     run_streams(outputs, {"daily": for_each_batch(feed, revise)}, every)
     return daily.read()

@@ -48,7 +48,7 @@ def stopped_before(commit: str):
 def test_csv_deliveries_merge_in_any_order_and_only_once(spark, odd_data, tmp_path):
     feed, inbox = records(odd_data, PRICE_BARS)[::-1], tmp_path / "price_bars"
     inbox.mkdir()
-    for name, rows in {"a": feed[:700], "b": feed[700:], "c": feed[::3]}.items():
+    for name, rows in {"a": feed[:700], "b": feed[700:], "c": [*feed[::3], feed[0] | {"bar_ts": None}]}.items():
         write_csv(inbox / f"{name}.csv", rows)
     with stopped_before("bars/commits/0000000002.json"):
         upsert_price_deliveries(spark, str(tmp_path), tmp_path / "out")

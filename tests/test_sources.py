@@ -91,7 +91,8 @@ def test_batch_files_load_in_every_pickle_protocol(spark, odd_data, tmp_path):
     for name, protocol in zip(sorted({row["batch_file"] for row in whole}), (2, 4, 5), strict=True):
         rows = [row for row in whole if row["batch_file"] == name]
         pixels = np.stack([np.frombuffer(row["pixels"], np.uint8) for row in rows])
-        batch = {b"data": np.asfortranarray(pixels), b"labels": [row["class_id"] for row in rows]}
+        labels = [row["class_id"] and np.int64(row["class_id"]) for row in rows]
+        batch = {b"data": np.asfortranarray(pixels), b"labels": labels}
         (tmp_path / "in" / name).write_bytes(pickle.dumps(batch, protocol))
     data = {"image_batches": tmp_path / "in", "image_classes": f"{odd_data}/image_classes.parquet"}
     assert_matches_sql(load_image_files(spark, data), LOADED_IMAGES, odd_data)

@@ -15,13 +15,13 @@ from featureloom.operators.metrics import (
     rmse_of_constant,
 )
 from featureloom.operators.ordering import exact_quantiles, sort_rows, top_per_group, with_position
-from featureloom.operators.splits import apportion, stratified_folds, stratified_split, time_series_folds
+from featureloom.operators.splits import apportion, random_split, stratified_folds, stratified_split, time_series_folds
 from featureloom.plans.clinical.features import case_median_impute_approx
 from featureloom.plans.posts.corpus import posts_stratified_split, posts_tuning_sample
 from featureloom.plans.posts.sql import NGRAM_VOCABULARY
 from featureloom.plans.posts.vectors import post_vocabulary_size_approx
 from featureloom.plans.prices.bars import price_profile_approx, price_sorted_export
-from tests.support import rows_of, run_sql, stored
+from tests.support import plan_of, rows_of, run_sql, stored
 
 
 @pytest.fixture
@@ -59,6 +59,12 @@ def test_a_split_is_exact_even_and_independent_of_the_layout(spark):
     assert drawn(skewed(spark), seed=1) != test_side
 
 
+@pytest.mark.parametrize(("n_rows", "share", "n_test"), [(1001, 0.3, 301), (10, 0.0, 0), (10, 1.0, 10), (0, 0.5, 0)])
+def test_a_split_without_classes_is_exact_and_needs_no_join(spark, n_rows, share, n_test):
+    split = random_split(spark.range(n_rows), "id", share)
+    assert split.where("side = 'test'").count() == n_test and "Join" not in plan_of(split)
+
+
 def test_posts_are_split_and_sampled_in_class_proportions(spark, tiny_data, tmp_path):
     sizes = stored(tiny_data, "airline_posts.parquet")["sentiment"].value_counts().sort_index()
     split = posts_stratified_split(spark, tiny_data, tmp_path).toPandas()
