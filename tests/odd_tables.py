@@ -1,5 +1,6 @@
 """Small input tables full of awkward values. Every row here is made up for the tests."""
 
+import itertools
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -16,10 +17,10 @@ TEXTS = [
     "NA",
     " ... !!! ",
     "I can't, Café 42",
-    "café CAFÉ Straße ЗАДЕРЖКА 行李 x_y",
+    "cafe\u0301 CAFÉ Straße ЗАДЕРЖКА 行李 x_y",
     'she said "hi, there"\r\nand\tleft\\ ',
     "lone\rreturn and trailing backslash \\",
-    "@Air is #great 👍 HTTPS://a.example/x?y=1 100% $40 QX17 -3.5,0x www.b.example xwww.c 1..2",
+    "@Air is #great 👍 HTTPS://a.example/x?y=1 100% $40 QX17 -3.5,0x\u00a0www.b.example xwww.c 1..2",
     "the the the flight flight",
     "delay " * 700 + "end",
 ]
@@ -47,7 +48,7 @@ def _pick(random, options):
 
 
 def cases(random) -> list[dict]:
-    risks = [None, "", "asthma,", " Asthma , COPD,asthma", "heart disease ,\tSmoker\n", "ÉDÈME", 'a "b", c', "NA"]
+    risks = [None, "", "asthma,", " Asthma\u00a0, COPD,asthma", "heart disease ,\tSmoker\n", "ÉDÈME", 'a "b", c', "NA"]
     rows = []
     for number in range(150):
         row = {name: _pick(random, ["Yes", "No", None] * 25 + ["yes", "Yes ", "?", "N/A"]) for name in FINDINGS}
@@ -92,6 +93,12 @@ def posts(random) -> list[tuple]:
     return [(2**60 - 3 * number, TEXTS[number % len(TEXTS)], _pick(random, sentiments)) for number in range(45)]
 
 
+def punctuation_posts() -> list[tuple]:
+    """Every text of up to four characters that mean something to a CSV parser, in both text columns."""
+    texts = ["".join(letters) for n in range(1, 5) for letters in itertools.product('",\\\r\n #a', repeat=n)]
+    return [(number, text, text[::-1]) for number, text in enumerate(texts)]
+
+
 def images(random) -> list[tuple]:
     pictures = [random.bytes(3072) for _ in range(3)] + [b"\xff" * 3072, None, b"", b"\0" * 3071, b"\0" * 3073]
     files = ["train_001", "test 1", "Test_002"]

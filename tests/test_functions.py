@@ -89,7 +89,7 @@ def test_calendar_is_local_across_a_clock_change(spark):
 
 
 def test_typed_lists_are_split_stripped_and_lowered(spark):
-    lists = [" Asthma , heart  disease,", "", None]
+    lists = [" Asthma\u00a0, heart  disease,", "", None]
     assert each(spark, lists, split_labels("v")) == [["asthma", "heart  disease", ""], [""], []]
     assert each(spark, ["a| |b", ""], split_labels("v", "|", keep_empty=False)) == [["a", "b"], []]
 
@@ -129,7 +129,7 @@ def test_posts_keep_the_stems_of_their_content_words(spark, odd_data, tmp_path):
 
 def test_subwords_equal_a_literal_cut(spark, tiny_data):
     ids = {piece: number * 2**40 for piece, number in read_piece_ids(spark, tiny_data).items()}
-    texts = [*TEXTS, "a" * 100, "a" * 101, "[CLS] de​lay\x00ed\x85x", "a b—c€d+e", "İSTANBUL"]
+    texts = [*TEXTS, "a" * 100, "a" * 101, "[CLS] de\u200blay\x00ed\x85x", "a\u2028b—c€d+e", "İSTANBUL"]
     assert each(spark, texts, subword_encode("v", ids)) == [brute_force.subword_ids(text, ids) for text in texts]
 
 

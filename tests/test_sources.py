@@ -23,7 +23,8 @@ from featureloom.sources.csv_files import csv_scan
 from featureloom.sources.image_files import image_batch_scan
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import CASES, DEFENDANTS, IMAGES, MENTIONS, POSTS
-from tests.support import assert_matches_sql, records, rows_of, stored, write_csv
+from tests.odd_tables import punctuation_posts
+from tests.support import assert_matches_sql, records, rows_of, stored, write_csv, write_table
 
 
 def as_csv_folder(data, table, folder) -> dict:
@@ -44,6 +45,11 @@ def test_posts_come_back_character_for_character(spark, odd_data, tmp_path):
     assert_matches_sql(load_post_files(spark, as_csv_folder(odd_data, POSTS, tmp_path / "in")), LOADED_POSTS, odd_data)
 
 
+def test_any_mix_of_quotes_commas_and_line_breaks_comes_back(spark, tmp_path):
+    data = as_csv_folder(write_table(tmp_path, POSTS, punctuation_posts()), POSTS, tmp_path / "in")
+    assert rows_of(load_post_files(spark, data)) == punctuation_posts()
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_line_breaks_in_a_field_are_kept_whatever_ends_the_records(spark, tmp_path, line_end):
     rows = [(1, "a\r\nb", "x"), (2, "a\nb\rc\r", "y\r\n"), (3, "", "z\r"), (4, "plain", "w")]
