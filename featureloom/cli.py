@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from datetime import timedelta
 
@@ -45,11 +45,11 @@ def _options(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's own docstring and parameters."""
     parser = argparse.ArgumentParser(prog="featureloom", description="Run a feature or model job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         inputs = command.add_mutually_exclusive_group(required=True)
@@ -68,13 +68,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job and show the start of its result. A job that writes nothing itself leaves ``result``."""
-    given = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    given = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("featureloom").setLevel(logging.INFO)
 
-    function = all_jobs()[given["job"]]
+    function = jobs[given["job"]]
     options = {option.name: given[option.name] for option in _options(function)}
     running = SparkSession.getActiveSession()
     with nullcontext(running) if running else build_session(given["job"], given["master"]) as spark:

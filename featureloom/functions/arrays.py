@@ -43,6 +43,18 @@ def list_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def sparse_vectors(lengths: np.ndarray, indices: np.ndarray, values: np.ndarray, width: int) -> pa.Array:
+    """A column of MLlib's sparse vectors, whose rows hold the next ``lengths`` rising indices and values each."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    parts = {
+        "type": np.zeros(len(lengths), np.int8),
+        "size": np.full(len(lengths), width, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, indices.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, values.astype(np.float64)),
+    }
+    return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+
+
 def byte_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A binary column whose values all have ``width`` bytes, as an unsigned matrix."""
     fixed = contiguous(column).cast(pa.binary(width))

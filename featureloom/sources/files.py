@@ -19,6 +19,12 @@ def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that names the file system which Spark would use for it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a file or a folder."""
     file_system, location = _resolve(spark, path)
