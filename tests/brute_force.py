@@ -9,29 +9,34 @@ from collections import Counter
 import numpy as np
 
 
-def power_curve(x, power, method):
-    def box_cox(u, q):
-        return np.log(u) if q == 0 else (u**q - 1) / q
+def power_curve(x, power, method, centre):
+    """The curve less its value at ``centre``. Taking that out keeps the digits that a steep power would lose."""
 
-    x = np.asarray(x, np.longdouble)
+    def rise(u, start, q):
+        return np.log(u / start) if q == 0 else start**q * np.expm1(q * np.log(u / start)) / q
+
+    x = np.asarray(x, float)
     if method == "box-cox":
-        return box_cox(np.where(x > 0, x, np.nan), power)
-    return np.where(x >= 0, box_cox(np.abs(x) + 1, power), -box_cox(np.abs(x) + 1, 2 - power))
+        return rise(np.where(x > 0, x, np.nan), centre, power)
+    above = rise(np.maximum(x, 0) + 1, max(centre, 0) + 1, power)
+    return above - rise(np.maximum(-x, 0) + 1, max(-centre, 0) + 1, 2 - power)
 
 
 def power_transform(training, values, method):
     """The most likely power, found by ternary search, and the standardised values."""
     logs = np.log(training) if method == "box-cox" else np.sign(training) * np.log1p(np.abs(training))
+    centre = np.median(training)
 
     def likelihood(power):
-        return -len(training) / 2 * np.log(power_curve(training, power, method).var()) + (power - 1) * logs.sum()
+        variance = power_curve(training, power, method, centre).var()
+        return -len(training) / 2 * np.log(variance) + (power - 1) * logs.sum()
 
     low, high = (1, 1) if np.ptp(training) == 0 else (-12.0, 13.0)
     while high - low > 1e-7:
         left, right = (2 * low + high) / 3, (low + 2 * high) / 3
         low, high = (left, high) if likelihood(left) < likelihood(right) else (low, right)
-    curve = power_curve(training, low, method)
-    return low, ((power_curve(values, low, method) - curve.mean()) / (curve.std() or 1)).astype(float)
+    curve = power_curve(training, low, method, centre)
+    return low, (power_curve(values, low, method, centre) - curve.mean()) / (curve.std() or 1)
 
 
 def nearest_centre(values, centres):
