@@ -1,17 +1,17 @@
-"""Many L2 logistic regressions fitted in shared passes over one training set.
+"""The many L2 logistic regressions of a search, fitted in shared passes over one training set.
 
 A regression minimises C times the summed cross-entropy plus half the squared weights, with a
-weight vector and an unpenalised intercept per class. As in Agarwal et al. (2014), each block first
-fits its own rows, and the average of those fits starts an exact descent on gradients that Spark
-sums over all blocks.
+weight vector and an unpenalised intercept per class. All descend from zero in step, on gradients
+that are summed over all blocks. A single regression is left to MLlib; see ``LogisticClassifier``.
 """
 
 from __future__ import annotations
 
 import math
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -23,10 +23,9 @@ from featureloom.learning.matrices import DenseRows, Matrix
 from featureloom.learning.training_set import TrainingSet, View, views_in
 from featureloom.runtime import broadcasting
 
-# A usual value of p (1 - p). Like the next two values, it affects only how fast a fit converges.
+# A usual value of p (1 - p). Like the next value, it affects only how fast a fit converges.
 TYPICAL_CURVATURE = 0.1
 MAX_DECORRELATED_WIDTH = 256
-WARM_START_PASSES = 30
 
 ByNumber = dict[int, np.ndarray]
 
@@ -136,9 +135,9 @@ class _Coordinates:
     The optimum is that of the raw features; only the path to it changes.
     """
 
-    def __init__(self, regression: Regression, spread: _Spread, share_of_rows: float):
+    def __init__(self, regression: Regression, spread: _Spread):
         self.n_rows, self.means, occurs, variances, self.axes = spread
-        strength = share_of_rows / (regression.c * self.n_rows)
+        strength = 1 / (regression.c * self.n_rows)
         self.penalty = np.append(np.full(len(variances) - 1, strength), 0)
         self.scale = (TYPICAL_CURVATURE * np.maximum(variances, 0) + strength) ** -0.5
         self.free = occurs.copy()
@@ -151,11 +150,6 @@ class _Coordinates:
         weights[:, -1] -= weights @ self.means
         return weights
 
-    def point(self, weights: np.ndarray) -> np.ndarray:
-        centred = weights.copy()
-        centred[:, -1] += weights @ self.means
-        return (self._along_axes(centred) / self.scale).ravel()
-
     def objective(self, weights: np.ndarray, loss_sums: np.ndarray) -> Evaluation:
         pull = weights * self.penalty
         gradient = loss_sums[1:].reshape(weights.shape) / self.n_rows + pull
@@ -166,93 +160,74 @@ class _Coordinates:
         return rows * self.free if self.axes is None else (rows * self.free) @ self.axes
 
 
+def _timed_loss_sums(matrix: Matrix, labels: np.ndarray, weights: ByNumber) -> ByNumber:
+    """``_loss_sums``, each preceded by its share of the seconds that they took."""
+    started, sums = time.perf_counter(), _loss_sums(matrix, labels, weights)
+    return {number: np.append((time.perf_counter() - started) / len(sums), own) for number, own in sums.items()}
+
+
 def _solve(
-    problems: Mapping[int, _Coordinates], starts: ByNumber, loss_sums: Callable[[ByNumber], ByNumber], effort: Effort
+    regressions: Mapping[int, Regression],
+    moments: ByNumber,
+    n_classes: int,
+    timed_loss_sums: Callable[[ByNumber], ByNumber],
+    effort: Effort,
 ) -> ByNumber:
+    """The weights of each regression whose view has rows, below a row with the seconds spent on it."""
+    spreads = {view: _Spread.of(own) for view, own in moments.items() if own[0, 0]}
+    problems = {n: _Coordinates(own, spreads[own.view]) for n, own in regressions.items() if own.view in spreads}
+    seconds = defaultdict(float)
+
     def evaluate(points: ByNumber) -> dict[int, Evaluation]:
         weights = {number: problems[number].weights(point) for number, point in points.items()}
-        sums = loss_sums(weights)
-        return {number: problems[number].objective(weights[number], sums[number]) for number in points}
+        sums = timed_loss_sums(weights)
+        seconds.update({number: seconds[number] + sums[number][0] for number in points})
+        return {number: problems[number].objective(weights[number], sums[number][1:]) for number in points}
 
-    points = {number: problems[number].point(weights) for number, weights in starts.items()}
-    results = minimize_together(evaluate, points, effort.max_passes, effort.tolerance)
+    starts = {number: np.zeros(n_classes * len(problem.scale)) for number, problem in problems.items()}
     return {
-        number: problems[number].weights(point if math.isfinite(loss) else point * np.nan)
-        for number, (loss, point) in results.items()
+        number: np.insert(problems[number].weights(point), 0, seconds[number], axis=0)
+        for number, (loss, point) in minimize_together(evaluate, starts, effort.max_passes, effort.tolerance).items()
+        if math.isfinite(loss)
     }
 
 
-def _average_block_fits(
-    rows: TrainingSet, views: Sequence[View], regressions: Mapping[int, Regression], effort: Effort
-) -> tuple[dict[int, Fitted], dict[int, _Spread]]:
-    """Each regression's fits on the single blocks, averaged, and the spread of its features over all blocks."""
-    width = rows.width
-    n_classes = len(rows.classes)
-    share = 1 / rows.blocks.shards
-
-    def fit_blocks(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        for block, view in views_in(blocks, views):
-            started = time.perf_counter()
-            matrix, labels = views[view].of(block, width)
-            if not len(labels):
-                continue
-            moments = _moments(matrix)
-            own = {n: _Coordinates(r, _Spread.of(moments), share) for n, r in regressions.items() if r.view == view}
-            zeros = dict.fromkeys(own, np.zeros((n_classes, matrix.shape[1] + 1)))
-            for n, weights in _solve(own, zeros, partial(_loss_sums, matrix, labels), effort).items():
-                seconds = (time.perf_counter() - started) / len(own)
-                # Three things that add up over blocks, stacked: time, weights times rows, and moments.
-                yield n, np.vstack([np.full(moments.shape[1], seconds), len(labels) * weights, moments])
-
-    fits, spreads = {}, {}
-    for number, total in rows.blocks.total(fit_blocks, 8 * len(regressions) * (n_classes + 3) * width).items():
-        spent, weighted, summed = np.split(total, [1, 1 + n_classes])
-        spreads[number] = _Spread.of(summed)
-        fits[number] = Fitted(weighted / spreads[number].n_rows, float(spent[0, 0]))
-    return fits, spreads
-
-
-def _descend_on_all_blocks(
-    rows: TrainingSet, views: Sequence[View], regressions: Mapping[int, Regression], effort: Effort
-) -> dict[int, Fitted]:
-    """The exact fits. Each step is one Spark pass that serves all the unfinished regressions."""
-    briefly = replace(effort, max_passes=min(effort.max_passes, WARM_START_PASSES))
-    starts, spreads = _average_block_fits(rows, views, regressions, briefly)
-    width = rows.width
-    seconds = {number: start.seconds for number, start in starts.items()}
-
-    def sum_over_blocks(trial: ByNumber) -> ByNumber:
-        def add_up(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            for block, view in views_in(blocks, views):
-                if own := {n: weights for n, weights in shared.value.items() if regressions[n].view == view}:
-                    started = time.perf_counter()
-                    for n, sums in _loss_sums(*views[view].of(block, width), own).items():
-                        yield n, np.append((time.perf_counter() - started) / len(own), sums)
-
-        with broadcasting(rows.blocks.frame.sparkSession, trial) as shared:
-            totals = rows.blocks.total(add_up, sum(weights.nbytes for weights in trial.values()))
-        seconds.update({n: seconds[n] + float(sums[0]) for n, sums in totals.items()})
-        return {n: sums[1:] for n, sums in totals.items()}
-
-    problems = {number: _Coordinates(regressions[number], spread, 1.0) for number, spread in spreads.items()}
-    solved = _solve(problems, {number: start.weights for number, start in starts.items()}, sum_over_blocks, effort)
-    return {number: Fitted(weights, seconds[number]) for number, weights in solved.items()}
-
-
 def fit_regressions(
     rows: TrainingSet, views: Sequence[View], regressions: Sequence[Regression], effort: Effort = Effort()
 ) -> dict[int, Fitted]:
     """Fit the regressions, and return them by number.
 
+    Each step is one Spark pass that serves all the unfinished regressions. If there is only one block,
+    there is nothing to add up, and the same steps are taken where it lies instead of as a job each.
     A regression whose C isn't positive, or whose loss isn't finite, fails. It is left out of the
     result and doesn't disturb the others.
     """
     valid = {number: regression for number, regression in enumerate(regressions) if regression.c > 0}
+    used, width, n_classes = {regression.view for regression in valid.values()}, rows.width, len(rows.classes)
+
+    def each_view(blocks: Iterator[Block], wanted: set[int]) -> Iterator[tuple[int, Matrix, np.ndarray]]:
+        return ((view, *views[view].of(block, width)) for block, view in views_in(blocks, views) if view in wanted)
+
+    def sum_over_blocks(trial: ByNumber) -> ByNumber:
+        def add_up(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+            for view, matrix, labels in each_view(blocks, {valid[number].view for number in shared.value}):
+                own = {number: weights for number, weights in shared.value.items() if valid[number].view == view}
+                yield from _timed_loss_sums(matrix, labels, own).items()
+
+        with broadcasting(rows.blocks.frame.sparkSession, trial) as shared:
+            return rows.blocks.total(add_up, sum(weights.nbytes for weights in trial.values()))
+
+    def solve_in_place(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        for view, matrix, labels in each_view(blocks, used):
+            sums = partial(_timed_loss_sums, matrix, labels)
+            yield from _solve(valid, {view: _moments(matrix)}, n_classes, sums, effort).items()
+
     if rows.blocks.shards > 1:
-        fits = _descend_on_all_blocks(rows, views, valid, effort)
+        moments = rows.blocks.total(lambda blocks: ((view, _moments(own)) for view, own, _ in each_view(blocks, used)))
+        solved = _solve(valid, moments, n_classes, sum_over_blocks, effort)
     else:
-        fits, _ = _average_block_fits(rows, views, valid, effort)
-    return {number: fit for number, fit in fits.items() if np.isfinite(fit.weights).all()}
+        solved = rows.blocks.total(solve_in_place)
+    return {number: Fitted(own[1:], float(own[0, 0])) for number, own in solved.items() if np.isfinite(own).all()}
 
 
 def held_out_accuracies(

@@ -8,18 +8,18 @@ between the groups' average memberships.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from featureloom.functions.draws import chance
 from featureloom.learning.blocks import Block, Blocks
 from featureloom.learning.descent import Evaluation, minimize_together
 from featureloom.learning.matrices import feature_matrix
 
 STARTS = 4
-MAX_PASSES = 100
 TOLERANCE = 1e-5
 TINY = 1e-12
 
@@ -36,11 +36,13 @@ class _Rows(NamedTuple):
     group: np.ndarray
     label: np.ndarray
     copies: np.ndarray
+    tickets: np.ndarray
+    shard: int
 
     @classmethod
     def of(cls, block: Block, width: int) -> _Rows:
         x = np.ascontiguousarray(feature_matrix(block.rows["features"], width).values.T)
-        return cls(x, *(block.rows[name].to_numpy() for name in ("group", "label", "count")))
+        return cls(x, *(block.rows[name].to_numpy() for name in ("group", "label", "count", "ticket")), block.shard)
 
 
 @dataclass(frozen=True)
@@ -95,41 +97,61 @@ class Objective:
         total = np.append(1, per_gap * np.sign(terms[1:, 0])) @ terms
         return total[0], total[1:]
 
-    def start(self, rows: _Rows, random: np.random.Generator) -> np.ndarray:
-        """Prototypes near rows that lie far apart (Arthur and Vassilvitskii, 2007)."""
-        chosen, gap = [], np.ones(len(rows.copies))
-        for at in range(self.k):
-            odds = rows.copies * gap + TINY
-            chosen.append(rows.x[:, random.choice(len(odds), p=odds / odds.sum())])
-            gap = np.minimum(gap if at else np.inf, ((rows.x - chosen[-1][:, None]) ** 2).sum(axis=0))
-        return np.column_stack([chosen + random.normal(0, 0.1, (self.k, self.width)), np.zeros(self.k)]).ravel()
+
+# Runs a function on the rows of every block and adds up the arrays that it gives, by key.
+Total = Callable[[Callable[[_Rows], dict[int, np.ndarray]]], dict[int, np.ndarray]]
+
+
+def _start(total: Total, objective: Objective, random: np.random.Generator) -> np.ndarray:
+    """Prototypes near rows that lie far apart (Arthur and Vassilvitskii, 2007).
+
+    Each is drawn from all rows by a race, which the row with the least of its own random times wins.
+    """
+    chosen = np.empty((0, objective.width))
+    for salt in random.integers(0, 1 << 63, objective.k, np.uint64):
+
+        def fastest(rows: _Rows, chosen: np.ndarray = chosen, salt: np.uint64 = salt) -> dict[int, np.ndarray]:
+            gap = memberships(rows.x, chosen)[1].min(axis=0) ** 2 if len(chosen) else 1
+            times = -np.log(chance(rows.tickets.view(np.uint64) ^ salt)) / (rows.copies * gap + TINY)
+            return {rows.shard: np.append(times.min(), rows.x[:, times.argmin()])}
+
+        chosen = np.vstack([chosen, min(total(fastest).values(), key=lambda found: found[0])[1:]])
+    return np.column_stack([chosen + random.normal(0, 0.1, chosen.shape), np.zeros(objective.k)]).ravel()
+
+
+def _refine(total: Total, objective: Objective, numbers: Iterator[int], budget: int, seed: int) -> dict[int, np.ndarray]:
+    """For each numbered start, the loss that it descends to, followed by its point."""
+
+    def evaluate(points: dict[int, np.ndarray]) -> dict[int, Evaluation]:
+        sums = total(lambda rows: {number: objective.sums(point, rows) for number, point in points.items()})
+        return {number: objective.combine(own) for number, own in sums.items()}
+
+    starts = {number: _start(total, objective, np.random.default_rng([seed, number])) for number in numbers}
+    return {number: np.append(*end) for number, end in minimize_together(evaluate, starts, budget, TOLERANCE).items()}
 
 
 def learn_prototypes(blocks: Blocks, objective: Objective, max_evaluations: int, seed: int) -> Evaluation:
     """The lowest loss over all rows, and its point.
 
-    A few random starts are each refined on one block, and the best of them then descends on
-    gradients that Spark sums over all blocks.
+    A few starts share the evaluations evenly, and each is chosen and refined on all rows, in Spark
+    passes that serve them all. If there is only one block, there is nothing to add up, and the same
+    steps are taken where it lies instead of as a job each.
     """
-    passes = min(MAX_PASSES, max_evaluations // 2) if blocks.shards > 1 else 0
-    per_start = (max_evaluations - passes) // STARTS
-
-    def refine(rows: _Rows, number: int) -> np.ndarray:
-        own = replace(objective, group_rows=tuple(np.bincount(rows.group, rows.copies, 2)))
-        start = {0: own.start(rows, np.random.default_rng([seed, number]))}
-        found = minimize_together(lambda at: {0: own.combine(own.sums(at[0], rows))}, start, per_start, TOLERANCE)
-        return np.append(*found[0])
+    budget = max_evaluations // STARTS
 
-    def refine_starts(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        for block in (block for block in partition if block.shard == 0):
-            yield from ((n, refine(_Rows.of(block, objective.width), n)) for n in range(STARTS) if block.is_mine(n))
+    def over_all_blocks(work: Callable[[_Rows], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+        def on_each(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+            for block in partition:
+                if block.is_mine(0):
+                    yield from work(_Rows.of(block, objective.width)).items()
 
-    def over_all_blocks(points: dict[int, np.ndarray]) -> dict[int, Evaluation]:
-        def add_up(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            for block in (block for block in partition if block.is_mine(0)):
-                yield 0, objective.sums(points[0], _Rows.of(block, objective.width))
+        return blocks.total(on_each)
 
-        return {0: objective.combine(blocks.total(add_up)[0])}
+    def in_place(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        for block in partition:
+            rows, numbers = _Rows.of(block, objective.width), filter(block.is_mine, range(STARTS))
+            yield from _refine(lambda work, rows=rows: work(rows), objective, numbers, budget, seed).items()
 
-    best = min(blocks.total(refine_starts).values(), key=lambda result: result[0])
-    return minimize_together(over_all_blocks, {0: best[1:]}, passes, TOLERANCE)[0] if passes else (best[0], best[1:])
+    ends = _refine(over_all_blocks, objective, range(STARTS), budget, seed) if blocks.shards > 1 else blocks.total(in_place)
+    best = min(ends.values(), key=lambda end: end[0])
+    return best[0], best[1:]

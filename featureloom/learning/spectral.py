@@ -13,9 +13,6 @@ from featureloom.learning.training_set import TrainingSet, View, views_in
 from featureloom.runtime import TooLargeError
 
 MAX_WIDTH = 10_000
-EXACT_WIDTH = 2_500
-POWER_STEPS = 2
-OVERSAMPLING = 100
 
 # Directions weaker than this share of the strongest are numerical noise beyond the rank.
 RANK_FLOOR = 1e-7
@@ -59,19 +56,9 @@ def _moments(matrix: Matrix) -> np.ndarray:
 
 
 def _strongest(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` greatest eigenvalues, and their eigenvectors as rows.
-
-    A wide matrix is first narrowed by subspace iteration (Halko, Martinsson and Tropp, 2011).
-    """
-    if len(gram) <= max(EXACT_WIDTH, 1.2 * k):
-        values, vectors = np.linalg.eigh(gram)
-        return values[::-1][:k], vectors.T[::-1][:k]
-    gram = gram.astype(np.float32)
-    basis = np.random.default_rng(0).standard_normal((len(gram), k + OVERSAMPLING), np.float32)
-    for _ in range(POWER_STEPS):
-        basis = np.linalg.qr(gram @ basis).Q
-    values, mixes = np.linalg.eigh(basis.T @ (gram @ basis))
-    return values[::-1][:k], np.ascontiguousarray(mixes.T[::-1][:k]) @ basis.T
+    """The ``k`` greatest eigenvalues, and their eigenvectors as rows."""
+    values, vectors = np.linalg.eigh(gram)
+    return values[::-1][:k], vectors.T[::-1][:k]
 
 
 def _within_rank(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +94,8 @@ def leading_directions(
     """Up to ``k`` directions for each view: principal if ``centred``, else singular.
 
     There are never more singular directions than the rank, nor more principal ones than the rows
-    less one. Each view's moments are summed by a shuffle and decomposed in a task of their own.
+    less one. Each view's moments are summed by a shuffle, unless there is only one block, and
+    decomposed in a task of their own. The directions are exact at every width.
     """
     width = rows.width
 

@@ -108,6 +108,11 @@ def rmse(label: ColumnOrName, prediction: ColumnOrName) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def r_squared(label: ColumnOrName, prediction: ColumnOrName) -> Column:
+    """The aggregate share of the label's variance that the predictions explain; null if it has none."""
+    return 1 - F.try_divide(rmse(label, prediction) ** 2, F.var_pop(label))
+
+
 def rmse_of_constant(label: ColumnOrName, forecast: Column) -> Column:
     """``rmse`` for a ``forecast`` that is itself an aggregate of the group, without joining it to the rows."""
     return F.sqrt(F.var_pop(label) + (F.avg(label) - forecast) ** 2)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.ml import Estimator, Model
+from pyspark.sql import Column, DataFrame
 
 from featureloom.learning.logistic import Effort
-from featureloom.operators.metrics import classification_report
+from featureloom.operators.metrics import accuracy, classification_report
 from featureloom.operators.splits import stratified_folds
-from featureloom.runtime import freeze
 from featureloom.sources.outputs import Outputs
+from featureloom.stages.base import model_roundtrip
 from featureloom.stages.classifiers import LogisticClassifier, LogisticModel
-from featureloom.tuning.search import search_logistic
+from featureloom.tuning.search import Candidate, Fold, SearchResult, grid_search, search_logistic
 
 # The number of validation folds, and the values of C that logistic regressions are tuned over.
 FOLDS = 3
@@ -30,7 +33,7 @@ def held_out_side(df: DataFrame) -> DataFrame:
 def with_folds(split: DataFrame, label: str, row_id: str) -> DataFrame:
     """Add a stratified ``fold`` to the training side. Only ids and labels are sorted for it."""
     folds = stratified_folds(training_side(split).select(row_id, label), label, row_id, FOLDS)
-    return split.join(freeze(folds.select(row_id, "fold")), row_id, "left")
+    return split.join(folds.select(row_id, "fold"), row_id, "left")
 
 
 def write_predictions(outputs: Outputs, predictions: DataFrame, label: str) -> DataFrame:
@@ -41,10 +44,31 @@ def write_predictions(outputs: Outputs, predictions: DataFrame, label: str) -> D
     return stored
 
 
+def keep_model(outputs: Outputs, model: Model) -> Model:
+    """Save a job's ``model`` and return it as read back, so that the saved copy is what makes the predictions."""
+    return model_roundtrip(model, outputs.path("model"))
+
+
+def tune_chain(
+    outputs: Outputs,
+    rows: DataFrame,
+    build: Callable[..., Estimator],
+    candidates: Sequence[Candidate],
+    folds: Sequence[Fold],
+    label: str,
+    measure: Callable[[str, str], Column] = accuracy,
+) -> tuple[SearchResult, Model]:
+    """Score any chain of steps on any folds, write the scores, and refit the best on all ``rows`` and keep it."""
+    search = grid_search(build, candidates, folds, label, measure=measure)
+    search.write(outputs)
+    return search, keep_model(outputs, build(**search.best).fit(rows))
+
+
 def tune_logistic(
     outputs: Outputs, training: DataFrame, label: str, row_id: str, max_passes: int = Effort.max_passes
 ) -> LogisticModel:
-    """Choose C for fixed ``features`` over the column ``fold``, write the scores, and refit on all rows."""
+    """Choose C for fixed ``features`` over the column ``fold``, write the scores, and keep a refit on all rows."""
     search = search_logistic(training, "features", label, [row_id], C_VALUES, FOLDS, max_passes)
     search.write(outputs)
-    return LogisticClassifier(labelCol=label, idCols=[row_id], c=search.best["c"], maxIter=max_passes).fit(training)
+    best = LogisticClassifier(labelCol=label, idCols=[row_id], c=search.best["c"], maxIter=max_passes)
+    return keep_model(outputs, best.fit(training))

@@ -20,6 +20,7 @@ from featureloom.operators.splits import time_split
 from featureloom.operators.timeline import Timeline
 from featureloom.operators.windows import ewma, expanding_mean, time_lag
 from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL, LAST_TRAINING_DAY, ZONE, read_bars, valid_bars
+from featureloom.runtime import materialize
 from featureloom.sources.tables import PRICE_BARS, Data
 
 # How far each kind of indicator looks back, and the columns that they are taken of.
@@ -30,8 +31,11 @@ QUANTITIES = {"close": "close_price", "volume": "volume"}
 
 
 def day_closes(bars: DataFrame) -> DataFrame:
-    """The price of each day's last bar, as ``day_close``."""
-    return daily_last(bars, BY_SYMBOL, "close_price", "day_close")
+    """The price of each day's last bar, as ``day_close``.
+
+    The closes are stored. Adaptive execution can split a busy day in a join with a table, but not with an aggregate.
+    """
+    return materialize(daily_last(bars, BY_SYMBOL, "close_price", "day_close"))
 
 
 def with_day_end_label(rows: DataFrame, closes: DataFrame) -> DataFrame:

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import arg_max, list_rows
 from featureloom.functions.values import literal_array
-from featureloom.learning.cells import Cells
-from featureloom.learning.forest import CELL_ROWS, Forests, grow_forests
-from featureloom.learning.logistic import Effort, Regression, class_probabilities, fit_regressions
+from featureloom.learning.bins import BINS
+from featureloom.learning.forest import HANDOVER_ROWS, Forests, grow_forests
+from featureloom.learning.logistic import Effort, class_probabilities
 from featureloom.learning.matrices import arrow_features, feature_matrix
-from featureloom.learning.training_set import BLOCK_ROWS, View, class_index, classes_and_rows, training_set
+from featureloom.learning.training_set import class_index, classes_and_rows
 from featureloom.learning.trees import Growth, Size, Trees
-from featureloom.runtime import cached, local_table, materialize
+from featureloom.runtime import cached, materialize, task_count
 from featureloom.stages.base import Learner, OnFeatures, Setting
 
 ROWS_PER_TREE_TASK = 20_000
 MAX_TREE_TASKS = 20_000
+VALUES_PER_REGRESSION_TASK = 1 << 20
+REGRESSION_TOLERANCE = 1e-5
 
 
 class Classifier(Learner):
@@ -71,26 +76,45 @@ class LogisticModel(ClassifierModel):
 
 
 class LogisticClassifier(Classifier):
-    """L2 logistic regression on unscaled features, with C weighing the summed cross-entropy."""
+    """MLlib's L2 logistic regression on unscaled features, with C weighing the summed cross-entropy."""
 
     c = Setting("the weight of the loss against half the squared weights", 1.0)
     family = Setting("multinomial, or binomial to penalise two classes as one weight vector", "multinomial")
-    maxIter = Setting("the most passes over the rows", Effort.max_passes)
-    tol = Setting("the scaled mean gradient at which the fit stops", Effort.tolerance)
-    blockRows = Setting("the most rows in one block", BLOCK_ROWS)
+    maxIter = Setting("the most iterations", Effort.max_passes)
+    tol = Setting("the relative change of the loss at which the fit stops", REGRESSION_TOLERANCE)
+    blockRows = Setting("about how many rows one task sums over", 10_000)
 
     def _fit(self, df: DataFrame) -> LogisticModel:
         own = self.settings
-        with training_set(df, own.featuresCol, own.idCols, own.labelCol, block_rows=own.blockRows) as rows:
-            if own.family == "binomial" and len(rows.classes) > 2:
-                raise ValueError(f"a binomial regression cannot tell {len(rows.classes)} classes apart")
-            # Two opposite vectors of half the length carry half the penalty of a single one.
-            c = own.c / {"multinomial": 1, "binomial": 2}[own.family]
-            fitted = fit_regressions(rows, [View()], [Regression(0, c)], Effort(own.maxIter, own.tol))
-        if not fitted:
-            raise ValueError("the regression needs a positive c and finite features")
-        learned = {"classes": rows.classes, "labelType": self._label_type(df), "weights": fitted[0].weights}
-        return self.fitted(LogisticModel, **learned)
+        if not own.c > 0:
+            raise ValueError("the regression needs a positive c")
+        is_vector = isinstance(df.schema[own.featuresCol].dataType, VectorUDT)
+        vector = (F.col(own.featuresCol) if is_vector else array_to_vector(own.featuresCol)).alias("_vector")
+        with cached(df.select(*own.idCols, vector, own.labelCol)) as rows:
+            classes, n_rows = classes_and_rows(rows, own.labelCol)
+            if own.family == "binomial" and len(classes) > 2:
+                raise ValueError(f"a binomial regression cannot tell {len(classes)} classes apart")
+            weights = self._weights(rows.withColumn("_label", class_index(rows, own.labelCol, classes)), len(classes), n_rows)
+        return self.fitted(LogisticModel, classes=classes, labelType=self._label_type(df), weights=weights)
+
+    def _weights(self, rows: DataFrame, n_classes: int, n_rows: int) -> np.ndarray:
+        own = self.settings
+        summary = rows.select(Summarizer.metrics("normL1", "numNonZeros").summary(rows["_vector"])).first()[0]
+        magnitudes, n_values = (vector.toArray() for vector in summary)
+        if not np.isfinite(magnitudes).all():
+            raise ValueError("the regression needs finite features")
+        if n_classes == 1 or not magnitudes.any():
+            sizes = np.array([size for _, size in sorted(rows.groupBy("_label").count().collect())])
+            return np.column_stack([np.zeros((n_classes, len(magnitudes))), np.log(sizes / n_rows)])
+
+        regression = LogisticRegression(featuresCol="_vector", labelCol="_label", family=own.family, standardization=False)
+        regression.setParams(regParam=1 / (own.c * n_rows), maxIter=own.maxIter, tol=own.tol)
+        pieces = math.ceil(max(n_rows / own.blockRows, n_values.sum() / VALUES_PER_REGRESSION_TASK))
+        dealt = rows.repartition(task_count(rows.sparkSession, pieces), *own.idCols).sortWithinPartitions(*own.idCols)
+        # Every iteration sends the rows' lineage to its tasks, so that is cut first.
+        model = regression.fit(materialize(dealt.select("_vector", "_label")))
+        weights = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+        return np.vstack([-weights, weights]) / 2 if own.family == "binomial" else weights
 
 
 class ShallowForestModel(ClassifierModel):
@@ -145,22 +169,23 @@ class ShallowForestClassifier(Classifier):
 
 
 class DeepForestModel(ClassifierModel):
-    """Scores rows with trees that are kept in a table."""
+    """Scores rows with trees whose lower levels are kept in a table."""
 
     numTrees = Setting("how many trees there are")
-    trees = Setting("the trees below each cell")
+    criterion = Setting("the impurity that the splits lower")
     edges = Setting("the bin edges of each feature")
-    cuts = Setting("the splits that all trees share, as rows of cell, first part and nodes")
-    removedByCuts = Setting("the impurity that the shared splits remove, per feature")
+    tops = Setting("the upper levels of all trees, as bytes")
+    places = Setting("the tree and the grove of each of those nodes")
+    subtrees = Setting("the lower levels, a grove in each row")
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the impurity that the splits remove."""
-        return self._forests().importances(self.settings.numTrees)
+        return self._forests().importances(self.settings.criterion)
 
     def _forests(self) -> Forests:
         own = self.settings
-        cuts = {cell: (first, Trees.from_bytes(nodes)) for cell, first, nodes in own.cuts.collect()}
-        return Forests(Cells(own.edges, cuts, own.removedByCuts), own.classes, own.trees)
+        tops = Trees.from_bytes(own.tops.tobytes())
+        return Forests(own.edges, own.classes, own.numTrees, tops, own.places, own.subtrees)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         own = self.settings
@@ -177,7 +202,8 @@ class DeepForestClassifier(Classifier):
     criterion = Setting("gini or entropy", "gini")
     maxFeatures = Setting("the features tried per split: sqrt or all", "sqrt")
     randomized = Setting("whether to draw thresholds at random and use no bootstrap samples", False)
-    cellRows = Setting("the most distinct rows that one task grows trees from", CELL_ROWS)
+    maxBins = Setting("the most bins per feature, up to 256", BINS)
+    handoverRows = Setting("the most distinct rows in a node that one task finishes; changes no tree", HANDOVER_ROWS)
     seed = Setting("the seed of all random draws", 0)
 
     @classmethod
@@ -190,14 +216,13 @@ class DeepForestClassifier(Classifier):
         own = self.settings
         growth = Growth(own.criterion, own.maxFeatures, own.randomized)
         size = Size(own.numTrees, own.maxDepth, own.minSplit)
-        forests = grow_forests(df, own.featuresCol, own.labelCol, own.idCols, [growth], size, own.seed, own.cellRows)
-        cuts = [(cell, first, tree.to_bytes()) for cell, (first, tree) in forests.cells.cuts.items()]
+        forests = grow_forests(df, own.featuresCol, own.labelCol, [growth], size, own.seed, own.maxBins, own.handoverRows)
         return self.fitted(
             DeepForestModel,
             classes=forests.classes,
             labelType=self._label_type(df),
-            trees=materialize(forests.trees),
-            edges=forests.cells.edges,
-            cuts=local_table(df.sparkSession, cuts, "cell bigint, first bigint, nodes binary"),
-            removedByCuts=np.asarray(forests.cells.removed),
+            edges=forests.edges,
+            tops=np.frombuffer(forests.tops.to_bytes(), np.uint8),
+            places=forests.places,
+            subtrees=materialize(forests.subtrees),
         )

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import itertools
 import logging
+import threading
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, fields
 from statistics import fmean
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PythonException
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import arg_max
@@ -64,10 +67,11 @@ def listed_folds(df: DataFrame, k: int) -> list[Fold]:
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The candidates, and for each of them one score per fold. A failed fit scores -1."""
+    """The candidates, and for each of them one score per fold by the named ``measure``. A failed fit scores -1."""
 
     candidates: Sequence[Candidate]
     scores: Sequence[Sequence[Score]]
+    measure: str = "accuracy"
 
     @property
     def means(self) -> list[float]:
@@ -76,18 +80,21 @@ class SearchResult:
 
     @property
     def best(self) -> Candidate:
-        """The candidate with the highest mean accuracy; the first on ties."""
-        return self.candidates[self.means.index(max(self.means))]
+        """The candidate with the highest mean; the first on ties. One that failed on every fold can't win."""
+        fitted = [number for number, folds in enumerate(self.scores) if any(score != FAILED for score in folds)]
+        if not fitted:
+            raise ValueError("every candidate failed on every fold")
+        return self.candidates[max(fitted, key=self.means.__getitem__)]
 
     def candidate_scores(self, spark: SparkSession) -> DataFrame:
-        """One row per candidate: its settings, ``mean_accuracy`` and ``is_best``."""
+        """One row per candidate: its settings, its mean, such as ``mean_accuracy``, and ``is_best``."""
         best, scored = self.best, zip(self.candidates, self.means)
-        return _table(spark, [{**own, "mean_accuracy": mean, "is_best": own is best} for own, mean in scored])
+        return _table(spark, [{**own, f"mean_{self.measure}": mean, "is_best": own is best} for own, mean in scored])
 
     def write(self, outputs: Outputs) -> None:
         """Write ``fold_scores``, ``candidate_scores`` and ``best_parameters``."""
         folds = [
-            {**settings, "fold": fold, **score._asdict()}
+            {**settings, "fold": fold, self.measure: score.accuracy, "seconds": score.seconds}
             for settings, scores in zip(self.candidates, self.scores)
             for fold, score in enumerate(scores)
         ]
@@ -105,42 +112,83 @@ def _table(spark: SparkSession, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(table.cast(pa.schema(typed))).coalesce(1)
 
 
+class _FittedSteps:
+    """The steps fitted on one table so far. Pipelines that begin with the same stage objects share their fits."""
+
+    def __init__(self, train: DataFrame):
+        self._train, self._fits, self._lock = train, {}, threading.Lock()
+
+    def model(self, estimator: Estimator) -> PipelineModel:
+        *shared, last = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
+        fitted = []
+        for depth in range(1, len(shared) + 1):
+            fitted = self._once(tuple(shared[:depth]), [*fitted, shared[depth - 1]])
+        return Pipeline(stages=[*fitted, last]).fit(self._train)
+
+    def _once(self, key: tuple, stages: list) -> list[Transformer]:
+        with self._lock:
+            is_first, fit = key not in self._fits, self._fits.setdefault(key, Future())
+        if is_first:
+            try:
+                fit.set_result(Pipeline(stages=stages).fit(self._train).stages)
+            except Exception as error:
+                fit.set_exception(error)
+        return fit.result()
+
+
 def grid_search(
     build: Callable[..., Estimator],
     candidates: Sequence[Candidate],
     folds: Sequence[Fold],
     label: str,
     prediction: str = "predicted",
-    threads: int = 4,
+    threads: int = 6,
+    measure: Callable[[str, str], Column] = accuracy,
 ) -> SearchResult:
     """Score any estimator or pipeline that ``build`` makes from a candidate's settings.
 
-    Each candidate is fitted by itself on each fold. Unlike MLlib's ``CrossValidator``, this takes
-    forward-only folds and survives fits that fail. The searches below are far cheaper for the
-    models that they cover.
+    Unlike MLlib's ``CrossValidator``, this takes forward-only folds and survives fits that fail.
+    Leading stages that are the same objects in several pipelines are fitted once per fold. The
+    searches below are far cheaper for large grids of the models that they cover.
     """
 
-    def score(trial: tuple[Candidate, Fold]) -> Score:
-        (settings, fold), started = trial, time.perf_counter()
+    def score(trial: tuple[Candidate, tuple[Fold, _FittedSteps]]) -> Score:
+        (settings, (fold, steps)), started = trial, time.perf_counter()
         try:
-            predicted = build(**settings).fit(fold.train).transform(fold.validation)
-            return Score(float(predicted.agg(accuracy(label, prediction)).first()[0]), time.perf_counter() - started)
-        except Exception:
-            log.warning("the fit with %s failed", settings, exc_info=True)
+            predicted = steps.model(build(**settings)).transform(fold.validation)
+            return Score(float(predicted.agg(measure(label, prediction)).first()[0]), time.perf_counter() - started)
+        except Exception as error:
+            log.warning("the fit with %s failed: %.300s", settings, error)
             return FAILED
 
-    scores = run_concurrently(folds[0].train.sparkSession, score, itertools.product(candidates, folds), threads)
-    return SearchResult(candidates, [scores[at : at + len(folds)] for at in range(0, len(scores), len(folds))])
+    trials = itertools.product(candidates, [(fold, _FittedSteps(fold.train)) for fold in folds])
+    scores = run_concurrently(folds[0].train.sparkSession, score, trials, threads)
+    by_candidate = [scores[at : at + len(folds)] for at in range(0, len(scores), len(folds))]
+    return SearchResult(candidates, by_candidate, measure.__name__)
+
+
+def _surviving(score_together: Callable[[list], list[Score]], fits: list) -> list[Score]:
+    """Score fits in shared passes. If a task fails, halve them until those that cause it stand alone."""
+    try:
+        return score_together(fits) if fits else []
+    except PythonException as error:
+        if len(fits) > 1:
+            return [score for half in (fits[: len(fits) // 2], fits[len(fits) // 2 :]) for score in _surviving(score_together, half)]
+        log.warning("the fit of %s failed: %s", fits[0], error)
+        return [FAILED]
 
 
 def score_regressions(
     rows: TrainingSet, views: Sequence[View], fits: Sequence[Sequence[Regression]], effort: Effort = Effort()
 ) -> list[list[Score]]:
     """Held-out scores for each candidate's regressions, one per fold, all fitted together."""
-    regressions = [regression for folds in fits for regression in folds]
-    fitted = fit_regressions(rows, views, regressions, effort)
-    found = held_out_accuracies(rows, views, regressions, fitted)
-    scores = (Score(found[n], fitted[n].seconds) if n in found else FAILED for n in range(len(regressions)))
+
+    def score_together(regressions: list[Regression]) -> list[Score]:
+        fitted = fit_regressions(rows, views, regressions, effort)
+        found = held_out_accuracies(rows, views, regressions, fitted)
+        return [Score(found[n], fitted[n].seconds) if n in found else FAILED for n in range(len(regressions))]
+
+    scores = iter(_surviving(score_together, [regression for folds in fits for regression in folds]))
     return [[next(scores) for _ in folds] for folds in fits]
 
 
@@ -161,15 +209,12 @@ def search_logistic(
     return SearchResult(grid(c=cs), scores)
 
 
-def score_forests(
-    fold: Fold, features: str, label: str, ids: Sequence[str], candidates: Sequence[Candidate]
-) -> list[Score]:
+def score_forests(fold: Fold, features: str, label: str, candidates: Sequence[Candidate]) -> list[Score]:
     """Scores on one fold for candidates that hold fields of ``Growth`` and ``Size``.
 
     Only one forest is grown for each way of choosing splits. Candidates with fewer trees, less
     depth or a larger least split are read off it.
     """
-    started = time.perf_counter()
     plans = {}
     limits = {field.name for field in fields(Size)}
     for number, settings in enumerate(candidates):
@@ -178,19 +223,22 @@ def score_forests(
             plans[number] = growth, Size(**{name: settings[name] for name in settings.keys() & limits})
         except ValueError as error:
             log.warning("the fit with %s failed: %s", settings, error)
-    if not plans:
-        return [FAILED] * len(candidates)
-
-    growths, sizes = (list(dict.fromkeys(part)) for part in zip(*plans.values()))
-    counts, depths, splits = zip(*((size.n_trees, size.max_depth, size.min_split) for size in sizes))
-    largest = Size(max(counts), None if None in depths else max(depths), min(splits))
-    forests = grow_forests(fold.train, features, label, ids, growths, largest)
-    held_out = fold.validation.withColumn("_truth", class_index(fold.validation, label, forests.classes))
-    votes = forests.vote(held_out, features, ["_truth"], sizes).select("_truth", "forest", F.posexplode("votes"))
-    hits = votes.withColumn("_guess", arg_max("col")).groupBy("forest", "pos").agg(accuracy("_truth", "_guess"))
-    found = {(growths[forest], sizes[size]): share for forest, size, share in hits.collect()}
-    seconds = (time.perf_counter() - started) / len(plans)
-    return [Score(found[plans[n]], seconds) if plans.get(n) in found else FAILED for n in range(len(candidates))]
+
+    def score_together(wanted: list[tuple[Growth, Size]]) -> list[Score]:
+        started = time.perf_counter()
+        growths, sizes = (list(dict.fromkeys(part)) for part in zip(*wanted))
+        counts, depths, splits = zip(*((size.n_trees, size.max_depth, size.min_split) for size in sizes))
+        largest = Size(max(counts), None if None in depths else max(depths), min(splits))
+        forests = grow_forests(fold.train, features, label, growths, largest)
+        held_out = fold.validation.withColumn("_truth", class_index(fold.validation, label, forests.classes))
+        votes = forests.vote(held_out, features, ["_truth"], sizes).select("_truth", "forest", F.posexplode("votes"))
+        hits = votes.withColumn("_guess", arg_max("col")).groupBy("forest", "pos").agg(accuracy("_truth", "_guess"))
+        found = {(growths[forest], sizes[size]): share for forest, size, share in hits.collect()}
+        seconds = (time.perf_counter() - started) / len(wanted)
+        return [Score(found[plan], seconds) if plan in found else FAILED for plan in wanted]
+
+    scores = dict(zip(plans, _surviving(score_together, list(plans.values()))))
+    return [scores.get(number, FAILED) for number in range(len(candidates))]
 
 
 def search_by_fold(

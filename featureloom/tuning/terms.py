@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.text import word_count
-from featureloom.learning.logistic import Effort, Regression
+from featureloom.learning.logistic import Regression
 from featureloom.learning.matrices import Matrix, ProjectedRows, SparseRows
 from featureloom.learning.spectral import leading_directions
 from featureloom.learning.training_set import BLOCK_ROWS, TrainingSet, View, training_set
 from featureloom.operators.ordering import top_per_group, union_batches
 from featureloom.operators.terms import commonest_first, idf, occurrences
-from featureloom.runtime import broadcasting, task_count
-from featureloom.stages.classifiers import LogisticClassifier
+from featureloom.runtime import broadcasting, materialize, run_concurrently, task_count
+from featureloom.stages.classifiers import REGRESSION_TOLERANCE, LogisticClassifier
 from featureloom.stages.reduction import TruncatedSVD
 from featureloom.stages.text import TermExtractor, TermVectorizer, TermVectorizerModel
 from featureloom.tuning.search import Candidate, SearchResult, score_regressions
@@ -66,10 +66,13 @@ class TermRecipe:
             stages.append(TruncatedSVD(k=self.directions, idCols=[self.row_id], outputCol="features"))
         return Pipeline(stages=stages)
 
-    def classifier(self, tolerance: float = Effort.tolerance) -> Pipeline:
+    def regression(self, tolerance: float = REGRESSION_TOLERANCE) -> LogisticClassifier:
+        """The stage that predicts from ``features``."""
+        return LogisticClassifier(labelCol=self.label, idCols=[self.row_id], c=self.c, tol=tolerance)
+
+    def classifier(self, tolerance: float = REGRESSION_TOLERANCE) -> Pipeline:
         """The feature stages and the regression."""
-        regression = LogisticClassifier(labelCol=self.label, idCols=[self.row_id], c=self.c, tol=tolerance)
-        return Pipeline(stages=[*self.features().getStages(), regression])
+        return Pipeline(stages=[*self.features().getStages(), self.regression(tolerance)])
 
 
 class _VocabularyKey(NamedTuple):
@@ -135,10 +138,12 @@ class _SharedCounts:
     def __init__(self, training: DataFrame, recipes: Sequence[TermRecipe], k: int):
         self._word_limits = sorted({recipe.max_words for recipe in recipes})
         self._sources = list(dict.fromkeys(map(self._tokenising, recipes)))
-        self._corpora = [
-            source.extractor().transform(training).withColumn("source", F.lit(number))
+        kept = (recipes[0].row_id, recipes[0].label, "fold", "terms")
+        corpora = [
+            source.extractor().transform(training).select(*kept, F.lit(number).alias("source"))
             for number, source in enumerate(self._sources)
         ]
+        self._corpora = run_concurrently(training.sparkSession, materialize, corpora)
         sizes = dict(training.groupBy("fold").count().collect())
         statistics = _statistics_without_each_fold(union_batches(self._corpora), [sizes.get(n, 0) for n in range(k)])
         most_terms = max(recipe.max_terms for recipe in recipes)

@@ -1,6 +1,7 @@
 """Comparing DataFrames with SQL and with expected rows."""
 
 import csv
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -102,6 +103,19 @@ def stored(folder, name: str) -> pd.DataFrame:
     return pq.read_table(Path(folder) / name).to_pandas()
 
 
+@contextmanager
+def configured(spark, settings: dict):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def plan_of(df) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

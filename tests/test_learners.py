@@ -6,9 +6,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from featureloom.functions.draws import poisson
+from featureloom.learning.bins import bin_edges
 from featureloom.learning.blocks import packed
 from featureloom.learning.forest import grow_forests
-from featureloom.learning.trees import Growth, Sample, Size, grow
+from featureloom.learning.trees import Growth, Members, Sample, Size, Trees, grow
 from featureloom.plans.images.features import image_hog_features, image_hog_pca
 from featureloom.plans.posts.scoring import sentiment_grid_scores, sentiment_model_scoring
 from featureloom.plans.posts.sql import STRATIFIED_FOLDS
@@ -116,12 +118,11 @@ def test_projections_equal_a_full_decomposition(spark, stage, n_rows, block_rows
     np.testing.assert_allclose(found, moved @ directions.T, atol=1e-8)
 
 
-def test_wide_rows_keep_nearly_all_that_exact_directions_would(spark):
+def test_wide_rows_get_exact_directions_too(spark):
     x = np.random.default_rng(2).normal(size=(2700, 2600)).astype(np.float32) / np.arange(1, 2601) ** 0.5
     directions = TruncatedSVD(k=50, idCols=["id"]).fit(examples(spark, x)).settings.directions
-    best = np.linalg.eigvalsh(x.T @ x)[::-1][:50]
-    assert (((x @ directions.T) ** 2).sum(axis=0).cumsum() > 0.98 * best.cumsum()).all()
-    np.testing.assert_allclose(directions @ directions.T, np.eye(50), atol=1e-4)
+    np.testing.assert_allclose(((x @ directions.T) ** 2).sum(axis=0), np.linalg.eigvalsh(x.T @ x)[::-1][:50], rtol=1e-9)
+    np.testing.assert_allclose(directions @ directions.T, np.eye(50), atol=1e-9)
 
 
 @pytest.mark.parametrize("folder", ["odd_data", "tiny_data"])
@@ -147,7 +148,8 @@ def test_projection_jobs_keep_the_greatest_training_variance(spark, folder, requ
 def test_a_tree_takes_the_best_split_and_can_be_read_as_a_smaller_tree(criterion):
     random = np.random.default_rng(7)
     bins, copies = random.integers(0, 20, (1, 400), dtype=np.uint8), random.integers(1, 4, 400)
-    sample, growth = Sample(bins, (bins[0] + random.integers(0, 15, 400)) // 12, copies, 3), Growth(criterion, "all")
+    sample = Sample(bins.T, (bins[0] + random.integers(0, 15, 400)) // 12, copies, np.arange(400, dtype=np.uint64), 3, 20)
+    members, root = Members(np.zeros(400, int), np.arange(400), copies.astype(float)), np.zeros(1, int)
 
     def impurity(side):
         counts = np.bincount(sample.labels[side], copies[side])
@@ -155,16 +157,17 @@ def test_a_tree_takes_the_best_split_and_can_be_read_as_a_smaller_tree(criterion
         return counts.sum() * (1 - shares @ shares if criterion == "gini" else -shares @ np.log(shares))
 
     def shares(grown: Size, read: Size):
-        trees, _ = grow(sample, copies[None], growth, grown, random)
+        unsplit = Trees.unsplit(root, np.bincount(sample.labels, copies)[None])
+        trees = grow(sample, members, unsplit, root.astype(np.uint64), Growth(criterion, "all"), grown)
         assert trees.threshold[0] == np.argmin([impurity(bins[0] <= at) + impurity(bins[0] > at) for at in range(19)])
-        return trees.shares_within(read)[trees.leaves(bins.T)]
+        return trees.counts[trees.covering(read)[trees.leaves(bins.T, root)]]
 
     for size in (Size(1, 2), Size(1, None, 150)):
         np.testing.assert_array_equal(shares(Size(1), size), shares(size, Size(1)))
 
 
-@pytest.mark.parametrize("settings", [{}, {"randomized": True}, {"maxFeatures": "all", "cellRows": 150}])
-def test_deep_forests_learn_and_ignore_the_layout(spark, settings):
+@pytest.mark.parametrize("settings", [{}, {"randomized": True}, {"maxFeatures": "all", "handoverRows": 150}])
+def test_deep_forests_learn_and_ignore_the_layout_and_the_handover(spark, settings):
     (x, labels), (new, truth) = checkerboard(2000, 0), checkerboard(500, 1)
     forest, df = DeepForestClassifier(idCols=["id"], numTrees=20, **settings), examples(spark, x, label=labels)
     model = forest.fit(df)
@@ -172,18 +175,44 @@ def test_deep_forests_learn_and_ignore_the_layout(spark, settings):
     assert np.mean([predicted for _, predicted, _ in found] == truth) > 0.93
     importances = model.importances()
     assert importances.sum() == pytest.approx(1) and importances[:2].sum() > 0.8 and importances[3] == 0
-    again = forest.fit(df.repartition(5)).transform(examples(spark, new))
-    assert rows_of(again, "id", "predicted", "confidence") == found
+    again = forest.fit(df.repartition(5), {forest.handoverRows: 10**9 if "handoverRows" in settings else 100})
+    assert rows_of(again.transform(examples(spark, new)), "id", "predicted", "confidence") == found
+    assert again.importances() == pytest.approx(importances) and len(again.settings.tops) != len(model.settings.tops)
 
 
-def test_no_cell_grows_beyond_its_limit_even_if_a_third_of_the_rows_are_copies(spark):
+def test_every_tree_has_its_own_top_and_keeps_its_depth_and_no_task_gets_a_large_node(spark):
     x, labels = checkerboard(6000, 0)
     x[:2000] = x[0]
-    df = examples(spark, x, label=labels)
-    cells = grow_forests(df, "features", "label", ["id"], [Growth()], Size(1), cell_rows=100).cells
-    distinct = df.select(cells.bins("features"), "label").distinct()
-    sizes = [n for _, n in cells.locate(distinct).groupBy("_cell").count().collect()]
-    assert max(sizes) <= 100 and len(sizes) == cells.count() < 200
+    forests = grow_forests(examples(spark, x, label=labels), "features", "label", [Growth()], Size(12, 6), handover_rows=300)
+    tops, below = forests.tops, [Trees.from_bytes(row.nodes) for row in forests.subtrees.collect()]
+    assert len(set(zip(tops.feature[:12], tops.threshold[:12]))) > 3
+    assert max(trees.depth.max() for trees in (tops, *below)) == 6
+
+    bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(forests.edges, x.T)])
+    distinct_rows = np.bincount(tops.leaves(np.unique(bins, axis=0), np.arange(12)).ravel(), minlength=len(tops.left))
+    # A bootstrap sample holds about 63% of the distinct rows.
+    assert distinct_rows[Size(12, 6).allows_split(tops.counts, tops.depth)].max() < 300 / 0.55
+
+
+def test_a_flag_in_one_row_of_ten_thousand_is_learned(spark):
+    flags = [(F.col("id") % 10_000 == remainder).cast("double") for remainder in range(10)]
+    df = spark.range(200_000).select(F.array(*flags).alias("features"), (F.col("id") % 10_000 < 10).alias("label"))
+    model = DeepForestClassifier(numTrees=5).fit(df)
+    assert model.importances().min() > 0.05
+    assert all(label == predicted for label, predicted in rows_of(model.transform(df.distinct()), "label", "predicted"))
+
+
+def test_bins_are_quantiles_of_all_rows_and_keep_a_rare_value_apart(spark):
+    x = np.column_stack([np.arange(1000) ** 3, 1e9 + np.arange(1000), np.minimum(np.arange(1000), 20), np.ones(1000)])
+    skewed, far_out, mostly_greatest, constant = bin_edges(examples(spark, x), "features", max_bins=4)
+    assert np.cbrt(skewed) == pytest.approx([249, 499, 749], abs=3) and far_out == [1e9 + 249, 1e9 + 499, 1e9 + 749]
+    assert mostly_greatest == [19] and constant == []
+
+
+def test_bootstrap_weights_are_poisson_draws():
+    means = np.array([1, 3, 10**9])
+    drawn = poisson(np.arange(60_000, dtype=np.uint64).reshape(-1, 3), means)
+    assert drawn.mean(axis=0) == pytest.approx(means, rel=0.02) and drawn.var(axis=0) == pytest.approx(means, rel=0.05)
 
 
 @pytest.mark.parametrize(
@@ -191,7 +220,7 @@ def test_no_cell_grows_beyond_its_limit_even_if_a_third_of_the_rows_are_copies(s
     [
         LogisticClassifier(idCols=["id"]),
         ShallowForestClassifier(idCols=["id"], numTrees=5, maxDepth=4),
-        DeepForestClassifier(idCols=["id"], numTrees=5, cellRows=100),
+        DeepForestClassifier(idCols=["id"], numTrees=5, handoverRows=100),
     ],
     ids=lambda classifier: type(classifier).__name__,
 )
@@ -221,7 +250,9 @@ def test_prototypes_from_many_blocks_are_a_minimum_over_all_rows(spark):
     group, label = random.integers(0, 2, (2, 400))
     x = random.normal(size=(400, 2)) + np.column_stack([4 * group, label])
     stage = FairRepresentation(groupCol="group", k=2, blockRows=150, maxEvaluations=80)
-    found = stage.fit(examples(spark, x, group=group, label=label)).settings
+    df = examples(spark, x, group=group, label=label)
+    found, in_one_block = stage.fit(df).settings, stage.fit(df, {stage.blockRows: 1000}).settings
+    np.testing.assert_allclose(found.prototypes, in_one_block.prototypes, atol=1e-6)
     assert found.loss == pytest.approx(brute_force.fair_loss(x, group, label, found.prototypes, found.outcomeWeights))
     for nudge in random.normal(0, 0.03, (20, 2, 3)):
         moved = found.prototypes + nudge[:, :2], found.outcomeWeights + nudge[:, 2]

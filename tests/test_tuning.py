@@ -4,17 +4,23 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 
+from featureloom.learning.logistic import Regression
+from featureloom.learning.training_set import View, training_set
 from featureloom.operators.splits import stratified_folds
 from featureloom.sources.tables import POSTS
 from featureloom.stages.classifiers import DeepForestClassifier, LogisticClassifier
 from featureloom.stages.scaling import ArrayScaler
 from featureloom.tuning.search import (
+    FAILED,
     Fold,
+    SearchResult,
     grid,
     grid_search,
     rotating_folds,
     score_forests,
+    score_regressions,
     search_by_fold,
     search_logistic,
 )
@@ -39,16 +45,50 @@ def test_values_of_c(noisy):
 def test_a_fold_without_training_rows_fails_only_itself(noisy):
     def score(fold):
         scaled = Fold(*map(ArrayScaler().fit(fold.train).transform, fold))
-        return score_forests(scaled, "features", "label", ["id"], [{"n_trees": 3}])
+        return score_forests(scaled, "features", "label", [{"n_trees": 3}])
 
     ((empty, full),) = search_by_fold([{}], [Fold(noisy.where("id < 0"), noisy), Fold(noisy, noisy)], score).scores
     assert empty.accuracy == -1 and full.accuracy > 0.7
 
 
+def test_a_fit_that_fails_inside_a_task_fails_alone(noisy):
+    def break_down(matrix):
+        raise ArithmeticError("broken on purpose")
+
+    views = [View(fold=0), View(fold=0, derive=break_down)]
+    with training_set(noisy, "features", ["id"], "label", views) as rows:
+        (sound,), (broken,) = score_regressions(rows, views, [[Regression(0, 1.0)], [Regression(1, 1.0)]])
+    assert sound.accuracy > 0.7 and broken.accuracy == -1
+
+    sound, broken = score_forests(Fold(noisy, noisy), "features", "label", grid(n_trees=[2], columns=[(0,), (10**6,)]))
+    assert sound.accuracy > 0.7 and broken.accuracy == -1
+
+
+def test_no_winner_is_named_if_every_candidate_fails(spark):
+    with pytest.raises(ValueError, match="every candidate failed"):
+        SearchResult(grid(c=[1, 2]), [[FAILED], [FAILED]]).candidate_scores(spark)
+
+
+def test_chains_that_begin_with_the_same_step_fit_it_once_per_fold(noisy):
+    fits = []
+
+    class CountedScaler(ArrayScaler):
+        def _fit(self, df):
+            fits.append(df)
+            return super()._fit(df)
+
+    def build(c):
+        return Pipeline(stages=[scaler, LogisticClassifier(idCols=["id"], c=c)])
+
+    scaler = CountedScaler()
+    assert min(grid_search(build, grid(c=[1.0, 2.0, 3.0]), rotating_folds(noisy, 2), "label").means) > 0.7
+    assert len(fits) == 2
+
+
 def test_forest_sizes(noisy):
     candidates, folds = grid(n_trees=[13], max_depth=[0, 1, None], min_split=[30]), rotating_folds(noisy, 2)[:1]
     candidates.append({"n_trees": 26})
-    shared = score_forests(folds[0], "features", "label", ["id"], candidates)
+    shared = score_forests(folds[0], "features", "label", candidates)
     alone = grid_search(lambda **own: DeepForestClassifier.of(own, idCols=["id"]), candidates, folds, "label")
     assert [score.accuracy for score in shared] == pytest.approx(alone.means) and alone.means[0] == -1
 
