@@ -28,8 +28,9 @@ OPTION_HELP = {
     "epochs": "the last epoch to train",
     "every": "keep running, with a batch at this interval",
     "files_per_batch": "the most new files in one batch",
-    "model": "the folder 'model' that sentiment_model_scoring wrote",
+    "model": "the folder 'model' that the training job wrote",
     "onnx": "an ONNX file to embed with instead of the stored network",
+    "replicas": "how many tasks share each batch; unlike the cluster's size, this changes the weights",
     "strict": "fail on a group that training didn't see",
 }
 

@@ -88,6 +88,10 @@ class Blocks:
     lanes: int
     partitions: int
 
+    def abreast(self, number: int, width: int) -> Blocks:
+        """The numbered run of ``width`` blocks, which were packed abreast. Their sums add up in block order."""
+        return Blocks(self.frame.where(F.col("shard").between(number * width, (number + 1) * width - 1)), width, 1, width)
+
     def total(self, work: Work, result_bytes: int = 0) -> dict[int, np.ndarray]:
         """Run ``work`` on each partition's blocks and add up the arrays by key.
 
@@ -123,8 +127,9 @@ class Blocks:
             for key, values in sums.items():
                 yield from _pieces(key, values)
 
-        pieces = self.frame.mapInArrow(run, PIECE_COLUMNS).withColumn("origin", F.spark_partition_id().cast("bigint"))
         origins = self.partitions
+        pieces = self.frame.mapInArrow(run, PIECE_COLUMNS)
+        pieces = pieces.withColumn("origin", F.spark_partition_id().cast("bigint") % origins)
         while min(origins, self.shards) > max_copies:
             origins = math.ceil(origins / FAN_IN)
             merged = pieces.withColumn("origin", F.col("origin") % origins).groupBy("key", "piece", "origin")
@@ -133,13 +138,13 @@ class Blocks:
 
 
 @contextmanager
-def packed(rows: DataFrame, shards: int, sources: int = 1, max_lanes: int = 1) -> Iterator[Blocks]:
+def packed(rows: DataFrame, shards: int, sources: int = 1, max_lanes: int = 1, abreast: int = 1) -> Iterator[Blocks]:
     """Shuffle ``rows`` into blocks and cache them for the passes made inside the ``with`` block.
 
     ``rows`` has a column ``ticket``, a hash of the row's id, and with several ``sources`` also
     ``source``. The ticket alone decides a row's shard and position, so a block that is lost with
     its executor is rebuilt exactly. ``max_lanes`` is the number of independent pieces of work
-    that each block will be given.
+    that each block will be given. Each run of ``abreast`` blocks lies in as many partitions in a row.
     """
     spark, n_blocks = rows.sparkSession, shards * sources
     lanes = min(max_lanes, math.ceil(2 * cores(spark) / n_blocks)) if n_blocks < cores(spark) else 1
@@ -154,10 +159,10 @@ def packed(rows: DataFrame, shards: int, sources: int = 1, max_lanes: int = 1) -
 
     source = F.col("source") if sources > 1 else F.lit(0)
     numbered = rows.withColumn("_block", (source * shards + F.pmod("ticket", F.lit(shards))).cast("int"))
-    grouped = numbered.repartitionById(task_count(spark, n_blocks), "_block").groupBy("_block")
-    frame = grouped.applyInArrow(pack, BLOCK_COLUMNS)
-    partitions = task_count(spark, n_blocks * lanes)
+    partitions = abreast * math.ceil(task_count(spark, n_blocks) / abreast)
+    frame = numbered.repartitionById(partitions, "_block").groupBy("_block").applyInArrow(pack, BLOCK_COLUMNS)
     if lanes > 1:
+        partitions = task_count(spark, n_blocks * lanes)
         copies = frame.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         task = (F.col("lane") * sources + F.col("source")) * shards + F.col("shard")
         frame = copies.repartitionById(partitions, task)

@@ -1,8 +1,9 @@
-"""Training a network by data-parallel epochs (Zinkevich et al., 2010).
+"""Training a network by replicas that are averaged at fixed intervals (Stich, 2019).
 
-In an epoch every task starts from the same broadcast weights and takes mini-batch steps through
-its own share of the rows. Spark then averages the tasks' weights by their row counts. So each
-row is seen once per epoch, and the weights travel once per epoch rather than once per step.
+Each mini-batch is shared out among the replicas. From the same broadcast state, every replica takes
+a number of steps on its shares in a task of its own, and Spark then averages their weights and
+optimiser state by their row counts. A ``Schedule`` fixes all of this, so neither the number of cores
+nor that of partitions changes the result.
 """
 
 from __future__ import annotations
@@ -16,26 +17,34 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.learning.blocks import Block, Blocks, packed
-from featureloom.runtime import cores
+from featureloom.runtime import broadcasting
 from featureloom.sources.tensors import Tensors
 
-BLOCK_ROWS = 10_000
-MIN_STEPS_PER_TASK = 2
-MIN_ROWS_PER_TASK = 512
 UPDATE_CHUNK = 1 << 15
 
-# Entries of a training state with this prefix are not weights but their momentum.
-VELOCITY = "velocity/"
+# Entries of a training state with these prefixes are not weights, but what an optimiser remembers of them.
+VELOCITY, SQUARE, ROW_SQUARE = "velocity/", "square/", "row_square/"
+STEPS = "steps/"
+# Gradients may come with the batch's mean loss under this name.
+LOSS = "loss/"
 
 Gradient = Callable[[Tensors, pa.Table], Tensors]
 Step = Callable[[Tensors], None]
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """The rows in a batch over all replicas, how many replicas share it, and their steps between two averages."""
+
+    batch_size: int
+    replicas: int = 4
+    steps_per_round: int = 32
+
+
 @dataclass(frozen=True)
 class Momentum:
     """Stochastic gradient descent with momentum, which is averaged and carried between epochs."""
@@ -60,9 +69,15 @@ class Momentum:
         return weights | {VELOCITY + name: np.zeros_like(tensor) for name, tensor in weights.items()}
 
 
+def _next_step(state: Tensors, *decays: float) -> list[float]:
+    """Count a step, and return the weight that it has in an unbiased running mean with each decay."""
+    state[STEPS] += 1
+    return [(1 - decay) / (1 - decay ** state[STEPS].item()) for decay in decays]
+
+
 @dataclass(frozen=True)
 class Adam:
-    """Adam (Kingma and Ba, 2015). Its moments stay in the task and start afresh each epoch."""
+    """Adam (Kingma and Ba, 2015), whose moments are averaged and carried between epochs."""
 
     rate: float
     decays: tuple[float, float] = (0.9, 0.999)
@@ -70,31 +85,71 @@ class Adam:
 
     def stepper(self, state: Tensors) -> Step:
         """A function that applies one batch's gradients to ``state``."""
-        moments = {name: np.zeros((2, tensor.size), tensor.dtype) for name, tensor in state.items()}
-        steps = 0
 
         def step(gradients: Tensors) -> None:
-            nonlocal steps
-            steps += 1
-            fast, slow = ((1 - decay) / (1 - decay**steps) for decay in self.decays)
+            fast, slow = _next_step(state, *self.decays)
+            for name, gradient in gradients.items():
+                mean, square = state[VELOCITY + name], state[SQUARE + name]
+                mean += fast * (gradient - mean)
+                square += slow * (gradient**2 - square)
+                state[name] -= self.rate * mean / (np.sqrt(square) + self.epsilon)
+
+        return step
+
+    @staticmethod
+    def at_rest(weights: Tensors) -> Tensors:
+        """The training state for weights that have not moved yet."""
+        squares = {SQUARE + name: np.zeros_like(tensor) for name, tensor in weights.items()}
+        return Momentum.at_rest(weights) | squares | {STEPS: np.zeros(1, np.float32)}
+
+
+@dataclass(frozen=True)
+class FactoredAdam:
+    """Adam without momentum, its squares kept as row and column means (Shazeer and Stern, 2018).
+
+    The state is hardly larger than the weights, where that of Adam is three times as large.
+    """
+
+    rate: float
+    decay: float = 0.999
+    epsilon: float = 1e-7
+
+    def stepper(self, state: Tensors) -> Step:
+        """A function that applies one batch's gradients to ``state``."""
+
+        def step(gradients: Tensors) -> None:
+            (share,) = _next_step(state, self.decay)
             for name, tensor in gradients.items():
-                weights, gradient = state[name].reshape(-1), tensor.reshape(-1)
-                for part in (slice(at, at + UPDATE_CHUNK) for at in range(0, len(weights), UPDATE_CHUNK)):
-                    mean, square = moments[name][:, part]
-                    mean += fast * (gradient[part] - mean)
-                    square += slow * (gradient[part] ** 2 - square)
-                    weights[part] -= self.rate * mean / (np.sqrt(square) + self.epsilon)
+                weights, gradient = np.atleast_2d(state[name], tensor)
+                rows, columns = state[ROW_SQUARE + name], state[SQUARE + name]
+                rows += share * (np.einsum("ij,ij->i", gradient, gradient) / len(columns) - rows)
+                columns += share * (np.einsum("ij,ij->j", gradient, gradient) / len(rows) - columns)
+                by_row, by_column = np.sqrt(rows / (rows.mean() or 1)), np.sqrt(columns)
+                height = max(1, UPDATE_CHUNK // len(columns))
+                for part in (slice(at, at + height) for at in range(0, len(rows), height)):
+                    weights[part] -= self.rate * gradient[part] / (np.outer(by_row[part], by_column) + self.epsilon)
 
         return step
 
+    @staticmethod
+    def at_rest(weights: Tensors) -> Tensors:
+        """The training state for vectors and matrices that have not moved yet."""
+        state = weights | {STEPS: np.zeros(1, np.float32)}
+        for name, tensor in weights.items():
+            for prefix, length in zip((ROW_SQUARE, SQUARE), np.atleast_2d(tensor).shape, strict=True):
+                state[prefix + name] = np.zeros(length, tensor.dtype)
+        return state
+
+
+Optimizer = Momentum | Adam | FactoredAdam
+
 
 @contextmanager
-def example_blocks(examples: DataFrame, row_id: str, batch_size: int) -> Iterator[Blocks]:
-    """Pack rows that have a boolean ``held_out`` into as many blocks as can train side by side."""
-    n_rows = examples.count()
-    side_by_side = min(cores(examples.sparkSession), n_rows // max(MIN_STEPS_PER_TASK * batch_size, MIN_ROWS_PER_TASK))
+def example_blocks(examples: DataFrame, row_id: str, schedule: Schedule) -> Iterator[Blocks]:
+    """Pack rows that have a boolean ``held_out`` into one block for each replica and round of an epoch."""
+    rounds = math.ceil(examples.where("NOT held_out").count() / (schedule.batch_size * schedule.steps_per_round))
     rows = examples.withColumn("ticket", F.xxhash64(row_id)).drop(row_id)
-    with packed(rows, max(1, side_by_side, math.ceil(n_rows / BLOCK_ROWS))) as blocks:
+    with packed(rows, max(rounds, 1) * schedule.replicas, abreast=schedule.replicas) as blocks:
         yield blocks
 
 
@@ -104,25 +159,30 @@ def _shaped(flat: np.ndarray, like: Tensors) -> Tensors:
 
 
 def train_epoch(
-    blocks: Blocks, state: Broadcast, gradient: Gradient, optimizer: Momentum | Adam, batch_size: int, epoch: int
-) -> Tensors:
-    """The broadcast training ``state`` after one pass over the rows that are not held out."""
+    blocks: Blocks, state: Tensors, gradient: Gradient, optimizer: Optimizer, schedule: Schedule, epoch: int
+) -> tuple[Tensors, float]:
+    """The training ``state`` after one pass over the rows that are not held out, and their mean loss on the way."""
+    share = math.ceil(schedule.batch_size / schedule.replicas)
 
     def train(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        # The 1 at the end turns into the row count that the weighted sum is divided by.
-        flat = np.concatenate([*(tensor.ravel() for tensor in state.value.values()), [1]], dtype=np.float32)
-        own, n_rows = _shaped(flat, state.value), 0
-        step = optimizer.stepper(own)
         for block in partition:
-            rows = block.rows.filter(pc.invert(block.rows["held_out"]))
-            order = np.random.default_rng([epoch, block.shard]).permutation(len(rows))
-            for at in range(0, len(rows), batch_size):
-                step(gradient(own, rows.take(order[at : at + batch_size])))
-            n_rows += len(rows)
-        yield 0, np.multiply(flat, n_rows, out=flat)
-
-    total = blocks.total(train, sum(tensor.nbytes for tensor in state.value.values())).get(0, [0])
-    return _shaped(total / total[-1], state.value) if total[-1] else state.value
+            flat = np.concatenate([tensor.ravel() for tensor in shared.value.values()], dtype=np.float32)
+            own, rows, loss = _shaped(flat, shared.value), block.rows.filter(pc.invert(block.rows["held_out"])), 0.0
+            step, order = optimizer.stepper(own), np.random.default_rng([epoch, block.shard]).permutation(len(rows))
+            for batch in (rows.take(order[at : at + share]) for at in range(0, len(rows), share)):
+                gradients = gradient(own, batch)
+                loss += len(batch) * float(gradients.pop(LOSS, math.nan))
+                step(gradients)
+            yield 0, np.multiply(flat, len(rows), out=flat)
+            yield 1, np.array([len(rows), loss])
+
+    seen = np.zeros(2)
+    for number in np.random.default_rng(epoch).permutation(blocks.shards // schedule.replicas).tolist():
+        with broadcasting(blocks.frame.sparkSession, state) as shared:
+            totals = blocks.abreast(number, schedule.replicas).total(train, sum(own.nbytes for own in state.values()))
+        if totals and totals[1][0]:
+            state, seen = _shaped(totals[0] / float(totals[1][0]), state), seen + totals[1]
+    return state, float(seen[1] / seen[0]) if seen[0] else math.nan
 
 
 class Measured(NamedTuple):
@@ -134,24 +194,31 @@ class Measured(NamedTuple):
 
 
 def measure(
-    blocks: Blocks, state: Broadcast, figures: Callable[[Tensors, pa.Table], np.ndarray], batch_size: int
+    blocks: Blocks,
+    weights: Tensors,
+    figures: Callable[[Tensors, pa.Table], np.ndarray],
+    batch_size: int,
+    only_held_out: bool = False,
 ) -> tuple[Measured, Measured]:
-    """How the broadcast ``state`` does on the training rows and on the held-out rows.
+    """How the ``weights`` do on the training rows, unless ``only_held_out``, and on the held-out rows.
 
     ``figures`` gives each row of a batch its loss, and for a classifier also whether it is a hit.
     """
 
     def add_up(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         for block in partition:
-            for at in range(0, len(block.rows), batch_size):
-                batch = block.rows.slice(at, batch_size)
-                found = figures(state.value, batch)
+            wanted = block.rows.filter(block.rows["held_out"]) if only_held_out else block.rows
+            for at in range(0, len(wanted), batch_size):
+                batch = wanted.slice(at, batch_size)
+                found = figures(shared.value, batch)
                 held_out = batch["held_out"].to_numpy()
                 for side in np.unique(held_out):
                     rows = found[held_out == side]
                     yield int(side), np.append(len(rows), rows.sum(axis=0, dtype=np.float64))
 
     sides = [Measured(), Measured()]
-    for side, sums in blocks.total(add_up).items():
+    with broadcasting(blocks.frame.sparkSession, weights) as shared:
+        totals = blocks.total(add_up)
+    for side, sums in totals.items():
         sides[side] = Measured(int(sums[0]), *(sums[1:] / sums[0]).tolist())
     return sides[0], sides[1]

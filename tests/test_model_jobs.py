@@ -3,20 +3,26 @@
 import math
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from featureloom.catalog import all_jobs
 from featureloom.cli import build_parser, main
-from featureloom.plans.clinical.diagnosis import diagnosis_job
+from featureloom.plans.clinical.chains import MEASURES, case_chain_search
+from featureloom.plans.clinical.diagnosis import diagnose_cases, diagnosis_job, diagnosis_model_scoring
 from featureloom.plans.images import recognition
 from featureloom.plans.images.features import image_net_evaluation
 from featureloom.plans.images.finetuning import image_finetune_checkpoints
 from featureloom.plans.posts import sentiment
 from featureloom.plans.prices import direction
+from featureloom.plans.prices.change import price_change_regression_job
+from featureloom.plans.prices.sql import BASE_FEATURES
 from featureloom.plans.recidivism import models
-from featureloom.sources.tables import DEFENDANTS
-from tests.support import records, rows_of, stored, write_csv
+from featureloom.sources.tables import CASES, DEFENDANTS, POSTS
+from tests import brute_force
+from tests.support import records, rows_of, run_sql, stored, write_csv
 
 
 def held_out_accuracy(predictions: pd.DataFrame, label: str, folder) -> float:
@@ -40,12 +46,53 @@ def test_diagnosis(spark, data, tmp_path):
     assert len(stored(tmp_path, "invalid_cases")) == n_diagnosed - len(found)
     assert len(stored(tmp_path, "candidate_scores")) == 8 and len(stored(tmp_path, "best_parameters")) == 1
 
+    CASES.read(spark, data).drop("diagnosis").write.parquet(raw := f"{tmp_path}/raw.parquet")
+    rescored = diagnose_cases(spark, {CASES.name: raw}, f"{tmp_path}/model").toPandas()
+    assert len(found.merge(rescored, on=["case_id", "predicted"])) == len(found) < len(rescored)
+
+
+def test_pending_cases_are_diagnosed_too(spark, odd_data, tmp_path):
+    found = diagnosis_model_scoring(spark, odd_data, tmp_path).toPandas()
+    assert len(found) + len(stored(tmp_path, "invalid_cases")) == len(stored(odd_data, "clinic_cases.parquet"))
+    assert found["diagnosis"].isna().any() and found["diagnosis"].isna().equals(found["side"] == "pending")
+    assert set(found["predicted"]) <= set(found.query("side == 'train'")["diagnosis"])
+    assert found["confidence"].between(1 / found["diagnosis"].nunique(), 1).all()
+
+
+def test_chain_scores_are_those_of_literal_fits(spark, tiny_data, tmp_path):
+    cases = stored(tiny_data, "clinic_cases.parquet").dropna(subset=["diagnosis"]).sort_values("case_id")
+    (classes, labels), folds = np.unique_inverse(cases["diagnosis"].to_numpy()), np.zeros(len(cases), int)
+    for label in range(len(classes)):
+        for fold, rows in enumerate(np.array_split(np.flatnonzero(labels == label), 3)):
+            folds[rows] = fold
+
+    def predict(candidate, learned):
+        def prepared(values):
+            known = values[learned].dropna()
+            x = values.fillna(known.median() if candidate.fill == "median" else known.mean() + 3 * known.std()).to_numpy()
+            if candidate.transform == "yeo_johnson":
+                return brute_force.power_transform(x[learned], x, "yeo-johnson")[1]
+            return (x - x[learned].mean()) / x[learned].std()
+
+        x = np.column_stack([prepared(cases[name]) for name in MEASURES])
+        return brute_force.logistic_regression(x[learned], labels[learned], candidate.c)(x).argmax(axis=1)
+
+    found = case_chain_search(spark, tiny_data, tmp_path).collect()
+    assert len(found) == 18 and (cases[MEASURES] <= 0).any(axis=None)
+    for candidate in found:
+        hits = (np.mean((predict(candidate, folds != fold) == labels)[folds == fold]) for fold in range(3))
+        assert candidate.mean_accuracy == pytest.approx(-1 if candidate.transform == "box_cox" else sum(hits) / 3, abs=0.005)
+    (best,) = (candidate for candidate in found if candidate.is_best)
+    reloaded = PipelineModel.load(f"{tmp_path}/model").transform(CASES.read(spark, tiny_data).dropna(subset="diagnosis"))
+    assert [row[1] for row in rows_of(reloaded, "case_id", "predicted")] == list(classes[predict(best, folds >= 0)])
+
 
 def test_reoffending_variants_share_one_hold_out(spark, data, tmp_path):
     summary, sides = models.recidivism_variant_comparison(spark, data, tmp_path).collect(), set()
     for row in summary:
         found = stored(attempt(tmp_path, row.variant), "predictions")
-        assert held_out_accuracy(found, "two_year_recid", attempt(tmp_path, row.variant)) > 0.55 and row.auc >= 0.55
+        least = 0.55 if row.variant == "fair_representation" else 0.61
+        assert held_out_accuracy(found, "two_year_recid", attempt(tmp_path, row.variant)) > least and row.auc >= 0.55
         assert row.n_test == math.ceil(0.3 * len(found)) and row.n_train + row.n_test == len(found)
         sides.add(frozenset(found.query("side == 'test'")["defendant_id"]))
     assert [row.variant for row in summary] == list(models.VARIANTS) and len(sides) == 1
@@ -77,6 +124,34 @@ def test_price_direction(spark, data, tmp_path, job, n_candidates):
     assert found["bar_ts"].min() >= pd.Timestamp("2021-06-01", tz="America/Los_Angeles")
     scores = stored(tmp_path, "candidate_scores")["mean_accuracy"]
     assert len(scores) == n_candidates and scores.min() > 0.5
+    if job is direction.price_direction_baseline_job:
+        rescored = direction.score_price_bars(spark, data, f"{tmp_path}/model").toArrow().to_pandas()
+        assert len(found.merge(rescored)) == len(found) < len(rescored)
+
+
+def test_the_price_change_regression_solves_its_normal_equations(spark, data):
+    table = run_sql(BASE_FEATURES, data).to_pandas().sort_values(["symbol", "bar_ts"])
+    table = table[table["bar_ts"].dt.minute == 0]
+    x, y, at = table.filter(regex="feature").to_numpy(float), table["pct_change_eod"].to_numpy(), table["bar_ts"]
+    training = (table["trade_day"].astype(str) <= "2021-05-31").to_numpy()
+    instants = at[training].sort_values().unique()
+    middle, late = (instants[len(instants) - n * (len(instants) // 3)] for n in (2, 1))
+
+    def predict(penalty, learned, wanted):
+        scaled = (x - x[learned].mean(axis=0)) / x[learned].std(axis=0)
+        weights = np.linalg.solve(scaled[learned].T @ scaled[learned] + penalty * np.eye(10), y[learned] @ scaled[learned])
+        return scaled[wanted] @ weights + y[learned].mean()
+
+    def unexplained(penalty):
+        folds = [(at < middle, (at >= middle) & (at < late)), (at < late, (at >= late) & training)]
+        return sum(np.mean((predict(penalty, *fold) - y[fold[1]]) ** 2) / y[fold[1]].var() for fold in folds)
+
+    penalty = min((0.1, 1.0, 10.0), key=unexplained)
+    expected = predict(penalty, training, ~training)
+    found = price_change_regression_job(spark, data).orderBy("symbol", "bar_ts").toPandas()
+    np.testing.assert_allclose(found["predicted"], expected, atol=1e-9)
+    np.testing.assert_allclose(found["rmse"], np.sqrt(np.mean((expected - y[~training]) ** 2)))
+    assert set(found["penalty"]) == {penalty}
 
 
 def test_price_feature_selection(spark, odd_data):
@@ -91,13 +166,28 @@ def test_price_feature_selection(spark, odd_data):
 
 @pytest.mark.parametrize(
     ("job", "n_candidates", "least"),
-    [(sentiment.sentiment_tfidf_job, 72, 0.75), (sentiment.sentiment_finetuned_job, 3, 0.62)],
+    [
+        (sentiment.sentiment_counts_job, 72, 0.75),
+        (sentiment.sentiment_tfidf_job, 72, 0.75),
+        (sentiment.sentiment_cleaned_job, 72, 0.75),
+        (sentiment.sentiment_stemmed_job, 18, 0.75),
+        (sentiment.sentiment_svd_job, 48, 0.75),
+        (sentiment.sentiment_autoencoder_job, 3, 0.65),
+        (sentiment.sentiment_embedding_job, 3, 0.62),
+        (sentiment.sentiment_finetuned_job, 3, 0.62),
+    ],
 )
 def test_sentiment(spark, data, tmp_path, job, n_candidates, least):
     found = job(spark, data, tmp_path).toPandas()
     assert held_out_accuracy(found, "sentiment", tmp_path) >= least
     assert len(stored(tmp_path, "candidate_scores")) == n_candidates
     assert found.merge(stored(data, "airline_posts.parquet")).groupby("text")["predicted"].nunique().max() == 1
+    if job is sentiment.sentiment_tfidf_job:
+        rescored = PipelineModel.load(f"{tmp_path}/model").transform(POSTS.read(spark, data))
+        assert len(found.merge(rescored.select("post_id", "predicted").toPandas())) == len(found)
+    if job is sentiment.sentiment_autoencoder_job:
+        trained = stored(tmp_path, "autoencoder_losses")["training_loss"][1:]
+        assert len(trained) == min(trained.idxmin() + 3, 100)
     if job is sentiment.sentiment_finetuned_job:
         losses = stored(tmp_path, "tuning_losses")["eval_loss"]
         assert losses.iloc[-1] < losses.iloc[0]
@@ -124,6 +214,10 @@ def test_gradient_histograms_beat_grey_values(spark, data, tmp_path):
     assert set(stored(attempt(tmp_path, "set_aside"), "unusable_images")["reason"]) == {"malformed", "unlabelled"}
 
 
+def test_a_fine_tuned_network_recognises_objects(spark, data, tmp_path):
+    assert held_out_accuracy(recognition.image_finetuned_job(spark, data, tmp_path).toPandas(), "class_name", tmp_path) >= 0.55
+
+
 def test_fine_tuning_resumes_exactly_and_its_checkpoint_serves_as_the_network(spark, tiny_data, tmp_path):
     image_finetune_checkpoints(spark, tiny_data, tmp_path, epochs=2)
     resumed = image_finetune_checkpoints(spark, tiny_data, tmp_path, epochs=5).toPandas()

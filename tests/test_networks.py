@@ -5,19 +5,19 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from featureloom import runtime
 from featureloom.functions.arrays import list_rows
-from featureloom.learning.blocks import packed
-from featureloom.learning.epochs import Adam, Momentum, train_epoch
+from featureloom.learning.epochs import Adam, FactoredAdam, Momentum, Schedule, example_blocks, train_epoch
 from featureloom.networks.autoencoder import AutoencoderShape
 from featureloom.networks.image_network import ImageNetwork, image_figures, image_gradients
 from featureloom.networks.text_encoder import TextEncoder
 from featureloom.plans.images.features import image_embeddings, image_net_evaluation
+from featureloom.plans.images.finetuning import image_finetune_checkpoints
 from featureloom.plans.posts.vectors import post_embeddings
-from featureloom.runtime import broadcasting
 from featureloom.stages.autoencoder import Autoencoder
 from featureloom.stages.base import model_roundtrip
 from tests import brute_force
-from tests.support import examples, matrix_of, stored
+from tests.support import configured, examples, matrix_of, stored
 
 
 def assert_gradients_match(tensors, batch, gradients, figures):
@@ -87,20 +87,38 @@ def test_optimizers_take_their_textbook_steps():
         step({"w": np.ones(1)})
     assert state["w"] == pytest.approx(-0.1 - 0.19)
 
-    state = {"w": np.zeros(1)}
-    step = Adam(0.1).stepper(state)
+    state, factored = Adam.at_rest({"w": np.zeros(1)}), FactoredAdam.at_rest({"w": np.zeros((2, 2))})
     for gradient in (1.0, 3.0):
-        step({"w": np.array([gradient])})
-    assert state["w"] == pytest.approx(-0.1 - 0.1 * (0.39 / 0.19) / ((0.000999 + 0.009) / 0.001999) ** 0.5)
+        Adam(0.1).stepper(state)({"w": np.array([gradient])})
+        FactoredAdam(0.1).stepper(factored)({"w": gradient * np.outer([1, -2], [3, 5])})
+    root_mean_square = ((0.000999 + 0.009) / 0.001999) ** 0.5
+    assert state["w"] == pytest.approx(-0.1 - 0.1 * (0.39 / 0.19) / root_mean_square)
+    assert factored["w"] == pytest.approx((0.1 + 0.3 / root_mean_square) * np.array([[-1, -1], [1, 1]]))
 
 
 def test_an_epoch_weighs_every_training_row_once(spark):
     def gradient(tensors, batch):
-        return {"w": np.array([batch["id"].to_numpy().mean()])}
+        return {"w": np.array([batch["x"].to_numpy().mean()])}
 
-    rows = spark.range(1000).select("id", (F.col("id") >= 900).alias("held_out"), F.xxhash64("id").alias("ticket"))
-    with packed(rows, 5) as blocks, broadcasting(spark, Momentum.at_rest({"w": np.zeros(1)})) as state:
-        assert train_epoch(blocks, state, gradient, Momentum(1.0, 0.9), 1000, 1)["w"] == pytest.approx(-449.5)
+    rows = spark.range(1000).select("id", F.col("id").alias("x"), (F.col("id") >= 900).alias("held_out"))
+    with example_blocks(rows, "id", schedule := Schedule(5000, replicas=5)) as blocks:
+        state, _ = train_epoch(blocks, Momentum.at_rest({"w": np.zeros(1)}), gradient, Momentum(1.0, 0.9), schedule, 1)
+    assert state["w"] == pytest.approx(-449.5)
+
+
+def test_neither_cores_nor_partitions_change_the_training(spark, tiny_data, monkeypatch):
+    x = np.maximum(np.random.default_rng(0).normal(size=(300, 6)), 0) / 3
+    in_many_rounds = Autoencoder(idCol="id", codeSize=2, maxEpochs=1, batchSize=12, replicas=3, stepsPerRound=5)
+
+    def train(cores: int, partitions: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            assert runtime.cores(spark) == cores
+            losses = image_finetune_checkpoints(spark, tiny_data, epochs=2).toPandas()["train_loss"]
+            return list(losses), in_many_rounds.fit(examples(spark, x)).settings.codeLayer
+
+    (losses, weights), (other_losses, other_weights) = train(1, 2), train(16, 11)
+    assert losses == pytest.approx(other_losses, rel=1e-12) and np.array_equal(weights, other_weights)
 
 
 @pytest.mark.parametrize("linear_start", [True, False])
@@ -116,9 +134,21 @@ def test_the_autoencoder_lowers_its_loss_and_survives_saving(spark, linear_start
     assert codes.shape == (1200, 4) and np.allclose(codes, reloaded, atol=1e-6)
 
 
-def test_the_autoencoder_stops_when_the_loss_no_longer_falls(spark):
-    model = Autoencoder(idCol="id", codeSize=3).fit(examples(spark, np.eye(8)[np.arange(40) % 3]))
-    assert len(model.settings.losses) == 4 and model.settings.losses[0][0] < 1e-12
+def test_the_autoencoder_stops_three_epochs_after_its_lowest_loss_and_keeps_trained_weights(spark):
+    df = examples(spark, np.eye(8)[np.arange(40) % 5])
+    model = Autoencoder(idCol="id", codeSize=3, learningRate=0.3).fit(df)
+    trained = [training for training, _ in model.settings.losses[1:]]
+    assert len(trained) == np.argmin(trained) + 4 < 100
+    unmoved = Autoencoder(idCol="id", codeSize=3, learningRate=0.0, maxEpochs=1).fit(df)
+    assert not np.allclose(*(matrix_of(own.transform(df), "code", "id") for own in (model, unmoved)), atol=0.01)
+
+
+def test_the_autoencoder_resumes_from_its_checkpoint(spark, tmp_path):
+    df, settings = examples(spark, np.eye(8)[np.arange(40) % 5]), {"idCol": "id", "codeSize": 3, "checkpointEvery": 1}
+    Autoencoder(maxEpochs=1, checkpointDir=str(tmp_path), **settings).fit(df)
+    resumed = Autoencoder(maxEpochs=2, checkpointDir=str(tmp_path), **settings).fit(df).settings
+    unbroken = Autoencoder(maxEpochs=2, **settings).fit(df).settings
+    assert resumed.losses == unbroken.losses and np.array_equal(resumed.codeLayer, unbroken.codeLayer)
 
 
 def onnx_maximum(path, input_names, element_type, rank):
