@@ -20,7 +20,7 @@ from featureloom.plans.prices.features import base_features
 from featureloom.plans.prices.indicators import LAGS, QUANTITIES
 from featureloom.runtime import cached, freeze
 from featureloom.sources import files
-from featureloom.sources.daily_table import Batch, DailyTable, days_of
+from featureloom.sources.daily_table import Batch, DailyTable
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import PRICE_BARS, Data
 
@@ -39,8 +39,8 @@ FEATURE_COLUMNS = """symbol string, bar_ts timestamp, trade_day date, close_pric
 
 
 def trading_table(outputs: Outputs, name: str, columns: str) -> DailyTable:
-    """A stored table that changes by trading days."""
-    return DailyTable(outputs.spark, outputs.path(name), columns, BY_SYMBOL.day)
+    """A stored table that changes by trading day and bucket of symbols."""
+    return DailyTable(outputs.spark, outputs.path(name), columns, BY_SYMBOL.day, "symbol")
 
 
 def merge_bars(stored: DailyTable, delivered: DataFrame, batch: Batch) -> DataFrame:
@@ -50,9 +50,9 @@ def merge_bars(stored: DailyTable, delivered: DataFrame, batch: Batch) -> DataFr
     """
     with cached(BY_SYMBOL.with_day(delivered)) as arrived:
         touched = freeze(arrived.select("symbol", "trade_day").distinct())
-        days = days_of(touched, "trade_day")
-        merged = latest_versions(stored.read(days).unionByName(arrived), [*BAR_KEY, "trade_day"], "bar_id")
-        stored.replace_days(days, merged, batch)
+        cells = stored.cells_of(touched)
+        merged = latest_versions(stored.read_cells(cells).unionByName(arrived), [*BAR_KEY, "trade_day"], "bar_id")
+        stored.replace_cells(cells, merged, batch)
     return touched
 
 
@@ -66,15 +66,15 @@ def refresh_features(outputs: Outputs, delivered: DataFrame, batch: Batch) -> No
     totals = trading_table(outputs, "totals", TOTAL_COLUMNS)
     amounts = sums_and_counts(list(QUANTITIES.values()))
     touched = merge_bars(bars, delivered, batch)
-    days = days_of(touched, "trade_day")
+    cells = bars.cells_of(touched)
     sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
-    totals.replace_days(days, bars.read(days).groupBy("symbol", "trade_day").agg(*sums), batch)
+    totals.replace_cells(cells, bars.read_cells(cells).groupBy("symbol", "trade_day").agg(*sums), batch)
 
     changed = freeze(touched.groupBy("symbol").agg(F.min("trade_day").alias("first_day")))
     in_reach = F.col("trade_day") >= F.date_sub("first_day", LOOK_BACK.days)
-    recent_days = {day for day in bars.days() if days and day >= min(days) - LOOK_BACK}
-    recent = bars.read(recent_days).join(changed, "symbol").where(in_reach).select(*BAR_KEY, *QUANTITIES.values())
     history = totals.read().join(changed, "symbol")
+    nearby = bars.read_cells(bars.cells_of(history.where(in_reach)))
+    recent = nearby.join(changed, "symbol").where(in_reach).select(*BAR_KEY, *QUANTITIES.values())
     opening = history.where(~in_reach).groupBy("symbol").agg(*(F.sum(name).alias(name) for name in amounts))
     stale = freeze(history.where(F.col("trade_day") >= F.col("first_day")).select("symbol", "trade_day"))
     trading_table(outputs, "features", FEATURE_COLUMNS).replace_groups(stale, base_features(recent, opening), batch)

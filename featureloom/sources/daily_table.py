@@ -1,24 +1,27 @@
-"""A stored Parquet table that is kept current by replacing whole days."""
+"""A stored Parquet table that is kept current by replacing small parts of its days."""
 
 from __future__ import annotations
 
 import itertools
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureloom.operators.ordering import union_batches
 from featureloom.runtime import collect_bounded, local_table
 from featureloom.sources import files
 
-MAX_DAYS = 100_000
+# The series of each day fall into this many buckets. Stored tables depend on the number.
+BUCKETS = 64
+MAX_CELLS = 2_000_000
+CELL = "_cell"
 
 
 class Batch(NamedTuple):
@@ -28,17 +31,16 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-def days_of(df: DataFrame, day: str) -> set[date]:
-    """The distinct values of a date column."""
-    return {row[0] for row in collect_bounded(df.select(day).distinct(), MAX_DAYS, "days")}
+def _day_of(cell: int) -> date:
+    return date(1970, 1, 1) + timedelta(days=cell // BUCKETS)
 
 
 @dataclass(frozen=True)
 class DailyTable:
-    """Rows grouped by the date column ``day``.
+    """Rows grouped into *cells*: one value of the date column ``day`` and one hash bucket of the column ``key``.
 
-    A change writes the days that it touches to a new folder and then adds one small commit
-    file, which lists the folder of every day and the batches applied so far. A stop before that
+    A change writes the cells that it touches to a new folder and then adds one small commit
+    file, which lists the cells in every folder and the batches applied so far. A stop before that
     file leaves the table as it was, and a batch offered again after it is recognised. There is
     one writer at a time. Replaced data stays until its owner removes ``unused_folders``.
     """
@@ -47,10 +49,15 @@ class DailyTable:
     folder: str
     columns: str
     day: str
+    key: str
+
+    def cells_of(self, df: DataFrame) -> set[int]:
+        """The cells in which the rows of ``df`` lie, by their key and day."""
+        return {row[0] for row in collect_bounded(df.select(self._cell()).distinct(), MAX_CELLS, "cells")}
 
     def days(self) -> set[date]:
         """The days that have been written."""
-        return set(map(date.fromisoformat, self._last_commit()["days"]))
+        return {_day_of(cell) for cells in self._last_commit()["cells"].values() for cell in cells}
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table already reflects ``batch``."""
@@ -58,50 +65,58 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all days or only of ``days``."""
-        wanted = defaultdict(list)
-        for text, version in self._last_commit()["days"].items():
-            if days is None or date.fromisoformat(text) in days:
-                wanted[version].append(f"DATE '{text}'")
-        reader = self.spark.read.schema(self.columns)
-        parts = [
-            reader.parquet(f"{self.folder}/data/{version}").where(f"{self.day} IN ({', '.join(current)})")
-            for version, current in wanted.items()
-        ]
-        return union_batches(parts or [local_table(self.spark, [], self.columns)])
+        return self._read(lambda cell: days is None or _day_of(cell) in days)
+
+    def read_cells(self, cells: Collection[int]) -> DataFrame:
+        """The current rows of some cells."""
+        return self._read(cells.__contains__)
 
-    def replace_days(self, days: Collection[date], rows: DataFrame, batch: Batch) -> None:
-        """Make ``rows`` the whole content of ``days``, unless ``batch`` was applied before."""
+    def replace_cells(self, cells: set[int], rows: DataFrame, batch: Batch) -> None:
+        """Make ``rows`` the whole content of ``cells``, unless ``batch`` was applied before."""
         if self.has_applied(batch):
             return
         last = self._last_commit()
         number = last["number"] + 1
         version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        if days:
-            # Clustering by day lets readers skip the row groups of the days that they don't want.
-            clustered = rows.select(*StructType.fromDDL(self.columns).names).hint("rebalance", self.day)
-            clustered.sortWithinPartitions(self.day).write.parquet(f"{self.folder}/data/{version}")
+        if cells:
+            # Clustering by cell lets readers skip the row groups of the cells that they don't want.
+            clustered = rows.select(*StructType.fromDDL(self.columns).names, self._cell()).hint("rebalance", CELL)
+            clustered.sortWithinPartitions(CELL).write.parquet(f"{self.folder}/data/{version}")
+        held = {earlier: set(own) - cells for earlier, own in last["cells"].items()} | {version: cells}
         commit = {
             "number": number,
-            "days": last["days"] | {day.isoformat(): version for day in sorted(days)},
+            "cells": {name: sorted(own) for name, own in held.items() if own},
             "applied": last["applied"] | {batch.source: batch.number},
         }
         files.write_json(self.spark, self._commit_file(number), commit)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, batch: Batch) -> None:
-        """Take the rows of ``groups``, such as pairs of a series and a day, from ``rows``.
+        """Take the rows of ``groups``, which are pairs of a key and a day, from ``rows``.
 
-        The other stored rows of the same days stay as they are.
+        The other stored rows of the same cells stay as they are.
         """
-        days = days_of(groups, self.day)
-        kept = self.read(days).join(groups, groups.columns, "left_anti")
-        self.replace_days(days, kept.unionByName(rows.join(groups, groups.columns, "left_semi")), batch)
+        cells = self.cells_of(groups)
+        kept = self.read_cells(cells).join(groups, groups.columns, "left_anti")
+        self.replace_cells(cells, kept.unionByName(rows.join(groups, groups.columns, "left_semi")), batch)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no day points to any more. Ask while no change is under way."""
-        in_use = set(self._last_commit()["days"].values())
+        """Data folders that hold no current cell any more. Ask while no change is under way."""
+        in_use = self._last_commit()["cells"]
         versions = files.list_names(self.spark, f"{self.folder}/data")
         return [f"{self.folder}/data/{version}" for version in versions if version not in in_use]
 
+    def _cell(self) -> Column:
+        return (F.unix_date(self.day).cast("bigint") * BUCKETS + F.pmod(F.xxhash64(self.key), F.lit(BUCKETS))).alias(CELL)
+
+    def _read(self, is_wanted: Callable[[int], bool]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.columns}, {CELL} bigint")
+        parts = [
+            reader.parquet(f"{self.folder}/data/{version}").where(f"{CELL} IN ({wanted})").drop(CELL)
+            for version, cells in self._last_commit()["cells"].items()
+            if (wanted := ", ".join(f"{cell}L" for cell in cells if is_wanted(cell)))
+        ]
+        return union_batches(parts or [local_table(self.spark, [], self.columns)])
+
     def _commit_file(self, number: int) -> str:
         return f"{self.folder}/commits/{number:010d}.json"
 
@@ -114,5 +129,5 @@ class DailyTable:
         beyond = next(filter(is_absent, (1 << power for power in itertools.count())))
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
         if not last:
-            return {"number": 0, "days": {}, "applied": {}}
+            return {"number": 0, "cells": {}, "applied": {}}
         return files.read_json(self.spark, self._commit_file(last))

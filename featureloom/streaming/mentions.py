@@ -11,7 +11,7 @@ from featureloom.catalog import job
 from featureloom.operators.timeline import Timeline
 from featureloom.plans.prices.mentions import minute_counts, unreadable_mentions
 from featureloom.runtime import cached
-from featureloom.sources.daily_table import Batch, DailyTable, days_of
+from featureloom.sources.daily_table import Batch, DailyTable
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import MENTIONS, Data
 from featureloom.streaming.running import append_to, for_each_batch, run_streams
@@ -30,14 +30,14 @@ def keep_mention_counts(
 ) -> DataFrame:
     """Keep each symbol's mentions per minute current, and quarantine unreadable rows."""
     outputs = Outputs.of(spark, output)
-    stored = DailyTable(spark, outputs.path("counts"), COUNT_COLUMNS, BY_MINUTE.day)
+    stored = DailyTable(spark, outputs.path("counts"), COUNT_COLUMNS, BY_MINUTE.day, "symbol")
 
     def add_counts(arrived: DataFrame, batch: Batch) -> None:
         with cached(BY_MINUTE.with_day(minute_counts(arrived, BY_MINUTE))) as new:
-            days = days_of(new, BY_MINUTE.day)
+            cells = stored.cells_of(new)
             sums = (F.sum(name).alias(name) for name in ("n_mentions", "n_verified"))
-            merged = stored.read(days).unionByName(new).groupBy("symbol", "minute_ts", BY_MINUTE.day).agg(*sums)
-            stored.replace_days(days, merged, batch)
+            minutes = stored.read_cells(cells).unionByName(new).groupBy("symbol", "minute_ts", BY_MINUTE.day)
+            stored.replace_cells(cells, minutes.agg(*sums), batch)
 
     mentions = MENTIONS.read_stream(spark, data, files_per_batch)
     sinks = {

@@ -13,7 +13,7 @@ from featureloom.plans.prices.bars import BY_SYMBOL, ZONE, keyed_rows
 from featureloom.plans.prices.deliveries import BAR_COLUMNS, merge_bars, trading_table
 from featureloom.plans.prices.indicators import ROLLING_SPAN, daily_levels, daily_momentum, trailing_hour
 from featureloom.runtime import freeze
-from featureloom.sources.daily_table import Batch, days_of
+from featureloom.sources.daily_table import Batch
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import PRICE_BARS, Data
 from featureloom.streaming.running import for_each_batch, run_streams
@@ -44,7 +44,7 @@ def keep_rolling_stats(
         reached = F.array(local_date("bar_ts", ZONE), local_date(shifted("bar_ts", ROLLING_SPAN), ZONE))
         stale = freeze(arrived.select("symbol", F.explode(reached).alias("trade_day")).distinct())
         needed = stale.unionByName(stale.withColumn("trade_day", F.date_sub("trade_day", 1)))
-        nearby = bars.read(days_of(needed, "trade_day")).join(needed, SYMBOL_DAY, "left_semi")
+        nearby = bars.read_cells(bars.cells_of(needed)).join(needed, SYMBOL_DAY, "left_semi")
         stats.replace_groups(stale, BY_SYMBOL.with_day(trailing_hour(nearby, BY_SYMBOL.sized_for(nearby))), batch)
 
     feed = keyed_rows(PRICE_BARS.read_stream(spark, data, files_per_batch))
@@ -71,7 +71,7 @@ def keep_daily_features(
     def revise(arrived: DataFrame, batch: Batch) -> None:
         touched = merge_bars(bars, arrived, batch)
         changed = touched.groupBy("symbol").agg(F.min("trade_day").alias("first_day"))
-        fresh = daily_levels(bars.read(days_of(touched, "trade_day")).join(touched, SYMBOL_DAY, "left_semi"))
+        fresh = daily_levels(bars.read_cells(bars.cells_of(touched)).join(touched, SYMBOL_DAY, "left_semi"))
         others = daily.read().join(touched, SYMBOL_DAY, "left_anti").join(changed, "symbol")
         later = others.where(F.col("trade_day") > F.col("first_day")).select(*SYMBOL_DAY)
         levels = fresh.unionByName(others.select(*fresh.columns))

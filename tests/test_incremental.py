@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from featureloom.plans.posts.scoring import save_sentiment_model, score_posts
 from featureloom.plans.prices import sql
 from featureloom.plans.prices.deliveries import (
+    BAR_COLUMNS,
     FEATURE_COLUMNS,
     refresh_price_features,
     trading_table,
@@ -57,6 +58,20 @@ def test_csv_deliveries_merge_in_any_order_and_only_once(spark, odd_data, tmp_pa
     assert len(files.list_names(spark, f"{tmp_path}/out/bars/commits")) == 3
 
 
+def test_one_late_bar_rewrites_only_its_own_bucket_of_its_day(spark, odd_data, tmp_path):
+    bar, output = records(odd_data, PRICE_BARS)[0], tmp_path / "out"
+    deliver(tmp_path, PRICE_BARS, "1", [bar | {"bar_id": number, "symbol": f"S{number}"} for number in range(1000)])
+    upsert_price_deliveries(spark, str(tmp_path), output)
+    table = trading_table(Outputs.of(spark, output), "bars", BAR_COLUMNS)
+    before = set(table.read().inputFiles())
+
+    deliver(tmp_path, PRICE_BARS, "2", [bar | {"bar_id": 1000, "symbol": "S7", "close_price": 1.25}])
+    bars = upsert_price_deliveries(spark, str(tmp_path), output)
+    after = set(bars.inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() < 40
+    assert bars.count() == 1000 and bars.where("symbol = 'S7'").first().close_price == 1.25
+
+
 def test_refreshed_features_equal_a_rebuild_and_leave_earlier_days_alone(spark, odd_data, tmp_path):
     feed, output = sorted(records(odd_data, PRICE_BARS), key=lambda row: row["bar_id"]), tmp_path / "out"
     turn = feed[0]["bar_ts"] + timedelta(days=12)
