@@ -16,15 +16,6 @@ from featureloom.functions.arrays import contiguous
 SLICE_BYTES = 4 << 20
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit values mixed one to one, by the SplitMix64 finaliser."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    return values ^ (values >> np.uint64(31))
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of the given lengths start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -1,4 +1,8 @@
-"""A classifier that gives each text a probability for every domain, learned from a labelled table."""
+"""A classifier that gives each text a probability for every domain, learned from a labelled table.
+
+A text is described by its *traits*: the words that it has, how common each word shape is in it, its
+length and its variety. A logistic regression weighs the traits that say most about the labels.
+"""
 
 from __future__ import annotations
 
@@ -6,64 +10,78 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.arrays import list_rows, sparse_vectors
+from featureloom.functions.arrays import flat_values, list_rows, sparse_vectors
 from featureloom.functions.values import ColumnOrName, as_column, named
-from featureloom.llm.batches import Words, count_per_row, slices, unpack_rows
-from featureloom.runtime import cached, collect_bounded, materialize
-
-MAX_DOMAINS = 256
+from featureloom.llm.batches import Words, count_per_row, offsets_of, owners_of, slices, unpack_rows
+from featureloom.operators.item_sets import select_mutual_info
+from featureloom.runtime import materialize
+from featureloom.stages.classifiers import LogisticClassifier
 
-WORD_BUCKETS = 1 << 15
 # A word's shape is whether it starts with a capital, and its last byte, where all letters of one case are alike.
 SHAPES = 2 * 256
-# A text's length is given by the binary digits of its word count, and its variety in tenths of distinct words.
-LENGTH_STEPS, VARIETY_STEPS = 32, 11
-WIDTH = WORD_BUCKETS + SHAPES + LENGTH_STEPS + VARIETY_STEPS
-
 BYTE_SHAPE = np.arange(256)
 BYTE_SHAPE[ord("a") : ord("z") + 1] = BYTE_SHAPE[0x80:] = ord("a")
 BYTE_SHAPE[ord("A") : ord("Z") + 1] = ord("A")
+# A shape gives one trait for each of these shares of a text's words that it reaches.
+SHAPE_SHARES = np.array([0.02, 0.1, 0.3])
 
+# Traits are numbered: hashed words, then shapes, the binary digits of the word count, and tenths of distinct words.
+WORD_BUCKETS = 1 << 20
+FIRST_LENGTH = WORD_BUCKETS + SHAPES * len(SHAPE_SHARES)
+FIRST_VARIETY = FIRST_LENGTH + 32
+TRAITS = FIRST_VARIETY + 11
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, feature, value)`` of the texts' features, in that order, and each text's number of words.
 
-    Hashed words and word shapes count by the root of their share of the text.
-    """
-    words, data = Words.of(texts), unpack_rows(texts, np.uint8)[0]
+def traits_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a text's position and one of its traits, and each text's number of words."""
+    words, data, every = Words.of(texts), unpack_rows(texts, np.uint8)[0], np.arange(len(texts))
     buckets = (words.distinct_hashes() % WORD_BUCKETS).astype(np.int32)[words.codes]
-    shapes = WORD_BUCKETS + 256 * (BYTE_SHAPE[data[words.starts]] == ord("A")) + BYTE_SHAPE[data[words.ends - 1]]
-    rows, features, counts = count_per_row(np.column_stack([buckets, shapes]).ravel(), 2 * words.per_text, WIDTH)
-    values = np.sqrt(counts / words.per_text[rows])
+    word_rows, buckets, _ = count_per_row(buckets, words.per_text, WORD_BUCKETS)
+
+    shapes = 256 * (BYTE_SHAPE[data[words.starts]] == ord("A")) + BYTE_SHAPE[data[words.ends - 1]]
+    shape_rows, shapes, counts = count_per_row(shapes, words.per_text, SHAPES)
+    common, level = np.nonzero((counts / words.per_text[shape_rows])[:, None] >= SHAPE_SHARES)
+
+    length = FIRST_LENGTH + np.frexp(words.per_text)[1]
+    variety = FIRST_VARIETY + 10 * np.bincount(word_rows, minlength=len(texts)) // np.maximum(words.per_text, 1)
+    traits = np.concatenate([buckets, WORD_BUCKETS + SHAPES * level + shapes[common], length, variety])
+    return np.concatenate([word_rows, shape_rows[common], every, every]), traits, words.per_text
 
-    distinct = np.bincount(rows[features < WORD_BUCKETS], minlength=len(texts))
-    length = WORD_BUCKETS + SHAPES + np.frexp(words.per_text)[1]
-    variety = WORD_BUCKETS + SHAPES + LENGTH_STEPS + 10 * distinct // np.maximum(words.per_text, 1)
-    twice = np.repeat(np.arange(len(texts)), 2)
-    ends = np.searchsorted(rows, twice, "right")
-    features = np.insert(features, ends, np.column_stack([length, variety]).ravel())
-    return np.insert(rows, ends, twice), features, np.insert(values, ends, 1.0), words.per_text
 
+def _among(chosen: np.ndarray, rows: np.ndarray, traits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose trait is one of the sorted ``chosen``, with the trait as its position there."""
+    is_chosen = np.isin(traits, chosen)
+    return rows[is_chosen], np.searchsorted(chosen, traits[is_chosen])
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    """The ``text`` and ``domain`` for at most ``max_examples`` distinct labels, chosen by their hashes."""
-    known = labels.select("doc_id", "domain").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "domain").limit(max_examples)
-    return docs.join(F.broadcast(materialize(chosen)), "doc_id").select("text", "domain")
+
+def _labelled_traits(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
+    """The ``domain`` and sorted ``traits`` of the documents of at most ``max_examples`` labels, chosen by hash."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        rows, traits = np.divmod(np.sort(np.ravel_multi_index(traits_of(texts)[:2], (len(texts), TRAITS))), TRAITS)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows)).astype(np.int32), traits.astype(np.int32))
+
+    @F.arrow_udf("array<int>")
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([listed(part) for part in slices(texts)])
+
+    known = labels.select("doc_id", "domain").dropna().distinct().join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = materialize(known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "domain").limit(max_examples))
+    sample = docs.join(F.broadcast(chosen), "doc_id")
+    return materialize(sample.select("doc_id", "domain", describe("text").alias("traits")))
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """A multinomial logistic regression: the sorted domains, and its broadcast weights and intercepts."""
+    """The sorted domains, the traits that count, and per domain a weight for each trait and then an intercept."""
 
     domains: list[str]
-    parameters: Broadcast
+    traits: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def fit(
@@ -72,46 +90,43 @@ class DomainClassifier:
         labels: DataFrame,
         *,
         max_examples: int = 20_000,
-        penalty: float = 0.1,
-        max_iterations: int = 50,
+        max_traits: int = 1024,
+        c: float = 1.0,
         seed: int = 0,
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> DomainClassifier:
         """Learn from ``labels``, a table of ``doc_id`` and ``domain``, on a sample of at most ``max_examples`` of them.
 
-        ``penalty`` weighs half the squared weights against the summed loss. Labels with a null or
-        without a document are ignored, and repeated ones count once. Without any there are no domains.
+        Labels with a null or without a document are ignored, and repeated ones count once. Without
+        any there are no domains.
         """
         docs = docs.select(named(id_col).alias("doc_id"), named(text_col).alias("text"))
+        examples = _labelled_traits(docs, labels, max_examples, seed)
+        telling = select_mutual_info(examples, "traits", "domain", max_traits).collect()
+        chosen = np.array(sorted(row["item"] for row in telling), np.int64)
+        if not telling:
+            return cls([], chosen, np.empty((0, 1)))
 
         @F.arrow_udf(VectorUDT())
-        def features_of(texts: pa.Array) -> pa.Array:
-            parts = (text_features(part) for part in slices(texts))
-            return pa.concat_arrays([sparse_vectors(np.bincount(rows), *entries, WIDTH) for rows, *entries, _ in parts])
-
-        sample = _labelled_sample(docs, labels, max_examples, seed)
-        with cached(sample.select("domain", features_of("text").alias("features")).hint("rebalance")) as examples:
-            found = collect_bounded(examples.groupBy("domain").count(), MAX_DOMAINS, "domains")
-            domains = sorted(domain for domain, _ in found)
-            weights, intercepts = np.zeros((len(domains), WIDTH)), np.zeros(len(domains))
-            if len(domains) > 1:
-                strength = penalty / sum(n for _, n in found)
-                learner = LogisticRegression(
-                    family="multinomial", regParam=strength, standardization=False, maxIter=max_iterations
-                )
-                model = learner.fit(examples.withColumn("label", F.array_position(F.lit(domains), F.col("domain")) - 1))
-                weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-        return cls(domains, docs.sparkSession.sparkContext.broadcast((weights, intercepts)))
+        def indicators(lists: pa.Array) -> pa.Array:
+            traits, lengths = flat_values(lists)
+            rows, columns = _among(chosen, owners_of(lengths), traits)
+            return sparse_vectors(np.bincount(rows, minlength=len(lists)), columns, np.ones(len(rows)), len(chosen))
+
+        regression = LogisticClassifier(labelCol="domain", idCols=["doc_id"], c=c, tol=1e-3)
+        model = regression.fit(examples.withColumn("features", indicators("traits"))).settings
+        return cls(model.classes, chosen, model.weights)
 
     def membership(self, text: ColumnOrName) -> Column:
         """A struct of the text's ``n_tokens``, counted as words, and its ``posterior`` over the domains."""
 
         def classify(texts: pa.Array) -> pa.Array:
-            rows, features, values, n_words = text_features(texts)
+            *pairs, n_words = traits_of(texts)
+            rows, columns = _among(self.traits, *pairs)
             logits = np.zeros((len(texts), len(self.domains)))
-            for domain, (weights, intercept) in enumerate(zip(*self.parameters.value)):
-                logits[:, domain] = intercept + np.bincount(rows, weights[features] * values)
+            for domain, weights in enumerate(self.weights):
+                logits[:, domain] = weights[-1] + np.bincount(rows, weights[columns], len(texts))
             odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
             posterior = list_rows(odds / odds.sum(axis=1, keepdims=True))
             return pa.StructArray.from_arrays([n_words, posterior], ["n_tokens", "posterior"])

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import flat_values, list_rows
+from featureloom.functions.draws import scramble
 from featureloom.functions.values import named
-from featureloom.llm.batches import key_runs, scramble
+from featureloom.llm.batches import key_runs
 from featureloom.llm.components import LINK_SUMMARY, link_classes, node_of, summarize_links
 from featureloom.llm.shards import shard_of
 from featureloom.llm.vectors import by_length, has_direction, row_norms, vector_matrix

@@ -24,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureloom.functions.draws import scramble
 from featureloom.functions.values import named
-from featureloom.llm.batches import Words, key_runs, offsets_of, owners_of, pack_rows, ranges, scramble, unpack_rows
+from featureloom.llm.batches import Words, key_runs, offsets_of, owners_of, pack_rows, ranges, unpack_rows
 from featureloom.llm.components import LINK_SUMMARY, link_classes, node_of, summarize_links
 from featureloom.llm.shards import by_shard, scratch_tables, shard_of, shards_for
 from featureloom.runtime import cores, materialize

@@ -11,7 +11,8 @@ from itertools import count
 
 import numpy as np
 
-from featureloom.llm.batches import offsets_of, scramble
+from featureloom.functions.draws import scramble
+from featureloom.llm.batches import offsets_of
 
 
 def groups_of(keys: np.ndarray, n: int) -> np.ndarray:

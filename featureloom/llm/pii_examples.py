@@ -19,7 +19,8 @@ ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 
-PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ### ### ####", "0# ## ## ## ##")
+LOCAL_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##")
+PHONES = (*LOCAL_PHONES, "+# (###) ###-####", "+## ### ### ####")
 PLAIN_NUMBERS = ("##########", "#########", "########", "### ### ###", "0### #######", "#### ### ####")
 CARDS = ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####")
 SOCIAL_SECURITY_NUMBERS = ("###-##-####", "### ## ####")
@@ -45,7 +46,7 @@ RECIPES = (
     (True, SECRET_LEADS, DIGESTS + KEYS, ("", '"')),
     (True, ("", "mail ", "contact: "), EMAILS, ("", ",")),
     (True, ("", "client ", "IP: "), IPV6, ("", ",")),
-    (False, RECORD_LEADS, PHONES + PLAIN_NUMBERS, ("", ".")),
+    (False, RECORD_LEADS, LOCAL_PHONES + PLAIN_NUMBERS, ("", ".")),
     (False, RECORD_LEADS, CARDS + SOCIAL_SECURITY_NUMBERS + IBANS + KEYS, ("", ".")),
     (False, ("", "about "), PLAIN_NUMBERS, ("", ".", " people")),
     (False, ("", "about "), CARDS + PLAIN_NUMBERS, (" bytes", " ns", " USD", " views")),
