@@ -92,7 +92,7 @@ GENERATORS = (
         r"(?<![0-9A-Za-z+.])(?:\+[0-9]{1,3}[ .-]?)?(?:\(?[0-9]{2,5}\)?[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
         r"|[0-9]{2}(?:[ .][0-9]{2}){4})(?![0-9A-Za-z]|\.[0-9])",
     ),
-    Generator("national_id", "digit", r"(?<![0-9A-Za-z-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9A-Za-z])"),
+    Generator("ssn", "digit", r"(?<![0-9A-Za-z-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9A-Za-z])"),
     Generator("iban", "digit", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?(?![0-9A-Za-z])"),
     Generator("secret", "digit", r"(?<![0-9A-Za-z_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[0-9A-Za-z_-]{20,}+"),
 )

@@ -36,7 +36,8 @@ FROM sizes
 NEAREST_EMBEDDINGS = """
 WITH usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
         list_dot_product(q.v, c.v) / (sqrt(list_dot_product(q.v, q.v)) * sqrt(list_dot_product(c.v, c.v))) AS score
