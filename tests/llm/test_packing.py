@@ -8,10 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from featureloom.llm.packing import Bm25, ShardIndex, fill_windows, pack_by_retrieval
+from featureloom.llm.packing import Bm25, ShardIndex, fill_windows, pack_by_retrieval, padded_sequences
 from featureloom.llm.queries import PACKING_TOKENIZER, packed_pieces
-from tests.llm.support import documents, whole_ids
-from tests.support import stored
+from tests.llm.support import documents, table, whole_ids
+from tests.support import rows_of, stored
 
 
 def assert_gapless(pieces, window):
@@ -76,6 +76,16 @@ def test_every_id_of_odd_rows_is_in_one_piece_and_copies_spread_over_shards(spar
     assert pack_by_retrieval(documents(spark, []), word_encoder).count() == 0
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    pieces = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [1, 2, 3, 4])]
+    rows = [(number, offset, len(ids), np.array(ids, "<u4").tobytes()) for number, offset, ids in pieces]
+    found = padded_sequences(table(spark, rows, "sequence_id long, offset long, length long, ids binary"), 6, 300)
+    assert [(*row[:3], np.frombuffer(row[3], "<u4").tolist()) for row in rows_of(found)] == [
+        (0, [0, 2], 3, [5, 6, 7, 300, 300, 300]),
+        (1, [0], 4, [1, 2, 3, 4]),
+    ]
+
+
 def test_the_job_covers_every_document(spark, tiny_data):
     pieces = packed_pieces(spark, tiny_data).toPandas()
     assert_gapless(pieces, 2048)
