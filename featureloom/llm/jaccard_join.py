@@ -29,7 +29,7 @@ from featureloom.functions.values import named
 from featureloom.llm.batches import Words, key_runs, offsets_of, owners_of, pack_rows, ranges, unpack_rows
 from featureloom.llm.components import LINK_SUMMARY, link_classes, node_of, summarize_links
 from featureloom.llm.shards import by_shard, scratch_tables, shard_of, shards_for
-from featureloom.runtime import cores, materialize
+from featureloom.runtime import cores, freeze, materialize
 
 # A token is a shingle's place in the global order: its frequency class in the top bits, then its hash.
 CLASS_BITS = 5
@@ -291,9 +291,14 @@ def jaccard_classes(
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that name their class in ``classes``; of rows equal in id and text, the least one."""
-    keepers = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = keepers.select(F.struct("doc_id", "node").alias("key")).distinct()
+    """The rows of ``docs`` that name their class in ``classes``; of rows equal in id and text, the least one.
+
+    The texts are shuffled only if the list of rows that go proves too large to broadcast.
+    """
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    verdicts = classes.groupBy(F.struct("doc_id", "node").alias("key"), stays.alias("stays")).count()
+    exceptions = materialize(verdicts.where("NOT stays OR count > 1"))
     key = F.struct(named(id_col).alias("doc_id"), node_of(F.coalesce(named(text_col), F.lit(""))).alias("node"))
     keyed = docs.select(key.alias("key"), F.struct(*map(named, docs.columns)).alias("row"))
-    return keyed.groupBy("key").agg(F.min("row").alias("row")).join(keepers, "key", "left_semi").select("row.*")
+    repeated = keyed.join(freeze(exceptions.where("stays")), "key", "left_semi").groupBy("key").agg(F.min("row"))
+    return keyed.join(freeze(exceptions), "key", "left_anti").union(repeated).select("row.*")
