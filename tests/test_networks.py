@@ -135,7 +135,7 @@ def test_the_autoencoder_lowers_its_loss_and_survives_saving(spark, linear_start
 
 
 def test_the_autoencoder_stops_three_epochs_after_its_lowest_loss_and_keeps_trained_weights(spark):
-    df = examples(spark, np.eye(8)[np.arange(40) % 5])
+    df = examples(spark, np.random.default_rng(0).random((40, 8)) / 3)
     model = Autoencoder(idCol="id", codeSize=3, learningRate=0.3).fit(df)
     trained = [training for training, _ in model.settings.losses[1:]]
     assert len(trained) == np.argmin(trained) + 4 < 100
