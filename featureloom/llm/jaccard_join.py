@@ -9,6 +9,10 @@
    suffix filters to their nodes and verifies what is left. Each pair of nodes is in one pair of
    blocks, so it is verified at most once, and no pair ever becomes a row.
 
+Counting all links in a crowd of near copies takes the square of its size. If only the classes are
+wanted, every block of a crowd first visits the crowd's one heaviest block. The nodes that this connects
+are never compared with each other again, so the crowd costs about as much as it has members.
+
 Shingles are compared by 59-bit hashes.
 """
 
@@ -27,8 +31,9 @@ from pyspark.sql import functions as F
 from featureloom.functions.draws import scramble
 from featureloom.functions.values import named
 from featureloom.llm.batches import Words, key_runs, offsets_of, owners_of, pack_rows, ranges, unpack_rows
-from featureloom.llm.components import LINK_SUMMARY, link_classes, node_of, summarize_links
+from featureloom.llm.components import LINK_SUMMARY, connected_components, link_classes, node_of, summarize_links
 from featureloom.llm.shards import by_shard, scratch_tables, shard_of, shards_for
+from featureloom.operators.ordering import union_batches
 from featureloom.runtime import cores, freeze, materialize
 
 # A token is a shingle's place in the global order: its frequency class in the top bits, then its hash.
@@ -138,22 +143,43 @@ def _ordered_sets(texts: DataFrame, n: int, threshold: Fraction, chunks: int) ->
     return sets.withColumn("anchor", F.array_min("prefix"))
 
 
-def _blocks(candidates: DataFrame, block_load: int) -> DataFrame:
-    """Each node's ``block``. Near copies tend to share their anchor, and a crowded anchor is split."""
-    weighed = candidates.select("node", "anchor", (F.col("n_shingles") + NODE_LOAD).alias("load"))
-    anchors = materialize(weighed.groupBy("anchor").agg(F.sum("load").alias("total")))
-    parts = F.ceil(F.col("total") / block_load)
-    block = F.struct(F.ceil(F.col("total") / parts).alias("load"), "anchor", shard_of(parts, "node").alias("part"))
-    return weighed.join(anchors, "anchor").select("node", block.alias("block"))
+def _in_blocks(nodes: DataFrame, block_load: int) -> DataFrame:
+    """Add each node's ``block``: a part of the ``group`` with its anchor, which near copies tend to share."""
+    load = F.sum(F.col("n_shingles") + NODE_LOAD)
+    groups = materialize(nodes.groupBy("anchor").agg(F.struct(load.alias("load"), "anchor").alias("group")))
+    part = shard_of(F.ceil(F.col("group.load") / block_load), "node").alias("part")
+    return materialize(nodes.join(groups, "anchor").withColumn("block", F.struct("group", part)).drop("group"))
+
+
+def _postings(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """For each prefix ``token`` and ``group``, the ``parts`` in which it occurs."""
+    held = sets.select("node", "prefix").join(placed, "node").select(F.explode("prefix").alias("token"), "block.*")
+    return materialize(held.groupBy("token", "group").agg(F.collect_set("part").alias("parts")))
+
+
+def _all_visits(postings: DataFrame) -> DataFrame:
+    """Each ``block`` with itself and every heavier ``host`` that shares a prefix token, except within a connected group."""
+    met = postings.join(postings.toDF("token", "host_group", "host_parts"), "token")
+    met = met.where("`group` < host_group OR `group` = host_group AND `group`.anchor >= 0")
+    met = met.withColumn("part", F.explode("parts")).withColumn("host_part", F.explode("host_parts"))
+    host = F.struct(F.col("host_group").alias("group"), F.col("host_part").alias("part"))
+    return met.select(F.struct("group", "part").alias("block"), host.alias("host")).where("block <= host").distinct()
+
+
+def _crowd_visits(postings: DataFrame, block_load: int) -> DataFrame:
+    """Each ``block`` with the heaviest ``host`` that shares a prefix token, if that one's group fills several blocks."""
+    last = F.struct("group", F.array_max("parts").alias("part"))
+    hubs = postings.where(F.col("group.load") > block_load).groupBy("token").agg(F.max(last).alias("host"))
+    met = postings.join(materialize(hubs), "token").withColumn("part", F.explode("parts"))
+    return materialize(met.groupBy(F.struct("group", "part").alias("block")).agg(F.max("host").alias("host")))
 
 
-def _tiles(postings: DataFrame, block_load: int) -> DataFrame:
-    """Where each ``block`` goes: to a ``lane`` of its own and of every heavier ``host`` with a common prefix shingle."""
-    pairs = postings.join(postings.toDF("token", "host"), "token").where("block <= host").select("block", "host")
-    load = F.when(F.col("block") != F.col("host"), F.col("block.load")).otherwise(0)
-    load_before = F.sum(load).over(Window.partitionBy("host").orderBy(F.desc("block"))) - load
-    visits = pairs.distinct().withColumn("lane", F.floor(load_before / (2 * block_load)))
-    return materialize(visits.withColumn("block", F.explode(F.array("block", "host"))).distinct())
+def _tiles(visits: DataFrame, block_load: int) -> DataFrame:
+    """Where each ``block`` goes. A ``host`` takes its visitors in lanes of bounded load, and goes to each ``lane`` itself."""
+    load = F.when(F.col("block") != F.col("host"), F.least("block.group.load", F.lit(block_load))).otherwise(0)
+    load_before = F.sum(load).over(Window.partitionBy("host").orderBy("block")) - load
+    lane = F.when(F.col("block") != F.col("host"), F.floor(load_before / (2 * block_load))).otherwise(0)
+    return materialize(visits.withColumn("lane", lane).withColumn("block", F.explode(F.array("block", "host"))).distinct())
 
 
 @dataclass(frozen=True)
@@ -200,12 +226,15 @@ class OrderedSets:
         cells = np.bincount(parts * len(lengths) + owners_of(lengths), minlength=SUFFIX_PARTS * len(lengths))
         return cells.reshape(SUFFIX_PARTS, -1).astype(np.int32)
 
-    def links(self, residents: np.ndarray, among_residents: bool, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a resident and a visitor, and optionally of two residents, that reach the threshold."""
+    def candidates(self, residents: np.ndarray, among_residents: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of a resident and a visitor, or optionally a resident, whose prefixes overlap, and by how much."""
         hosts, guests = np.flatnonzero(residents), np.flatnonzero(~residents | among_residents)
         found = self.overlaps(guests, hosts, self.in_prefix)
         guest, host = np.nonzero(found * (~residents[guests, None] | (guests[:, None] < hosts)))
-        x, y, found = guests[guest], hosts[host], found[guest, host]
+        return guests[guest], hosts[host], found[guest, host]
+
+    def links(self, x: np.ndarray, y: np.ndarray, found: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates that pass the length, positional and suffix filters and then prove to reach the threshold."""
         sizes, (above, below) = self.sizes, threshold.as_integer_ratio()
         needed = -(-(sizes[x] + sizes[y]) * above // (above + below))
 
@@ -226,25 +255,49 @@ class OrderedSets:
         return x[verified], y[verified]
 
 
-def _verified_links(sets: DataFrame, nodes: DataFrame, threshold: Fraction, block_load: int) -> DataFrame:
-    candidates = sets.where(F.col("anchor").isNotNull())
-    placed = materialize(_blocks(candidates, block_load).join(nodes.select("node", "copies"), "node"))
-    postings = candidates.join(placed, "node").select(F.explode("prefix").alias("token"), "block").distinct()
-    routes = placed.join(_tiles(materialize(postings), block_load), "block").select(
-        "node", "copies", "host.anchor", "host.part", "lane", (F.col("block") == F.col("host")).alias("resident")
-    )
+def _verified_links(sets: DataFrame, placed: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The summaries of the links in all tiles. A node that has ``visited`` another's ``former`` block skips that one."""
     tile = ["anchor", "part", "lane"]
+    resident = (F.col("block") == F.col("host")).alias("resident")
+    routes = placed.join(tiles, "block").select(
+        "node", "copies", "former", "visited", "host.group.anchor", "host.part", "lane", resident
+    )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in key_runs(batches, tile):
-            if len(rows) > 1:
-                residents, is_first_lane = rows["resident"].to_numpy(zero_copy_only=False), rows["lane"][0].as_py() == 0
-                yield summarize_links(rows, *OrderedSets.of(rows, threshold).links(residents, is_first_lane, threshold))
-
-    shipped = candidates.select("node", "n_shingles", "tokens").join(routes, "node")
+        for rows in (rows for rows in key_runs(batches, tile) if len(rows) > 1):
+            own, former, visited = OrderedSets.of(rows, threshold), rows["former"].to_numpy(), rows["visited"].to_numpy()
+            among_residents = rows["lane"][0].as_py() == 0 and rows["anchor"][0].as_py() >= 0
+            x, y, found = own.candidates(rows["resident"].to_numpy(zero_copy_only=False), among_residents)
+            is_new = (visited[x] != former[y]) & (visited[y] != former[x])
+            yield summarize_links(rows, *own.links(x[is_new], y[is_new], found[is_new], threshold))
+
+    shipped = sets.select("node", "n_shingles", "tokens").join(routes, "node")
     return shipped.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(verify, LINK_SUMMARY)
 
 
+def _links(sets: DataFrame, nodes: DataFrame, threshold: Fraction, block_load: int, count_links: bool) -> DataFrame:
+    """The summaries of all links or, unless ``count_links``, of enough of them to connect every class."""
+    sets = sets.where(F.col("anchor").isNotNull())
+    unvisited = sets.select("node", "n_shingles", "anchor", F.lit(0).alias("former"), F.lit(1).alias("visited"))
+    placed = _in_blocks(unvisited.join(nodes.select("node", "copies"), "node"), block_load)
+    postings, found = _postings(sets, placed), []
+    if not count_links and not (visits := _crowd_visits(postings, block_load)).isEmpty():
+        found.append(materialize(_verified_links(sets, placed, _tiles(visits, block_load), threshold)))
+        labels = connected_components(found[0].select("node", "root"))
+        # Connected nodes become a group of their own, marked by a negative anchor.
+        regrouped = placed.join(visits, "block", "left").join(labels, "node", "left").select(
+            "node",
+            "n_shingles",
+            "copies",
+            F.coalesce(-1 - F.shiftrightunsigned(F.when(F.isnotnull("label"), F.xxhash64("label")), 1), "anchor").alias("anchor"),
+            F.xxhash64("block").alias("former"),
+            F.xxhash64("host").alias("visited"),
+        )
+        placed = _in_blocks(regrouped, block_load)
+        postings = _postings(sets, placed)
+    return union_batches([*found, _verified_links(sets, placed, _tiles(_all_visits(postings), block_load), threshold)])
+
+
 def _has_words(text: Column) -> Column:
     return text.rlike(r"[^\x20\x09-\x0D]")
 
@@ -254,6 +307,7 @@ def jaccard_classes(
     *,
     n: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
     chunk_bytes: int = 8 << 20,
@@ -261,9 +315,9 @@ def jaccard_classes(
 ) -> DataFrame:
     """Link all documents whose sets of ``n``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
-    Returns per row ``doc_id``, ``n_shingles``, ``n_links``, ``component_id`` (the least id that links
-    reach) and ``node``, the digest of its text. Words lie between ASCII white space, with A to Z
-    lower-cased. No link is lost, and a similarity exactly at the threshold links. ``chunk_bytes`` and
+    Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach), ``node``
+    (the digest of its text) and, if ``count_links``, ``n_links``. Words lie between ASCII white space, with
+    A to Z lower-cased. No link is lost, and a similarity exactly at the threshold links. ``chunk_bytes`` and
     ``block_load`` bound what one task holds and change no result.
 
     A text with fewer than ``n`` words is one shingle. One that is null or has no word links with nothing.
@@ -285,9 +339,10 @@ def jaccard_classes(
     with scratch_tables(spark, "jaccard") as scratch:
         sets = scratch.write("sets", _ordered_sets(rows.where(_has_words(F.col("text"))).drop("id"), n, ratio, chunks))
         described = nodes.drop("bytes").join(sets.select("node", "n_shingles"), "node")
-        classes = link_classes(members, described, _verified_links(sets, nodes, ratio, block_load))
+        classes = link_classes(members, described, _links(sets, nodes, ratio, block_load, count_links))
     n_shingles = F.coalesce("n_shingles", F.lit(0)).alias("n_shingles")
-    return classes.select(F.col("id").alias("doc_id"), n_shingles, "component_id", "n_links", "node")
+    counted = ["n_links"] if count_links else []
+    return classes.select(F.col("id").alias("doc_id"), n_shingles, "component_id", "node", *counted)
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

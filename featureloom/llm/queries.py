@@ -125,9 +125,10 @@ def personal_data_spans(spark: SparkSession, data: Data) -> DataFrame:
     return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
 
 
-def similar_documents(spark: SparkSession, data: Data) -> DataFrame:
+def similar_documents(spark: SparkSession, data: Data, count_links: bool = False) -> DataFrame:
     """Group the documents that Jaccard similarities of 0.9 or more between three-word shingles connect."""
-    return jaccard_classes(DOCUMENTS.read(spark, data, ["doc_id", "text"]), n=3, threshold=0.9).drop("node")
+    docs = DOCUMENTS.read(spark, data, ["doc_id", "text"])
+    return jaccard_classes(docs, n=3, threshold=0.9, count_links=count_links).drop("node")
 
 
 def nearest_embeddings(spark: SparkSession, data: Data) -> DataFrame:

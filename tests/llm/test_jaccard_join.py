@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from featureloom.llm import jaccard_join
 from featureloom.llm.components import connected_components
 from featureloom.llm.jaccard_join import jaccard_classes, keep_one_per_class
 from featureloom.llm.queries import similar_documents
@@ -31,9 +32,10 @@ def assert_equals_all_pairs(spark, rows, n, threshold, **limits):
     def is_linked(a, b):
         return sets[a] and below * len(sets[a] & sets[b]) >= above * len(sets[a] | sets[b])
 
-    expected = Counter((own, len(found), *rest) for own, found, rest in zip(ids, sets, literal_classes(ids, is_linked)))
+    expected = [(own, len(found), *rest[::-1]) for own, found, rest in zip(ids, sets, literal_classes(ids, is_linked))]
     classes = jaccard_classes(documents(spark, rows), n=n, threshold=float(threshold), **limits)
-    assert Counter(rows_of(classes, "doc_id", "n_shingles", "n_links", "component_id")) == expected
+    width = 4 if limits.get("count_links", True) else 3
+    assert Counter(rows_of(classes.drop("node"))) == Counter(row[:width] for row in expected)
     return classes
 
 
@@ -54,12 +56,28 @@ def edited_families():
 
 @pytest.mark.parametrize(
     ("n", "threshold", "limits"),
-    [(5, "0.8", {}), (3, "0.9", {"block_load": 9000, "chunk_bytes": 10_000}), (1, "0.45", {"block_load": 30_000})],
+    [
+        (5, "0.8", {"block_load": 9000, "count_links": False}),
+        (3, "0.9", {"block_load": 9000, "chunk_bytes": 10_000}),
+        (1, "0.45", {"block_load": 30_000}),
+    ],
 )
 def test_links_and_classes_equal_those_of_all_pairs(spark, n, threshold, limits):
     assert_equals_all_pairs(spark, edited_families(), n, threshold, **limits)
 
 
+def test_a_crowd_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    def counted(visits, block_load):
+        n_visits.append(visits.count())
+        return tiles(visits, block_load)
+
+    tiles, n_visits, common = jaccard_join._tiles, [], " ".join(map(str, range(100)))
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    crowd = documents(spark, [(n, f"{common} copy{n}") for n in range(2000)])
+    assert set(rows_of(jaccard_classes(crowd, count_links=False, block_load=22_500), "component_id")) == {(0,)}
+    assert n_visits == [100, 0]
+
+
 def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     def run(length, start=0):
         return " ".join(map(str, range(start, start + length)))
