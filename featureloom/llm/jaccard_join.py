@@ -159,7 +159,7 @@ def _postings(sets: DataFrame, placed: DataFrame) -> DataFrame:
 
 def _all_visits(postings: DataFrame) -> DataFrame:
     """Each ``block`` with itself and every heavier ``host`` that shares a prefix token, except within a connected group."""
-    met = postings.join(postings.toDF("token", "host_group", "host_parts"), "token")
+    met = postings.join(postings.withColumnsRenamed({"group": "host_group", "parts": "host_parts"}), "token")
     met = met.where("`group` < host_group OR `group` = host_group AND `group`.anchor >= 0")
     met = met.withColumn("part", F.explode("parts")).withColumn("host_part", F.explode("host_parts"))
     host = F.struct(F.col("host_group").alias("group"), F.col("host_part").alias("part"))
@@ -275,6 +275,15 @@ def _verified_links(sets: DataFrame, placed: DataFrame, tiles: DataFrame, thresh
     return shipped.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(verify, LINK_SUMMARY)
 
 
+def _regrouped(placed: DataFrame, visits: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The nodes after some visits. Those that are now connected get a common anchor, marked by being negative."""
+    labels = connected_components(summaries.select("node", "root"))
+    anchors = labels.select("node", (-1 - F.shiftrightunsigned(F.xxhash64("label"), 1)).alias("common"))
+    rows = placed.join(visits, "block", "left").join(anchors, "node", "left")
+    met = {"anchor": F.coalesce("common", "anchor"), "former": F.xxhash64("block"), "visited": F.xxhash64("host")}
+    return rows.withColumns(met).drop("block", "host", "common")
+
+
 def _links(sets: DataFrame, nodes: DataFrame, threshold: Fraction, block_load: int, count_links: bool) -> DataFrame:
     """The summaries of all links or, unless ``count_links``, of enough of them to connect every class."""
     sets = sets.where(F.col("anchor").isNotNull())
@@ -283,19 +292,12 @@ def _links(sets: DataFrame, nodes: DataFrame, threshold: Fraction, block_load: i
     postings, found = _postings(sets, placed), []
     if not count_links and not (visits := _crowd_visits(postings, block_load)).isEmpty():
         found.append(materialize(_verified_links(sets, placed, _tiles(visits, block_load), threshold)))
-        labels = connected_components(found[0].select("node", "root"))
-        # Connected nodes become a group of their own, marked by a negative anchor.
-        regrouped = placed.join(visits, "block", "left").join(labels, "node", "left").select(
-            "node",
-            "n_shingles",
-            "copies",
-            F.coalesce(-1 - F.shiftrightunsigned(F.when(F.isnotnull("label"), F.xxhash64("label")), 1), "anchor").alias("anchor"),
-            F.xxhash64("block").alias("former"),
-            F.xxhash64("host").alias("visited"),
-        )
-        placed = _in_blocks(regrouped, block_load)
-        postings = _postings(sets, placed)
-    return union_batches([*found, _verified_links(sets, placed, _tiles(_all_visits(postings), block_load), threshold)])
+        before, placed = placed, _in_blocks(_regrouped(placed, visits, found[0]), block_load)
+        unchanged = materialize(before.select("block.group").distinct().intersect(placed.select("block.group").distinct()))
+        changed = placed.withColumn("group", F.col("block.group")).join(unchanged, "group", "left_anti")
+        postings = postings.join(unchanged, "group", "left_semi").unionByName(_postings(sets, changed))
+    tiles = _tiles(_all_visits(postings), block_load)
+    return union_batches([*found, _verified_links(sets, placed, tiles, threshold)])
 
 
 def _has_words(text: Column) -> Column:
