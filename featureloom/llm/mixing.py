@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.arrays import flat_values
+from featureloom.functions.arrays import flat_values, list_rows
 from featureloom.functions.values import named
 from featureloom.llm.domains import DomainClassifier
-from featureloom.llm.shards import uniform
+from featureloom.llm.shards import shards_for, uniform
 from featureloom.runtime import materialize
 
 # Added to the domains' overlap matrix before it is inverted, as a share of its trace.
 RIDGE = 1e-6
+# A step costs so little per document that a task should have many.
+DOCUMENTS_PER_TASK = 100_000
 
 
 def _posteriors(column: pa.Array) -> np.ndarray:
@@ -53,14 +55,14 @@ class Mixture:
             rates, ahead = moved, moved + number / (number + 3) * (moved - rates)
         return rates
 
-    def rate(self, posterior: Column) -> Column:
-        """The rate of a document, from its array of posteriors."""
+    def rate(self, membership: Column) -> Column:
+        """The rate of a document, from the struct that a classifier's ``membership`` gives."""
 
         @F.arrow_udf("double")
-        def rate_of(posteriors: pa.Array) -> pa.Array:
-            return pa.array(self.rates(_posteriors(posteriors)))
+        def rate_of(memberships: pa.Array) -> pa.Array:
+            return pa.array(self.rates(_posteriors(memberships.field("posterior"))))
 
-        return rate_of(posterior)
+        return rate_of(membership)
 
 
 def _total(memberships: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
@@ -68,11 +70,11 @@ def _total(memberships: DataFrame, measure: Callable[[np.ndarray, np.ndarray], n
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (measure(batch["n_tokens"].to_numpy(), _posteriors(batch["posterior"])) for batch in batches)
-        yield pa.record_batch({"cell": np.arange(size), "value": sum(parts, np.zeros(size))})
+        yield pa.record_batch({"sums": list_rows(sum(parts, np.zeros(size))[None])})
 
-    parts = memberships.select("n_tokens", "posterior").mapInArrow(partial, "cell long, value double")
-    sums = dict(parts.groupBy("cell").sum("value").collect())
-    return np.array([sums.get(cell, 0.0) for cell in range(size)])
+    parts = memberships.select("n_tokens", "posterior").mapInArrow(partial, "sums array<double>")
+    total = parts.agg(F.array(*(F.sum(F.col("sums")[at]) for at in range(size)))).first()[0]
+    return np.array([value or 0.0 for value in total])
 
 
 def fit_mixture(
@@ -145,9 +147,10 @@ def plan_mix(
     in id and text get equal copies. Other columns are ignored, and no rows give no rows.
     """
     classified = docs.select(named(id_col).alias("doc_id"), classifier.membership(named(text_col)).alias("found"))
-    memberships = materialize(classified.select("doc_id", "found.*").hint("rebalance"))
-    mixture = fit_mixture(memberships, classifier.domains, targets, **settings)
-    rated = memberships.withColumn("rate", mixture.rate(F.col("posterior")))
+    memberships = materialize(classified.select("doc_id", "found.*"))
+    gathered = memberships.coalesce(shards_for(memberships.count(), DOCUMENTS_PER_TASK))
+    mixture = fit_mixture(gathered, classifier.domains, targets, **settings)
+    rated = memberships.withColumn("rate", mixture.rate(F.struct("posterior")))
     by_domain = F.map_from_arrays(F.lit(classifier.domains).cast("array<string>"), "posterior")
     return rated.withColumns({"posterior": by_domain, "copies": _copies(F.col("rate"), F.col("doc_id"), seed)}), mixture
 
@@ -165,6 +168,6 @@ def draw_mix(
 
     The texts are classified again where they lie, which costs less than shuffling them to their rates.
     """
-    rate = mixture.rate(classifier.membership(named(text_col))["posterior"])
+    rate = mixture.rate(classifier.membership(named(text_col)))
     repeats = F.array_repeat(F.lit(0), _copies(rate, named(id_col), seed))
     return docs.select(F.struct(*map(named, docs.columns)).alias("row"), F.explode(repeats)).select("row.*")
