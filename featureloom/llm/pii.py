@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.values import named
 from featureloom.llm.pii_candidates import KINDS, bind, candidates, features, running
+from featureloom.llm.shards import shards_for
 from featureloom.runtime import materialize
 
 # One labelled text in this many is held out to calibrate the thresholds.
 CALIBRATION_SHARE = 3
+# Candidates with equal features are one weighted pattern. Boosting takes many short passes over these.
+PATTERNS_PER_TASK = 50_000
 
 TREE_TEST = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 TREE_LEAF = re.compile(r"Predict: (\S+)")
@@ -119,10 +122,11 @@ class PiiDetector:
         """
         examples = materialize(_labelled_candidates(labelled, max_examples, seed))
         training = materialize(examples.where("NOT held_out").groupBy("x", "label").count())
-        if training.isEmpty():
+        if not (n_patterns := training.count()):
             return cls("0D", dict.fromkeys(KINDS, 1.0))
+        training = training.coalesce(shards_for(n_patterns, PATTERNS_PER_TASK)).sortWithinPartitions("x", "label")
         learner = GBTClassifier(weightCol="count", maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=seed)
-        probability = probability_sql(learner.fit(training.withColumn("features", array_to_vector("x"))))
+        probability = probability_sql(learner.fit(materialize(training.withColumn("features", array_to_vector("x")))))
 
         scored = examples.where("held_out").groupBy("kind", F.expr(probability).alias("score"))
         outcomes = scored.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).collect()
