@@ -230,7 +230,7 @@ def write_token_store(
     *,
     key_col: str = "doc_id",
     text_col: str = "text",
-    shard_bytes: int = 64 << 20,
+    shard_bytes: int = 32 << 20,
     part_keys: int = 1 << 16,
 ) -> TokenStore:
     """Encode every text whole and write a store to the new ``folder``. Keys are integers or strings.

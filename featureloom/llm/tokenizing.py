@@ -17,8 +17,10 @@ from tokenizers import Tokenizer
 from featureloom.llm.batches import offsets_of, pack_rows, unpack_rows
 
 # A worker forgets the words that it has encoded once they take about this much memory.
-MEMO_BYTES = 160 << 20
+MEMO_BYTES = 64 << 20
 MEMO_ENTRY_BYTES = 120
+# How many new pieces the tokenizer gets in one call.
+PIECES_AT_ONCE = 256
 
 # Tokenizer steps that treat a text alike whether it is whole or cut at the ends of its words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -100,13 +102,14 @@ class _WorkerEncoder:
     def encode(self, pieces: list[bytes]) -> pa.Array:
         if self.memo_bytes > MEMO_BYTES:
             self.memo, self.memo_bytes = {}, 0
-        encoded = list(map(self.memo.get, pieces))
-        for position in [position for position, ids in enumerate(encoded) if ids is None]:
-            piece = pieces[position]
-            ids = self.tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
-            encoded[position] = self.memo[piece] = np.array(ids, self.dtype).tobytes()
-            self.memo_bytes += MEMO_ENTRY_BYTES + len(piece) + len(encoded[position])
-        return pa.array(encoded, pa.binary())
+        new = [piece for piece in pieces if piece not in self.memo]
+        for some in (new[at : at + PIECES_AT_ONCE] for at in range(0, len(new), PIECES_AT_ONCE)):
+            texts = [piece.decode(errors="replace") for piece in some]
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            encoded = [np.array(one.ids, self.dtype).tobytes() for one in found]
+            self.memo.update(zip(some, encoded))
+            self.memo_bytes += MEMO_ENTRY_BYTES * len(some) + sum(map(len, some + encoded))
+        return pa.array(map(self.memo.get, pieces), pa.binary(), size=len(pieces))
 
 
 @dataclass(frozen=True)
