@@ -42,7 +42,9 @@ def summarize_links(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -
     links = (np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)).astype(np.int64)
     linked = np.flatnonzero(links)
     roots = _local_roots(left, right, size)[linked]
-    return pa.record_batch({"node": rows["node"].take(linked), "root": rows["node"].take(roots), "links": links[linked]})
+    return pa.record_batch(
+        {"node": rows["node"].take(linked), "root": rows["node"].take(roots), "links": links[linked]}
+    )
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:

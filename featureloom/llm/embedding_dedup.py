@@ -60,7 +60,9 @@ class CrossPolytopeHash:
     seed: int
 
     @classmethod
-    def tuned(cls, rows: int, length: int, threshold: float, recall: float, probes: int, seed: int) -> CrossPolytopeHash:
+    def tuned(
+        cls, rows: int, length: int, threshold: float, recall: float, probes: int, seed: int
+    ) -> CrossPolytopeHash:
         """Enough buckets for ``rows`` vectors, and enough tables to find a pair at the threshold with ``recall``."""
         axes = math.ceil(math.log(BUCKETS_PER_VECTOR * rows, 2 * _padded_width(length)))
         single = cls(axes, 1, probes, seed)
@@ -202,6 +204,6 @@ def embedding_classes(
 
     shipped = _tiles(hashed, hashing, block_rows).join(hashed, "number").repartition("bucket", "tile")
     summaries = shipped.sortWithinPartitions("bucket", "tile").mapInArrow(verify, LINK_SUMMARY)
-    return link_classes(rows.drop("vector"), nodes.drop("vector"), summaries).select(
-        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
-    )
+    classes = link_classes(rows.drop("vector"), nodes.drop("vector"), summaries)
+    kept = F.col("id").eqNullSafe(F.col("component_id"))
+    return classes.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))

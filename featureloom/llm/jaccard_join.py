@@ -131,7 +131,9 @@ def _ordered_sets(texts: DataFrame, n: int, threshold: Fraction, chunks: int) ->
         tokens = tokens[np.lexsort((tokens, docs[kept]))]
         prefix = (tokens[ranges(offsets_of(shared)[:-1], in_prefix)] & HASH_MASK).astype(np.int64)
         prefix = pa.ListArray.from_arrays(offsets_of(in_prefix).astype(np.int32), prefix)
-        return pa.table({"node": rows["node"], "n_shingles": sizes, "tokens": pack_rows(tokens, shared), "prefix": prefix})
+        return pa.table(
+            {"node": rows["node"], "n_shingles": sizes, "tokens": pack_rows(tokens, shared), "prefix": prefix}
+        )
 
     dealt = texts.withColumn("chunk", shard_of(chunks, "node"))
     chunked = by_shard(dealt.mapInArrow(_drop_repeats, dealt.schema), "chunk", chunks)
@@ -158,7 +160,7 @@ def _postings(sets: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _all_visits(postings: DataFrame) -> DataFrame:
-    """Each ``block`` with itself and every heavier ``host`` that shares a prefix token, except within a connected group."""
+    """Each ``block`` with itself and every heavier ``host`` that shares a prefix token and isn't connected yet."""
     met = postings.join(postings.withColumnsRenamed({"group": "host_group", "parts": "host_parts"}), "token")
     met = met.where("`group` < host_group OR `group` = host_group AND `group`.anchor >= 0")
     met = met.withColumn("part", F.explode("parts")).withColumn("host_part", F.explode("host_parts"))
@@ -167,7 +169,7 @@ def _all_visits(postings: DataFrame) -> DataFrame:
 
 
 def _crowd_visits(postings: DataFrame, block_load: int) -> DataFrame:
-    """Each ``block`` with the heaviest ``host`` that shares a prefix token, if that one's group fills several blocks."""
+    """Each ``block`` with the heaviest ``host`` that shares a prefix token, if that is part of a crowd."""
     last = F.struct("group", F.array_max("parts").alias("part"))
     hubs = postings.where(F.col("group.load") > block_load).groupBy("token").agg(F.max(last).alias("host"))
     met = postings.join(materialize(hubs), "token").withColumn("part", F.explode("parts"))
@@ -175,11 +177,13 @@ def _crowd_visits(postings: DataFrame, block_load: int) -> DataFrame:
 
 
 def _tiles(visits: DataFrame, block_load: int) -> DataFrame:
-    """Where each ``block`` goes. A ``host`` takes its visitors in lanes of bounded load, and goes to each ``lane`` itself."""
+    """Where each ``block`` goes. A ``host`` takes visitors in lanes of bounded load, and goes to each ``lane``."""
     load = F.when(F.col("block") != F.col("host"), F.least("block.group.load", F.lit(block_load))).otherwise(0)
     load_before = F.sum(load).over(Window.partitionBy("host").orderBy("block")) - load
     lane = F.when(F.col("block") != F.col("host"), F.floor(load_before / (2 * block_load))).otherwise(0)
-    return materialize(visits.withColumn("lane", lane).withColumn("block", F.explode(F.array("block", "host"))).distinct())
+    return materialize(
+        visits.withColumn("lane", lane).withColumn("block", F.explode(F.array("block", "host"))).distinct()
+    )
 
 
 @dataclass(frozen=True)
@@ -233,7 +237,9 @@ class OrderedSets:
         guest, host = np.nonzero(found * (~residents[guests, None] | (guests[:, None] < hosts)))
         return guests[guest], hosts[host], found[guest, host]
 
-    def links(self, x: np.ndarray, y: np.ndarray, found: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    def links(
+        self, x: np.ndarray, y: np.ndarray, found: np.ndarray, threshold: Fraction
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The candidates that pass the length, positional and suffix filters and then prove to reach the threshold."""
         sizes, (above, below) = self.sizes, threshold.as_integer_ratio()
         needed = -(-(sizes[x] + sizes[y]) * above // (above + below))
@@ -256,7 +262,7 @@ class OrderedSets:
 
 
 def _verified_links(sets: DataFrame, placed: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The summaries of the links in all tiles. A node that has ``visited`` another's ``former`` block skips that one."""
+    """The summaries of the links in all tiles. A node skips those whose ``former`` block it has ``visited``."""
     tile = ["anchor", "part", "lane"]
     resident = (F.col("block") == F.col("host")).alias("resident")
     routes = placed.join(tiles, "block").select(
@@ -265,7 +271,8 @@ def _verified_links(sets: DataFrame, placed: DataFrame, tiles: DataFrame, thresh
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for rows in key_runs(batches, tile) if len(rows) > 1):
-            own, former, visited = OrderedSets.of(rows, threshold), rows["former"].to_numpy(), rows["visited"].to_numpy()
+            own = OrderedSets.of(rows, threshold)
+            former, visited = rows["former"].to_numpy(), rows["visited"].to_numpy()
             among_residents = rows["lane"][0].as_py() == 0 and rows["anchor"][0].as_py() >= 0
             x, y, found = own.candidates(rows["resident"].to_numpy(zero_copy_only=False), among_residents)
             is_new = (visited[x] != former[y]) & (visited[y] != former[x])
@@ -293,7 +300,9 @@ def _links(sets: DataFrame, nodes: DataFrame, threshold: Fraction, block_load: i
     if not count_links and not (visits := _crowd_visits(postings, block_load)).isEmpty():
         found.append(materialize(_verified_links(sets, placed, _tiles(visits, block_load), threshold)))
         before, placed = placed, _in_blocks(_regrouped(placed, visits, found[0]), block_load)
-        unchanged = materialize(before.select("block.group").distinct().intersect(placed.select("block.group").distinct()))
+        unchanged = materialize(
+            before.select("block.group").distinct().intersect(placed.select("block.group").distinct())
+        )
         changed = placed.withColumn("group", F.col("block.group")).join(unchanged, "group", "left_anti")
         postings = postings.join(unchanged, "group", "left_semi").unionByName(_postings(sets, changed))
     tiles = _tiles(_all_visits(postings), block_load)
@@ -347,7 +356,9 @@ def jaccard_classes(
     return classes.select(F.col("id").alias("doc_id"), n_shingles, "component_id", "node", *counted)
 
 
-def keep_one_per_class(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_one_per_class(
+    docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The rows of ``docs`` that name their class in ``classes``; of rows equal in id and text, the least one.
 
     The texts are shuffled only if the list of rows that go proves too large to broadcast.

@@ -252,7 +252,9 @@ class LanguageIdentifier:
 
     def _spans(self, texts: pa.Array, words: Words, penalty: float) -> list[np.ndarray]:
         """Per span with letters: its text, language, start, end, letters, letters of known scripts and certainty."""
-        scores, letters, known = (values.take(words.codes, axis=0) for values in _word_scores(words, *self.tables.value))
+        scores, letters, known = (
+            values.take(words.codes, axis=0) for values in _word_scores(words, *self.tables.value)
+        )
         path, owners = viterbi(scores, words.per_text, penalty), owners_of(words.per_text)
         first = np.flatnonzero(np.append(True, (path[1:] != path[:-1]) | (owners[1:] != owners[:-1])))
         last = np.append(first[1:], len(path)) - 1

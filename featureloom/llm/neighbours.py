@@ -130,7 +130,9 @@ def nearest_neighbours(
     different lengths aren't neighbours. Other columns are ignored, and an empty side gives no rows.
     """
     queries, candidates = (_usable(side, id_col, vector_col) for side in (queries, candidates))
-    height, width = (shards_for(side.agg(F.sum(F.size("vector"))).first()[0], block_values) for side in (queries, candidates))
+    height, width = (
+        shards_for(side.agg(F.sum(F.size("vector"))).first()[0], block_values) for side in (queries, candidates)
+    )
 
     def sent_to(side: DataFrame, cells: Column) -> DataFrame:
         return side.withColumns({"is_query": F.lit(side is queries), "cell": F.explode(cells)})

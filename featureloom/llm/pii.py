@@ -153,7 +153,8 @@ class PiiDetector:
 
     def _spans_sql(self) -> str:
         score = f"if(span.proven, 1D, {bind('x', features(), self.probability)})"
-        scored = f"transform({candidates()}, span -> struct(span.kind, span.start, span.end, span.proven, {score} AS score))"
+        fields = f"span.kind, span.start, span.end, span.proven, {score} AS score"
+        scored = f"transform({candidates()}, span -> struct({fields}))"
         thresholds = ", ".join(f"'{kind}', {threshold!r}D" for kind, threshold in self.thresholds.items())
         accepted = f"filter({scored}, span -> span.proven OR span.score >= map({thresholds})[span.kind])"
         return _with_reach(accepted, f"filter(ordered, (span, i) -> span.proven OR span.end > {REACH_BEFORE})")

@@ -78,14 +78,21 @@ GENERATORS = (
     Generator("ip", "digit", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", IS_IP_ADDRESS),
     Generator("card", "digit", r"[0-9](?:[ -]?[0-9])++", IS_CARD_NUMBER),
     Generator("phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]", IS_PHONE_NUMBER),
-    Generator("email", "at_sign", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++ ?@ ?[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"),
+    Generator(
+        "email", "at_sign", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++ ?@ ?[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
+    ),
     Generator(
         "email",
         "spelled_at",
-        rf"(?<!{_LOCAL}){_LOCAL}++(?: ?[\[(]at[\])] ?| at (?={_LABEL}{_SPELLED_DOT})){_LABEL}(?:(?:\.|{_SPELLED_DOT}){_LABEL})++",
+        rf"(?<!{_LOCAL}){_LOCAL}++(?: ?[\[(]at[\])] ?| at (?={_LABEL}{_SPELLED_DOT}))"
+        rf"{_LABEL}(?:(?:\.|{_SPELLED_DOT}){_LABEL})++",
     ),
     Generator("ip", "digit", r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?![0-9A-Za-z])"),
-    Generator("card", "digit", r"(?<![0-9A-Za-z.])[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})(?![0-9A-Za-z])"),
+    Generator(
+        "card",
+        "digit",
+        r"(?<![0-9A-Za-z.])[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})(?![0-9A-Za-z])",
+    ),
     Generator(
         "phone",
         "digit",
@@ -93,7 +100,9 @@ GENERATORS = (
         r"|[0-9]{2}(?:[ .][0-9]{2}){4})(?![0-9A-Za-z]|\.[0-9])",
     ),
     Generator("ssn", "digit", r"(?<![0-9A-Za-z-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9A-Za-z])"),
-    Generator("iban", "digit", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?(?![0-9A-Za-z])"),
+    Generator(
+        "iban", "digit", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?(?![0-9A-Za-z])"
+    ),
     Generator("secret", "digit", r"(?<![0-9A-Za-z_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[0-9A-Za-z_-]{20,}+"),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))

@@ -27,13 +27,21 @@ SOCIAL_SECURITY_NUMBERS = ("###-##-####", "### ## ####")
 IBANS = ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###")
 DIGESTS = ("%" * 32, "%" * 40, "%" * 64, "&" * 32, "&" * 40)
 KEYS = ("*" * 23 + "#", "~~_#" + "*" * 32, "^^^^#" + "^" * 15)
-EMAILS = ("~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~~.org", "~~~~~ at ~~~~~ dot net", "~~~é~@~~~~ü.de", "~~~~ @ ~~~~~.com")
+EMAILS = (
+    "~~~~ [at] ~~~~~~ [dot] com",
+    "~~~.~~~~(at)~~~~~.org",
+    "~~~~~ at ~~~~~ dot net",
+    "~~~é~@~~~~ü.de",
+    "~~~~ @ ~~~~~.com",
+)
 IPV6 = ("%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%#", "2001:%%%::%%%%:%%", "fe80::%%%%:%%%:%%%%:%%%%")
 HARMLESS = ("##:##:##", "#:##:##", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~~~-~~~~-~~~~~~~~-20##", "## @ #.##")
 
 PHONE_LEADS = ("Call ", "phone: ", "Tel. ", "mobile ", "Fax: ", "Telefon ", "teléfono ", "contact me on ")
 SECRET_LEADS = ('token = "', "API_KEY=", "password: ", "Authorization: Bearer ", "secret = '", "the key is ")
-RECORD_LEADS = ("Order ", "invoice no. ", "tracking number ", "serial: ", "SKU ", "ISBN ", "ref ", "timestamp=", "build ")
+RECORD_LEADS = (
+    "Order ", "invoice no. ", "tracking number ", "serial: ", "SKU ", "ISBN ", "ref ", "timestamp=", "build "
+)
 DIGEST_LEADS = ("", "commit ", "sha256: ", "checksum = ", "md5 ", 'hash = "')
 
 # Whether the values are personal data, what may lead up to them, their forms, and what may follow.
@@ -59,7 +67,7 @@ CARRIER_CHARS = 120
 
 
 def planted_examples(docs: DataFrame, n_examples: int = 6000, seed: int = 0, text_col: str = "text") -> DataFrame:
-    """``n_examples`` rows of ``text`` and ``spans``, each with one made-up value: personal data or a harmless look-alike.
+    """``n_examples`` rows of ``text`` and ``spans``, each with made-up personal data or a harmless look-alike.
 
     The prose around the values comes from ``CARRIER_TEXTS`` documents, chosen by hash, with their own
     digits and at signs removed. Without documents the values stand alone.

@@ -55,7 +55,9 @@ def chat_examples(spark: SparkSession, data: Data) -> DataFrame:
     return expand_replies(CONVERSATIONS.read(spark, data))
 
 
-def stored_token_ids(spark: SparkSession, data: Data, output: str | None = None, tokenizer: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, data: Data, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
     """Write all documents' token ids to a keyed store, and fetch each back through its perfect hash index."""
     folder = Outputs.of(spark, output).path("tokens")
     encoder = TextEncoder.load(spark, tokenizer or tokenizer_file(STORE_TOKENIZER), STORE_END_ID)
@@ -94,9 +96,8 @@ def document_languages(spark: SparkSession, data: Data) -> DataFrame:
     docs = DOCUMENTS.read(spark, data, ["doc_id", "text", "lang"]).withColumn("held_out", is_held_out())
     found = docs.withColumn("found", LanguageIdentifier.fit(docs.where("NOT held_out")).predict("text"))
     spans = F.transform("found.spans", lambda span: F.concat_ws(":", span["lang"], span["start"], span["end"]))
-    return found.select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", F.array_join(spans, ",").alias("spans")
-    )
+    listed = F.array_join(spans, ",").alias("spans")
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", listed)
 
 
 def embedding_duplicates(spark: SparkSession, data: Data) -> DataFrame:
@@ -106,9 +107,10 @@ def embedding_duplicates(spark: SparkSession, data: Data) -> DataFrame:
 
 def _listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas, in the order of their kinds and starts."""
-    keyed = F.transform(spans, lambda span: F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span.alias("span")))
-    ordered = F.sort_array(keyed)["span"]
-    return F.array_join(F.transform(ordered, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    kinds = F.lit(list(KINDS))
+    keyed = F.transform(spans, lambda span: F.struct(F.array_position(kinds, span["kind"]), span.alias("span")))
+    texts = F.transform(F.sort_array(keyed)["span"], lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(texts, ",")
 
 
 def personal_data_spans(spark: SparkSession, data: Data) -> DataFrame:

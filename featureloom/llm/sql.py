@@ -1,4 +1,4 @@
-"""DuckDB statements of the corpus jobs whose whole result is fixed. They compare all pairs, so keep the tables small."""
+"""DuckDB statements of the corpus jobs whose whole result is fixed. They compare all pairs."""
 
 SIMILAR_DOCUMENTS = r"""
 WITH RECURSIVE worded AS (

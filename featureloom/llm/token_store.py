@@ -122,7 +122,9 @@ class TokenStore:
         shard_starts = offsets_of([ids for _, ids in self.shards])
 
         def find(rows: pa.Table) -> pa.Table:
-            asked, entries = self._find(rows["part"][0].as_py(), *map(_unsigned, (rows["key_hash"], rows["fingerprint"])))
+            asked, entries = self._find(
+                rows["part"][0].as_py(), *map(_unsigned, (rows["key_hash"], rows["fingerprint"]))
+            )
             return pa.table({"key": rows["key"].take(asked), **{name: entries[name] for name in ENTRY.names}})
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,10 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits; on ties, one that blocks."""
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule.host))
     choices = [
-        F.when(rule.fits(host, path), F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
+        F.when(
+            rule.fits(host, path),
+            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+        )
         for rule in ordered
     ]
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))

@@ -18,7 +18,9 @@ def digest(text):
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns_and_only_itself_trainable(spark):
-    turns = [("system", "Be brief."), ("user", "Hi 🙂"), ("assistant", "Hello"), ("user", "a < b?"), ("assistant", "Yes")]
+    turns = [
+        ("system", "Be brief."), ("user", "Hi 🙂"), ("assistant", "Hello"), ("user", "a < b?"), ("assistant", "Yes")
+    ]
     rows = [(1, number, *turn) for number, turn in enumerate([*turns, ("user", "Thanks")])]
     first, second = expand_replies(table(spark, rows[::-1], SCHEMA)).orderBy("n_turns").collect()
     assert first.text == "".join(f"<turn><role>{role}</role>{text}</turn>\n" for role, text in turns[:3])
@@ -29,7 +31,9 @@ def test_each_reply_is_an_example_with_all_earlier_turns_and_only_itself_trainab
 def test_no_mix_of_control_strings_can_forge_a_turn(spark):
     parts = ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>"]
     texts = ["".join(mix) for length in range(5) for mix in itertools.product(parts, repeat=length)]
-    rows = [row for number, text in enumerate(texts) for row in [(number, 0, text, text), (number, 1, "assistant", text)]]
+    rows = [
+        row for number, text in enumerate(texts) for row in [(number, 0, text, text), (number, 1, "assistant", text)]
+    ]
     examples = expand_replies(table(spark, rows, SCHEMA))
     read = examples.select("conv_id", parse_turns(F.col("text")), trainable_text()).collect()
     assert sorted(read) == [(n, [(text, text), ("assistant", text)], text) for n, text in enumerate(texts)]
@@ -38,7 +42,9 @@ def test_no_mix_of_control_strings_can_forge_a_turn(spark):
 def test_odd_conversations_are_read_back_whole(spark):
     long = "é" * 1_000_000
     ordered = {
-        1: [(0, None, "who"), (0, "assistant", "a"), (0, "assistant", "a"), (0, "assistant", "b"), (None, "user", None)],
+        1: [
+            (0, None, "who"), (0, "assistant", "a"), (0, "assistant", "a"), (0, "assistant", "b"), (None, "user", None)
+        ],
         2: [(5, "user", "nobody answers")],
         3: [(0, "assistant", None), (1, "assistant", long)],
         4: [(turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(600)],

@@ -51,12 +51,16 @@ def test_classes_equal_those_of_all_pairs_when_a_third_of_the_rows_are_near_copi
     vectors = np.vstack([lone, 3 * at_cosine(lone, random.uniform(0.93, 0.97, (200, 1)), random), crowd, crowd[:9]])
     ids, linked = random.permutation(len(vectors)).tolist(), unit(vectors) @ unit(vectors).T >= 0.95
     expected = [(own, n, least, own == least) for own, (n, least) in zip(ids, literal_classes(ids, linked.item))]
-    found = embedding_classes(table(spark, zip(ids, vectors.tolist()), EMBEDDINGS.columns), recall=1 - 1e-9, block_rows=64)
+    found = embedding_classes(
+        table(spark, zip(ids, vectors.tolist()), EMBEDDINGS.columns), recall=1 - 1e-9, block_rows=64
+    )
     assert rows_of(found) == sorted(expected)
 
 
 def test_odd_vectors_link_with_nothing(spark, tmp_path):
-    rows = [*enumerate(WITHOUT_DIRECTION), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1e300, 1e-300]), (None, [2.0, 0.0])]
+    rows = [
+        *enumerate(WITHOUT_DIRECTION), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1e300, 1e-300]), (None, [2.0, 0.0])
+    ]
     found = embedding_duplicates(spark, write_table(tmp_path, EMBEDDINGS, [*rows, (12, [1.0, 0.0, 0.0])]))
     alone = [(own, 0, own, True) for own in [*range(len(WITHOUT_DIRECTION)), 12]]
     assert Counter(rows_of(found)) == Counter([*alone, *((own, 3, 10, own == 10) for own in (10, 10, 11, None))])

@@ -62,10 +62,14 @@ def test_the_script_decides_for_letters_that_training_never_saw(spark, identifie
 
 def test_odd_texts(spark, identifier):
     assert identifier.languages == ["en", "de", "ru", "ja"]
-    *letterless, long = predictions(spark, identifier, [None, "", " \n", "12 🙂 \u0301!", "the town " * 9000 + "погода " * 20_000])
+    *letterless, long = predictions(
+        spark, identifier, [None, "", " \n", "12 🙂 \u0301!", "the town " * 9000 + "погода " * 20_000]
+    )
     assert letterless == [("und", 0.0, [])] * 4
     assert long.lang == "ru" and long.spans[-1].end == 9 * 9000 + 7 * 20_000 - 1
-    assert predictions(spark, identifier, []) == [] and predictions(spark, fit(spark, []), ["text"]) == [("und", 0.0, [])]
+    assert predictions(spark, identifier, []) == [] and predictions(
+        spark, fit(spark, []), ["text"]
+    ) == [("und", 0.0, [])]
 
 
 def test_a_tie_goes_to_the_first_language(spark):

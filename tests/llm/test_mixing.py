@@ -58,7 +58,9 @@ def test_odd_documents_are_classified_from_few_labels_and_drawn_as_planned(spark
 
     mixed = draw_mix(docs, classifier, mixture)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in found for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(
+        row.doc_id for row in found for _ in range(row.copies)
+    )
     long = documents(spark, [(0, "court party the " * 200_000)]).select(classifier.membership("text")).first()[0]
     assert long.n_tokens == 600_000 and np.argmax(long.posterior) == 1
 
@@ -72,5 +74,9 @@ def test_without_labels_every_document_stays_once(spark):
 
 def test_the_job_reaches_its_targets(spark, data):
     found = mixing_rates(spark, data).collect()
-    expected = {domain: sum(row.rate * row.n_tokens * row.posterior[domain] for row in found) for domain in DOMAIN_TARGETS}
-    assert {domain: tokens / sum(expected.values()) for domain, tokens in expected.items()} == pytest.approx(DOMAIN_TARGETS, abs=0.003)
+    expected = {
+        domain: sum(row.rate * row.n_tokens * row.posterior[domain] for row in found) for domain in DOMAIN_TARGETS
+    }
+    assert {domain: tokens / sum(expected.values()) for domain, tokens in expected.items()} == pytest.approx(
+        DOMAIN_TARGETS, abs=0.003
+    )

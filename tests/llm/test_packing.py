@@ -60,7 +60,9 @@ def test_documents_of_one_topic_end_up_together_even_over_many_shards(spark, wor
 
 
 def test_every_id_of_odd_rows_is_in_one_piece_and_copies_spread_over_shards(spark, word_encoder):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "very long text " * 10_000), *[(4, "the same row again " * 10)] * 1000]
+    rows = [
+        (1, None), (2, ""), (None, "no id"), (3, "very long text " * 10_000), *[(4, "the same row again " * 10)] * 1000
+    ]
     packed = pack_by_retrieval(documents(spark, rows), word_encoder, window=64, shard_tokens=8000)
     pieces = packed.na.fill(0).toPandas()
     assert_gapless(pieces, 64)

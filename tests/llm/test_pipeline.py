@@ -18,9 +18,13 @@ from tests.support import records, rows_of, stored, write_table
 def test_every_stage_takes_effect_and_a_rerun_repeats_nothing(spark, tiny_data, tmp_path):
     given = records(tiny_data, DOCUMENTS)
     longest = max(given, key=lambda row: len(set(row["text"].split())))
-    texts = {1001: None, 1002: "12 34 !!", 1003: "ελληνικό κείμενο", 1004: longest["text"], 1005: longest["text"] + " end"}
+    texts = {
+        1001: None, 1002: "12 34 !!", 1003: "ελληνικό κείμενο", 1004: longest["text"], 1005: longest["text"] + " end"
+    }
     planted = [{"doc_id": doc_id, "text": text} for doc_id, text in texts.items()]
-    write_table(tmp_path, DOCUMENTS, [*given, *planted, given[0], {"doc_id": 1006, "text": "that is the ann@example.com"}])
+    write_table(
+        tmp_path, DOCUMENTS, [*given, *planted, given[0], {"doc_id": 1006, "text": "that is the ann@example.com"}]
+    )
     data = write_table(tmp_path, LABELS, records(tiny_data, LABELS))
     pieces = rows_of(corpus_pipeline.run(spark, data, tmp_path / "out"))
     assert rows_of(corpus_pipeline.run(spark, data, tmp_path / "out")) == pieces
@@ -31,7 +35,9 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_nothing(spark, tiny_data,
     assert set(identified["doc_id"]) == {row["doc_id"] for row in given} | {1004, 1005, 1006}
     assert distinct["doc_id"].is_unique and distinct["text"].is_unique and not {1004, 1005} & set(distinct["doc_id"])
     assert len(redacted) == len(distinct) > 0.75 * len(given) and not redacted["text"].str.contains("@").any()
-    assert redacted.set_index("doc_id").loc[1006, ["text", "lang", "n_chars"]].tolist() == ["that is the [EMAIL]", "en", 19]
+    assert redacted.set_index("doc_id").loc[1006, ["text", "lang", "n_chars"]].tolist() == [
+        "that is the [EMAIL]", "en", 19
+    ]
     assert len(redacted) > len(mixed) == len(mixed.merge(redacted)) > len(redacted) / 2
 
     ids = packed.sort_values("start").groupby("doc_id")["ids"].agg(b"".join)
@@ -41,7 +47,10 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_nothing(spark, tiny_data,
 
 @pytest.mark.parametrize(
     ("rows", "packed_ids"),
-    [([], set()), ([(None,) * 5, (-1, "", None, None, 0), *[(-2, "long text " * 50_000, None, "s", 1)] * 2], {None, -1, -2})],
+    [
+        ([], set()),
+        ([(None,) * 5, (-1, "", None, None, 0), *[(-2, "long text " * 50_000, None, "s", 1)] * 2], {None, -1, -2}),
+    ],
     ids=["empty", "unlabelled"],
 )
 def test_stages_take_odd_tables_with_extra_columns(spark, tiny_data, detector, monkeypatch, rows, packed_ids):

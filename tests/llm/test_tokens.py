@@ -53,7 +53,9 @@ def test_the_hash_is_minimal_and_perfect(n):
 
 
 def test_odd_rows_come_back_by_key_and_lie_in_key_order(spark, byte_encoder, tmp_path):
-    texts = {None: "no key", -5: None, 0: "", 1: "twice", 2: "long " * 300_000} | {n: f"text {n}" for n in range(3, 300)}
+    texts = {None: "no key", -5: None, 0: "", 1: "twice", 2: "long " * 300_000} | {
+        n: f"text {n}" for n in range(3, 300)
+    }
     rows, folder = [*texts.items(), (1, "twice"), (1, "other")], f"{tmp_path}/a store"
     write_token_store(documents(spark, rows), folder, byte_encoder, shard_bytes=100_000, part_keys=40)
     store = TokenStore.open(spark, folder)

@@ -48,7 +48,9 @@ def test_the_tree_generalises_merges_and_rejects_pure_templates(spark):
         f"c.org/fr/{'ab12' * 8}": ("/fr/{id}", "allow"),
         "d.com/twice": ("/*", "allow"),
     }
-    rows = [(None, f"http://{url}", bad) for url, bad in labelled] + [(n, f"http://{url}", None) for n, url in enumerate(expected)]
+    rows = [(None, f"http://{url}", bad) for url, bad in labelled] + [
+        (n, f"http://{url}", None) for n, url in enumerate(expected)
+    ]
     judged = judge_urls(table(spark, rows, SCHEMA), F.col("is_bad"), URL_RULES)
     found = sorted(judged.where("page_id IS NOT NULL").collect())
     assert [(row.template, row.verdict) for row in found] == list(expected.values())
