@@ -90,7 +90,9 @@ class Blocks:
 
     def abreast(self, number: int, width: int) -> Blocks:
         """The numbered run of ``width`` blocks, which were packed abreast. Their sums add up in block order."""
-        return Blocks(self.frame.where(F.col("shard").between(number * width, (number + 1) * width - 1)), width, 1, width)
+        return Blocks(
+            self.frame.where(F.col("shard").between(number * width, (number + 1) * width - 1)), width, 1, width
+        )
 
     def total(self, work: Work, result_bytes: int = 0) -> dict[int, np.ndarray]:
         """Run ``work`` on each partition's blocks and add up the arrays by key.

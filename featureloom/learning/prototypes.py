@@ -8,7 +8,7 @@ between the groups' average memberships.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -119,7 +119,9 @@ def _start(total: Total, objective: Objective, random: np.random.Generator) -> n
     return np.column_stack([chosen + random.normal(0, 0.1, chosen.shape), np.zeros(objective.k)]).ravel()
 
 
-def _refine(total: Total, objective: Objective, numbers: Iterator[int], budget: int, seed: int) -> dict[int, np.ndarray]:
+def _refine(
+    total: Total, objective: Objective, numbers: Iterable[int], budget: int, seed: int
+) -> dict[int, np.ndarray]:
     """For each numbered start, the loss that it descends to, followed by its point."""
 
     def evaluate(points: dict[int, np.ndarray]) -> dict[int, Evaluation]:
@@ -152,6 +154,9 @@ def learn_prototypes(blocks: Blocks, objective: Objective, max_evaluations: int,
             rows, numbers = _Rows.of(block, objective.width), filter(block.is_mine, range(STARTS))
             yield from _refine(lambda work, rows=rows: work(rows), objective, numbers, budget, seed).items()
 
-    ends = _refine(over_all_blocks, objective, range(STARTS), budget, seed) if blocks.shards > 1 else blocks.total(in_place)
+    if blocks.shards > 1:
+        ends = _refine(over_all_blocks, objective, range(STARTS), budget, seed)
+    else:
+        ends = blocks.total(in_place)
     best = min(ends.values(), key=lambda end: end[0])
     return best[0], best[1:]

@@ -29,7 +29,10 @@ CANDIDATES = grid(fill=["median", "end_tail"], transform=["none", "yeo_johnson",
 def require_positive_measures(cases: DataFrame) -> DataFrame:
     """Fail on a measure of zero or less, for which Box-Cox has no value."""
     return cases.withColumns(
-        {name: F.when(F.col(name) <= 0, F.raise_error(f"{name} must be positive")).otherwise(F.col(name)) for name in MEASURES}
+        {
+            name: F.when(F.col(name) <= 0, F.raise_error(f"{name} must be positive")).otherwise(F.col(name))
+            for name in MEASURES
+        }
     )
 
 
@@ -58,5 +61,7 @@ def case_chain_search(spark: SparkSession, data: Data, output: str | None = None
     """Tune how measures are filled and transformed together with C, save the best chain, and report all."""
     cases = diagnosed(CASES.read(spark, data, ["case_id", "diagnosis", *MEASURES]))
     rows = materialize(stratified_folds(cases, "diagnosis", "case_id", FOLDS))
-    search, _ = tune_chain(Outputs.of(spark, output), rows, measure_chains(), CANDIDATES, rotating_folds(rows, FOLDS), "diagnosis")
+    search, _ = tune_chain(
+        Outputs.of(spark, output), rows, measure_chains(), CANDIDATES, rotating_folds(rows, FOLDS), "diagnosis"
+    )
     return search.candidate_scores(spark)

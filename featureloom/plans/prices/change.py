@@ -34,6 +34,8 @@ def price_change_regression_job(spark: SparkSession, data: Data, output: str | N
         return Pipeline(stages=[scaler, RidgeRegressor(labelCol=TARGET, penalty=penalty)])
 
     search, model = tune_chain(outputs, training, build, CANDIDATES, forward_folds(training), TARGET, r_squared)
-    predictions = outputs.write("predictions", model.transform(held_out_side(examples)).select(*BAR_KEY, TARGET, "predicted"))
+    predictions = outputs.write(
+        "predictions", model.transform(held_out_side(examples)).select(*BAR_KEY, TARGET, "predicted")
+    )
     error = outputs.write("rmse", predictions.agg(rmse(TARGET, "predicted").alias("rmse"))).first().rmse
     return predictions.withColumns({"penalty": F.lit(search.best["penalty"]), "rmse": F.lit(error).cast("double")})

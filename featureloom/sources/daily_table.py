@@ -106,7 +106,8 @@ class DailyTable:
         return [f"{self.folder}/data/{version}" for version in versions if version not in in_use]
 
     def _cell(self) -> Column:
-        return (F.unix_date(self.day).cast("bigint") * BUCKETS + F.pmod(F.xxhash64(self.key), F.lit(BUCKETS))).alias(CELL)
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(BUCKETS))
+        return (F.unix_date(self.day).cast("bigint") * BUCKETS + bucket).alias(CELL)
 
     def _read(self, is_wanted: Callable[[int], bool]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.columns}, {CELL} bigint")

@@ -94,7 +94,9 @@ class LogisticClassifier(Classifier):
             classes, n_rows = classes_and_rows(rows, own.labelCol)
             if own.family == "binomial" and len(classes) > 2:
                 raise ValueError(f"a binomial regression cannot tell {len(classes)} classes apart")
-            weights = self._weights(rows.withColumn("_label", class_index(rows, own.labelCol, classes)), len(classes), n_rows)
+            weights = self._weights(
+                rows.withColumn("_label", class_index(rows, own.labelCol, classes)), len(classes), n_rows
+            )
         return self.fitted(LogisticModel, classes=classes, labelType=self._label_type(df), weights=weights)
 
     def _weights(self, rows: DataFrame, n_classes: int, n_rows: int) -> np.ndarray:
@@ -107,7 +109,9 @@ class LogisticClassifier(Classifier):
             sizes = np.array([size for _, size in sorted(rows.groupBy("_label").count().collect())])
             return np.column_stack([np.zeros((n_classes, len(magnitudes))), np.log(sizes / n_rows)])
 
-        regression = LogisticRegression(featuresCol="_vector", labelCol="_label", family=own.family, standardization=False)
+        regression = LogisticRegression(
+            featuresCol="_vector", labelCol="_label", family=own.family, standardization=False
+        )
         regression.setParams(regParam=1 / (own.c * n_rows), maxIter=own.maxIter, tol=own.tol)
         pieces = math.ceil(max(n_rows / own.blockRows, n_values.sum() / VALUES_PER_REGRESSION_TASK))
         dealt = rows.repartition(task_count(rows.sparkSession, pieces), *own.idCols).sortWithinPartitions(*own.idCols)
@@ -216,7 +220,9 @@ class DeepForestClassifier(Classifier):
         own = self.settings
         growth = Growth(own.criterion, own.maxFeatures, own.randomized)
         size = Size(own.numTrees, own.maxDepth, own.minSplit)
-        forests = grow_forests(df, own.featuresCol, own.labelCol, [growth], size, own.seed, own.maxBins, own.handoverRows)
+        forests = grow_forests(
+            df, own.featuresCol, own.labelCol, [growth], size, own.seed, own.maxBins, own.handoverRows
+        )
         return self.fitted(
             DeepForestModel,
             classes=forests.classes,

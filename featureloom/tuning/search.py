@@ -173,7 +173,8 @@ def _surviving(score_together: Callable[[list], list[Score]], fits: list) -> lis
         return score_together(fits) if fits else []
     except PythonException as error:
         if len(fits) > 1:
-            return [score for half in (fits[: len(fits) // 2], fits[len(fits) // 2 :]) for score in _surviving(score_together, half)]
+            half = len(fits) // 2
+            return _surviving(score_together, fits[:half]) + _surviving(score_together, fits[half:])
         log.warning("the fit of %s failed: %s", fits[0], error)
         return [FAILED]
 

@@ -21,7 +21,9 @@ AS_IF_LARGE = {
 @pytest.mark.parametrize("job", [price_day_end_labels, price_forecast_rmse])
 def test_a_busy_day_is_split_in_the_join_with_the_closes(spark, tmp_path, job):
     opening = datetime(2021, 6, 1, 14, tzinfo=UTC)
-    bars = [(n, "BUSY" if n % 3 == 0 else f"S{n % 200}", opening + timedelta(seconds=n), 1.0 + n, 1.0) for n in range(9000)]
+    bars = [
+        (n, "BUSY" if n % 3 == 0 else f"S{n % 200}", opening + timedelta(seconds=n), 1.0 + n, 1.0) for n in range(9000)
+    ]
     bars.append((9000, "BUSY", opening - timedelta(days=7), 1.0, 1.0))
     with configured(spark, AS_IF_LARGE):
         result = job(spark, write_table(tmp_path, PRICE_BARS, bars))

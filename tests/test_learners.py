@@ -148,7 +148,9 @@ def test_projection_jobs_keep_the_greatest_training_variance(spark, folder, requ
 def test_a_tree_takes_the_best_split_and_can_be_read_as_a_smaller_tree(criterion):
     random = np.random.default_rng(7)
     bins, copies = random.integers(0, 20, (1, 400), dtype=np.uint8), random.integers(1, 4, 400)
-    sample = Sample(bins.T, (bins[0] + random.integers(0, 15, 400)) // 12, copies, np.arange(400, dtype=np.uint64), 3, 20)
+    sample = Sample(
+        bins.T, (bins[0] + random.integers(0, 15, 400)) // 12, copies, np.arange(400, dtype=np.uint64), 3, 20
+    )
     members, root = Members(np.zeros(400, int), np.arange(400), copies.astype(float)), np.zeros(1, int)
 
     def impurity(side):
@@ -183,7 +185,9 @@ def test_deep_forests_learn_and_ignore_the_layout_and_the_handover(spark, settin
 def test_every_tree_has_its_own_top_and_keeps_its_depth_and_no_task_gets_a_large_node(spark):
     x, labels = checkerboard(6000, 0)
     x[:2000] = x[0]
-    forests = grow_forests(examples(spark, x, label=labels), "features", "label", [Growth()], Size(12, 6), handover_rows=300)
+    forests = grow_forests(
+        examples(spark, x, label=labels), "features", "label", [Growth()], Size(12, 6), handover_rows=300
+    )
     tops, below = forests.tops, [Trees.from_bytes(row.nodes) for row in forests.subtrees.collect()]
     assert len(set(zip(tops.feature[:12], tops.threshold[:12]))) > 3
     assert max(trees.depth.max() for trees in (tops, *below)) == 6

@@ -69,7 +69,9 @@ def test_chain_scores_are_those_of_literal_fits(spark, tiny_data, tmp_path):
     def predict(candidate, learned):
         def prepared(values):
             known = values[learned].dropna()
-            x = values.fillna(known.median() if candidate.fill == "median" else known.mean() + 3 * known.std()).to_numpy()
+            x = values.fillna(
+                known.median() if candidate.fill == "median" else known.mean() + 3 * known.std()
+            ).to_numpy()
             if candidate.transform == "yeo_johnson":
                 return brute_force.power_transform(x[learned], x, "yeo-johnson")[1]
             return (x - x[learned].mean()) / x[learned].std()
@@ -81,9 +83,13 @@ def test_chain_scores_are_those_of_literal_fits(spark, tiny_data, tmp_path):
     assert len(found) == 18 and (cases[MEASURES] <= 0).any(axis=None)
     for candidate in found:
         hits = (np.mean((predict(candidate, folds != fold) == labels)[folds == fold]) for fold in range(3))
-        assert candidate.mean_accuracy == pytest.approx(-1 if candidate.transform == "box_cox" else sum(hits) / 3, abs=0.005)
+        assert candidate.mean_accuracy == pytest.approx(
+            -1 if candidate.transform == "box_cox" else sum(hits) / 3, abs=0.005
+        )
     (best,) = (candidate for candidate in found if candidate.is_best)
-    reloaded = PipelineModel.load(f"{tmp_path}/model").transform(CASES.read(spark, tiny_data).dropna(subset="diagnosis"))
+    reloaded = PipelineModel.load(f"{tmp_path}/model").transform(
+        CASES.read(spark, tiny_data).dropna(subset="diagnosis")
+    )
     assert [row[1] for row in rows_of(reloaded, "case_id", "predicted")] == list(classes[predict(best, folds >= 0)])
 
 
@@ -139,7 +145,9 @@ def test_the_price_change_regression_solves_its_normal_equations(spark, data):
 
     def predict(penalty, learned, wanted):
         scaled = (x - x[learned].mean(axis=0)) / x[learned].std(axis=0)
-        weights = np.linalg.solve(scaled[learned].T @ scaled[learned] + penalty * np.eye(10), y[learned] @ scaled[learned])
+        weights = np.linalg.solve(
+            scaled[learned].T @ scaled[learned] + penalty * np.eye(10), y[learned] @ scaled[learned]
+        )
         return scaled[wanted] @ weights + y[learned].mean()
 
     def unexplained(penalty):
@@ -215,7 +223,9 @@ def test_gradient_histograms_beat_grey_values(spark, data, tmp_path):
 
 
 def test_a_fine_tuned_network_recognises_objects(spark, data, tmp_path):
-    assert held_out_accuracy(recognition.image_finetuned_job(spark, data, tmp_path).toPandas(), "class_name", tmp_path) >= 0.55
+    assert held_out_accuracy(
+        recognition.image_finetuned_job(spark, data, tmp_path).toPandas(), "class_name", tmp_path
+    ) >= 0.55
 
 
 def test_fine_tuning_resumes_exactly_and_its_checkpoint_serves_as_the_network(spark, tiny_data, tmp_path):
