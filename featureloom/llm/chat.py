@@ -46,6 +46,7 @@ def expand_replies(
     *,
     target_role: str = "assistant",
     keep_unanswered: bool = False,
+    max_chars: int = 1 << 27,
     conversation_col: str = "conv_id",
     order_col: str = "turn",
     role_col: str = "role",
@@ -60,8 +61,11 @@ def expand_replies(
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and a
     repeated row is a repeated turn. Rows without a conversation id form one conversation. Other
-    columns are ignored, and no rows give no examples. Nothing is truncated. The turns are shuffled once
-    and examples are cut one at a time, so a task holds no more than the longest example that it writes.
+    columns are ignored, and no rows give no examples.
+
+    The turns are shuffled once, and examples are cut one at a time. An example is one string, so its
+    conversation has to fit in a task. One of more than ``max_chars`` is an error, raised while its turns
+    still stream by; nothing is ever truncated.
     """
     rows = turns.select(
         named(conversation_col).alias("conv_id"),
@@ -72,14 +76,16 @@ def expand_replies(
     body = escape(F.col("text"))
     rendered = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END), body, F.lit(TURN_END))
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    stop = F.sum(F.length(rendered)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    complaint = F.format_string(f"conversation %s has more than {max_chars} characters", F.col("conv_id"))
     placed = rows.select(
         "conv_id",
         rendered.alias("rendered"),
         (F.col("role") == target_role).alias("is_reply"),
         F.when(F.col("role") == target_role, F.length(body)).otherwise(0).alias("trainable"),
         F.row_number().over(in_order).cast("long").alias("n_turns"),
-        F.sum(F.length(rendered)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("stop"),
-    )
+        stop.alias("stop"),
+    ).withColumn("stop", F.when(F.col("stop") <= max_chars, F.col("stop")).otherwise(F.raise_error(complaint)))
     conversations = placed.groupBy("conv_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "rendered")))["rendered"], "").alias("whole"),
         F.collect_list(F.struct("n_turns", "stop", "trainable", "is_reply")).alias("marks"),

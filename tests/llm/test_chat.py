@@ -3,6 +3,8 @@
 import hashlib
 import itertools
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from featureloom.llm.chat import audit_examples, expand_replies, parse_turns, trainable_text
@@ -61,6 +63,12 @@ def test_odd_conversations_are_read_back_whole(spark):
     assert rows_of(expand_replies(table(spark, [], SCHEMA))) == []
 
 
+def test_a_conversation_beyond_the_bound_is_refused_and_not_cut(spark):
+    turns = table(spark, [(7, turn, "assistant", "reply") for turn in range(10)], SCHEMA)
+    with pytest.raises(SparkRuntimeException, match="conversation 7 has more than 300 characters"):
+        expand_replies(turns, max_chars=300).collect()
+
+
 def test_the_job_takes_one_shuffle_and_no_python(spark, tiny_data):
     examples = chat_examples(spark, tiny_data)
     assert runs_without_python(examples) and plan_of(audit_examples(examples)).count("Exchange") == 1
