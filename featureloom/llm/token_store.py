@@ -3,8 +3,9 @@
 A store is a folder of these files, with all numbers little-endian:
 
 - ``ids/*.bin``: nothing but ids, 16 or 32 bits wide. Documents follow each other in key order.
+- ``ids/*.off``: where each document of that shard starts, and where the last one ends, 64 bits wide.
 - ``index/*.idx``: the index of one share of the keys: a pilot for each key, then a slot for each key with
-  its fingerprint, then an entry for each document with its shard, offset and length.
+  its fingerprint, the number of its first document in the store and how many documents it has.
 - ``catalog``: a Parquet table of the keys and their places, from which the index is built.
 - ``manifest.json``: the id type and the files that count. It is written last.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from itertools import chain, groupby
 
 import numpy as np
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.values import named
-from featureloom.llm.batches import SLICE_BYTES, offsets_of, ranges, slices
+from featureloom.llm.batches import SLICE_BYTES, key_runs, offsets_of, owners_of, ranges, slices
 from featureloom.llm.perfect_hash import find_pilots, groups_of, slots_of
 from featureloom.llm.shards import by_shard, shards_for
 from featureloom.llm.tokenizing import TextEncoder
@@ -36,8 +38,8 @@ from featureloom.sources import files
 from featureloom.sources.outputs import Outputs
 
 PILOT = np.dtype("<i4")
-SLOT = np.dtype([("fingerprint", "<u8"), ("first_entry", "<u4"), ("entries", "<u4")])
-ENTRY = np.dtype([("shard", "<i4"), ("length", "<i4"), ("offset", "<i8")])
+SLOT = np.dtype([("fingerprint", "<u8"), ("first", "<i8"), ("documents", "<i8")])
+OFFSET = np.dtype("<i8")
 
 # The most files of either kind that a manifest lists.
 MAX_FILES = 2_000_000
@@ -82,8 +84,6 @@ def _open(folder: str, name: str) -> pa.NativeFile:
 
 def _gather(file: pa.NativeFile, base: int, dtype: np.dtype, positions: np.ndarray) -> np.ndarray:
     """Records of the array at byte ``base``, by one read of the stretch that holds them."""
-    if not len(positions):
-        return np.empty(0, dtype)
     low, high = int(positions.min()), int(positions.max()) + 1
     stretch = file.read_at((high - low) * dtype.itemsize, base + low * dtype.itemsize)
     return np.frombuffer(stretch, dtype)[positions - low]
@@ -91,11 +91,11 @@ def _gather(file: pa.NativeFile, base: int, dtype: np.dtype, positions: np.ndarr
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A written store: its shards as ``(file, ids)`` and its index parts as ``(file, keys)``, by number."""
+    """A written store: its shards as ``(name, documents, ids)`` and its index parts as ``(file, keys)``."""
 
     folder: str
     dtype: str
-    shards: list[tuple[str | None, int]]
+    shards: list[tuple[str | None, int, int]]
     parts: list[tuple[str | None, int]]
 
     @classmethod
@@ -107,8 +107,8 @@ class TokenStore:
     def get(self, key: int | str | None) -> list[np.ndarray]:
         """The ids of each document with this key; none for an unknown key. One document takes four small reads."""
         key_hash, fingerprint = _local_hash("k", key), _local_hash("f", key)
-        _, entries = self._find(int(fingerprint.view(np.int64)[0]) % len(self.parts), key_hash, fingerprint)
-        return list(self._payloads(entries["shard"], entries["offset"], entries["length"]))
+        _, *runs = self._find(int(fingerprint.view(np.int64)[0]) % len(self.parts), key_hash, fingerprint)
+        return [ids for shard, row, n in zip(*runs) for _, ids in self._documents(shard, np.arange(row, row + n))]
 
     def read(self, keys: DataFrame, key_col: str = "key") -> DataFrame:
         """Look the distinct keys up in the index and fetch their documents. Unknown keys give no row.
@@ -119,51 +119,57 @@ class TokenStore:
         spark = keys.sparkSession
         wanted = keys.select(named(key_col).alias("key")).distinct().select("key", *_key_hashes(F.col("key")))
         key_type = wanted.schema["key"].dataType.simpleString()
-        shard_starts = offsets_of([ids for _, ids in self.shards])
 
         def find(rows: pa.Table) -> pa.Table:
-            asked, entries = self._find(
-                rows["part"][0].as_py(), *map(_unsigned, (rows["key_hash"], rows["fingerprint"]))
-            )
-            return pa.table({"key": rows["key"].take(asked), **{name: entries[name] for name in ENTRY.names}})
+            hashes = _unsigned(rows["key_hash"]), _unsigned(rows["fingerprint"])
+            asked, shard, row, n = self._find(rows["part"][0].as_py(), *hashes)
+            return pa.table({"key": rows["key"].take(asked), "shard": shard.astype(np.int32), "row": row, "n": n})
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                _, firsts = np.unique(offsets_of(batch["length"].to_numpy())[:-1] // SLICE_BYTES, return_index=True)
-                for start, stop in zip(firsts, [*firsts[1:], len(batch)]):
-                    rows = batch[start:stop]
-                    shard, offset, length = (rows[name].to_numpy() for name in ("shard", "offset", "length"))
-                    ids = [payload.astype("<u4").tobytes() for payload in self._payloads(shard, offset, length)]
-                    columns = [rows["key"], shard_starts[shard] + offset, length.astype(np.int64), ids]
-                    yield pa.record_batch(columns, names=["key", "start", "n_tokens", "ids"])
+            for runs in key_runs(batches, ["shard"]):
+                keys, rows = runs["key"].take(owners_of(runs["n"])), ranges(runs["row"].to_numpy(), runs["n"])
+                documents = enumerate(self._documents(runs["shard"][0].as_py(), rows))
+                for _, stretch in groupby(documents, key=lambda found: found[1][0] // SLICE_BYTES):
+                    at, starts, ids = zip(*((at, start, ids.astype("<u4").tobytes()) for at, (start, ids) in stretch))
+                    yield pa.record_batch({"key": keys.take(list(at)), "start": starts, "ids": ids})
 
         places = by_shard(wanted.withColumn("part", _index_part(len(self.parts))), "part", len(self.parts))
-        places = places.applyInArrow(find, f"key {key_type}, shard int, length int, offset long")
+        places = places.applyInArrow(find, f"key {key_type}, shard int, row long, n long")
         in_file_order = places.repartitionById(task_count(spark, len(self.shards)), "shard")
-        return in_file_order.sortWithinPartitions("shard", "offset").mapInArrow(
-            fetch, f"key {key_type}, start long, n_tokens long, ids binary"
-        )
-
-    def _find(self, part: int, key_hashes: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The entries of some keys of one index part, each with the position of the key that found it."""
-        name, n = self.parts[part]
-        if not n:
-            return np.empty(0, np.int64), np.empty(0, ENTRY)
-        with _open(self.folder, name) as file:
-            pilots = _gather(file, 0, PILOT, groups_of(key_hashes, n))
-            slots = _gather(file, n * PILOT.itemsize, SLOT, slots_of(key_hashes, pilots, n))
+        in_file_order = in_file_order.sortWithinPartitions("shard", "row")
+        fetched = in_file_order.mapInArrow(fetch, f"key {key_type}, start long, ids binary")
+        return fetched.selectExpr("key", "start", "octet_length(ids) DIV 4 AS n_tokens", "ids")
+
+    @cached_property
+    def _shard_starts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many documents, and how many ids, lie before each shard."""
+        _, documents, ids = zip(*self.shards)
+        return offsets_of(documents), offsets_of(ids)
+
+    def _find(self, part: int, key_hashes: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The runs of documents that keys of one index part have: which key, the shard, the first row, how many."""
+        (name, n), known, slots = self.parts[part], np.empty(0, np.int64), np.empty(0, SLOT)
+        if n:
+            with _open(self.folder, name) as file:
+                pilots = _gather(file, 0, PILOT, groups_of(key_hashes, n))
+                slots = _gather(file, n * PILOT.itemsize, SLOT, slots_of(key_hashes, pilots, n))
             known = np.flatnonzero(slots["fingerprint"] == fingerprints)
-            first, counts = (slots[field][known].astype(np.int64) for field in ("first_entry", "entries"))
-            entries = _gather(file, n * (PILOT.itemsize + SLOT.itemsize), ENTRY, ranges(first, counts))
-        return np.repeat(known, counts), entries
 
-    def _payloads(self, shards: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-        width = np.dtype(self.dtype).itemsize
-        places = zip(shards.tolist(), offsets.tolist(), lengths.tolist())
-        for shard, run in groupby(places, key=lambda place: place[0]):
-            with _open(self.folder, self.shards[shard][0]) as file:
-                for _, offset, length in run:
-                    yield np.frombuffer(file.read_at(length * width, offset * width), self.dtype)
+        starts, first = self._shard_starts[0], slots["first"][known]
+        stop = first + slots["documents"][known]
+        low, high = np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, stop)
+        owner, shard = owners_of(high - low), ranges(low, high - low)
+        first, stop = np.maximum(first[owner], starts[shard]), np.minimum(stop[owner], starts[shard + 1])
+        return tuple(column[stop > first] for column in (known[owner], shard, first - starts[shard], stop - first))
+
+    def _documents(self, shard: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Some documents of one shard: the number of ids before each in the store, and its own ids."""
+        name, width, before = self.shards[shard][0], np.dtype(self.dtype).itemsize, int(self._shard_starts[1][shard])
+        with _open(self.folder, f"{name}.off") as file:
+            extents = _gather(file, 0, OFFSET, rows[:, None] + np.arange(2))
+        with _open(self.folder, f"{name}.bin") as file:
+            for start, stop in extents.tolist():
+                yield before + start, np.frombuffer(file.read_at((stop - start) * width, start * width), self.dtype)
 
 
 def _write_shards(rows: DataFrame, folder: str, encoder: TextEncoder, shards: int) -> DataFrame:
@@ -172,57 +178,54 @@ def _write_shards(rows: DataFrame, folder: str, encoder: TextEncoder, shards: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        name, written = f"ids/{first['shard'][0].as_py():07d}-{uuid.uuid4().hex[:12]}.bin", 0
-        with _create(folder, name) as file:
+        name, lengths = f"ids/{first['shard'][0].as_py():07d}-{uuid.uuid4().hex[:12]}", []
+        with _create(folder, f"{name}.bin") as file:
             for batch in chain([first], batches):
-                lengths = []
                 for ids, counts in map(encoder.encode, slices(batch["text"])):
                     file.write(ids.tobytes())
-                    lengths.append(counts)
-                offsets = written + offsets_of(np.concatenate(lengths))
-                written = offsets[-1]
-                columns = [batch["key"], batch["shard"], pa.repeat(name, len(batch)), offsets[:-1], np.diff(offsets)]
-                yield pa.record_batch(columns, names=["key", "shard", "file", "offset", "length"])
+                    lengths += counts.tolist()
+                rows = np.arange(len(lengths) - len(batch), len(lengths))
+                columns = [batch["key"], batch["shard"], pa.repeat(name, len(batch)), rows, lengths[rows[0] :]]
+                yield pa.record_batch(columns, names=["key", "shard", "name", "row", "length"])
+        with _create(folder, f"{name}.off") as file:
+            file.write(offsets_of(lengths).astype(OFFSET).tobytes())
 
     order = ["key", "content", "row"]
     ranged = rows.withColumns({"content": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
     ranged = ranged.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, shard int, file string, offset long, length long"
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, shard int, name string, row long, length long"
     return ranged.select("key", "text", F.spark_partition_id().alias("shard")).mapInArrow(write, schema)
 
 
-def _write_index(catalog: DataFrame, folder: str, parts: int) -> DataFrame:
-    """Build and write the perfect hash of each share of the keys, and return ``(part, file, keys)``."""
+def _write_index(catalog: DataFrame, folder: str, shard_starts: np.ndarray, parts: int) -> DataFrame:
+    """Build and write the perfect hash of each share of the keys, and return ``(part, file, keys)``.
+
+    The documents of a key lie together, so one slot stands for them however many they are.
+    """
 
     def write(rows: pa.Table) -> pa.Table:
-        part, key_hashes = rows["part"][0].as_py(), _unsigned(rows["key_hash"])
-        pilots = find_pilots(np.unique(key_hashes))
-        n = len(pilots)
-        row_slots = slots_of(key_hashes, pilots[groups_of(key_hashes, n)], n)
-
-        slots, entries = np.zeros(n, SLOT), np.zeros(len(rows), ENTRY)
-        slots["fingerprint"][row_slots] = fingerprints = _unsigned(rows["fingerprint"])
-        if (slots["fingerprint"][row_slots] != fingerprints).any():
-            raise ValueError("two keys of one index part have the same hash; choose another part_keys")
-        slots["entries"] = np.bincount(row_slots, minlength=n)
-        slots["first_entry"] = offsets_of(slots["entries"])[:-1]
-        for field in ENTRY.names:
-            entries[field] = rows[field].to_numpy()
-        entries = entries[np.lexsort((entries["offset"], entries["shard"], row_slots))]
+        part, key_hashes, n = rows["part"][0].as_py(), _unsigned(rows["key_hash"]), len(rows)
+        pilots, slots = find_pilots(key_hashes), np.zeros(n, SLOT)
+        at = slots_of(key_hashes, pilots[groups_of(key_hashes, n)], n)
+        slots["fingerprint"][at] = _unsigned(rows["fingerprint"])
+        slots["first"][at] = shard_starts[rows["shard"].to_numpy()] + rows["row"].to_numpy()
+        slots["documents"][at] = rows["documents"].to_numpy()
 
         name = f"index/{part:07d}-{uuid.uuid4().hex[:12]}.idx"
         with _create(folder, name) as file:
-            for section in (pilots.astype(PILOT), slots, entries):
-                file.write(section.tobytes())
+            file.write(pilots.astype(PILOT).tobytes() + slots.tobytes())
         return pa.table({"part": [part], "file": [name], "keys": [n]})
 
-    hashed = catalog.select(*ENTRY.names, *_key_hashes(F.col("key"))).withColumn("part", _index_part(parts))
+    keys = catalog.groupBy("key").agg(F.min(F.struct("shard", "row")).alias("first"), F.count("*").alias("documents"))
+    hashed = keys.select("first.*", "documents", *_key_hashes(F.col("key"))).withColumn("part", _index_part(parts))
     return by_shard(hashed, "part", parts).applyInArrow(write, "part long, file string, keys long")
 
 
-def _numbered_files(listing: DataFrame, at_least: int) -> list[tuple[str | None, int]]:
-    found = {number: (name, size) for number, name, size in collect_bounded(listing, MAX_FILES, "files")}
-    return [found.get(number, (None, 0)) for number in range(max(at_least, max(found, default=0) + 1))]
+def _numbered_files(listing: DataFrame, at_least: int) -> list[tuple]:
+    """The rows of a listing, in the order of its first column. A number without a file gets no name and size 0."""
+    found = {row[0]: row[1:] for row in collect_bounded(listing, MAX_FILES, "files")}
+    absent = (None, *(0 for _ in listing.columns[2:]))
+    return [found.get(number, absent) for number in range(max(at_least, max(found, default=0) + 1))]
 
 
 def write_token_store(
@@ -249,7 +252,8 @@ def write_token_store(
     shards, parts = max(shards_for(n_bytes, shard_bytes), cores(spark)), shards_for(n_rows, part_keys)
 
     catalog = Outputs(spark, folder).write("catalog", _write_shards(rows, uri, encoder, shards))
-    shard_files = _numbered_files(catalog.groupBy("shard", "file").sum("length"), 1)
-    store = TokenStore(uri, encoder.dtype, shard_files, _numbered_files(_write_index(catalog, uri, parts), parts))
+    shard_files = _numbered_files(catalog.groupBy("shard", "name").agg(F.count("*"), F.sum("length")), 1)
+    index = _write_index(catalog, uri, offsets_of([documents for _, documents, _ in shard_files]), parts)
+    store = TokenStore(uri, encoder.dtype, shard_files, _numbered_files(index, parts))
     files.write_json(spark, f"{folder}/manifest.json", asdict(store))
     return store

@@ -59,7 +59,7 @@ def test_odd_rows_come_back_by_key_and_lie_in_key_order(spark, byte_encoder, tmp
     rows, folder = [*texts.items(), (1, "twice"), (1, "other")], f"{tmp_path}/a store"
     write_token_store(documents(spark, rows), folder, byte_encoder, shard_bytes=100_000, part_keys=40)
     store = TokenStore.open(spark, folder)
-    raw = np.concatenate([np.fromfile(f"{folder}/{name}", "<u2") for name, _ in store.shards if name])
+    raw = np.concatenate([np.fromfile(f"{folder}/{name}.bin", "<u2") for name, *_ in store.shards if name])
 
     asked = documents(spark, [(key, None) for key in [*texts, 1, *range(1000, 1500)]])
     found = store.read(asked, "doc_id").orderBy("start").collect()
@@ -71,6 +71,14 @@ def test_odd_rows_come_back_by_key_and_lie_in_key_order(spark, byte_encoder, tmp
         assert sorted(ids.tolist() for ids in store.get(key)) == expected
 
 
+def test_a_key_with_a_third_of_the_rows_spreads_over_shards_and_takes_one_slot(spark, byte_encoder, tmp_path):
+    docs = documents(spark, [(n, f"text {n}") if n % 3 else (300, "again") for n in range(900)])
+    store = write_token_store(docs, str(tmp_path), byte_encoder, shard_bytes=700)
+    assert max(n for _, n, _ in store.shards) < 150 and sum(n for _, n in store.parts) == 601
+    assert [ids.tolist() for ids in store.get(300)] == [whole_ids(STORE_TOKENIZER, "again", 2)] * 300
+    assert len(set(rows_of(store.read(docs, "doc_id"), "start"))) == 900
+
+
 def test_text_keys_and_files_of_a_lost_attempt(spark, byte_encoder, tmp_path):
     docs = table(spark, [("é/1", "one"), ("", "two")], "url string, text string")
     write_token_store(docs, str(tmp_path), byte_encoder, key_col="url")
