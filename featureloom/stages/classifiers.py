@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ ROWS_PER_TREE_TASK = 20_000
 MAX_TREE_TASKS = 20_000
 VALUES_PER_REGRESSION_TASK = 1 << 20
 REGRESSION_TOLERANCE = 1e-5
+NEGLIGIBLE_LOGIT = 1e-5
 
 
 class Classifier(Learner):
@@ -75,6 +77,18 @@ class LogisticModel(ClassifierModel):
         return self.predict_with_confidence(df.withColumn("probabilities", probabilities(features)))
 
 
+def _can_matter(reach: np.ndarray) -> np.ndarray:
+    """0 for the features that together can't move the logits by ``NEGLIGIBLE_LOGIT``, and 1 for the others.
+
+    A feature's ``reach`` is C times its summed squared deviations. MLlib divides each feature by its deviation,
+    so one that holds only rounding noise would make the penalty too steep for it to take any step.
+    """
+    weakest_first = np.argsort(reach, kind="stable")
+    matters = np.ones(len(reach))
+    matters[weakest_first[np.cumsum(reach[weakest_first]) < NEGLIGIBLE_LOGIT]] = 0
+    return matters
+
+
 class LogisticClassifier(Classifier):
     """MLlib's L2 logistic regression on unscaled features, with C weighing the summed cross-entropy."""
 
@@ -101,22 +115,24 @@ class LogisticClassifier(Classifier):
 
     def _weights(self, rows: DataFrame, n_classes: int, n_rows: int) -> np.ndarray:
         own = self.settings
-        summary = rows.select(Summarizer.metrics("normL1", "numNonZeros").summary(rows["_vector"])).first()[0]
-        magnitudes, n_values = (vector.toArray() for vector in summary)
+        summary = rows.select(Summarizer.metrics("normL1", "variance", "numNonZeros").summary(rows["_vector"]))
+        magnitudes, variances, n_values = (vector.toArray() for vector in summary.first()[0])
         if not np.isfinite(magnitudes).all():
             raise ValueError("the regression needs finite features")
-        if n_classes == 1 or not magnitudes.any():
+        matters = _can_matter(own.c * n_rows * variances)
+        if n_classes == 1 or not matters.any():
             sizes = np.array([size for _, size in sorted(rows.groupBy("_label").count().collect())])
             return np.column_stack([np.zeros((n_classes, len(magnitudes))), np.log(sizes / n_rows)])
 
         regression = LogisticRegression(
-            featuresCol="_vector", labelCol="_label", family=own.family, standardization=False
+            featuresCol="_masked", labelCol="_label", family=own.family, standardization=False
         )
         regression.setParams(regParam=1 / (own.c * n_rows), maxIter=own.maxIter, tol=own.tol)
         pieces = math.ceil(max(n_rows / own.blockRows, n_values.sum() / VALUES_PER_REGRESSION_TASK))
         dealt = rows.repartition(task_count(rows.sparkSession, pieces), *own.idCols).sortWithinPartitions(*own.idCols)
+        masked = ElementwiseProduct(scalingVec=Vectors.dense(matters), inputCol="_vector", outputCol="_masked")
         # Every iteration sends the rows' lineage to its tasks, so that is cut first.
-        model = regression.fit(materialize(dealt.select("_vector", "_label")))
+        model = regression.fit(materialize(masked.transform(dealt).select("_masked", "_label")))
         weights = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
         return np.vstack([-weights, weights]) / 2 if own.family == "binomial" else weights
 

@@ -67,6 +67,14 @@ def test_a_binomial_regression_penalises_one_weight_vector(spark):
     np.testing.assert_allclose(model.importances(), np.abs(slopes), atol=1e-9)
 
 
+def test_features_of_rounding_noise_do_not_stall_a_regression(spark):
+    x = np.random.default_rng(0).normal(size=(200, 12)) * np.append(1, np.logspace(-16, -6, 11))
+    labels = (x[:, 0] > 0).astype(int)
+    df = examples(spark, x, label=labels)
+    found = matrix_of(LogisticClassifier(idCols=["id"]).fit(df).transform(df), "probabilities", "id")
+    np.testing.assert_allclose(found, brute_force.logistic_regression(x, labels, 1.0)(x), atol=1e-4)
+
+
 def test_regression_refuses_what_it_cannot_fit(spark):
     df = examples(spark, np.array([[1.0], [np.nan]]), label=[0, 1])
     with pytest.raises(ValueError, match="finite features"):
