@@ -12,13 +12,13 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import arg_max, list_rows
 from featureloom.functions.values import literal_array
 from featureloom.learning.bins import BINS
+from featureloom.learning.conditioning import FeatureSpread, Rotation
 from featureloom.learning.forest import HANDOVER_ROWS, Forests, grow_forests
 from featureloom.learning.logistic import Effort, class_probabilities
 from featureloom.learning.matrices import arrow_features, feature_matrix
@@ -31,7 +31,6 @@ ROWS_PER_TREE_TASK = 20_000
 MAX_TREE_TASKS = 20_000
 VALUES_PER_REGRESSION_TASK = 1 << 20
 REGRESSION_TOLERANCE = 1e-5
-NEGLIGIBLE_LOGIT = 1e-5
 
 
 class Classifier(Learner):
@@ -77,18 +76,6 @@ class LogisticModel(ClassifierModel):
         return self.predict_with_confidence(df.withColumn("probabilities", probabilities(features)))
 
 
-def _can_matter(reach: np.ndarray) -> np.ndarray:
-    """0 for the features that together can't move the logits by ``NEGLIGIBLE_LOGIT``, and 1 for the others.
-
-    A feature's ``reach`` is C times its summed squared deviations. MLlib divides each feature by its deviation,
-    so one that holds only rounding noise would make the penalty too steep for it to take any step.
-    """
-    weakest_first = np.argsort(reach, kind="stable")
-    matters = np.ones(len(reach))
-    matters[weakest_first[np.cumsum(reach[weakest_first]) < NEGLIGIBLE_LOGIT]] = 0
-    return matters
-
-
 class LogisticClassifier(Classifier):
     """MLlib's L2 logistic regression on unscaled features, with C weighing the summed cross-entropy."""
 
@@ -108,27 +95,28 @@ class LogisticClassifier(Classifier):
             classes, n_rows = classes_and_rows(rows, own.labelCol)
             if own.family == "binomial" and len(classes) > 2:
                 raise ValueError(f"a binomial regression cannot tell {len(classes)} classes apart")
-            weights = self._weights(
-                rows.withColumn("_label", class_index(rows, own.labelCol, classes)), len(classes), n_rows
-            )
+            labelled = rows.withColumn("_label", class_index(rows, own.labelCol, classes))
+            spread = FeatureSpread.of(labelled, "_vector", own.c * n_rows)
+            if not is_vector and spread.gains_by_rotation():
+                rotation = Rotation(len(spread.reach))
+                turned = rotation.apply(labelled, "_vector")
+                spread = FeatureSpread.of(turned, "_vector", own.c * n_rows)
+                weights = rotation.undo(self._weights(turned, spread, len(classes), n_rows))
+            else:
+                weights = self._weights(labelled, spread, len(classes), n_rows)
         return self.fitted(LogisticModel, classes=classes, labelType=self._label_type(df), weights=weights)
 
-    def _weights(self, rows: DataFrame, n_classes: int, n_rows: int) -> np.ndarray:
-        own = self.settings
-        summary = rows.select(Summarizer.metrics("normL1", "variance", "numNonZeros").summary(rows["_vector"]))
-        magnitudes, variances, n_values = (vector.toArray() for vector in summary.first()[0])
-        if not np.isfinite(magnitudes).all():
-            raise ValueError("the regression needs finite features")
-        matters = _can_matter(own.c * n_rows * variances)
+    def _weights(self, rows: DataFrame, spread: FeatureSpread, n_classes: int, n_rows: int) -> np.ndarray:
+        own, matters = self.settings, spread.can_matter()
         if n_classes == 1 or not matters.any():
             sizes = np.array([size for _, size in sorted(rows.groupBy("_label").count().collect())])
-            return np.column_stack([np.zeros((n_classes, len(magnitudes))), np.log(sizes / n_rows)])
+            return np.column_stack([np.zeros((n_classes, len(matters))), np.log(sizes / n_rows)])
 
         regression = LogisticRegression(
             featuresCol="_masked", labelCol="_label", family=own.family, standardization=False
         )
         regression.setParams(regParam=1 / (own.c * n_rows), maxIter=own.maxIter, tol=own.tol)
-        pieces = math.ceil(max(n_rows / own.blockRows, n_values.sum() / VALUES_PER_REGRESSION_TASK))
+        pieces = math.ceil(max(n_rows / own.blockRows, spread.n_values / VALUES_PER_REGRESSION_TASK))
         dealt = rows.repartition(task_count(rows.sparkSession, pieces), *own.idCols).sortWithinPartitions(*own.idCols)
         masked = ElementwiseProduct(scalingVec=Vectors.dense(matters), inputCol="_vector", outputCol="_masked")
         # Every iteration sends the rows' lineage to its tasks, so that is cut first.

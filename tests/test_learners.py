@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.draws import poisson
 from featureloom.learning.bins import bin_edges
 from featureloom.learning.blocks import packed
+from featureloom.learning.conditioning import FeatureSpread
 from featureloom.learning.forest import grow_forests
 from featureloom.learning.trees import Growth, Members, Sample, Size, Trees, grow
 from featureloom.plans.images.features import image_hog_features, image_hog_pca
@@ -75,6 +76,22 @@ def test_features_of_rounding_noise_do_not_stall_a_regression(spark):
     np.testing.assert_allclose(found, brute_force.logistic_regression(x, labels, 1.0)(x), atol=1e-4)
 
 
+@pytest.mark.parametrize("width", [7, 16])
+def test_a_regression_on_rotated_features_reaches_the_same_optimum(spark, width):
+    random = np.random.default_rng(0)
+    x = 1 + random.normal(size=(200, width)) * np.logspace(-0.5, -3, width)
+    labels = np.digitize(x[:, 0] + x[:, 1] + random.normal(0, 0.1, 200), [1.8, 2.2])
+    assert FeatureSpread(len(x) * x.var(axis=0), x.size).gains_by_rotation()
+    df = examples(spark, x, label=labels)
+    found = matrix_of(LogisticClassifier(idCols=["id"], tol=1e-9).fit(df).transform(df), "probabilities", "id")
+    np.testing.assert_allclose(found, brute_force.logistic_regression(x, labels, 1.0)(x), atol=1e-4)
+
+
+def test_features_that_all_outweigh_the_penalty_are_not_rotated():
+    assert not FeatureSpread(np.logspace(2, 12, 5), 0).gains_by_rotation()
+    assert not FeatureSpread(np.zeros(3), 0).gains_by_rotation()
+
+
 def test_regression_refuses_what_it_cannot_fit(spark):
     df = examples(spark, np.array([[1.0], [np.nan]]), label=[0, 1])
     with pytest.raises(ValueError, match="finite features"):
