@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,19 +34,33 @@ LEAST_WIDTH = 64
 BUCKETS_PER_VECTOR = 32
 # How many random pairs at the threshold measure the chance that one table finds a link.
 TRIAL_PAIRS = 2000
+# About what the shuffles carry for one probe of a bucket, and for one value of a vector that is sent there.
+PROBE_BYTES, VALUE_BYTES = 32, 8
+
+# One step of the fast transform combines up to eight coordinates, by this matrix.
+_BUTTERFLY = reduce(np.kron, [np.int8([[1, 1], [1, -1]])] * 3)
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two."""
-    width, half = len(columns), 1
-    columns = np.multiply(columns, width**-0.5, order="C")
-    while half < width:
-        pairs = columns.reshape(width // (2 * half), 2, -1)
-        pairs[:, 0], pairs[:, 1] = pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]
-        half *= 2
+    width, done = len(columns), 1
+    while done < width:
+        radix = min(len(_BUTTERFLY), width // done)
+        step = (_BUTTERFLY[:radix, :radix] * radix**-0.5).astype(columns.dtype)
+        columns = (step @ columns.reshape(done, radix, -1)).reshape(width, -1)
+        done *= radix
     return columns
 
 
+def _closest_axes(rows: np.ndarray, count: int) -> np.ndarray:
+    """The positions of each row's ``count`` values of greatest magnitude, the greatest first."""
+    magnitudes, closest = np.abs(rows, order="C"), np.empty((len(rows), count), np.intp)
+    for rank in range(count):
+        closest[:, rank] = magnitudes.argmax(axis=1)
+        magnitudes[np.arange(len(rows)), closest[:, rank]] = -1
+    return closest
+
+
 def _padded_width(length: int) -> int:
     return max(LEAST_WIDTH, 1 << (length - 1).bit_length())
 
@@ -63,16 +78,27 @@ class CrossPolytopeHash:
     def tuned(
         cls, rows: int, length: int, threshold: float, recall: float, probes: int, seed: int
     ) -> CrossPolytopeHash:
-        """Enough buckets for ``rows`` vectors, and enough tables to find a pair at the threshold with ``recall``."""
-        axes = math.ceil(math.log(BUCKETS_PER_VECTOR * rows, 2 * _padded_width(length)))
-        single = cls(axes, 1, probes, seed)
-        first, aside = np.random.default_rng(seed).normal(size=(2, TRIAL_PAIRS, max(length, 2)))
+        """Enough buckets for ``rows`` vectors, and enough tables to find a pair at the threshold with ``recall``.
+
+        One more axis needs more tables, but lets fewer unrelated vectors meet. It is taken if that shuffles less.
+        """
+        least = math.ceil(math.log(BUCKETS_PER_VECTOR * rows, 2 * _padded_width(length)))
+        options = (cls(axes, 1, probes, seed)._repeated(length, threshold, recall) for axes in (least, least + 1))
+        return min(options, key=lambda option: option._bytes_per_vector(rows, length))
+
+    def _bytes_per_vector(self, rows: int, length: int) -> float:
+        """What a vector's probes shuffle. Each stranger that one of them finds sends two vectors to a tile."""
+        strangers = rows / (2 * _padded_width(length)) ** self.axes
+        return self.tables * self.probes * (PROBE_BYTES + 2 * strangers * length * VALUE_BYTES)
+
+    def _repeated(self, length: int, threshold: float, recall: float) -> CrossPolytopeHash:
+        first, aside = np.random.default_rng(self.seed).normal(size=(2, TRIAL_PAIRS, max(length, 2)))
         first /= row_norms(first)[:, None]
         aside -= first * (first * aside).sum(axis=1, keepdims=True)
         second = threshold * first + math.sqrt(1 - threshold**2) * aside / row_norms(aside)[:, None]
-        ours, theirs = single.buckets(first)[:, 0], single.buckets(second)[:, 0]
+        ours, theirs = self.buckets(first)[:, 0], self.buckets(second)[:, 0]
         missed = np.count_nonzero(~(_reaches(ours, theirs) | _reaches(theirs, ours)))
-        return replace(single, tables=math.ceil(math.log(1 - recall, (missed + 1) / (TRIAL_PAIRS + 2))))
+        return replace(self, tables=math.ceil(math.log(1 - recall, (missed + 1) / (TRIAL_PAIRS + 2))))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket keys by vector, table and probe. A vector's first probe is its home."""
@@ -90,7 +116,7 @@ class CrossPolytopeHash:
             turned = columns
             for signs in random.choice(np.float32([-1, 1]), (ROTATION_ROUNDS, width, 1)):
                 turned = hadamard(turned * signs)
-            closest = np.argsort(-np.abs(turned.T), axis=1)[:, : self.probes]
+            closest = _closest_axes(turned.T, self.probes)
             values = np.take_along_axis(turned.T, closest, axis=1)
             vertices = (2 * closest + (values < 0)).astype(np.uint64)
             keys = (scramble(keys)[:, :, None] ^ vertices[:, None, :]).reshape(n, -1)
@@ -115,12 +141,14 @@ def _links_in_tile(rows: pa.RecordBatch, hashing: CrossPolytopeHash, threshold:
     if not len(guest):
         return guest, host
 
-    buckets = flat_values(rows["buckets"])[0].reshape(len(rows), hashing.tables, -1).swapaxes(0, 1)
-    table, numbers = rows["table"][0].as_py(), rows["number"].to_numpy()
-    for earlier in buckets[:table]:
+    *before, own = flat_values(rows["buckets"])[0].reshape(len(rows), -1, hashing.probes).swapaxes(0, 1)
+    numbers = rows["number"].to_numpy()
+    for earlier in before:
         is_new = ~(_reaches(earlier[guest], earlier[host]) | _reaches(earlier[host], earlier[guest]))
         guest, host = guest[is_new], host[is_new]
-    is_ours = (numbers[guest] < numbers[host]) | ~_reaches(buckets[table][host], buckets[table][guest])
+        if not len(guest):
+            return guest, host
+    is_ours = (numbers[guest] < numbers[host]) | ~_reaches(own[host], own[guest])
     return guest[is_ours], host[is_ours]
 
 
@@ -156,8 +184,11 @@ def _hash_nodes(nodes: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
                 buckets = hashing.buckets(vector_matrix(rows["vector"]))
                 yield rows.append_column("buckets", list_rows(buckets.reshape(len(rows), -1)))
 
-    schema = "node binary, copies long, vector array<double>, buckets array<long>"
-    hashed = nodes.select("node", "copies", "vector").mapInArrow(with_buckets, schema)
+    # If single precision holds every value exactly, the vectors travel in it and are widened inside the tasks.
+    is_single = nodes.where(F.col("vector") != F.col("vector").cast("array<float>").cast("array<double>")).isEmpty()
+    kind = "array<float>" if is_single else "array<double>"
+    schema = f"node binary, copies long, vector {kind}, buckets array<long>"
+    hashed = nodes.select("node", "copies", F.col("vector").cast(kind)).mapInArrow(with_buckets, schema)
     return materialize(hashed.withColumn("number", F.monotonically_increasing_id()))
 
 
@@ -202,8 +233,12 @@ def embedding_classes(
             if len(guests):
                 yield summarize_links(tile, guests, hosts)
 
-    shipped = _tiles(hashed, hashing, block_rows).join(hashed, "number").repartition("bucket", "tile")
-    summaries = shipped.sortWithinPartitions("bucket", "tile").mapInArrow(verify, LINK_SUMMARY)
+    # To tell whether two vectors met before, a tile needs only 32 bits of each key, and none of later tables.
+    so_far = F.slice("buckets", 1, ((F.col("table") + 1) * hashing.probes).cast("int"))
+    short = F.transform(so_far, lambda key: F.hash(key))
+    shipped = _tiles(hashed, hashing, block_rows).join(hashed, "number").withColumn("buckets", short).drop("table")
+    tiled = shipped.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
+    summaries = tiled.mapInArrow(verify, LINK_SUMMARY)
     classes = link_classes(rows.drop("vector"), nodes.drop("vector"), summaries)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return classes.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))

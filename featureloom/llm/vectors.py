@@ -21,7 +21,7 @@ def has_direction(vector: Column) -> Column:
 
 def vector_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows, each scaled by a power of two. That changes no cosine and prevents overflow."""
-    matrix = contiguous(vectors).flatten().to_numpy().reshape(len(vectors), -1)
+    matrix = contiguous(vectors).flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

@@ -1,6 +1,7 @@
 """Near-duplicate vectors and nearest neighbours against all pairs."""
 
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -27,9 +28,10 @@ def at_cosine(vectors, cosines, random):
     return cosines * vectors + np.sqrt(1 - cosines**2) * aside
 
 
-def test_the_fast_transform_is_the_hadamard_matrix():
+@pytest.mark.parametrize("doublings", [1, 3, 4, 6, 8])
+def test_the_fast_transform_is_the_hadamard_matrix(doublings):
     step = np.array([[1, 1], [1, -1]]) / 2**0.5
-    np.testing.assert_allclose(hadamard(np.eye(8)), np.kron(np.kron(step, step), step))
+    np.testing.assert_allclose(hadamard(np.eye(2**doublings)), reduce(np.kron, [step] * doublings))
 
 
 @pytest.mark.parametrize(("rows", "length"), [(100, 3), (10**6, 64), (10**10, 100)])
@@ -57,6 +59,16 @@ def test_classes_equal_those_of_all_pairs_when_a_third_of_the_rows_are_near_copi
     assert rows_of(found) == sorted(expected)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    random = np.random.default_rng(0)
+    lone = random.normal(size=(100, 64))
+    vectors = np.vstack([lone, at_cosine(lone, 0.95, random)]).astype(np.float32).astype(np.float64)
+    linked = (unit(vectors[:100]) * unit(vectors[100:])).sum(axis=1) >= 0.95
+    rows = table(spark, enumerate([*vectors.tolist(), *WITHOUT_DIRECTION]), "vec_id long, embedding array<float>")
+    found = [row[1] for row in rows_of(embedding_classes(rows, recall=1 - 1e-9))]
+    assert 0 < linked.sum() < 100 and found == [*linked, *linked, *[0] * len(WITHOUT_DIRECTION)]
+
+
 def test_odd_vectors_link_with_nothing(spark, tmp_path):
     rows = [
         *enumerate(WITHOUT_DIRECTION), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1e300, 1e-300]), (None, [2.0, 0.0])
