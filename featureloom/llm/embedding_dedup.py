@@ -24,7 +24,7 @@ from featureloom.functions.values import named
 from featureloom.llm.batches import key_runs
 from featureloom.llm.components import LINK_SUMMARY, link_classes, node_of, summarize_links
 from featureloom.llm.shards import shard_of
-from featureloom.llm.vectors import by_length, has_direction, row_norms, vector_matrix
+from featureloom.llm.vectors import by_length, has_direction, narrowed, row_norms, vector_matrix
 from featureloom.runtime import materialize
 
 ROTATION_ROUNDS = 3
@@ -184,11 +184,8 @@ def _hash_nodes(nodes: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
                 buckets = hashing.buckets(vector_matrix(rows["vector"]))
                 yield rows.append_column("buckets", list_rows(buckets.reshape(len(rows), -1)))
 
-    # If single precision holds every value exactly, the vectors travel in it and are widened inside the tasks.
-    is_single = nodes.where(F.col("vector") != F.col("vector").cast("array<float>").cast("array<double>")).isEmpty()
-    kind = "array<float>" if is_single else "array<double>"
-    schema = f"node binary, copies long, vector {kind}, buckets array<long>"
-    hashed = nodes.select("node", "copies", F.col("vector").cast(kind)).mapInArrow(with_buckets, schema)
+    nodes = narrowed(nodes.select("node", "copies", "vector"))
+    hashed = nodes.mapInArrow(with_buckets, nodes.withColumn("buckets", F.lit(None).cast("array<long>")).schema)
     return materialize(hashed.withColumn("number", F.monotonically_increasing_id()))
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.values import named
 from featureloom.llm.shards import by_shard, shard_of, shards_for
-from featureloom.llm.vectors import by_length, has_direction, row_norms, vector_matrix
+from featureloom.llm.vectors import by_length, has_direction, narrowed, row_norms, vector_matrix
 from featureloom.operators.ordering import top_per_group
-from featureloom.runtime import materialize
+from featureloom.runtime import cores, materialize
 
 TILE_QUERIES, TILE_CANDIDATES = 512, 4096
 # Single precision sums this many products of two codes without error.
@@ -79,7 +79,8 @@ def _survivors(queries: Quantized, candidates: Quantized, own: np.ndarray, floor
     lower, upper = queries.bounds(candidates)
     here = np.flatnonzero((own >= 0) & (own < lower.shape[1]))
     lower[here, own[here]] = -np.inf
-    if lower.shape[1] >= k:
+    # Once every heap is full, its floor prunes about as well as the tile's own k-th bound, and costs nothing.
+    if lower.shape[1] >= k and np.isinf(floor).any():
         floor = np.maximum(floor, np.partition(lower, -k, axis=1)[:, -k])
     survives = upper >= floor[:, None]
     survives[here, own[here]] = False
@@ -107,7 +108,7 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, k
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = rows.select(named(id_col).cast("long").alias("id"), named(vector_col).cast("array<double>").alias("vector"))
     usable = rows.where(F.col("id").isNotNull() & has_direction(F.col("vector")))
-    return materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
+    return narrowed(materialize(usable.groupBy("id").agg(F.min("vector").alias("vector"))))
 
 
 def nearest_neighbours(
@@ -115,7 +116,7 @@ def nearest_neighbours(
     candidates: DataFrame,
     k: int = 10,
     *,
-    block_values: int = 1 << 20,
+    block_values: int = 1 << 22,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -123,7 +124,8 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision. The
     bounds prune nothing that belongs in the result, so recall is 1. Ties go to the smaller id. Both
-    sides are cut into blocks of about ``block_values`` numbers, and neither is broadcast.
+    sides are cut into blocks of up to about ``block_values`` numbers, and neither is broadcast. A row
+    is shuffled once for each block of the other side, so larger blocks trade memory for less traffic.
 
     A row takes no part if its id is null or its vector is null, empty or zero or holds a null or
     non-finite value. Rows that share an id count once, with the least of their vectors. Vectors of
@@ -133,6 +135,7 @@ def nearest_neighbours(
     height, width = (
         shards_for(side.agg(F.sum(F.size("vector"))).first()[0], block_values) for side in (queries, candidates)
     )
+    width = max(width, shards_for(cores(candidates.sparkSession), height))
 
     def sent_to(side: DataFrame, cells: Column) -> DataFrame:
         return side.withColumns({"is_query": F.lit(side is queries), "cell": F.explode(cells)})

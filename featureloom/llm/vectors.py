@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import contiguous
@@ -19,6 +19,16 @@ def has_direction(vector: Column) -> Column:
     return F.coalesce(complete & (largest > 0) & (largest < float("inf")), F.lit(False))
 
 
+def narrowed(stored: DataFrame) -> DataFrame:
+    """A stored table with its ``vector`` in single precision, if that holds every value exactly.
+
+    The vectors then take half the room in a shuffle, and :func:`vector_matrix` widens them again.
+    """
+    single = F.col("vector").cast("array<float>")
+    is_exact = stored.where(F.col("vector") != single.cast("array<double>")).isEmpty()
+    return stored.withColumn("vector", single) if is_exact else stored
+
+
 def vector_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows, each scaled by a power of two. That changes no cosine and prevents overflow."""
     matrix = contiguous(vectors).flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)

@@ -109,6 +109,14 @@ def test_many_blocks_find_the_exact_neighbours(spark):
     ]
 
 
+def test_single_precision_on_one_side_costs_the_other_no_digits(spark):
+    query, candidates = np.array([1.0, 0.5]), np.array([[0.1, 0.7], [0.1 + 1e-12, 0.7]])
+    sides = (table(spark, rows, EMBEDDINGS.columns) for rows in ([(9, query.tolist())], enumerate(candidates.tolist())))
+    exact = unit(candidates) @ unit(query)
+    expected = [(9, rank, other, pytest.approx(exact[other], abs=1e-15)) for rank, other in ((1, 1), (2, 0))]
+    assert rows_of(nearest_neighbours(*sides)) == expected
+
+
 def test_odd_rows_take_no_part_in_the_search(spark):
     usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [-2.0, 0.0]), (11, [5.0, 5.0]), (12, [1.0]), (None, [1.0, 1.0])]
     rows = table(spark, [*enumerate(WITHOUT_DIRECTION), *usable], EMBEDDINGS.columns)
