@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -101,22 +102,30 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct), np.uint64, len(self.distinct))
 
 
-def key_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """One batch for each run of rows with equal numeric ``keys``. For many small groups this beats a grouped map."""
-    held, held_key = [], None
+def run_borders(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Where each run of rows with equal numeric ``keys`` starts, and where the last one ends."""
+    values = np.column_stack([batch[key].to_numpy() for key in keys])
+    return np.concatenate([[0], np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1, [len(batch)]])
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about the same size, but cut only where the numeric ``keys`` change."""
+    held = []
     for batch in filter(len, batches):
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
-        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(batch)]
-        for start, stop in zip(cuts, cuts[1:]):
-            key = values[start].tolist()
-            if held and key != held_key:
-                yield _joined(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
-            held_key = key
+        last = int(run_borders(batch, keys)[-2])
+        if last or (held and any(held[0][key][0] != batch[key][0] for key in keys)):
+            yield _joined([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
     if held:
         yield _joined(held)
 
 
+def key_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with equal numeric ``keys``. For many small groups this beats a grouped map."""
+    for batch in whole_runs(batches, keys):
+        yield from (batch.slice(start, stop - start) for start, stop in pairwise(run_borders(batch, keys).tolist()))
+
+
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)

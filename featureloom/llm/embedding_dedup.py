@@ -4,6 +4,7 @@ One hash turns a vector by three rounds of random signs and fast Hadamard transf
 signed axis that it then lies closest to. A table's bucket is several such axes. A vector lives in its
 closest bucket and also probes the next closest. Two vectors are candidates if one probes or shares the
 home of the other; the first table where that happens verifies their cosine, so each link counts once.
+Candidates are found from bucket keys alone, and a vector is sent only to where it has one to verify.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.arrays import flat_values, list_rows
 from featureloom.functions.draws import scramble
 from featureloom.functions.values import named
-from featureloom.llm.batches import key_runs
+from featureloom.llm.batches import offsets_of, owners_of, run_borders, whole_runs
 from featureloom.llm.components import LINK_SUMMARY, link_classes, node_of, summarize_links
 from featureloom.llm.shards import shard_of
 from featureloom.llm.vectors import by_length, has_direction, narrowed, row_norms, vector_matrix
@@ -37,6 +38,8 @@ TRIAL_PAIRS = 2000
 # About what the shuffles carry for one probe of a bucket, and for one value of a vector that is sent there.
 PROBE_BYTES, VALUE_BYTES = 32, 8
 
+TILE, ROLES = ("bucket", "tile"), ("is_guest", "is_host")
+
 # One step of the fast transform combines up to eight coordinates, by this matrix.
 _BUTTERFLY = reduce(np.kron, [np.int8([[1, 1], [1, -1]])] * 3)
 
@@ -96,7 +99,7 @@ class CrossPolytopeHash:
         first /= row_norms(first)[:, None]
         aside -= first * (first * aside).sum(axis=1, keepdims=True)
         second = threshold * first + math.sqrt(1 - threshold**2) * aside / row_norms(aside)[:, None]
-        ours, theirs = self.buckets(first)[:, 0], self.buckets(second)[:, 0]
+        ours, theirs = self.buckets(first)[:, 0].T, self.buckets(second)[:, 0].T
         missed = np.count_nonzero(~(_reaches(ours, theirs) | _reaches(theirs, ours)))
         return replace(self, tables=math.ceil(math.log(1 - recall, (missed + 1) / (TRIAL_PAIRS + 2))))
 
@@ -127,29 +130,66 @@ class CrossPolytopeHash:
 
 
 def _reaches(probers: np.ndarray, residents: np.ndarray) -> np.ndarray:
-    """Whether each row of one table's bucket keys includes the home of the matching row of ``residents``."""
-    return (probers == residents[:, :1]).any(axis=1)
-
-
-def _links_in_tile(rows: pa.RecordBatch, hashing: CrossPolytopeHash, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    guests, hosts = (np.flatnonzero(rows[role].to_numpy(zero_copy_only=False)) for role in ("is_guest", "is_host"))
-    vectors = vector_matrix(rows["vector"])
-    norms = row_norms(vectors)
-    guest, host = np.nonzero(vectors[guests] @ vectors[hosts].T / np.outer(norms[guests], norms[hosts]) >= threshold)
-    guest, host = guests[guest], hosts[host]
-    guest, host = guest[guest != host], host[guest != host]
-    if not len(guest):
-        return guest, host
-
-    *before, own = flat_values(rows["buckets"])[0].reshape(len(rows), -1, hashing.probes).swapaxes(0, 1)
-    numbers = rows["number"].to_numpy()
-    for earlier in before:
-        is_new = ~(_reaches(earlier[guest], earlier[host]) | _reaches(earlier[host], earlier[guest]))
-        guest, host = guest[is_new], host[is_new]
-        if not len(guest):
-            return guest, host
-    is_ours = (numbers[guest] < numbers[host]) | ~_reaches(own[host], own[guest])
-    return guest[is_ours], host[is_ours]
+    """Whether each prober visits the home of the matching resident. The first axis holds one table's probes."""
+    return (probers == residents[0]).any(axis=0)
+
+
+def _candidates(rows: pa.RecordBatch, probes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs that meet for the first time in some whole tiles, with all tiles of one shape taken at once.
+
+    Gives the positions of the guests by tile, those of the hosts, and a mask by tile, guest and host.
+    """
+    borders, (keys, lengths), numbers = run_borders(rows, TILE), flat_values(rows["keys"]), rows["number"].to_numpy()
+    tile_of, first_key = owners_of(np.diff(borders)), offsets_of(lengths)
+    sides = [np.flatnonzero(rows[role].to_numpy(zero_copy_only=False)) for role in ROLES]
+    starts = [np.searchsorted(tile_of[side], np.arange(len(borders))) for side in sides]
+    sizes = np.column_stack([lengths[borders[:-1]], *map(np.diff, starts)])
+    shapes, shape_of = np.unique(sizes, axis=0, return_inverse=True)
+
+    for number in np.flatnonzero(shapes.all(axis=1)):
+        (n_keys, *shape), alike = shapes[number], np.flatnonzero(shape_of == number)
+        guests, hosts = (side[start[alike, None] + np.arange(n)] for side, start, n in zip(sides, starts, shape))
+        guest, host, slots = guests[:, :, None], hosts[:, None, :], np.arange(n_keys).reshape(-1, probes, 1, 1, 1)
+        *before, (ours, theirs) = zip(keys[first_key[guest] + slots], keys[first_key[host] + slots])
+        is_new = (numbers[guest] < numbers[host]) | ~_reaches(theirs, ours)
+        for ours, theirs in before:
+            is_new &= ~(_reaches(ours, theirs) | _reaches(theirs, ours))
+            if not is_new.any():
+                break
+        else:
+            yield guests, hosts, is_new
+
+
+def _with_candidates(batches: Iterator[pa.RecordBatch], probes: int) -> Iterator[pa.RecordBatch]:
+    """The visits of a vector to a tile in which it meets some other for the first time."""
+    for rows in whole_runs(batches, TILE):
+        is_needed = np.zeros(len(rows), bool)
+        for guests, hosts, is_new in _candidates(rows, probes):
+            is_needed[guests[is_new.any(axis=2)]] = is_needed[hosts[is_new.any(axis=1)]] = True
+        yield rows.drop_columns("keys").filter(is_needed)
+
+
+def _verified_links(batches: Iterator[pa.RecordBatch], probes: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Summaries of the candidates whose cosine reaches the threshold."""
+    for rows in (rows for batch in whole_runs(batches, TILE) for rows in by_length(batch)):
+        vectors, ends = vector_matrix(rows["vector"]), []
+        norms = row_norms(vectors)
+        for guests, hosts, is_new in _candidates(rows, probes):
+            cosines = vectors[guests] @ vectors[hosts].mT / (norms[guests][:, :, None] * norms[hosts][:, None, :])
+            tile, guest, host = np.nonzero(is_new & (cosines >= threshold))
+            ends.append((guests[tile, guest], hosts[tile, host]))
+        if ends:
+            yield summarize_links(rows, *map(np.concatenate, zip(*ends)))
+
+
+def _in_tile_order(visits: DataFrame, hashed: DataFrame, probes: int) -> DataFrame:
+    """The visits with the columns of their vectors, tile by tile.
+
+    To tell whether two vectors met before, a tile needs only 32 bits of their ``keys``, and none of later tables.
+    """
+    so_far = F.slice("buckets", 1, ((F.col("table") + 1) * probes).cast("int"))
+    joined = visits.join(hashed, "number").withColumn("keys", F.transform(so_far, lambda key: F.hash(key)))
+    return joined.drop("buckets").repartition(*TILE).sortWithinPartitions(*TILE)
 
 
 def _tiles(hashed: DataFrame, hashing: CrossPolytopeHash, block_rows: int) -> DataFrame:
@@ -184,7 +224,7 @@ def _hash_nodes(nodes: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
                 buckets = hashing.buckets(vector_matrix(rows["vector"]))
                 yield rows.append_column("buckets", list_rows(buckets.reshape(len(rows), -1)))
 
-    nodes = narrowed(nodes.select("node", "copies", "vector"))
+    nodes = nodes.select("node", "copies", "vector")
     hashed = nodes.mapInArrow(with_buckets, nodes.withColumn("buckets", F.lit(None).cast("array<long>")).schema)
     return materialize(hashed.withColumn("number", F.monotonically_increasing_id()))
 
@@ -217,25 +257,18 @@ def embedding_classes(
     node = node_of(F.coalesce(vector.cast("string"), F.lit("")))
     rows = materialize(embeddings.select(named(id_col).alias("id"), node.alias("node"), vector.alias("vector")))
     summary = F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    nodes = materialize(rows.where(has_direction(F.col("vector"))).groupBy("node").agg(*summary))
+    nodes = materialize(narrowed(rows).where(has_direction(F.col("vector"))).groupBy("node").agg(*summary))
 
     lengths = nodes.groupBy(F.size("vector").alias("length")).count()
     n_rows, length = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (1, 1)
     hashing = CrossPolytopeHash.tuned(n_rows, length, threshold, recall, probes, seed)
     hashed = _hash_nodes(nodes, hashing)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in key_runs(batches, ["bucket", "tile"]):
-            guests, hosts = _links_in_tile(tile, hashing, threshold)
-            if len(guests):
-                yield summarize_links(tile, guests, hosts)
-
-    # To tell whether two vectors met before, a tile needs only 32 bits of each key, and none of later tables.
-    so_far = F.slice("buckets", 1, ((F.col("table") + 1) * hashing.probes).cast("int"))
-    short = F.transform(so_far, lambda key: F.hash(key))
-    shipped = _tiles(hashed, hashing, block_rows).join(hashed, "number").withColumn("buckets", short).drop("table")
-    tiled = shipped.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
-    summaries = tiled.mapInArrow(verify, LINK_SUMMARY)
+    visits = _tiles(hashed, hashing, block_rows)
+    keyed = _in_tile_order(visits, hashed.select("number", "buckets"), probes)
+    needed = keyed.mapInArrow(partial(_with_candidates, probes=probes), visits.schema)
+    verify = partial(_verified_links, probes=probes, threshold=threshold)
+    summaries = _in_tile_order(needed, hashed, probes).mapInArrow(verify, LINK_SUMMARY)
     classes = link_classes(rows.drop("vector"), nodes.drop("vector"), summaries)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return classes.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))

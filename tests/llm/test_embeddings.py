@@ -4,8 +4,10 @@ from collections import Counter
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from featureloom.llm.batches import key_runs, whole_runs
 from featureloom.llm.embedding_dedup import CrossPolytopeHash, embedding_classes, hadamard
 from featureloom.llm.neighbours import Quantized, best_matches, nearest_neighbours
 from featureloom.llm.queries import embedding_duplicates, nearest_embeddings
@@ -46,6 +48,15 @@ def test_pairs_at_the_threshold_meet_at_every_table_size_and_others_seldom(rows,
     assert meeting(0.95) > 0.99 and meeting(0.0) < 0.01
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 3, 5, 100])
+def test_tiles_stay_whole_wherever_batches_are_cut(batch_rows):
+    tiles = [[0], [1] * 7, [2, 2], [3], [4], [5] * 3]
+    batches = pa.table({"tile": sum(tiles, [])}).to_batches(batch_rows)
+    assert [run["tile"].to_pylist() for run in key_runs(batches, ["tile"])] == tiles
+    assert max(map(len, whole_runs(batches, ["tile"]))) < batch_rows + 7
+    assert not list(whole_runs([], ["tile"]))
+
+
 def test_classes_equal_those_of_all_pairs_when_a_third_of_the_rows_are_near_copies(spark):
     random = np.random.default_rng(0)
     lone = random.normal(size=(200, 48))
