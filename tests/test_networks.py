@@ -184,3 +184,13 @@ def test_onnx_files_replace_the_stored_networks(spark, odd_data, tiny_data, tmp_
     image_model = onnx_maximum(tmp_path / "image.onnx", ["pixels"], element_type=1, rank=4)
     white = dict(image_embeddings(spark, data, onnx=image_model).collect())[3]
     assert white == pytest.approx([(1 - 0.406) / 0.225] * 1024)
+
+
+def test_the_autoencoder_skips_the_first_layer_weights_of_features_that_a_batch_lacks():
+    random, shape = np.random.default_rng(0), AutoencoderShape(width=6, hidden=4, code=2)
+    tensors, lacking = shape.start(np.empty((0, 6)), random), np.arange(6) % 2 == 0
+    batch = pa.table({"features": (random.random((5, 6)) * ~lacking).tolist()})
+    expected = shape.gradients(tensors, batch)
+    tensors["encoder"][lacking] = np.nan
+    np.testing.assert_equal(shape.gradients(tensors, batch), expected)
+    assert expected["encoder"][~lacking].any() and not expected["encoder"][lacking].any()
