@@ -47,14 +47,18 @@ class FeatureSpread:
         matters[weakest_first[np.cumsum(self.reach[weakest_first]) < NEGLIGIBLE_LOGIT]] = 0
         return matters
 
+    def unevenness(self) -> float:
+        """How many times more the objective curves along one feature than along another, under MLlib's scales."""
+        curvature = TYPICAL_CURVATURE + 1 / self.reach[self.can_matter() > 0]
+        return float(curvature.max() / curvature.min()) if len(curvature) else 1.0
+
     def gains_by_rotation(self) -> bool:
         """Whether the objective curves more evenly under one scale for all features than under MLlib's scales."""
         reach = self.reach[self.can_matter() > 0]
         if not len(reach):
             return False
         common = TYPICAL_CURVATURE * reach + 1
-        own = common / reach
-        return bool(LEAST_ROTATION_GAIN * common.max() / common.min() < own.max() / own.min())
+        return bool(LEAST_ROTATION_GAIN * common.max() / common.min() < self.unevenness())
 
 
 class Rotation:

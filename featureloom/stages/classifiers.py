@@ -82,7 +82,7 @@ class LogisticClassifier(Classifier):
     c = Setting("the weight of the loss against half the squared weights", 1.0)
     family = Setting("multinomial, or binomial to penalise two classes as one weight vector", "multinomial")
     maxIter = Setting("the most iterations", Effort.max_passes)
-    tol = Setting("the relative change of the loss at which the fit stops", REGRESSION_TOLERANCE)
+    tol = Setting("about how far above its least value the loss may end, relatively", REGRESSION_TOLERANCE)
     blockRows = Setting("about how many rows one task sums over", 10_000)
 
     def _fit(self, df: DataFrame) -> LogisticModel:
@@ -115,7 +115,9 @@ class LogisticClassifier(Classifier):
         regression = LogisticRegression(
             featuresCol="_masked", labelCol="_label", family=own.family, standardization=False
         )
-        regression.setParams(regParam=1 / (own.c * n_rows), maxIter=own.maxIter, tol=own.tol)
+        # MLlib stops when steps gain little, and on an uneven objective each gains less of what is left.
+        least_gain = own.tol / math.sqrt(spread.unevenness())
+        regression.setParams(regParam=1 / (own.c * n_rows), maxIter=own.maxIter, tol=least_gain)
         pieces = math.ceil(max(n_rows / own.blockRows, spread.n_values / VALUES_PER_REGRESSION_TASK))
         dealt = rows.repartition(task_count(rows.sparkSession, pieces), *own.idCols).sortWithinPartitions(*own.idCols)
         masked = ElementwiseProduct(scalingVec=Vectors.dense(matters), inputCol="_vector", outputCol="_masked")
