@@ -59,6 +59,29 @@ def test_documents_of_one_topic_end_up_together_even_over_many_shards(spark, wor
     assert ((pieces["doc_id"] % 4).groupby(pieces["sequence_id"]).nunique() == 1).mean() > 0.85
 
 
+def test_every_seed_takes_the_best_unused_documents_of_all_shards(spark, word_encoder):
+    words = "river boat fish water bread oven flour cake piano song drum choir planet star orbit moon".split()
+    chance = random.Random(0)
+    rows = [(n, " ".join(chance.choices(words, k=chance.choice([3, 8, 20, 90])))) for n in range(200)]
+    pieces = pack_by_retrieval(documents(spark, rows), word_encoder, window=64, shard_tokens=1500).toPandas()
+    ids = [whole_ids(PACKING_TOKENIZER, text, 1) for _, text in rows]
+    having, mean = Counter(term for own in ids for term in set(own)), sum(map(len, ids)) / len(ids)
+
+    def score(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * len(ids[doc]) / mean)
+        shared = [(having[term], n) for term, n in Counter(ids[doc]).items() if term in ids[seed]]
+        return sum(math.log1p((200.5 - df) / (df + 0.5)) * n * 2.2 / (n + damping) for df, n in shared)
+
+    unused = set(range(len(rows)))
+    for piece in pieces.sort_values(["sequence_id", "offset"]).itertuples():
+        if not piece.offset:
+            seed = piece
+        elif not piece.start:
+            assert score(seed.doc_id, piece.doc_id) == pytest.approx(max(score(seed.doc_id, doc) for doc in unused))
+        unused.discard(piece.doc_id)
+    assert not unused and (pieces.groupby("sequence_id")["length"].sum() < 64).sum() <= 1
+
+
 def test_every_id_of_odd_rows_is_in_one_piece_and_copies_spread_over_shards(spark, word_encoder):
     rows = [
         (1, None), (2, ""), (None, "no id"), (3, "very long text " * 10_000), *[(4, "the same row again " * 10)] * 1000
