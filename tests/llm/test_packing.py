@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from featureloom.llm.packing import Bm25, ShardIndex, fill_windows, pack_by_retrieval, padded_sequences
-from featureloom.llm.queries import PACKING_TOKENIZER, packed_pieces
+from featureloom.llm.queries import PACKING_TOKENIZER, pack_documents, packed_pieces
 from tests.llm.support import documents, table, whole_ids
 from tests.support import rows_of, stored
 
@@ -111,6 +111,16 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     ]
 
 
+def test_the_job_asks_with_all_terms_of_a_seed(spark):
+    repeated = """river boat fish water bread oven flour cake piano song drum planet star orbit moon house door wall
+        roof floor table chair glass paper stone wood iron gold silver cloud rain snow wind fire""".split()
+    single = """red blue green black white brown small large long short high low old young cold warm fast slow dark
+        light hard soft rich poor early late open close north south east west left right""".split()
+    texts = [repeated * 3 + single, repeated[:20], repeated[20:] + single]
+    pieces = pack_documents(documents(spark, [(n, " ".join(["a", *words])) for n, words in enumerate(texts)]))
+    assert [doc_id for _, doc_id in sorted(pieces.select("offset", "doc_id").collect())] == [0, 2, 1]
+
+
 def test_the_job_covers_every_document(spark, tiny_data):
     pieces = packed_pieces(spark, tiny_data).toPandas()
     assert_gapless(pieces, 2048)
