@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.values import named
+from featureloom.llm.shards import scratch_tables
+from featureloom.operators.ordering import union_batches
 from featureloom.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -46,14 +48,13 @@ class TreeSettings:
     A branch keeps its own name if it has ``min_pages`` pages and is an only child or differs from its
     siblings by ``z`` standard errors. A template's purity is its share of bad labels after adding
     ``prior_weight`` labels at the corpus' rate, but no higher than even odds; from ``min_purity`` on it is
-    rejected. The tree has at most ``levels`` levels; the last takes the whole rest of a deeper path.
+    rejected. The tree is as deep as the paths are.
     """
 
     min_pages: int = 5
     z: float = 3.0
     prior_weight: float = 2.0
     min_purity: float = 0.75
-    levels: int = 6
 
 
 def host_of(url: Column) -> Column:
@@ -80,20 +81,31 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _segments(path: Column, levels: int) -> Column:
+def _segments(path: Column) -> Column:
     shape = F.regexp_replace(F.regexp_replace(path, LONG_ID, "{id}"), "[0-9]+", "{n}")
-    return F.array_remove(F.split(F.btrim(shape, F.lit("/")), "/+", levels), "")
+    return F.array_remove(F.split(F.btrim(shape, F.lit("/")), "/+"), "")
 
 
 def _sums(prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in COUNTS]
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend the ``template`` of each shape by the generalised name of its branch at ``level``."""
-    shapes = shapes.withColumn("segment", F.coalesce(F.get("segments", level), F.lit("")))
+def _common_length(first: Column, last: Column) -> Column:
+    """How many leading segments two lists share."""
+    differs = F.zip_with(first, last, lambda one, other: ~one.eqNullSafe(other))
+    return (F.array_position(F.array_append(differs, True), True) - 1).cast("int")
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move the next segment of each shape's ``rest`` to its ``template``, under the generalised name of its branch.
+
+    Levels that need no test go with it: a named branch takes its chain of only children, and all that lies
+    below a rare parent is rare too. So the number of steps follows the forks of the tree, not its longest path.
+    """
+    shapes = shapes.withColumn("segment", F.get("rest", 0))
     branch = ["host", "template", "segment"]
-    branches = materialize(shapes.where(F.col("segment") != "").groupBy(*branch).agg(*_sums()))
+    ends = shapes.groupBy(*branch).agg(*_sums(), F.min("rest").alias("first"), F.max("rest").alias("last"))
+    branches = materialize(ends.select(*branch, *COUNTS, _common_length(F.col("first"), F.col("last")).alias("chain")))
     parents = materialize(branches.groupBy("host", "template").agg(*_sums("all_")))
 
     # The two-proportion test of a branch against all its siblings.
@@ -101,20 +113,28 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     gap = F.try_divide("bad", "labelled") - F.try_divide(F.col("all_bad") - F.col("bad"), others)
     variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others))
     is_distinct = (F.col("pages") == F.col("all_pages")) | (gap * gap > settings.z**2 * variance)
-    name = F.when((F.col("pages") >= settings.min_pages) & is_distinct, F.col("segment")).otherwise(WILDCARD)
+    chain = F.when((F.col("pages") >= settings.min_pages) & is_distinct, F.col("chain")).alias("chain")
+    is_rare = (F.col("all_pages") < settings.min_pages).alias("is_rare")
 
-    names = branches.join(parents, ["host", "template"]).select(*branch, name.alias("name"))
-    extended = shapes.join(names, branch, "left").withColumn("template", F.concat_ws("/", "template", "name"))
-    return materialize(extended.drop("segment", "name"))
+    judged = shapes.join(branches.join(parents, ["host", "template"]).select(*branch, chain, is_rare), branch)
+    taken = F.coalesce("chain", F.when(F.col("is_rare"), F.size("rest")).otherwise(1))
+    names = F.when(F.isnull("chain"), F.array_repeat(F.lit(WILDCARD), taken)).otherwise(F.slice("rest", 1, taken))
+    moved = {"template": F.concat_ws("/", "template", names), "rest": F.slice("rest", taken + 1, F.size("rest"))}
+    return judged.withColumns(moved).drop("segment", "chain", "is_rare")
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template`` and its ``purity`` for each ``host`` and list of ``segments``, from the label ``is_bad``."""
     counts = F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
     shapes = materialize(urls.groupBy("host", "segments").agg(*counts).withColumn("template", F.lit("")))
-    depth, bad_rate = shapes.agg(F.max(F.size("segments")), F.try_divide(F.sum("bad"), F.sum("labelled"))).first()
-    for level in range(depth or 0):
-        shapes = _descend(shapes, level, settings)
+    (bad_rate,) = shapes.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()
+    shapes, finished = shapes.withColumn("rest", F.col("segments")), []
+    # A Parquet table has its true size, where a checkpoint would multiply the joins' estimates from step to step.
+    with scratch_tables(urls.sparkSession, "path-tree") as scratch:
+        while not (deeper := shapes.where(F.size("rest") > 0)).isEmpty():
+            finished.append(shapes.where(F.size("rest") == 0))
+            shapes = scratch.write(f"step-{len(finished)}", _descend(deeper, settings))
+        shapes = materialize(union_batches([*finished, shapes]).drop("rest"))
 
     weight, prior = settings.prior_weight, min(bad_rate or 0.0, 0.5)
     purity = F.try_divide(F.sum("bad") + weight * prior, F.sum("labelled") + weight)
@@ -145,7 +165,7 @@ def judge_urls(
     parsed = pages.select(
         named(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"), is_bad.alias("is_bad")
     )
-    urls = materialize(parsed).withColumn("segments", _segments(F.col("path"), settings.levels))
+    urls = materialize(parsed).withColumn("segments", _segments(F.col("path")))
     rule = _longest_rule(rules, F.col("host"), F.col("path"))
     learned = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
     return urls.join(learn_templates(urls, settings), ["host", "segments"]).select(

@@ -57,6 +57,22 @@ def test_the_tree_generalises_merges_and_rejects_pure_templates(spark):
     assert found[0].purity == pytest.approx((60 + 2 * 73 / 181) / 62) and found[4].purity > 0.75
 
 
+def test_a_bad_branch_gets_its_own_template_at_any_depth(spark):
+    stems = {"a.com": "/a/b/c/d/e", "b.com": "/x" * 500}
+    kinds, slugs = {"spam": "block", "news": "allow"}, [first + second for first in "klmnop" for second in "qrstu"]
+    branches = [(host, f"{stem}/{kind}", verdict) for host, stem in stems.items() for kind, verdict in kinds.items()]
+    rows = [(0, f"http://{host}{path}/{slug}", "spam" in path) for host, path, _ in branches for slug in slugs]
+    judged = judge_urls(table(spark, rows, SCHEMA), F.col("is_bad"))
+    found = {(row.host, row.template, row.verdict) for row in judged.collect()}
+    assert found == {(host, f"{path}/*", verdict) for host, path, verdict in branches}
+
+
+def test_a_path_that_forks_at_every_level_is_followed_to_its_end(spark):
+    paths = ["/x" * depth for depth in range(1, 17)]
+    judged = judge_urls(table(spark, [(0, f"http://a.com{path}", None) for path in paths] * 5, SCHEMA), F.col("is_bad"))
+    assert {(row.path, row.template) for row in judged.collect()} == set(zip(paths, paths))
+
+
 def test_weak_labels_look_only_at_visible_text(spark):
     prose = "A plain sentence about the weather in the old town."
     pages = [
