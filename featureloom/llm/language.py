@@ -26,7 +26,7 @@ from featureloom.runtime import collect_bounded
 UNDETERMINED = "und"
 PREDICTION = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
-# The model is one table of this many hashed n-grams per language: 1 MB each.
+# The model is two tables of this many hashed n-grams per language: 1 MB each.
 GRAM_BITS = 18
 GRAM_BUCKETS = 1 << GRAM_BITS
 LONGEST_GRAM = 4
@@ -68,6 +68,8 @@ SCRIPT_RANGES = {
 # Classes of characters. The scripts above follow the last of them.
 BOUNDARY, MARK, OTHER_SCRIPT = 0, 1, 2
 CLASSES = OTHER_SCRIPT + 1 + len(SCRIPT_RANGES)
+# The classes in which one letter says as much as several of an alphabet.
+SYLLABIC = [OTHER_SCRIPT + 1 + list(SCRIPT_RANGES).index(name) for name in ("Hangul", "Ethiopic", "Kana", "Han")]
 
 
 def _class_of(point: int) -> int:
@@ -163,6 +165,17 @@ def _word_scores(words: Words, log_probs: np.ndarray, writes: np.ndarray) -> tup
     return scores, letters, known
 
 
+def _word_gains(words: Words, languages: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the summed gain of its syllable-sized n-grams under its language, and their number."""
+    spelling = Spelling(words.distinct)
+    is_syllabic = np.isin(spelling.classes[:-1], SYLLABIC)
+    near_syllabic = is_syllabic | np.append(is_syllabic[1:], False)
+    single, _, *longer = spelling.grams()
+    telling = [single * is_syllabic, *(buckets * ~near_syllabic for buckets in longer)]
+    sums = spelling.per_word(sum(gains.take(buckets, axis=0) for buckets in telling))
+    return sums[words.codes, languages], spelling.per_word(sum(buckets > 0 for buckets in telling))[words.codes]
+
+
 def _code_points(texts: pa.Array, owners: np.ndarray, *positions: np.ndarray) -> list[np.ndarray]:
     """Positions among the bytes of all ``texts``, as code points from the start of the text that owns them."""
     data, lengths = unpack_rows(texts, np.uint8)
@@ -177,6 +190,7 @@ class LanguageIdentifier:
 
     languages: list[str]
     tables: Broadcast
+    gains: Broadcast
 
     @classmethod
     def fit(cls, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageIdentifier:
@@ -211,10 +225,15 @@ class LanguageIdentifier:
         pooled = shares.sum(axis=1, keepdims=True) / max(len(learned), 1)
         log_probs = np.log(np.where(pooled > 0, (1 - SMOOTHING) * shares + SMOOTHING * pooled, 1))
         writes = scripts[:, learned] >= LEAST_SCRIPT_SHARE * letters[learned]
-        tables = labelled.sparkSession.sparkContext.broadcast((np.ascontiguousarray(log_probs, np.float32), writes))
-        return cls([names[language] for language in learned], tables)
-
-    def predict(self, text: ColumnOrName, switch_penalty: float = 10.0) -> Column:
+        context = labelled.sparkSession.sparkContext
+        tables = context.broadcast((np.ascontiguousarray(log_probs, np.float32), writes))
+        # A gain is a log-likelihood above chance, as a share of its mean in the language's own training text.
+        gains = np.log((1 - SMOOTHING) * shares * GRAM_BUCKETS + SMOOTHING)
+        gains = np.ascontiguousarray(gains / (shares * gains).sum(axis=0), np.float32)
+        gains[0] = 0
+        return cls([names[language] for language in learned], tables, context.broadcast(gains))
+
+    def predict(self, text: ColumnOrName, switch_penalty: float = 10.0, least_fit: float | None = None) -> Column:
         """A struct of the text's ``lang``, a ``score`` from 0 to 1, and its ``spans`` in code points.
 
         ``lang`` is the language whose spans hold most letters; on ties, the one with more training text.
@@ -222,21 +241,26 @@ class LanguageIdentifier:
         language. Letters of a script that no language uses count for none, so a text of only those
         scores 0. A text that is null or has no letter is ``und`` with score 0 and no spans, as is every
         text if nothing was learned. Texts of any length are read whole.
+
+        That probability only compares the learned languages. With ``least_fit``, a span also counts for none
+        if the mean gain of its n-grams is lower: 0 is chance, and 1 the language's own training text.
         """
         slice_bytes = SLICE_BYTES * 4 // max(4, len(self.languages))
 
         @F.arrow_udf(PREDICTION)
         def identify(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._identify(part, switch_penalty) for part in slices(texts, slice_bytes)])
+            parts = slices(texts, slice_bytes)
+            return pa.concat_arrays([self._identify(part, switch_penalty, least_fit) for part in parts])
 
         return identify(as_column(text))
 
-    def _identify(self, texts: pa.Array, penalty: float) -> pa.StructArray:
+    def _identify(self, texts: pa.Array, penalty: float, least_fit: float | None) -> pa.StructArray:
         words, n_texts, n_languages = Words.of(texts), len(texts), len(self.languages)
         owner = language = start = end = np.empty(0, np.int64)
         letters = known_letters = certainty = np.empty(0)
         if n_languages and len(words.codes):
-            owner, language, start, end, letters, known_letters, certainty = self._spans(texts, words, penalty)
+            columns = self._spans(texts, words, penalty, least_fit)
+            owner, language, start, end, letters, known_letters, certainty = columns
 
         def per_language(values: np.ndarray) -> np.ndarray:
             cells = np.bincount(owner * (n_languages + 1) + language, values, n_texts * (n_languages + 1))
@@ -250,7 +274,7 @@ class LanguageIdentifier:
         spans = pa.ListArray.from_arrays(offsets_of(np.bincount(owner, minlength=n_texts)).astype(np.int32), spans)
         return pa.StructArray.from_arrays([names.take(winner), score.clip(0, 1), spans], ["lang", "score", "spans"])
 
-    def _spans(self, texts: pa.Array, words: Words, penalty: float) -> list[np.ndarray]:
+    def _spans(self, texts: pa.Array, words: Words, penalty: float, least_fit: float | None) -> list[np.ndarray]:
         """Per span with letters: its text, language, start, end, letters, letters of known scripts and certainty."""
         scores, letters, known = (
             values.take(words.codes, axis=0) for values in _word_scores(words, *self.tables.value)
@@ -262,6 +286,10 @@ class LanguageIdentifier:
         totals = np.add.reduceat(scores, first, dtype=np.float64)
         odds = np.exp(totals - totals.max(axis=1, keepdims=True))
         certainty = odds[np.arange(len(first)), path[first]] / odds.sum(axis=1)
+        if least_fit is not None:
+            per_word = _word_gains(words, path, self.gains.value)
+            gain, grams = (np.add.reduceat(values, first, dtype=np.float64) for values in per_word)
+            certainty *= gain >= least_fit * grams
         start, end = _code_points(texts, owners[first], words.starts[first], words.ends[last])
         span_letters, known_letters = np.add.reduceat(letters, first), np.add.reduceat(letters * known, first)
         columns = owners[first], path[first], start, end, span_letters, known_letters, certainty

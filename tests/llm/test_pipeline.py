@@ -45,6 +45,17 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_nothing(spark, tiny_data,
     assert {doc_id: np.frombuffer(own, "<u4").tolist() for doc_id, own in ids.items()} == expected
 
 
+def test_an_unlearned_language_goes_even_if_its_script_is_known(spark, tiny_data):
+    given = [(row["doc_id"], row["text"], row["lang"]) for row in records(tiny_data, DOCUMENTS)]
+    # Made up for the test: Finnish and Polish sentences, and Han letters in random order.
+    foreign = ["Hyvää huomenta, tänään menemme kävelylle vanhaan kaupunkiin", "Dzisiaj idziemy na spacer po mieście"]
+    han = ["".join(map(chr, points)) for points in np.random.default_rng(0).integers(0x4E00, 0x5000, (2, 5000))]
+    staying = [*given, (-1, given[0][1], None), (-2, han[0], "zh"), (-3, han[1], None)]
+    rows = [(*row, None, None) for row in (*staying, (-4, foreign[0], None), (-5, foreign[1], None))]
+    kept = corpus_pipeline.identify_languages(spark, table(spark, rows, DOCUMENTS.columns), tiny_data)
+    assert {row.doc_id for row in kept.collect()} == {doc_id for doc_id, _, _ in staying}
+
+
 @pytest.mark.parametrize(
     ("rows", "packed_ids"),
     [
