@@ -29,6 +29,8 @@ from featureloom.runtime import materialize
 RIDGE = 1e-6
 # A step costs so little per document that a task should have many.
 DOCUMENTS_PER_TASK = 100_000
+# A total that descent can't reach is lowered by at least this share, and by twice as much each further time.
+LEAST_LOWERING = 0.0025
 
 
 def _posteriors(column: pa.Array) -> np.ndarray:
@@ -77,6 +79,30 @@ def _total(memberships: DataFrame, measure: Callable[[np.ndarray, np.ndarray], n
     return np.array([value or 0.0 for value in total])
 
 
+def _descend(memberships: DataFrame, mixture: Mixture, weighting: np.ndarray, allowed: float, steps: int) -> Mixture:
+    """Take up to ``steps`` steps, until no miss exceeds ``allowed`` or the misses have stopped changing."""
+    change = np.inf
+    while len(mixture.steps) < steps and change > allowed / 100:
+        misses = mixture.expected - mixture.wanted
+        if np.abs(misses).max() <= allowed:
+            break
+        moved = replace(mixture, steps=(*mixture.steps, weighting @ misses))
+        expected = _total(memberships, lambda tokens, p, moved=moved: (moved.rates(p) * tokens) @ p, len(misses))
+        mixture, change = replace(moved, expected=expected), np.abs(expected - mixture.expected).max()
+    return mixture
+
+
+def _ceiling(memberships: DataFrame, prices: np.ndarray, shares: np.ndarray, max_rate: float) -> float:
+    """A total that no mix with these ``shares`` exceeds.
+
+    At any ``prices`` per domain, no mix is worth more than all documents of positive worth at ``max_rate``.
+    """
+    if prices @ shares <= 0:
+        return np.inf
+    (worth,) = _total(memberships, lambda tokens, p: tokens @ np.maximum(p @ prices, 0), 1)
+    return max_rate * worth / (prices @ shares)
+
+
 def fit_mixture(
     memberships: DataFrame,
     domains: list[str],
@@ -89,9 +115,10 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates to a stored table of ``n_tokens`` and ``posterior``, so that domains get their ``targets`` as shares.
 
-    The mix has ``total_tokens``. By default that is the size of the corpus, or less if a domain would
-    need an average rate above 90% of ``max_rate``. A domain without a target is wanted at 0, and a
-    target without a domain is left out of the shares. If no share or no token is left, all rates are 1.
+    The mix has ``total_tokens``. By default that is the size of the corpus, or all that the scarcest domain
+    allows at ``max_rate``. It is lowered only if descent can't reach the targets there but can at a smaller
+    total. A domain without a target is wanted at 0, and a target without a domain is left out of the shares.
+    If no share or no token is left, all rates are 1.
 
     Misses are weighted by the inverse of the domains' overlap, which makes the step length 1 at any
     scale. Descent ends when no domain is off by ``tolerance`` of the total, when the targets are out of
@@ -107,20 +134,23 @@ def fit_mixture(
         return Mixture(domains, available, available, 1.0, max_rate)
 
     shares = shares / shares.sum()
-    if total_tokens is None:
-        total_tokens = min(available.sum(), 0.9 * max_rate * (available[shares > 0] / shares[shares > 0]).min())
-    first_rate = min(total_tokens / available.sum(), max_rate)
-    mixture = Mixture(domains, total_tokens * shares, first_rate * available, first_rate, max_rate)
     weighting = np.linalg.inv(overlap + RIDGE * overlap.trace() * np.eye(size))
 
-    allowed, change = tolerance * total_tokens, np.inf
-    while len(mixture.steps) < max_steps and change > allowed / 100:
-        misses = mixture.expected - mixture.wanted
-        if np.abs(misses).max() <= allowed:
-            break
-        moved = replace(mixture, steps=(*mixture.steps, weighting @ misses))
-        expected = _total(memberships, lambda tokens, p, moved=moved: (moved.rates(p) * tokens) @ p, size)
-        mixture, change = replace(moved, expected=expected), np.abs(expected - mixture.expected).max()
+    def fitted(total: float) -> Mixture:
+        first_rate = min(total / available.sum(), max_rate)
+        even = Mixture(domains, total * shares, first_rate * available, first_rate, max_rate)
+        return _descend(memberships, even, weighting, tolerance * total, max_steps)
+
+    if total_tokens is not None:
+        return fitted(total_tokens)
+    total = min(available.sum(), max_rate * (available[shares > 0] / shares[shares > 0]).min())
+    mixture = largest = fitted(total)
+    lowering = LEAST_LOWERING
+    while np.abs(lacking := mixture.wanted - mixture.expected).max() > tolerance * total:
+        total = min(total, _ceiling(memberships, weighting @ lacking, shares, max_rate)) * (1 - lowering)
+        if total <= tolerance * largest.wanted.sum():
+            return largest
+        mixture, lowering = fitted(total), 2 * lowering
     return mixture
 
 

@@ -40,6 +40,20 @@ def test_targets_out_of_reach_are_approached_and_reported(corpus):
     assert set(mixture.rates(posteriors)) == {2.0} and mixture.expected == pytest.approx(0.4 * mixture.wanted)
 
 
+def test_a_corpus_that_has_the_target_shares_stays_whole(corpus):
+    rows, tokens, posteriors = corpus
+    mixture = fit_mixture(rows, DOMAINS, dict(zip(DOMAINS, tokens @ posteriors)), max_rate=1.0)
+    assert mixture.rates(posteriors) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("purity", [1.0, 0.8])
+def test_the_mix_is_as_large_as_the_targets_allow(spark, purity):
+    rows = [(300, [purity, 1 - purity]), (100, [1 - purity, purity])]
+    memberships = local_table(spark, rows, "n_tokens long, posterior array<double>").coalesce(1)
+    mixture = fit_mixture(memberships, DOMAINS[:2], {"code": 1, "law": 1}, max_rate=1.0)
+    assert mixture.expected == pytest.approx([100, 100], rel=0.01)
+
+
 def test_odd_documents_are_classified_from_few_labels_and_drawn_as_planned(spark):
     chance, kinds = random.Random(0), [0, 0, 0, 0, 1, 1, 2] * 150
     rows = [(n, " ".join(chance.choices(f"{WORDS[kind]} the of".split(), k=20))) for n, kind in enumerate(kinds)]
