@@ -35,6 +35,26 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts integer keys and keeps ties in place. Keys of a narrow span get a radix sort."""
+    if not len(keys):
+        return np.empty(0, np.intp)
+    keys = keys - keys.min()
+    if keys.max() < 1 << 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    bits = len(keys).bit_length()
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def count_per_row(values: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(row, value, count)`` for the distinct values of each row, in that order. Values lie below ``width``."""
     bits = int(width - 1).bit_length()

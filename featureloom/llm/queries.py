@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.llm.alignment import ByteLevelTokenizer, PieceTokenizer, TokenAligner
 from featureloom.llm.chat import expand_replies
 from featureloom.llm.domains import DomainClassifier
 from featureloom.llm.embedding_dedup import embedding_classes
 from featureloom.llm.jaccard_join import jaccard_classes
 from featureloom.llm.language import LanguageIdentifier
+from featureloom.llm.manifest import fold_proof, leaf_digest, write_manifest
 from featureloom.llm.mixing import plan_mix
 from featureloom.llm.neighbours import nearest_neighbours
 from featureloom.llm.packing import pack_by_retrieval
@@ -17,6 +19,7 @@ from featureloom.llm.page_labels import looks_bad
 from featureloom.llm.pii import PiiDetector
 from featureloom.llm.pii_candidates import GENERATORS, KINDS
 from featureloom.llm.pii_examples import planted_examples
+from featureloom.llm.suffix_dedup import remove_repeats
 from featureloom.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from featureloom.llm.token_store import TokenStore, write_token_store
 from featureloom.llm.tokenizing import TextEncoder, tokenizer_file
@@ -26,6 +29,10 @@ from featureloom.sources.tables import Data
 
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+# What a document's digest covers, in order.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -139,15 +146,75 @@ def nearest_embeddings(spark: SparkSession, data: Data) -> DataFrame:
     return nearest_neighbours(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5)
 
 
+def token_alignments(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    tokenizer: str | None = None,
+    piece_tokenizer: str | None = None,
+) -> DataFrame:
+    """Align two tokenizers on every document, write how often id pairs are linked, and rate each document by that."""
+    outputs = Outputs.of(spark, output)
+    aligner = TokenAligner(
+        ByteLevelTokenizer.load(spark, tokenizer or tokenizer_file(BYTE_TOKENIZER)),
+        PieceTokenizer.load(spark, piece_tokenizer or tokenizer_file(PIECE_TOKENIZER)),
+    )
+    aligned = aligner.align(DOCUMENTS.read(spark, data, ["doc_id", "text"]), ["groups", "linked_ids"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = outputs.write("alignments", aligned.withColumn("groups_sha256", digest).drop("groups"))
+    scored = aligner.score_links(stored, outputs.write("link_counts", aligner.count_links(stored)))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_passages(spark: SparkSession, data: Data) -> DataFrame:
+    """Remove every 100-byte string that has occurred before, and report what each document loses and keeps."""
+    return remove_repeats(DOCUMENTS.read(spark, data, ["doc_id", "text"]), min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def audit_documents(docs: DataFrame, seen: DataFrame, folder: str) -> DataFrame:
+    """Write the manifest of ``docs``, and fold what is ``seen`` in each one's place with its proof.
+
+    ``seen`` has the columns of the documents, and the ``leaf`` of the document that each row claims to be.
+    """
+    manifest = write_manifest(docs, folder, MANIFEST_FIELDS)
+    claims = seen.select("leaf", leaf_digest(manifest.fields).alias("seen")).distinct()
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    audited = manifest.with_proofs(manifest.entries().join(claims, "leaf")).select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        fold_proof("seen", "proof").alias("folded_root"),
+    )
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_manifest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Write a Merkle manifest of all documents, and check each one's proof against its root."""
+    docs = DOCUMENTS.read(spark, data)
+    seen = docs.withColumn("leaf", leaf_digest(MANIFEST_FIELDS))
+    return audit_documents(docs, seen, Outputs.of(spark, output).path("manifest"))
+
+
 JOBS = (
     chat_examples,
     document_languages,
+    document_manifest,
     embedding_duplicates,
     mixing_rates,
     nearest_embeddings,
     packed_pieces,
     personal_data_spans,
+    repeated_passages,
     similar_documents,
     stored_token_ids,
+    token_alignments,
     url_verdicts,
 )

@@ -47,3 +47,23 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 5
 """
+
+REPEATED_PASSAGES = """
+WITH texts AS (
+    SELECT doc_id, encode(coalesce(text, '')) AS content, octet_length(content) AS n_bytes FROM documents
+), windows AS (
+    SELECT doc_id, start, content[start + 1:start + 100] AS bytes
+    FROM (SELECT doc_id, content, unnest(range(n_bytes - 99)) AS start FROM texts)
+), repeats AS (
+    SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY bytes ORDER BY doc_id, start) > 1
+), gaps AS (
+    SELECT doc_id, start, is_end, lag(start + 100) OVER (PARTITION BY doc_id ORDER BY start) AS reach
+    FROM (SELECT *, false AS is_end FROM repeats UNION ALL SELECT doc_id, n_bytes, true FROM texts)
+    QUALIFY reach IS NULL OR start > reach
+), kept AS (
+    SELECT doc_id, n_bytes, count(*) FILTER (NOT is_end) AS n_spans,
+        unhex(string_agg(hex(content[coalesce(reach, 0) + 1:start]), '' ORDER BY start)) AS bytes
+    FROM gaps JOIN texts USING (doc_id) GROUP BY doc_id, n_bytes
+)
+SELECT doc_id, n_bytes, n_bytes - octet_length(bytes) AS n_removed, n_spans, sha256(bytes) AS kept_sha256 FROM kept
+"""

@@ -6,6 +6,8 @@ import json
 import os
 import string
 from dataclasses import dataclass
+from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,14 @@ from tokenizers import Tokenizer
 
 from featureloom.llm.batches import offsets_of, pack_rows, unpack_rows
 
-# A worker forgets the words that it has encoded once they take about this much memory.
+# Once the words that a worker has encoded take about this much memory, it keeps only a share of them.
 MEMO_BYTES = 64 << 20
+KEPT_MEMO_SHARE = 0.8
 MEMO_ENTRY_BYTES = 120
 # How many new pieces the tokenizer gets in one call.
 PIECES_AT_ONCE = 256
+PLAIN_WORD = r"^ \pL+$"
+BYTE_LEVEL_SPACE = "\u0120"
 
 # Tokenizer steps that treat a text alike whether it is whole or cut at the ends of its words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -92,43 +97,74 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 class _WorkerEncoder:
     """A loaded tokenizer, with the ids of the pieces of text that it has met."""
 
-    def __init__(self, definition: str, dtype: str):
+    def __init__(self, definition: str, dtype: str, word_by_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype, self.memo, self.memo_bytes = dtype, {}, 0
-
-    def encode(self, pieces: list[bytes]) -> pa.Array:
+        self.dtype, self.word_by_word, self.memo, self.memo_bytes = dtype, word_by_word, {}, 0
+        # A vocabulary marks either the last token of a word, or else the first.
+        self.suffix, entries = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.is_marked = np.zeros(max(entries.values()) + 1, bool)
+        for entry, number in entries.items():
+            self.is_marked[number] = entry.endswith(self.suffix) if self.suffix else entry.startswith(BYTE_LEVEL_SPACE)
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
         if self.memo_bytes > MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self.memo]
-        for some in (new[at : at + PIECES_AT_ONCE] for at in range(0, len(new), PIECES_AT_ONCE)):
-            texts = [piece.decode(errors="replace") for piece in some]
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded = [np.array(one.ids, self.dtype).tobytes() for one in found]
-            self.memo.update(zip(some, encoded))
-            self.memo_bytes += MEMO_ENTRY_BYTES * len(some) + sum(map(len, some + encoded))
-        return pa.array(map(self.memo.get, pieces), pa.binary(), size=len(pieces))
+            # The words that came last are the rarest.
+            while self.memo_bytes > MEMO_BYTES * KEPT_MEMO_SHARE:
+                self.memo_bytes -= MEMO_ENTRY_BYTES + sum(map(len, self.memo.popitem()))
+        found = pa.array(map(self.memo.get, _listed(pieces)), pa.binary(), size=len(pieces))
+        new = pieces.filter(found.is_null())
+        is_word = pc.and_(pc.match_substring_regex(new.view(pa.string()), PLAIN_WORD), self.word_by_word)
+        encoded = pa.nulls(len(new), pa.binary())
+        for chosen, method in ((is_word, self._as_one_text), (pc.invert(is_word), self._one_by_one)):
+            own = _listed(new.filter(chosen))
+            if parts := [method(own[at : at + PIECES_AT_ONCE]) for at in range(0, len(own), PIECES_AT_ONCE)]:
+                encoded = pc.replace_with_mask(encoded, chosen, pack_rows(*map(np.concatenate, zip(*parts))))
+        self.memo.update(zip(_listed(new), _listed(encoded)))
+        self.memo_bytes += MEMO_ENTRY_BYTES * len(new) + new.total_values_length + encoded.total_values_length
+        return pc.replace_with_mask(found, found.is_null(), encoded)
+
+    def _one_by_one(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        lists = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), self.dtype), np.fromiter(map(len, lists), np.int64)
+
+    def _as_one_text(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words cost half as much when joined. Their marked tokens, one for each, part them again."""
+        ids, _ = self._one_by_one([b"".join(words)])
+        marks = np.flatnonzero(self.is_marked[ids])
+        if len(marks) != len(words):
+            return self._one_by_one(words)
+        return ids, np.diff(marks, prepend=-1) if self.suffix else np.diff(marks, append=len(ids))
+
+
+def _listed(column: pa.Array) -> list[bytes]:
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 @dataclass(frozen=True)
 class TextEncoder:
-    """A tokenizer as the tasks use it. The ids are those of encoding each text whole, then ``end_id``."""
+    """A tokenizer as the tasks use it. The ids are those of encoding each text whole, then ``end_id`` if any."""
 
     shared: Broadcast
     vocabulary_size: int
-    end_id: int
+    end_id: int | None
     word_by_word: bool
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, end_id: int) -> TextEncoder:
-        """Read the file at ``path``, which only the submitting machine needs."""
-        tokenizer = Tokenizer.from_file(path)
-        definition = tokenizer.to_str()
-        size = max(end_id, *tokenizer.get_vocab().values()) + 1
-        shared = spark.sparkContext.broadcast({"definition": definition})
-        return cls(shared, size, end_id, _encodes_word_by_word(json.loads(definition)))
+    def load(cls, spark: SparkSession, path: str, end_id: int | None, added_tokens: bool = True) -> TextEncoder:
+        """Read the file at ``path``, which only the submitting machine needs.
+
+        Without ``added_tokens``, their strings, such as those of special tokens, are ordinary text.
+        """
+        definition = json.loads(Path(path).read_bytes()) | ({} if added_tokens else {"added_tokens": []})
+        entries = definition["model"]["vocab"]
+        ids = entries.values() if isinstance(entries, dict) else range(len(entries))
+        size = max(end_id or 0, *ids, *(token["id"] for token in definition["added_tokens"])) + 1
+        shared = spark.sparkContext.broadcast({"definition": json.dumps(definition)})
+        return cls(shared, size, end_id, _encodes_word_by_word(definition))
 
     @property
     def dtype(self) -> str:
@@ -140,7 +176,7 @@ class TextEncoder:
         # A worker keeps a broadcast value from task to task, and with it the encoder.
         state = self.shared.value
         if "encoder" not in state:
-            state["encoder"] = _WorkerEncoder(state["definition"], self.dtype)
+            state["encoder"] = _WorkerEncoder(state["definition"], self.dtype, self.word_by_word)
 
         data, lengths = unpack_rows(texts, np.uint8)
         borders = offsets_of(lengths)
@@ -148,7 +184,9 @@ class TextEncoder:
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pc.dictionary_encode(pack_rows(data, np.diff(cuts)))
-        distinct_ids = state["encoder"].encode(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct_ids = state["encoder"].encode(pieces.dictionary)
         ids, per_piece = unpack_rows(distinct_ids.take(pieces.indices), self.dtype)
         ends = offsets_of(per_piece)[np.searchsorted(cuts, borders)]
+        if self.end_id is None:
+            return ids, np.diff(ends)
         return np.insert(ids, ends[1:], self.end_id), np.diff(ends) + 1
