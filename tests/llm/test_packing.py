@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from featureloom.llm.packing import Bm25, ShardIndex, fill_windows, pack_by_retrieval, padded_sequences
+from featureloom.llm.bm25 import Bm25, CorpusIndex, ShardIndex, indexed_phrases, word_hashes
+from featureloom.llm.packing import fill_windows, pack_by_retrieval, padded_sequences
 from featureloom.llm.queries import PACKING_TOKENIZER, pack_documents, packed_pieces
 from tests.llm.support import documents, table, whole_ids
 from tests.support import rows_of, stored
@@ -30,8 +32,19 @@ def test_the_index_gives_textbook_scores():
         return sum(idf[t] * doc.count(t) * 2.2 / (doc.count(t) + 1.2 * (0.25 + 0.75 * len(doc) / 4)) for t in terms)
 
     index = ShardIndex(Bm25(np.float32(idf), 4.0), np.concatenate(docs).astype(np.uint16), np.array([4, 2, 6]))
-    assert index.scores(0, None) == pytest.approx([score(doc, {0, 1, 2}) for doc in docs])
-    assert index.scores(0, 1) == pytest.approx([score(doc, {1}) for doc in docs])
+    for seed, terms in enumerate(docs):
+        assert index.scores(seed) == pytest.approx([score(doc, set(terms)) for doc in docs])
+
+
+def test_words_ignore_case_and_punctuation_and_texts_with_a_common_passage_share_a_phrase():
+    hashes, lengths = word_hashes(pa.array(["The extraordinary, the", "extraordinarily", "", "中文 é"]))
+    assert lengths.tolist() == [3, 1, 0, 3] and len(set(hashes)) == 6 and hashes[0] == hashes[2]
+    chance = random.Random(0)
+    for _ in range(50):
+        passage, *own = (" ".join(f"w{chance.random()}" for _ in range(n)) for n in (13, 40, 7, 19))
+        texts = pa.array([f"{own[0]} {passage}", f"{own[1]} {passage} {own[2]}", "too short"])
+        one, other, short = indexed_phrases(*word_hashes(texts), stride=23).to_pylist()
+        assert set(one) & set(other) and not short
 
 
 def test_a_seed_takes_its_best_unused_neighbours_and_the_overflow_seeds_the_next_window():
@@ -53,40 +66,84 @@ def test_documents_of_one_topic_end_up_together_even_over_many_shards(spark, wor
     topics = ["river boat fish water", "bread oven flour cake", "piano song drum choir", "planet star orbit moon"]
     chance = random.Random(0)
     rows = [(n, " ".join(chance.choices(f"{topics[n % 4]} the and of".split(), k=30))) for n in range(600)]
-    pieces = pack_by_retrieval(documents(spark, rows), word_encoder, window=128, shard_tokens=5000).toPandas()
+    pieces = pack_by_retrieval(documents(spark, rows), word_encoder, window=128, shard_bytes=22_000).toPandas()
     assert_gapless(pieces, 128)
     assert (pieces["sequence_id"] // 2**32).nunique() == 4
     assert ((pieces["doc_id"] % 4).groupby(pieces["sequence_id"]).nunique() == 1).mean() > 0.85
 
 
-def test_every_seed_takes_the_best_unused_documents_of_all_shards(spark, word_encoder):
+def literal_bm25(term_lists):
+    """A function that gives a document's textbook score for the distinct terms of a seed."""
+    counts, mean = list(map(Counter, term_lists)), sum(map(len, term_lists)) / len(term_lists)
+    having = Counter(term for own in counts for term in own)
+
+    def score(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * len(term_lists[doc]) / mean)
+        shared = [(having[term], counts[doc][term]) for term in counts[seed].keys() & counts[doc].keys()]
+        return sum(math.log1p((len(counts) - df + 0.5) / (df + 0.5)) * n * 2.2 / (n + damping) for df, n in shared)
+
+    return score
+
+
+def texts_in_pairs(n_pairs, own_words, shared_words):
+    """Texts of words with a long tail, in which each pair shares one passage."""
+    chance, words = random.Random(n_pairs), [f"w{rank}" for rank in range(5000)]
+    weights = np.cumsum(1 / np.arange(1, 5001)).tolist()
+    passages = [chance.choices(words, cum_weights=weights, k=shared_words) for _ in range(n_pairs)]
+    return [chance.choices(words, cum_weights=weights, k=own_words) + passage for passage in passages * 2]
+
+
+def test_every_seed_takes_the_best_unused_documents_of_its_shard_by_the_statistics_of_all(spark, word_encoder):
     words = "river boat fish water bread oven flour cake piano song drum choir planet star orbit moon".split()
     chance = random.Random(0)
-    rows = [(n, " ".join(chance.choices(words, k=chance.choice([3, 8, 20, 90])))) for n in range(200)]
-    pieces = pack_by_retrieval(documents(spark, rows), word_encoder, window=64, shard_tokens=1500).toPandas()
-    ids = [whole_ids(PACKING_TOKENIZER, text, 1) for _, text in rows]
-    having, mean = Counter(term for own in ids for term in set(own)), sum(map(len, ids)) / len(ids)
+    texts = [chance.choices(words, k=chance.choice([3, 8, 20, 90])) + [f"rare{n // 3}"] for n in range(200)]
+    rows = list(enumerate(map(" ".join, texts)))
+    pieces = pack_by_retrieval(documents(spark, rows), word_encoder, window=64, shard_bytes=12_000).toPandas()
+    score, shards = literal_bm25(texts), pieces.groupby(pieces["sequence_id"] // 2**32)
+    assert len(shards) > 2 and set(pieces["doc_id"]) == set(range(200))
+    for _, own in shards:
+        unused = set(own["doc_id"])
+        for piece in own.sort_values(["sequence_id", "offset"]).itertuples():
+            if not piece.offset:
+                seed = piece.doc_id
+            elif not piece.start:
+                assert score(seed, piece.doc_id) == pytest.approx(max(score(seed, doc) for doc in unused))
+            unused.discard(piece.doc_id)
+
+
+@pytest.mark.parametrize("n_pairs", [150, 1500])
+def test_the_best_neighbour_in_the_whole_corpus_is_reached_however_many_shards_there_are(spark, word_encoder, n_pairs):
+    texts = texts_in_pairs(n_pairs, own_words=60, shared_words=30)
+    rows = list(enumerate(map(" ".join, texts)))
+    pieces = pack_by_retrieval(documents(spark, rows), word_encoder, shard_bytes=20_000).drop("ids").toPandas()
+    shard, score = dict(zip(pieces["doc_id"], pieces["sequence_id"] // 2**32)), literal_bm25(texts)
+    seeds = range(0, len(rows), len(rows) // 50)
+    best = {seed: max(set(shard) - {seed}, key=lambda doc: score(seed, doc)) for seed in seeds}
+    assert len(set(shard.values())) > n_pairs / 30
+    assert np.mean([shard[seed] == shard[doc] for seed, doc in best.items()]) >= 0.9
+
+
+def test_without_limits_the_corpus_index_finds_the_best_score_for_all_phrases(spark):
+    chance = random.Random(0)
+    texts = [chance.choices("abcd", k=chance.randint(4, 40)) for _ in range(80)]
+    phrases = [{tuple(text[at : at + 4]) for at in range(len(text) - 3)} for text in texts]
+    having, mean = Counter(phrase for own in phrases for phrase in own), sum(map(len, texts)) / 80
 
     def score(seed, doc):
-        damping = 1.2 * (0.25 + 0.75 * len(ids[doc]) / mean)
-        shared = [(having[term], n) for term, n in Counter(ids[doc]).items() if term in ids[seed]]
-        return sum(math.log1p((200.5 - df) / (df + 0.5)) * n * 2.2 / (n + damping) for df, n in shared)
+        idf = sum(math.log1p((80.5 - n) / (n + 0.5)) for n in map(having.get, phrases[seed] & phrases[doc]))
+        return (seed != doc) * idf / (1 + 1.2 * (0.25 + 0.75 * len(texts[doc]) / mean))
 
-    unused = set(range(len(rows)))
-    for piece in pieces.sort_values(["sequence_id", "offset"]).itertuples():
-        if not piece.offset:
-            seed = piece
-        elif not piece.start:
-            assert score(seed.doc_id, piece.doc_id) == pytest.approx(max(score(seed.doc_id, doc) for doc in unused))
-        unused.discard(piece.doc_id)
-    assert not unused and (pieces.groupby("sequence_id")["length"].sum() < 64).sum() <= 1
+    index = CorpusIndex.build(table(spark, list(enumerate(map(" ".join, texts))), "doc long, text string"), stride=1)
+    found = dict(index.best_neighbours(probes=None).collect())
+    for seed in range(80):
+        assert score(seed, found.get(seed, seed)) == pytest.approx(max(score(seed, doc) for doc in range(80)))
 
 
 def test_every_id_of_odd_rows_is_in_one_piece_and_copies_spread_over_shards(spark, word_encoder):
     rows = [
         (1, None), (2, ""), (None, "no id"), (3, "very long text " * 10_000), *[(4, "the same row again " * 10)] * 1000
     ]
-    packed = pack_by_retrieval(documents(spark, rows), word_encoder, window=64, shard_tokens=8000)
+    packed = pack_by_retrieval(documents(spark, rows), word_encoder, window=64, shard_bytes=38_000)
     pieces = packed.na.fill(0).toPandas()
     assert_gapless(pieces, 64)
     found = Counter(
