@@ -17,8 +17,8 @@ from featureloom.llm.batches import stable_order
 
 # A queue splits a range of keys into so few buckets that each gets about this many rows of a block.
 ROWS_PER_BUCKET = 32
-# The most rows that are worked on at once. This many stay in the processor's cache.
-MAX_BLOCK_ROWS = 1 << 15
+# The most rows that are worked on at once.
+MAX_BLOCK_ROWS = 1 << 16
 # About what the work on one row of a block takes, with all temporary arrays.
 WORKING_BYTES_PER_ROW = 512
 # What an array costs besides its values, and how many arrays share the allowance of one queue.
@@ -134,11 +134,7 @@ class RadixQueue:
             empty = next(number for number, bucket in enumerate(self._buckets) if bucket)
             self._buckets, self._edges = self._buckets[empty:], self._edges[empty:]
         bucket, (low, high) = self._buckets[0], self._edges[:2].tolist()
-        blocks, n_rows = [], 0
-        while bucket and (high - low > 1 or n_rows < self._workspace.block_rows):
-            blocks.append(self._take(bucket))
-            n_rows += len(blocks[-1])
-        rows = np.concatenate(blocks)
+        rows = self._take(bucket, self._n_rows if high - low > 1 else self._workspace.block_rows)
         return rows.take(stable_order(rows[:, 0]), axis=0) if high - low > 1 else rows, low if bucket else high
 
     def drain(self) -> Iterator[np.ndarray]:
@@ -146,14 +142,18 @@ class RadixQueue:
         while self._n_rows:
             yield self.pop()[0]
 
-    def _take(self, bucket: deque) -> np.ndarray:
-        block = bucket.popleft()
-        if isinstance(block, _Spilled):
-            block = block.file.read(block.first, block.n_rows)
-        else:
-            self._held_bytes -= block.nbytes + ARRAY_BYTES
-        self._n_rows -= len(block)
-        return block
+    def _take(self, bucket: deque, enough: int) -> np.ndarray:
+        """The first blocks of a bucket as one, until they have ``enough`` rows."""
+        blocks, before = [], self._n_rows
+        while bucket and before - self._n_rows < enough:
+            block = bucket.popleft()
+            if isinstance(block, _Spilled):
+                block = block.file.read(block.first, block.n_rows)
+            else:
+                self._held_bytes -= block.nbytes + ARRAY_BYTES
+            self._n_rows -= len(block)
+            blocks.append(block)
+        return np.concatenate(blocks)
 
     def _split_first_bucket(self) -> bool:
         """Deal the first bucket out to narrower ones, if it spans several ranges."""
@@ -164,7 +164,7 @@ class RadixQueue:
         edges, wide = self._borders[first : last : -((first - last) // fan_out)], self._buckets[0]
         self._edges, self._buckets[:1] = np.append(edges, self._edges[1:]), [deque() for _ in edges]
         while wide:
-            self.push(self._take(wide))
+            self.push(self._take(wide, self._workspace.block_rows))
         return True
 
     def _spill(self) -> None:

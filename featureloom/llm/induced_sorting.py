@@ -21,7 +21,8 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from featureloom.functions.draws import scramble
-from featureloom.llm.external_memory import RadixQueue, Workspace, stable_order
+from featureloom.llm.batches import stable_order
+from featureloom.llm.external_memory import RadixQueue, Workspace
 
 # The columns of a tuple. A key is twice the first symbol, plus one for a suffix that the scan starts with.
 # While stretches are being named, the value is a 64-bit fingerprint of the stretch instead of a length.
@@ -30,8 +31,8 @@ UNKNOWN = -1
 MOST_SYMBOLS_CARRIED = 6
 
 # A queue cuts the suffixes of a level into at least this many ranges, unless those would be tiny.
-LEAST_RANGES = 16
-LEAST_RANGE_ROWS = 512
+LEAST_RANGES = 8
+LEAST_RANGE_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,11 @@ class _Level:
 
     def keys_before(self, tuples: np.ndarray, mirror: int) -> np.ndarray:
         """The key of the suffix a place earlier if this scan induces it, and else -1."""
-        keys = ((tuples[:, BEFORE] & self.mask) ^ mirror) << 1
-        return np.where((keys >= tuples[:, KEY]) & (tuples[:, PLACE] > 0), keys, -1)
+        keys = tuples[:, BEFORE] & self.mask
+        keys ^= mirror
+        keys <<= 1
+        keys |= -((keys < tuples[:, KEY]) | (tuples[:, PLACE] == 0)).view(np.int8)
+        return keys
 
     def step_back(self, tuples: np.ndarray, rows: np.ndarray, keys: np.ndarray, naming: bool) -> np.ndarray:
         """The tuples that some ``rows`` induce."""
@@ -213,11 +217,13 @@ def _induce(level: _Level, seeds: Iterable[np.ndarray], naming: bool) -> Iterato
     for block in chain([last], seeds):
         rising.push(block)
     for block in _scan(level, rising, 0, naming):
-        induced = block.compress(~block[:, KEY] & 1, axis=0)
+        induced = block.take(np.flatnonzero(block[:, KEY] & 1 == 0)[::-1], axis=0)
         induced[:, KEY] ^= 2 * level.mask + 1
-        if not naming:
-            induced[:, VALUE] = _from_the_next(induced[:, VALUE])
-        falling.push(induced[::-1], ahead=True)
+        if naming:
+            induced = induced.compress(level.keys_before(induced, level.mask) >= 0, axis=0)
+        else:
+            induced[::-1, VALUE] = _from_the_next(induced[::-1, VALUE])
+        falling.push(induced, ahead=True)
     return _scan(level, falling, level.mask, naming)
 
 

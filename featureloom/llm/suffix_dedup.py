@@ -53,6 +53,8 @@ PASSAGES_AT_ONCE = 256
 HASH_BASE = 0x9E3779B97F4A7C15
 # In a shard, this symbol follows every passage. It is no byte, so no window matches across it.
 SEPARATOR = 256
+# There are this many shards for each chunk of text. Their sizes follow from how much of it repeats.
+SHARDS_PER_CHUNK = 4
 # When every window is an anchor, a chunk holds this many times less text.
 DENSE_CHUNK_SHARE = 16
 
@@ -102,13 +104,13 @@ class _Routing:
             n_stretches += len(part)
         return _Runs(*map(np.concatenate, zip(*found)))
 
-    def passages(self, stretches: DataFrame, shards: int) -> DataFrame:
+    def passages(self, stretches: DataFrame, n_chunks: int, shards: int) -> DataFrame:
         """The parts of the stretches that may hold a repeat, each with its ``shard`` and whether that is ``salted``.
 
         A chunk of stretches asks the owner of each range of hashes about its distinct anchors, in packed
         arrays. It hears back each anchor's home, and the ``spread``: 0 for a lone anchor, else 1 + the bits of salt.
         """
-        owners, doc = shards_for(shards, 2), stretches.select("doc").schema.toDDL()
+        owners, doc = shards_for(n_chunks, 2), stretches.select("doc").schema.toDDL()
 
         def tickets_of(rows: pa.Table, runs: _Runs) -> np.ndarray:
             return rows["ticket"].to_numpy().astype(np.uint32)[runs.stretch]
@@ -139,15 +141,19 @@ class _Routing:
         def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
             runs, answers = self.runs(rows["content"]), answers.sort_by("owner")
             groups = np.unique(runs.anchor, return_inverse=True)[1]
-            spread = unpack_rows(answers["spreads"], np.uint8)[0][groups]
-            home = unpack_rows(answers["homes"], np.uint32)[0][groups].astype(np.uint64)
-            salt = tickets_of(rows, runs) & ((np.uint64(1) << spread >> 1) - 1)
+            spreads = unpack_rows(answers["spreads"], np.uint8)[0]
+            shared = np.flatnonzero(spreads[groups])
+            runs, spread = _Runs(*(column[shared] for column in runs)), spreads[groups[shared]]
+            home = unpack_rows(answers["homes"], np.uint32)[0][groups[shared]].astype(np.uint64)
+            salt = tickets_of(rows, runs) & ((np.uint64(1) << spread - 1) - 1)
             shard = (scramble(home << 32 | salt) % shards).astype(np.int32)
-            route = np.where(spread > 0, 2 * shard + (spread > 1), -1)
 
-            firsts = np.flatnonzero(np.diff(route, prepend=-2) | np.diff(runs.stretch, prepend=-1))
-            sizes = (np.add.reduceat(runs.windows, firsts) + self.length - 1)[route[firsts] >= 0]
-            firsts = firsts[route[firsts] >= 0]
+            # A passage goes on over a few lone windows, which costs less than starting another.
+            stops, route = runs.first + runs.windows, (runs.stretch * shards + shard) * 2 + (spread > 1)
+            is_border = np.ones(len(route) + 1, bool)
+            is_border[1:-1] = (route[1:] != route[:-1]) | (runs.first[1:] - stops[:-1] >= self.length)
+            firsts = np.flatnonzero(is_border[:-1])
+            sizes = stops[is_border[1:]] - runs.first[firsts] + self.length - 1
             stretch, first = runs.stretch[firsts], runs.first[firsts]
             data, lengths = unpack_rows(rows["content"], np.uint8)
             return pa.table(
@@ -161,12 +167,12 @@ class _Routing:
             )
 
         dealt = stretches.withColumn("ticket", F.xxhash64("doc", "start"))
-        chunks = by_shard(dealt.withColumn("chunk", shard_of(shards, "ticket")), "chunk", shards)
+        chunks = by_shard(dealt.withColumn("chunk", shard_of(n_chunks, "ticket")), "chunk", n_chunks)
         questions = chunks.applyInArrow(ask, "owner int, asker int, anchors binary, counts binary, tickets binary")
         answers = by_shard(questions, "owner", owners).applyInArrow(
             answer, "asker int, owner int, spreads binary, homes binary"
         )
-        return chunks.cogroup(by_shard(answers, "asker", shards)).applyInArrow(
+        return chunks.cogroup(by_shard(answers, "asker", n_chunks)).applyInArrow(
             cut, f"shard int, {doc}, start long, salted boolean, content binary"
         )
 
@@ -304,8 +310,12 @@ def remove_repeats(
     with scratch_tables(spark, "suffixes") as scratch:
         folder = files.qualified(spark, scratch.folder)
         while n_bytes or not found:
-            shards = max(shards_for(n_bytes, routing.chunk_bytes), cores(spark))
-            judged = materialize(_judged(routing.passages(stretches, shards), shards, min_length, folder, memory_bytes))
+            chunks, shards = (
+                max(shards_for(n_bytes, size), cores(spark))
+                for size in (routing.chunk_bytes, shards_for(chunk_bytes, SHARDS_PER_CHUNK))
+            )
+            passages = routing.passages(stretches, chunks, shards)
+            judged = materialize(_judged(passages, shards, min_length, folder, memory_bytes))
             found.append(judged.where("repeated").select("doc", F.struct("start", "end").alias("span")))
             stretches = judged.where("NOT repeated").select("doc", "start", "content")
             (n_bytes,) = stretches.agg(F.sum(F.length("content"))).first()
