@@ -97,7 +97,7 @@ class ShardIndex:
         docs, terms, weights = bm25.weigh(terms, lengths)
         self._size, by_term = len(lengths), stable_order(terms)
         self._doc_starts = np.searchsorted(docs, np.arange(self._size + 1))
-        self._docs, self._weights = docs[by_term], weights[by_term]
+        self._docs, self._weights = docs[by_term].astype(np.min_scalar_type(self._size)), weights[by_term]
         self._starts = np.flatnonzero(np.diff(terms[by_term], prepend=-1))
         self._counts = np.diff(self._starts, append=len(terms))
         self._terms = np.empty_like(terms)
@@ -114,8 +114,8 @@ class ShardIndex:
         rows = self._dense_rows[terms]
         rare = terms[rows < 0]
         postings = ranges(self._starts[rare], self._counts[rare])
-        from_rare = np.bincount(self._docs[postings], self._weights[postings], self._size)
-        return from_rare + self._dense[rows[rows >= 0]].sum(axis=0, dtype=np.float32).astype(np.float64)
+        from_rare = np.bincount(self._docs.take(postings), self._weights.take(postings), self._size)
+        return from_rare + self._dense.take(rows[rows >= 0], axis=0).sum(axis=0).astype(np.float64)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ import json
 import os
 import string
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from featureloom.llm.batches import offsets_of, pack_rows, unpack_rows
 
@@ -24,8 +25,8 @@ KEPT_MEMO_SHARE = 0.8
 MEMO_ENTRY_BYTES = 120
 # How many new pieces the tokenizer gets in one call.
 PIECES_AT_ONCE = 256
-PLAIN_WORD = r"^ \pL+$"
-BYTE_LEVEL_SPACE = "\u0120"
+# The letters of the Latin, Greek and Cyrillic blocks. No two of them combine.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 # Tokenizer steps that treat a text alike whether it is whole or cut at the ends of its words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -94,6 +95,42 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
+def _one_by_one(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    texts = [piece.decode(errors="replace") for piece in pieces]
+    lists = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64)
+
+
+class _PlainWords:
+    """Encodes words of plain letters after a space, many as one text, in a third of the time that they take singly.
+
+    The steps before the model treat such letters one by one, so a table of their results stands in for them.
+    A vocabulary marks either the last token of a word or the first, and those marks part the words again.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def prepared(text: str) -> str:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return " ".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+        letters = [letter for letter in PLAIN_LETTERS if " " not in prepared(f"a{letter}a")]
+        self.pattern = f"^ [{''.join(letters)}]+$"
+        self._table = str.maketrans({" ": " " + prepared(" a")[:-1]} | {letter: prepared(letter) for letter in letters})
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self._suffix, entries = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._is_marked, prefix = np.zeros(max(entries.values()) + 1, bool), prepared(" a")[:-1]
+        for entry, number in entries.items():
+            self._is_marked[number] = entry.endswith(self._suffix) if self._suffix else entry.startswith(prefix)
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        text = b"".join(words).decode().translate(self._table).encode()
+        ids, _ = _one_by_one(self._model, [text])
+        if len(marks := np.flatnonzero(self._is_marked[ids])) != len(words):
+            return _one_by_one(self._model, text.split(b" ")[1:])
+        return ids, np.diff(marks, prepend=-1) if self._suffix else np.diff(marks, append=len(ids))
+
+
 class _WorkerEncoder:
     """A loaded tokenizer, with the ids of the pieces of text that it has met."""
 
@@ -102,12 +139,10 @@ class _WorkerEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype, self.word_by_word, self.memo, self.memo_bytes = dtype, word_by_word, {}, 0
-        # A vocabulary marks either the last token of a word, or else the first.
-        self.suffix, entries = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
-        self.is_marked = np.zeros(max(entries.values()) + 1, bool)
-        for entry, number in entries.items():
-            self.is_marked[number] = entry.endswith(self.suffix) if self.suffix else entry.startswith(BYTE_LEVEL_SPACE)
+        self.dtype, self.memo, self.memo_bytes = dtype, {}, 0
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        suits = word_by_word and isinstance(self.tokenizer.model, models.BPE) and not any(map(str.isalpha, added))
+        self.plain_words = _PlainWords(self.tokenizer) if suits else None
 
     def encode(self, pieces: pa.Array) -> pa.Array:
         if self.memo_bytes > MEMO_BYTES:
@@ -116,29 +151,19 @@ class _WorkerEncoder:
                 self.memo_bytes -= MEMO_ENTRY_BYTES + sum(map(len, self.memo.popitem()))
         found = pa.array(map(self.memo.get, _listed(pieces)), pa.binary(), size=len(pieces))
         new = pieces.filter(found.is_null())
-        is_word = pc.and_(pc.match_substring_regex(new.view(pa.string()), PLAIN_WORD), self.word_by_word)
-        encoded = pa.nulls(len(new), pa.binary())
-        for chosen, method in ((is_word, self._as_one_text), (pc.invert(is_word), self._one_by_one)):
+        is_plain, encoded = pa.repeat(False, len(new)), pa.nulls(len(new), pa.binary())
+        if self.plain_words:
+            is_plain = pc.match_substring_regex(new.view(pa.string()), self.plain_words.pattern)
+        methods = (is_plain, self.plain_words), (pc.invert(is_plain), partial(_one_by_one, self.tokenizer))
+        for chosen, method in methods:
             own = _listed(new.filter(chosen))
             if parts := [method(own[at : at + PIECES_AT_ONCE]) for at in range(0, len(own), PIECES_AT_ONCE)]:
-                encoded = pc.replace_with_mask(encoded, chosen, pack_rows(*map(np.concatenate, zip(*parts))))
+                ids, lengths = map(np.concatenate, zip(*parts))
+                encoded = pc.replace_with_mask(encoded, chosen, pack_rows(ids.astype(self.dtype), lengths))
         self.memo.update(zip(_listed(new), _listed(encoded)))
         self.memo_bytes += MEMO_ENTRY_BYTES * len(new) + new.total_values_length + encoded.total_values_length
         return pc.replace_with_mask(found, found.is_null(), encoded)
 
-    def _one_by_one(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        lists = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(lists), self.dtype), np.fromiter(map(len, lists), np.int64)
-
-    def _as_one_text(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Plain words cost half as much when joined. Their marked tokens, one for each, part them again."""
-        ids, _ = self._one_by_one([b"".join(words)])
-        marks = np.flatnonzero(self.is_marked[ids])
-        if len(marks) != len(words):
-            return self._one_by_one(words)
-        return ids, np.diff(marks, prepend=-1) if self.suffix else np.diff(marks, append=len(ids))
-
 
 def _listed(column: pa.Array) -> list[bytes]:
     return column.to_numpy(zero_copy_only=False).tolist()
