@@ -8,7 +8,7 @@ from recursion on a text with one name for each stretch between two valleys.
 
 A suffix travels as a tuple of its key, its place, the symbols before it, and the length of the prefix
 that it shares with its neighbour. That length is handed on by range minima. The text is read at random
-only when a tuple runs out of symbols, or when no neighbour was induced in the same block.
+only for a tuple that runs out of symbols, falls within its inducer's block, or has no neighbour from that block.
 """
 
 from __future__ import annotations
@@ -85,17 +85,29 @@ class _Level:
         keys |= -((keys < tuples[:, KEY]) | (tuples[:, PLACE] == 0)).view(np.int8)
         return keys
 
-    def step_back(self, tuples: np.ndarray, rows: np.ndarray, keys: np.ndarray, naming: bool) -> np.ndarray:
-        """The tuples that some ``rows`` induce."""
-        induced = tuples.take(rows, axis=0)
+    def step_back(self, block: np.ndarray, rows: np.ndarray, keys: np.ndarray, mirror: int, naming: bool) -> np.ndarray:
+        """The tuples that some ``rows`` of a block induce."""
+        induced = block.take(rows, axis=0)
         induced[:, KEY] = keys = keys[rows]
         induced[:, PLACE] -= 1
-        induced[:, VALUE] = _fingerprint(induced[:, VALUE] ^ keys) if naming else UNKNOWN
+        induced[:, VALUE] = induced[:, VALUE] + _fingerprint(keys, mirror) if naming else UNKNOWN
         induced[:, BEFORE] >>= self.bits
         if len(spent := np.flatnonzero(induced[:, BEFORE] == 1)):
             induced[spent, BEFORE] = self._before(induced[spent, PLACE])
         return induced
 
+    def chains(self, tuples: np.ndarray, steps: int, horizon: int, mirror: int, naming: bool) -> tuple[np.ndarray, ...]:
+        """What each tuple induces in up to ``steps`` steps below ``horizon``, chain after chain, and their lengths."""
+        places = tuples[:, PLACE, None] - np.arange(1, steps + 1)
+        keys = (self.symbols.take(places, mode="clip").astype(np.int64) ^ mirror) << 1
+        is_induced = (np.diff(keys, prepend=tuples[:, KEY, None]) >= 0) & (keys < horizon) & (places >= 0)
+        reached = np.logical_and.accumulate(is_induced, axis=1)
+        values = np.full(keys.shape, UNKNOWN)
+        if naming:
+            values = tuples[:, VALUE, None] + _fingerprint(keys, mirror).cumsum(axis=1)
+        places = places[reached]
+        return np.column_stack([keys[reached], places, values[reached], self._before(places)]), reached.sum(axis=1)
+
     def compare(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """How far pairs of suffixes agree in the shard."""
         one, other, (size, width) = self.origin(one), self.origin(other), self.prefixes.shape
@@ -112,8 +124,9 @@ class _Level:
         return packed
 
 
-def _fingerprint(values: np.ndarray) -> np.ndarray:
-    return scramble(values.view(np.uint64)).view(np.int64)
+def _fingerprint(keys: np.ndarray, mirror: int = 0) -> np.ndarray:
+    """A stretch falls and then rises, so the sum of these over the symbols of both slopes identifies it."""
+    return scramble((~keys if mirror else keys).view(np.uint64)).view(np.int64)
 
 
 def _blocks(values: np.ndarray, workspace: Workspace) -> Iterator[np.ndarray]:
@@ -159,13 +172,19 @@ def _order_of_induction(keys: np.ndarray, inducers: np.ndarray, n_popped: int) -
 def _completed(level: _Level, popped: np.ndarray, horizon: int, mirror: int, naming: bool) -> tuple[np.ndarray, ...]:
     """A popped block with the tuples that it induces below ``horizon``, and the keys that are still to be induced."""
     blocks, keys, inducers = [popped], [level.keys_before(popped, mirror)], [np.arange(len(popped))]
-    size = len(popped)
-    while size <= level.workspace.block_rows and len(near := np.flatnonzero((keys[-1] >= 0) & (keys[-1] < horizon))):
-        inducers.append(size - len(blocks[-1]) + near)
-        blocks.append(level.step_back(blocks[-1], near, keys[-1], naming))
+    size, room = len(popped), level.workspace.block_rows
+    while size <= room and len(near := np.flatnonzero((keys[-1] >= 0) & (keys[-1] < horizon))):
+        # Chains that go on are followed ever farther at once, so a long run of one symbol takes few rounds.
+        steps = min(2 * 4 ** (len(blocks) - 1), room // len(near))
+        induced, lengths = level.chains(blocks[-1][near], steps, horizon, mirror, naming)
+        ends, own_inducers = np.cumsum(lengths), size - 1 + np.arange(len(induced))
+        own_inducers[ends - lengths] = size - len(blocks[-1]) + near
         keys[-1][near] = -1
-        keys.append(level.keys_before(blocks[-1], mirror))
-        size += len(near)
+        keys.append(np.full(len(induced), -1))
+        keys[-1][ends - 1] = level.keys_before(induced[ends - 1], mirror)
+        blocks.append(induced)
+        inducers.append(own_inducers)
+        size += len(induced)
     if len(blocks) == 1:
         return popped, keys[0]
     tuples = np.concatenate(blocks)
@@ -194,7 +213,7 @@ def _scan(level: _Level, queue: RadixQueue, mirror: int, naming: bool) -> Iterat
         block, keys = _completed(level, *queue.pop(), mirror, naming)
         rows = np.flatnonzero(keys >= 0)
         rows = rows[stable_order(keys[rows])]
-        induced = level.step_back(block, rows, keys, naming)
+        induced = level.step_back(block, rows, keys, mirror, naming)
         if not naming:
             block[:, VALUE] = common = _common_prefixes(level, block, previous)
             pairs = np.flatnonzero(induced[1:, KEY] == induced[:-1, KEY])

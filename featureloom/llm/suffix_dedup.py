@@ -200,10 +200,24 @@ def _repeat_borders(text: np.ndarray, length: int, workspace: Workspace) -> Iter
 
 
 def judge_shard(passages: Iterable[pa.RecordBatch], length: int, workspace: Workspace) -> Iterator[pa.RecordBatch]:
-    """The ``repeated`` parts of passages in corpus order, and the other parts of salted ones with their bytes."""
-    listed = []
+    """The ``repeated`` parts of passages in corpus order, and the other parts of salted ones with their bytes.
+
+    Of passages that are equal byte for byte, only the first is sorted, as far as the allowance lets them be remembered.
+    """
+    listed, copies, seen, names = [], [], set(), ["doc", "start", "end", "repeated", "content"]
+
+    def is_copy(content: bytes) -> bool:
+        known = content in seen
+        if len(seen) * (STRETCH_WINDOWS + length) < workspace.memory_bytes:
+            seen.add(content)
+        return known
 
     def symbols(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        is_known = np.fromiter(map(is_copy, batch["content"].to_pylist()), bool)
+        known, batch = batch.filter(is_known), batch.filter(~is_known)
+        ends = pc.add(known["start"], pc.binary_length(known["content"]))
+        verdicts = pa.repeat(True, len(known)), pa.repeat(b"", len(known))
+        copies.append(pa.record_batch([known["doc"], known["start"], ends, *verdicts], names))
         # Taking the rows copies them, so that they don't keep the whole batch alive.
         listed.append((batch.drop_columns("content").take(np.arange(len(batch))), pc.binary_length(batch["content"])))
         for data, sizes in (unpack_rows(part, np.uint8) for part in slices(batch["content"])):
@@ -224,7 +238,8 @@ def judge_shard(passages: Iterable[pa.RecordBatch], length: int, workspace: Work
         row, first, size, repeated = row[wanted], first[wanted], (stop - first + length - 1)[wanted], repeated[wanted]
         start = rows["start"].to_numpy()[row] + first - begin[row]
         columns = [rows["doc"].take(row), start, start + size, repeated, _excerpts(text, first, size * ~repeated)]
-        yield pa.record_batch(columns, ["doc", "start", "end", "repeated", "content"])
+        yield pa.record_batch(columns, names)
+    yield from copies
 
 
 def _judged(passages: DataFrame, shards: int, length: int, folder: str, memory_bytes: int) -> DataFrame:
