@@ -13,13 +13,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from featureloom.functions.draws import scramble
-from featureloom.llm.batches import count_per_row, offsets_of, ranges, slices, sliding_minima, stable_order, unpack_rows
+from featureloom.llm.batches import (
+    count_per_row,
+    offsets_of,
+    owners_of,
+    pack_rows,
+    ranges,
+    slices,
+    sliding_minima,
+    stable_order,
+    unpack_rows,
+)
+from featureloom.llm.shards import by_shard, shard_of, shards_for
 from featureloom.runtime import materialize
 
 # The usual BM25 settings for term saturation and length normalisation.
@@ -29,8 +40,7 @@ TERMS = 1 << 20
 PHRASE_WORDS = 4
 # A term in at least this share of a shard's documents keeps its weights in a dense row.
 DENSE_SHARE = 1 / 16
-# Scores across shards are whole multiples of one such part, so that they add up alike in any order.
-SCORE_PARTS = 1 << 16
+POSTINGS_PER_SHARD = 1 << 19
 HASHING_BYTES = 1 << 19
 
 # Each byte as it counts in a word: A to Z in lower case, and 0 for all of ASCII but letters and digits.
@@ -71,8 +81,19 @@ def indexed_phrases(hashes: np.ndarray, lengths: np.ndarray, stride: int) -> pa.
     spaced[ranges(starts[:-1], counts)] = phrases[ranges(offsets_of(lengths)[:-1], counts)].view(np.int64)
     n_runs = np.maximum(counts - stride + 1, counts > 0)
     least, borders = sliding_minima(spaced, stride)[ranges(starts[:-1], n_runs)], offsets_of(n_runs)
-    changes = np.union1d(np.flatnonzero(least[1:] != least[:-1]) + 1, borders[:-1][n_runs > 0])
-    return pa.ListArray.from_arrays(np.searchsorted(changes, borders).astype(np.int32), least[changes])
+    is_new = np.ones(len(least) + 1, bool)
+    is_new[1:-1] = least[1:] != least[:-1]
+    is_new[borders] = True
+    changes = np.flatnonzero(is_new[:-1])
+    return pack_rows(scramble(least[changes].view(np.uint64)), np.diff(np.searchsorted(changes, borders)))
+
+
+def _idf(n_documents: int, having: np.ndarray) -> np.ndarray:
+    return np.log1p((n_documents - having + 0.5) / (having + 0.5))
+
+
+def _damping(lengths: np.ndarray, mean_length: float) -> np.ndarray:
+    return K1 * (1 - B + B * lengths / mean_length)
 
 
 @dataclass(frozen=True)
@@ -85,7 +106,7 @@ class Bm25:
     def weigh(self, terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(document, term, weight)`` for the distinct terms of each document, in that order."""
         docs, terms, counts = count_per_row(terms, lengths, len(self.idf))
-        damping = (K1 * (1 - B + B * lengths / self.mean_length)).astype(np.float32)
+        damping = _damping(lengths, self.mean_length).astype(np.float32)
         counts = counts.astype(np.float32)
         return docs, terms, self.idf[terms] * counts * (K1 + 1) / (counts + damping[docs])
 
@@ -125,6 +146,7 @@ class CorpusIndex:
     bm25: Bm25
     n_documents: int
     n_bytes: int
+    n_postings: int
     documents: DataFrame
 
     @classmethod
@@ -150,33 +172,96 @@ class CorpusIndex:
         def counts_in(row: Row) -> np.ndarray:
             return np.frombuffer(zlib.decompress(row.having), np.uint32).astype(np.int64)
 
-        schema = StructType.fromDDL("doc long, n_bytes int, n_words long, phrases array<long>, having binary")
+        schema = StructType.fromDDL("doc long, n_bytes int, n_words long, phrases binary, having binary")
         arrow_schema = to_arrow_schema(schema)
         described = materialize(rows.select("doc", "text").mapInArrow(describe, schema))
         documents, tallies = described.dropna(subset="doc").drop("having"), described.select("having").dropna()
-        n, n_bytes, mean_length = documents.agg(F.count("*"), F.sum("n_bytes"), F.avg("n_words")).first()
+        totals = documents.agg(F.count("*"), *map(F.sum, ("n_bytes", "n_words", F.length("phrases")))).first()
+        n, n_bytes, n_words, phrase_bytes = (total or 0 for total in totals)
         having = tallies.rdd.map(counts_in).treeReduce(np.add, depth=4) if n else np.zeros(TERMS)
-        idf = np.log1p((n - having + 0.5) / (having + 0.5)).astype(np.float32)
-        return cls(Bm25(idf, mean_length or 1.0), n, n_bytes or 0, documents)
+        bm25 = Bm25(_idf(n, having).astype(np.float32), max(n_words, 1) / max(n, 1))
+        return cls(bm25, n, n_bytes, phrase_bytes // 8, documents)
 
     def best_neighbours(self, probes: int | None) -> DataFrame:
         """Each ``doc`` that shares an indexed phrase, with the ``neighbour`` of highest BM25 score for its phrases.
 
-        The postings are sharded by phrase. A query reads the ``probes`` weightiest of each, so it is exact for all
-        phrases in no more documents than that. None reads all, at a cost of the square of a common phrase's count.
+        A query reads the ``probes`` weightiest postings of each phrase, so it is exact for all phrases in no more
+        documents than that. None reads all, at a cost of the square of a common phrase's count.
+
+        The postings are sharded by phrase. A chunk of documents sends each shard only its counts and its own best
+        postings, so a common phrase is no hot key. It hears back the best of all chunks, and scores its documents.
         """
-        postings = self.documents.select("doc", "n_words", F.explode(F.array_distinct("phrases")).alias("phrase"))
-        shared = materialize(postings.groupBy("phrase").count().where("count > 1"))
-        idf = F.log1p((self.n_documents - F.col("count") + 0.5) / (F.col("count") + 0.5))
-        weight = idf * (K1 + 1) / (1 + K1 * (1 - B + B * F.col("n_words") / self.bm25.mean_length))
-        weighted = postings.join(shared.hint("shuffle_hash"), "phrase")
-        weighted = materialize(weighted.select("phrase", "doc", F.ceil(SCORE_PARTS * weight).alias("weight")))
-
-        probed = weighted.withColumnRenamed("doc", "neighbour")
-        if probes:
-            # Spark keeps only each task's own first ones before this shuffle, so a common phrase is no hot key.
-            place = F.row_number().over(Window.partitionBy("phrase").orderBy(F.desc("weight"), F.desc("neighbour")))
-            probed = materialize(probed.withColumn("place", place).where(F.col("place") <= probes).drop("place"))
-        met = weighted.drop("weight").join(probed.hint("shuffle_hash"), "phrase").where("doc != neighbour")
-        scores = met.groupBy("doc", "neighbour").agg(F.sum("weight").alias("score"))
-        return scores.groupBy("doc").agg(F.max(F.struct("score", "neighbour"))["neighbour"].alias("neighbour"))
+        n_documents, mean_length = self.n_documents, self.bm25.mean_length
+        shards = shards_for(self.n_postings, POSTINGS_PER_SHARD)
+
+        def leading(counts: np.ndarray) -> np.ndarray:
+            return np.minimum(counts, probes or counts)
+
+        def offer(rows: pa.Table) -> pa.Table:
+            rows, row, phrases, counts = _postings(rows)
+            kept = leading(counts)
+            row, phrases = row[ranges(offsets_of(counts)[:-1], kept)], np.repeat(phrases, kept)
+            tallies = np.zeros(len(row), np.uint32)
+            tallies[offsets_of(kept)[:-1]] = counts
+            shard, lengths = np.unique(((phrases >> 32) * shards >> 32).astype(np.int32), return_counts=True)
+            arrays = phrases, tallies, rows["n_words"].to_numpy().astype(np.uint32)[row], rows["doc"].to_numpy()[row]
+            columns = shard, pa.repeat(rows["chunk"][0], len(shard)), *(pack_rows(own, lengths) for own in arrays)
+            return pa.table(list(columns), ["shard", "asker", "phrases", "tallies", "sizes", "docs"])
+
+        def answer(offers: pa.Table) -> pa.Table:
+            (phrases, lengths), docs = unpack_rows(offers["phrases"], np.uint64), unpack_rows(offers["docs"], "i8")[0]
+            tallies, sizes = (unpack_rows(offers[name], np.uint32)[0] for name in ("tallies", "sizes"))
+            phrase = np.unique(phrases, return_inverse=True)[1]
+            having = np.bincount(phrase, tallies)
+            best = np.flatnonzero(having[phrase] > 1)
+            best = best[np.lexsort((docs[best], sizes[best], phrase[best]))]
+            weights = _idf(n_documents, having[phrase[best]]) * (K1 + 1) / (1 + _damping(sizes[best], mean_length))
+            counts, asked = np.bincount(phrase[best], minlength=len(having)), np.flatnonzero(tallies)
+            n_hits, borders = leading(counts)[phrase[asked]], np.searchsorted(asked, offsets_of(lengths))
+            hits, per_asker = ranges(offsets_of(counts)[phrase[asked]], n_hits), np.diff(offsets_of(n_hits)[borders])
+            return pa.table(
+                {
+                    "asker": offers["asker"],
+                    "shard": offers["shard"],
+                    "n_hits": pack_rows(n_hits.astype(np.uint32), np.diff(borders)),
+                    "docs": pack_rows(docs[best[hits]], per_asker),
+                    "weights": pack_rows(weights[hits].astype(np.float32), per_asker),
+                }
+            )
+
+        def choose(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            (rows, row, _, counts), answers = _postings(rows), answers.sort_by("shard")
+            n_hits = unpack_rows(answers["n_hits"], np.uint32)[0].astype(np.int64)
+            docs, hit_docs = np.unique(unpack_rows(answers["docs"], np.int64)[0], return_inverse=True)
+            starts, n_hits = np.repeat(offsets_of(n_hits)[:-1], counts), np.repeat(n_hits, counts)
+            hits = ranges(starts, n_hits)
+            pairs, pair = np.unique(np.repeat(row, n_hits) * len(docs) + hit_docs[hits], return_inverse=True)
+            scores = np.bincount(pair, unpack_rows(answers["weights"], np.float32)[0][hits])
+            row, neighbour = np.divmod(pairs, max(len(docs), 1))
+            doc, neighbour = rows["doc"].to_numpy()[row], docs[neighbour]
+            order = np.flatnonzero(doc != neighbour)
+            order = order[np.lexsort((-scores[order], row[order]))]
+            first = order[np.diff(row[order], prepend=-1) > 0]
+            return pa.table({"doc": doc[first], "neighbour": neighbour[first]})
+
+        indexed = self.documents.where(F.length("phrases") > 0).withColumn("chunk", shard_of(shards, "doc"))
+        chunks = by_shard(indexed, "chunk", shards)
+        offers = chunks.applyInArrow(
+            offer, "shard int, asker int, phrases binary, tallies binary, sizes binary, docs binary"
+        )
+        answers = by_shard(offers, "shard", shards).applyInArrow(
+            answer, "asker int, shard int, n_hits binary, docs binary, weights binary"
+        )
+        return chunks.cogroup(by_shard(answers, "asker", shards)).applyInArrow(choose, "doc long, neighbour long")
+
+
+def _postings(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's rows with the shortest first, their postings by phrase, and the distinct phrases with their counts.
+
+    A phrase counts once in a document, so the shortest documents have its weightiest postings.
+    """
+    rows = rows.sort_by([("n_words", "ascending"), ("doc", "ascending")])
+    phrases, lengths = unpack_rows(rows["phrases"], np.uint64)
+    distinct, codes = np.unique(phrases, return_inverse=True)
+    codes, row = np.divmod(np.unique(codes * len(rows) + owners_of(lengths), return_counts=True)[0], len(rows))
+    return rows, row, distinct, np.bincount(codes)

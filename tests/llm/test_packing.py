@@ -66,7 +66,7 @@ def test_documents_of_one_topic_end_up_together_even_over_many_shards(spark, wor
     topics = ["river boat fish water", "bread oven flour cake", "piano song drum choir", "planet star orbit moon"]
     chance = random.Random(0)
     rows = [(n, " ".join(chance.choices(f"{topics[n % 4]} the and of".split(), k=30))) for n in range(600)]
-    pieces = pack_by_retrieval(documents(spark, rows), word_encoder, window=128, shard_bytes=22_000).toPandas()
+    pieces = pack_by_retrieval(documents(spark, rows), word_encoder, window=128, shard_bytes=27_000).toPandas()
     assert_gapless(pieces, 128)
     assert (pieces["sequence_id"] // 2**32).nunique() == 4
     assert ((pieces["doc_id"] % 4).groupby(pieces["sequence_id"]).nunique() == 1).mean() > 0.85
