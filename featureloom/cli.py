@@ -17,7 +17,7 @@ from featureloom.sources.outputs import Outputs
 
 # How a job's further parameters are read, by the first name in their annotation.
 OPTION_FORMS = {
-    "str": {"metavar": "PATH"},
+    "str": {},
     "int": {"type": int, "metavar": "N"},
     "bool": {"action": "store_true"},
     "timedelta": {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
@@ -25,13 +25,21 @@ OPTION_FORMS = {
 
 OPTION_HELP = {
     "checkpoint": "a checkpoint folder that image_finetune_checkpoints wrote",
+    "directions": "how many directions to learn",
     "epochs": "the last epoch to train",
     "every": "keep running, with a batch at this interval",
     "files_per_batch": "the most new files in one batch",
+    "image_network": "an ONNX file that takes normalised, channel-first images",
+    "image_output": "the name of that network's output which is the embedding",
+    "max_candidates": "stop after scoring this many of the open candidates",
+    "max_pieces": "how many positions the text network has",
     "model": "the folder 'model' that the training job wrote",
     "onnx": "an ONNX file to embed with instead of the stored network",
     "replicas": "how many tasks share each batch; unlike the cluster's size, this changes the weights",
     "strict": "fail on a group that training didn't see",
+    "text_network": "an ONNX file that takes padded piece ids and attention masks",
+    "text_output": "the name of that network's output which is the embedding",
+    "vocabulary": "the text network's pieces, one on each line, or as a JSON object of their ids",
 }
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,16 @@ from featureloom.functions.values import ColumnOrName, as_column
 
 BATCH_SIZE = 256
 
+# The element types that a network may declare for its inputs.
+ONNX_TYPES = {
+    "tensor(bool)": np.bool_,
+    "tensor(int32)": np.int32,
+    "tensor(int64)": np.int64,
+    "tensor(float16)": np.float16,
+    "tensor(float)": np.float32,
+    "tensor(double)": np.float64,
+}
+
 # From padded ids and their attention mask to one embedding per row.
 TextModel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -54,26 +66,71 @@ def embed_images(
 class OnnxModel:
     """A pretrained network in ONNX format, as a model for ``embed_text`` or ``embed_images``.
 
-    The format limits a file to 2 GB. It is broadcast once, and a task opens it at its first batch.
-    Inputs are matched by position; any further input, such as token types, is all zeros.
+    The format limits a file to 2 GB. It is broadcast once, and a task opens it at its first batch. The embedding is
+    the ``output`` of that name or position, flattened. An input whose name says mask gets the attention mask, and
+    one for token types gets zeros. The others are matched by position.
     """
 
-    def __init__(self, spark: SparkSession, path: str, output: int = 0):
-        content = spark.read.format("binaryFile").load(path).first()["content"]
-        self._content = spark.sparkContext.broadcast(bytes(content))
-        self._output = output
-        self._session = None
+    def __init__(self, spark: SparkSession, path: str, output: int | str = 0):
+        self._path, self._output, self._session = path, output, None
+        with self._refusing("is unreadable"):
+            (row,) = spark.read.format("binaryFile").load(path).select("content").take(2)
+            self._content = spark.sparkContext.broadcast(bytes(row.content))
+            names = [declared.name for declared in self._open(bytes(row.content)).get_outputs()]
+        with self._refusing(f"has no output {output}, only {', '.join(names)}"):
+            self._output = names[names.index(output) if isinstance(output, str) else output]
+
+    @classmethod
+    def for_text(
+        cls, spark: SparkSession, path: str, piece_ids: Mapping[str, int], output: int | str, max_length: int
+    ) -> OnnxModel:
+        """A network that has proved to take every piece and the longest text, and to embed all at one width."""
+        model = cls(spark, path, output)
+        short, long = np.full((2, 3), min(piece_ids.values())), np.full((1, max_length), max(piece_ids.values()))
+        with model._refusing("doesn't take batches of piece ids with their masks"):
+            widths = {model(ids, np.ones_like(ids)).shape[1] for ids in (short, long)}
+        if len(widths) > 1:
+            raise ValueError(f"the output {model._output} of {path} has values for each piece; choose a pooled one")
+        if len(model._session.get_inputs()) < 2:
+            raise ValueError(f"{path} takes no attention mask, so padding would change its embeddings")
+        return model
+
+    @classmethod
+    def for_images(cls, spark: SparkSession, path: str, output: int | str, shape: ImageShape = COLOUR_32) -> OnnxModel:
+        """A network that has proved to take batches of channel-first images of that shape."""
+        model = cls(spark, path, output)
+        with model._refusing("doesn't take batches of images"):
+            (declared,) = model._session.get_inputs()
+            if not np.issubdtype(ONNX_TYPES[declared.type], np.floating):
+                raise TypeError(f"its input is a {declared.type}")
+            for n_images in (1, 2):
+                model(np.zeros((n_images, shape.channels, shape.height, shape.width), np.float32))
+        return model
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_session": None}
 
     def __call__(self, *inputs: np.ndarray) -> np.ndarray:
-        if self._session is None:
-            import onnxruntime
-
-            options = onnxruntime.SessionOptions()
-            options.intra_op_num_threads = 1
-            self._session = onnxruntime.InferenceSession(self._content.value, options)
-        names = [declared.name for declared in self._session.get_inputs()]
-        feed = dict.fromkeys(names, np.zeros_like(inputs[0])) | dict(zip(names, inputs))
-        return self._session.run([self._session.get_outputs()[self._output].name], feed)[0]
+        session = self._session or self._open(self._content.value)
+        declared = sorted(session.get_inputs(), key=lambda own: ("type" in own.name, "mask" in own.name))
+        given = chain(inputs, repeat(np.zeros_like(inputs[0])))
+        feed = {own.name: array.astype(ONNX_TYPES[own.type], copy=False) for own, array in zip(declared, given)}
+        (found,) = session.run([self._output], feed)
+        if len(found) != len(inputs[0]):
+            raise ValueError(f"{len(inputs[0])} items gave {len(found)} embeddings")
+        return found.reshape(len(found), -1)
+
+    def _open(self, content: bytes):
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        self._session = onnxruntime.InferenceSession(content, options)
+        return self._session
+
+    @contextmanager
+    def _refusing(self, complaint: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            raise ValueError(f"the network {self._path} {complaint}: {error}") from error

@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from featureloom.runtime import cached, cores, task_count
+from featureloom.runtime import cached, cores, materialize, task_count
 
-# Values per shuffled row, partial sums added by one task, and the most that one pass may collect.
-PIECE_VALUES = 1 << 19
+# How many partial sums meet in one place at most, and how large they may be together.
 FAN_IN = 32
 COLLECT_BYTES = 384 << 20
 
 BLOCK_COLUMNS = "source int, shard int, lane int, payload binary"
-PIECE_COLUMNS = "key bigint, origin bigint, dtype string, shape array<bigint>, piece bigint, content binary"
 
 
 class Block(NamedTuple):
@@ -44,39 +40,8 @@ class Block(NamedTuple):
         return number % self.lanes == self.lane
 
 
-Work = Callable[[Iterator[Block]], Iterable[tuple[int, np.ndarray]]]
-
-
-def _pieces(key: int, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """An array as rows of a few megabytes, so that large sums spread over tasks."""
-    flat = values.ravel()
-    header = {"key": key, "origin": 0, "dtype": values.dtype.str, "shape": values.shape}
-    for piece, start in enumerate(range(0, max(flat.size, 1), PIECE_VALUES)):
-        content = flat[start : start + PIECE_VALUES].tobytes()
-        yield pa.RecordBatch.from_pylist([header | {"piece": piece, "content": content}])
-
-
-def _add_up(copies: pa.Table, rows: Iterable[int]) -> np.ndarray:
-    """The sum of the copies of one piece in those rows, always in the order of their origins."""
-    ordered = sorted(rows, key=lambda row: copies["origin"][row].as_py())
-    dtype = copies["dtype"][ordered[0]].as_py()
-    return reduce(np.add, (np.frombuffer(copies["content"][row].as_buffer(), dtype) for row in ordered))
-
-
-def _merge_copies(copies: pa.Table) -> pa.Table:
-    total = _add_up(copies, range(len(copies)))
-    return copies.slice(0, 1).drop_columns("content").append_column("content", pa.array([total.tobytes()]))
-
-
-def _assemble(pieces: pa.Table) -> dict[int, np.ndarray]:
-    """The summed array of each key."""
-    places = defaultdict(lambda: defaultdict(list))
-    for row, header in enumerate(pieces.select(["key", "shape", "piece"]).to_pylist()):
-        places[header["key"], tuple(header["shape"])][header["piece"]].append(row)
-    return {
-        key: np.concatenate([_add_up(pieces, rows) for _, rows in sorted(parts.items())]).reshape(shape)
-        for (key, shape), parts in sorted(places.items())
-    }
+Totals = dict[Hashable, np.ndarray]
+Work = Callable[[Iterator[Block]], Iterable[tuple[Hashable, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -86,57 +51,50 @@ class Blocks:
     frame: DataFrame
     shards: int
     lanes: int
-    partitions: int
 
     def abreast(self, number: int, width: int) -> Blocks:
-        """The numbered run of ``width`` blocks, which were packed abreast. Their sums add up in block order."""
-        return Blocks(
-            self.frame.where(F.col("shard").between(number * width, (number + 1) * width - 1)), width, 1, width
-        )
+        """The numbered run of ``width`` blocks, which were packed abreast."""
+        return Blocks(self.frame.where(F.col("shard").between(number * width, (number + 1) * width - 1)), width, 1)
 
-    def total(self, work: Work, result_bytes: int = 0) -> dict[int, np.ndarray]:
-        """Run ``work`` on each partition's blocks and add up the arrays by key.
+    def of_source(self, source: int) -> Blocks:
+        """The blocks of one source, in one lane."""
+        return replace(self, frame=self.frame.where((F.col("source") == source) & (F.col("lane") == 0)), lanes=1)
 
-        Executors add the partial sums level by level until few enough are left to collect,
-        given that one complete set takes ``result_bytes``.
-        """
-        collectable = min(FAN_IN, max(1, COLLECT_BYTES // max(result_bytes, 1)))
-        return _assemble(self._partial_sums(work, collectable).toArrow())
+    def map(self, work: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], columns: str) -> DataFrame:
+        """The rows that ``work`` makes of each partition's blocks."""
+        lanes = self.lanes
 
-    def total_then(self, work: Work, finish: Callable[[np.ndarray], np.ndarray], n_keys: int) -> dict[int, np.ndarray]:
-        """Like ``total``, but each sum goes to a task, and only what ``finish`` makes of it returns."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.columns))
+            yield from work(Block(*(n.as_py() for n in row[:-1]), lanes, _unpacked(row[-1].as_buffer())) for row in rows)
 
-        def finish_sum(pieces: pa.Table) -> pa.Table:
-            ((key, total),) = _assemble(pieces).items()
-            return pa.Table.from_batches(_pieces(key, finish(total)))
+        return self.frame.mapInArrow(run, columns)
 
-        sums = self._partial_sums(work, 1).withColumn("task", F.col("key").cast("int"))
-        by_key = sums.repartitionById(task_count(self.frame.sparkSession, n_keys), "task").groupBy("task")
-        return _assemble(by_key.applyInArrow(finish_sum, PIECE_COLUMNS).toArrow())
+    def total(self, work: Work, result_bytes: int = 0, combine: Callable = np.add) -> Totals:
+        """Run ``work`` on each partition's blocks and ``combine`` the arrays by key, in Spark's tree aggregation.
 
-    def _partial_sums(self, work: Work, max_copies: int) -> DataFrame:
+        The tree is deep enough for no task to meet too many sets of arrays, given that one takes ``result_bytes``.
+        """
         lanes = self.lanes
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (
-                Block(*(n.as_py() for n in numbers), lanes, pa.ipc.open_stream(payload.as_buffer()).read_all())
-                for batch in batches
-                for *numbers, payload in zip(*batch.columns)
-            )
-            sums: dict[int, np.ndarray] = {}
-            for key, values in work(blocks):
-                sums[key] = sums[key] + values if key in sums else values
-            for key, values in sums.items():
-                yield from _pieces(key, values)
-
-        origins = self.partitions
-        pieces = self.frame.mapInArrow(run, PIECE_COLUMNS)
-        pieces = pieces.withColumn("origin", F.spark_partition_id().cast("bigint") % origins)
-        while min(origins, self.shards) > max_copies:
-            origins = math.ceil(origins / FAN_IN)
-            merged = pieces.withColumn("origin", F.col("origin") % origins).groupBy("key", "piece", "origin")
-            pieces = merged.applyInArrow(_merge_copies, PIECE_COLUMNS)
-        return pieces
+        def merged(sums: Totals, more: Iterable[tuple[Hashable, np.ndarray]]) -> Totals:
+            for key, values in more:
+                sums[key] = combine(sums[key], values) if key in sums else values
+            return sums
+
+        def add(sums: Totals, more: Totals) -> Totals:
+            return merged(dict(sums), more.items())
+
+        def run(rows: Iterator[Row]) -> Iterator[Totals]:
+            yield merged({}, work(Block(*row[:-1], lanes, _unpacked(row[-1])) for row in rows))
+
+        fan_in = min(FAN_IN, max(2, COLLECT_BYTES // max(result_bytes, 1)))
+        depth = max(1, math.ceil(math.log(min(self.frame.rdd.getNumPartitions(), self.shards) or 1, fan_in)))
+        return self.frame.rdd.mapPartitions(run).treeAggregate({}, add, add, depth)
+
+
+def _unpacked(payload: bytes | pa.Buffer) -> pa.Table:
+    return pa.ipc.open_stream(payload).read_all()
 
 
 @contextmanager
@@ -144,8 +102,8 @@ def packed(rows: DataFrame, shards: int, sources: int = 1, max_lanes: int = 1, a
     """Shuffle ``rows`` into blocks and cache them for the passes made inside the ``with`` block.
 
     ``rows`` has a column ``ticket``, a hash of the row's id, and with several ``sources`` also
-    ``source``. The ticket alone decides a row's shard and position, so a block that is lost with
-    its executor is rebuilt exactly. ``max_lanes`` is the number of independent pieces of work
+    ``source``. The ticket alone decides a row's shard and position, and a block that is lost with
+    its executor is read again from the shared folder. ``max_lanes`` is the number of independent pieces of work
     that each block will be given. Each run of ``abreast`` blocks lies in as many partitions in a row.
     """
     spark, n_blocks = rows.sparkSession, shards * sources
@@ -168,5 +126,5 @@ def packed(rows: DataFrame, shards: int, sources: int = 1, max_lanes: int = 1, a
         copies = frame.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         task = (F.col("lane") * sources + F.col("source")) * shards + F.col("shard")
         frame = copies.repartitionById(partitions, task)
-    with cached(frame):
-        yield Blocks(frame, shards, lanes, partitions)
+    with cached(materialize(frame)) as stored:
+        yield Blocks(stored, shards, lanes)

@@ -1,77 +1,66 @@
-"""Minimising many objectives in step, so that one Spark pass can evaluate them all."""
+"""A descent that leaves the evaluating to its caller, so that one Spark pass can serve many of them."""
 
 from __future__ import annotations
 
+import math
 from collections import deque
-from collections.abc import Callable, Generator, Mapping
+from collections.abc import Sequence
 
 import numpy as np
 
 MEMORY = 10
 SUFFICIENT_DECREASE = 1e-4
 MAX_BACKTRACKS = 12
-STALLED = 1e-12
 
 Evaluation = tuple[float, np.ndarray]
 
 
-def _direction(gradient: np.ndarray, history: deque) -> np.ndarray:
-    """The L-BFGS direction (Liu and Nocedal, 1989) from recent steps and gradient changes."""
-    if not history:
-        return -gradient / max(1.0, np.linalg.norm(gradient))
-    direction, shares = -gradient, []
-    for step, change, curvature in reversed(history):
-        shares.append(step @ direction / curvature)
-        direction -= shares[-1] * change
-    _, change, curvature = history[-1]
-    direction *= curvature / (change @ change)
-    for (step, change, curvature), share in zip(history, reversed(shares)):
-        direction += (share - change @ direction / curvature) * step
-    return direction
+class Descent:
+    """L-BFGS (Liu and Nocedal, 1989) from ``point``, until a step promises less than ``tolerance`` of the loss.
 
+    Each pass tries the next step at all of its ``stretches`` and takes the best, which spares the passes of a
+    line search.
+    """
 
-def _descend(point: np.ndarray, budget: int, tolerance: float) -> Generator[np.ndarray, Evaluation, Evaluation]:
-    """Yield the points to evaluate, and return the lowest loss with its point."""
-    history: deque = deque(maxlen=MEMORY)
-    loss, gradient = yield point
-    step, backtracks = _direction(gradient, history), 0
-    for _ in range(budget - 1):
-        if not np.abs(gradient).max() > tolerance or backtracks > MAX_BACKTRACKS:
-            break
-        new_loss, new_gradient = yield point + step
-        if not new_loss <= loss + SUFFICIENT_DECREASE * (gradient @ step):
-            step, backtracks = step / 3, backtracks + 1
-            continue
-        change, gain = new_gradient - gradient, loss - new_loss
-        if step @ change > 0:
-            history.append((step, change, step @ change))
-        else:
-            history.clear()
-        point, loss, gradient = point + step, new_loss, new_gradient
-        if gain <= STALLED * abs(loss):
-            break
-        step, backtracks = _direction(gradient, history), 0
-    return loss, point
+    def __init__(self, point: np.ndarray, tolerance: float, stretches: Sequence[float] = (1.0,)):
+        self.point, self.loss, self.is_finished = point, math.inf, False
+        self._tolerance, self._stretches = tolerance, stretches
+        self._gradient, self._steps = np.zeros_like(point), [np.zeros_like(point)]
+        self._history: deque = deque(maxlen=MEMORY)
+        self._backtracks = 0
 
+    def trials(self) -> list[np.ndarray]:
+        """The points to evaluate next."""
+        return [self.point + step for step in self._steps]
 
-def minimize_together(
-    evaluate: Callable[[dict[int, np.ndarray]], Mapping[int, Evaluation]],
-    starts: Mapping[int, np.ndarray],
-    max_evaluations: int,
-    tolerance: float,
-) -> dict[int, Evaluation]:
-    """The lowest loss and its point for each start.
+    def advance(self, evaluations: Sequence[Evaluation]) -> None:
+        """Move to the best of the trials that lowers the loss enough, given the loss and gradient of each."""
+        good = [
+            (loss, gradient, step)
+            for (loss, gradient), step in zip(evaluations, self._steps, strict=True)
+            if loss < self.loss + SUFFICIENT_DECREASE * (self._gradient @ step)
+        ]
+        if good:
+            self.loss, gradient, step = min(good, key=lambda trial: trial[0])
+            if (curvature := step @ (gradient - self._gradient)) > 0:
+                self._history.append((step, gradient - self._gradient, curvature))
+            self.point, self._gradient, self._backtracks = self.point + step, gradient, 0
+            step = self._direction()
+            self.is_finished = not -(gradient @ step) > self._tolerance * self.loss
+        else:
+            step, self._backtracks = min(self._steps, key=np.linalg.norm) / 3 / max(self._stretches), self._backtracks + 1
+            self.is_finished = self._backtracks > MAX_BACKTRACKS or self.loss == math.inf
+        self._steps = [stretch * step for stretch in self._stretches]
 
-    ``evaluate`` gets the next point of every unfinished problem and returns their losses and
-    gradients. A problem is finished when no gradient entry exceeds ``tolerance``.
-    """
-    runs = {key: _descend(start, max_evaluations, tolerance) for key, start in starts.items()}
-    points, results = {key: next(run) for key, run in runs.items()}, {}
-    while points:
-        evaluations, points = evaluate(points), {}
-        for key, evaluation in evaluations.items():
-            try:
-                points[key] = runs[key].send(evaluation)
-            except StopIteration as finished:
-                results[key] = finished.value
-    return results
+    def _direction(self) -> np.ndarray:
+        if not self._history:
+            return -self._gradient / max(1.0, np.linalg.norm(self._gradient))
+        direction, shares = -self._gradient, []
+        for step, change, curvature in reversed(self._history):
+            shares.append(step @ direction / curvature)
+            direction -= shares[-1] * change
+        _, change, curvature = self._history[-1]
+        direction *= curvature / (change @ change)
+        for (step, change, curvature), share in zip(self._history, reversed(shares)):
+            direction += (share - change @ direction / curvature) * step
+        return direction

@@ -1,9 +1,10 @@
 """Training a network by replicas that are averaged at fixed intervals (Stich, 2019).
 
-Each mini-batch is shared out among the replicas. From the same broadcast state, every replica takes
-a number of steps on its shares in a task of its own, and Spark then averages their weights and
-optimiser state by their row counts. A ``Schedule`` fixes all of this, so neither the number of cores
-nor that of partitions changes the result.
+Each mini-batch is shared out among the replicas. Every replica reads the same state from the shared
+folder and takes a number of steps on its shares in a task of its own. A shuffle then averages weights and
+optimiser state piece by piece, by the replicas' row counts, and stores them for the next round. No weights
+pass through the submitting machine meanwhile, and a lost executor costs only its part of one round. A
+``Schedule`` fixes all of this, so neither the number of cores nor that of partitions changes the result.
 """
 
 from __future__ import annotations
@@ -21,11 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.learning.blocks import Block, Blocks, packed
-from featureloom.runtime import broadcasting
+from featureloom.sources.scratch import Scratch, stored_rows
 from featureloom.sources.tensors import Tensors
 
 UPDATE_CHUNK = 1 << 15
 
+# The state is stored and averaged in pieces of this many values.
+PIECE_VALUES = 1 << 17
+PIECE_COLUMNS = "piece int, replica long, n_rows long, loss double, content binary"
+
 # Entries of a training state with these prefixes are not weights, but what an optimiser remembers of them.
 VELOCITY, SQUARE, ROW_SQUARE = "velocity/", "square/", "row_square/"
 STEPS = "steps/"
@@ -144,47 +149,6 @@ class FactoredAdam:
 Optimizer = Momentum | Adam | FactoredAdam
 
 
-@contextmanager
-def example_blocks(examples: DataFrame, row_id: str, schedule: Schedule) -> Iterator[Blocks]:
-    """Pack rows that have a boolean ``held_out`` into one block for each replica and round of an epoch."""
-    rounds = math.ceil(examples.where("NOT held_out").count() / (schedule.batch_size * schedule.steps_per_round))
-    rows = examples.withColumn("ticket", F.xxhash64(row_id)).drop(row_id)
-    with packed(rows, max(rounds, 1) * schedule.replicas, abreast=schedule.replicas) as blocks:
-        yield blocks
-
-
-def _shaped(flat: np.ndarray, like: Tensors) -> Tensors:
-    parts = np.split(flat, np.cumsum([tensor.size for tensor in like.values()]))
-    return {name: part.reshape(tensor.shape) for (name, tensor), part in zip(like.items(), parts)}
-
-
-def train_epoch(
-    blocks: Blocks, state: Tensors, gradient: Gradient, optimizer: Optimizer, schedule: Schedule, epoch: int
-) -> tuple[Tensors, float]:
-    """The training ``state`` after one pass over the rows that are not held out, and their mean loss on the way."""
-    share = math.ceil(schedule.batch_size / schedule.replicas)
-
-    def train(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        for block in partition:
-            flat = np.concatenate([tensor.ravel() for tensor in shared.value.values()], dtype=np.float32)
-            own, rows, loss = _shaped(flat, shared.value), block.rows.filter(pc.invert(block.rows["held_out"])), 0.0
-            step, order = optimizer.stepper(own), np.random.default_rng([epoch, block.shard]).permutation(len(rows))
-            for batch in (rows.take(order[at : at + share]) for at in range(0, len(rows), share)):
-                gradients = gradient(own, batch)
-                loss += len(batch) * float(gradients.pop(LOSS, math.nan))
-                step(gradients)
-            yield 0, np.multiply(flat, len(rows), out=flat)
-            yield 1, np.array([len(rows), loss])
-
-    seen = np.zeros(2)
-    for number in np.random.default_rng(epoch).permutation(blocks.shards // schedule.replicas).tolist():
-        with broadcasting(blocks.frame.sparkSession, state) as shared:
-            totals = blocks.abreast(number, schedule.replicas).total(train, sum(own.nbytes for own in state.values()))
-        if totals and totals[1][0]:
-            state, seen = _shaped(totals[0] / float(totals[1][0]), state), seen + totals[1]
-    return state, float(seen[1] / seen[0]) if seen[0] else math.nan
-
-
 class Measured(NamedTuple):
     """The number of rows on one side, and their mean figures."""
 
@@ -193,32 +157,123 @@ class Measured(NamedTuple):
     accuracy: float | None = None
 
 
-def measure(
-    blocks: Blocks,
-    weights: Tensors,
-    figures: Callable[[Tensors, pa.Table], np.ndarray],
-    batch_size: int,
-    only_held_out: bool = False,
-) -> tuple[Measured, Measured]:
-    """How the ``weights`` do on the training rows, unless ``only_held_out``, and on the held-out rows.
+@dataclass(frozen=True)
+class _StoredState:
+    """The files in which all tensors of the given ``shapes`` lie end to end, a numbered piece in each row."""
+
+    uris: list[str]
+    shapes: dict[str, tuple[int, ...]]
+
+    def read(self) -> tuple[np.ndarray, Tensors]:
+        """All values, and the tensors as views of them."""
+        sizes = [math.prod(shape) for shape in self.shapes.values()]
+        flat = np.empty(sum(sizes), np.float32)
+        for piece, content in stored_rows(self.uris, ["piece", "content"]):
+            flat[piece.as_py() * PIECE_VALUES :][:PIECE_VALUES] = np.frombuffer(content.as_buffer(), np.float32)
+        parts = zip(self.shapes.items(), np.split(flat, np.cumsum(sizes)))
+        return flat, {name: part.reshape(shape) for (name, shape), part in parts}
+
+
+def _pieces(flat: np.ndarray, replica: int = 0, n_rows: int = 0, loss: float = 0.0) -> Iterator[pa.RecordBatch]:
+    for piece, at in enumerate(range(0, len(flat), PIECE_VALUES)):
+        figures = {"piece": pa.array([piece], pa.int32()), "replica": [replica], "n_rows": [n_rows], "loss": [loss]}
+        yield pa.record_batch(figures | {"content": [flat[at : at + PIECE_VALUES].tobytes()]})
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    """The replicas' copies of one piece, weighted by their rows and always added in the same order."""
+    copies = copies.sort_by("replica")
+    n_rows, total = copies["n_rows"].to_numpy(), 0
+    for weight, content in zip(n_rows / n_rows.sum() if n_rows.any() else [1], copies["content"]):
+        total = total + np.float32(weight) * np.frombuffer(content.as_buffer(), np.float32)
+    figures = {"replica": [0], "n_rows": [n_rows.sum()], "loss": [copies["loss"].to_numpy().sum()]}
+    return pa.table({"piece": copies["piece"][:1], **figures, "content": [total.tobytes()]})
+
+
+class Training:
+    """Examples in blocks, and the current state of a network that learns from them, kept in the shared folder."""
+
+    def __init__(self, blocks: Blocks, schedule: Schedule, scratch: Scratch):
+        self._blocks, self._schedule, self._scratch = blocks, schedule, scratch
+        self._table: DataFrame | None = None
+        self._state: _StoredState | None = None
+
+    def put(self, state: Tensors) -> None:
+        """Start from the given weights, with whatever an optimiser remembers of them."""
+        flat = np.concatenate([tensor.ravel() for tensor in state.values()], dtype=np.float32)
+        table = self._scratch.put(pa.Table.from_batches(_pieces(flat)))
+        self._keep(table, {name: tensor.shape for name, tensor in state.items()})
+
+    def get(self) -> Tensors:
+        """The current state."""
+        return self._state.read()[1]
+
+    def epoch(self, gradient: Gradient, optimizer: Optimizer, number: int) -> float:
+        """Train once on every row that is not held out, and return their mean loss on the way."""
+        replicas, seen = self._schedule.replicas, np.zeros(2)
+        for turn in np.random.default_rng(number).permutation(self._blocks.shards // replicas).tolist():
+            trained = self._blocks.abreast(turn, replicas).map(self._replica(gradient, optimizer, number), PIECE_COLUMNS)
+            n_pieces = math.ceil(sum(map(math.prod, self._state.shapes.values())) / PIECE_VALUES)
+            by_piece = trained.repartitionById(min(n_pieces, replicas), "piece").groupBy("piece")
+            averaged = self._scratch.write(by_piece.applyInArrow(_average, PIECE_COLUMNS), "none")
+            if figures := next(stored_rows(averaged.inputFiles(), ["n_rows", "loss"]), None):
+                self._keep(averaged, self._state.shapes)
+                seen += [figure.as_py() for figure in figures]
+        return float(seen[1] / seen[0]) if seen[0] else math.nan
+
+    def measure(
+        self, figures: Callable[[Tensors, pa.Table], np.ndarray], batch_size: int, only_held_out: bool = False
+    ) -> tuple[Measured, Measured]:
+        """How the current weights do on the training rows, unless ``only_held_out``, and on the held-out rows.
+
+        ``figures`` gives each row of a batch its loss, and for a classifier also whether it is a hit.
+        """
+        state = self._state
+
+        def add_up(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+            weights = None
+            for block in partition:
+                wanted = block.rows.filter(block.rows["held_out"]) if only_held_out else block.rows
+                for batch in (wanted.slice(at, batch_size) for at in range(0, len(wanted), batch_size)):
+                    found = figures(weights := weights or state.read()[1], batch)
+                    held_out = batch["held_out"].to_numpy()
+                    for side in np.unique(held_out):
+                        rows = found[held_out == side]
+                        yield int(side), np.append(len(rows), rows.sum(axis=0, dtype=np.float64))
+
+        sides = [Measured(), Measured()]
+        for side, sums in self._blocks.total(add_up).items():
+            sides[side] = Measured(int(sums[0]), *(sums[1:] / sums[0]).tolist())
+        return sides[0], sides[1]
+
+    def _keep(self, table: DataFrame, shapes: dict[str, tuple[int, ...]]) -> None:
+        if self._table is not None:
+            self._scratch.drop(self._table)
+        self._table, self._state = table, _StoredState(table.inputFiles(), shapes)
+
+    def _replica(self, gradient: Gradient, optimizer: Optimizer, epoch: int) -> Callable:
+        state, share = self._state, math.ceil(self._schedule.batch_size / self._schedule.replicas)
+
+        def train(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            for block in partition:
+                (flat, own), rows, loss = state.read(), block.rows.filter(pc.invert(block.rows["held_out"])), 0.0
+                step, order = optimizer.stepper(own), np.random.default_rng([epoch, block.shard]).permutation(len(rows))
+                for batch in (rows.take(order[at : at + share]) for at in range(0, len(rows), share)):
+                    gradients = gradient(own, batch)
+                    loss += len(batch) * float(gradients.pop(LOSS, math.nan))
+                    step(gradients)
+                yield from _pieces(flat, block.shard, len(rows), loss)
+
+        return train
 
-    ``figures`` gives each row of a batch its loss, and for a classifier also whether it is a hit.
-    """
 
-    def add_up(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        for block in partition:
-            wanted = block.rows.filter(block.rows["held_out"]) if only_held_out else block.rows
-            for at in range(0, len(wanted), batch_size):
-                batch = wanted.slice(at, batch_size)
-                found = figures(shared.value, batch)
-                held_out = batch["held_out"].to_numpy()
-                for side in np.unique(held_out):
-                    rows = found[held_out == side]
-                    yield int(side), np.append(len(rows), rows.sum(axis=0, dtype=np.float64))
-
-    sides = [Measured(), Measured()]
-    with broadcasting(blocks.frame.sparkSession, weights) as shared:
-        totals = blocks.total(add_up)
-    for side, sums in totals.items():
-        sides[side] = Measured(int(sums[0]), *(sums[1:] / sums[0]).tolist())
-    return sides[0], sides[1]
+@contextmanager
+def training_on(examples: DataFrame, row_id: str, schedule: Schedule) -> Iterator[Training]:
+    """Pack rows that have a boolean ``held_out`` into one block for each replica and round of an epoch."""
+    rounds = math.ceil(examples.where("NOT held_out").count() / (schedule.batch_size * schedule.steps_per_round))
+    rows = examples.withColumn("ticket", F.xxhash64(row_id)).drop(row_id)
+    with (
+        packed(rows, max(rounds, 1) * schedule.replicas, abreast=schedule.replicas) as blocks,
+        Scratch(examples.sparkSession, "weights") as scratch,
+    ):
+        yield Training(blocks, schedule, scratch)

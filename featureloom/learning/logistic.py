@@ -2,30 +2,34 @@
 
 A regression minimises C times the summed cross-entropy plus half the squared weights, with a
 weight vector and an unpenalised intercept per class. All descend from zero in step, on gradients
-that are summed over all blocks. A single regression is left to MLlib; see ``LogisticClassifier``.
+that Spark sums over all blocks. Single regressions and small grids are left to MLlib; see ``LogisticClassifier``.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from featureloom.learning.blocks import Block
-from featureloom.learning.descent import Evaluation, minimize_together
-from featureloom.learning.matrices import DenseRows, Matrix
+from featureloom.learning.descent import Descent, Evaluation
+from featureloom.learning.matrices import Matrix
+from featureloom.learning.spectral import Directions
 from featureloom.learning.training_set import TrainingSet, View, views_in
 from featureloom.runtime import broadcasting
 
-# A usual value of p (1 - p). Like the next value, it affects only how fast a fit converges.
+log = logging.getLogger(__name__)
+
+# A usual value of p (1 - p). It affects only how fast a fit converges.
 TYPICAL_CURVATURE = 0.1
-MAX_DECORRELATED_WIDTH = 256
+# The regressions that have finished are handed out after every so many passes.
+PASSES_PER_REPORT = 10
 
 ByNumber = dict[int, np.ndarray]
 
@@ -47,10 +51,10 @@ class Fitted(NamedTuple):
 
 @dataclass(frozen=True)
 class Effort:
-    """When a fit stops: after so many passes, or once the scaled mean gradient is this small."""
+    """When a fit stops: after so many passes, or once its next step promises less than this share of the loss."""
 
     max_passes: int = 1_000
-    tolerance: float = 1e-4
+    tolerance: float = 1e-5
 
 
 def class_probabilities(matrix: Matrix, weights: np.ndarray) -> np.ndarray:
@@ -93,156 +97,132 @@ def _loss_sums(matrix: Matrix, labels: np.ndarray, weights: ByNumber) -> ByNumbe
 
 
 def _moments(matrix: Matrix) -> np.ndarray:
-    """Rows of counts, sums and squares per column, with an entry for the intercept at the end.
-
-    For a narrow dense matrix, the products of all pairs of columns stand in place of the squares.
-    """
+    """Rows of counts, sums and squares per column, with an entry for the intercept at the end."""
     n_rows, width = matrix.shape
-    if isinstance(matrix, DenseRows) and width <= MAX_DECORRELATED_WIDTH:
-        squares = np.pad(matrix.in_double().gram(), (0, 1))
-    else:
-        squares = np.append(matrix.column_squares(), 0.0)[None]
-    squares[-1, -1] = n_rows
     sums = np.append(matrix.in_double().weighted_sums(np.ones((1, n_rows))), 0)
-    return np.vstack([np.full(width + 1, float(n_rows)), sums, squares])
-
-
-class _Spread(NamedTuple):
-    """How features vary around their means: along ``axes``, or column by column if there are none.
-
-    A column that never ``occurs`` with a value other than 0 keeps a weight of exactly 0.
-    """
-
-    n_rows: float
-    means: np.ndarray
-    occurs: np.ndarray
-    variances: np.ndarray
-    axes: np.ndarray | None
-
-    @classmethod
-    def of(cls, moments: np.ndarray) -> _Spread:
-        n_rows = moments[0, 0]
-        means, squares = moments[1] / n_rows, moments[2:] / n_rows
-        if len(squares) == 1:
-            return cls(n_rows, means, squares[0] != 0, squares[0] - means**2, None)
-        covariance = np.nan_to_num(squares - np.outer(means, means))
-        return cls(n_rows, means, squares.diagonal() != 0, *np.linalg.eigh(covariance))
+    return np.vstack([np.full(width + 1, float(n_rows)), sums, np.append(matrix.column_squares(), n_rows)])
 
 
 class _Coordinates:
     """A regression's objective in centred and evenly scaled coordinates, where descent is fast.
 
-    The optimum is that of the raw features; only the path to it changes.
+    The optimum is that of the raw features, or of their projections on ``directions``; only the path to it changes.
     """
 
-    def __init__(self, regression: Regression, spread: _Spread):
-        self.n_rows, self.means, occurs, variances, self.axes = spread
+    def __init__(self, regression: Regression, moments: np.ndarray, directions: Directions | None):
+        self.n_rows, (self.means, squares) = moments[0, 0], moments[1:] / moments[0, 0]
+        if directions:
+            self.means = np.append(directions.vectors @ self.means[:-1].astype(directions.vectors.dtype), 0)
+            squares = np.append(directions.mean_squares, 1)
         strength = 1 / (regression.c * self.n_rows)
-        self.penalty = np.append(np.full(len(variances) - 1, strength), 0)
-        self.scale = (TYPICAL_CURVATURE * np.maximum(variances, 0) + strength) ** -0.5
-        self.free = occurs.copy()
+        self.penalty = np.append(np.full(len(squares) - 1, strength), 0)
+        self.scale = (TYPICAL_CURVATURE * np.maximum(squares - self.means**2, 0) + strength) ** -0.5 * (squares != 0)
         if regression.leading is not None:
-            self.free[regression.leading : -1] = False
+            self.scale[regression.leading : -1] = 0
 
     def weights(self, point: np.ndarray) -> np.ndarray:
         weights = point.reshape(-1, len(self.scale)) * self.scale
-        weights = (weights if self.axes is None else weights @ self.axes.T) * self.free
         weights[:, -1] -= weights @ self.means
         return weights
 
-    def objective(self, weights: np.ndarray, loss_sums: np.ndarray) -> Evaluation:
+    def objective(self, weights: np.ndarray, loss: float, gradient: np.ndarray) -> Evaluation:
         pull = weights * self.penalty
-        gradient = loss_sums[1:].reshape(weights.shape) / self.n_rows + pull
-        gradient = self._along_axes(gradient - gradient[:, -1:] * self.means)
-        return loss_sums[0] / self.n_rows + np.vdot(pull, weights) / 2, (gradient * self.scale).ravel()
-
-    def _along_axes(self, rows: np.ndarray) -> np.ndarray:
-        return rows * self.free if self.axes is None else (rows * self.free) @ self.axes
-
-
-def _timed_loss_sums(matrix: Matrix, labels: np.ndarray, weights: ByNumber) -> ByNumber:
-    """``_loss_sums``, each preceded by its share of the seconds that they took."""
-    started, sums = time.perf_counter(), _loss_sums(matrix, labels, weights)
-    return {number: np.append((time.perf_counter() - started) / len(sums), own) for number, own in sums.items()}
-
-
-def _solve(
-    regressions: Mapping[int, Regression],
-    moments: ByNumber,
-    n_classes: int,
-    timed_loss_sums: Callable[[ByNumber], ByNumber],
-    effort: Effort,
-) -> ByNumber:
-    """The weights of each regression whose view has rows, below a row with the seconds spent on it."""
-    spreads = {view: _Spread.of(own) for view, own in moments.items() if own[0, 0]}
-    problems = {n: _Coordinates(own, spreads[own.view]) for n, own in regressions.items() if own.view in spreads}
-    seconds = defaultdict(float)
-
-    def evaluate(points: ByNumber) -> dict[int, Evaluation]:
-        weights = {number: problems[number].weights(point) for number, point in points.items()}
-        sums = timed_loss_sums(weights)
-        seconds.update({number: seconds[number] + sums[number][0] for number in points})
-        return {number: problems[number].objective(weights[number], sums[number][1:]) for number in points}
-
-    starts = {number: np.zeros(n_classes * len(problem.scale)) for number, problem in problems.items()}
-    return {
-        number: np.insert(problems[number].weights(point), 0, seconds[number], axis=0)
-        for number, (loss, point) in minimize_together(evaluate, starts, effort.max_passes, effort.tolerance).items()
-        if math.isfinite(loss)
-    }
+        gradient = gradient / self.n_rows + pull
+        gradient = (gradient - gradient[:, -1:] * self.means) * self.scale
+        return loss / self.n_rows + (pull * weights).sum() / 2, gradient.ravel()
 
 
-def fit_regressions(
-    rows: TrainingSet, views: Sequence[View], regressions: Sequence[Regression], effort: Effort = Effort()
-) -> dict[int, Fitted]:
-    """Fit the regressions, and return them by number.
+@dataclass(frozen=True)
+class SharedPasses:
+    """Regressions on views of one training set. A view with ``directions`` is seen only along those.
 
-    Each step is one Spark pass that serves all the unfinished regressions. If there is only one block,
-    there is nothing to add up, and the same steps are taken where it lies instead of as a job each.
-    A regression whose C isn't positive, or whose loss isn't finite, fails. It is left out of the
-    result and doesn't disturb the others.
+    A projected regression is one on the sparse rows whose weights mix the directions, so tasks never need them.
     """
-    valid = {number: regression for number, regression in enumerate(regressions) if regression.c > 0}
-    used, width, n_classes = {regression.view for regression in valid.values()}, rows.width, len(rows.classes)
 
-    def each_view(blocks: Iterator[Block], wanted: set[int]) -> Iterator[tuple[int, Matrix, np.ndarray]]:
-        return ((view, *views[view].of(block, width)) for block, view in views_in(blocks, views) if view in wanted)
+    rows: TrainingSet
+    views: Sequence[View]
+    regressions: Sequence[Regression]
+    directions: Mapping[int, Directions]
+
+    def fit(self, effort: Effort = Effort()) -> Iterator[dict[int, Fitted]]:
+        """The fitted regressions by number, in groups as they finish. Each pass serves all unfinished ones.
+
+        A regression whose C isn't positive, whose view has no rows or whose loss isn't finite fails. It is left
+        out and doesn't disturb the others.
+        """
+        problems, seconds, finished = self._problems(), defaultdict(float), {}
+        running = {
+            number: Descent(np.zeros(len(self.rows.classes) * len(problem.scale)), effort.tolerance)
+            for number, problem in problems.items()
+        }
+        for n_passes in range(1, effort.max_passes + 1 if running else 0):
+            weights = {number: problems[number].weights(*descent.trials()) for number, descent in running.items()}
+            sums = self._loss_sums(self._mixed(weights))
+            slopes = self._mixed({n: own[2:].reshape(len(weights[n]), -1) for n, own in sums.items()}, back=True)
+            for number, descent in list(running.items()):
+                seconds[number] += sums[number][0]
+                descent.advance([problems[number].objective(weights[number], sums[number][1], slopes[number])])
+                if (descent.is_finished or n_passes == effort.max_passes) and math.isfinite(running.pop(number).loss):
+                    finished[number] = problems[number].weights(descent.point)
+            if finished and (n_passes % PASSES_PER_REPORT == 0 or not running):
+                log.info("%d regressions are unfinished after %d passes", len(running), n_passes)
+                yield {number: Fitted(own, seconds[number]) for number, own in self._mixed(finished).items()}
+                finished = {}
+            if not running:
+                return
+
+    def held_out_accuracies(self, fitted: Mapping[int, Fitted]) -> dict[int, float]:
+        """Each fitted regression's accuracy on the fold that its view holds out, from one pass."""
+
+        def count_hits(matrix: Matrix, labels: np.ndarray, weights: ByNumber) -> ByNumber:
+            hits = (_logits(matrix, np.stack(list(weights.values()))).argmax(axis=1) == labels).sum(axis=1)
+            return {number: np.array([n_hits, len(labels)]) for number, n_hits in zip(weights, hits)}
+
+        totals = self._total({number: fit.weights for number, fit in fitted.items()}, count_hits, held_out=True)
+        return {number: float(hits / n_rows) for number, (hits, n_rows) in totals.items() if n_rows}
+
+    def _problems(self) -> dict[int, _Coordinates]:
+        used, width = {own.view: self.views[own.view] for own in self.regressions if own.c > 0}, self.rows.width
+        moments = self.rows.blocks.total(lambda blocks: ((n, _moments(x)) for n, x, _ in views_in(blocks, used, width)))
+        return {
+            number: _Coordinates(own, moments[own.view], self.directions.get(own.view))
+            for number, own in enumerate(self.regressions)
+            if own.c > 0 and moments[own.view][0, 0]
+        }
+
+    def _loss_sums(self, weights: ByNumber) -> ByNumber:
+        """For each regression its share of the tasks' seconds, its summed cross-entropy, and that sum's gradient."""
+
+        def timed(matrix: Matrix, labels: np.ndarray, own: ByNumber) -> ByNumber:
+            started, sums = time.perf_counter(), _loss_sums(matrix, labels, own)
+            return {number: np.append((time.perf_counter() - started) / len(sums), sums[number]) for number in own}
+
+        return self._total(weights, timed, held_out=False)
+
+    def _total(self, weights: ByNumber, measure: Callable[..., ByNumber], held_out: bool) -> ByNumber:
+        by_view, width = self._by_view(weights), self.rows.width
 
-    def sum_over_blocks(trial: ByNumber) -> ByNumber:
         def add_up(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            for view, matrix, labels in each_view(blocks, {valid[number].view for number in shared.value}):
-                own = {number: weights for number, weights in shared.value.items() if valid[number].view == view}
-                yield from _timed_loss_sums(matrix, labels, own).items()
-
-        with broadcasting(rows.blocks.frame.sparkSession, trial) as shared:
-            return rows.blocks.total(add_up, sum(weights.nbytes for weights in trial.values()))
-
-    def solve_in_place(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        for view, matrix, labels in each_view(blocks, used):
-            sums = partial(_timed_loss_sums, matrix, labels)
-            yield from _solve(valid, {view: _moments(matrix)}, n_classes, sums, effort).items()
-
-    if rows.blocks.shards > 1:
-        moments = rows.blocks.total(lambda blocks: ((view, _moments(own)) for view, own, _ in each_view(blocks, used)))
-        solved = _solve(valid, moments, n_classes, sum_over_blocks, effort)
-    else:
-        solved = rows.blocks.total(solve_in_place)
-    return {number: Fitted(own[1:], float(own[0, 0])) for number, own in solved.items() if np.isfinite(own).all()}
-
-
-def held_out_accuracies(
-    rows: TrainingSet, views: Sequence[View], regressions: Sequence[Regression], fitted: Mapping[int, Fitted]
-) -> dict[int, float]:
-    """Each fitted regression's accuracy on the fold that its view holds out, from one pass."""
-    width = rows.width
-
-    def count_hits(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        for block, view in views_in(blocks, views):
-            if own := {n: weights for n, weights in shared.value.items() if regressions[n].view == view}:
-                matrix, labels = views[view].of(block, width, held_out=True)
-                hits = (_logits(matrix, np.stack(list(own.values()))).argmax(axis=1) == labels).sum(axis=1)
-                yield from ((n, np.array([n_hits, len(labels)])) for n, n_hits in zip(own, hits))
-
-    with broadcasting(rows.blocks.frame.sparkSession, {n: fit.weights for n, fit in fitted.items()}) as shared:
-        totals = rows.blocks.total(count_hits)
-    return {number: float(hits / n_rows) for number, (hits, n_rows) in totals.items() if n_rows}
+            views, wanted = shared.value
+            for view, matrix, labels in views_in(blocks, views, width, held_out):
+                yield from measure(matrix, labels, wanted[view]).items()
+
+        request = {view: self.views[view] for view in by_view}, by_view
+        with broadcasting(self.rows.blocks.frame.sparkSession, request) as shared:
+            return self.rows.blocks.total(add_up, sum(own.nbytes for own in weights.values()))
+
+    def _by_view(self, arrays: ByNumber) -> dict[int, ByNumber]:
+        by_view = defaultdict(dict)
+        for number, own in arrays.items():
+            by_view[self.regressions[number].view][number] = own
+        return dict(by_view)
+
+    def _mixed(self, weights: ByNumber, back: bool = False) -> ByNumber:
+        """Weights of directions as weights of features or, ``back``, slopes by feature as slopes by direction."""
+        mixed = dict(weights)
+        for view, own in self._by_view(weights).items():
+            if view in self.directions:
+                vectors, stacked = self.directions[view].vectors, np.vstack(list(own.values()))
+                turned = stacked[:, :-1].astype(vectors.dtype) @ (vectors.T if back else vectors)
+                mixed |= dict(zip(own, np.split(np.column_stack([turned, stacked[:, -1]]), len(own))))
+        return mixed

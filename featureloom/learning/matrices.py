@@ -1,4 +1,4 @@
-"""The feature rows of one block as a dense, sparse or projected matrix.
+"""The feature rows of one block as a dense or sparse matrix.
 
 Weights and scores keep one row per output, so that each output's values lie together in memory.
 """
@@ -40,9 +40,9 @@ class DenseRows:
         """The sum of squares of each column."""
         return np.einsum("ij,ij->j", self.values, self.values, dtype=np.float64)
 
-    def gram(self) -> np.ndarray:
-        """The dot products of the columns with each other."""
-        return self.values.T @ self.values
+    def add_products(self, upper: np.ndarray) -> None:
+        """Add the dot products of the columns with each other to the upper triangle of a square matrix."""
+        upper[: self.shape[1], : self.shape[1]] += np.triu(self.values.T @ self.values)
 
     def in_double(self) -> DenseRows:
         """The same rows, computing in double precision."""
@@ -115,46 +115,20 @@ class SparseRows:
     def column_squares(self) -> np.ndarray:
         return np.bincount(self.columns, self.values * self.values, self.shape[1])
 
-    def gram(self) -> np.ndarray:
-        width = self.shape[1]
-        row_end = np.searchsorted(self.rows, self.rows, side="right")
-        half, first, gap = np.zeros(width * width), np.arange(len(self.rows)), 1
-        # Each entry meets the next one of its row, then the next but one, and so on.
+    def add_products(self, upper: np.ndarray) -> None:
+        row_end, first, gap = np.searchsorted(self.rows, self.rows, side="right"), np.arange(len(self.rows)), 0
+        # Each entry meets itself, then the next one of its row, then the next but one, and so on.
         while len(first := first[first + gap < row_end[first]]):
             second, gap = first + gap, gap + 1
-            slots = self.columns[first] * width + self.columns[second]
-            np.add.at(half, slots, self.values[first] * self.values[second])
-        gram = half.reshape(width, width) + half.reshape(width, width).T
-        np.fill_diagonal(gram, self.column_squares())
-        return gram
+            one, other = self.columns[first], self.columns[second]
+            cells = np.minimum(one, other) * len(upper) + np.maximum(one, other)
+            np.add.at(upper.reshape(-1), cells, self.values[first] * self.values[second])
 
     def in_double(self) -> SparseRows:
         return self
 
 
-class ProjectedRows:
-    """Sparse rows as seen along some directions. The dense coordinates are never formed."""
-
-    def __init__(self, base: SparseRows, directions: np.ndarray, mean_squares: np.ndarray):
-        self.base = base
-        self.directions = directions
-        self.mean_squares = mean_squares
-        self.shape = (base.shape[0], len(directions))
-
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        return self.base.scores(weights.astype(self.directions.dtype) @ self.directions)
-
-    def weighted_sums(self, amounts: np.ndarray) -> np.ndarray:
-        return self.base.weighted_sums(amounts).astype(self.directions.dtype) @ self.directions.T
-
-    def column_squares(self) -> np.ndarray:
-        return self.mean_squares * self.shape[0]
-
-    def in_double(self) -> ProjectedRows:
-        return self
-
-
-Matrix = DenseRows | SparseRows | ProjectedRows
+Matrix = DenseRows | SparseRows
 
 
 def arrow_features(df: DataFrame, name: str) -> Column:

@@ -8,19 +8,25 @@ between the groups' average memberships.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
 from featureloom.functions.draws import chance
 from featureloom.learning.blocks import Block, Blocks
-from featureloom.learning.descent import Evaluation, minimize_together
+from featureloom.learning.descent import Descent, Evaluation
 from featureloom.learning.matrices import feature_matrix
 
 STARTS = 4
-TOLERANCE = 1e-5
+# The lengths at which a pass tries each step, and the share of the loss below which a step isn't worth a pass.
+STRETCHES = (1.0, 0.3, 3.0)
+TOLERANCE = 1e-6
+# A point holds the logits of the outcome weights in this unit, along which the loss curves about as along the rest.
+LOGIT_UNIT = 4.0
 TINY = 1e-12
 
 
@@ -37,12 +43,11 @@ class _Rows(NamedTuple):
     label: np.ndarray
     copies: np.ndarray
     tickets: np.ndarray
-    shard: int
 
     @classmethod
     def of(cls, block: Block, width: int) -> _Rows:
         x = np.ascontiguousarray(feature_matrix(block.rows["features"], width).values.T)
-        return cls(x, *(block.rows[name].to_numpy() for name in ("group", "label", "count", "ticket")), block.shard)
+        return cls(x, *(block.rows[name].to_numpy() for name in ("group", "label", "count", "ticket")))
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ class Objective:
     def unpack(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The prototypes, and their outcome weights, which a point holds as logits."""
         parameters = point.reshape(self.k, -1)
-        return parameters[:, :-1], (1 + np.tanh(parameters[:, -1] / 2)) / 2
+        return parameters[:, :-1], (1 + np.tanh(LOGIT_UNIT * parameters[:, -1] / 2)) / 2
 
     def sums(self, point: np.ndarray, rows: _Rows) -> np.ndarray:
         """One block's share of the smooth losses and of each membership gap, all with gradients.
@@ -85,7 +90,7 @@ class Objective:
         gradients = np.zeros((1 + self.k, self.k, self.width + 1))
         member_slopes = prototypes @ error_slope + np.outer(outcomes, outcome_slope)
         gradients[0, :, :-1] = member @ error_slope.T + through_memberships(member_slopes)
-        gradients[0, :, -1] = member @ outcome_slope * outcomes * (1 - outcomes)
+        gradients[0, :, -1] = LOGIT_UNIT * (member @ outcome_slope) * outcomes * (1 - outcomes)
         gradients[1:, :, :-1] = [through_memberships(np.outer(unit, signed)) for unit in np.eye(self.k)]
         values = np.append(np.vdot(error_slope, error) / 2 - share @ np.log(right), member @ signed)
         return np.column_stack([values, gradients.reshape(1 + self.k, -1)])
@@ -98,65 +103,55 @@ class Objective:
         return total[0], total[1:]
 
 
-# Runs a function on the rows of every block and adds up the arrays that it gives, by key.
-Total = Callable[[Callable[[_Rows], dict[int, np.ndarray]]], dict[int, np.ndarray]]
+def _total(blocks: Blocks, width: int, work: Callable[[_Rows], dict], combine: Callable = np.add) -> dict:
+    return blocks.total(lambda own: (item for block in own for item in work(_Rows.of(block, width)).items()), 0, combine)
 
 
-def _start(total: Total, objective: Objective, random: np.random.Generator) -> np.ndarray:
-    """Prototypes near rows that lie far apart (Arthur and Vassilvitskii, 2007).
+def _starts(blocks: Blocks, objective: Objective, seed: int) -> list[np.ndarray]:
+    """Points whose prototypes are near rows that lie far apart (Arthur and Vassilvitskii, 2007).
 
-    Each is drawn from all rows by a race, which the row with the least of its own random times wins.
+    One pass draws the next prototype of every start, by a race that the row with the least random time wins.
     """
-    chosen = np.empty((0, objective.width))
-    for salt in random.integers(0, 1 << 63, objective.k, np.uint64):
+    random, chosen = np.random.default_rng(seed), np.empty((STARTS, 0, objective.width))
 
-        def fastest(rows: _Rows, chosen: np.ndarray = chosen, salt: np.uint64 = salt) -> dict[int, np.ndarray]:
-            gap = memberships(rows.x, chosen)[1].min(axis=0) ** 2 if len(chosen) else 1
+    def fastest(chosen: np.ndarray, salts: np.ndarray, rows: _Rows) -> dict[int, np.ndarray]:
+        winners = {}
+        for start, (own, salt) in enumerate(zip(chosen, salts)):
+            gap = memberships(rows.x, own)[1].min(axis=0) ** 2 if len(own) else 1
             times = -np.log(chance(rows.tickets.view(np.uint64) ^ salt)) / (rows.copies * gap + TINY)
-            return {rows.shard: np.append(times.min(), rows.x[:, times.argmin()])}
+            winners[start] = np.append(times.min(), rows.x[:, times.argmin()])
+        return winners
 
-        chosen = np.vstack([chosen, min(total(fastest).values(), key=lambda found: found[0])[1:]])
-    return np.column_stack([chosen + random.normal(0, 0.1, chosen.shape), np.zeros(objective.k)]).ravel()
+    for salts in random.integers(0, 1 << 63, (objective.k, STARTS), np.uint64):
+        winners = _total(blocks, objective.width, partial(fastest, chosen, salts), partial(min, key=itemgetter(0)))
+        chosen = np.hstack([chosen, [[winners[start][1:]] for start in range(STARTS)]])
+    return list(np.pad(chosen + random.normal(0, 0.1, chosen.shape), ((0, 0), (0, 0), (0, 1))).reshape(STARTS, -1))
 
 
-def _refine(
-    total: Total, objective: Objective, numbers: Iterable[int], budget: int, seed: int
-) -> dict[int, np.ndarray]:
-    """For each numbered start, the loss that it descends to, followed by its point."""
+def learn_prototypes(
+    blocks: Blocks, objective: Objective, max_evaluations: int, max_passes: int, seed: int
+) -> tuple[float, np.ndarray, int]:
+    """The lowest loss over all rows, its point, and the number of passes after the starts were drawn.
 
-    def evaluate(points: dict[int, np.ndarray]) -> dict[int, Evaluation]:
-        sums = total(lambda rows: {number: objective.sums(point, rows) for number, point in points.items()})
-        return {number: objective.combine(own) for number, own in sums.items()}
-
-    starts = {number: _start(total, objective, np.random.default_rng([seed, number])) for number in numbers}
-    return {number: np.append(*end) for number, end in minimize_together(evaluate, starts, budget, TOLERANCE).items()}
-
-
-def learn_prototypes(blocks: Blocks, objective: Objective, max_evaluations: int, seed: int) -> Evaluation:
-    """The lowest loss over all rows, and its point.
-
-    A few starts share the evaluations evenly, and each is chosen and refined on all rows, in Spark
-    passes that serve them all. If there is only one block, there is nothing to add up, and the same
-    steps are taken where it lies instead of as a job each.
+    A pass evaluates several lengths of the next step of several starts. Once a third of the passes or of the
+    evaluations is spent, only the best start goes on.
     """
-    budget = max_evaluations // STARTS
-
-    def over_all_blocks(work: Callable[[_Rows], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
-        def on_each(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            for block in partition:
-                if block.is_mine(0):
-                    yield from work(_Rows.of(block, objective.width)).items()
-
-        return blocks.total(on_each)
-
-    def in_place(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        for block in partition:
-            rows, numbers = _Rows.of(block, objective.width), filter(block.is_mine, range(STARTS))
-            yield from _refine(lambda work, rows=rows: work(rows), objective, numbers, budget, seed).items()
-
-    if blocks.shards > 1:
-        ends = _refine(over_all_blocks, objective, range(STARTS), budget, seed)
-    else:
-        ends = blocks.total(in_place)
-    best = min(ends.values(), key=lambda end: end[0])
-    return best[0], best[1:]
+
+    def sums(points: dict[tuple[int, int], np.ndarray], rows: _Rows) -> dict[tuple[int, int], np.ndarray]:
+        return {key: objective.sums(point, rows) for key, point in points.items()}
+
+    descents = [Descent(start, TOLERANCE, STRETCHES) for start in _starts(blocks, objective, seed)]
+    n_passes = n_evaluations = 0
+    while n_passes < max_passes:
+        if n_passes and 3 * max(n_passes / max_passes, n_evaluations / max_evaluations) >= 1:
+            descents = [min(descents, key=attrgetter("loss"))]
+        trials = {number: own.trials() for number, own in enumerate(descents) if not own.is_finished}
+        points = {(number, place): point for number, own in trials.items() for place, point in enumerate(own)}
+        if not points or n_evaluations + len(points) > max_evaluations:
+            break
+        totals = _total(blocks, objective.width, partial(sums, points))
+        for number, own in trials.items():
+            descents[number].advance([objective.combine(totals[number, place]) for place in range(len(own))])
+        n_passes, n_evaluations = n_passes + 1, n_evaluations + len(points)
+    best = min(descents, key=attrgetter("loss"))
+    return best.loss, best.point, n_passes

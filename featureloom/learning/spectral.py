@@ -1,22 +1,42 @@
-"""Leading directions of feature rows, from second moments that Spark sums over the blocks."""
+"""Leading directions of feature rows that are narrow enough for the directions to be held in memory.
+
+A few directions of sparse rows come from MLlib's Lanczos iteration, which needs no matrix of the width squared.
+Where the directions are themselves a large part of such a matrix, Spark sums the products of the columns instead,
+and a task decomposes the sum. Both are exact. For rows of any width, see ``block_lanczos``.
+"""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from featureloom.functions.arrays import byte_matrix, byte_rows
 from featureloom.learning.blocks import Block
-from featureloom.learning.matrices import Matrix
-from featureloom.learning.training_set import TrainingSet, View, views_in
-from featureloom.runtime import TooLargeError
+from featureloom.learning.training_set import TrainingSet, View
+from featureloom.operators.ordering import union_batches
+from featureloom.runtime import TooLargeError, task_count
 
+# The widest rows whose products are summed, and how many of those sums one task adds up.
 MAX_WIDTH = 10_000
+STRIPE_CELLS = 1 << 20
+PIVOTS_AT_ONCE = 256
 
 # Directions weaker than this share of the strongest are numerical noise beyond the rank.
 RANK_FLOOR = 1e-7
 
+STRIPE_COLUMNS = "view int, size long, first long, cells binary, sums binary"
+
+# The eigensolver behind MLlib keeps its state in static fields.
+_lanczos_lock = threading.Lock()
+
 
 class Directions(NamedTuple):
     """Orthonormal ``vectors`` as rows, strongest first, each with its largest loading positive.
@@ -31,28 +51,23 @@ class Directions(NamedTuple):
     @classmethod
     def oriented(cls, vectors: np.ndarray, mean_squares: np.ndarray, origin: np.ndarray) -> Directions:
         """Directions from vectors of any length and sign."""
-        largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
-        return cls(vectors * (np.sign(largest) / np.linalg.norm(vectors, axis=1, keepdims=True)), mean_squares, origin)
-
-    def to_array(self, dtype: type) -> np.ndarray:
-        """One matrix: the origin above the vectors, with the mean squares as a last column."""
-        return np.block([[self.origin, 0], [self.vectors, self.mean_squares[:, None]]]).astype(dtype)
+        signs = np.where(vectors.max(axis=1, initial=0) >= -vectors.min(axis=1, initial=0), 1, -1)
+        return cls(vectors * (signs / np.linalg.norm(vectors, axis=1))[:, None], mean_squares, origin)
 
     @classmethod
-    def from_array(cls, array: np.ndarray) -> Directions:
-        """The inverse of ``to_array``."""
-        return cls(array[1:, :-1].copy(), array[1:, -1].astype(np.float64), array[0, :-1].copy())
+    def of_view(cls, table: DataFrame, view: int) -> Directions:
+        """One view's directions in a ``direction_table``."""
+        rows = table.where(F.col("view") == view).toArrow().sort_by("direction")
+        loadings = byte_matrix(rows["loadings"], len(rows["loadings"][0].as_py())).view(rows["dtype"][0].as_py())
+        return cls(loadings[1:], rows["mean_square"].to_numpy()[1:], loadings[0])
 
 
-def _moments(matrix: Matrix) -> np.ndarray:
-    """The dot products of the columns and a last column of ones, which gives sums and count."""
-    (n_rows, width), matrix = matrix.shape, matrix.in_double()
-    if width > MAX_WIDTH:
-        raise TooLargeError(f"cannot decompose more than {MAX_WIDTH:,} features")
-    moments = np.empty((width + 1, width + 1))
-    moments[:-1, :-1] = matrix.gram()
-    moments[-1] = moments[:, -1] = np.append(matrix.weighted_sums(np.ones((1, n_rows))), n_rows)
-    return moments
+def lanczos_directions(rows: DataFrame, n_rows: int, k: int) -> Directions:
+    """Up to ``k`` singular directions of a cached table of one vector column, in one pass for each Lanczos step."""
+    with _lanczos_lock:
+        found = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), n_rows).computeSVD(k, rCond=RANK_FLOOR**0.5)
+        vectors = found.V.toArray().T
+    return Directions.oriented(vectors, found.s.toArray() ** 2 / n_rows, np.zeros(vectors.shape[1]))
 
 
 def _strongest(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,56 +76,102 @@ def _strongest(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return values[::-1][:k], vectors.T[::-1][:k]
 
 
-def _within_rank(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _within_rank(gram: np.ndarray, k: int, floor: float = RANK_FLOOR) -> tuple[np.ndarray, np.ndarray]:
     strengths, vectors = _strongest(gram, k)
-    real = strengths > RANK_FLOOR * strengths.max(initial=0)
+    real = strengths > floor * strengths.max(initial=0)
     return strengths[real], vectors[real]
 
 
-def _from_moments(moments: np.ndarray, k: int, centred: bool) -> Directions:
-    gram = moments[:-1, :-1]
-    sums = moments[-1, :-1]
-    n_rows = max(moments[-1, -1], 1)
+def _short_factor(gram: np.ndarray) -> np.ndarray:
+    """As many rows as its rank whose columns have the products in ``gram``, by a pivoted Cholesky decomposition."""
+    factor, left = np.empty((0, len(gram))), gram.diagonal().copy()
+    while left.max() > RANK_FLOOR**1.5 * gram.diagonal().max():
+        pivots = np.argsort(-left, kind="stable")[:PIVOTS_AT_ONCE]
+        panel = gram[pivots] - factor[:, pivots].T @ factor
+        strengths, mixes = _within_rank(panel[:, pivots], len(pivots), RANK_FLOOR**0.5)
+        factor = np.vstack([factor, new := mixes / np.sqrt(strengths)[:, None] @ panel])
+        left -= np.einsum("ij,ij->j", new, new)
+    return factor
+
+
+def _decompose(upper: np.ndarray, k: int, centred: bool) -> Directions:
+    """The directions, from the upper triangle of the products of all columns and a last column of ones."""
+    gram, sums, n_rows = upper[:-1, :-1] + np.triu(upper[:-1, :-1], 1).T, upper[:-1, -1], max(upper[-1, -1], 1)
     if centred:
         strengths, vectors = _strongest(gram - np.outer(sums, sums / n_rows), min(k, int(n_rows) - 1))
+    elif n_rows < len(gram):
+        factor = _short_factor(gram)
+        strengths, mixes = _within_rank(factor @ factor.T, k)
+        vectors = mixes @ factor
     else:
         strengths, vectors = _within_rank(gram, k)
     return Directions.oriented(vectors, strengths / n_rows, sums / n_rows if centred else np.zeros(len(gram)))
 
 
-def _from_rows(matrix: Matrix, k: int, centred: bool) -> Directions:
-    """With fewer rows than columns, the rows' dot products give the same directions sooner."""
-    n_rows, width = matrix.shape
-    if centred or not 0 < n_rows < width <= MAX_WIDTH:
-        return _from_moments(_moments(matrix), k, centred)
-    rows = matrix.dense(np.float64)
-    strengths, mixes = _within_rank(rows @ rows.T, k)
-    return Directions.oriented(matrix.weighted_sums(mixes), strengths / n_rows, np.zeros(width))
-
+def _stripe(view: int, size: int, first: int, sums: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(sums).astype(np.int32)
+    values = {"size": [size], "first": [first], "cells": [cells.tobytes()], "sums": [sums[cells].tobytes()]}
+    return pa.record_batch({"view": pa.array([view], pa.int32())} | values)
 
-def leading_directions(
-    rows: TrainingSet, views: Sequence[View], k: int, centred: bool, dtype: type = np.float64
-) -> list[Directions]:
-    """Up to ``k`` directions for each view: principal if ``centred``, else singular.
 
-    There are never more singular directions than the rank, nor more principal ones than the rows
-    less one. Each view's moments are summed by a shuffle, unless there is only one block, and
-    decomposed in a task of their own. The directions are exact at every width.
-    """
+def _products(rows: TrainingSet, number: int, view: View) -> DataFrame:
+    """What each task adds to the products of one view's columns: only the cells that aren't 0, in stripes."""
     width = rows.width
 
-    def block_moments(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        return ((view, _moments(views[view].of(block, width)[0])) for block, view in views_in(blocks, views))
+    def add_up(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        upper = None
+        for matrix in (view.of(block, width)[0].in_double() for block in blocks):
+            if matrix.shape[1] > MAX_WIDTH:
+                raise TooLargeError(f"cannot sum the products of more than {MAX_WIDTH:,} features")
+            upper = np.zeros((matrix.shape[1] + 1,) * 2) if upper is None else upper
+            matrix.add_products(upper)
+            upper[:, -1] += np.append(matrix.weighted_sums(np.ones((1, matrix.shape[0]))), matrix.shape[0])
+        for first in range(0, 0 if upper is None else upper.size, STRIPE_CELLS):
+            yield _stripe(number, len(upper), first, upper.ravel()[first : first + STRIPE_CELLS])
 
-    def decompose(moments: np.ndarray) -> np.ndarray:
-        return _from_moments(moments, k, centred).to_array(dtype)
+    return rows.blocks.of_source(view.source).map(add_up, STRIPE_COLUMNS)
 
-    def decompose_only_block(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        for block, view in views_in(blocks, views):
-            yield view, _from_rows(views[view].of(block, width)[0], k, centred).to_array(dtype)
 
-    if rows.blocks.shards > 1:
-        found = rows.blocks.total_then(block_moments, decompose, len(views))
-    else:
-        found = rows.blocks.total(decompose_only_block)
-    return [Directions.from_array(found[view]) for view in range(len(views))]
+def _add_stripes(stripes: Iterator[pa.RecordBatch], whole: bool) -> tuple[dict, np.ndarray]:
+    """The last row of some stripes, and their sum: as one stripe, or as the ``whole`` matrix."""
+    total = None
+    for row in (row for batch in stripes for row in batch.to_pylist()):
+        total = np.zeros(row["size"] ** 2 if whole else STRIPE_CELLS) if total is None else total
+        total[row["first"] * whole + np.frombuffer(row["cells"], np.int32)] += np.frombuffer(row["sums"])
+    return row, total
+
+
+def direction_table(rows: TrainingSet, views: Sequence[View], k: int, centred: bool, dtype: str = "<f8") -> DataFrame:
+    """Up to ``k`` directions for each view, after its origin: principal ones if ``centred``, else singular ones.
+
+    There are never more singular directions than the rank, nor more principal ones than the rows less one. A task
+    holds the products of one view at a time, and the views are decomposed side by side.
+    """
+
+    def merge(stripes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row, total = _add_stripes(stripes, whole=False)
+        yield _stripe(row["view"], row["size"], row["first"], total)
+
+    def decompose(stripes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row, total = _add_stripes(stripes, whole=True)
+        found = _decompose(total.reshape(row["size"], -1), k, centred)
+        loadings = np.ascontiguousarray(np.vstack([found.origin, found.vectors]), dtype)
+        yield pa.record_batch(
+            {
+                "view": np.full(len(loadings), row["view"]),
+                "direction": np.arange(len(loadings)) - 1,
+                "mean_square": np.append(0.0, found.mean_squares),
+                "dtype": pa.repeat(dtype, len(loadings)),
+                "loadings": byte_rows(loadings.view(np.uint8)),
+            }
+        )
+
+    stripes = union_batches([_products(rows, number, view) for number, view in enumerate(views)])
+    merged = stripes.groupBy("view", "first").applyInArrow(merge, STRIPE_COLUMNS)
+    by_view = merged.repartitionById(task_count(merged.sparkSession, len(views)), "view").groupBy("view")
+    return by_view.applyInArrow(decompose, "view long, direction long, mean_square double, dtype string, loadings binary")
+
+
+def leading_directions(rows: TrainingSet, k: int, centred: bool, dtype: str = "<f8") -> Directions:
+    """The ``direction_table`` of all rows as they are, in memory."""
+    return Directions.of_view(direction_table(rows, [View()], k, centred, dtype), 0)

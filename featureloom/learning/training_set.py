@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
@@ -20,6 +22,8 @@ from featureloom.runtime import cached, collect_bounded
 MAX_CLASSES = 1_000
 BLOCK_ROWS = 50_000
 BLOCK_VALUES = 8 << 20
+# However small a table is, it is cut into this many blocks, and each of its sources into two.
+LEAST_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -42,21 +46,26 @@ class View:
     fold: int | None = None
     derive: Callable[[Matrix], Matrix] | None = None
 
-    def of(self, block: Block, width: int, held_out: bool = False) -> tuple[Matrix, np.ndarray]:
-        """Features and labels of the block's training rows, or of its held-out rows."""
-        matrix = feature_matrix(block.rows["features"], width)
-        labels = block.rows["label"].to_numpy()
-        if self.fold is not None:
-            keep = (block.rows["fold"].to_numpy() == self.fold) == held_out
-            matrix, labels = matrix.where(keep), labels[keep]
-        return self.derive(matrix) if self.derive else matrix, labels
+    def of(self, block: Block, width: int) -> tuple[Matrix, np.ndarray]:
+        """Features and labels of the block's training rows."""
+        ((_, matrix, labels),) = views_in([block._replace(lane=0, lanes=1)], {0: self}, width)
+        return matrix, labels
 
 
-def views_in(blocks: Iterator[Block], views: Sequence[View]) -> Iterator[tuple[Block, int]]:
-    """Each block with the numbers of the views that its lane is responsible for."""
+def views_in(
+    blocks: Iterable[Block], views: Mapping[int, View], width: int, held_out: bool = False
+) -> Iterator[tuple[int, Matrix, np.ndarray]]:
+    """Number, features and labels of each view that a block's lane serves: of its training or its held-out rows."""
     for block in blocks:
-        own_source = (number for number, view in enumerate(views) if view.source == block.source)
-        yield from ((block, number) for turn, number in enumerate(own_source) if block.is_mine(turn))
+        own_source = sorted((view.fold, number) for number, view in views.items() if view.source == block.source)
+        if own := [pair for turn, pair in enumerate(own_source) if block.is_mine(turn)]:
+            whole = feature_matrix(block.rows["features"], width), block.rows["label"].to_numpy()
+        for fold, pairs in groupby(own, itemgetter(0)):
+            matrix, labels = whole
+            if fold is not None:
+                keep = (block.rows["fold"].to_numpy() == fold) == held_out
+                matrix, labels = matrix.where(keep), labels[keep]
+            yield from ((n, views[n].derive(matrix) if views[n].derive else matrix, labels) for _, n in pairs)
 
 
 def _checked_classes(labels: Sequence) -> list:
@@ -111,8 +120,7 @@ def training_set(
         classes = _checked_classes([part.label for part in summary])
         n_blocks = sum(max(part.n_rows / block_rows, part.n_values / BLOCK_VALUES) for part in summary)
         indexed = rows.withColumn("label", class_index(rows, "label", classes))
-        with packed(indexed, math.ceil(n_blocks / sources), sources, math.ceil(len(views) / sources)) as blocks:
-            if blocks.shards > 1:
-                blocks.frame.count()
-                rows.unpersist()
+        shards = max(2, math.ceil(max(n_blocks, LEAST_BLOCKS) / sources))
+        with packed(indexed, shards, sources, math.ceil(len(views) / sources)) as blocks:
+            rows.unpersist()
             yield TrainingSet(blocks, max(part.width for part in summary), classes)

@@ -61,7 +61,6 @@ def case_chain_search(spark: SparkSession, data: Data, output: str | None = None
     """Tune how measures are filled and transformed together with C, save the best chain, and report all."""
     cases = diagnosed(CASES.read(spark, data, ["case_id", "diagnosis", *MEASURES]))
     rows = materialize(stratified_folds(cases, "diagnosis", "case_id", FOLDS))
-    search, _ = tune_chain(
-        Outputs.of(spark, output), rows, measure_chains(), CANDIDATES, rotating_folds(rows, FOLDS), "diagnosis"
-    )
+    outputs, folds = Outputs.of(spark, output), rotating_folds(rows, FOLDS)
+    search, _ = tune_chain(outputs, rows, measure_chains(), CANDIDATES, folds, "diagnosis", strict=True)
     return search.candidate_scores(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,14 @@ from featureloom.operators.splits import stratified_folds
 from featureloom.sources.outputs import Outputs
 from featureloom.stages.base import model_roundtrip
 from featureloom.stages.classifiers import LogisticClassifier, LogisticModel
-from featureloom.tuning.search import Candidate, Fold, SearchResult, grid_search, search_logistic
+from featureloom.tuning.score_book import ScoreBook
+from featureloom.tuning.search import Candidate, Fold, SearchResult, grid, grid_search, rotating_folds
 
 # The number of validation folds, and the values of C that logistic regressions are tuned over.
 FOLDS = 3
 C_VALUES = (0.1, 1.0, 10.0)
+# A fit that is only measured by its accuracy may end this far above its least loss.
+SEARCH_TOLERANCE = 1e-4
 
 
 def training_side(df: DataFrame) -> DataFrame:
@@ -57,9 +61,11 @@ def tune_chain(
     folds: Sequence[Fold],
     label: str,
     measure: Callable[[str, str], Column] = accuracy,
+    strict: bool = False,
 ) -> tuple[SearchResult, Model]:
     """Score any chain of steps on any folds, write the scores, and refit the best on all ``rows`` and keep it."""
-    search = grid_search(build, candidates, folds, label, measure=measure)
+    book = ScoreBook.open(outputs, [side for fold in folds for side in fold])
+    search = grid_search(build, candidates, folds, label, measure=measure, book=book, strict=strict)
     search.write(outputs)
     return search, keep_model(outputs, build(**search.best).fit(rows))
 
@@ -67,8 +73,9 @@ def tune_chain(
 def tune_logistic(
     outputs: Outputs, training: DataFrame, label: str, row_id: str, max_passes: int = Effort.max_passes
 ) -> LogisticModel:
-    """Choose C for fixed ``features`` over the column ``fold``, write the scores, and keep a refit on all rows."""
-    search = search_logistic(training, "features", label, [row_id], C_VALUES, FOLDS, max_passes)
+    """Choose C for fixed ``features`` over the column ``fold``, write the scores, and refit on all rows."""
+    build = partial(LogisticClassifier, labelCol=label, idCols=[row_id], maxIter=max_passes)
+    folds, book = rotating_folds(training, FOLDS), ScoreBook.open(outputs, [training])
+    search = grid_search(partial(build, tol=SEARCH_TOLERANCE), grid(c=C_VALUES), folds, label, book=book)
     search.write(outputs)
-    best = LogisticClassifier(labelCol=label, idCols=[row_id], c=search.best["c"], maxIter=max_passes)
-    return keep_model(outputs, best.fit(training))
+    return build(**search.best).fit(training)

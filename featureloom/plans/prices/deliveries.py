@@ -1,13 +1,15 @@
 """Stored bars and features, kept current as deliveries with late and corrected bars come in.
 
-A delivery is a file or folder inside the location of ``price_bars``. Each stored table records
-the deliveries that it reflects, so a job can be run again at any time: it finishes what was
+A delivery is a file or folder inside the location of ``price_bars``. Each job records
+the deliveries that it has finished, so it can be run again at any time: it finishes what was
 stopped, takes up what is new and repeats nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,10 @@ from featureloom.operators.windows import latest_versions, sums_and_counts
 from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL, keyed_rows
 from featureloom.plans.prices.features import base_features
 from featureloom.plans.prices.indicators import LAGS, QUANTITIES
-from featureloom.runtime import cached, freeze
+from featureloom.runtime import cached, freeze, materialize
 from featureloom.sources import files
-from featureloom.sources.daily_table import Batch, DailyTable
 from featureloom.sources.outputs import Outputs
+from featureloom.sources.revisions import RevisedTable
 from featureloom.sources.tables import PRICE_BARS, Data
 
 # How many local days back a feature can reach; a clock change can add one to the longest lag.
@@ -38,25 +40,23 @@ FEATURE_COLUMNS = """symbol string, bar_ts timestamp, trade_day date, close_pric
     feature_expanding_close_mean double, feature_expanding_volume_mean double"""
 
 
-def trading_table(outputs: Outputs, name: str, columns: str) -> DailyTable:
-    """A stored table that changes by trading day and bucket of symbols."""
-    return DailyTable(outputs.spark, outputs.path(name), columns, BY_SYMBOL.day, "symbol")
+def trading_table(outputs: Outputs, name: str, columns: str) -> RevisedTable:
+    """A stored table with a row for each bar or, if it has no column for their times, each symbol and trading day."""
+    key = BAR_KEY if BY_SYMBOL.ts in columns else BY_SYMBOL.keys
+    return RevisedTable(outputs.spark, outputs.path(name), columns, (*key, BY_SYMBOL.day), BY_SYMBOL.day)
 
 
-def merge_bars(stored: DailyTable, delivered: DataFrame, batch: Batch) -> DataFrame:
+def merge_bars(stored: RevisedTable, delivered: DataFrame) -> DataFrame:
     """Merge feed rows into the stored bars, and return the symbols and days that they fall on.
 
-    The greatest ``bar_id`` wins, so neither the order of deliveries nor repeats matter.
+    A bar's revision is its ``bar_id``, so neither the order of deliveries nor repeats matter.
     """
     with cached(BY_SYMBOL.with_day(delivered)) as arrived:
-        touched = freeze(arrived.select("symbol", "trade_day").distinct())
-        cells = stored.cells_of(touched)
-        merged = latest_versions(stored.read_cells(cells).unionByName(arrived), [*BAR_KEY, "trade_day"], "bar_id")
-        stored.replace_cells(cells, merged, batch)
-    return touched
+        stored.append(latest_versions(arrived, stored.key, "bar_id"), F.col("bar_id"))
+        return freeze(arrived.select("symbol", "trade_day").distinct())
 
 
-def refresh_features(outputs: Outputs, delivered: DataFrame, batch: Batch) -> None:
+def refresh_features(outputs: Outputs, delivered: DataFrame) -> None:
     """Bring the stored features up to date with one delivery.
 
     Only the delivered symbols are computed again, each from its earliest delivered day. Bars
@@ -65,36 +65,43 @@ def refresh_features(outputs: Outputs, delivered: DataFrame, batch: Batch) -> No
     bars = trading_table(outputs, "bars", BAR_COLUMNS)
     totals = trading_table(outputs, "totals", TOTAL_COLUMNS)
     amounts = sums_and_counts(list(QUANTITIES.values()))
-    touched = merge_bars(bars, delivered, batch)
-    cells = bars.cells_of(touched)
+    touched = merge_bars(bars, delivered)
     sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
-    totals.replace_cells(cells, bars.read_cells(cells).groupBy("symbol", "trade_day").agg(*sums), batch)
+    totals.merge(bars.read(touched).groupBy("symbol", "trade_day").agg(*sums), touched)
 
     changed = freeze(touched.groupBy("symbol").agg(F.min("trade_day").alias("first_day")))
     in_reach = F.col("trade_day") >= F.date_sub("first_day", LOOK_BACK.days)
-    history = totals.read().join(changed, "symbol")
-    nearby = bars.read_cells(bars.cells_of(history.where(in_reach)))
-    recent = nearby.join(changed, "symbol").where(in_reach).select(*BAR_KEY, *QUANTITIES.values())
+    history = materialize(totals.read(changed.select("symbol")).join(changed, "symbol"))
+    nearby = bars.read(freeze(history.where(in_reach).select("symbol", "trade_day")))
     opening = history.where(~in_reach).groupBy("symbol").agg(*(F.sum(name).alias(name) for name in amounts))
+    features = base_features(nearby.select(*BAR_KEY, *QUANTITIES.values()), opening)
     stale = freeze(history.where(F.col("trade_day") >= F.col("first_day")).select("symbol", "trade_day"))
-    trading_table(outputs, "features", FEATURE_COLUMNS).replace_groups(stale, base_features(recent, opening), batch)
+    trading_table(outputs, "features", FEATURE_COLUMNS).merge(features, stale)
 
 
-def _open_deliveries(spark: SparkSession, data: Data, target: DailyTable) -> Iterator[tuple[DataFrame, Batch]]:
-    """The deliveries that ``target`` doesn't reflect yet, in name order."""
-    inbox = PRICE_BARS.locate(spark, data)
-    for name in files.list_names(spark, inbox):
-        batch = Batch(f"{inbox}/{name}")
-        if not target.has_applied(batch):
-            yield keyed_rows(PRICE_BARS.read(spark, {PRICE_BARS.name: batch.source})), batch
+def _apply_deliveries(data: Data, progress: Outputs, apply: Callable[[DataFrame], object]) -> None:
+    """Apply each delivery that ``progress`` doesn't know as finished: first one that was begun, then all by name."""
+    spark = progress.spark
+    inbox, begun = PRICE_BARS.locate(spark, data), set(files.list_names(spark, progress.folder))
+    deliveries = {
+        hashlib.sha256(path.encode()).hexdigest()[:24]: path
+        for path in (f"{inbox}/{name}" for name in files.list_names(spark, inbox))
+    }
+
+    def work(path: str, attempt: Outputs) -> None:
+        files.write_json(spark, attempt.path("delivery.json"), path)
+        apply(keyed_rows(PRICE_BARS.read(spark, {PRICE_BARS.name: path})))
+
+    for step in sorted(deliveries, key=lambda step: step not in begun):
+        progress.step(step, partial(work, deliveries[step]))
 
 
 @job
 def upsert_price_deliveries(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge price deliveries one at a time into a stored table with one row per bar."""
-    bars = trading_table(Outputs.of(spark, output), "bars", BAR_COLUMNS)
-    for delivered, batch in _open_deliveries(spark, data, bars):
-        merge_bars(bars, delivered, batch)
+    outputs = Outputs.of(spark, output)
+    bars = trading_table(outputs, "bars", BAR_COLUMNS)
+    _apply_deliveries(data, outputs.child("progress/bars"), partial(merge_bars, bars))
     return bars.read()
 
 
@@ -102,7 +109,5 @@ def upsert_price_deliveries(spark: SparkSession, data: Data, output: str | None
 def refresh_price_features(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep the stored table of base features current with each price delivery."""
     outputs = Outputs.of(spark, output)
-    features = trading_table(outputs, "features", FEATURE_COLUMNS)
-    for delivered, batch in _open_deliveries(spark, data, features):
-        refresh_features(outputs, delivered, batch)
-    return features.read()
+    _apply_deliveries(data, outputs.child("progress/features"), partial(refresh_features, outputs))
+    return trading_table(outputs, "features", FEATURE_COLUMNS).read()

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.catalog import job
+from featureloom.functions.values import any_flag
 from featureloom.operators.columns import drop_missing
 from featureloom.operators.metrics import binary_performance
 from featureloom.operators.ordering import union_batches
 from featureloom.operators.splits import stratified_split
-from featureloom.plans.evaluation import held_out_side, training_side, write_predictions
+from featureloom.plans.evaluation import held_out_side, keep_model, training_side, write_predictions
 from featureloom.plans.recidivism.features import (
+    CATEGORIES,
+    JUVENILE_COUNTS,
     LABEL,
     NUMBERS,
     encoding_rules,
@@ -22,7 +25,7 @@ from featureloom.plans.recidivism.features import (
 )
 from featureloom.runtime import materialize, run_concurrently, spread
 from featureloom.sources.outputs import Outputs
-from featureloom.sources.tables import Data
+from featureloom.sources.tables import DEFENDANTS, Data
 from featureloom.stages.classifiers import ShallowForestClassifier
 from featureloom.stages.compose import FunctionTransformer, Step
 from featureloom.stages.power import GroupNormalizer
@@ -60,14 +63,18 @@ def reoffending_model(variant: str) -> Pipeline:
     return Pipeline(stages=[*VARIANTS[variant](), forest])
 
 
-def run_variant(variant: str, split: DataFrame, outputs: Outputs) -> DataFrame:
-    """Fit a variant on the training side, score all rows, and write how it does on the test side."""
-    model = reoffending_model(variant).fit(training_side(split))
+def with_scores(model: PipelineModel, defendants: DataFrame) -> DataFrame:
+    """Add the probability of reoffending as ``score``, and as ``predicted`` whether it exceeds a half."""
     classes = model.stages[-1].settings.classes
     score = F.col("probabilities")[classes.index(1)] if 1 in classes else 1 - F.col("confidence")
-    scored = model.transform(split).select(
-        "defendant_id", LABEL, "side", score.alias("score"), (score > 0.5).cast("int").alias("predicted")
-    )
+    return model.transform(defendants).withColumns({"score": score, "predicted": (score > 0.5).cast("int")})
+
+
+def run_variant(variant: str, split: DataFrame, outputs: Outputs, save: bool = False) -> DataFrame:
+    """Fit a variant on the training side, ``save`` it if asked, score all rows, and measure it on the test side."""
+    model = reoffending_model(variant).fit(training_side(split))
+    scored = with_scores(keep_model(outputs, model) if save else model, split)
+    scored = scored.select("defendant_id", LABEL, "side", "score", "predicted")
     predictions = write_predictions(outputs, scored, LABEL)
     outputs.write("performance", binary_performance(held_out_side(predictions), LABEL, "score"))
     return predictions
@@ -77,21 +84,21 @@ def run_variant(variant: str, split: DataFrame, outputs: Outputs) -> DataFrame:
 def recidivism_baseline_job(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Predict reoffending with a forest that takes no fairness measure, as the baseline."""
     outputs = Outputs.of(spark, output)
-    return run_variant("baseline", split_defendants(spark, data), outputs)
+    return run_variant("baseline", split_defendants(spark, data), outputs, save=True)
 
 
 @job
 def recidivism_group_normalized_job(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Predict reoffending after normalising prior offences within each race."""
     outputs = Outputs.of(spark, output)
-    return run_variant("group_normalized", split_defendants(spark, data), outputs)
+    return run_variant("group_normalized", split_defendants(spark, data), outputs, save=True)
 
 
 @job
 def recidivism_fair_representation_job(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Predict reoffending from a learned representation that trades accuracy against parity."""
     outputs = Outputs.of(spark, output)
-    return run_variant("fair_representation", split_defendants(spark, data), outputs)
+    return run_variant("fair_representation", split_defendants(spark, data), outputs, save=True)
 
 
 @job
@@ -107,3 +114,24 @@ def recidivism_variant_comparison(spark: SparkSession, data: Data, output: str |
         return performance.drop("n_rows").select(F.lit(variant).alias("variant"), *sizes, "*")
 
     return union_batches(run_concurrently(spark, measure, VARIANTS))
+
+
+@job
+def score_defendants(spark: SparkSession, data: Data, model: str, output: str | None = None) -> DataFrame:
+    """Score raw records, which need no outcome column, with the model that one of the three model jobs saved."""
+    outputs = Outputs.of(spark, output)
+    raw = DEFENDANTS.read(spark, data, ["defendant_id", *CATEGORIES, *NUMBERS, *JUVENILE_COUNTS])
+    scored = with_scores(PipelineModel.load(model), spread(drop_missing(raw, NUMBERS), "defendant_id"))
+    outputs.write("incomplete_records", raw.where(any_flag([F.isnull(name) for name in NUMBERS])))
+    return outputs.write("scored_defendants", scored.select("defendant_id", "score", "predicted"))
+
+
+@job
+def recidivism_model_scoring(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Train and save the model on a fair representation, and score everyone with the saved copy, pending cases too."""
+    outputs = Outputs.of(spark, output)
+    sides = recidivism_fair_representation_job(spark, data, outputs.folder).select("defendant_id", "side")
+    scored = score_defendants(spark, data, outputs.path("model"), outputs.path("scoring"))
+    rows = scored.join(DEFENDANTS.read(spark, data, ["defendant_id", LABEL]), "defendant_id")
+    side = F.coalesce("side", F.lit("pending")).alias("side")
+    return rows.join(sides, "defendant_id", "left").select("defendant_id", LABEL, side, "score", "predicted")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -70,10 +71,25 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+class _ByValue:
+    """Unpickles as ``value``, together with the classes that it needs, like a task function."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast model parameters, which may be objects of this package."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 @contextmanager
 def broadcasting(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
     """Broadcast model parameters for the actions inside the block, then release them."""
-    shared = spark.sparkContext.broadcast(value)
+    shared = share(spark, value)
     try:
         yield shared
     finally:
@@ -138,7 +154,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side; results keep the order of ``items``."""
+    """Submit independent Spark jobs side by side; results keep the order of ``items``.
+
+    Once one fails, no further one is started.
+    """
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        wait(futures, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
         return [future.result() for future in futures]

@@ -63,14 +63,20 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all."""
-    file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
-    stream = file_system.create(draft, False)
+    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    (file_system, location), (_, source) = _resolve(spark, path), _resolve(spark, draft)
+    if file_system.exists(location) or not file_system.rename(source, location):
         raise FileExistsError(path)
 
 

@@ -42,6 +42,13 @@ class Outputs:
         df.write.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_once(self, name: str, df: DataFrame) -> DataFrame:
+        """Like ``write``, but keep the table if an earlier run wrote it. It appears whole or not at all."""
+        if not files.exists(self.spark, self.path(name)):
+            df.write.parquet(draft := self.path(f"_draft-{uuid.uuid4().hex}"))
+            files.publish(self.spark, draft, self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
     def write_all(self, **tables: DataFrame) -> None:
         """Write independent tables side by side."""
         run_concurrently(self.spark, lambda name: tables[name].write.parquet(self.path(name)), tables)

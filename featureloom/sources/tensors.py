@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from featureloom.functions.arrays import flat_values, list_rows
+from featureloom.functions.subwords import END, PADDING, START, UNKNOWN
 from featureloom.runtime import TooLargeError, collect_bounded
 from featureloom.sources import files
 from featureloom.sources.tables import NET_WEIGHTS, STOP_WORDS, WORD_PIECES, Data, Table
@@ -60,6 +62,18 @@ def read_piece_ids(spark: SparkSession, data: Data) -> dict[str, int]:
     return dict(collect_bounded(WORD_PIECES.read(spark, data, ["piece", "piece_id"]), MAX_WORDS, "word pieces"))
 
 
+def read_vocabulary(spark: SparkSession, path: str) -> dict[str, int]:
+    """The id of each subword piece, from a ``.json`` object or from a text file with one piece on each line."""
+    if not files.exists(spark, path):
+        raise ValueError(f"there is no vocabulary at {path}")
+    text = files.read_bytes(spark, path).decode()
+    lines = (line.removesuffix("\r") for line in text.removesuffix("\n").split("\n"))
+    ids = json.loads(text) if path.endswith(".json") else {piece: number for number, piece in enumerate(lines)}
+    if missing := [piece for piece in (PADDING, UNKNOWN, START, END) if piece not in ids]:
+        raise ValueError(f"the vocabulary {path} lacks {', '.join(missing)}")
+    return ids
+
+
 def read_word_pieces(spark: SparkSession, data: Data) -> tuple[dict[str, int], np.ndarray]:
     """The id of each piece, in ascending order of ids, and the pieces' vectors in that order."""
     rows = _fetch(WORD_PIECES.read(spark, data), "piece_vector").sort_by("piece_id")

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import arg_max, list_rows
 from featureloom.functions.values import literal_array
-from featureloom.learning.bins import BINS
+from featureloom.learning.bins import BINS, Coding
 from featureloom.learning.conditioning import FeatureSpread, Rotation
-from featureloom.learning.forest import HANDOVER_ROWS, Forests, grow_forests
+from featureloom.learning.forest import HANDOVER_ROWS, grow_forests
+from featureloom.learning.groves import SHUFFLE_COPIES
 from featureloom.learning.logistic import Effort, class_probabilities
 from featureloom.learning.matrices import arrow_features, feature_matrix
 from featureloom.learning.training_set import class_index, classes_and_rows
 from featureloom.learning.trees import Growth, Size, Trees
+from featureloom.learning.voting import Forests
 from featureloom.runtime import cached, materialize, task_count
 from featureloom.stages.base import Learner, OnFeatures, Setting
 
@@ -179,11 +181,12 @@ class ShallowForestClassifier(Classifier):
 
 
 class DeepForestModel(ClassifierModel):
-    """Scores rows with trees whose lower levels are kept in a table."""
+    """Scores rows with trees whose lower levels are kept in a table, which the tasks read."""
 
     numTrees = Setting("how many trees there are")
     criterion = Setting("the impurity that the splits lower")
-    edges = Setting("the bin edges of each feature")
+    width = Setting("the number of features")
+    edges = Setting("the bin edges of each feature; None if the trees split on the values themselves")
     tops = Setting("the upper levels of all trees, as bytes")
     places = Setting("the tree and the grove of each of those nodes")
     subtrees = Setting("the lower levels, a grove in each row")
@@ -194,8 +197,8 @@ class DeepForestModel(ClassifierModel):
 
     def _forests(self) -> Forests:
         own = self.settings
-        tops = Trees.from_bytes(own.tops.tobytes())
-        return Forests(own.edges, own.classes, own.numTrees, tops, own.places, own.subtrees)
+        tops, coding = Trees.from_bytes(own.tops.tobytes()), Coding(own.width or len(own.edges), own.edges)
+        return Forests(coding, own.classes, own.numTrees, tops, own.places, own.subtrees)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         own = self.settings
@@ -212,8 +215,9 @@ class DeepForestClassifier(Classifier):
     criterion = Setting("gini or entropy", "gini")
     maxFeatures = Setting("the features tried per split: sqrt or all", "sqrt")
     randomized = Setting("whether to draw thresholds at random and use no bootstrap samples", False)
-    maxBins = Setting("the most bins per feature, up to 256", BINS)
+    maxBins = Setting("the most bins per feature, up to 256; randomised trees use no bins", BINS)
     handoverRows = Setting("the most distinct rows in a node that one task finishes; changes no tree", HANDOVER_ROWS)
+    shuffleCopies = Setting("how many copies of a large table are in a shuffle at once; changes no tree", SHUFFLE_COPIES)
     seed = Setting("the seed of all random draws", 0)
 
     @classmethod
@@ -226,15 +230,15 @@ class DeepForestClassifier(Classifier):
         own = self.settings
         growth = Growth(own.criterion, own.maxFeatures, own.randomized)
         size = Size(own.numTrees, own.maxDepth, own.minSplit)
-        forests = grow_forests(
-            df, own.featuresCol, own.labelCol, [growth], size, own.seed, own.maxBins, own.handoverRows
-        )
+        settings = {"seed": own.seed, "handover_rows": own.handoverRows, "shuffle_copies": own.shuffleCopies}
+        forests = grow_forests(df, own.featuresCol, own.labelCol, [growth], size, own.maxBins, **settings)
         return self.fitted(
             DeepForestModel,
             classes=forests.classes,
             labelType=self._label_type(df),
-            edges=forests.edges,
+            width=forests.coding.width,
+            edges=forests.coding.edges,
             tops=np.frombuffer(forests.tops.to_bytes(), np.uint8),
             places=forests.places,
-            subtrees=materialize(forests.subtrees),
+            subtrees=forests.subtrees,
         )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from featureloom.functions.arrays import list_rows
 from featureloom.learning.blocks import packed
 from featureloom.learning.matrices import feature_matrix
-from featureloom.learning.prototypes import STARTS, Objective, learn_prototypes, memberships
-from featureloom.learning.training_set import BLOCK_ROWS
+from featureloom.learning.prototypes import Objective, learn_prototypes, memberships
+from featureloom.learning.training_set import BLOCK_ROWS, LEAST_BLOCKS
 from featureloom.runtime import cached
 from featureloom.stages.base import OnFeatures, Setting
 
@@ -26,6 +26,7 @@ class FairRepresentationModel(OnFeatures, Model):
     prototypes = Setting("one row of coordinates per prototype")
     outcomeWeights = Setting("each prototype's probability of the label 1")
     loss = Setting("the loss over all training rows")
+    passes = Setting("how many passes over the rows the descent took")
 
     def _transform(self, df: DataFrame) -> DataFrame:
         own = self.settings
@@ -54,6 +55,7 @@ class FairRepresentation(OnFeatures, Estimator):
     predictionWeight = Setting("the weight of the cross-entropy", 0.2)
     parityWeight = Setting("the weight of the gap between the groups", 0.2)
     maxEvaluations = Setting("the most evaluations of the loss, over all starts and passes", 5_000)
+    maxPasses = Setting("the most passes of the descent; drawing its starts takes k more", 40)
     blockRows = Setting("the most distinct rows in one block", BLOCK_ROWS)
     seed = Setting("the seed of the starting points", 0)
 
@@ -70,8 +72,8 @@ class FairRepresentation(OnFeatures, Estimator):
                 raise ValueError("no training row has a group and a label of 0 or 1")
             weights = (own.reconstructionWeight, own.predictionWeight, own.parityWeight)
             objective = Objective(own.k, width, tuple(group_rows), *weights)
-            with packed(merged, math.ceil(n_distinct / own.blockRows), max_lanes=STARTS) as blocks:
-                loss, point = learn_prototypes(blocks, objective, own.maxEvaluations, own.seed)
+            with packed(merged, max(LEAST_BLOCKS, math.ceil(n_distinct / own.blockRows))) as blocks:
+                loss, point, passes = learn_prototypes(blocks, objective, own.maxEvaluations, own.maxPasses, own.seed)
         prototypes, outcomes = objective.unpack(point)
         learned = {"prototypes": prototypes, "outcomeWeights": outcomes.tolist(), "loss": float(loss)}
-        return self.fitted(FairRepresentationModel, **learned)
+        return self.fitted(FairRepresentationModel, passes=passes, **learned)

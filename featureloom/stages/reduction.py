@@ -7,15 +7,21 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import list_rows
 from featureloom.learning.matrices import arrow_features, feature_matrix
-from featureloom.learning.spectral import leading_directions
-from featureloom.learning.training_set import BLOCK_ROWS, View, training_set
+from featureloom.learning.spectral import MAX_WIDTH, Directions, lanczos_directions, leading_directions
+from featureloom.learning.training_set import BLOCK_ROWS, BLOCK_VALUES, LEAST_BLOCKS, training_set
+from featureloom.runtime import TooLargeError, cached, materialize, task_count
 from featureloom.stages.base import Learner, OnFeatures, Setting
 
+# Lanczos iteration pays once there are this many features and rows for each direction.
+LANCZOS_WIDTH_PER_DIRECTION = 20
+MAX_LOADINGS = 1 << 27
+
 
 class ProjectionModel(OnFeatures, Model):
     """Gives each row the dot products of its features, less ``origin``, with the directions."""
@@ -48,17 +54,39 @@ class _Projector(Learner):
     centred: ClassVar[bool]
 
     def _fit(self, df: DataFrame) -> ProjectionModel:
+        found = self._directions(df)
+        return self.fitted(ProjectionModel, directions=found.vectors, origin=found.origin)
+
+    def _directions(self, df: DataFrame) -> Directions:
         own = self.settings
         with training_set(df, own.featuresCol, own.idCols, block_rows=own.blockRows) as rows:
-            (found,) = leading_directions(rows, [View()], own.k, self.centred)
-        return self.fitted(ProjectionModel, directions=found.vectors, origin=found.origin)
+            return leading_directions(rows, own.k, self.centred)
 
 
 class TruncatedSVD(_Projector):
-    """Learns the leading singular directions. Nothing is centred, so sparse rows stay sparse."""
+    """Learns the leading singular directions. Nothing is centred, so sparse rows stay sparse.
+
+    Vectors may be as wide as ``MAX_LOADINGS`` allows for ``k`` directions. Beyond that, see ``WideTermSVD``.
+    """
 
     centred = False
 
+    def _directions(self, df: DataFrame) -> Directions:
+        own = self.settings
+        if not isinstance(df.schema[own.featuresCol].dataType, VectorUDT):
+            return super()._directions(df)
+        with cached(df.select(*own.idCols, own.featuresCol)) as rows:
+            vector = arrow_features(rows, own.featuresCol)
+            sizes = F.count("*"), F.sum(F.size(vector["values"])), F.max(F.nvl(vector["size"], F.size(vector["values"])))
+            n_rows, n_values, width = rows.agg(*sizes).first()
+            if not n_values or width <= MAX_WIDTH and min(width, n_rows) < LANCZOS_WIDTH_PER_DIRECTION * own.k:
+                return super()._directions(rows)
+            if own.k * width > MAX_LOADINGS:
+                raise TooLargeError(f"{own.k:,} directions of {width:,} features are too many to hold")
+            dealt = rows.repartition(task_count(df.sparkSession, n_values // BLOCK_VALUES + LEAST_BLOCKS), *own.idCols)
+            with cached(materialize(dealt.select(own.featuresCol))) as vectors:
+                return lanczos_directions(vectors, n_rows, own.k)
+
 
 class PCA(_Projector):
     """Learns the mean and the leading principal components, without whitening."""

@@ -4,6 +4,7 @@ Each job reads the Parquet files that arrive in its table's folder. By default i
 has arrived and returns the stored result; with ``every`` it keeps running at that interval.
 Started again with the same ``output``, it resumes without losing or repeating a row.
 
-No job sets a watermark, because a row counts however late it is. Their state is the stored
-tables themselves, of which a batch reads and rewrites only the days that it touches.
+No job sets a watermark, because a row counts however late it is. Counts live in Spark's state
+store. The price jobs keep their bars in a table that is partitioned by day, of which a batch reads
+only the days that it touches. All append only the result rows that change.
 """

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from featureloom.catalog import job
 from featureloom.operators.timeline import Timeline
 from featureloom.plans.prices.mentions import minute_counts, unreadable_mentions
-from featureloom.runtime import cached
-from featureloom.sources.daily_table import Batch, DailyTable
 from featureloom.sources.outputs import Outputs
+from featureloom.sources.revisions import RevisedTable
 from featureloom.sources.tables import MENTIONS, Data
-from featureloom.streaming.running import append_to, for_each_batch, run_streams
+from featureloom.streaming.running import append_to, run_streams
 
 BY_MINUTE = Timeline(("symbol",), "minute_ts")
+COUNT_KEY = ("symbol", "minute_ts", "day")
 COUNT_COLUMNS = "symbol string, minute_ts timestamp, day date, n_mentions bigint, n_verified bigint"
 
 
@@ -28,20 +28,16 @@ def keep_mention_counts(
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep each symbol's mentions per minute current, and quarantine unreadable rows."""
-    outputs = Outputs.of(spark, output)
-    stored = DailyTable(spark, outputs.path("counts"), COUNT_COLUMNS, BY_MINUTE.day, "symbol")
-
-    def add_counts(arrived: DataFrame, batch: Batch) -> None:
-        with cached(BY_MINUTE.with_day(minute_counts(arrived, BY_MINUTE))) as new:
-            cells = stored.cells_of(new)
-            sums = (F.sum(name).alias(name) for name in ("n_mentions", "n_verified"))
-            minutes = stored.read_cells(cells).unionByName(new).groupBy("symbol", "minute_ts", BY_MINUTE.day)
-            stored.replace_cells(cells, minutes.agg(*sums), batch)
+    """Keep each symbol's mentions per minute current, and quarantine unreadable rows.
 
+    The counts live in Spark's state store. Each batch appends those that it changed to the stored table.
+    """
+    outputs = Outputs.of(spark, output)
+    stored = RevisedTable(spark, outputs.path("counts"), COUNT_COLUMNS, COUNT_KEY, BY_MINUTE.day)
     mentions = MENTIONS.read_stream(spark, data, files_per_batch)
+    counts = BY_MINUTE.with_day(minute_counts(mentions.dropna(subset=["symbol"]), BY_MINUTE))
     sinks = {
-        "counts": for_each_batch(mentions.drop("body").dropna(subset=["symbol"]), add_counts),
+        "counts": counts.writeStream.outputMode("update").foreachBatch(lambda rows, n: stored.append(rows, F.lit(n))),
         "quarantine": append_to(unreadable_mentions(mentions), outputs.path("quarantine")),
     }
     run_streams(outputs, sinks, every)

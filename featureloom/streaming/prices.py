@@ -12,11 +12,10 @@ from featureloom.functions.clock import local_date, shifted
 from featureloom.plans.prices.bars import BY_SYMBOL, ZONE, keyed_rows
 from featureloom.plans.prices.deliveries import BAR_COLUMNS, merge_bars, trading_table
 from featureloom.plans.prices.indicators import ROLLING_SPAN, daily_levels, daily_momentum, trailing_hour
-from featureloom.runtime import freeze
-from featureloom.sources.daily_table import Batch
+from featureloom.runtime import cached, freeze
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import PRICE_BARS, Data
-from featureloom.streaming.running import for_each_batch, run_streams
+from featureloom.streaming.running import run_streams
 
 SYMBOL_DAY = ["symbol", "trade_day"]
 ROLLING_COLUMNS = """symbol string, bar_ts timestamp, trade_day date, n_bars bigint,
@@ -38,17 +37,17 @@ def keep_rolling_stats(
     bars = trading_table(outputs, "bars", BAR_COLUMNS)
     stats = trading_table(outputs, "stats", ROLLING_COLUMNS)
 
-    def revise(arrived: DataFrame, batch: Batch) -> None:
-        merge_bars(bars, arrived, batch)
+    def revise(arrived: DataFrame, _batch: int) -> None:
+        merge_bars(bars, arrived)
         # A window can reach over midnight, both from a new bar and back to an old one.
         reached = F.array(local_date("bar_ts", ZONE), local_date(shifted("bar_ts", ROLLING_SPAN), ZONE))
         stale = freeze(arrived.select("symbol", F.explode(reached).alias("trade_day")).distinct())
         needed = stale.unionByName(stale.withColumn("trade_day", F.date_sub("trade_day", 1)))
-        nearby = bars.read_cells(bars.cells_of(needed)).join(needed, SYMBOL_DAY, "left_semi")
-        stats.replace_groups(stale, BY_SYMBOL.with_day(trailing_hour(nearby, BY_SYMBOL.sized_for(nearby))), batch)
+        with cached(bars.read(needed)) as nearby:
+            stats.merge(BY_SYMBOL.with_day(trailing_hour(nearby, BY_SYMBOL.sized_for(nearby))), stale)
 
     feed = keyed_rows(PRICE_BARS.read_stream(spark, data, files_per_batch))
-    run_streams(outputs, {"stats": for_each_batch(feed, revise)}, every)
+    run_streams(outputs, {"stats": feed.writeStream.foreachBatch(revise)}, every)
     return stats.read().drop("trade_day")
 
 
@@ -68,15 +67,15 @@ def keep_daily_features(
     bars = trading_table(outputs, "bars", BAR_COLUMNS)
     daily = trading_table(outputs, "daily", DAILY_COLUMNS)
 
-    def revise(arrived: DataFrame, batch: Batch) -> None:
-        touched = merge_bars(bars, arrived, batch)
+    def revise(arrived: DataFrame, _batch: int) -> None:
+        touched = merge_bars(bars, arrived)
         changed = touched.groupBy("symbol").agg(F.min("trade_day").alias("first_day"))
-        fresh = daily_levels(bars.read_cells(bars.cells_of(touched)).join(touched, SYMBOL_DAY, "left_semi"))
-        others = daily.read().join(touched, SYMBOL_DAY, "left_anti").join(changed, "symbol")
+        fresh = daily_levels(bars.read(touched))
+        others = daily.read(changed.select("symbol")).join(touched, SYMBOL_DAY, "left_anti").join(changed, "symbol")
         later = others.where(F.col("trade_day") > F.col("first_day")).select(*SYMBOL_DAY)
         levels = fresh.unionByName(others.select(*fresh.columns))
-        daily.replace_groups(freeze(later.unionByName(touched)), daily_momentum(levels), batch)
+        daily.merge(daily_momentum(levels), freeze(later.unionByName(touched)))
 
     feed = keyed_rows(PRICE_BARS.read_stream(spark, data, files_per_batch))
-    run_streams(outputs, {"daily": for_each_batch(feed, revise)}, every)
+    run_streams(outputs, {"daily": feed.writeStream.foreachBatch(revise)}, every)
     return daily.read()

@@ -1,4 +1,8 @@
-"""Choosing among candidate settings by their mean accuracy on validation folds."""
+"""Choosing among candidate settings by their mean accuracy on validation folds.
+
+Every search takes a ``ScoreBook``. It fits only what the book lacks and stores scores as they finish. A fit that
+its data or settings rule out scores -1. Any other error, such as a lost executor or a full disk, ends the search.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +10,29 @@ import itertools
 import logging
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import partial
 from statistics import fmean
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import pyarrow as pa
-from pyspark.errors import PythonException
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.functions.arrays import arg_max
-from featureloom.learning.forest import grow_forests
-from featureloom.learning.logistic import Effort, Regression, fit_regressions, held_out_accuracies
-from featureloom.learning.training_set import TrainingSet, View, class_index, training_set
-from featureloom.learning.trees import Growth, Size
 from featureloom.operators.metrics import accuracy
 from featureloom.runtime import run_concurrently
 from featureloom.sources.outputs import Outputs
+from featureloom.tuning.failures import is_data_error
+from featureloom.tuning.score_book import FAILED, Score, ScoreBook, Trial, describe, digest
 
 log = logging.getLogger(__name__)
 
 Candidate = dict[str, Any]
-
-
-class Score(NamedTuple):
-    """A candidate's accuracy on one fold, and its share of the time spent on that fold."""
-
-    accuracy: float
-    seconds: float
-
-
-FAILED = Score(-1.0, 0.0)
+Scores = dict[int, Score]
+Result = TypeVar("Result")
 
 
 class Fold(NamedTuple):
@@ -67,23 +60,27 @@ def listed_folds(df: DataFrame, k: int) -> list[Fold]:
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The candidates, and for each of them one score per fold by the named ``measure``. A failed fit scores -1."""
+    """The candidates, and for each of them one score per fold by the named ``measure``. A failed fit scores -1.
+
+    If the search is ``strict``, one failed fit fails its candidate. Otherwise the other folds still count.
+    """
 
     candidates: Sequence[Candidate]
     scores: Sequence[Sequence[Score]]
     measure: str = "accuracy"
+    strict: bool = False
 
     @property
     def means(self) -> list[float]:
-        """Each candidate's mean accuracy."""
-        return [fmean(score.accuracy for score in folds) for folds in self.scores]
+        """Each candidate's mean accuracy, or -1 if it failed."""
+        return [fmean(own.accuracy for own in folds) if self._is_sound(folds) else -1.0 for folds in self.scores]
 
     @property
     def best(self) -> Candidate:
-        """The candidate with the highest mean; the first on ties. One that failed on every fold can't win."""
-        fitted = [number for number, folds in enumerate(self.scores) if any(score != FAILED for score in folds)]
+        """The candidate with the highest mean; the first on ties. One that failed can't win."""
+        fitted = [number for number, folds in enumerate(self.scores) if self._is_sound(folds)]
         if not fitted:
-            raise ValueError("every candidate failed on every fold")
+            raise ValueError("every candidate failed")
         return self.candidates[max(fitted, key=self.means.__getitem__)]
 
     def candidate_scores(self, spark: SparkSession) -> DataFrame:
@@ -105,6 +102,9 @@ class SearchResult:
             best_parameters=summary.where("is_best").drop("is_best"),
         )
 
+    def _is_sound(self, folds: Sequence[Score]) -> bool:
+        return (all if self.strict else any)(score != FAILED for score in folds)
+
 
 def _table(spark: SparkSession, records: list[dict]) -> DataFrame:
     table = pa.Table.from_pylist(records)
@@ -136,125 +136,104 @@ class _FittedSteps:
         return fit.result()
 
 
+def unless_ruled_out(work: Callable[[], Result], what: object) -> Result | None:
+    """The result of ``work``, or None if the data or the settings make it fail."""
+    try:
+        return work()
+    except Exception as error:
+        if not is_data_error(error):
+            raise
+        log.warning("%s failed: %.300s", what, error)
+        return None
+
+
 def grid_search(
     build: Callable[..., Estimator],
     candidates: Sequence[Candidate],
     folds: Sequence[Fold],
     label: str,
     prediction: str = "predicted",
-    threads: int = 6,
+    threads: int = 9,
     measure: Callable[[str, str], Column] = accuracy,
+    book: ScoreBook | None = None,
+    strict: bool = False,
 ) -> SearchResult:
     """Score any estimator or pipeline that ``build`` makes from a candidate's settings.
 
-    Unlike MLlib's ``CrossValidator``, this takes forward-only folds and survives fits that fail.
-    Leading stages that are the same objects in several pipelines are fitted once per fold. The
-    searches below are far cheaper for large grids of the models that they cover.
+    Unlike MLlib's ``CrossValidator``, this takes forward-only folds, survives fits that fail, and resumes.
+    Leading stages that are the same objects in several pipelines are fitted once per fold. A stored score
+    counts only for a pipeline of the same stages and settings, and for the same ``measure``.
     """
+    book, steps = book or ScoreBook(), [_FittedSteps(fold.train) for fold in folds]
+    estimators = [unless_ruled_out(partial(build, **own), own) for own in candidates]
+    chains = (digest([estimator, label, prediction, measure]) for estimator in estimators)
+    names = [describe(own | {"chain": chain}) for own, chain in zip(candidates, chains)]
 
-    def score(trial: tuple[Candidate, tuple[Fold, _FittedSteps]]) -> Score:
-        (settings, (fold, steps)), started = trial, time.perf_counter()
-        try:
-            predicted = steps.model(build(**settings)).transform(fold.validation)
-            return Score(float(predicted.agg(measure(label, prediction)).first()[0]), time.perf_counter() - started)
-        except Exception as error:
-            log.warning("the fit with %s failed: %.300s", settings, error)
-            return FAILED
-
-    trials = itertools.product(candidates, [(fold, _FittedSteps(fold.train)) for fold in folds])
-    scores = run_concurrently(folds[0].train.sparkSession, score, trials, threads)
-    by_candidate = [scores[at : at + len(folds)] for at in range(0, len(scores), len(folds))]
-    return SearchResult(candidates, by_candidate, measure.__name__)
+    def measured(estimator: Estimator, fold: int) -> float | None:
+        return steps[fold].model(estimator).transform(folds[fold].validation).agg(measure(label, prediction)).first()[0]
 
+    def score(trial: Trial) -> None:
+        estimator, started = estimators[names.index(trial.candidate)], time.perf_counter()
+        value = estimator and unless_ruled_out(partial(measured, estimator, trial.fold), trial)
+        book.record({trial: FAILED if value is None else Score(float(value), time.perf_counter() - started)})
 
-def _surviving(score_together: Callable[[list], list[Score]], fits: list) -> list[Score]:
-    """Score fits in shared passes. If a task fails, halve them until those that cause it stand alone."""
-    try:
-        return score_together(fits) if fits else []
-    except PythonException as error:
-        if len(fits) > 1:
-            half = len(fits) // 2
-            return _surviving(score_together, fits[:half]) + _surviving(score_together, fits[half:])
-        log.warning("the fit of %s failed: %s", fits[0], error)
-        return [FAILED]
+    trials = [[Trial(name, fold) for fold in range(len(folds))] for name in names]
+    waiting = [trial for trial in dict.fromkeys(itertools.chain(*trials)) if trial not in book.scores]
+    run_concurrently(folds[0].train.sparkSession, score, waiting, threads)
+    return SearchResult(candidates, [[book.scores[trial] for trial in own] for own in trials], measure.__name__, strict)
 
 
-def score_regressions(
-    rows: TrainingSet, views: Sequence[View], fits: Sequence[Sequence[Regression]], effort: Effort = Effort()
-) -> list[list[Score]]:
-    """Held-out scores for each candidate's regressions, one per fold, all fitted together."""
+def surviving(score_together: Callable[[dict], Iterable[Scores]], fits: Mapping[int, Any]) -> Iterator[Scores]:
+    """Scores for all numbered ``fits``, which share their passes. One that gets no score has failed.
 
-    def score_together(regressions: list[Regression]) -> list[Score]:
-        fitted = fit_regressions(rows, views, regressions, effort)
-        found = held_out_accuracies(rows, views, regressions, fitted)
-        return [Score(found[n], fitted[n].seconds) if n in found else FAILED for n in range(len(regressions))]
-
-    scores = iter(_surviving(score_together, [regression for folds in fits for regression in folds]))
-    return [[next(scores) for _ in folds] for folds in fits]
-
-
-def search_logistic(
-    df: DataFrame,
-    features: str,
-    label: str,
-    ids: Sequence[str],
-    cs: Sequence[float],
-    k: int,
-    max_passes: int = Effort.max_passes,
-) -> SearchResult:
-    """Score values of C for a logistic regression on fixed features, over the column ``fold``."""
-    views = [View(fold=fold) for fold in range(k)]
-    effort = Effort(max_passes)
-    with training_set(df, features, ids, label, views) as rows:
-        scores = score_regressions(rows, views, [[Regression(fold, c) for fold in range(k)] for c in cs], effort)
-    return SearchResult(grid(c=cs), scores)
-
-
-def score_forests(fold: Fold, features: str, label: str, candidates: Sequence[Candidate]) -> list[Score]:
-    """Scores on one fold for candidates that hold fields of ``Growth`` and ``Size``.
-
-    Only one forest is grown for each way of choosing splits. Candidates with fewer trees, less
-    depth or a larger least split are read off it.
+    On an error of the data, the unfinished fits are halved until those that cause it stand alone.
     """
-    plans = {}
-    limits = {field.name for field in fields(Size)}
-    for number, settings in enumerate(candidates):
-        try:
-            growth = Growth(**{name: settings[name] for name in settings.keys() - limits})
-            plans[number] = growth, Size(**{name: settings[name] for name in settings.keys() & limits})
-        except ValueError as error:
-            log.warning("the fit with %s failed: %s", settings, error)
-
-    def score_together(wanted: list[tuple[Growth, Size]]) -> list[Score]:
-        started = time.perf_counter()
-        growths, sizes = (list(dict.fromkeys(part)) for part in zip(*wanted))
-        counts, depths, splits = zip(*((size.n_trees, size.max_depth, size.min_split) for size in sizes))
-        largest = Size(max(counts), None if None in depths else max(depths), min(splits))
-        forests = grow_forests(fold.train, features, label, growths, largest)
-        held_out = fold.validation.withColumn("_truth", class_index(fold.validation, label, forests.classes))
-        votes = forests.vote(held_out, features, ["_truth"], sizes).select("_truth", "forest", F.posexplode("votes"))
-        hits = votes.withColumn("_guess", arg_max("col")).groupBy("forest", "pos").agg(accuracy("_truth", "_guess"))
-        found = {(growths[forest], sizes[size]): share for forest, size, share in hits.collect()}
-        seconds = (time.perf_counter() - started) / len(wanted)
-        return [Score(found[plan], seconds) if plan in found else FAILED for plan in wanted]
-
-    scores = dict(zip(plans, _surviving(score_together, list(plans.values()))))
-    return [scores.get(number, FAILED) for number in range(len(candidates))]
+    waiting = dict(fits)
+    try:
+        for scores in score_together(dict(fits)) if fits else ():
+            waiting = {number: fit for number, fit in waiting.items() if number not in scores}
+            yield scores
+    except Exception as error:
+        if not is_data_error(error):
+            raise
+        if len(waiting) > 1:
+            listed = list(waiting.items())
+            for half in (listed[: len(listed) // 2], listed[len(listed) // 2 :]):
+                yield from surviving(score_together, dict(half))
+            return
+        log.warning("%s failed: %.300s", waiting, error)
+    yield dict.fromkeys(waiting, FAILED)
+
+
+def stored_result(book: ScoreBook, candidates: Sequence[Candidate], n_folds: int) -> SearchResult:
+    """The result of a search all of whose scores are in the book."""
+    scores = [[book.scores[Trial(describe(own), fold)] for fold in range(n_folds)] for own in candidates]
+    return SearchResult(candidates, scores)
 
 
 def search_by_fold(
-    candidates: Sequence[Candidate], folds: Sequence[Fold], score_fold: Callable[[Fold], Sequence[Score]]
+    candidates: Sequence[Candidate],
+    folds: Sequence[Fold],
+    score_fold: Callable[[int, Sequence[Candidate]], Iterable[Scores]],
+    book: ScoreBook | None = None,
 ) -> SearchResult:
-    """Run ``score_fold``, which scores all candidates at once, on the folds side by side.
+    """Score the folds side by side. ``score_fold`` gets a fold's number and its open candidates.
 
-    A fold that nothing can be learned from fails all candidates, and the other folds decide.
+    It yields their scores by position, in groups as they finish. A fold that nothing can be learned from fails
+    all candidates, and the other folds decide.
     """
+    book = book or ScoreBook()
+
+    def score(fold: int) -> None:
+        waiting = [own for own in candidates if Trial(describe(own), fold) not in book.scores]
+        trials = [Trial(describe(own), fold) for own in waiting]
+
+        def store_all() -> None:
+            for scores in score_fold(fold, waiting) if waiting else ():
+                book.record({trials[position]: own for position, own in scores.items()})
 
-    def scores(fold: Fold) -> Sequence[Score]:
-        try:
-            return score_fold(fold)
-        except ValueError as error:
-            log.warning("all fits on a fold failed: %s", error)
-            return [FAILED] * len(candidates)
+        unless_ruled_out(store_all, f"fold {fold}")
+        book.record({trial: FAILED for trial in trials if trial not in book.scores})
 
-    return SearchResult(candidates, list(zip(*run_concurrently(folds[0].train.sparkSession, scores, folds))))
+    run_concurrently(folds[0].train.sparkSession, score, range(len(folds)))
+    return stored_result(book, candidates, len(folds))

@@ -8,31 +8,33 @@ regressions then share their passes over one cached table of counts.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager, nullcontext
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.text import word_count
-from featureloom.learning.logistic import Regression
-from featureloom.learning.matrices import Matrix, ProjectedRows, SparseRows
-from featureloom.learning.spectral import leading_directions
+from featureloom.learning.logistic import Regression, SharedPasses
+from featureloom.learning.matrices import SparseRows
+from featureloom.learning.spectral import Directions, direction_table
 from featureloom.learning.training_set import BLOCK_ROWS, TrainingSet, View, training_set
 from featureloom.operators.ordering import top_per_group, union_batches
 from featureloom.operators.terms import commonest_first, idf, occurrences
-from featureloom.runtime import broadcasting, materialize, run_concurrently, task_count
+from featureloom.runtime import materialize, run_concurrently, task_count
+from featureloom.sources.scratch import Scratch
 from featureloom.stages.classifiers import REGRESSION_TOLERANCE, LogisticClassifier
 from featureloom.stages.reduction import TruncatedSVD
 from featureloom.stages.text import TermExtractor, TermVectorizer, TermVectorizerModel
-from featureloom.tuning.search import Candidate, SearchResult, score_regressions
+from featureloom.tuning.score_book import Score, ScoreBook, Trial, describe
+from featureloom.tuning.search import Candidate, Scores, SearchResult, stored_result, surviving
 
 MAX_TERM_SLICES = 2_048
+# The most loadings of directions that are held at once. Further views wait for their turn.
+MAX_HELD_LOADINGS = 60_000_000
 
 
 @dataclass(frozen=True)
@@ -89,13 +91,10 @@ class _Weighting:
 
     columns: np.ndarray
     idf: np.ndarray | None
-    directions: Broadcast | None = None
 
-    def __call__(self, counts: SparseRows) -> Matrix:
+    def __call__(self, counts: SparseRows) -> SparseRows:
         rows = counts.select(self.columns)
-        if self.idf is not None:
-            rows = rows.unit_rows(self.idf)
-        return rows if self.directions is None else ProjectedRows(rows, *self.directions.value)
+        return rows if self.idf is None else rows.unit_rows(self.idf)
 
 
 def _statistics_without_each_fold(documents: DataFrame, fold_rows: Sequence[int]) -> DataFrame:
@@ -178,30 +177,52 @@ class _SharedCounts:
         return replace(recipe, max_words=self._word_limits[-1], max_terms=0, tfidf=False, directions=None, c=0)
 
 
-@contextmanager
-def _projected(rows: TrainingSet, views: Sequence[View], k: int) -> Iterator[list[View]]:
-    """The views, each projected on its own ``k`` directions, which are broadcast meanwhile."""
-    spark, projected = rows.blocks.frame.sparkSession, []
-    with ExitStack() as broadcasts:
-        for view, found in zip(views, leading_directions(rows, views, k, centred=False, dtype=np.float32)):
-            shared = broadcasts.enter_context(broadcasting(spark, (found.vectors, found.mean_squares)))
-            projected.append(replace(view, derive=replace(view.derive, directions=shared)))
-        yield projected
+def regression_scores(
+    rows: TrainingSet,
+    views: Sequence[View],
+    fits: Mapping[int, Regression],
+    directions: Mapping[int, Directions] | None = None,
+) -> Iterator[Scores]:
+    """Held-out scores of numbered regressions that are all fitted together, in groups as they finish."""
+
+    def score_together(some: dict[int, Regression]) -> Iterator[Scores]:
+        numbers, passes = list(some), SharedPasses(rows, views, list(some.values()), directions or {})
+        for fitted in passes.fit():
+            found = passes.held_out_accuracies(fitted)
+            yield {numbers[place]: Score(share, fitted[place].seconds) for place, share in found.items()}
+
+    return surviving(score_together, fits)
+
+
+def _projected_scores(rows: TrainingSet, views: Sequence[View], fits: Mapping[int, Regression]) -> Iterator[Scores]:
+    """Like ``regression_scores``, on each view's own directions. Those are stored, and fetched a few views at a time."""
+    k, widest = max(fit.leading for fit in fits.values()), max(len(view.derive.columns) for view in views)
+    at_once = max(1, MAX_HELD_LOADINGS // max(min(k, widest) * widest, 1))
+    with Scratch(rows.blocks.frame.sparkSession, "directions") as scratch:
+        table = scratch.write(direction_table(rows, views, k, centred=False, dtype="<f4"), "none")
+        for first in range(0, len(views), at_once):
+            held = {view: Directions.of_view(table, view) for view in range(len(views))[first : first + at_once]}
+            yield from regression_scores(rows, views, {n: fit for n, fit in fits.items() if fit.view in held}, held)
 
 
 def search_terms(
-    training: DataFrame, base: TermRecipe, candidates: Sequence[Candidate], k: int, block_rows: int = BLOCK_ROWS
+    training: DataFrame,
+    base: TermRecipe,
+    candidates: Sequence[Candidate],
+    k: int,
+    block_rows: int = BLOCK_ROWS,
+    book: ScoreBook | None = None,
 ) -> SearchResult:
     """Score candidates over the column ``fold``. Each fold learns its own vocabulary, IDF and directions."""
-    recipes = [replace(base, **candidate) for candidate in candidates]
-    ranks = [recipe.directions for recipe in recipes]
+    book, recipes = book or ScoreBook(), {describe(own): replace(base, **own) for own in candidates}
+    ranks = [recipe.directions for recipe in recipes.values()]
     if any(ranks) and not all(ranks):
         raise ValueError("either all candidates are projected on directions, or none")
 
-    counts = _SharedCounts(training, recipes, k)
-    fits = [[counts.regression(recipe, fold) for fold in range(k)] for recipe in recipes]
-    with (
-        training_set(counts.table(), "features", [base.row_id], base.label, counts.views, block_rows) as rows,
-        _projected(rows, counts.views, max(ranks)) if any(ranks) else nullcontext(counts.views) as views,
-    ):
-        return SearchResult(candidates, score_regressions(rows, views, fits))
+    if waiting := [trial for name in recipes for fold in range(k) if (trial := Trial(name, fold)) not in book.scores]:
+        counts = _SharedCounts(training, [recipes[name] for name, _ in waiting], k)
+        fits = {number: counts.regression(recipes[name], fold) for number, (name, fold) in enumerate(waiting)}
+        with training_set(counts.table(), "features", [base.row_id], base.label, counts.views, block_rows) as rows:
+            for scores in (_projected_scores if any(ranks) else regression_scores)(rows, counts.views, fits):
+                book.record({waiting[number]: score for number, score in scores.items()})
+    return stored_result(book, candidates, k)

@@ -1,29 +1,27 @@
 """Deliveries and streams end in the batch result, whatever their order and wherever they are stopped."""
 
+import itertools
+import re
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from featureloom.plans.posts.scoring import save_sentiment_model, score_posts
 from featureloom.plans.prices import sql
-from featureloom.plans.prices.deliveries import (
-    BAR_COLUMNS,
-    FEATURE_COLUMNS,
-    refresh_price_features,
-    trading_table,
-    upsert_price_deliveries,
-)
-from featureloom.sources import files
+from featureloom.plans.prices.deliveries import refresh_price_features, trading_table, upsert_price_deliveries
+from featureloom.runtime import local_table
 from featureloom.sources.outputs import Outputs
+from featureloom.sources.revisions import RevisedTable
 from featureloom.sources.tables import MENTIONS, POSTS, PRICE_BARS
 from featureloom.streaming.mentions import keep_mention_counts
 from featureloom.streaming.prices import keep_daily_features, keep_rolling_stats
 from featureloom.streaming.sentiment import keep_posts_scored
-from tests.support import assert_matches_sql, assert_same_rows, records, write_csv
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, records, rows_of, write_csv
 
 
 def deliver(folder, table, name: str, rows: list[dict]) -> None:
@@ -32,43 +30,47 @@ def deliver(folder, table, name: str, rows: list[dict]) -> None:
 
 
 @contextmanager
-def stopped_before(commit: str):
-    """Stop the job after it has written the data of a commit, but before the commit itself."""
-    write_json = files.write_json
+def stopped_in(table: str, change: int):
+    """Stop the job in the numbered change to a table, once about half of the changed rows are stored."""
+    append, numbers = RevisedTable.append, itertools.count(1)
 
-    def write_or_stop(spark, path, value):
-        if path.endswith(commit):
+    def append_or_stop(self, rows, *rest, **options):
+        if self.folder.endswith(table) and next(numbers) == change:
+            append(self, rows.where(F.xxhash64(*self.key) % 2 == 0), *rest, **options)
             raise RuntimeError("stopped on purpose")
-        write_json(spark, path, value)
+        append(self, rows, *rest, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(files, "write_json", write_or_stop)
+        patch.setattr(RevisedTable, "append", append_or_stop)
         yield
 
 
+def data_files(folder) -> set[str]:
+    return set(map(str, folder.glob("*/*.parquet")))
+
+
 def test_csv_deliveries_merge_in_any_order_and_only_once(spark, odd_data, tmp_path):
     feed, inbox = records(odd_data, PRICE_BARS)[::-1], tmp_path / "price_bars"
     inbox.mkdir()
     for name, rows in {"a": feed[:700], "b": feed[700:], "c": [*feed[::3], feed[0] | {"bar_ts": None}]}.items():
         write_csv(inbox / f"{name}.csv", rows)
-    with stopped_before("bars/commits/0000000002.json"):
+    with stopped_in("bars", 2):
         upsert_price_deliveries(spark, str(tmp_path), tmp_path / "out")
     for _ in range(2):
         assert_matches_sql(upsert_price_deliveries(spark, str(tmp_path), tmp_path / "out"), sql.LATEST_BARS, odd_data)
-    assert len(files.list_names(spark, f"{tmp_path}/out/bars/commits")) == 3
+    assert len(list(tmp_path.glob("out/progress/bars/*/attempt-*"))) == 3 + 1
 
 
-def test_one_late_bar_rewrites_only_its_own_bucket_of_its_day(spark, odd_data, tmp_path):
+def test_one_late_bar_stores_only_itself(spark, odd_data, tmp_path):
     bar, output = records(odd_data, PRICE_BARS)[0], tmp_path / "out"
     deliver(tmp_path, PRICE_BARS, "1", [bar | {"bar_id": number, "symbol": f"S{number}"} for number in range(1000)])
     upsert_price_deliveries(spark, str(tmp_path), output)
-    table = trading_table(Outputs.of(spark, output), "bars", BAR_COLUMNS)
-    before = set(table.read().inputFiles())
+    before = data_files(output / "bars")
 
     deliver(tmp_path, PRICE_BARS, "2", [bar | {"bar_id": 1000, "symbol": "S7", "close_price": 1.25}])
     bars = upsert_price_deliveries(spark, str(tmp_path), output)
-    after = set(bars.inputFiles())
-    assert before < after and spark.read.parquet(*(after - before)).count() < 40
+    after = data_files(output / "bars")
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
     assert bars.count() == 1000 and bars.where("symbol = 'S7'").first().close_price == 1.25
 
 
@@ -78,17 +80,31 @@ def test_refreshed_features_equal_a_rebuild_and_leave_earlier_days_alone(spark,
     early, late = [row for row in feed if row["bar_ts"] < turn], [row for row in feed if row["bar_ts"] >= turn]
     for name, rows in {"1": early[:-30], "2": early[-30:]}.items():
         deliver(tmp_path, PRICE_BARS, name, rows)
-    with stopped_before("features/commits/0000000002.json"):
+    with stopped_in("features", 2):
         refresh_price_features(spark, str(tmp_path), output)
     refresh_price_features(spark, str(tmp_path), output)
 
-    table = trading_table(Outputs.of(spark, output), "features", FEATURE_COLUMNS)
-    earlier = {day for day in table.days() if day < turn.date() - timedelta(days=1)}
-    before = sorted(table.read(earlier).inputFiles())
+    before = data_files(output / "features")
     for name, rows in {"3": late, "4": []}.items():
         deliver(tmp_path, PRICE_BARS, name, rows)
     assert_matches_sql(refresh_price_features(spark, str(tmp_path), output), sql.BASE_FEATURES, odd_data)
-    assert sorted(table.read(earlier).inputFiles()) == before and table.unused_folders()
+    after = data_files(output / "features")
+    assert before < after and min(after - before) > f"{output}/features/trade_day={turn.date() - timedelta(days=1)}"
+
+
+def test_a_merge_inserts_updates_and_deletes_and_reads_only_its_days(spark, tmp_path):
+    def rows(*values):
+        return local_table(spark, [(name, day, value) for name, value in values], table.columns)
+
+    day, columns = date(2021, 3, 1), "symbol string, trade_day date, value double"
+    table = trading_table(Outputs.of(spark, tmp_path), "levels", columns)
+    within = rows(*((name, None) for name in "abcd")).drop("value")
+    table.append(rows(("other", 0.0)), F.lit(1))
+    for wanted in ([("a", 1.0), ("b", None), ("c", 3.0)], *[[("b", None), ("c", None), ("d", 4.0)]] * 2, [("a", 1.0)]):
+        table.merge(rows(*wanted, ("outside", 9.0)), within)
+        assert rows_of(table.read(), "symbol", "value") == [*wanted, ("other", 0.0)]
+    assert spark.read.parquet(table.folder).count() == 1 + 3 + 3 + 0 + 4
+    assert re.search(r"PartitionFilters: \[[^\]]*2021-03-01", plan_of(table.read(within)))
 
 
 @pytest.mark.parametrize(
@@ -107,7 +123,7 @@ def test_a_stream_resumes_and_counts_late_rows(spark, odd_data, tmp_path, keep,
     deliver(tmp_path, table, "first", rows[:-10])
     keep(spark, str(tmp_path), tmp_path / "out")
     deliver(tmp_path, table, "late", stragglers)
-    with stopped_before(f"{result}/commits/0000000002.json"):
+    with stopped_in(result, 1):
         keep(spark, str(tmp_path), tmp_path / "out")
     deliver(tmp_path, table, "corrections", rows[-10:])
     assert_matches_sql(keep(spark, str(tmp_path), tmp_path / "out", files_per_batch=1), statement, odd_data)

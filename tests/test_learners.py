@@ -217,7 +217,7 @@ def test_every_tree_has_its_own_top_and_keeps_its_depth_and_no_task_gets_a_large
     assert len(set(zip(tops.feature[:12], tops.threshold[:12]))) > 3
     assert max(trees.depth.max() for trees in (tops, *below)) == 6
 
-    bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(forests.edges, x.T)])
+    bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(forests.coding.edges, x.T)])
     distinct_rows = np.bincount(tops.leaves(np.unique(bins, axis=0), np.arange(12)).ravel(), minlength=len(tops.left))
     # A bootstrap sample holds about 63% of the distinct rows.
     assert distinct_rows[Size(12, 6).allows_split(tops.counts, tops.depth)].max() < 300 / 0.55

@@ -15,6 +15,7 @@ from featureloom.plans.clinical.diagnosis import diagnose_cases, diagnosis_job,
 from featureloom.plans.images import recognition
 from featureloom.plans.images.features import image_net_evaluation
 from featureloom.plans.images.finetuning import image_finetune_checkpoints
+from featureloom.plans.images.scoring import image_model_scoring
 from featureloom.plans.posts import sentiment
 from featureloom.plans.prices import direction
 from featureloom.plans.prices.change import price_change_regression_job
@@ -104,6 +105,24 @@ def test_reoffending_variants_share_one_hold_out(spark, data, tmp_path):
     assert [row.variant for row in summary] == list(models.VARIANTS) and len(sides) == 1
 
 
+def test_pending_defendants_are_scored_by_the_saved_model(spark, data, tmp_path):
+    found = models.recidivism_model_scoring(spark, data, tmp_path).toPandas()
+    assert len(found) + len(stored(tmp_path, "scoring/incomplete_records")) == len(stored(data, "defendants.parquet"))
+    assert found["two_year_recid"].isin([0, 1]).equals(found["side"] != "pending")
+    assert found["score"].between(0, 1).all() and list(found["predicted"]) == list(found["score"] > 0.5)
+    assert len(found.merge(stored(tmp_path, "predictions"))) == (found["side"] != "pending").sum() < len(found)
+    means = found.groupby("side")["score"].mean()
+    assert stored(tmp_path, "performance")["auc"][0] >= 0.55 and abs(means["pending"] - means["test"]) < 0.1
+
+
+def test_raw_images_are_recognised_by_the_saved_model(spark, data, tmp_path):
+    found, images = image_model_scoring(spark, data, tmp_path).toPandas(), stored(data, "image_batches.parquet")
+    assert held_out_accuracy(found, "class_name", tmp_path) >= 0.7 and found["confidence"].between(0.1, 1).all()
+    assert len(found) + len(stored(tmp_path, "scoring/malformed_images")) == len(images)
+    assert found["class_name"].isna().any() and found["class_name"].isna().equals(found["side"] == "unlabelled")
+    assert found.merge(images).groupby("pixels")[["predicted", "confidence"]].nunique().max(axis=None) == 1
+
+
 def test_the_command_line_reads_csv_and_an_unseen_category_gets_no_score(spark, odd_data, tmp_path, capsys):
     rows = records(odd_data, DEFENDANTS)
     write_csv(tmp_path / "in.csv", [row | {"race": f"unique {n}"} if n < 40 else row for n, row in enumerate(rows)])

@@ -1,5 +1,7 @@
 """Embeddings against literal computations, gradients against finite differences, and training on Spark."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,12 +9,13 @@ from pyspark.sql import functions as F
 
 from featureloom import runtime
 from featureloom.functions.arrays import list_rows
-from featureloom.learning.epochs import Adam, FactoredAdam, Momentum, Schedule, example_blocks, train_epoch
+from featureloom.learning.epochs import Adam, FactoredAdam, Momentum, Schedule, training_on
 from featureloom.networks.autoencoder import AutoencoderShape
 from featureloom.networks.image_network import ImageNetwork, image_figures, image_gradients
 from featureloom.networks.text_encoder import TextEncoder
 from featureloom.plans.images.features import image_embeddings, image_net_evaluation
 from featureloom.plans.images.finetuning import image_finetune_checkpoints
+from featureloom.plans.network_files import embed_with_network_files
 from featureloom.plans.posts.vectors import post_embeddings
 from featureloom.stages.autoencoder import Autoencoder
 from featureloom.stages.base import model_roundtrip
@@ -101,9 +104,33 @@ def test_an_epoch_weighs_every_training_row_once(spark):
         return {"w": np.array([batch["x"].to_numpy().mean()])}
 
     rows = spark.range(1000).select("id", F.col("id").alias("x"), (F.col("id") >= 900).alias("held_out"))
-    with example_blocks(rows, "id", schedule := Schedule(5000, replicas=5)) as blocks:
-        state, _ = train_epoch(blocks, Momentum.at_rest({"w": np.zeros(1)}), gradient, Momentum(1.0, 0.9), schedule, 1)
-    assert state["w"] == pytest.approx(-449.5)
+    with training_on(rows, "id", Schedule(5000, replicas=5)) as training:
+        training.put(Momentum.at_rest({"w": np.zeros(1)}))
+        training.epoch(gradient, Momentum(1.0, 0.9), 1)
+        assert training.get()["w"] == pytest.approx(-449.5)
+
+
+def test_weights_of_many_pieces_are_averaged_without_a_broadcast_and_only_the_last_are_kept(spark, monkeypatch):
+    def gradient(tensors, batch):
+        return {"w": np.ones_like(tensors["w"])}
+
+    def states():
+        return list(Path(runtime.shared_folder(spark).removeprefix("file:")).glob("featureloom/weights-*/*"))
+
+    start, rows = np.arange(300_000, dtype=np.float32) % 7, spark.range(360).withColumn("held_out", F.lit(False))
+    with training_on(rows, "id", Schedule(1200, replicas=12, steps_per_round=1)) as training:
+        training.put(Momentum.at_rest({"w": start}))
+        monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+        for epoch in (1, 2):
+            training.epoch(gradient, Momentum(1.0, 0.5), epoch)
+        np.testing.assert_allclose(training.get()["w"], start - 2.5, atol=1e-5)
+        assert len(states()) == 1
+    assert not states()
+
+
+def test_more_rows_bring_more_replicas_that_each_keep_their_share_of_a_batch():
+    few, many = (Autoencoder().schedule(n_rows) for n_rows in (1000, 5_000_000))
+    assert few == Schedule(512, 8) and many.replicas > 300 and many.batch_size == 64 * many.replicas
 
 
 def test_neither_cores_nor_partitions_change_the_training(spark, tiny_data, monkeypatch):
@@ -186,6 +213,38 @@ def test_onnx_files_replace_the_stored_networks(spark, odd_data, tiny_data, tmp_
     assert white == pytest.approx([(1 - 0.406) / 0.225] * 1024)
 
 
+def test_network_files_are_tried_out_before_any_row_is_written(spark, odd_data, tmp_path):
+    pytest.importorskip("onnxruntime")
+    pieces = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "the", "a", "##a"]
+    for name, text in {"pieces.txt": "\n".join(pieces), "few.txt": "[PAD]", "broken.onnx": "made-up damage"}.items():
+        (tmp_path / name).write_text(text)
+    sound = {
+        "text_network": onnx_maximum(tmp_path / "text.onnx", ["ids", "types", "mask"], element_type=6, rank=2),
+        "vocabulary": f"{tmp_path}/pieces.txt",
+        "image_network": onnx_maximum(tmp_path / "image.onnx", ["pixels"], element_type=1, rank=4),
+        "output": tmp_path / "out",
+    }
+    faults = {
+        "is unreadable": {"image_network": f"{tmp_path}/broken.onnx"},
+        "absent.onnx is unreadable": {"text_network": f"{tmp_path}/absent.onnx"},
+        "batches of piece ids": {"text_network": sound["image_network"]},
+        "batches of images": {"image_network": sound["text_network"]},
+        "no attention mask": {"text_network": onnx_maximum(tmp_path / "bare.onnx", ["ids"], element_type=7, rank=2)},
+        "has no output pooled, only y": {"text_output": "pooled"},
+        "lacks": {"vocabulary": f"{tmp_path}/few.txt"},
+    }
+    for complaint, fault in faults.items():
+        with pytest.raises(ValueError, match=complaint):
+            embed_with_network_files(spark, odd_data, **sound | fault)
+    assert not sound["output"].exists()
+
+    found = {row[:2]: row.embedding for row in embed_with_network_files(spark, odd_data, **sound).collect()}
+    for post in stored(odd_data, "airline_posts.parquet").itertuples():
+        assert found["post", post.post_id] == [max(brute_force.subword_ids(post.text, dict(zip(pieces, range(7)))))]
+    assert found["image", 3] == pytest.approx([(1 - 0.406) / 0.225] * 1024)
+    assert list(stored(sound["output"], "image_embeddings")) == ["image_id", "class_id", "embedding"]
+
+
 def test_the_autoencoder_skips_the_first_layer_weights_of_features_that_a_batch_lacks():
     random, shape = np.random.default_rng(0), AutoencoderShape(width=6, hidden=4, code=2)
     tensors, lacking = shape.start(np.empty((0, 6)), random), np.arange(6) % 2 == 0

@@ -12,19 +12,10 @@ from featureloom.operators.splits import stratified_folds
 from featureloom.sources.tables import POSTS
 from featureloom.stages.classifiers import DeepForestClassifier, LogisticClassifier
 from featureloom.stages.scaling import ArrayScaler
-from featureloom.tuning.search import (
-    FAILED,
-    Fold,
-    SearchResult,
-    grid,
-    grid_search,
-    rotating_folds,
-    score_forests,
-    score_regressions,
-    search_by_fold,
-    search_logistic,
-)
-from featureloom.tuning.terms import TermRecipe, search_terms
+from featureloom.tuning.forests import forest_scores, score_forests
+from featureloom.tuning.score_book import FAILED
+from featureloom.tuning.search import Fold, SearchResult, grid, grid_search, rotating_folds, search_by_fold
+from featureloom.tuning.terms import TermRecipe, regression_scores, search_terms
 from tests.support import examples
 
 
@@ -35,19 +26,27 @@ def noisy(spark):
     return examples(spark, x, label=x[:, 0] + random.normal(size=400) > 1, fold=np.arange(400) % 2)
 
 
+def scored_together(df, views, fits):
+    with training_set(df, "features", ["id"], "label", views) as rows:
+        groups = regression_scores(rows, views, dict(enumerate(fits)))
+        return [score for _, score in sorted(pair for group in groups for pair in group.items())]
+
+
 def test_values_of_c(noisy):
     cs = [0.001, -1.0, 10.0]
-    shared = search_logistic(noisy, "features", "label", ["id"], cs, 2)
+    scores = scored_together(noisy, [View(fold=0), View(fold=1)], [Regression(n, c) for c in cs for n in range(2)])
+    shared = SearchResult(grid(c=cs), list(zip(scores[::2], scores[1::2])))
     alone = grid_search(lambda c: LogisticClassifier(idCols=["id"], c=c), grid(c=cs), rotating_folds(noisy, 2), "label")
     assert shared.means == pytest.approx(alone.means) and shared.means[1] == -1 and shared.best == {"c": 10.0}
 
 
 def test_a_fold_without_training_rows_fails_only_itself(noisy):
-    def score(fold):
-        scaled = Fold(*map(ArrayScaler().fit(fold.train).transform, fold))
-        return score_forests(scaled, "features", "label", [{"n_trees": 3}])
+    def score(number, candidates):
+        scaled = Fold(*map(ArrayScaler().fit(folds[number].train).transform, folds[number]))
+        return forest_scores(scaled, "features", "label", candidates)
 
-    ((empty, full),) = search_by_fold([{}], [Fold(noisy.where("id < 0"), noisy), Fold(noisy, noisy)], score).scores
+    folds = [Fold(noisy.where("id < 0"), noisy), Fold(noisy, noisy)]
+    ((empty, full),) = search_by_fold([{"n_trees": 3}], folds, score).scores
     assert empty.accuracy == -1 and full.accuracy > 0.7
 
 
@@ -56,8 +55,7 @@ def test_a_fit_that_fails_inside_a_task_fails_alone(noisy):
         raise ArithmeticError("broken on purpose")
 
     views = [View(fold=0), View(fold=0, derive=break_down)]
-    with training_set(noisy, "features", ["id"], "label", views) as rows:
-        (sound,), (broken,) = score_regressions(rows, views, [[Regression(0, 1.0)], [Regression(1, 1.0)]])
+    sound, broken = scored_together(noisy, views, [Regression(0, 1.0), Regression(1, 1.0)])
     assert sound.accuracy > 0.7 and broken.accuracy == -1
 
     sound, broken = score_forests(Fold(noisy, noisy), "features", "label", grid(n_trees=[2], columns=[(0,), (10**6,)]))
