@@ -20,8 +20,8 @@ from featureloom.tuning.search import Candidate, Fold, SearchResult, grid, grid_
 # The number of validation folds, and the values of C that logistic regressions are tuned over.
 FOLDS = 3
 C_VALUES = (0.1, 1.0, 10.0)
-# A fit that is only measured by its accuracy may end this far above its least loss.
-SEARCH_TOLERANCE = 1e-4
+# A fit that is only measured by its accuracy may end sooner: when 20 iterations gain less than this share of the loss.
+SEARCH_TOLERANCE = 1e-2
 
 
 def training_side(df: DataFrame) -> DataFrame:
