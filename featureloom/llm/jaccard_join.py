@@ -282,9 +282,14 @@ def _verified_links(sets: DataFrame, placed: DataFrame, tiles: DataFrame, thresh
     return shipped.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(verify, LINK_SUMMARY)
 
 
-def _regrouped(placed: DataFrame, visits: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The nodes after some visits. Those that are now connected get a common anchor, marked by being negative."""
-    labels = connected_components(summaries.select("node", "root"))
+def _regrouped(placed: DataFrame, visits: DataFrame, summaries: DataFrame, block_load: int) -> DataFrame:
+    """The nodes after some visits. A class that fills a block gets a common anchor, marked by being negative.
+
+    Smaller classes stay in their blocks. As groups of their own, they would each visit all the others.
+    """
+    labels = materialize(connected_components(summaries.select("node", "root")))
+    loads = labels.join(placed, "node").groupBy("label").agg(F.sum(F.col("n_shingles") + NODE_LOAD).alias("load"))
+    labels = labels.join(materialize(loads.where(F.col("load") >= block_load)), "label")
     anchors = labels.select("node", (-1 - F.shiftrightunsigned(F.xxhash64("label"), 1)).alias("common"))
     rows = placed.join(visits, "block", "left").join(anchors, "node", "left")
     met = {"anchor": F.coalesce("common", "anchor"), "former": F.xxhash64("block"), "visited": F.xxhash64("host")}
@@ -299,7 +304,7 @@ def _links(sets: DataFrame, nodes: DataFrame, threshold: Fraction, block_load: i
     postings, found = _postings(sets, placed), []
     if not count_links and not (visits := _crowd_visits(postings, block_load)).isEmpty():
         found.append(materialize(_verified_links(sets, placed, _tiles(visits, block_load), threshold)))
-        before, placed = placed, _in_blocks(_regrouped(placed, visits, found[0]), block_load)
+        before, placed = placed, _in_blocks(_regrouped(placed, visits, found[0], block_load), block_load)
         unchanged = materialize(
             before.select("block.group").distinct().intersect(placed.select("block.group").distinct())
         )

@@ -101,3 +101,12 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 def test_the_job_equals_its_sql(spark, data):
     assert assert_matches_sql(similar_documents(spark, data), SIMILAR_DOCUMENTS, data) > 0
+
+
+def test_many_small_classes_that_share_boilerplate_do_not_multiply_the_visits(spark, monkeypatch):
+    boilerplate, visits, tiles = " ".join(f"b{n}" for n in range(100)), [], jaccard_join._tiles
+    rows = [(n, f"{boilerplate} {' '.join(f'p{n // 2}w{at}' for at in range(9))} end{n}") for n in range(160)]
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda own, load: visits.append(own.count()) or tiles(own, load))
+    for count_links in (True, False):
+        assert_equals_all_pairs(spark, rows, 3, "0.9", block_load=40_000, count_links=count_links)
+    assert sum(visits[1:]) <= 2 * visits[0] and len(visits) == 3
