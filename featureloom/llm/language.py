@@ -193,15 +193,17 @@ class LanguageIdentifier:
     gains: Broadcast
 
     @classmethod
-    def fit(cls, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageIdentifier:
+    def fit(
+        cls, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_languages: int = MAX_LANGUAGES
+    ) -> LanguageIdentifier:
         """Count n-grams and scripts over all of every labelled text, in one pass without shuffling text.
 
         Rows without a language or a letter teach nothing, and repeated rows count each time. More
-        than ``MAX_LANGUAGES`` labels are refused, which bounds the model.
+        than ``max_languages`` labels are refused, which bounds the model.
         """
         rows = labelled.select(named(text_col).alias("text"), named(lang_col).alias("lang"))
         rows = rows.where(F.col("lang") != UNDETERMINED)
-        names = sorted(row.lang for row in collect_bounded(rows.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+        names = sorted(row.lang for row in collect_bounded(rows.select("lang").distinct(), max_languages, "languages"))
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = defaultdict(int)

@@ -173,8 +173,9 @@ def plan_mix(
     Returns per row ``doc_id``, ``n_tokens``, ``posterior`` (a map by domain), ``rate`` and ``copies``, which
     is the rate rounded up or down by a hash of the id; and the mixture. No text is shuffled.
 
-    A null text is empty; it has a rate like any other but no tokens. Every row counts, and rows equal
-    in id and text get equal copies. Other columns are ignored, and no rows give no rows.
+    A null text is empty; it has a rate like any other but no tokens. A text of any length is classified
+    whole. Every row counts, tied posteriors get equal rates, and rows equal in id and text get equal copies.
+    Other columns are ignored, and no rows give no rows.
     """
     classified = docs.select(named(id_col).alias("doc_id"), classifier.membership(named(text_col)).alias("found"))
     memberships = materialize(classified.select("doc_id", "found.*"))
