@@ -6,6 +6,7 @@ the corpus, since no word stays rare as a corpus grows. Phrases do, so the corpu
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ from featureloom.llm.batches import (
     unpack_rows,
 )
 from featureloom.llm.shards import by_shard, shard_of, shards_for
-from featureloom.runtime import materialize
+from featureloom.runtime import cores, materialize
 
 # The usual BM25 settings for term saturation and length normalisation.
 K1, B = 1.2, 0.75
@@ -41,6 +42,7 @@ PHRASE_WORDS = 4
 # A term in at least this share of a shard's documents keeps its weights in a dense row.
 DENSE_SHARE = 1 / 16
 POSTINGS_PER_SHARD = 1 << 19
+TALLIES_AT_ONCE = 8
 HASHING_BYTES = 1 << 19
 
 # Each byte as it counts in a word: A to Z in lower case, and 0 for all of ASCII but letters and digits.
@@ -178,7 +180,9 @@ class CorpusIndex:
         documents, tallies = described.dropna(subset="doc").drop("having"), described.select("having").dropna()
         totals = documents.agg(F.count("*"), *map(F.sum, ("n_bytes", "n_words", F.length("phrases")))).first()
         n, n_bytes, n_words, phrase_bytes = (total or 0 for total in totals)
-        having = tallies.rdd.map(counts_in).treeReduce(np.add, depth=4) if n else np.zeros(TERMS)
+        tallies = tallies.coalesce(cores(rows.sparkSession)).rdd
+        depth = max(2, math.ceil(math.log(tallies.getNumPartitions() or 1, TALLIES_AT_ONCE)))
+        having = tallies.map(counts_in).treeReduce(np.add, depth) if n else np.zeros(TERMS)
         bm25 = Bm25(_idf(n, having).astype(np.float32), max(n_words, 1) / max(n, 1))
         return cls(bm25, n, n_bytes, phrase_bytes // 8, documents)
 
@@ -232,7 +236,9 @@ class CorpusIndex:
         def choose(rows: pa.Table, answers: pa.Table) -> pa.Table:
             (rows, row, _, counts), answers = _postings(rows), answers.sort_by("shard")
             n_hits = unpack_rows(answers["n_hits"], np.uint32)[0].astype(np.int64)
-            docs, hit_docs = np.unique(unpack_rows(answers["docs"], np.int64)[0], return_inverse=True)
+            offered = pa.array(unpack_rows(answers["docs"], np.int64)[0])
+            docs = offered.unique().sort()
+            docs, hit_docs = docs.to_numpy(), pc.index_in(offered, docs).to_numpy()
             starts, n_hits = np.repeat(offsets_of(n_hits)[:-1], counts), np.repeat(n_hits, counts)
             hits = ranges(starts, n_hits)
             pairs, pair = np.unique(np.repeat(row, n_hits) * len(docs) + hit_docs[hits], return_inverse=True)

@@ -19,10 +19,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from featureloom.llm.batches import offsets_of, pack_rows, unpack_rows
 
-# Once the words that a worker has encoded take about this much memory, it keeps only a share of them.
-MEMO_BYTES = 64 << 20
-KEPT_MEMO_SHARE = 0.8
-MEMO_ENTRY_BYTES = 120
+# A worker remembers pieces of text below this size in so many slots, and starts anew once their ids take this much.
+KEY_BYTES = 16
+SLOT_BITS = 20
+MEMO_BYTES = 24 << 20
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# For each size of a piece, the bits of its first and of its second eight bytes that belong to it.
+KEY_MASKS = np.frombuffer(b"".join((b"\xff" * (size % 16)).ljust(16, b"\0") for size in range(17)), "<u8").reshape(-1, 2)
 # How many new pieces the tokenizer gets in one call.
 PIECES_AT_ONCE = 256
 # The letters of the Latin, Greek and Cyrillic blocks. No two of them combine.
@@ -116,6 +119,10 @@ class _PlainWords:
         letters = [letter for letter in PLAIN_LETTERS if " " not in prepared(f"a{letter}a")]
         self.pattern = f"^ [{''.join(letters)}]+$"
         self._table = str.maketrans({" ": " " + prepared(" a")[:-1]} | {letter: prepared(letter) for letter in letters})
+        self._folded = np.arange(256, dtype=np.uint8)
+        for one, other in zip("\n" + string.ascii_uppercase, " " + string.ascii_lowercase):
+            if prepared(f"{one}a") == prepared(f"{other}a"):
+                self._folded[ord(one)] = ord(other)
         self._model = Tokenizer(tokenizer.model)
         self._model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         self._suffix, entries = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
@@ -123,6 +130,18 @@ class _PlainWords:
         for entry, number in entries.items():
             self._is_marked[number] = entry.endswith(self._suffix) if self._suffix else entry.startswith(prefix)
 
+    def fold(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Text in which the pieces begin alike if the tokenizer can't tell them apart, so that fewer are distinct.
+
+        A capital is left alone before a character beyond Latin-1, which may be a mark that combines with it.
+        """
+        data, starts = data.copy(), starts[: np.searchsorted(starts, len(data) - 2)]
+        unusual = starts[(data[starts] == 0x0A) | (data[starts + 1] - np.uint8(0x41) < 26)]
+        spaces = unusual[(data[unusual] <= 0x20) & (data[unusual + 2] < 0xC4)]
+        for places in (spaces, spaces + 1):
+            data[places] = self._folded[data[places]]
+        return data
+
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text = b"".join(words).decode().translate(self._table).encode()
         ids, _ = _one_by_one(self._model, [text])
@@ -139,34 +158,41 @@ class _WorkerEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype, self.memo, self.memo_bytes = dtype, {}, 0
-        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.dtype, self.ids, self.slots = dtype, pa.array([], pa.binary()), np.zeros((1 << SLOT_BITS, 3), np.uint64)
+        added = (token.content[0] for token in self.tokenizer.get_added_tokens_decoder().values())
         suits = word_by_word and isinstance(self.tokenizer.model, models.BPE) and not any(map(str.isalpha, added))
         self.plain_words = _PlainWords(self.tokenizer) if suits else None
 
-    def encode(self, pieces: pa.Array) -> pa.Array:
-        if self.memo_bytes > MEMO_BYTES:
-            # The words that came last are the rarest.
-            while self.memo_bytes > MEMO_BYTES * KEPT_MEMO_SHARE:
-                self.memo_bytes -= MEMO_ENTRY_BYTES + sum(map(len, self.memo.popitem()))
-        found = pa.array(map(self.memo.get, _listed(pieces)), pa.binary(), size=len(pieces))
-        new = pieces.filter(found.is_null())
+    def encode(self, data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        """The ids of each piece between two cuts. A slot holds the bytes and size of the last piece hashed to it."""
+        if self.ids.nbytes > MEMO_BYTES:
+            self.ids, self.slots = pa.array([], pa.binary()), np.zeros_like(self.slots)
+        starts, sizes = cuts[:-1], np.minimum(np.diff(cuts), KEY_BYTES)
+        eights = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(KEY_BYTES, np.uint8)), strides=1)
+        head, tail = eights[starts] & KEY_MASKS[:, 0].take(sizes), eights[8:][starts] & KEY_MASKS[:, 1].take(sizes)
+        tail |= sizes.view(np.uint64) << 56
+        places = ((head ^ head >> 29) + tail * HASH_FACTOR) * HASH_FACTOR >> (64 - SLOT_BITS)
+        known_head, known_tail, rows = self.slots.take(places.view(np.int64), axis=0).T
+
+        missed = np.flatnonzero((known_head != head) | (known_tail != tail))
+        new = pc.dictionary_encode(pack_rows(data, np.diff(cuts)).take(missed))
+        rows[missed] = len(self.ids) + new.indices.to_numpy()
+        self.ids = pa.concat_arrays([self.ids, self._encode_new(new.dictionary)])
+        short = missed[sizes[missed] < KEY_BYTES]
+        self.slots[places[short]] = np.column_stack([head[short], tail[short], rows[short]])
+        return self.ids.take(rows)
+
+    def _encode_new(self, new: pa.Array) -> pa.Array:
         is_plain, encoded = pa.repeat(False, len(new)), pa.nulls(len(new), pa.binary())
         if self.plain_words:
             is_plain = pc.match_substring_regex(new.view(pa.string()), self.plain_words.pattern)
         methods = (is_plain, self.plain_words), (pc.invert(is_plain), partial(_one_by_one, self.tokenizer))
         for chosen, method in methods:
-            own = _listed(new.filter(chosen))
+            own = new.filter(chosen).to_numpy(zero_copy_only=False).tolist()
             if parts := [method(own[at : at + PIECES_AT_ONCE]) for at in range(0, len(own), PIECES_AT_ONCE)]:
                 ids, lengths = map(np.concatenate, zip(*parts))
                 encoded = pc.replace_with_mask(encoded, chosen, pack_rows(ids.astype(self.dtype), lengths))
-        self.memo.update(zip(_listed(new), _listed(encoded)))
-        self.memo_bytes += MEMO_ENTRY_BYTES * len(new) + new.total_values_length + encoded.total_values_length
-        return pc.replace_with_mask(found, found.is_null(), encoded)
-
-
-def _listed(column: pa.Array) -> list[bytes]:
-    return column.to_numpy(zero_copy_only=False).tolist()
+        return encoded
 
 
 @dataclass(frozen=True)
@@ -208,9 +234,9 @@ class TextEncoder:
         is_cut = _word_ends(data) if self.word_by_word else np.zeros(len(data) + 1, bool)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pc.dictionary_encode(pack_rows(data, np.diff(cuts)))
-        distinct_ids = state["encoder"].encode(pieces.dictionary)
-        ids, per_piece = unpack_rows(distinct_ids.take(pieces.indices), self.dtype)
+        if plain_words := state["encoder"].plain_words:
+            data = plain_words.fold(data, cuts)
+        ids, per_piece = unpack_rows(state["encoder"].encode(data, cuts), self.dtype)
         ends = offsets_of(per_piece)[np.searchsorted(cuts, borders)]
         if self.end_id is None:
             return ids, np.diff(ends)

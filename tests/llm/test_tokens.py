@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from featureloom.llm import tokenizing
 from featureloom.llm.perfect_hash import find_pilots, groups_of, slots_of
 from featureloom.llm.queries import PACKING_TOKENIZER, STORE_TOKENIZER, stored_token_ids
 from featureloom.llm.token_store import TokenStore, write_token_store
@@ -37,6 +38,20 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, name):
     assert encoder.word_by_word and encoded(encoder, texts) == [whole_ids(name, text, 2) for text in texts]
 
 
+@pytest.mark.parametrize("name", [STORE_TOKENIZER, PACKING_TOKENIZER])
+def test_remembered_words_give_the_same_ids_when_slots_clash_and_the_memory_is_cleared(spark, name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "SLOT_BITS", 6)
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 20_000)
+    encoder, chance = TextEncoder.load(spark, tokenizer_file(name), 2), random.Random(0)
+    words = [stem + end for stem in ("", "a" * 13, "a" * 14, "A" * 15) for end in ("b", "c", "\0", "\0\0", "J\u030c")]
+    words += ["".join(chance.choices(tokenizing.PLAIN_LETTERS, k=3)) for _ in range(80)]
+    for _ in range(20):
+        texts = [chance.choice(" \n").join(chance.choices(words, k=10)) for _ in range(20)]
+        assert encoded(encoder, texts) == [whole_ids(name, text, 2) for text in texts]
+    every_letter = " " + " ".join(f"{letter}a{letter}" for letter in tokenizing.PLAIN_LETTERS)
+    assert encoded(encoder, [every_letter]) == [whole_ids(name, every_letter, 2)]
+
+
 def test_any_other_kind_of_tokenizer_gets_whole_texts_and_wide_ids_if_needed(spark, tmp_path):
     definition = json.loads(Path(tokenizer_file(STORE_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
