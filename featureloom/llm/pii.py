@@ -110,7 +110,7 @@ class PiiDetector:
         *,
         max_examples: int = 20_000,
         trees: int = 16,
-        depth: int = 4,
+        depth: int = 5,
         miss_cost: float = 2.0,
         seed: int = 0,
     ) -> PiiDetector:

@@ -12,8 +12,8 @@ CONTEXT_CHARS = 32
 
 # Words before a span that suggest a person's data, a credential, or a number that is about no person.
 PERSONAL_CUES = (
-    "call|phone|tel|telefon|téléphone|teléfono|mobile|cell|fax|contact|card|karte|carte|tarjeta|visa|mastercard|amex"
-    "|ssn|social security|iban|account|konto|compte|cuenta|ip|client|address|mail|email"
+    "call|phone|my number|reach|tel|telefon|téléphone|teléfono|mobile|cell|fax|contact|card|karte|carte|tarjeta"
+    "|visa|mastercard|amex|ssn|social security|iban|account|konto|compte|cuenta|ip|client|address|mail|email"
 )
 SECRET_CUES = "token|secret|password|passwd|pwd|key|apikey|bearer|auth|credential"
 IMPERSONAL_CUES = (
@@ -67,11 +67,17 @@ CLUES = {
     "at_sign": "contains(text, '@')",
     "spelled_at": "contains(text, '[at]') OR contains(text, '(at)') OR contains(text, ' dot ')",
     "digit": "text RLIKE '[0-9]'",
+    "assignment": "contains(text, '=') OR contains(text, ':')",
 }
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 _SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
+# What stands before a secret that is assigned to its name. The first two tests only rule most places out quickly.
+_ASSIGNED = (
+    r"(?<=[=: \x22\x27])(?<=[=:].{0,2})"
+    r"(?<=(?i:password|passwd|passphrase|pwd|secret|token|[_-]key|apikey)[\x22\x27]? ?[=:] ?[\x22\x27]?)"
+)
 
 GENERATORS = (
     Generator("email", "at_sign", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", "true"),
@@ -104,6 +110,8 @@ GENERATORS = (
         "iban", "digit", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?(?![0-9A-Za-z])"
     ),
     Generator("secret", "digit", r"(?<![0-9A-Za-z_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[0-9A-Za-z_-]{20,}+"),
+    Generator("secret", "assignment", rf"{_ASSIGNED}[^\s\x22\x27,;=:]{{3,}}[^\s\x22\x27,;=:.]"),
+    Generator("secret", "at_sign", r"(?<=:)(?<=://[^\s/:@]{1,64}:)[^\s/@]{1,128}+(?=@)"),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
@@ -129,6 +137,8 @@ FEATURES = {
     "colons": _count(":"),
     "phone_marks": _count("+()"),
     "passes_luhn": f"int({bind('value', 'span.value', IS_CARD_NUMBER)})",
+    "has_card_prefix": "int(span.value RLIKE '^(?:3[47]|4|5[1-5]|6011|65)')",
+    "has_trunk_prefix": r"int(span.value RLIKE r'^\(?0')",
     "personal_cue": _cue(PERSONAL_CUES),
     "secret_cue": _cue(SECRET_CUES),
     "impersonal_cue": _cue(IMPERSONAL_CUES),

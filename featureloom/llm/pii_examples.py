@@ -19,14 +19,16 @@ ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 
-LOCAL_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##")
+LOCAL_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####", "0### ### ####")
 PHONES = (*LOCAL_PHONES, "+# (###) ###-####", "+## ### ### ####")
-PLAIN_NUMBERS = ("##########", "#########", "########", "### ### ###", "0### #######", "#### ### ####")
-CARDS = ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####")
+PLAIN_NUMBERS = ("##########", "#########", "########", "### ### ###", "0### #######", "1### ### ####")
+CARDS = ("4###############", "4### #### #### ####", "52##-####-####-####", "6011############", "37## ###### #####")
+LONG_NUMBERS = ("1###############", "9###############", "7### #### #### ####", "8###-####-####-####")
 SOCIAL_SECURITY_NUMBERS = ("###-##-####", "### ## ####")
 IBANS = ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###")
 DIGESTS = ("%" * 32, "%" * 40, "%" * 64, "&" * 32, "&" * 40)
 KEYS = ("*" * 23 + "#", "~~_#" + "*" * 32, "^^^^#" + "^" * 15)
+PASSWORDS = ("~~~~~~#!~", "^~~~~##", "**********", "~~~~~~~~", "*#*$****")
 EMAILS = (
     "~~~~ [at] ~~~~~~ [dot] com",
     "~~~.~~~~(at)~~~~~.org",
@@ -37,7 +39,8 @@ EMAILS = (
 IPV6 = ("%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%#", "2001:%%%::%%%%:%%", "fe80::%%%%:%%%:%%%%:%%%%")
 HARMLESS = ("##:##:##", "#:##:##", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~~~-~~~~-~~~~~~~~-20##", "## @ #.##")
 
-PHONE_LEADS = ("Call ", "phone: ", "Tel. ", "mobile ", "Fax: ", "Telefon ", "teléfono ", "contact me on ")
+PHONE_LEADS = ("Call ", "phone: ", "Tel. ", "mobile ", "Fax: ", "Telefon ", "contact me on ", "my number is ")
+PASSWORD_LEADS = ("password: ", "passwd=", 'DB_PASSWORD="', "secret = '")
 SECRET_LEADS = ('token = "', "API_KEY=", "password: ", "Authorization: Bearer ", "secret = '", "the key is ")
 RECORD_LEADS = (
     "Order ", "invoice no. ", "tracking number ", "serial: ", "SKU ", "ISBN ", "ref ", "timestamp=", "build "
@@ -52,28 +55,35 @@ RECIPES = (
     (True, ("", "SSN ", "social security number: "), SOCIAL_SECURITY_NUMBERS, ("", ".")),
     (True, ("", "IBAN ", "account: "), IBANS, ("", ".")),
     (True, SECRET_LEADS, DIGESTS + KEYS, ("", '"')),
+    (True, PASSWORD_LEADS, PASSWORDS, ("", '"')),
+    (True, ("mysql://root:", "https://user:"), PASSWORDS + KEYS, ("@localhost", "@db:5432/shop")),
     (True, ("", "mail ", "contact: "), EMAILS, ("", ",")),
     (True, ("", "client ", "IP: "), IPV6, ("", ",")),
     (False, RECORD_LEADS, LOCAL_PHONES + PLAIN_NUMBERS, ("", ".")),
     (False, RECORD_LEADS, CARDS + SOCIAL_SECURITY_NUMBERS + IBANS + KEYS, ("", ".")),
     (False, ("", "about "), PLAIN_NUMBERS, ("", ".", " people")),
     (False, ("", "about "), CARDS + PLAIN_NUMBERS, (" bytes", " ns", " USD", " views")),
+    (False, ("",), LONG_NUMBERS, ("", ".")),
     (False, DIGEST_LEADS, DIGESTS, ("", '"')),
     (False, ("", "", "call at ", "id: "), HARMLESS, ("", ".")),
 )
 
-CARRIER_TEXTS = 256
-CARRIER_CHARS = 120
 
-
-def planted_examples(docs: DataFrame, n_examples: int = 6000, seed: int = 0, text_col: str = "text") -> DataFrame:
+def planted_examples(
+    docs: DataFrame,
+    n_examples: int = 6000,
+    seed: int = 0,
+    text_col: str = "text",
+    carrier_texts: int = 256,
+    carrier_chars: int = 120,
+) -> DataFrame:
     """``n_examples`` rows of ``text`` and ``spans``, each with made-up personal data or a harmless look-alike.
 
-    The prose around the values comes from ``CARRIER_TEXTS`` documents, chosen by hash, with their own
-    digits and at signs removed. Without documents the values stand alone.
+    The prose around the values is the first ``carrier_chars`` of ``carrier_texts`` documents, chosen by hash,
+    with their own digits and at signs removed. Without documents the values stand alone.
     """
-    prose = F.regexp_replace(F.left(named(text_col), F.lit(CARRIER_CHARS)), "[0-9@]", "")
-    chosen = docs.select(prose.alias("prose")).dropna().orderBy(F.xxhash64(F.lit(seed), "prose")).limit(CARRIER_TEXTS)
+    prose = F.regexp_replace(F.left(named(text_col), F.lit(carrier_chars)), "[0-9@]", "")
+    chosen = docs.select(prose.alias("prose")).dropna().orderBy(F.xxhash64(F.lit(seed), "prose")).limit(carrier_texts)
     carriers = [row.prose for row in chosen.collect()] or [""]
 
     def draw(size: Column | int, *purpose: Column | str) -> Column:
