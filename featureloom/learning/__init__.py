@@ -1,8 +1,9 @@
 """Fitting models as Spark jobs, where MLlib's estimators don't cover the need.
 
-Single regressions and shallow forests are MLlib's. But it fits one model at a time, so a grid of
-hundreds costs hundreds of scans per iteration, and its trees know neither a least split size, random
-thresholds nor a depth beyond 30. Here Spark shuffles the rows into pieces of bounded size and adds up
+Single regressions, small grids and shallow forests are MLlib's.
+But it fits one model at a time, so a grid of hundreds costs hundreds of scans per iteration, and its
+trees know neither a least split size, random thresholds nor a depth beyond 30.
+Here Spark shuffles the rows into pieces of bounded size and adds up
 what the tasks compute from them, and all candidates of a search share each scan. No method depends on
 the size of the table or of the cluster.
 """

@@ -65,8 +65,11 @@ class Blocks:
         lanes = self.lanes
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(*batch.columns))
-            yield from work(Block(*(n.as_py() for n in row[:-1]), lanes, _unpacked(row[-1].as_buffer())) for row in rows)
+            yield from work(
+                Block(*(number.as_py() for number in numbers), lanes, _unpacked(payload.as_buffer()))
+                for batch in batches
+                for *numbers, payload in zip(*batch.columns)
+            )
 
         return self.frame.mapInArrow(run, columns)
 

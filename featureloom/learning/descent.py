@@ -48,7 +48,8 @@ class Descent:
             step = self._direction()
             self.is_finished = not -(gradient @ step) > self._tolerance * self.loss
         else:
-            step, self._backtracks = min(self._steps, key=np.linalg.norm) / 3 / max(self._stretches), self._backtracks + 1
+            step = min(self._steps, key=np.linalg.norm) / 3 / max(self._stretches)
+            self._backtracks += 1
             self.is_finished = self._backtracks > MAX_BACKTRACKS or self.loss == math.inf
         self._steps = [stretch * step for stretch in self._stretches]
 

@@ -212,7 +212,8 @@ class Training:
         """Train once on every row that is not held out, and return their mean loss on the way."""
         replicas, seen = self._schedule.replicas, np.zeros(2)
         for turn in np.random.default_rng(number).permutation(self._blocks.shards // replicas).tolist():
-            trained = self._blocks.abreast(turn, replicas).map(self._replica(gradient, optimizer, number), PIECE_COLUMNS)
+            train = self._replica(gradient, optimizer, number)
+            trained = self._blocks.abreast(turn, replicas).map(train, PIECE_COLUMNS)
             n_pieces = math.ceil(sum(map(math.prod, self._state.shapes.values())) / PIECE_VALUES)
             by_piece = trained.repartitionById(min(n_pieces, replicas), "piece").groupBy("piece")
             averaged = self._scratch.write(by_piece.applyInArrow(_average, PIECE_COLUMNS), "none")

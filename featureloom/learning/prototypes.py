@@ -8,7 +8,7 @@ between the groups' average memberships.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import attrgetter, itemgetter
@@ -104,7 +104,10 @@ class Objective:
 
 
 def _total(blocks: Blocks, width: int, work: Callable[[_Rows], dict], combine: Callable = np.add) -> dict:
-    return blocks.total(lambda own: (item for block in own for item in work(_Rows.of(block, width)).items()), 0, combine)
+    def on_each(partition: Iterator[Block]) -> Iterator[tuple]:
+        return (item for block in partition for item in work(_Rows.of(block, width)).items())
+
+    return blocks.total(on_each, combine=combine)
 
 
 def _starts(blocks: Blocks, objective: Objective, seed: int) -> list[np.ndarray]:

@@ -33,6 +33,7 @@ PIVOTS_AT_ONCE = 256
 RANK_FLOOR = 1e-7
 
 STRIPE_COLUMNS = "view int, size long, first long, cells binary, sums binary"
+DIRECTION_COLUMNS = "view long, direction long, mean_square double, dtype string, loadings binary"
 
 # The eigensolver behind MLlib keeps its state in static fields.
 _lanczos_lock = threading.Lock()
@@ -169,7 +170,7 @@ def direction_table(rows: TrainingSet, views: Sequence[View], k: int, centred: b
     stripes = union_batches([_products(rows, number, view) for number, view in enumerate(views)])
     merged = stripes.groupBy("view", "first").applyInArrow(merge, STRIPE_COLUMNS)
     by_view = merged.repartitionById(task_count(merged.sparkSession, len(views)), "view").groupBy("view")
-    return by_view.applyInArrow(decompose, "view long, direction long, mean_square double, dtype string, loadings binary")
+    return by_view.applyInArrow(decompose, DIRECTION_COLUMNS)
 
 
 def leading_directions(rows: TrainingSet, k: int, centred: bool, dtype: str = "<f8") -> Directions:

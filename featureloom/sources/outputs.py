@@ -37,6 +37,10 @@ class Outputs:
         """Outputs in a subfolder."""
         return Outputs(self.spark, self.path(name))
 
+    def draft(self) -> str:
+        """A new hidden path for an output that gets its name only when it is whole."""
+        return self.path(f"_draft-{uuid.uuid4().hex}")
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table and return it as stored, so that later steps don't compute it again."""
         df.write.parquet(self.path(name))
@@ -45,7 +49,7 @@ class Outputs:
     def write_once(self, name: str, df: DataFrame) -> DataFrame:
         """Like ``write``, but keep the table if an earlier run wrote it. It appears whole or not at all."""
         if not files.exists(self.spark, self.path(name)):
-            df.write.parquet(draft := self.path(f"_draft-{uuid.uuid4().hex}"))
+            df.write.parquet(draft := self.draft())
             files.publish(self.spark, draft, self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

@@ -217,7 +217,7 @@ class DeepForestClassifier(Classifier):
     randomized = Setting("whether to draw thresholds at random and use no bootstrap samples", False)
     maxBins = Setting("the most bins per feature, up to 256; randomised trees use no bins", BINS)
     handoverRows = Setting("the most distinct rows in a node that one task finishes; changes no tree", HANDOVER_ROWS)
-    shuffleCopies = Setting("how many copies of a large table are in a shuffle at once; changes no tree", SHUFFLE_COPIES)
+    shuffleCopies = Setting("the most copies of a large table in a shuffle; changes no tree", SHUFFLE_COPIES)
     seed = Setting("the seed of all random draws", 0)
 
     @classmethod

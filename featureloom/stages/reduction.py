@@ -77,7 +77,8 @@ class TruncatedSVD(_Projector):
             return super()._directions(df)
         with cached(df.select(*own.idCols, own.featuresCol)) as rows:
             vector = arrow_features(rows, own.featuresCol)
-            sizes = F.count("*"), F.sum(F.size(vector["values"])), F.max(F.nvl(vector["size"], F.size(vector["values"])))
+            stored = F.size(vector["values"])
+            sizes = F.count("*"), F.sum(stored), F.max(F.coalesce(vector["size"], stored))
             n_rows, n_values, width = rows.agg(*sizes).first()
             if not n_values or width <= MAX_WIDTH and min(width, n_rows) < LANCZOS_WIDTH_PER_DIRECTION * own.k:
                 return super()._directions(rows)

@@ -195,7 +195,7 @@ def regression_scores(
 
 
 def _projected_scores(rows: TrainingSet, views: Sequence[View], fits: Mapping[int, Regression]) -> Iterator[Scores]:
-    """Like ``regression_scores``, on each view's own directions. Those are stored, and fetched a few views at a time."""
+    """Like ``regression_scores``, on each view's own directions, which are stored and fetched a few at a time."""
     k, widest = max(fit.leading for fit in fits.values()), max(len(view.derive.columns) for view in views)
     at_once = max(1, MAX_HELD_LOADINGS // max(min(k, widest) * widest, 1))
     with Scratch(rows.blocks.frame.sparkSession, "directions") as scratch:
