@@ -6,7 +6,6 @@ the corpus, since no word stays rare as a corpus grows. Phrases do, so the corpu
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,7 +31,7 @@ from featureloom.llm.batches import (
     unpack_rows,
 )
 from featureloom.llm.shards import by_shard, shard_of, shards_for
-from featureloom.runtime import cores, materialize
+from featureloom.runtime import materialize
 
 # The usual BM25 settings for term saturation and length normalisation.
 K1, B = 1.2, 0.75
@@ -42,7 +41,8 @@ PHRASE_WORDS = 4
 # A term in at least this share of a shard's documents keeps its weights in a dense row.
 DENSE_SHARE = 1 / 16
 POSTINGS_PER_SHARD = 1 << 19
-TALLIES_AT_ONCE = 8
+# The counts of documents per term are added up in this many parts.
+TALLY_PARTS = 16
 HASHING_BYTES = 1 << 19
 
 # Each byte as it counts in a word: A to Z in lower case, and 0 for all of ASCII but letters and digits.
@@ -167,23 +167,28 @@ class CorpusIndex:
                     np.add.at(having, count_per_row(hashes % TERMS, lengths, TERMS)[1], 1)
                     phrases = indexed_phrases(hashes, lengths, stride)
                     columns = keys[: len(texts)], pc.binary_length(texts), lengths, phrases
-                    yield pa.record_batch([*columns, pa.nulls(len(texts), pa.binary())], schema=arrow_schema)
+                    untallied = pa.nulls(len(texts), pa.int32()), pa.nulls(len(texts), pa.binary())
+                    yield pa.record_batch([*columns, *untallied], schema=arrow_schema)
                     keys = keys[len(texts) :]
-            yield pa.RecordBatch.from_pylist([{"having": zlib.compress(having.astype(np.uint32), 1)}], arrow_schema)
+            parts = enumerate(np.split(having.astype(np.uint32), TALLY_PARTS))
+            tallies = [{"part": part, "having": zlib.compress(counts, 1)} for part, counts in parts]
+            yield pa.RecordBatch.from_pylist(tallies, arrow_schema)
 
-        def counts_in(row: Row) -> np.ndarray:
-            return np.frombuffer(zlib.decompress(row.having), np.uint32).astype(np.int64)
+        def idf_of(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            having = np.zeros(TERMS // TALLY_PARTS)
+            for row in (row for batch in tallies for row in batch.to_pylist()):
+                having += np.frombuffer(zlib.decompress(row["having"]), np.uint32)
+            yield pa.record_batch({"part": [row["part"]], "idf": [_idf(n, having).astype(np.float32).tobytes()]})
 
-        schema = StructType.fromDDL("doc long, n_bytes int, n_words long, phrases binary, having binary")
+        schema = StructType.fromDDL("doc long, n_bytes int, n_words long, phrases binary, part int, having binary")
         arrow_schema = to_arrow_schema(schema)
         described = materialize(rows.select("doc", "text").mapInArrow(describe, schema))
-        documents, tallies = described.dropna(subset="doc").drop("having"), described.select("having").dropna()
+        documents = described.dropna(subset="doc").drop("part", "having")
         totals = documents.agg(F.count("*"), *map(F.sum, ("n_bytes", "n_words", F.length("phrases")))).first()
         n, n_bytes, n_words, phrase_bytes = (total or 0 for total in totals)
-        tallies = tallies.coalesce(cores(rows.sparkSession)).rdd
-        depth = max(2, math.ceil(math.log(tallies.getNumPartitions() or 1, TALLIES_AT_ONCE)))
-        having = tallies.map(counts_in).treeReduce(np.add, depth) if n else np.zeros(TERMS)
-        bm25 = Bm25(_idf(n, having).astype(np.float32), max(n_words, 1) / max(n, 1))
+        tallies = by_shard(described.select("part", "having").dropna(), "part", TALLY_PARTS)
+        idf = b"".join(row.idf for row in sorted(tallies.applyInArrow(idf_of, "part long, idf binary").collect()))
+        bm25 = Bm25(np.frombuffer(idf, np.float32), max(n_words, 1) / max(n, 1))
         return cls(bm25, n, n_bytes, phrase_bytes // 8, documents)
 
     def best_neighbours(self, probes: int | None) -> DataFrame:

@@ -25,7 +25,7 @@ SLOT_BITS = 20
 MEMO_BYTES = 24 << 20
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # For each size of a piece, the bits of its first and of its second eight bytes that belong to it.
-KEY_MASKS = np.frombuffer(b"".join((b"\xff" * (size % 16)).ljust(16, b"\0") for size in range(17)), "<u8").reshape(-1, 2)
+KEY_MASKS = (0xFF * np.tri(KEY_BYTES + 1, KEY_BYTES, -1, np.uint8)).view("<u8")
 # How many new pieces the tokenizer gets in one call.
 PIECES_AT_ONCE = 256
 # The letters of the Latin, Greek and Cyrillic blocks. No two of them combine.
