@@ -1,27 +1,93 @@
-"""A weak label for web pages that nobody has rated, for the URL filter to generalise from."""
+"""Labels for web pages that nobody has rated, from a decision list that is learned on rated texts.
+
+A text's *traits* are its words, its runs of symbols, and tenths of its shares of letters, capitals and distinct
+words. A trait is a *marker* if nearly all rated texts that have it are bad, and one marker makes a page bad
+(Yarowsky, 1994). Unlike a sum over all words, that rule is not diluted by the menus around a page's text.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.runtime import materialize, spread
+
 INVISIBLE = r"(?is)<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)|<[^<>]*+>|&#?[a-z0-9]{1,8};"
-FILLER = r"[#$%*|~^=]"
+TOKEN = r"\p{L}{1,32}+|[^\p{L}\p{N}\s]{1,32}+"
+LEAST_VISIBLE_CHARS = 40
 
-# Words that mark a page as spam.
-SPAM_WORDS = ("casino", "jackpot", "payday", "pills", "porn", "spam", "viagra", "xxx")
+# Every trait starts with this many texts at the overall rate, so a few bad texts don't make it a marker.
+PRIOR_TEXTS = 2.0
 
-LEAST_VISIBLE_CHARS = 40
-MOST_FILLER_SHARE = 0.05
 
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def visible_text(html: Column) -> Column:
+    """A page without its markup, scripts and styles, and with single spaces."""
+    return F.trim(F.regexp_replace(F.regexp_replace(html, INVISIBLE, " "), r"\s{2,}+", " "))
+
+
+def traits(text: Column) -> Column:
+    """The distinct traits of a text. Those that aren't tokens hold a space."""
+
+    def share(name: str, others: str) -> Column:
+        tenths = F.floor(10 * F.try_divide(F.length(F.regexp_replace(text, others, "")), F.length(text)))
+        return F.concat_ws(" ", F.lit(f"{name} share"), tenths)
+
+    def listed(tokens: Column, distinct: Column) -> Column:
+        tenths, size = F.floor(10 * F.try_divide(F.size(distinct), F.size(tokens))), F.floor(F.log2(F.size(tokens)))
+        variety = F.concat_ws(" ", F.lit("distinct share"), tenths, size)
+        return F.concat(distinct, F.array(variety, share("letter", r"\P{L}++"), share("capital", r"\P{Lu}++")))
+
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    return _once(tokens, lambda every: _once(F.array_distinct(every), lambda distinct: listed(every, distinct)))
+
+
+@dataclass(frozen=True)
+class PageRater:
+    """The traits that mark a text as bad."""
+
+    markers: tuple[str, ...]
+
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        ratings: DataFrame,
+        *,
+        min_precision: float = 0.85,
+        max_examples: int = 5_000,
+        max_markers: int = 256,
+        seed: int = 0,
+    ) -> PageRater:
+        """Learn from the ``text`` of at most ``max_examples`` ``ratings``, a table of ``doc_id`` and ``is_bad``.
+
+        Of the traits whose smoothed share of bad texts is ``min_precision`` or more, the ``max_markers`` in most
+        bad texts are kept, in alphabetical order on ties. Ratings with a null or without a document are ignored,
+        and repeated ones count once. A null text has no traits. Without ratings there are no markers.
+        """
+        known = ratings.select("doc_id", "is_bad").dropna().distinct().join(docs, "doc_id", "left_semi")
+        chosen = materialize(known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "is_bad").limit(max_examples))
+        prior = min(chosen.agg(F.avg(F.col("is_bad").cast("int"))).first()[0] or 0.0, 0.5)
+        sample = spread(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "doc_id")
+        counts = sample.select("is_bad", F.explode(traits(F.col("text"))).alias("trait")).groupBy("trait")
+        counts = counts.agg(F.count("*").alias("texts"), F.count_if("is_bad").alias("bad"))
+        precise = counts.where(F.col("bad") + PRIOR_TEXTS * prior >= min_precision * (F.col("texts") + PRIOR_TEXTS))
+        return cls(tuple(row.trait for row in precise.orderBy(F.desc("bad"), "trait").limit(max_markers).collect()))
 
-def looks_bad(html: Column) -> Column:
-    """Whether a page's visible text is thick with filler symbols or has a spam word; null if it shows too little."""
+    def looks_bad(self, html: Column) -> Column:
+        """Whether the whole visible text of a page has a marker; null if it shows too little or nothing was learned."""
+        if not self.markers:
+            return F.lit(None).cast("boolean")
 
-    def judged(text: Column) -> Column:
-        is_filler = F.regexp_count(text, F.lit(FILLER)) > MOST_FILLER_SHARE * F.length(text)
-        is_spam = text.rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
-        return F.when(F.length(F.trim(text)) >= LEAST_VISIBLE_CHARS, is_filler | is_spam)
+        def judged(text: Column) -> Column:
+            has_marker = F.arrays_overlap(traits(text), F.lit(list(self.markers)))
+            return F.when(F.length(text) >= LEAST_VISIBLE_CHARS, has_marker)
 
-    # Passing the text through a lambda strips the markup once, however often the text is used.
-    return F.transform(F.array(F.regexp_replace(html, INVISIBLE, " ")), judged)[0]
+        return _once(visible_text(html), judged)

@@ -15,7 +15,7 @@ from featureloom.llm.manifest import fold_proof, leaf_digest, write_manifest
 from featureloom.llm.mixing import plan_mix
 from featureloom.llm.neighbours import nearest_neighbours
 from featureloom.llm.packing import pack_by_retrieval
-from featureloom.llm.page_labels import looks_bad
+from featureloom.llm.page_labels import PageRater
 from featureloom.llm.pii import PiiDetector
 from featureloom.llm.pii_candidates import GENERATORS, KINDS
 from featureloom.llm.pii_examples import planted_examples
@@ -75,8 +75,10 @@ def stored_token_ids(
 
 
 def url_verdicts(spark: SparkSession, data: Data) -> DataFrame:
-    """Allow or block every page's URL, by rules and by path templates learned from how the pages look."""
-    return judge_urls(PAGES.read(spark, data), looks_bad(F.col("html")), URL_RULES)
+    """Allow or block every page's URL, by rules and by templates of the paths whose pages read like bad documents."""
+    ratings = LABELS.read(spark, data).withColumn("is_bad", (F.col("quality") == 0) | (F.col("toxic") == 1))
+    rater = PageRater.fit(DOCUMENTS.read(spark, data, ["doc_id", "text"]), ratings)
+    return judge_urls(PAGES.read(spark, data), rater.looks_bad(F.col("html")), URL_RULES)
 
 
 def mixing_rates(spark: SparkSession, data: Data) -> DataFrame:

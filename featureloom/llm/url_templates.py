@@ -1,9 +1,10 @@
 """URL filtering by explicit rules and by a learned tree of path templates, in built-in expressions only.
 
 Each host's paths form a tree, which is generalised from the root down. Numbers and long ids in a
-segment become ``{n}`` and ``{id}``. A branch that is rare, or whose labels don't differ significantly
-from those of its siblings, merges into ``*``, and the merged branches pool their subtrees. A whole
-path's template is rejected if its labelled pages are nearly all bad.
+segment become ``{n}`` and ``{id}``. Sibling branches whose labels don't differ significantly merge and
+pool their subtrees. The group that holds the rare branches, or all branches, is called ``*``; other groups
+are ``*#1``, ``*#2`` and so on from the best to the worst, and a branch that is like no other keeps its name.
+A whole path's template is rejected if its labelled pages are nearly all bad.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from featureloom.runtime import materialize
 ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
 COUNTS = ("pages", "labelled", "bad")
+SUBTREE = ["host", "template"]
+LEVEL = [*SUBTREE, "depth"]
 
 URL_PARTS = r"(?s)://([^/?#]*+)([^?#]*+)"
 LONG_ID = r"(?<![0-9A-Za-z])(?=[A-Fa-f-]{0,15}[0-9])[0-9A-Fa-f][0-9A-Fa-f-]{15,}+"
@@ -45,16 +48,19 @@ class Rule:
 class TreeSettings:
     """How templates are learned and judged.
 
-    A branch keeps its own name if it has ``min_pages`` pages and is an only child or differs from its
-    siblings by ``z`` standard errors. A template's purity is its share of bad labels after adding
-    ``prior_weight`` labels at the corpus' rate, but no higher than even odds; from ``min_purity`` on it is
-    rejected. The tree is as deep as the paths are.
+    Siblings without labels or with fewer than ``min_pages`` pages count as one rare branch; an only child with
+    that many keeps its name. Branches are sorted into ``bands`` by their share of bad labels, and a band merges
+    with the group below it unless its typical branch differs from that by ``z`` standard errors.
+
+    A template's purity is its share of bad labels after adding ``prior_weight`` labels at the corpus' rate, but no
+    higher than even odds; from ``min_purity`` on it is rejected. The tree is as deep as the paths are.
     """
 
     min_pages: int = 5
     z: float = 3.0
     prior_weight: float = 2.0
     min_purity: float = 0.75
+    bands: int = 20
 
 
 def host_of(url: Column) -> Column:
@@ -86,41 +92,82 @@ def _segments(path: Column) -> Column:
     return F.array_remove(F.split(F.btrim(shape, F.lit("/")), "/+"), "")
 
 
-def _sums(prefix: str = "") -> list[Column]:
-    return [F.sum(name).alias(prefix + name) for name in COUNTS]
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in COUNTS]
+
+
+def _merge_bands(bands: Column, z: float) -> Column:
+    """Ascending bands merged into groups, which have the same fields and the number of their highest ``band``.
+
+    The two-proportion test counts a band as one branch of its mean size. Its branches were put together
+    because of their rates, so with all their labels even pure chance would look significant.
+    """
+
+    def add(groups: Column, band: Column) -> Column:
+        last = F.try_element_at(groups, F.lit(-1))
+        sums = {name: last[name] + band[name] for name in ("branches", "labelled", "bad", "rare")}
+        pooled, gap = sums["bad"] / sums["labelled"], band.bad / band.labelled - last.bad / last.labelled
+        is_alike = gap * gap <= z * z * pooled * (1 - pooled) * (band.branches / band.labelled + 1 / last.labelled)
+        merged = F.struct(band.band.alias("band"), *(total.alias(name) for name, total in sums.items()))
+        extended = F.array_append(F.slice(groups, 1, F.size(groups) - 1), merged)
+        return F.when(is_alike, extended).otherwise(F.array_append(groups, band))
+
+    none = F.array().cast("array<struct<band: long, branches: long, labelled: long, bad: long, rare: long>>")
+    return F.aggregate(bands, none, add)
 
 
-def _common_length(first: Column, last: Column) -> Column:
-    """How many leading segments two lists share."""
-    differs = F.zip_with(first, last, lambda one, other: ~one.eqNullSafe(other))
-    return (F.array_position(F.array_append(differs, True), True) - 1).cast("int")
+def _is_tested(settings: TreeSettings) -> Column:
+    return (F.col("pages") >= settings.min_pages) & (F.col("labelled") > 0)
+
+
+def _band(settings: TreeSettings) -> Column:
+    return F.floor(F.try_divide(settings.bands * F.col("bad"), "labelled"))
+
+
+def _levels(branches: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The ``groups`` at each level of each subtree, and the level's ``name`` if it doesn't fork into several.
+
+    However many branches a level has, only its bands are gathered.
+    """
+    rest = *_sums(), F.min("first").alias("first"), F.max("last").alias("last")
+    named_branches = branches.withColumns({"first": F.col("segment"), "last": F.col("segment")})
+    pooled = named_branches.groupBy(*LEVEL, F.when(_is_tested(settings), F.col("segment")).alias("own")).agg(*rest)
+    sizes = F.count("*").alias("branches"), F.count_if(F.isnull("own")).alias("rare")
+    banded = pooled.groupBy(*LEVEL, _band(settings).alias("band")).agg(*sizes, *rest)
+    band = F.when(F.isnotnull("band"), F.struct("band", "branches", "labelled", "bad", "rare"))
+    levels = banded.groupBy(*LEVEL).agg(F.sort_array(F.collect_list(band)).alias("bands"), *rest)
+    is_only_child = (F.col("first") == F.col("last")) & (F.col("pages") >= settings.min_pages)
+    name = F.when(is_only_child, F.col("first")).otherwise(WILDCARD)
+    return levels.select(*LEVEL, name.alias("name"), _merge_bands(F.col("bands"), settings.z).alias("groups"))
+
+
+def _name_at_fork(settings: TreeSettings) -> Column:
+    """The name of a branch whose level has several ``groups``."""
+    below = F.size(F.filter("groups", lambda group: group.band < _band(settings)))
+    own = F.get("groups", below)
+    name = F.when(~_is_tested(settings) | (own.rare > 0), WILDCARD).when(own.branches == 1, F.col("segment"))
+    return name.otherwise(F.concat(F.lit(f"{WILDCARD}#"), below + 1))
 
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Move the next segment of each shape's ``rest`` to its ``template``, under the generalised name of its branch.
+    """Move each shape's ``rest`` to its ``template``, under generalised names, down to its subtree's first fork.
 
-    Levels that need no test go with it: a named branch takes its chain of only children, and all that lies
-    below a rare parent is rare too. So the number of steps follows the forks of the tree, not its longest path.
+    Until labels part a subtree, all of its branches are pooled, so all levels down to there are judged at once.
+    The number of steps thus follows the significant forks along a path, not its length or its other branches.
     """
-    shapes = shapes.withColumn("segment", F.get("rest", 0))
-    branch = ["host", "template", "segment"]
-    ends = shapes.groupBy(*branch).agg(*_sums(), F.min("rest").alias("first"), F.max("rest").alias("last"))
-    branches = materialize(ends.select(*branch, *COUNTS, _common_length(F.col("first"), F.col("last")).alias("chain")))
-    parents = materialize(branches.groupBy("host", "template").agg(*_sums("all_")))
-
-    # The two-proportion test of a branch against all its siblings.
-    others, pooled = F.col("all_labelled") - F.col("labelled"), F.try_divide("all_bad", "all_labelled")
-    gap = F.try_divide("bad", "labelled") - F.try_divide(F.col("all_bad") - F.col("bad"), others)
-    variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others))
-    is_distinct = (F.col("pages") == F.col("all_pages")) | (gap * gap > settings.z**2 * variance)
-    chain = F.when((F.col("pages") >= settings.min_pages) & is_distinct, F.col("chain")).alias("chain")
-    is_rare = (F.col("all_pages") < settings.min_pages).alias("is_rare")
-
-    judged = shapes.join(branches.join(parents, ["host", "template"]).select(*branch, chain, is_rare), branch)
-    taken = F.coalesce("chain", F.when(F.col("is_rare"), F.size("rest")).otherwise(1))
-    names = F.when(F.isnull("chain"), F.array_repeat(F.lit(WILDCARD), taken)).otherwise(F.slice("rest", 1, taken))
-    moved = {"template": F.concat_ws("/", "template", names), "rest": F.slice("rest", taken + 1, F.size("rest"))}
-    return judged.withColumns(moved).drop("segment", "chain", "is_rare")
+    segments = shapes.select(*SUBTREE, *COUNTS, F.posexplode("rest").alias("depth", "segment"))
+    branches = materialize(segments.groupBy(*LEVEL, "segment").agg(*_sums()))
+    fork, stem = F.when(F.size("groups") > 1, F.col("depth")), F.sort_array(F.collect_list(F.struct("depth", "name")))
+    summary = stem["name"].alias("stem"), F.min(fork).alias("depth"), F.min_by("groups", fork).alias("groups")
+    subtrees = materialize(_levels(branches, settings).groupBy(*SUBTREE).agg(*summary))
+    forks = branches.join(subtrees.drop("stem"), LEVEL).select(*LEVEL, "segment", _name_at_fork(settings).alias("name"))
+
+    taken = F.least("depth", F.size("rest"))
+    reached = {"stem": F.slice("stem", 1, taken), "segment": F.get("rest", "depth")}
+    named_shapes = shapes.join(subtrees.drop("groups"), SUBTREE).withColumns(reached)
+    template, rest = F.concat_ws("/", "template", "stem", "name"), F.slice("rest", taken + 2, F.size("rest"))
+    moved = {"template": template, "rest": rest}
+    return named_shapes.join(forks, [*LEVEL, "segment"], "left").withColumns(moved).select(*shapes.columns)
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -1,12 +1,18 @@
 """The URL filter. All addresses and pages are made up for the tests."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.llm.page_labels import looks_bad
+from featureloom.llm import url_templates
+from featureloom.llm.page_labels import PageRater
 from featureloom.llm.queries import URL_RULES, url_verdicts
+from featureloom.llm.tables import DOCUMENTS, LABELS, PAGES
 from featureloom.llm.url_templates import judge_urls
-from tests.llm.support import runs_without_python, table
+from tests.llm.literal_tree import literal_verdicts
+from tests.llm.support import documents, runs_without_python, table
 from tests.support import rows_of, stored
 
 SCHEMA = "page_id long, url string, is_bad boolean"
@@ -73,21 +79,76 @@ def test_a_path_that_forks_at_every_level_is_followed_to_its_end(spark):
     assert {(row.path, row.template) for row in judged.collect()} == set(zip(paths, paths))
 
 
-def test_weak_labels_look_only_at_visible_text(spark):
+def test_branches_merge_with_those_that_are_like_them(spark):
+    rates = {"good": 0, "mixed": 20, "spam": 40}
+    rows = [(0, f"http://a.com/{kind}{c}/{n}", n < rates[kind]) for kind in rates for c in "klm" for n in range(40)]
+    rows += [(0, f"http://b.com/{c}/{c}{slug}", c < "k") for c in "abcdefghijklmnopqrst" for slug in "stuvwxyz"]
+    judged = judge_urls(table(spark, rows, SCHEMA), F.col("is_bad"))
+    assert rows_of(judged.groupBy("host", "template", "verdict").count()) == [
+        ("a.com", "/*#1/{n}", "allow", 120),
+        ("a.com", "/*#2/{n}", "allow", 120),
+        ("a.com", "/*#3/{n}", "block", 120),
+        ("b.com", "/*#1/*", "allow", 80),
+        ("b.com", "/*#2/*", "block", 80),
+    ]
+
+
+def test_a_crawler_trap_takes_one_step(spark, monkeypatch):
+    steps, descend = [], url_templates._descend
+    monkeypatch.setattr(url_templates, "_descend", lambda *given: steps.append(1) or descend(*given))
+    rows = [(0, f"http://a.com{'/x' * depth}/y", n == 0) for depth in range(500) for n in range(5)]
+    assert judge_urls(table(spark, rows, SCHEMA), F.col("is_bad")).count() == len(rows) and len(steps) == 1
+
+
+def test_random_trees_equal_those_grown_one_node_at_a_time(spark):
+    chance, rows = random.Random(0), []
+    for number in range(6000):
+        host, path = chance.choice("aab"), chance.choices("klmnopqr", [30, 30, 9, 9, 9, 3, 1, 1], k=chance.randrange(5))
+        rate = random.Random(f"{host}{path[:2]}").choice([0, 0, 0.4, 1])
+        rows.append((number, f"http://{host}.com/{'/'.join(path)}", chance.random() < rate if number % 7 else None))
+    judged = judge_urls(table(spark, rows, SCHEMA), F.col("is_bad"))
+    expected = literal_verdicts(rows)
+    assert rows_of(judged, "page_id", "template", "verdict") == expected
+    assert any("*#" in template and verdict == "block" for _, template, verdict in expected)
+
+
+def test_learned_labels_look_only_at_visible_text(spark):
     prose = "A plain sentence about the weather in the old town."
+    texts = [prose, f"{prose} Pills", prose.replace(" ", "$$$ ")] * 10 + [None, ""]
+    ratings = [*((n, n % 3 > 0) for n in range(len(texts))), (1, True), (None, True), (0, None), (99, True)]
+    docs, ratings = documents(spark, list(enumerate(texts))), table(spark, ratings, "doc_id long, is_bad boolean")
     pages = [
-        (f"<script>var casino = '<p>'</script><style>#a{{*}}</style><p class='spam'>{prose}</p>", False),
+        (f"<script>var pills = '<p>'</script><style>#a{{$$$}}</style><p class='pills'>{prose}</p>", False),
         (f"<p>{prose}</p><footer>Cheap PILLS</footer>", True),
+        (f"<p>{prose * 20_000}</p>pills", True),
         (prose.replace(" ", "$$$ "), True),
         ("<" * 100_000 + prose, False),
         ("<p>Too short</p>", None),
         (None, None),
     ]
-    found = table(spark, pages, "html string, expected boolean").select("expected", looks_bad(F.col("html")))
-    assert all(expected == label for expected, label in found.collect())
+    raters = PageRater.fit(docs, ratings), PageRater.fit(docs, ratings.limit(0))
+    labels = (rater.looks_bad(F.col("html")) for rater in raters)
+    found = table(spark, pages, "html string, expected boolean").select("expected", *labels)
+    assert all(expected == label and unlearned is None for expected, label, unlearned in found.collect())
+
+
+def ratings_of(spark, data):
+    return LABELS.read(spark, data).selectExpr("doc_id", "quality = 0 OR toxic = 1 AS is_bad")
+
+
+def test_the_rater_is_right_on_held_out_documents(spark, data):
+    docs, ratings = DOCUMENTS.read(spark, data), ratings_of(spark, data)
+    label = PageRater.fit(docs, ratings.where("doc_id % 4 > 0")).looks_bad(F.col("text"))
+    held_out = docs.join(ratings.where("doc_id % 4 = 0"), "doc_id").select("is_bad", label.alias("label")).dropna()
+    is_bad, flagged = np.array(held_out.collect()).T
+    assert is_bad[flagged].mean() > 0.9 and (is_bad == flagged).mean() > 0.85
 
 
 def test_the_job_judges_every_page_without_python(spark, data):
     judged = url_verdicts(spark, data)
     assert runs_without_python(judged)
     assert [page_id for (page_id,) in rows_of(judged, "page_id")] == sorted(stored(data, "pages.parquet")["page_id"])
+
+    rater = PageRater.fit(DOCUMENTS.read(spark, data), ratings_of(spark, data))
+    pages = PAGES.read(spark, data).select("page_id", "url", rater.looks_bad(F.col("html"))).collect()
+    assert rows_of(judged, "page_id", "template", "verdict") == literal_verdicts(pages, URL_RULES)
