@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.values import named
-from featureloom.llm.pii_candidates import KINDS, bind, candidates, features, running
+from featureloom.llm.pii_candidates import (
+    CONTEXT_WORDS,
+    FEATURES,
+    KINDS,
+    LISTED_CUES,
+    bind,
+    candidates,
+    features,
+    running,
+)
 from featureloom.llm.shards import shards_for
 from featureloom.runtime import materialize
 
@@ -25,6 +34,8 @@ from featureloom.runtime import materialize
 CALIBRATION_SHARE = 3
 # Candidates with equal features are one weighted pattern. Boosting takes many short passes over these.
 PATTERNS_PER_TASK = 50_000
+# A context word becomes a cue once its smoothed share of one label reaches this.
+CUE_PURITY = 0.97
 
 TREE_TEST = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 TREE_LEAF = re.compile(r"Predict: (\S+)")
@@ -60,19 +71,37 @@ def calibrated_threshold(outcomes: Iterable[tuple[float, int, int]], miss_cost:
 
 
 def _labelled_candidates(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    """The features ``x`` of each unproven candidate, and whether it mostly coincides with a marked span."""
-    texts = labelled.select("text", "spans", F.xxhash64(F.lit(seed), "text").alias("draw")).dropna(subset="text")
+    """The features ``x`` and context ``words`` of each unproven candidate, and whether it mostly is a marked span."""
+    reserved = F.col("reserved").try_cast("boolean") if "reserved" in labelled.columns else F.lit(False)
+    marks = F.coalesce(reserved, F.lit(False)).alias("reserved"), F.xxhash64(F.lit(seed), "text").alias("draw")
+    texts = labelled.select("text", "spans", *marks).dropna(subset="text")
     proposed = texts.orderBy("draw", "text").limit(max_examples).selectExpr("*", f"explode({candidates()}) AS span")
     shared = "least(span.end, marked.end) - greatest(span.start, marked.start)"
     covered = "greatest(span.end, marked.end) - least(span.start, marked.start)"
     return proposed.where("NOT span.proven").selectExpr(
         "span.kind",
         f"{features()} AS x",
+        f"{CONTEXT_WORDS} AS words",
         f"int(coalesce(exists(spans, marked -> {shared} >= 0.7 * ({covered})), false)) AS label",
-        f"pmod(draw, {CALIBRATION_SHARE}) = 0 AS held_out",
+        f"reserved OR pmod(draw, {CALIBRATION_SHARE}) = 0 AS held_out",
     )
 
 
+def _learned_cues(examples: DataFrame, max_cues: int) -> str:
+    """Two features of the hashed context ``words``: whether one speaks for a harmless span, and for a personal one.
+
+    They are learned where no listed cue applies, so that the trees go on trusting listed words that they never saw.
+    """
+    unexplained = examples.where(" AND ".join(f"x[{list(FEATURES).index(name)}] = 0" for name in LISTED_CUES))
+    counts = unexplained.select(F.explode("words").alias("word"), "label").groupBy("word")
+    counts = counts.agg(F.count("*").alias("uses"), ((F.sum("label") + 1) / (F.count("*") + 2)).alias("share"))
+    telling = counts.where(F.greatest("share", 1 - F.col("share")) >= CUE_PURITY)
+    cues = telling.orderBy(F.desc("uses"), "word").limit(max_cues).collect()
+    sides = (", ".join(str(cue.word) for cue in cues if round(cue.share) == label) for label in (0, 1))
+    tests = ", ".join(f"int(arrays_overlap(words, cast(array({side}) AS array<int>)))" for side in sides)
+    return f"array({tests})"
+
+
 def _with_reach(spans: str, body: str) -> str:
     """``body`` over the spans ``ordered`` by start, longest and proven first, and the ``reach`` of those up to each."""
     keyed = f"transform({spans}, span -> struct(span.start, -span.end, NOT span.proven, -span.score, span))"
@@ -98,10 +127,11 @@ def _redacted(spans: str) -> str:
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """Boosted trees as a SQL expression, and the least score at which each kind of span is redacted."""
+    """Boosted trees and learned cues as SQL expressions, and the least score at which each kind is redacted."""
 
     probability: str
     thresholds: dict[str, float]
+    cues: str = "array(0, 0)"
 
     @classmethod
     def fit(
@@ -109,6 +139,7 @@ class PiiDetector:
         labelled: DataFrame,
         *,
         max_examples: int = 20_000,
+        max_cues: int = 512,
         trees: int = 16,
         depth: int = 5,
         miss_cost: float = 2.0,
@@ -116,11 +147,14 @@ class PiiDetector:
     ) -> PiiDetector:
         """Learn from at most ``max_examples`` rows of ``text`` and ``spans``, an array of ``start`` and ``end``.
 
-        A third of them is held out to set each kind's threshold, where leaving personal data in costs
-        ``miss_cost`` times as much as a needless redaction. With no candidate to learn from, only
+        A third of them, and all where an optional column ``reserved`` is true, are held out to set each kind's
+        threshold. Leaving personal data in costs ``miss_cost`` times as much as a needless redaction. Up to
+        ``max_cues`` context words are learned beside the listed ones. With no candidate to learn from, only
         proven spans will be found.
         """
         examples = materialize(_labelled_candidates(labelled, max_examples, seed))
+        cues = _learned_cues(examples.where("NOT held_out"), max_cues)
+        examples = examples.withColumn("x", F.concat("x", F.expr(cues)))
         training = materialize(examples.where("NOT held_out").groupBy("x", "label").count())
         if not (n_patterns := training.count()):
             return cls("0D", dict.fromkeys(KINDS, 1.0))
@@ -131,7 +165,7 @@ class PiiDetector:
         scored = examples.where("held_out").groupBy("kind", F.expr(probability).alias("score"))
         outcomes = scored.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).collect()
         by_kind = {kind: [row[1:] for row in outcomes if row.kind == kind] for kind in KINDS}
-        return cls(probability, {kind: calibrated_threshold(own, miss_cost) for kind, own in by_kind.items()})
+        return cls(probability, {kind: calibrated_threshold(own, miss_cost) for kind, own in by_kind.items()}, cues)
 
     def spans(self, text_col: str = "text") -> Column:
         """The personal data in a text: an array of ``kind``, ``start``, ``end``, ``proven`` and ``score``, by start.
@@ -152,7 +186,8 @@ class PiiDetector:
         return F.expr(bind("text", f"coalesce(`{text_col.replace('`', '``')}`, '')", body))
 
     def _spans_sql(self) -> str:
-        score = f"if(span.proven, 1D, {bind('x', features(), self.probability)})"
+        described = f"concat({features()}, {bind('words', CONTEXT_WORDS, self.cues)})"
+        score = f"if(span.proven, 1D, {bind('x', described, self.probability)})"
         fields = f"span.kind, span.start, span.end, span.proven, {score} AS score"
         scored = f"transform({candidates()}, span -> struct({fields}))"
         thresholds = ", ".join(f"'{kind}', {threshold!r}D" for kind, threshold in self.thresholds.items())

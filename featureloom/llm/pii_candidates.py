@@ -146,6 +146,13 @@ FEATURES = {
     "has_unit": rf"int(lower(span.after) RLIKE r'^ ?(?:{UNITS})(?!\p{{L}})')",
 }
 
+LISTED_CUES = ("personal_cue", "secret_cue", "impersonal_cue", "has_unit")
+
+# The hashes of the two words before a candidate and of the one after it.
+CONTEXT_WORDS = r"""array_union(
+    transform(slice(reverse(regexp_extract_all(lower(span.before), r'\p{L}++', 0)), 1, 2), word -> hash(word, 0)),
+    transform(slice(regexp_extract_all(lower(span.after), r'\p{L}++', 0), 1, 1), word -> hash(word, 1)))"""
+
 
 def _proposals(number: int, generator: Generator) -> str:
     """One generator's candidates. The lengths of the matches and of the gaps between them give their places."""

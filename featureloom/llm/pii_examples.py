@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,15 @@ RECIPES = (
     (False, ("", "", "call at ", "id: "), HARMLESS, ("", ".")),
 )
 
+# Leads and forms that training never sees, so that thresholds aren't set on familiar wording alone.
+RESERVED_RECIPES = (
+    (True, ("cell: ", "Teléfono ", "ring me on "), ("### ### ####", "(0##) ###-####", "0###/######"), ("", ",")),
+    (True, ("Mastercard ", "tarjeta: ", "paid with "), ("55## #### #### ####", "34#############"), ("", ",")),
+    (True, ("pwd=", "credential: ", "passphrase = "), ("~~~_#" + "*" * 24, "#" + "*" * 27), ("", ";")),
+    (False, ("ticket ", "Bestellung ", "lot "), ("### ### ####", "2#########", "2### #### #### ####"), ("", ",")),
+    (False, ("digest ", "release ", "etag "), ("%" * 48, "%" * 24), ("", ",")),
+)
+
 
 def planted_examples(
     docs: DataFrame,
@@ -76,12 +86,16 @@ def planted_examples(
     text_col: str = "text",
     carrier_texts: int = 256,
     carrier_chars: int = 120,
+    recipes: Sequence[tuple] = RECIPES,
+    reserved: Sequence[tuple] = (),
 ) -> DataFrame:
     """``n_examples`` rows of ``text`` and ``spans``, each with made-up personal data or a harmless look-alike.
 
     The prose around the values is the first ``carrier_chars`` of ``carrier_texts`` documents, chosen by hash,
-    with their own digits and at signs removed. Without documents the values stand alone.
+    with their own digits and at signs removed. Without documents the values stand alone. Rows from the
+    ``reserved`` recipes are marked in a column of that name.
     """
+    every = [*recipes, *reserved]
     prose = F.regexp_replace(F.left(named(text_col), F.lit(carrier_chars)), "[0-9@]", "")
     chosen = docs.select(prose.alias("prose")).dropna().orderBy(F.xxhash64(F.lit(seed), "prose")).limit(carrier_texts)
     carriers = [row.prose for row in chosen.collect()] or [""]
@@ -98,16 +112,22 @@ def planted_examples(
         return F.substr(alphabet, draw(F.length(alphabet), "character", place) + 1, F.lit(1))
 
     def of_recipe(part: int) -> Column:
-        choices = [F.lit(list(recipe[part]) if part else recipe[part]) for recipe in RECIPES]
-        return F.get(F.array(*choices), draw(len(RECIPES), "recipe"))
+        choices = [F.lit(list(recipe[part]) if part else recipe[part]) for recipe in every]
+        return F.get(F.array(*choices), draw(len(every), "recipe"))
 
     prose = F.lit(carriers)
     parts = docs.sparkSession.range(n_examples).select(
         of_recipe(0).alias("is_personal"),
+        (draw(len(every), "recipe") >= len(recipes)).alias("reserved"),
         F.concat(pick(prose, "before"), F.lit(" "), pick(of_recipe(1), "lead")).alias("before"),
         F.array_join(F.transform(F.split(pick(of_recipe(2), "form"), ""), filled), "").alias("value"),
         F.concat(pick(of_recipe(3), "tail"), F.lit(" "), pick(prose, "after")).alias("after"),
     )
     span = F.struct(F.length("before").alias("start"), (F.length("before") + F.length("value")).alias("end"))
     spans = F.array_compact(F.array(F.when(F.col("is_personal"), span)))
-    return parts.select(F.concat("before", "value", "after").alias("text"), spans.alias("spans"))
+    return parts.select(F.concat("before", "value", "after").alias("text"), spans.alias("spans"), "reserved")
+
+
+def training_examples(docs: DataFrame) -> DataFrame:
+    """Planted examples to fit a detector on, with unfamiliar ones reserved for its thresholds."""
+    return planted_examples(docs, 7500, reserved=RESERVED_RECIPES)

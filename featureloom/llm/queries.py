@@ -18,7 +18,7 @@ from featureloom.llm.packing import pack_by_retrieval
 from featureloom.llm.page_labels import PageRater
 from featureloom.llm.pii import PiiDetector
 from featureloom.llm.pii_candidates import GENERATORS, KINDS
-from featureloom.llm.pii_examples import planted_examples
+from featureloom.llm.pii_examples import training_examples
 from featureloom.llm.suffix_dedup import remove_repeats
 from featureloom.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from featureloom.llm.token_store import TokenStore, write_token_store
@@ -125,7 +125,7 @@ def _listed(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, data: Data) -> DataFrame:
     """List the personal data in every document, with counts and a digest of the spans that patterns prove."""
     docs = DOCUMENTS.read(spark, data, ["doc_id", "text"])
-    found = docs.select("doc_id", PiiDetector.fit(planted_examples(docs)).spans().alias("spans"))
+    found = docs.select("doc_id", PiiDetector.fit(training_examples(docs)).spans().alias("spans"))
     proven = F.filter("spans", lambda span: span["proven"])
 
     def count_of(kind: str) -> Column:

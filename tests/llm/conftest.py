@@ -4,7 +4,7 @@ import pytest
 
 from featureloom.llm import queries
 from featureloom.llm.pii import PiiDetector
-from featureloom.llm.pii_examples import planted_examples
+from featureloom.llm.pii_examples import training_examples
 from featureloom.llm.tables import DOCUMENTS
 from featureloom.llm.tokenizing import TextEncoder, tokenizer_file
 
@@ -21,4 +21,4 @@ def word_encoder(spark):
 
 @pytest.fixture(scope="session")
 def detector(spark, tiny_data):
-    return PiiDetector.fit(planted_examples(DOCUMENTS.read(spark, tiny_data)))
+    return PiiDetector.fit(training_examples(DOCUMENTS.read(spark, tiny_data)))
