@@ -166,19 +166,24 @@ def plan_mix(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    tokens: Column | None = None,
     **settings: float,
 ) -> tuple[DataFrame, Mixture]:
     """Classify all documents and fit their rates, with the ``settings`` of :func:`fit_mixture`.
 
     Returns per row ``doc_id``, ``n_tokens``, ``posterior`` (a map by domain), ``rate`` and ``copies``, which
-    is the rate rounded up or down by a hash of the id; and the mixture. No text is shuffled.
+    is the rate rounded up or down by a hash of the id; and the mixture. No text is shuffled. Tokens are words,
+    unless ``tokens`` counts them, such as by a tokenizer; a null or negative count is 0.
 
     A null text is empty; it has a rate like any other but no tokens. A text of any length is classified
     whole. Every row counts, tied posteriors get equal rates, and rows equal in id and text get equal copies.
     Other columns are ignored, and no rows give no rows.
     """
-    classified = docs.select(named(id_col).alias("doc_id"), classifier.membership(named(text_col)).alias("found"))
-    memberships = materialize(classified.select("doc_id", "found.*"))
+    counted = F.lit(None) if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
+    found = classifier.membership(named(text_col)).alias("found")
+    classified = docs.select(named(id_col).alias("doc_id"), counted.alias("counted"), found)
+    n_tokens = F.coalesce("counted", "found.n_tokens").alias("n_tokens")
+    memberships = materialize(classified.select("doc_id", n_tokens, "found.posterior"))
     gathered = memberships.coalesce(shards_for(memberships.count(), DOCUMENTS_PER_TASK))
     mixture = fit_mixture(gathered, classifier.domains, targets, **settings)
     rated = memberships.withColumn("rate", mixture.rate(F.struct("posterior")))

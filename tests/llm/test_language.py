@@ -2,6 +2,7 @@
 
 import itertools
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,6 +47,36 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert list(path) == list(paths[totals.argmax()])
 
 
+def grams_of(word):
+    padded = f" {word.lower()} "
+    every = (padded[at : at + length] for length in range(1, 5) for at in range(len(padded) - length + 1))
+    return [gram for gram in every if gram.strip()]
+
+
+def test_predictions_equal_those_from_plain_counts_and_a_trial_of_every_path(spark):
+    names = ["en", "de"]
+    counts = [Counter(gram for word in SENTENCES[name].split() for gram in grams_of(word)) for name in names]
+
+    def score_of(word):
+        shares = np.array([[own[gram] / own.total() for own in counts] for gram in grams_of(word)])
+        shares = shares[shares.any(axis=1)]
+        return np.log(0.98 * shares + 0.02 * shares.mean(axis=1, keepdims=True)).sum(axis=0) / 4
+
+    random, vocabulary = np.random.default_rng(0), f"{SENTENCES['en']} {SENTENCES['de']} in Winter e".split()
+    texts = [list(map(str, random.choice(vocabulary, random.integers(1, 9)))) for _ in range(60)]
+    identifier = fit(spark, [(name, SENTENCES[name]) for name in names])
+    for words, found in zip(texts, predictions(spark, identifier, map(" ".join, texts)), strict=True):
+        scores, letters = np.array(list(map(score_of, words))), np.array(list(map(len, words)))
+        paths = np.array(list(itertools.product(range(2), repeat=len(words))))
+        path = paths[(scores[np.arange(len(words)), paths].sum(axis=1) - 10 * abs(np.diff(paths)).sum(axis=1)).argmax()]
+        spans = np.split(np.arange(len(words)), np.flatnonzero(np.diff(path)) + 1)
+        winner = np.bincount(path, letters).argmax()
+        odds = [(span, np.exp(scores[span].sum(axis=0))) for span in spans if path[span[0]] == winner]
+        score = sum(letters[span].sum() * own[winner] / own.sum() for span, own in odds) / letters.sum()
+        assert [span.lang for span in found.spans] == [names[path[span[0]]] for span in spans]
+        assert found.lang == names[winner] and found.score == pytest.approx(score, abs=1e-3)
+
+
 def test_mixed_text_is_cut_into_spans_and_a_stray_word_is_not(spark, identifier):
     parts = [("de", SENTENCES["de"]), ("ru", "погода"), ("en", SENTENCES["en"]), ("ja", "天気")]
     text = "\n ".join(part for _, part in parts)

@@ -1,10 +1,12 @@
 """Mixing by soft membership. The texts are made up for the tests."""
 
+import itertools
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featureloom.llm.domains import DomainClassifier
 from featureloom.llm.mixing import draw_mix, fit_mixture, plan_mix
@@ -40,6 +42,36 @@ def test_targets_out_of_reach_are_approached_and_reported(corpus):
     assert set(mixture.rates(posteriors)) == {2.0} and mixture.expected == pytest.approx(0.4 * mixture.wanted)
 
 
+@pytest.mark.parametrize("shares", [(3, 3, 2), (1, 1, 8)], ids=["within reach", "out of reach"])
+def test_descent_ends_at_the_best_of_all_choices_of_rates_at_their_bounds(spark, shares):
+    random = np.random.default_rng(1)
+    tokens, posteriors = random.integers(50, 500, 7), random.dirichlet([0.6, 0.5, 0.4], 7)
+    gives, wanted = posteriors.T * tokens, tokens.sum() * np.array(shares) / sum(shares)
+    whitening = np.linalg.inv(np.linalg.cholesky(gives @ posteriors))
+    options = []
+    for rates in map(np.array, itertools.product([0.0, 2.0, np.nan], repeat=len(tokens))):
+        free, lacking = np.isnan(rates), wanted - gives @ np.nan_to_num(rates)
+        rates[free] = np.linalg.lstsq(whitening @ gives[:, free], whitening @ lacking)[0]
+        options.append(gives @ rates.clip(0, 2))
+    best = min(options, key=lambda expected: np.linalg.norm(whitening @ (expected - wanted)))
+
+    rows = local_table(spark, zip(tokens.tolist(), posteriors.tolist()), "n_tokens long, posterior array<double>")
+    settings = {"max_rate": 2.0, "total_tokens": tokens.sum()}
+    mixture = fit_mixture(rows.coalesce(1), DOMAINS, dict(zip(DOMAINS, shares)), **settings)
+    np.testing.assert_allclose(mixture.expected, best, atol=0.003 * tokens.sum())
+
+
+def test_given_token_counts_replace_the_word_counts(spark):
+    rows = [(n, WORDS[n % 2], 300 if n % 2 else 100) for n in range(40)]
+    docs = table(spark, [*rows, (40, WORDS[0], None), (41, None, -5)], "doc_id long, text string, counted int")
+    labels = table(spark, [(n, DOMAINS[n % 2]) for n in range(40)], "doc_id long, domain string")
+    classifier, targets = DomainClassifier.fit(docs, labels), {"code": 1, "law": 1}
+    found = sorted(plan_mix(docs, classifier, targets, tokens=F.col("counted"))[0].collect())
+    assert [row.n_tokens for row in found] == [100, 300] * 20 + [0, 0]
+    assert [row.rate for row in found[:2]] == pytest.approx([2, 2 / 3], rel=0.01)
+    assert plan_mix(documents(spark, []), classifier, targets)[0].count() == 0
+
+
 def test_a_corpus_that_has_the_target_shares_stays_whole(corpus):
     rows, tokens, posteriors = corpus
     mixture = fit_mixture(rows, DOMAINS, dict(zip(DOMAINS, tokens @ posteriors)), max_rate=1.0)
