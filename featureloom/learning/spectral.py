@@ -64,10 +64,16 @@ class Directions(NamedTuple):
 
 
 def lanczos_directions(rows: DataFrame, n_rows: int, k: int) -> Directions:
-    """Up to ``k`` singular directions of a cached table of one vector column, in one pass for each Lanczos step."""
-    with _lanczos_lock:
-        found = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), n_rows).computeSVD(k, rCond=RANK_FLOOR**0.5)
-        vectors = found.V.toArray().T
+    """Up to ``k`` singular directions of a stored table of one vector column, in one pass for each Lanczos step."""
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), n_rows)
+    # The vectors are cached as MLlib reads them. A cached table would be decoded and converted again in every pass.
+    decoded = matrix._java_matrix_wrapper._java_model.rows().cache()
+    try:
+        with _lanczos_lock:
+            found = matrix.computeSVD(k, rCond=RANK_FLOOR**0.5)
+    finally:
+        decoded.unpersist(False)
+    vectors = found.V.toArray().T
     return Directions.oriented(vectors, found.s.toArray() ** 2 / n_rows, np.zeros(vectors.shape[1]))
 
 

@@ -85,8 +85,8 @@ class TruncatedSVD(_Projector):
             if own.k * width > MAX_LOADINGS:
                 raise TooLargeError(f"{own.k:,} directions of {width:,} features are too many to hold")
             dealt = rows.repartition(task_count(df.sparkSession, n_values // BLOCK_VALUES + LEAST_BLOCKS), *own.idCols)
-            with cached(materialize(dealt.select(own.featuresCol))) as vectors:
-                return lanczos_directions(vectors, n_rows, own.k)
+            vectors = materialize(dealt.select(own.featuresCol))
+        return lanczos_directions(vectors, n_rows, own.k)
 
 
 class PCA(_Projector):
