@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from featureloom.operators.windows import latest_versions
 from featureloom.runtime import local_table
 from featureloom.sources import files
+from featureloom.sources.outputs import Outputs
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,19 @@ class RevisedTable:
         revision = F.coalesce("revision", F.lit(0)) + 1
         self.append(changed.select("*", "wanted.*"), revision, deleted=F.isnull("wanted"))
 
+    def compact_to(self, folder: str) -> RevisedTable:
+        """Write the table to a new folder without its replaced and deleted rows, in few files per day.
+
+        Rows keep their revisions, so the copy can take this table's place: later and repeated changes have the
+        same effect on it. It appears whole or not at all, and this table stays as it is.
+        """
+        if files.exists(self.spark, folder):
+            raise FileExistsError(folder)
+        draft = Outputs(self.spark, posixpath.dirname(folder.rstrip("/")) or ".").draft()
+        replace(self, folder=draft).append(self._latest(None).where(~F.col("deleted")), F.col("revision"))
+        files.publish(self.spark, draft, folder)
+        return replace(self, folder=folder)
+
     @property
     def _names(self) -> list[str]:
         return StructType.fromDDL(self.columns).names

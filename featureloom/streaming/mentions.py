@@ -16,8 +16,9 @@ from featureloom.sources.tables import MENTIONS, Data
 from featureloom.streaming.running import append_to, run_streams
 
 BY_MINUTE = Timeline(("symbol",), "minute_ts")
-COUNT_KEY = ("symbol", "minute_ts", "day")
-COUNT_COLUMNS = "symbol string, minute_ts timestamp, day date, n_mentions bigint, n_verified bigint"
+# A symbol has at most 1,440 counts a day, so a folder for each day would get a tiny file from every late batch.
+COUNT_KEY = ("symbol", "minute_ts", "month")
+COUNT_COLUMNS = "symbol string, minute_ts timestamp, month date, n_mentions bigint, n_verified bigint"
 
 
 @job
@@ -33,12 +34,13 @@ def keep_mention_counts(
     The counts live in Spark's state store. Each batch appends those that it changed to the stored table.
     """
     outputs = Outputs.of(spark, output)
-    stored = RevisedTable(spark, outputs.path("counts"), COUNT_COLUMNS, COUNT_KEY, BY_MINUTE.day)
+    stored = RevisedTable(spark, outputs.path("counts"), COUNT_COLUMNS, COUNT_KEY, "month")
     mentions = MENTIONS.read_stream(spark, data, files_per_batch)
     counts = BY_MINUTE.with_day(minute_counts(mentions.dropna(subset=["symbol"]), BY_MINUTE))
+    counts = counts.withColumn("month", F.trunc(BY_MINUTE.day, "month"))
     sinks = {
         "counts": counts.writeStream.outputMode("update").foreachBatch(lambda rows, n: stored.append(rows, F.lit(n))),
         "quarantine": append_to(unreadable_mentions(mentions), outputs.path("quarantine")),
     }
     run_streams(outputs, sinks, every)
-    return stored.read().drop(BY_MINUTE.day)
+    return stored.read().drop("month")

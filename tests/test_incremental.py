@@ -136,3 +136,23 @@ def test_streamed_posts_are_scored_once_as_in_a_batch(spark, odd_data, tmp_path)
         deliver(tmp_path, POSTS, str(part), rows[part::2])
         scored = keep_posts_scored(spark, str(tmp_path), model, tmp_path / "out")
     assert_same_rows(scored.toArrow(), score_posts(POSTS.read(spark, odd_data), model).toArrow())
+
+
+def test_a_compacted_table_holds_only_current_rows_and_takes_changes_alike(spark, tmp_path):
+    def rows(**values):
+        return local_table(spark, [(name, date(2021, 3, 1), value) for name, value in values.items()], table.columns)
+
+    table = trading_table(Outputs.of(spark, tmp_path), "levels", "symbol string, trade_day date, value double")
+    assert table.compact_to(f"{tmp_path}/empty").read().count() == 0
+    table.append(rows(a=1.0, b=2.0, c=3.0), F.lit(5))
+    table.merge(rows(a=1.5), rows(a=None, b=None).drop("value"))
+    before, compact = data_files(tmp_path / "levels"), table.compact_to(f"{tmp_path}/compact")
+    assert spark.read.parquet(compact.folder).count() == 2 and len(data_files(tmp_path / "compact")) == 1
+    assert data_files(tmp_path / "levels") == before
+
+    for own in (table, compact):
+        own.append(rows(c=0.0), F.lit(4))
+        own.merge(rows(b=7.0), rows(b=None).drop("value"))
+        assert rows_of(own.read(), "symbol", "value") == [("a", 1.5), ("b", 7.0), ("c", 3.0)]
+    with pytest.raises(FileExistsError):
+        table.compact_to(compact.folder)
