@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.learning.blocks import Block, Blocks, packed
+from featureloom.sources import files
 from featureloom.sources.scratch import Scratch, stored_rows
 from featureloom.sources.tensors import Tensors
 
@@ -208,6 +209,18 @@ class Training:
         """The current state."""
         return self._state.read()[1]
 
+    def save(self, folder: str, progress: Any) -> None:
+        """Have the executors copy the current state to a new folder, and store ``progress`` there as JSON."""
+        self._table.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/pieces", compression="none")
+        files.write_json(self._table.sparkSession, f"{folder}/index.json", [self._state.shapes, progress])
+
+    def restore(self, folder: str) -> Any:
+        """Go on from a copy of the state that ``save`` wrote, and return its progress."""
+        spark = self._blocks.frame.sparkSession
+        shapes, progress = files.read_json(spark, f"{folder}/index.json")
+        self._keep(self._scratch.write(spark.read.schema(PIECE_COLUMNS).parquet(f"{folder}/pieces"), "none"), shapes)
+        return progress
+
     def epoch(self, gradient: Gradient, optimizer: Optimizer, number: int) -> float:
         """Train once on every row that is not held out, and return their mean loss on the way."""
         replicas, seen = self._schedule.replicas, np.zeros(2)

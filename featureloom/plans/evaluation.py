@@ -63,19 +63,24 @@ def tune_chain(
     measure: Callable[[str, str], Column] = accuracy,
     strict: bool = False,
 ) -> tuple[SearchResult, Model]:
-    """Score any chain of steps on any folds, write the scores, and refit the best on all ``rows`` and keep it."""
+    """Score any chain of steps on any folds, refit the best on all ``rows``, and write the scores and the model.
+
+    The result tables follow the refit, so that a job stopped in it can be run again into the same folder.
+    """
     book = ScoreBook.open(outputs, [side for fold in folds for side in fold])
     search = grid_search(build, candidates, folds, label, measure=measure, book=book, strict=strict)
+    model = build(**search.best).fit(rows)
     search.write(outputs)
-    return search, keep_model(outputs, build(**search.best).fit(rows))
+    return search, keep_model(outputs, model)
 
 
 def tune_logistic(
     outputs: Outputs, training: DataFrame, label: str, row_id: str, max_passes: int = Effort.max_passes
 ) -> LogisticModel:
-    """Choose C for fixed ``features`` over the column ``fold``, write the scores, and refit on all rows."""
+    """Choose C for fixed ``features`` over the column ``fold``, refit on all rows, and write the scores."""
     build = partial(LogisticClassifier, labelCol=label, idCols=[row_id], maxIter=max_passes)
     folds, book = rotating_folds(training, FOLDS), ScoreBook.open(outputs, [training])
     search = grid_search(partial(build, tol=SEARCH_TOLERANCE), grid(c=C_VALUES), folds, label, book=book)
+    model = build(**search.best).fit(training)
     search.write(outputs)
-    return build(**search.best).fit(training)
+    return model

@@ -48,10 +48,22 @@ class Outputs:
 
     def write_once(self, name: str, df: DataFrame) -> DataFrame:
         """Like ``write``, but keep the table if an earlier run wrote it. It appears whole or not at all."""
+        return self.spark.read.schema(df.schema).parquet(self.save_once(name, df.write.parquet))
+
+    def save_once(self, name: str, save: Callable[[str], object]) -> str:
+        """The path of an output. Unless it exists, ``save`` fills a draft, which gets the name when it is whole."""
         if not files.exists(self.spark, self.path(name)):
-            df.write.parquet(draft := self.draft())
+            save(draft := self.draft())
             files.publish(self.spark, draft, self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        return self.path(name)
+
+    def claim(self, name: str, origin: str) -> None:
+        """Note what an output is made from, and refuse to resume one that was begun from anything else."""
+        note = self.path(f"_origins/{name}.json")
+        if not files.exists(self.spark, note):
+            files.write_json(self.spark, note, origin)
+        elif files.read_json(self.spark, note) != origin:
+            raise FileExistsError(f"{self.path(name)} was begun with other data or settings; choose a new folder")
 
     def write_all(self, **tables: DataFrame) -> None:
         """Write independent tables side by side."""

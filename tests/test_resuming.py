@@ -11,11 +11,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from featureloom.operators.splits import stratified_folds
+from featureloom.plans import evaluation
+from featureloom.plans.posts import finetuning
+from featureloom.plans.posts.sentiment import SentimentStudy
 from featureloom.plans.prices import direction
 from featureloom.plans.prices.long_search import price_search_resume, search_price_models
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import POSTS
 from featureloom.stages.base import Learner, Setting
+from featureloom.stages.classifiers import LogisticClassifier
 from featureloom.stages.compose import FunctionTransformer
 from featureloom.tuning import terms
 from featureloom.tuning.failures import is_data_error
@@ -138,3 +142,24 @@ def test_the_price_search_in_two_runs_equals_one_and_refits_nothing(spark, odd_d
     monkeypatch.setattr(direction, "forest_scores", None)
     assert rows_of(search_price_models(spark, odd_data, tmp_path)) == rows_of(resumed)
     assert search_price_models(spark, no_data, tmp_path).count() == 0
+
+
+def test_a_job_stopped_in_its_refit_keeps_its_tuned_encoder_and_its_scores(spark, tiny_data, tmp_path, monkeypatch):
+    study, outputs, fit = SentimentStudy.of(spark, tiny_data), Outputs.of(spark, tmp_path), LogisticClassifier._fit
+
+    def only(in_search: bool):
+        def fit_or_stop(self, df):
+            if (self.settings.tol == evaluation.SEARCH_TOLERANCE) != in_search:
+                raise OSError("stopped on purpose")
+            return fit(self, df)
+
+        return fit_or_stop
+
+    monkeypatch.setattr(LogisticClassifier, "_fit", only(in_search=True))
+    with pytest.raises(OSError, match="stopped on purpose"):
+        study.finetuned(outputs)
+    monkeypatch.setattr(LogisticClassifier, "_fit", only(in_search=False))
+    monkeypatch.setattr(finetuning, "training_on", None)
+    with pytest.raises(FileExistsError, match="other data"):
+        replace(study, posts=study.posts.withColumn("text", F.upper("text"))).finetuned(outputs)
+    assert study.finetuned(outputs).count() == study.posts.count() and len(stored(tmp_path, "fold_scores")) == 9
