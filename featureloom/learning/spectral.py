@@ -1,20 +1,18 @@
 """Leading directions of feature rows that are narrow enough for the directions to be held in memory.
 
-A few directions of sparse rows come from MLlib's Lanczos iteration, which needs no matrix of the width squared.
+A few directions of sparse or wide rows come from block Lanczos iteration, which needs no matrix of the width squared.
 Where the directions are themselves a large part of such a matrix, Spark sums the products of the columns instead,
 and a task decomposes the sum. Both are exact. For rows of any width, see ``block_lanczos``.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from featureloom.functions.arrays import byte_matrix, byte_rows
 from featureloom.learning.blocks import Block
 from featureloom.learning.training_set import TrainingSet, View
 from featureloom.operators.ordering import union_batches
-from featureloom.runtime import TooLargeError, task_count
+from featureloom.runtime import TooLargeError, broadcasting, task_count
 
 # The widest rows whose products are summed, and how many of those sums one task adds up.
 MAX_WIDTH = 10_000
@@ -35,8 +33,15 @@ RANK_FLOOR = 1e-7
 STRIPE_COLUMNS = "view int, size long, first long, cells binary, sums binary"
 DIRECTION_COLUMNS = "view long, direction long, mean_square double, dtype string, loadings binary"
 
-# The eigensolver behind MLlib keeps its state in static fields.
-_lanczos_lock = threading.Lock()
+# A Lanczos pass multiplies at most so many vectors, of so many values in all. The basis restarts after some passes.
+PASS_VECTORS = 32
+PASS_VALUES = 1 << 22
+PASSES_PER_RESTART = 10
+# The iteration ends when no residual exceeds this share of the greatest eigenvalue, and gives up after so many passes.
+RESIDUAL = 1e-11
+MAX_PASSES = 2_000
+# A variance below this share of the squared mean may be mere rounding from the centring.
+CENTRING_ERROR = 1e-18
 
 
 class Directions(NamedTuple):
@@ -63,20 +68,6 @@ class Directions(NamedTuple):
         return cls(loadings[1:], rows["mean_square"].to_numpy()[1:], loadings[0])
 
 
-def lanczos_directions(rows: DataFrame, n_rows: int, k: int) -> Directions:
-    """Up to ``k`` singular directions of a stored table of one vector column, in one pass for each Lanczos step."""
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), n_rows)
-    # The vectors are cached as MLlib reads them. A cached table would be decoded and converted again in every pass.
-    decoded = matrix._java_matrix_wrapper._java_model.rows().cache()
-    try:
-        with _lanczos_lock:
-            found = matrix.computeSVD(k, rCond=RANK_FLOOR**0.5)
-    finally:
-        decoded.unpersist(False)
-    vectors = found.V.toArray().T
-    return Directions.oriented(vectors, found.s.toArray() ** 2 / n_rows, np.zeros(vectors.shape[1]))
-
-
 def _strongest(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` greatest eigenvalues, and their eigenvectors as rows."""
     values, vectors = np.linalg.eigh(gram)
@@ -89,6 +80,82 @@ def _within_rank(gram: np.ndarray, k: int, floor: float = RANK_FLOOR) -> tuple[n
     return strengths[real], vectors[real]
 
 
+def _orthonormal_beside(basis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Orthonormal rows that span what ``vectors`` add to ``basis``. The second round removes the first's rounding."""
+    vectors = vectors[: basis.shape[1] - len(basis)]
+    for _ in range(2):
+        vectors = np.linalg.qr((vectors - vectors @ basis.T @ basis).T).Q.T
+    return vectors
+
+
+def leading_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], width: int, k: int, rounding: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``k`` greatest eigenvalues and their vectors, of a Gram matrix known only by its products with rows.
+
+    Block Lanczos with thick restarts (Zhou and Saad, 2008). Of equal eigenvalues, at least a block's worth is found.
+    Residuals and eigenvalues up to ``rounding``, the error that the products may have, count as 0.
+    """
+    random, size = np.random.default_rng(0), min(PASS_VECTORS, max(PASS_VALUES // width, 1))
+    basis, projected = np.empty((0, width)), np.empty((0, 0))
+    block = _orthonormal_beside(basis, random.normal(size=(size, width)))
+    for _ in range(MAX_PASSES):
+        known, basis, images = len(basis), np.vstack([basis, block]), multiply(block)
+        couplings = images @ basis.T
+        projected = np.block([[projected, couplings[:, :known].T], [couplings]])
+        strengths, mixes = _strongest(projected, k + k // 2 + size)
+        left = images - couplings @ basis
+        # Where the products add nothing to the basis, faint noise becomes the next direction.
+        noise = random.normal(0, (abs(strengths[0]) or 1) * RESIDUAL / 100 / np.sqrt(width), left.shape)
+        block = _orthonormal_beside(basis, left + noise)
+        residuals = np.linalg.norm(mixes[:k, known:] @ (left @ block.T), axis=1)
+        if len(basis) >= min(k, width) and residuals.max() <= max(RESIDUAL * strengths[0], rounding):
+            strengths, mixes = _within_rank(projected, k)
+            return strengths[strengths > rounding], mixes[strengths > rounding] @ basis
+        if len(basis) >= 2 * k + PASSES_PER_RESTART * size:
+            basis, projected = mixes @ basis, np.diag(strengths)
+    raise RuntimeError(f"the directions have not settled after {MAX_PASSES:,} passes")
+
+
+def _times_gram(rows: TrainingSet, origin: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each vector, the sum of all rows weighted by their coordinate along it, counted from ``origin``."""
+    width = rows.width
+
+    def add_up(blocks: Iterator[Block]) -> Iterator[tuple[str, np.ndarray]]:
+        own, shifts = shared.value
+        for matrix in (View().of(block, width)[0].in_double() for block in blocks):
+            coordinates = matrix.scores(own) - shifts[:, None]
+            yield from {"rows": matrix.weighted_sums(coordinates), "weights": coordinates.sum(axis=1)}.items()
+
+    with broadcasting(rows.blocks.frame.sparkSession, (np.ascontiguousarray(vectors), vectors @ origin)) as shared:
+        sums = rows.blocks.total(add_up, vectors.nbytes)
+    if not np.isfinite(sums["rows"]).all():
+        raise ValueError("directions need finite features")
+    return sums["rows"] - np.outer(sums["weights"], origin)
+
+
+def _mean(rows: TrainingSet) -> np.ndarray:
+    width = rows.width
+
+    def add_up(blocks: Iterator[Block]) -> Iterator[tuple[str, np.ndarray]]:
+        for matrix in (View().of(block, width)[0].in_double() for block in blocks):
+            yield "rows", matrix.weighted_sums(np.ones((1, matrix.shape[0])))[0]
+
+    return rows.blocks.total(add_up, 8 * width)["rows"] / rows.n_rows
+
+
+def lanczos_directions(rows: TrainingSet, k: int, centred: bool) -> Directions:
+    """Up to ``k`` directions, never more than the rank: principal ones if ``centred``, else singular ones.
+
+    A pass over the rows advances a whole block of vectors, so a few directions take about ten passes. Sparse rows
+    stay sparse even if ``centred``, since only their coordinates are moved.
+    """
+    origin = _mean(rows) if centred else np.zeros(rows.width)
+    rounding = CENTRING_ERROR * rows.n_rows * (origin @ origin)
+    strengths, vectors = leading_eigenpairs(partial(_times_gram, rows, origin), rows.width, k, rounding)
+    return Directions.oriented(vectors, strengths / rows.n_rows, origin)
+
+
 def _short_factor(gram: np.ndarray) -> np.ndarray:
     """As many rows as its rank whose columns have the products in ``gram``, by a pivoted Cholesky decomposition."""
     factor, left = np.empty((0, len(gram))), gram.diagonal().copy()

@@ -33,6 +33,7 @@ class TrainingSet:
     blocks: Blocks
     width: int
     classes: list
+    n_rows: int
 
 
 @dataclass(frozen=True)
@@ -123,4 +124,4 @@ def training_set(
         shards = max(2, math.ceil(max(n_blocks, LEAST_BLOCKS) / sources))
         with packed(indexed, shards, sources, math.ceil(len(views) / sources)) as blocks:
             rows.unpersist()
-            yield TrainingSet(blocks, max(part.width for part in summary), classes)
+            yield TrainingSet(blocks, max(own.width for own in summary), classes, sum(own.n_rows for own in summary))

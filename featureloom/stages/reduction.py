@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from featureloom.functions.arrays import list_rows
 from featureloom.learning.matrices import arrow_features, feature_matrix
 from featureloom.learning.spectral import MAX_WIDTH, Directions, lanczos_directions, leading_directions
-from featureloom.learning.training_set import BLOCK_ROWS, BLOCK_VALUES, LEAST_BLOCKS, training_set
-from featureloom.runtime import TooLargeError, cached, materialize, task_count
+from featureloom.learning.training_set import BLOCK_ROWS, training_set
+from featureloom.runtime import TooLargeError
 from featureloom.stages.base import Learner, OnFeatures, Setting
 
-# Lanczos iteration pays once there are this many features and rows for each direction.
+# On sparse rows, Lanczos iteration pays once there are this many features and rows for each direction.
 LANCZOS_WIDTH_PER_DIRECTION = 20
 MAX_LOADINGS = 1 << 27
 
@@ -59,37 +59,29 @@ class _Projector(Learner):
 
     def _directions(self, df: DataFrame) -> Directions:
         own = self.settings
+        is_sparse = isinstance(df.schema[own.featuresCol].dataType, VectorUDT)
         with training_set(df, own.featuresCol, own.idCols, block_rows=own.blockRows) as rows:
-            return leading_directions(rows, own.k, self.centred)
+            are_few = min(rows.width, rows.n_rows) >= LANCZOS_WIDTH_PER_DIRECTION * own.k
+            if rows.width <= MAX_WIDTH and not (is_sparse and are_few):
+                return leading_directions(rows, own.k, self.centred)
+            if own.k * rows.width > MAX_LOADINGS:
+                raise TooLargeError(f"{own.k:,} directions of {rows.width:,} features are too many to hold")
+            return lanczos_directions(rows, own.k, self.centred)
 
 
 class TruncatedSVD(_Projector):
     """Learns the leading singular directions. Nothing is centred, so sparse rows stay sparse.
 
-    Vectors may be as wide as ``MAX_LOADINGS`` allows for ``k`` directions. Beyond that, see ``WideTermSVD``.
+    Rows may be as wide as ``MAX_LOADINGS`` allows for ``k`` directions. Beyond that, see ``WideTermSVD``.
     """
 
     centred = False
 
-    def _directions(self, df: DataFrame) -> Directions:
-        own = self.settings
-        if not isinstance(df.schema[own.featuresCol].dataType, VectorUDT):
-            return super()._directions(df)
-        with cached(df.select(*own.idCols, own.featuresCol)) as rows:
-            vector = arrow_features(rows, own.featuresCol)
-            stored = F.size(vector["values"])
-            sizes = F.count("*"), F.sum(stored), F.max(F.coalesce(vector["size"], stored))
-            n_rows, n_values, width = rows.agg(*sizes).first()
-            if not n_values or width <= MAX_WIDTH and min(width, n_rows) < LANCZOS_WIDTH_PER_DIRECTION * own.k:
-                return super()._directions(rows)
-            if own.k * width > MAX_LOADINGS:
-                raise TooLargeError(f"{own.k:,} directions of {width:,} features are too many to hold")
-            dealt = rows.repartition(task_count(df.sparkSession, n_values // BLOCK_VALUES + LEAST_BLOCKS), *own.idCols)
-            vectors = materialize(dealt.select(own.featuresCol))
-        return lanczos_directions(vectors, n_rows, own.k)
-
 
 class PCA(_Projector):
-    """Learns the mean and the leading principal components, without whitening."""
+    """Learns the mean and the leading principal components, without whitening.
+
+    Rows, dense or sparse, may be as wide as ``MAX_LOADINGS`` allows for ``k`` components.
+    """
 
     centred = True
