@@ -1,5 +1,7 @@
 """The corpus pipeline. The planted texts and addresses are made up for the tests."""
 
+from collections import Counter
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -56,19 +58,49 @@ def test_an_unlearned_language_goes_even_if_its_script_is_known(spark, tiny_data
     assert {row.doc_id for row in kept.collect()} == {doc_id for doc_id, _, _ in staying}
 
 
-@pytest.mark.parametrize(
-    ("rows", "packed_ids"),
-    [
-        ([], set()),
-        ([(None,) * 5, (-1, "", None, None, 0), *[(-2, "long text " * 50_000, None, "s", 1)] * 2], {None, -1, -2}),
-    ],
-    ids=["empty", "unlabelled"],
-)
-def test_stages_take_odd_tables_with_extra_columns(spark, tiny_data, detector, monkeypatch, rows, packed_ids):
-    monkeypatch.setattr(PiiDetector, "fit", lambda examples: detector)
+def through_all_stages(spark, rows, data):
+    """The rows after each stage, every one of which is given extra columns."""
+    results = []
     for _, stage in corpus_pipeline.STAGES:
-        rows = materialize(stage(spark, table(spark, rows, DOCUMENTS.columns), tiny_data)).collect()
-    assert {row.doc_id for row in rows} == packed_ids
+        results.append(rows := materialize(stage(spark, table(spark, rows, DOCUMENTS.columns), data)).collect())
+    return results
+
+
+def test_every_stage_fits_and_runs_on_an_empty_table(spark, tiny_data):
+    assert through_all_stages(spark, [], tiny_data) == [[]] * len(corpus_pipeline.STAGES)
+
+
+def test_stages_pass_odd_rows_on_when_there_is_nothing_to_learn_from(spark, tiny_data, detector, monkeypatch):
+    monkeypatch.setattr(PiiDetector, "fit", lambda examples: detector)
+    rows = [(None,) * 5, (-1, "", None, None, 0), *[(-2, "long text " * 50_000, None, "s", 1)] * 2]
+    assert {row.doc_id for row in through_all_stages(spark, rows, tiny_data)[-1]} == {None, -1, -2}
+
+
+def test_stages_judge_odd_rows_among_labelled_ones(spark, tiny_data):
+    given = [tuple(row[name] for name in corpus_pipeline.COLUMNS) for row in records(tiny_data, DOCUMENTS)]
+    good = {row["doc_id"] for row in records(tiny_data, LABELS) if row["quality"] and not row["toxic"]}
+    words = [word for row in given if row[0] in good and row[2] == "en" for word in row[1].split() if word.isalpha()]
+    random = np.random.default_rng(0)
+    prose = {doc_id: " ".join(random.choice(words, 50_000)) for doc_id in (None, -3, -4, -5, -6)}
+    long_rows = [(doc_id, f"{text} ann@example.com", None, None, None) for doc_id, text in prose.items()]
+    rows = [*given, (-1, None, "en", None, None), (-2, "", None, "s", 0), *long_rows, *long_rows]
+    *documents, pieces = through_all_stages(spark, rows, tiny_data)
+    identified, distinct, redacted, mixed = (
+        [row for row in own if row.doc_id is None or row.doc_id < 0] for own in documents
+    )
+
+    assert Counter((row.doc_id, row.lang) for row in identified) == {(doc_id, "en"): 2 for doc_id in prose}
+    assert Counter(row.doc_id for row in distinct) == dict.fromkeys(prose, 1)
+    assert {row.doc_id: row.text for row in redacted} == {doc_id: f"{text} [EMAIL]" for doc_id, text in prose.items()}
+    assert set(mixed) <= set(redacted)
+    assert 0 < len(documents[3]) < len(documents[2])
+    assert {row.doc_id for row in pieces} == {row.doc_id for row in documents[3]}
+
+    # The mix is a random draw that may keep none of the long rows, so all of them are also packed directly.
+    pieces = corpus_pipeline.pack_sequences(spark, table(spark, redacted, DOCUMENTS.columns), tiny_data).collect()
+    for row in redacted:
+        ids = b"".join(own.ids for own in sorted(pieces, key=attrgetter("start")) if own.doc_id == row.doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == whole_ids(PACKING_TOKENIZER, row.text, 1)
 
 
 def test_every_corpus_job_is_a_documented_command():
