@@ -18,12 +18,24 @@ from featureloom.runtime import materialize
 
 LINK_SUMMARY = "node binary, root binary, links long"
 
+# The copies of one node learn their class in up to so many parts.
+SALTS = 1024
+
 
 def node_of(content: Column) -> Column:
     """The name of the node for a string: the first 128 bits of its SHA-256."""
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("short")
+
+
+def node_figures() -> list[Column]:
+    """The aggregates over a node's members, which have an ``id``, that ``link_classes`` needs."""
+    return [F.min("id").alias("first_id"), F.count("*").alias("copies"), F.collect_set(_salt()).alias("salts")]
+
+
 def _local_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     roots = np.arange(size)
     while len(left):
@@ -84,8 +96,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def link_classes(members: DataFrame, nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     """Give each member its ``n_links``, its ``component_id`` and the columns of its node.
 
-    ``members`` has ``id`` and ``node``. ``nodes`` has ``node``, ``first_id`` and ``copies``, and lacks
-    the nodes that link with nothing, not even with their own copies.
+    ``members`` has ``id`` and ``node``. ``nodes`` has ``node`` and the ``node_figures``, and lacks
+    the nodes that link with nothing, not even with their own copies. A node's row is repeated for each salt
+    among its members, so a large group of copies is spread over many tasks and a lone row costs no more.
     """
     summaries = materialize(summaries)
     labels = connected_components(summaries.select("node", "root"))
@@ -93,7 +106,9 @@ def link_classes(members: DataFrame, nodes: DataFrame, summaries: DataFrame) ->
     linked = materialize(nodes.select("node", "first_id").join(degrees, "node").join(labels, "node"))
     names = materialize(linked.groupBy("label").agg(F.min("first_id").alias("least_id")))
     classes = materialize(nodes.join(linked.join(names, "label").select("node", "links", "least_id"), "node", "left"))
-    return members.join(classes, "node", "left").withColumns(
+    salted = classes.withColumn("salt", F.explode("salts")).drop("salts")
+    described = members.withColumn("salt", _salt()).join(salted, ["node", "salt"], "left").drop("salt")
+    return described.withColumns(
         {
             "n_links": F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0)),
             "component_id": F.coalesce("least_id", "first_id", "id"),

@@ -23,7 +23,7 @@ from featureloom.functions.arrays import flat_values, list_rows
 from featureloom.functions.draws import scramble
 from featureloom.functions.values import named
 from featureloom.llm.batches import offsets_of, owners_of, run_borders, whole_runs
-from featureloom.llm.components import LINK_SUMMARY, link_classes, node_of, summarize_links
+from featureloom.llm.components import LINK_SUMMARY, link_classes, node_figures, node_of, summarize_links
 from featureloom.llm.shards import shard_of
 from featureloom.llm.vectors import by_length, has_direction, narrowed, row_norms, vector_matrix
 from featureloom.runtime import materialize
@@ -256,7 +256,7 @@ def embedding_classes(
     vector = named(vector_col).cast("array<double>")
     node = node_of(F.coalesce(vector.cast("string"), F.lit("")))
     rows = materialize(embeddings.select(named(id_col).alias("id"), node.alias("node"), vector.alias("vector")))
-    summary = F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    summary = *node_figures(), F.first("vector").alias("vector")
     nodes = materialize(narrowed(rows).where(has_direction(F.col("vector"))).groupBy("node").agg(*summary))
 
     lengths = nodes.groupBy(F.size("vector").alias("length")).count()

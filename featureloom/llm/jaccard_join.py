@@ -31,7 +31,14 @@ from pyspark.sql import functions as F
 from featureloom.functions.draws import scramble
 from featureloom.functions.values import named
 from featureloom.llm.batches import Words, key_runs, offsets_of, owners_of, pack_rows, ranges, unpack_rows
-from featureloom.llm.components import LINK_SUMMARY, connected_components, link_classes, node_of, summarize_links
+from featureloom.llm.components import (
+    LINK_SUMMARY,
+    connected_components,
+    link_classes,
+    node_figures,
+    node_of,
+    summarize_links,
+)
 from featureloom.llm.shards import by_shard, scratch_tables, shard_of, shards_for
 from featureloom.operators.ordering import union_batches
 from featureloom.runtime import cores, freeze, materialize
@@ -349,7 +356,7 @@ def jaccard_classes(
     size = F.when(_has_words(F.col("text")), F.octet_length("text")).alias("bytes")
     members = materialize(rows.select("id", "node", size))
     nodes = members.where("bytes > 0").groupBy("node", "bytes")
-    nodes = materialize(nodes.agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
+    nodes = materialize(nodes.agg(*node_figures()))
     chunks = max(shards_for(nodes.agg(F.sum("bytes")).first()[0], chunk_bytes), cores(spark))
 
     with scratch_tables(spark, "jaccard") as scratch:
