@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +44,11 @@ POSTINGS_PER_SHARD = 1 << 19
 # The counts of documents per term are added up in this many parts.
 TALLY_PARTS = 16
 HASHING_BYTES = 1 << 19
+# Weights travel in single precision, so a score counts as higher only if it is more than this many times another.
+BEYOND_ROUNDING = 1 + 5e-7
+
+CHOICE_COLUMNS = """doc long, neighbour long, score double, is_open boolean, weight double,
+    common array<long>, idfs array<double>, rivals array<struct<neighbour: long, score: double>>"""
 
 # Each byte as it counts in a word: A to Z in lower case, and 0 for all of ASCII but letters and digits.
 FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -194,8 +199,8 @@ class CorpusIndex:
     def best_neighbours(self, probes: int | None) -> DataFrame:
         """Each ``doc`` that shares an indexed phrase, with the ``neighbour`` of highest BM25 score for its phrases.
 
-        A query reads the ``probes`` weightiest postings of each phrase, so it is exact for all phrases in no more
-        documents than that. None reads all, at a cost of the square of a common phrase's count.
+        A query first reads the ``probes`` weightiest postings of each phrase, or with None all. If the unread ones
+        could still change its answer, ``_settled`` searches those. So ``probes`` changes the work, but no best score.
 
         The postings are sharded by phrase. A chunk of documents sends each shard only its counts and its own best
         postings, so a common phrase is no hot key. It hears back the best of all chunks, and scores its documents.
@@ -204,7 +209,8 @@ class CorpusIndex:
         shards = shards_for(self.n_postings, POSTINGS_PER_SHARD)
 
         def leading(counts: np.ndarray) -> np.ndarray:
-            return np.minimum(counts, probes or counts)
+            # One of a phrase's postings may be the query's own.
+            return np.minimum(counts, max(probes, 2) if probes else counts)
 
         def offer(rows: pa.Table) -> pa.Table:
             rows, row, phrases, counts = _postings(rows)
@@ -232,28 +238,52 @@ class CorpusIndex:
                 {
                     "asker": offers["asker"],
                     "shard": offers["shard"],
-                    "n_hits": pack_rows(n_hits.astype(np.uint32), np.diff(borders)),
+                    "having": pack_rows(having[phrase[asked]].astype(np.uint32), np.diff(borders)),
                     "docs": pack_rows(docs[best[hits]], per_asker),
                     "weights": pack_rows(weights[hits].astype(np.float32), per_asker),
                 }
             )
 
         def choose(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            (rows, row, _, counts), answers = _postings(rows), answers.sort_by("shard")
-            n_hits = unpack_rows(answers["n_hits"], np.uint32)[0].astype(np.int64)
+            (rows, row, phrases, counts), answers = _postings(rows), answers.sort_by("shard")
+            having = unpack_rows(answers["having"], np.uint32)[0].astype(np.int64)
+            n_hits, weights = leading(having) * (having > 1), unpack_rows(answers["weights"], np.float32)[0]
             offered = pa.array(unpack_rows(answers["docs"], np.int64)[0])
             docs = offered.unique().sort()
             docs, hit_docs = docs.to_numpy(), pc.index_in(offered, docs).to_numpy()
-            starts, n_hits = np.repeat(offsets_of(n_hits)[:-1], counts), np.repeat(n_hits, counts)
-            hits = ranges(starts, n_hits)
+            phrase, n_rows = owners_of(counts), len(rows)
+            row, phrase = row[n_hits[phrase] > 0], phrase[n_hits[phrase] > 0]
+            starts, n_hits, having = offsets_of(n_hits)[phrase], n_hits[phrase], having[phrase]
+            hits, idfs, is_common = ranges(starts, n_hits), _idf(n_documents, having), having > n_hits
             pairs, pair = np.unique(np.repeat(row, n_hits) * len(docs) + hit_docs[hits], return_inverse=True)
-            scores = np.bincount(pair, unpack_rows(answers["weights"], np.float32)[0][hits])
-            row, neighbour = np.divmod(pairs, max(len(docs), 1))
-            doc, neighbour = rows["doc"].to_numpy()[row], docs[neighbour]
+            asker, neighbour = np.divmod(pairs, max(len(docs), 1))
+            doc, neighbour, scores = rows["doc"].to_numpy()[asker], docs[neighbour], np.bincount(pair, weights[hits])
             order = np.flatnonzero(doc != neighbour)
-            order = order[np.lexsort((-scores[order], row[order]))]
-            first = order[np.diff(row[order], prepend=-1) > 0]
-            return pa.table({"doc": doc[first], "neighbour": neighbour[first]})
+            order = order[np.lexsort((-scores[order], asker[order]))]
+            first = order[np.diff(asker[order], prepend=-1) > 0]
+
+            # A pair's rare phrases are all counted. Of the common ones, whose postings go on, it may share any.
+            common = np.flatnonzero(is_common)
+            common = common[np.lexsort((having[common], row[common]))]
+            rare = np.bincount(pair, weights[hits] * np.repeat(~is_common, n_hits)).astype(np.float64)
+            their_weights, to_beat = np.zeros(len(pairs)), np.zeros(n_rows)
+            their_weights[pair] = weights[hits] / np.repeat(idfs, n_hits)
+            to_beat[asker[first]] = scores[first] * BEYOND_ROUNDING
+            ceilings = rare + their_weights * np.bincount(row[common], idfs[common], n_rows)[asker]
+            may_win = (ceilings > to_beat[asker]) & (doc != neighbour)
+            may_win[first] = False
+            unread = np.bincount(row[common], weights[(starts + n_hits - 1)[common]], n_rows)
+            rivals = np.union1d(np.flatnonzero(may_win & (rare > 0)), first)
+            scored = pa.StructArray.from_arrays([neighbour[rivals], rare[rivals]], ["neighbour", "score"])
+            columns = {
+                "is_open": (unread > to_beat) | (np.bincount(asker[may_win], minlength=n_rows) > 0),
+                "weight": (K1 + 1) / (1 + _damping(rows["n_words"].to_numpy(), mean_length)),
+                "common": _lists(phrases[phrase[common]].view(np.int64), row[common], n_rows),
+                "idfs": _lists(idfs[common], row[common], n_rows),
+                "rivals": _lists(scored, asker[rivals], n_rows),
+            }
+            chosen = {"doc": doc[first], "neighbour": neighbour[first], "score": scores[first].astype(np.float64)}
+            return pa.table(chosen | {name: column.take(asker[first]) for name, column in columns.items()})
 
         indexed = self.documents.where(F.length("phrases") > 0).withColumn("chunk", shard_of(shards, "doc"))
         chunks = by_shard(indexed, "chunk", shards)
@@ -261,9 +291,75 @@ class CorpusIndex:
             offer, "shard int, asker int, phrases binary, tallies binary, sizes binary, docs binary"
         )
         answers = by_shard(offers, "shard", shards).applyInArrow(
-            answer, "asker int, shard int, n_hits binary, docs binary, weights binary"
+            answer, "asker int, shard int, having binary, docs binary, weights binary"
         )
-        return chunks.cogroup(by_shard(answers, "asker", shards)).applyInArrow(choose, "doc long, neighbour long")
+        choices = materialize(chunks.cogroup(by_shard(answers, "asker", shards)).applyInArrow(choose, CHOICE_COLUMNS))
+        certain = choices.where("NOT is_open").select("doc", "neighbour")
+        return certain if choices.where("is_open").isEmpty() else certain.union(_settled(choices))
+
+
+def _lists(values: np.ndarray | pa.Array, row: np.ndarray, n_rows: int) -> pa.Array:
+    """A list for each row, of values that come in the order of their rows."""
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(row, minlength=n_rows)).astype(np.int32), values)
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _common_score() -> Column:
+    """What a document with ``their_common`` phrases and ``their_weight`` scores for the ``common`` ones of a query."""
+    shared = F.zip_with("common", "idfs", lambda own, idf: F.array_contains("their_common", own).cast("int") * idf)
+    return F.col("their_weight") * _total(shared)
+
+
+def _best(score: Column) -> Column:
+    return F.min(F.struct(-score, "neighbour"))["neighbour"].alias("neighbour")
+
+
+def _by_phrase(rows: DataFrame, phrases: str, prefix: str) -> DataFrame:
+    """A row for each ``phrase`` of an array, with its position and one of 64 bits set for each later phrase."""
+
+    def mark(bits: Column, phrase: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), phrase.bitwiseAND(63).cast("int")))
+
+    later = F.slice(phrases, F.col(f"{prefix}at") + 2, F.size(phrases))
+    listed = rows.select("*", F.posexplode(phrases).alias(f"{prefix}at", "phrase"))
+    return listed.withColumn(f"{prefix}later", F.aggregate(later, F.lit(0).cast("long"), mark))
+
+
+def _settled(choices: DataFrame) -> DataFrame:
+    """The exact ``neighbour`` of each open choice: one of its rivals, or the best document for its common phrases.
+
+    Documents with the same common phrases are of one ``kind``. They ask together, and only the two weightiest can be
+    an answer, so copies cost nothing. Two kinds meet at the rarest phrase that they share, and are scored only if the
+    phrases after it could lift them over the score that is known already.
+    """
+    members = choices.where(F.size("common") > 0).withColumn("kind", F.xxhash64("common"))
+    asking = members.where("is_open")
+    theirs = [F.col("doc").alias("neighbour"), *(F.col(name).alias(f"their_{name}") for name in ("weight", "common"))]
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("weight"), "doc"))
+    leaders = members.select("kind", "doc", "weight", "common", "idfs", place.alias("place")).where("place <= 2")
+    leaders = materialize(leaders.join(asking.groupBy("kind").agg(F.min("score").alias("known")), "kind", "left"))
+
+    kinds = leaders.where("place = 1 AND known IS NOT NULL")
+    rest = F.slice("idfs", F.col("at") + 1, F.size("idfs"))
+    unmarked = F.size(rest) - F.bit_count("later")
+    figures = rest[0].alias("idf"), _total(rest).alias("rest"), unmarked.alias("unmarked")
+    asks = _by_phrase(kinds, "common", "").select("phrase", "doc", "known", "later", *figures)
+    postings = _by_phrase(leaders.select(*theirs), "their_common", "their_").drop("their_common")
+    most_shared = F.col("unmarked") + F.bit_count(F.col("later").bitwiseAND(F.col("their_later")))
+    ceiling = F.col("their_weight") * F.least("rest", F.col("idf") * most_shared)
+    hopeful = asks.join(postings.hint("merge"), "phrase").where(ceiling > F.col("known") * BEYOND_ROUNDING)
+    pairs = hopeful.where("doc != neighbour").select("doc", "neighbour").distinct()
+    scored = pairs.join(leaders.select(*theirs).hint("merge"), "neighbour").join(kinds.hint("merge"), "doc")
+    found = kinds.select("kind", "doc").join(scored.groupBy("doc").agg(_best(_common_score())), "doc", "left")
+    named = (F.struct(F.col(name).alias("neighbour"), F.lit(0.0).alias("score")) for name in ("doc", "neighbour"))
+    found = materialize(found.select("kind", F.array(*named).alias("found")))
+
+    rivals = asking.join(found, "kind").select("doc", "common", "idfs", F.inline(F.concat("rivals", "found")))
+    rivals = rivals.where("doc != neighbour").join(members.select(*theirs).hint("merge"), "neighbour", "left")
+    return rivals.groupBy("doc").agg(_best(F.col("score") + F.coalesce(_common_score(), F.lit(0.0))))
 
 
 def _postings(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:

@@ -98,8 +98,8 @@ def pack_by_retrieval(
     ``ids`` as little-endian unsigned 32-bit integers. Every id is in exactly one piece. A shard holds about
     ``shard_bytes`` of text, its number is the upper 32 bits of ``sequence_id``, and only its last sequence is short.
 
-    The corpus index keeps at least one of every ``stride`` phrases in a row, and a document reads the ``probes``
-    best postings of each of its phrases. With 1 and None, that search is exact.
+    The corpus index keeps at least one of every ``stride`` phrases in a row, or with 1 all. The search in it is
+    exact: a document first reads the ``probes`` best postings of each phrase, and the rest if they could matter.
 
     Every row is a document, also with a null or repeated id. A null text is empty and has only the end
     id; a long one runs over as many sequences as it needs. Ties within a shard go to the smaller id. Other

@@ -139,6 +139,25 @@ def test_without_limits_the_corpus_index_finds_the_best_score_for_all_phrases(sp
         assert score(seed, found.get(seed, seed)) == pytest.approx(max(score(seed, doc) for doc in range(80)))
 
 
+@pytest.mark.parametrize(("letters", "probes"), [("abc", 1), ("abcde", 4)])
+def test_the_best_neighbour_is_found_beyond_the_first_postings_of_common_phrases(spark, letters, probes):
+    chance = random.Random(0)
+    texts = [chance.choices(letters, k=chance.randint(4, 40)) for _ in range(150)]
+    texts += texts[:5] * 6 + [[*text, "own", f"end{n}"] for n, text in enumerate(texts[3:20] * 2)]
+    phrases = [{tuple(text[at : at + 4]) for at in range(len(text) - 3)} for text in texts]
+    having, size = Counter(phrase for own in phrases for phrase in own), len(texts)
+    mean = sum(map(len, texts)) / size
+
+    def score(seed, doc):
+        idf = sum(math.log1p((size - n + 0.5) / (n + 0.5)) for n in map(having.get, phrases[seed] & phrases[doc]))
+        return (seed != doc) * idf / (1 + 1.2 * (0.25 + 0.75 * len(texts[doc]) / mean))
+
+    index = CorpusIndex.build(table(spark, list(enumerate(map(" ".join, texts))), "doc long, text string"), stride=1)
+    found = dict(index.best_neighbours(probes).collect())
+    for seed in range(size):
+        assert score(seed, found.get(seed, seed)) == pytest.approx(max(score(seed, doc) for doc in range(size)))
+
+
 def test_every_id_of_odd_rows_is_in_one_piece_and_copies_spread_over_shards(spark, word_encoder):
     rows = [
         (1, None), (2, ""), (None, "no id"), (3, "very long text " * 10_000), *[(4, "the same row again " * 10)] * 1000
