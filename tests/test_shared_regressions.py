@@ -13,7 +13,8 @@ from tests.support import examples, matrix_of, stored
 
 
 def test_a_table_that_is_stored_for_a_block_leaves_no_files(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
+    shared_folder(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(folder.glob("**/rdd-*"))
     with materialized(spark.range(100).repartition(3)) as rows:
         made = set(folder.glob("**/rdd-*")) - before
