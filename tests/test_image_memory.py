@@ -10,8 +10,9 @@ from featureloom.functions.images import COLOUR_32
 from featureloom.sources.image_files import ROWS_PER_BATCH, _images_of, image_batch_scan
 
 
+@pytest.mark.parametrize("name", ["batch 1%", "batch 1%é"])
 @pytest.mark.parametrize("protocol", [3, 4, 5])
-def test_a_large_batch_file_is_read_in_slices(spark, tmp_path, protocol):
+def test_a_large_batch_file_is_read_in_slices(spark, tmp_path, protocol, name):
     class Watched(io.BytesIO):
         def read(self, size):
             assert 0 <= size <= ROWS_PER_BATCH * COLOUR_32.size
@@ -20,7 +21,7 @@ def test_a_large_batch_file_is_read_in_slices(spark, tmp_path, protocol):
     pixels = np.random.default_rng(0).integers(0, 256, (2 * ROWS_PER_BATCH + 5, COLOUR_32.size), np.uint8)
     content = pickle.dumps({b"data": pixels, b"labels": list(range(len(pixels)))}, protocol)
     assert sum(map(len, _images_of(Watched(content), "batch", COLOUR_32.size))) == len(pixels)
-    (tmp_path / "batch 1%é").write_bytes(content)
+    (tmp_path / name).write_bytes(content)
     found = image_batch_scan(spark, str(tmp_path)).toArrow().sort_by("batch_offset").to_pydict()
     assert found["batch_offset"] == found["class_id"] == list(range(len(pixels)))
-    assert b"".join(found["pixels"]) == pixels.tobytes() and set(found["batch_file"]) == {"batch 1%é"}
+    assert b"".join(found["pixels"]) == pixels.tobytes() and set(found["batch_file"]) == {name}
