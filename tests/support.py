@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from featureloom.functions.arrays import list_rows
@@ -119,3 +120,22 @@ def configured(spark, settings: dict):
 def plan_of(df) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def with_waves(df):
+    """Add four ``features`` that follow from the ``id``."""
+    return df.selectExpr("*", "array(sin(id), sin(2 * id) * 2, sin(3 * id) * 3, sin(4 * id) * 4) AS features")
+
+
+@contextmanager
+def copied_columns(spark):
+    """The names of the columns that are cached, checkpointed or dealt to tasks within the block."""
+    kind, names = type(spark.range(0)), set()
+
+    def noting(method):
+        return lambda df, *arguments: names.update(df.columns) or method(df, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("persist", "checkpoint", "repartitionById"):
+            patch.setattr(kind, name, noting(getattr(kind, name)))
+        yield names
