@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from featureloom import runtime
+from featureloom.operators import timeline
 from featureloom.session import build_session
 from tests import odd_tables
+from tests.support import configured
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +47,13 @@ def odd_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def no_data(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """A few hundred rows count as a large table, and Spark broadcasts nothing by itself."""
+    monkeypatch.setattr(runtime, "TASK_ROWS", 150)
+    monkeypatch.setattr(runtime, "LEAST_ROW_BYTES", 0)
+    monkeypatch.setattr(timeline, "STORED_BYTES_PER_ROW", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
