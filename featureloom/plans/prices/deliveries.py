@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from featureloom.catalog import job
 from featureloom.functions.clock import DAY
-from featureloom.operators.windows import latest_versions, sums_and_counts
+from featureloom.operators.windows import sums_and_counts
 from featureloom.plans.prices.bars import BAR_KEY, BY_SYMBOL, keyed_rows
 from featureloom.plans.prices.features import base_features
 from featureloom.plans.prices.indicators import LAGS, QUANTITIES
@@ -52,7 +52,7 @@ def merge_bars(stored: RevisedTable, delivered: DataFrame) -> DataFrame:
     A bar's revision is its ``bar_id``, so neither the order of deliveries nor repeats matter.
     """
     with cached(BY_SYMBOL.with_day(delivered)) as arrived:
-        stored.append(latest_versions(arrived, stored.key, "bar_id"), F.col("bar_id"))
+        stored.sized_for(arrived).upsert(arrived, "bar_id")
         return freeze(arrived.select("symbol", "trade_day").distinct())
 
 

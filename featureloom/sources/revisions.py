@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -10,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featureloom import runtime
 from featureloom.operators.windows import latest_versions
-from featureloom.runtime import local_table
+from featureloom.runtime import broadcast_if_small, dealt, local_table, materialize, partitions_for
 from featureloom.sources import files
 from featureloom.sources.outputs import Outputs
 
+TASK = "_task"
+
 
 @dataclass(frozen=True)
 class RevisedTable:
@@ -23,6 +28,9 @@ class RevisedTable:
     The key includes the date column ``day`` and begins with the name of a series. A change appends only the rows
     that it changes, and nothing is rewritten. Applying it again, wholly or after a part of it, is harmless, so a
     stopped job needs no log but only to repeat its last step. There is one writer at a time.
+
+    A large change is shuffled once, into ``partitions`` that each hold a few of the ``day_parts`` of some days. Its
+    rows share a number ``change``, which promises that no key occurs twice among them.
     """
 
     spark: SparkSession
@@ -30,6 +38,15 @@ class RevisedTable:
     columns: str
     key: Sequence[str]
     day: str
+    partitions: int | None = None
+    day_parts: int = 1
+
+    def sized_for(self, rows: DataFrame) -> RevisedTable:
+        """This table, ready for a change with about as many rows on each day as ``rows``, which are cheap to read."""
+        if not (partitions := partitions_for(rows)):
+            return self
+        busiest = rows.groupBy(self.day).count().agg(F.max("count")).first()[0]
+        return replace(self, partitions=partitions, day_parts=math.ceil(busiest / runtime.TASK_ROWS))
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose series, or series and day, is in a small or stored table."""
@@ -38,15 +55,26 @@ class RevisedTable:
     def append(self, rows: DataFrame, revision: Column, deleted: Column | bool = False) -> None:
         """Store rows that replace those of their keys with a smaller ``revision``."""
         revised = rows.select(*self._names, revision.cast("bigint").alias("revision"), F.lit(deleted).alias("deleted"))
-        clustered = revised.hint("rebalance", self.day).sortWithinPartitions(self.day, *self.key)
-        clustered.write.partitionBy(self.day).mode("append").parquet(self.folder)
+        if TASK in rows.columns:
+            clustered = revised.withColumn("change", F.lit(secrets.randbits(63)).cast("bigint"))
+        else:
+            clustered = revised.hint("rebalance", self.day)
+        ordered = clustered.sortWithinPartitions(*self._order)
+        ordered.write.partitionBy(self.day).mode("append").parquet(self.folder, compression="zstd")
+
+    def upsert(self, rows: DataFrame, revision: str) -> None:
+        """Store the row of each key that has the greatest value in the column ``revision``."""
+        self.append(latest_versions(*self._grouped(rows), revision), F.col(revision))
 
     def merge(self, rows: DataFrame, within: DataFrame) -> None:
         """Insert, update and delete until the series and days of ``within`` hold what ``rows`` has for them."""
         values = F.struct(*(name for name in self._names if name not in self.key))
         stored = self._latest(within).select(*self.key, "revision", F.when(~F.col("deleted"), values).alias("stored"))
-        wanted = rows.join(within, within.columns, "left_semi").select(*self.key, values.alias("wanted"))
-        changed = wanted.join(stored, list(self.key), "full").where("NOT wanted <=> stored")
+        scope = broadcast_if_small(within) if self.partitions else within
+        wanted = rows.join(scope, within.columns, "left_semi").select(*self.key, values.alias("wanted"))
+        both, keys = self._grouped(wanted.unionByName(stored, allowMissingColumns=True))
+        sides = (F.first(name, ignorenulls=True).alias(name) for name in ("wanted", "stored", "revision"))
+        changed = both.groupBy(*keys).agg(*sides).where("NOT wanted <=> stored")
         revision = F.coalesce("revision", F.lit(0)) + 1
         self.append(changed.select("*", "wanted.*"), revision, deleted=F.isnull("wanted"))
 
@@ -67,15 +95,39 @@ class RevisedTable:
     def _names(self) -> list[str]:
         return StructType.fromDDL(self.columns).names
 
+    @property
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([self.day, *self.key]))
+
+    def _grouped(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of a change and the columns to group them by. A large one then lies where it will be written."""
+        if not self.partitions:
+            return rows, self._order
+        part = F.pmod(F.xxhash64(*self.key), F.lit(self.day_parts))
+        task = F.pmod(F.unix_date(self.day).cast("bigint") * self.day_parts + part, F.lit(self.partitions))
+        return rows.withColumn(TASK, task.cast("int")).repartitionById(self.partitions, TASK), [*self._order, TASK]
+
     def _latest(self, within: DataFrame | None) -> DataFrame:
         schema = f"{self.columns}, revision bigint, deleted boolean"
         if not files.exists(self.spark, self.folder):
             return local_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(self.folder)
+        rows = self.spark.read.schema(f"{schema}, change bigint").parquet(self.folder)
         if within is not None:
             # Plain filters let Spark skip the folders of other days and the row groups of other series.
             series, days = self.key[0], [F.collect_set(self.day)] if self.day in within.columns else []
             first, last, *days = within.agg(F.min(series), F.max(series), *days).first()
             rows = rows.where(F.col(series).between(first, last) & (F.col(self.day).isin(*days) if days else True))
-            rows = rows.join(within, within.columns, "left_semi")
-        return latest_versions(rows, self.key, "revision")
+            rows = rows.join(broadcast_if_small(within), within.columns, "left_semi")
+        if not partitions_for(rows):
+            return latest_versions(rows.drop("change"), self.key, "revision")
+        single, revised = self._by_changes(rows)
+        versions = dealt(revised, partitions_for(revised), *self.key)
+        return latest_versions(versions, self.key, "revision").unionByName(single)
+
+    def _by_changes(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the series and days that one change wrote alone, which need no shuffle, and all others."""
+        rows = rows.withColumn("_group", F.xxhash64(self.key[0], self.day))
+        is_single = (F.count("change") == F.count("*")) & (F.min("change") == F.max("change"))
+        groups = rows.groupBy("_group").agg(is_single.alias("is_single"))
+        revised = broadcast_if_small(materialize(groups.where("NOT is_single").select("_group")))
+        return tuple(rows.join(revised, "_group", how).drop("_group", "change") for how in ("left_anti", "left_semi"))
