@@ -76,7 +76,7 @@ def refresh_features(outputs: Outputs, delivered: DataFrame) -> None:
     opening = history.where(~in_reach).groupBy("symbol").agg(*(F.sum(name).alias(name) for name in amounts))
     features = base_features(nearby.select(*BAR_KEY, *QUANTITIES.values()), opening)
     stale = freeze(history.where(F.col("trade_day") >= F.col("first_day")).select("symbol", "trade_day"))
-    trading_table(outputs, "features", FEATURE_COLUMNS).merge(features, stale)
+    trading_table(outputs, "features", FEATURE_COLUMNS).sized_for(nearby).merge(features, stale)
 
 
 def _apply_deliveries(data: Data, progress: Outputs, apply: Callable[[DataFrame], object]) -> None:
