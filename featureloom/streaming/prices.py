@@ -44,7 +44,8 @@ def keep_rolling_stats(
         stale = freeze(arrived.select("symbol", F.explode(reached).alias("trade_day")).distinct())
         needed = stale.unionByName(stale.withColumn("trade_day", F.date_sub("trade_day", 1)))
         with cached(bars.read(needed)) as nearby:
-            stats.merge(BY_SYMBOL.with_day(trailing_hour(nearby, BY_SYMBOL.sized_for(nearby))), stale)
+            fresh = trailing_hour(nearby, BY_SYMBOL.sized_for(nearby))
+            stats.sized_for(nearby).merge(BY_SYMBOL.with_day(fresh), stale)
 
     feed = keyed_rows(PRICE_BARS.read_stream(spark, data, files_per_batch))
     run_streams(outputs, {"stats": feed.writeStream.foreachBatch(revise)}, every)
