@@ -9,6 +9,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featureloom.functions.arrays import flat_values
 from featureloom.functions.draws import scramble
 from featureloom.llm.batches import (
     count_per_row,
@@ -46,6 +48,10 @@ TALLY_PARTS = 16
 HASHING_BYTES = 1 << 19
 # Weights travel in single precision, so a score counts as higher only if it is more than this many times another.
 BEYOND_ROUNDING = 1 + 5e-7
+# The documents of one common phrase are compared in tiles, with about so many documents and phrases on each side.
+TILE_DOCUMENTS = 4096
+TILE_PHRASES = 1 << 18
+QUERIES_AT_ONCE = 64
 
 CHOICE_COLUMNS = """doc long, neighbour long, score double, is_open boolean, weight double,
     common array<long>, idfs array<double>, rivals array<struct<neighbour: long, score: double>>"""
@@ -317,43 +323,119 @@ def _best(score: Column) -> Column:
     return F.min(F.struct(-score, "neighbour"))["neighbour"].alias("neighbour")
 
 
-def _by_phrase(rows: DataFrame, phrases: str, prefix: str) -> DataFrame:
-    """A row for each ``phrase`` of an array, with its position and one of 64 bits set for each later phrase."""
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each common ``phrase`` of each document, how many are ``left`` from it on, and the weight ``needed`` to win.
 
-    def mark(bits: Column, phrase: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), phrase.bitwiseAND(63).cast("int")))
-
-    later = F.slice(phrases, F.col(f"{prefix}at") + 2, F.size(phrases))
-    listed = rows.select("*", F.posexplode(phrases).alias(f"{prefix}at", "phrase"))
-    return listed.withColumn(f"{prefix}later", F.aggregate(later, F.lit(0).cast("long"), mark))
+    A document that first meets this one at that phrase must weigh more than that to beat the ``known`` score. None
+    can at the last phrase, since the weightiest postings of every phrase have been read.
+    """
+    for batch in batches:
+        (phrases, lengths), idfs = flat_values(batch["common"]), flat_values(batch["idfs"])[0]
+        row, ends = owners_of(lengths), offsets_of(lengths)[1:]
+        rest = np.concatenate([own[::-1].cumsum()[::-1] for own in np.split(idfs, ends)])
+        left, known = ends[row] - np.arange(len(row)), batch["known"].fill_null(np.inf).to_numpy()
+        needed = np.where(left > 1, known[row] * BEYOND_ROUNDING / rest, np.inf)
+        own = {name: batch[name].take(row) for name in ("doc", "weight")}
+        yield pa.record_batch(own | {"phrase": phrases, "left": left.astype(np.int32), "needed": needed})
+
+
+def _tile_scores(queries: pa.Table, answers: pa.Table) -> Iterator[np.ndarray]:
+    """The scores of all answers for a few queries at a time, by an inverted index of the answers' phrases."""
+    phrases, lengths = flat_values(answers["common"])
+    order, size = np.argsort(phrases), len(answers)
+    phrases, docs = phrases[order], owners_of(lengths)[order]
+    starts = np.flatnonzero(np.append(True, phrases[1:] != phrases[:-1]))
+    phrases, counts = phrases[starts], np.append(starts[1:], len(docs)) - starts
+    is_dense = counts >= DENSE_SHARE * size
+    dense, dense_row = np.zeros((is_dense.sum(), size)), np.cumsum(is_dense) - 1
+    dense[owners_of(counts[is_dense]), docs[np.repeat(is_dense, counts)]] = 1
+
+    for some in (queries.slice(at, QUERIES_AT_ONCE) for at in range(0, len(queries), QUERIES_AT_ONCE)):
+        (asked, lengths), idfs = flat_values(some["common"]), flat_values(some["idfs"])[0]
+        query, term = owners_of(lengths), np.minimum(np.searchsorted(phrases, asked), len(phrases) - 1)
+        frequent, rare = ((phrases[term] == asked) & (is_dense[term] == wanted) for wanted in (True, False))
+        amounts, n_hits = np.zeros((len(some), len(dense))), counts[term[rare]]
+        amounts[query[frequent], dense_row[term[frequent]]] = idfs[frequent]
+        cells = np.repeat(query[rare] * size, n_hits) + docs[ranges(starts[term[rare]], n_hits)]
+        from_rare = np.bincount(cells, np.repeat(idfs[rare], n_hits), len(some) * size).reshape(-1, size)
+        yield (amounts @ dense + from_rare) * answers["weight"].to_numpy()
+
+
+def _best_in_tiles(rows: pa.Table) -> pa.Table:
+    """For each row that ``asks``, the best of its tile that ``answers``, if that beats the known score."""
+    rows = rows.sort_by([(name, "ascending") for name in ("phrase", "tile", "doc")]).combine_chunks()
+    phrase, tile, asks, answers = (rows[name].to_numpy() for name in ("phrase", "tile", "asks", "answers"))
+    borders = np.flatnonzero(np.concatenate([[True], (phrase[1:] != phrase[:-1]) | (tile[1:] != tile[:-1]), [True]]))
+    queries = rows.select(["doc", "common", "idfs", "known"]).filter(asks)
+    offered = rows.select(["doc", "common", "weight"]).filter(answers)
+    docs, others = queries["doc"].to_numpy(), offered["doc"].to_numpy()
+    neighbours, best = np.zeros_like(docs), np.zeros(len(docs))
+    for (at, first), (end, last) in pairwise(zip(offsets_of(asks)[borders], offsets_of(answers)[borders])):
+        for scores in _tile_scores(queries[at:end], offered[first:last]) if at < end and first < last else ():
+            some = slice(at, at := at + len(scores))
+            scores[docs[some, None] == others[first:last]] = 0
+            best[some] = scores.max(axis=1)
+            neighbours[some] = others[first + scores.astype(np.float32).argmax(axis=1)]
+    found = pa.table({"doc": docs, "neighbour": neighbours, "score": best.astype(np.float32)})
+    return found.filter(best > queries["known"].to_numpy() * BEYOND_ROUNDING)
+
+
+def _better_neighbours(leaders: DataFrame) -> DataFrame:
+    """Each ``doc`` whose ``known`` score another of the stored ``leaders`` beats, with the best such ``neighbour``.
+
+    Two documents are scored at the rarest phrase that they share, so only the phrases from there on travel. Of phrases
+    that the same documents have, only the first is visited. Pairs exist only inside a task, one tile at a time.
+    """
+    entries = leaders.select("doc", "weight", "common", "idfs", "known").mapInArrow(
+        _entries, "doc long, weight double, phrase long, left int, needed double"
+    )
+    crowds = entries.groupBy("phrase").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("doc")).alias("crowd"),
+        F.sum("left").alias("load"),
+        F.max("weight").alias("top"),
+        F.min("needed").alias("least"),
+    )
+    first = F.max(F.struct("load", "phrase", "top")).alias("first")
+    visited = crowds.where("size > 1 AND top > least").groupBy("crowd", "size").agg(first)
+    n_parts = F.ceil(F.greatest(F.col("size") / TILE_DOCUMENTS, F.col("first.load") / TILE_PHRASES))
+    visited = materialize(visited.select("first.*", F.least(n_parts, "size").alias("parts")))
+    parts, left = F.col("parts"), F.col("left")
+    shards = shards_for(visited.agg(F.sum(F.col("load") * parts)).first()[0], POSTINGS_PER_SHARD)
+
+    # Tile number ``i * parts + j`` holds the queries of part ``i`` and the answers of part ``j``.
+    own, may_lose = shard_of(parts, "doc"), F.col("top") > F.col("needed")
+    answering, asking = F.sequence(own, parts * parts - 1, parts), F.sequence(own * parts, own * parts + parts - 1)
+    tile = F.explode(F.when(may_lose, F.array_union(answering, asking)).otherwise(answering))
+    asks = may_lose & F.col("tile").between(own * parts, own * parts + parts - 1)
+    met = entries.drop("weight").join(visited.hint("merge"), "phrase").join(leaders.hint("merge"), "doc")
+    tiles = met.withColumn("tile", tile).select(
+        *("phrase", "tile", "doc", "weight", "known"),
+        asks.alias("asks"),
+        (F.col("tile") % parts == own).alias("answers"),
+        F.slice("common", -left, left).alias("common"),
+        F.when(asks, F.slice("idfs", -left, left)).alias("idfs"),
+        shard_of(shards, "phrase", "tile").alias("shard"),
+    )
+    found = by_shard(tiles, "shard", shards).applyInArrow(_best_in_tiles, "doc long, neighbour long, score float")
+    return found.groupBy("doc").agg(_best(F.col("score")))
 
 
 def _settled(choices: DataFrame) -> DataFrame:
     """The exact ``neighbour`` of each open choice: one of its rivals, or the best document for its common phrases.
 
     Documents with the same common phrases are of one ``kind``. They ask together, and only the two weightiest can be
-    an answer, so copies cost nothing. Two kinds meet at the rarest phrase that they share, and are scored only if the
-    phrases after it could lift them over the score that is known already.
+    an answer, so copies cost nothing.
     """
     members = choices.where(F.size("common") > 0).withColumn("kind", F.xxhash64("common"))
     asking = members.where("is_open")
     theirs = [F.col("doc").alias("neighbour"), *(F.col(name).alias(f"their_{name}") for name in ("weight", "common"))]
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("weight"), "doc"))
     leaders = members.select("kind", "doc", "weight", "common", "idfs", place.alias("place")).where("place <= 2")
-    leaders = materialize(leaders.join(asking.groupBy("kind").agg(F.min("score").alias("known")), "kind", "left"))
-
-    kinds = leaders.where("place = 1 AND known IS NOT NULL")
-    rest = F.slice("idfs", F.col("at") + 1, F.size("idfs"))
-    unmarked = F.size(rest) - F.bit_count("later")
-    figures = rest[0].alias("idf"), _total(rest).alias("rest"), unmarked.alias("unmarked")
-    asks = _by_phrase(kinds, "common", "").select("phrase", "doc", "known", "later", *figures)
-    postings = _by_phrase(leaders.select(*theirs), "their_common", "their_").drop("their_common")
-    most_shared = F.col("unmarked") + F.bit_count(F.col("later").bitwiseAND(F.col("their_later")))
-    ceiling = F.col("their_weight") * F.least("rest", F.col("idf") * most_shared)
-    hopeful = asks.join(postings.hint("merge"), "phrase").where(ceiling > F.col("known") * BEYOND_ROUNDING)
-    pairs = hopeful.where("doc != neighbour").select("doc", "neighbour").distinct()
-    scored = pairs.join(leaders.select(*theirs).hint("merge"), "neighbour").join(kinds.hint("merge"), "doc")
-    found = kinds.select("kind", "doc").join(scored.groupBy("doc").agg(_best(_common_score())), "doc", "left")
+    leaders = leaders.join(asking.groupBy("kind").agg(F.min("score").alias("known")), "kind", "left")
+    leaders = materialize(leaders.withColumn("known", F.when(F.col("place") == 1, F.col("known"))))
+
+    found = leaders.dropna(subset="known").select("kind", "doc").join(_better_neighbours(leaders), "doc", "left")
     named = (F.struct(F.col(name).alias("neighbour"), F.lit(0.0).alias("score")) for name in ("doc", "neighbour"))
     found = materialize(found.select("kind", F.array(*named).alias("found")))
 
