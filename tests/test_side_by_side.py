@@ -36,3 +36,9 @@ def assert_shared_and_alike(monkeypatch, weightings, n_rows):
 @pytest.mark.parametrize("n_rows", [1, 500])
 def test_counts_share_their_common_columns(monkeypatch, n_rows):
     assert_shared_and_alike(monkeypatch, [Weighting(own, None) for own in VOCABULARIES], n_rows)
+
+
+@pytest.mark.parametrize("n_rows", [1, 500])
+def test_unit_length_weights_share_them_too(monkeypatch, n_rows):
+    weighted = [Weighting(own, 1 + np.sqrt(own + len(own))) for own in VOCABULARIES]
+    assert_shared_and_alike(monkeypatch, [*weighted, Weighting(VOCABULARIES[2], None)], n_rows)
