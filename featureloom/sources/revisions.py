@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from featureloom import runtime
 from featureloom.operators.windows import latest_versions
-from featureloom.runtime import broadcast_if_small, dealt, local_table, materialize, partitions_for
+from featureloom.runtime import broadcast_if_small, dealt, freeze, local_table, materialize, partitions_for
 from featureloom.sources import files
 from featureloom.sources.outputs import Outputs
 
@@ -50,7 +50,21 @@ class RevisedTable:
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose series, or series and day, is in a small or stored table."""
-        return self._latest(within).where(~F.col("deleted")).select(*self._names)
+        return self._current(self._latest(within))
+
+    def read_by_day(self, within: DataFrame) -> DataFrame:
+        """Like ``read``, but many rows come in partitions of bounded size that keep a series' day together.
+
+        A split of the files holds far more rows than a task can sort. Only a day too large for one task is parted.
+        """
+        rows, series_day = self._revisions(within), [self.key[0], self.day]
+        if not (partitions := partitions_for(rows)):
+            return self._current(latest_versions(rows, self.key, "revision"))
+        sizes = rows.groupBy(*series_day).agg(F.ceil(F.count("*") / runtime.TASK_ROWS).alias("_parts"))
+        sized = rows.join(freeze(sizes.where("_parts > 1")), series_day, "left")
+        part = F.pmod(F.xxhash64(*self.key), F.coalesce("_parts", F.lit(1)))
+        versions = dealt(sized.withColumn("_part", part), partitions, *series_day, "_part")
+        return self._current(latest_versions(versions, [*self.key, "_part"], "revision"))
 
     def append(self, rows: DataFrame, revision: Column, deleted: Column | bool = False) -> None:
         """Store rows that replace those of their keys with a smaller ``revision``."""
@@ -107,17 +121,24 @@ class RevisedTable:
         task = F.pmod(F.unix_date(self.day).cast("bigint") * self.day_parts + part, F.lit(self.partitions))
         return rows.withColumn(TASK, task.cast("int")).repartitionById(self.partitions, TASK), [*self._order, TASK]
 
-    def _latest(self, within: DataFrame | None) -> DataFrame:
-        schema = f"{self.columns}, revision bigint, deleted boolean"
+    def _current(self, latest: DataFrame) -> DataFrame:
+        return latest.where(~F.col("deleted")).select(*self._names)
+
+    def _revisions(self, within: DataFrame | None) -> DataFrame:
+        schema = f"{self.columns}, revision bigint, deleted boolean, change bigint"
         if not files.exists(self.spark, self.folder):
             return local_table(self.spark, [], schema)
-        rows = self.spark.read.schema(f"{schema}, change bigint").parquet(self.folder)
+        rows = self.spark.read.schema(schema).parquet(self.folder)
         if within is not None:
             # Plain filters let Spark skip the folders of other days and the row groups of other series.
             series, days = self.key[0], [F.collect_set(self.day)] if self.day in within.columns else []
             first, last, *days = within.agg(F.min(series), F.max(series), *days).first()
             rows = rows.where(F.col(series).between(first, last) & (F.col(self.day).isin(*days) if days else True))
             rows = rows.join(broadcast_if_small(within), within.columns, "left_semi")
+        return rows
+
+    def _latest(self, within: DataFrame | None) -> DataFrame:
+        rows = self._revisions(within)
         if not partitions_for(rows):
             return latest_versions(rows.drop("change"), self.key, "revision")
         single, revised = self._by_changes(rows)

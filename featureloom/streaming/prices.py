@@ -71,7 +71,7 @@ def keep_daily_features(
     def revise(arrived: DataFrame, _batch: int) -> None:
         touched = merge_bars(bars, arrived)
         changed = touched.groupBy("symbol").agg(F.min("trade_day").alias("first_day"))
-        fresh = daily_levels(bars.read(touched))
+        fresh = daily_levels(bars.read_by_day(touched))
         others = daily.read(changed.select("symbol")).join(touched, SYMBOL_DAY, "left_anti").join(changed, "symbol")
         later = others.where(F.col("trade_day") > F.col("first_day")).select(*SYMBOL_DAY)
         levels = fresh.unionByName(others.select(*fresh.columns))
