@@ -3,8 +3,9 @@
 Each mini-batch is shared out among the replicas. Every replica reads the same state from the shared
 folder and takes a number of steps on its shares in a task of its own. A shuffle then averages weights and
 optimiser state piece by piece, by the replicas' row counts, and stores them for the next round. Only a state
-of a few megabytes is averaged on the submitting machine. A lost executor costs only its part of one round. A
-``Schedule`` fixes all of this, so neither the number of cores nor that of partitions changes the result.
+of a few megabytes is averaged on the submitting machine, broadcast, and stored once an epoch. A lost executor costs
+only its part of one round. A ``Schedule`` fixes all of this, so neither the number of cores nor that of partitions
+changes the result.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -22,11 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.learning.blocks import Block, Blocks, packed
+from featureloom.runtime import broadcasting
 from featureloom.sources import files
 from featureloom.sources.scratch import Scratch, stored_rows
 from featureloom.sources.tensors import Tensors
 
 UPDATE_CHUNK = 1 << 15
+# The momentum of a rarely used weight decays into subnormal numbers, on which arithmetic is many times slower.
+# So it is cleared on the way there, when it is already far too small to change the weight.
+SPENT_MOMENTUM, STEPS_PER_CLEARING = 1e-28, 32
 
 # The state is stored and averaged in pieces of this many values.
 PIECE_VALUES = 1 << 17
@@ -98,6 +104,8 @@ class Adam:
             fast, slow = _next_step(state, *self.decays)
             for name, gradient in gradients.items():
                 mean, square = state[VELOCITY + name], state[SQUARE + name]
+                if state[STEPS].item() % STEPS_PER_CLEARING == 0:
+                    mean[np.abs(mean) < SPENT_MOMENTUM] = 0
                 mean += fast * (gradient - mean)
                 square += slow * (gradient**2 - square)
                 state[name] -= self.rate * mean / (np.sqrt(square) + self.epsilon)
@@ -160,6 +168,12 @@ class Measured(NamedTuple):
     accuracy: float | None = None
 
 
+def _tensors_in(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> Tensors:
+    """Views of the tensors that lie end to end in ``flat``."""
+    parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+
+
 @dataclass(frozen=True)
 class _StoredState:
     """The files in which all tensors of the given ``shapes`` lie end to end, a numbered piece in each row."""
@@ -169,12 +183,10 @@ class _StoredState:
 
     def read(self) -> tuple[np.ndarray, Tensors]:
         """All values, and the tensors as views of them."""
-        sizes = [math.prod(shape) for shape in self.shapes.values()]
-        flat = np.empty(sum(sizes), np.float32)
+        flat = np.empty(sum(map(math.prod, self.shapes.values())), np.float32)
         for piece, content in stored_rows(self.uris, ["piece", "content"]):
             flat[piece.as_py() * PIECE_VALUES :][:PIECE_VALUES] = np.frombuffer(content.as_buffer(), np.float32)
-        parts = zip(self.shapes.items(), np.split(flat, np.cumsum(sizes)))
-        return flat, {name: part.reshape(shape) for (name, shape), part in parts}
+        return flat, _tensors_in(flat, self.shapes)
 
 
 def _pieces(flat: np.ndarray, replica: int = 0, n_rows: int = 0, loss: float = 0.0) -> Iterator[pa.RecordBatch]:
@@ -225,14 +237,12 @@ class Training:
 
     def epoch(self, gradient: Gradient, optimizer: Optimizer, number: int) -> float:
         """Train once on every row that is not held out, and return their mean loss on the way."""
-        replicas, seen = self._schedule.replicas, np.zeros(2)
-        for turn in np.random.default_rng(number).permutation(self._blocks.shards // replicas).tolist():
-            train = self._replica(gradient, optimizer, number)
-            averaged = self._averaged(self._blocks.abreast(turn, replicas).map(train, PIECE_COLUMNS))
-            if figures := next(stored_rows(averaged.inputFiles(), ["n_rows", "loss"]), None):
-                self._keep(averaged, self._state.shapes)
-                seen += [figure.as_py() for figure in figures]
-        return float(seen[1] / seen[0]) if seen[0] else math.nan
+        replicas = self._schedule.replicas
+        turns = np.random.default_rng(number).permutation(self._blocks.shards // replicas).tolist()
+        is_small = 4 * self._n_values() * replicas <= MAX_COLLECTED_BYTES
+        rounds = self._collected_rounds if is_small else self._shuffled_rounds
+        n_rows, loss = rounds(turns, self._replica(gradient, optimizer, number))
+        return float(loss / n_rows) if n_rows else math.nan
 
     def measure(
         self, figures: Callable[[Tensors, pa.Table], np.ndarray], batch_size: int, only_held_out: bool = False
@@ -259,15 +269,37 @@ class Training:
             sides[side] = Measured(int(sums[0]), *(sums[1:] / sums[0]).tolist())
         return sides[0], sides[1]
 
-    def _averaged(self, trained: DataFrame) -> DataFrame:
-        """The stored mean of the replicas' states, which is the same whichever way it is taken."""
-        replicas, n_values = self._schedule.replicas, sum(map(math.prod, self._state.shapes.values()))
-        if 4 * n_values * replicas <= MAX_COLLECTED_BYTES:
-            copies = trained.toArrow()
-            means = [_average(copies.filter(pc.field("piece") == piece)) for piece in copies["piece"].unique()]
-            return self._scratch.put(pa.concat_tables(means or [copies]))
-        by_piece = trained.repartitionById(min(math.ceil(n_values / PIECE_VALUES), replicas), "piece").groupBy("piece")
-        return self._scratch.write(by_piece.applyInArrow(_average, PIECE_COLUMNS), "none")
+    def _n_values(self) -> int:
+        return sum(map(math.prod, self._state.shapes.values()))
+
+    def _collected_rounds(self, turns: list[int], train: Callable) -> np.ndarray:
+        """Train a small state, which is stored only at the end. Returns the number of rows and their summed loss."""
+        flat, seen = self._state.read()[0], np.zeros(2)
+        for turn in turns:
+            with broadcasting(self._blocks.frame.sparkSession, flat) as shared:
+                work = partial(train, lambda shared=shared: shared.value.copy())
+                trained = self._blocks.collect_abreast(turn, self._schedule.replicas, work, PIECE_COLUMNS)
+            if any(map(len, trained)):
+                copies = pa.Table.from_batches(trained).sort_by("piece")
+                n_copies = len(copies["replica"].unique())
+                means = pa.concat_tables(_average(copies.slice(at, n_copies)) for at in range(0, len(copies), n_copies))
+                flat = np.frombuffer(b"".join(means["content"].to_pylist()), np.float32)
+                seen += [means[name][0].as_py() for name in ("n_rows", "loss")]
+        self.put(_tensors_in(flat, self._state.shapes))
+        return seen
+
+    def _shuffled_rounds(self, turns: list[int], train: Callable) -> np.ndarray:
+        """Like ``_collected_rounds`` and with the same result, for a state that stays in the shared folder."""
+        replicas, seen = self._schedule.replicas, np.zeros(2)
+        for turn in turns:
+            work = partial(train, lambda state=self._state: state.read()[0])
+            trained = self._blocks.abreast(turn, replicas).map(work, PIECE_COLUMNS)
+            by_piece = trained.repartitionById(min(math.ceil(self._n_values() / PIECE_VALUES), replicas), "piece")
+            averaged = self._scratch.write(by_piece.groupBy("piece").applyInArrow(_average, PIECE_COLUMNS), "none")
+            if figures := next(stored_rows(averaged.inputFiles(), ["n_rows", "loss"]), None):
+                self._keep(averaged, self._state.shapes)
+                seen += [figure.as_py() for figure in figures]
+        return seen
 
     def _keep(self, table: DataFrame, shapes: dict[str, tuple[int, ...]]) -> None:
         if self._table is not None:
@@ -275,11 +307,12 @@ class Training:
         self._table, self._state = table, _StoredState(table.inputFiles(), shapes)
 
     def _replica(self, gradient: Gradient, optimizer: Optimizer, epoch: int) -> Callable:
-        state, share = self._state, math.ceil(self._schedule.batch_size / self._schedule.replicas)
+        shapes, share = self._state.shapes, math.ceil(self._schedule.batch_size / self._schedule.replicas)
 
-        def train(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        def train(start: Callable[[], np.ndarray], partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             for block in partition:
-                (flat, own), rows, loss = state.read(), block.rows.filter(pc.invert(block.rows["held_out"])), 0.0
+                flat, rows, loss = start(), block.rows.filter(pc.invert(block.rows["held_out"])), 0.0
+                own = _tensors_in(flat, shapes)
                 step, order = optimizer.stepper(own), np.random.default_rng([epoch, block.shard]).permutation(len(rows))
                 for batch in (rows.take(order[at : at + share]) for at in range(0, len(rows), share)):
                     gradients = gradient(own, batch)
