@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from featureloom.learning.spectral import Directions, direction_table, measured_
 from featureloom.learning.training_set import BLOCK_ROWS, TrainingSet, View, training_set
 from featureloom.operators.ordering import top_per_group, union_batches
 from featureloom.operators.terms import commonest_first, idf, occurrences
-from featureloom.runtime import materialize, run_concurrently, task_count
+from featureloom.runtime import materialized, run_concurrently, task_count
 from featureloom.sources.scratch import Scratch
 from featureloom.stages.classifiers import REGRESSION_TOLERANCE, STEPS_JUDGED, LogisticClassifier, LogisticModel
 from featureloom.stages.reduction import TruncatedSVD
@@ -82,7 +83,10 @@ class TermRecipe:
     def fit(self, training: DataFrame) -> PipelineModel:
         """The fitted ``classifier``. Many rows are not projected for that: as in a search, they stay sparse."""
         if not self.directions or training.count() * self.directions <= MAX_COPIED_VALUES:
-            return self.classifier().fit(training)
+            extractor, *later = self.classifier().getStages()
+            # Each later stage reads all rows again, and making their terms is the costliest part of that.
+            with materialized(extractor.transform(training).select(self.row_id, self.label, "terms")) as terms:
+                return PipelineModel([extractor, *Pipeline(stages=later).fit(terms).stages])
         *weighting, projection = self.features().fit(training).stages
         sparse = PipelineModel(weighting).transform(training)
         with training_set(sparse, "features", [self.row_id], self.label) as rows:
@@ -139,7 +143,7 @@ def _commonest_terms(statistics: DataFrame, word_limits: Sequence[int], k: int)
 class _SharedCounts:
     """One table of term counts from which every recipe's features can be derived, on every fold."""
 
-    def __init__(self, training: DataFrame, recipes: Sequence[TermRecipe], k: int):
+    def __init__(self, training: DataFrame, recipes: Sequence[TermRecipe], k: int, stored: ExitStack):
         self._word_limits = sorted({recipe.max_words for recipe in recipes})
         self._sources = list(dict.fromkeys(map(self._tokenising, recipes)))
         kept = (recipes[0].row_id, recipes[0].label, "fold", "terms")
@@ -147,7 +151,7 @@ class _SharedCounts:
             source.extractor().transform(training).select(*kept, F.lit(number).alias("source"))
             for number, source in enumerate(self._sources)
         ]
-        self._corpora = run_concurrently(training.sparkSession, materialize, corpora)
+        self._corpora = run_concurrently(training.sparkSession, stored.enter_context, map(materialized, corpora))
         sizes = dict(training.groupBy("fold").count().collect())
         statistics = _statistics_without_each_fold(union_batches(self._corpora), [sizes.get(n, 0) for n in range(k)])
         most_terms = max(recipe.max_terms for recipe in recipes)
@@ -236,9 +240,11 @@ def search_terms(
         raise ValueError("either all candidates are projected on directions, or none")
 
     if waiting := [trial for name in recipes for fold in range(k) if (trial := Trial(name, fold)) not in book.scores]:
-        counts = _SharedCounts(training, [recipes[name] for name, _ in waiting], k)
-        fits = {number: counts.regression(recipes[name], fold) for number, (name, fold) in enumerate(waiting)}
-        with training_set(counts.table(), "features", [base.row_id], base.label, counts.views, block_rows) as rows:
-            for scores in (_projected_scores if any(ranks) else regression_scores)(rows, counts.views, fits):
-                book.record({waiting[number]: score for number, score in scores.items()})
+        with ExitStack() as corpora:
+            counts = _SharedCounts(training, [recipes[name] for name, _ in waiting], k, corpora)
+            fits = {number: counts.regression(recipes[name], fold) for number, (name, fold) in enumerate(waiting)}
+            with training_set(counts.table(), "features", [base.row_id], base.label, counts.views, block_rows) as rows:
+                corpora.close()
+                for scores in (_projected_scores if any(ranks) else regression_scores)(rows, counts.views, fits):
+                    book.record({waiting[number]: score for number, score in scores.items()})
     return stored_result(book, candidates, k)
