@@ -20,7 +20,7 @@ from featureloom.llm.pii import PiiDetector
 from featureloom.llm.pii_examples import training_examples
 from featureloom.llm.queries import DOMAIN_TARGETS, pack_documents, quality_classifier
 from featureloom.llm.tables import DOCUMENTS
-from featureloom.runtime import cores
+from featureloom.runtime import cores, trim_workers
 from featureloom.sources.outputs import Outputs
 from featureloom.sources.tables import Data
 
@@ -34,22 +34,30 @@ LEAST_LANGUAGE_FIT = 0.15
 Stage = Callable[[SparkSession, DataFrame, Data], DataFrame]
 
 
-def stage(function: Stage) -> Stage:
-    """Begin a stage by releasing what the earlier ones have left.
+def release(spark: SparkSession) -> None:
+    """Free what finished jobs have left.
 
     Spark drops their shuffle files, broadcasts and plans only at a garbage collection, which may be half an hour off.
-    One on the executors also hands the heap that a join has grown back to the next stage's Python workers.
+    An executor's heap and its Python workers share one allowance, and each would keep the most that it ever needed.
     """
+    gc.collect()
+    spark._jvm.System.gc()
+    collection = F.reflect(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(cores(spark), numPartitions=cores(spark)).select(collection).collect()
+    trim_workers(spark)
+
+
+def stage(function: Stage) -> Stage:
+    """``release`` before a stage, and again between the joins that prepare it and the pass that makes its rows."""
 
     @wraps(function)
-    def after_release(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
-        gc.collect()
-        spark._jvm.System.gc()
-        collection = F.reflect(F.lit("java.lang.System"), F.lit("gc"))
-        spark.range(cores(spark), numPartitions=cores(spark)).select(collection).collect()
-        return function(spark, docs, sf_dir)
-
-    return after_release
+    def with_releases(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
+        release(spark)
+        rows = function(spark, docs, sf_dir)
+        release(spark)
+        return rows
+
+    return with_releases
 
 
 @stage

@@ -33,7 +33,7 @@ from featureloom.llm.batches import (
     unpack_rows,
 )
 from featureloom.llm.shards import by_shard, shard_of, shards_for
-from featureloom.runtime import materialize
+from featureloom.runtime import materialize, trim_workers
 
 # The usual BM25 settings for term saturation and length normalisation.
 K1, B = 1.2, 0.75
@@ -300,6 +300,7 @@ class CorpusIndex:
             answer, "asker int, shard int, having binary, docs binary, weights binary"
         )
         choices = materialize(chunks.cogroup(by_shard(answers, "asker", shards)).applyInArrow(choose, CHOICE_COLUMNS))
+        trim_workers(choices.sparkSession)
         certain = choices.where("NOT is_open").select("doc", "neighbour")
         return certain if choices.where("is_open").isEmpty() else certain.union(_settled(choices))
 

@@ -18,7 +18,7 @@ Shingles are compared by 59-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -41,7 +41,7 @@ from featureloom.llm.components import (
 )
 from featureloom.llm.shards import by_shard, scratch_tables, shard_of, shards_for
 from featureloom.operators.ordering import union_batches
-from featureloom.runtime import cores, freeze, materialize
+from featureloom.runtime import cores, freeze, materialize, trim_workers
 
 # A token is a shingle's place in the global order: its frequency class in the top bits, then its hash.
 CLASS_BITS = 5
@@ -53,6 +53,8 @@ NODE_LOAD = 1024
 SUFFIX_PARTS = 16
 # The most cells of an incidence matrix that a task holds at once.
 MATRIX_CELLS = 4 << 20
+# So many pairs go through the filters together.
+PAIRS_AT_ONCE = 1 << 15
 # A task that drops repeated texts remembers at most this many.
 REMEMBERED_TEXTS = 500_000
 
@@ -211,23 +213,29 @@ class OrderedSets:
 
     def overlaps(self, left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many of their first ``lengths`` tokens each ``left`` set has in common with each ``right`` set."""
-        tokens = [self.tokens[ranges(self.starts[side], lengths[side])] for side in (left, right)]
-        distinct, codes = np.unique(np.concatenate(tokens), return_inverse=True)
-        codes = np.split(codes, [len(tokens[0])])
-        common = np.logical_and(*(np.bincount(side, minlength=len(distinct)) for side in codes))
-        column_of = np.where(common, np.cumsum(common) - 1, -1)
-        sides = [(len(side), owners_of(lengths[side]), column_of[own]) for side, own in zip((left, right), codes)]
+
+        def held(side: np.ndarray) -> np.ndarray:
+            return self.tokens[ranges(self.starts[side], lengths[side])]
+
+        distinct = pc.unique(held(right))
+        codes = [pc.index_in(held(side), distinct).fill_null(-1).to_numpy() for side in (left, right)]
+        common = np.bincount(codes[0] + 1, minlength=len(distinct) + 1)[1:] > 0
+        column_of = np.append(np.where(common, np.cumsum(common) - 1, -1), -1).astype(np.int32)
+        sides = [
+            (len(side), np.arange(len(side), dtype=np.int32).repeat(lengths[side]), column_of[own])
+            for side, own in zip((left, right), codes)
+        ]
 
         def incidence(height: int, rows: np.ndarray, columns: np.ndarray, start: int, stop: int) -> np.ndarray:
             matrix, inside = np.zeros((height, stop - start), np.float32), (columns >= start) & (columns < stop)
             matrix[rows[inside], columns[inside] - start] = 1
             return matrix
 
-        total = np.zeros((len(left), len(right)), np.int64)
+        total = np.zeros((len(left), len(right)), np.int32)
         width, step = int(common.sum()), max(1, MATRIX_CELLS // max(len(left), len(right), 1))
         for start in range(0, width, step):
             ours, theirs = (incidence(*side, start, min(start + step, width)) for side in sides)
-            total += (ours @ theirs.T).astype(np.int64)
+            total += (ours @ theirs.T).astype(np.int32)
         return total
 
     def part_counts(self, skipped: np.ndarray | int) -> np.ndarray:
@@ -239,33 +247,44 @@ class OrderedSets:
 
     def candidates(self, residents: np.ndarray, among_residents: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of a resident and a visitor, or optionally a resident, whose prefixes overlap, and by how much."""
-        hosts, guests = np.flatnonzero(residents), np.flatnonzero(~residents | among_residents)
+        hosts, guests = (np.flatnonzero(own).astype(np.int32) for own in (residents, ~residents | among_residents))
         found = self.overlaps(guests, hosts, self.in_prefix)
-        guest, host = np.nonzero(found * (~residents[guests, None] | (guests[:, None] < hosts)))
-        return guests[guest], hosts[host], found[guest, host]
+        meet = (found > 0) & (~residents[guests, None] | (guests[:, None] < hosts))
+        return guests.repeat(meet.sum(axis=1)), np.broadcast_to(hosts, meet.shape)[meet], found[meet]
 
     def links(
         self, x: np.ndarray, y: np.ndarray, found: np.ndarray, threshold: Fraction
     ) -> tuple[np.ndarray, np.ndarray]:
         """The candidates that pass the length, positional and suffix filters and then prove to reach the threshold."""
         sizes, (above, below) = self.sizes, threshold.as_integer_ratio()
-        needed = -(-(sizes[x] + sizes[y]) * above // (above + below))
-
-        # All common tokens up to the end of the earlier-ending prefix are found; the rest lie in its suffix.
         prefix_end, in_suffix = self.tokens[self.starts + self.in_prefix - 1], self.shared - self.in_prefix
-        early = np.where(prefix_end[x] <= prefix_end[y], x, y)
-        by_length = np.minimum(sizes[x], sizes[y]) * below >= np.maximum(sizes[x], sizes[y]) * above
-        by_position = found + in_suffix[early] >= needed
-        x, y, early, found, needed = (column[by_length & by_position] for column in (x, y, early, found, needed))
+        parts = list(zip(self.part_counts(self.in_prefix), self.part_counts(0)))
 
-        late, parts = x + y - early, zip(self.part_counts(self.in_prefix), self.part_counts(0))
-        by_suffix = found + sum(np.minimum(suffix[early], whole[late]) for suffix, whole in parts) >= needed
-        x, y, needed = x[by_suffix], y[by_suffix], needed[by_suffix]
+        def needed(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            return -(-(sizes[x] + sizes[y]) * above // (above + below))
 
+        def may_link(x: np.ndarray, y: np.ndarray, found: np.ndarray) -> np.ndarray:
+            # All common tokens up to the end of the earlier-ending prefix are found; the rest lie in its suffix.
+            early, lacking = np.where(prefix_end[x] <= prefix_end[y], x, y), needed(x, y) - found
+            by_length = np.minimum(sizes[x], sizes[y]) * below >= np.maximum(sizes[x], sizes[y]) * above
+            passes = by_length & (in_suffix[early] >= lacking)
+            early, late, lacking = early[passes], (x + y - early)[passes], lacking[passes]
+            by_suffix = sum(np.minimum(suffix[early], whole[late]) for suffix, whole in parts) >= lacking
+            return np.flatnonzero(passes)[by_suffix]
+
+        x, y = _chosen_pairs(may_link, x, y, found)
         left, right = (np.bincount(side, minlength=len(sizes)) > 0 for side in (x, y))
         exact = self.overlaps(np.flatnonzero(left), np.flatnonzero(right), self.shared)
-        verified = exact[(np.cumsum(left) - 1)[x], (np.cumsum(right) - 1)[y]] >= needed
-        return x[verified], y[verified]
+        row, column = np.cumsum(left) - 1, np.cumsum(right) - 1
+        return _chosen_pairs(lambda x, y: exact[row[x], column[y]] >= needed(x, y), x, y)
+
+
+def _chosen_pairs(choose: Callable, x: np.ndarray, y: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that ``choose`` indexes. It sees a few at a time, so that its work arrays stay small in a crowd."""
+    chosen = np.zeros(len(x), bool)
+    for some in (slice(at, at + PAIRS_AT_ONCE) for at in range(0, len(x), PAIRS_AT_ONCE)):
+        chosen[some][choose(*(column[some].astype(np.intp) for column in (x, y, *more)))] = True
+    return x[chosen], y[chosen]
 
 
 def _verified_links(sets: DataFrame, placed: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -283,7 +302,9 @@ def _verified_links(sets: DataFrame, placed: DataFrame, tiles: DataFrame, thresh
             among_residents = rows["lane"][0].as_py() == 0 and rows["anchor"][0].as_py() >= 0
             x, y, found = own.candidates(rows["resident"].to_numpy(zero_copy_only=False), among_residents)
             is_new = (visited[x] != former[y]) & (visited[y] != former[x])
-            yield summarize_links(rows, *own.links(x[is_new], y[is_new], found[is_new], threshold))
+            x, y, found = x[is_new], y[is_new], found[is_new]
+            x, y = own.links(x, y, found, threshold)
+            yield summarize_links(rows, x, y)
 
     shipped = sets.select("node", "n_shingles", "tokens").join(routes, "node")
     return shipped.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(verify, LINK_SUMMARY)
@@ -361,6 +382,7 @@ def jaccard_classes(
 
     with scratch_tables(spark, "jaccard") as scratch:
         sets = scratch.write("sets", _ordered_sets(rows.where(_has_words(F.col("text"))).drop("id"), n, ratio, chunks))
+        trim_workers(spark)
         described = nodes.drop("bytes").join(sets.select("node", "n_shingles"), "node")
         classes = link_classes(members, described, _links(sets, nodes, ratio, block_load, count_links))
     n_shingles = F.coalesce("n_shingles", F.lit(0)).alias("n_shingles")

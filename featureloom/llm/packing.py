@@ -25,7 +25,7 @@ from featureloom.llm.bm25 import CorpusIndex, ShardIndex, terms_of
 from featureloom.llm.components import connected_components
 from featureloom.llm.shards import by_shard, shard_of, shards_for
 from featureloom.llm.tokenizing import TextEncoder
-from featureloom.runtime import materialize
+from featureloom.runtime import materialize, share
 
 # A group of linked documents moves in parts of at most about this share of a shard.
 GROUP_SHARE = 0.5
@@ -108,7 +108,7 @@ def pack_by_retrieval(
     rows = _keyed(docs.select(named(id_col).alias("doc_id"), F.coalesce(named(text_col), F.lit("")).alias("text")))
     index = CorpusIndex.build(rows, stride)
     shards = shards_for(index.n_bytes + DOCUMENT_BYTES * index.n_documents, shard_bytes)
-    bm25 = docs.sparkSession.sparkContext.broadcast(index.bm25)
+    bm25 = share(docs.sparkSession, index.bm25)
     moves, carried = _moves(index, probes, shards, shard_bytes), ["doc_id", "text", "doc"]
 
     def send(residents: pa.Table, leaving: pa.Table) -> pa.Table:
